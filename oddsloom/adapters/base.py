@@ -7,7 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from oddsloom.operators.units import conform
+from oddsloom.operators.units import conform, conform_editions
 
 
 class Adapter(ABC):
@@ -24,7 +24,7 @@ class Adapter(ABC):
         return None
 
     def editions(self, decoded: DataFrame) -> DataFrame | None:
-        """One row per readable edition, or None if the input adds up to a single forecast per contest."""
+        """The readable editions, or None if the input adds up to a single forecast per contest."""
         return None
 
     @abstractmethod
@@ -33,7 +33,10 @@ class Adapter(ABC):
 
     def forecasts(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
         """The chances matched to the units, with neither side losing a row."""
-        return conform(self.chances(decoded, units), units, self.match_on, self.editions(decoded))
+        chances, editions = self.chances(decoded, units), self.editions(decoded)
+        if editions is None:
+            return conform(chances, units, self.match_on)
+        return conform_editions(chances, units, self.match_on, editions)
 
 
 class DocumentAdapter(Adapter):

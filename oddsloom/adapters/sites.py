@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,7 +13,7 @@ from oddsloom.adapters.base import DocumentAdapter
 from oddsloom.functions import markup, urls
 from oddsloom.functions.columns import explode_numbered, with_costly_column
 from oddsloom.functions.numbers import complement, digits_as_number, first_number, from_percent
-from oddsloom.functions.text import Rules, keep_matching, recode, rewrite, trim_white_space
+from oddsloom.functions.text import Pattern, Rules, keep_matching, occurs, recode, rewrite, trim_white_space
 from oddsloom.schemas import Sides
 from oddsloom.sources import csv_text, web
 
@@ -94,12 +95,12 @@ class ScriptBundles(DocumentAdapter):
         """Each entry page with the ``target_url`` of its main script, null if it loads none."""
         sources = markup.attribute_values(markup.script_elements("body"), "src")
         entries = _entry_pages(pages, self.kind).withColumn("sources", sources)
-        path = F.get(keep_matching("sources", rf"\A(?:{self.script_path})\z"), 0)
+        path = F.get(keep_matching("sources", re.compile(f"^(?:{self.script_path})$")), 0)
         return entries.withColumn("target_url", F.concat(urls.site_root("location"), path)).drop("body", "sources")
 
     def data_modules(self, pages: DataFrame) -> DataFrame:
         """Each fetched main script with the text of its data ``module``."""
-        scripts = pages.where(F.isnotnull("body") & F.col("url").rlike(rf"(?:{self.script_path})\z"))
+        scripts = pages.where(F.isnotnull("body") & occurs(re.compile(self.script_path), "url"))
         return scripts.select("crawl_id", "url", "fetch_id", F.substring("body", 1, self.module_chars).alias("module"))
 
     def data_objects(self, pages: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ class LinkedSheets(DocumentAdapter):
     """
 
     kind: str
-    link_pattern: str
+    link_pattern: Pattern
     banner_lines: int
     columns: Sides
     name_rules: Rules = ()
@@ -150,7 +151,7 @@ class LinkedSheets(DocumentAdapter):
 
     def fetched_sheets(self, pages: DataFrame) -> DataFrame:
         """The successful fetches of sheets."""
-        return pages.where(F.isnotnull("body") & F.col("url").rlike(self.link_pattern)).select("crawl_id", "url", "fetch_id", "body")
+        return pages.where(F.isnotnull("body") & occurs(self.link_pattern, "url")).select("crawl_id", "url", "fetch_id", "body")
 
     def decode(self, landed: DataFrame) -> DataFrame:
         sheets = csv_text.split_header(web.attach_targets(self.sheet_links(landed), self.fetched_sheets(landed)), self.banner_lines)
@@ -162,9 +163,6 @@ class LinkedSheets(DocumentAdapter):
             "contest_id", "edition_id", "coalesce(target_url, location) AS location", "problem", "header", "records"
         )
 
-    def editions(self, decoded: DataFrame) -> DataFrame:
-        return self.readable(decoded).select("contest_id", "edition_id").distinct()
-
     def lines(self, sheets: DataFrame) -> DataFrame:
         """The records of split sheets: ``row_no``, ``label`` and the two sides' ``odds_b`` and ``odds_a`` as text."""
         return csv_text.read_columns(sheets, {"label": 1, "odds_b": self.columns.b, "odds_a": self.columns.a})

@@ -50,6 +50,14 @@ def complement(chance: ColumnOrName) -> Column:
     return 1.0 - as_column(chance)
 
 
+def denoised(value: ColumnOrName) -> Column:
+    """A sum or difference of chances to nine decimals, so that floating-point noise cannot decide a comparison.
+
+    Spark's ``round`` would do, but it takes a slow detour through decimals.
+    """
+    return F.rint(as_column(value) * 1e9) / 1e9
+
+
 def short_of_certain(chance: ColumnOrName) -> Column:
     """A chance limited to ``CERTAINTY_LIMITS``. Null stays null."""
     chance = as_column(chance)

@@ -15,8 +15,10 @@ from pyspark.sql.types import StringType
 
 from oddsloom.functions.columns import ColumnOrName, as_column
 
-# What to look for and what to put in its place. Plain text is taken literally, a compiled pattern as a regex.
-Rules = Sequence[tuple[str | re.Pattern, str]]
+# Plain text is looked for literally, a compiled pattern as a regex.
+Pattern = str | re.Pattern
+# What to look for and what to put in its place.
+Rules = Sequence[tuple[Pattern, str]]
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -25,15 +27,19 @@ WHITE_SPACE = (
 )
 
 
+def occurs(pattern: Pattern, text: ColumnOrName) -> Column:
+    """Whether the pattern is found anywhere in the text."""
+    return F.contains(text, F.lit(pattern)) if isinstance(pattern, str) else F.rlike(text, F.lit(pattern.pattern))
+
+
 def rewrite(text: ColumnOrName, rules: Rules) -> Column:
     """Apply each rule in turn, everywhere it matches."""
-    result = as_column(text)
     for wanted, replacement in rules:
-        if isinstance(wanted, re.Pattern):
-            result = F.regexp_replace(result, wanted.pattern, replacement)
+        if isinstance(wanted, str):
+            text = F.replace(text, F.lit(wanted), F.lit(replacement))
         else:
-            result = F.replace(result, F.lit(wanted), F.lit(replacement))
-    return result
+            text = F.regexp_replace(text, wanted.pattern, replacement)
+    return as_column(text)
 
 
 def recode(text: ColumnOrName, mapping: Mapping[str, str]) -> Column:
@@ -44,21 +50,20 @@ def recode(text: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(lookup, text), text)
 
 
-def classify(text: ColumnOrName, marks: Sequence[tuple[str, str]]) -> Column:
-    """The label of the first ``(mark, label)`` whose mark occurs in the text, or null if none does."""
-    return F.coalesce(*(F.when(F.contains(text, F.lit(mark)), label) for mark, label in marks))
+def classify(text: ColumnOrName, labels: Sequence[tuple[Pattern, str]]) -> Column:
+    """The label of the first ``(pattern, label)`` whose pattern occurs in the text, or null if none does."""
+    return F.coalesce(*(F.when(occurs(pattern, text), label) for pattern, label in labels))
 
 
-def matches(text: ColumnOrName, include: Sequence[str], exclude: Sequence[str] = ()) -> Column:
-    """Whether the text matches any ``include`` regex and no ``exclude`` regex."""
-    text = as_column(text)
-    wanted = reduce(operator.or_, (text.rlike(pattern) for pattern in include))
-    return reduce(operator.and_, (~text.rlike(pattern) for pattern in exclude), wanted)
+def matches(text: ColumnOrName, include: Sequence[Pattern], exclude: Sequence[Pattern] = ()) -> Column:
+    """Whether any ``include`` pattern and no ``exclude`` pattern occurs in the text."""
+    wanted = reduce(operator.or_, (occurs(pattern, text) for pattern in include))
+    return reduce(operator.and_, (~occurs(pattern, text) for pattern in exclude), wanted)
 
 
-def keep_matching(texts: ColumnOrName, pattern: str) -> Column:
-    """The elements of an array that match a regex, in order."""
-    return F.filter(texts, lambda text: text.rlike(pattern))
+def keep_matching(texts: ColumnOrName, pattern: Pattern) -> Column:
+    """The elements of an array in which the pattern occurs, in order."""
+    return F.filter(texts, lambda text: occurs(pattern, text))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ lies, and that moves all the others. Only this last step, on a table of units by
 from __future__ import annotations
 
 import math
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from oddsloom.operators.comovement import joint_wins
 from oddsloom.operators.conditioning import condition_on_calls, with_calls
 from oddsloom.operators.units import rosters
-from oddsloom.runtime import spread_by
+from oddsloom.runtime import checkpointed, run_together, spread_by
 
 # How far one pair's correlation is expected to lie from its contest's typical one.
 _PAIR_SPREAD = 0.15
@@ -89,7 +90,7 @@ def _modelled_chances(n_draws: pa.Array, both_won: pa.Array, signs: pa.Array) ->
     return pa.array(chances, pa.list_(pa.float64()))
 
 
-def smooth_conditioning(cells: DataFrame, strips: DataFrame, calls: DataFrame, units: DataFrame, model_draws: float = 100.0) -> DataFrame:
+def smooth_conditioning(strips: DataFrame, calls: DataFrame, units: DataFrame, model_draws: float = 100.0) -> DataFrame:
     """Every unit with A's chance given the calls, ``p_a``, and the two estimates that it blends.
 
     ``p_agreeing`` is the share in the ``n_agreeing`` draws that agree with every call. ``p_model`` comes from the
@@ -97,10 +98,11 @@ def smooth_conditioning(cells: DataFrame, strips: DataFrame, calls: DataFrame, u
     model takes over as calls thin it out. A unit ``called`` for one side gets 1 or 0; one called for both sides is
     taken as open. Open units of a contest without draws get null.
     """
-    units = with_calls(units, calls).withColumn("sign", F.expr("coalesce(int(called_a) - int(called_b), 0)"))
+    signed = with_calls(units, calls).withColumn("sign", F.expr("coalesce(int(called_a) - int(called_b), 0)"))
+    strips, units = run_together(units.sparkSession, partial(checkpointed, strips), partial(checkpointed, signed))
     sound_calls = units.where("sign != 0").selectExpr("contest_id", "if(sign > 0, 'a', 'b') AS side", "call_code AS unit_code")
     plain_units = units.select("contest_id", "unit_code", "unit_name", "weight")
-    agreeing = condition_on_calls(cells, sound_calls, plain_units, strips).toDF("contest_id", "unit_code", "p_agreeing", "n_agreeing")
+    agreeing = condition_on_calls(strips, sound_calls, plain_units).toDF("contest_id", "unit_code", "p_agreeing", "n_agreeing")
     modelled = (
         spread_by(joint_wins(strips, plain_units), "contest_id")
         .join(rosters(units, "sign"), "contest_id")

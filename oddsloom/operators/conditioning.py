@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsloom.operators.calls import call_flags, match_units
-from oddsloom.operators.draws import BLOCK, LANE, pack_blocks, pack_strips, unpack_draws, weight_won
+from oddsloom.operators.draws import pack_blocks, unpack_draws, weight_won
 from oddsloom.operators.units import contest_totals, number_units
 
 
@@ -20,28 +20,30 @@ def _ruled_out() -> Column:
     return F.expr("bit_or(if(called_a, not_a, 0) | if(called_b, not_b, 0)) AS ruled_out")
 
 
-def condition_on_calls(cells: DataFrame, calls: DataFrame, units: DataFrame, strips: DataFrame | None = None) -> DataFrame:
+def condition_on_calls(strips: DataFrame, calls: DataFrame, units: DataFrame) -> DataFrame:
     """Every unit with A's share of its cells in the surviving draws, and the number of those draws.
 
-    Each call shrinks the sample, so read ``p_a`` together with ``n_draws``. Survivors are found on the packed
-    draws; the cells are then tallied against them, since a repeated cell counts each time. Pass the cells'
-    ``strips`` if they are packed already.
+    Each call shrinks the sample, so read ``p_a`` together with ``n_draws``. Repeated cells count each time if the
+    strips were packed with their ``repeats``, and once otherwise.
     """
-    strips = pack_strips(cells) if strips is None else strips
-    blocks = pack_blocks(strips, with_calls(units, calls), ["unit_code"], _ruled_out())
-    survivors = blocks.selectExpr("contest_id", "block", "drawn & ~ruled_out AS alive").where("alive != 0")
-    sizes = survivors.groupBy("contest_id").agg(F.sum(F.bit_count("alive")).alias("n_draws"))
-    shares = (
-        cells.withColumn("block", F.expr(BLOCK))
-        .join(survivors, ["contest_id", "block"])
-        .where(f"getbit(alive, {LANE}) = 1")
-        .groupBy("contest_id", "unit_name")
-        .agg(F.expr("count_if(side = 'a') / count(*) AS p_a"))
+    fields, cells, wins = ["unit_code", "won | not_a AS seen"], "bit_count(seen & alive)", "bit_count(won & alive)"
+    if "repeats" in strips.columns:
+        more = " + coalesce(aggregate(repeats, 0L, (total, each) -> total + each.{} * getbit(alive, each.lane)), 0)"
+        fields, cells, wins = [*fields, "repeats"], cells + more.format("more_cells"), wins + more.format("more_won")
+    survivors = (
+        pack_blocks(strips, with_calls(units, calls), fields, _ruled_out())
+        .withColumn("alive", F.expr("drawn & ~ruled_out"))
+        .where("alive != 0")
+        .selectExpr("contest_id", "alive", "posexplode_outer(strips) AS (at, strip)")
+        .selectExpr("contest_id", "alive", "strip.*", "if(at > 0, 0, bit_count(alive)) AS draws")
+        .selectExpr("contest_id", "unit_code", "draws", f"{cells} AS cells", f"{wins} AS wins")
     )
     return (
-        units.join(shares, ["contest_id", "unit_name"], "left")
-        .join(sizes, "contest_id", "left")
-        .selectExpr("contest_id", "unit_code", "p_a", "coalesce(n_draws, 0) AS n_draws")
+        survivors.unionByName(units.select("contest_id", "unit_code"), allowMissingColumns=True)
+        .groupBy("contest_id", "unit_code")
+        .agg(F.expr("try_divide(sum(wins), sum(cells)) AS p_a"), F.expr("coalesce(sum(draws), 0) AS draws"))
+        .selectExpr("contest_id", "unit_code", "p_a", "sum(draws) OVER (PARTITION BY contest_id) AS n_draws")
+        .where("unit_code IS NOT NULL")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from oddsloom.functions.numbers import CERTAINTY_LIMITS, short_of_certain
+from oddsloom.functions.numbers import CERTAINTY_LIMITS, denoised, short_of_certain
 from oddsloom.operators.reshape import distinct_labels
 from oddsloom.operators.units import contest_totals, rosters
 from oddsloom.operators.vectors import as_matrix
@@ -21,19 +21,23 @@ _BISECTION_STEPS = 60
 
 def consensus(forecasts: DataFrame, units: DataFrame) -> DataFrame:
     """Every unit with the mean, median and range of its forecasts, and how many favour each side."""
-    return (
-        units.select(*_UNIT, "weight")
-        .join(forecasts.select(*_UNIT, "p_a"), _UNIT, "left")
-        .groupBy(*_UNIT, "weight")
-        .agg(
-            F.count("p_a").alias("n_sources"),
-            F.avg("p_a").alias("p_mean"),
-            F.median("p_a").alias("p_median"),
-            F.min("p_a").alias("p_min"),
-            F.max("p_a").alias("p_max"),
-            F.expr("count_if(p_a > 0.5) AS n_for_a"),
-            F.expr("count_if(p_a < 0.5) AS n_for_b"),
-        )
+    figures = forecasts.groupBy(*_UNIT).agg(
+        F.expr("count(*) AS n_sources"),
+        F.expr("avg(p_a) AS p_mean"),
+        F.expr("sort_array(collect_list(p_a)) AS ranked"),
+        F.expr("count_if(p_a > 0.5) AS n_for_a"),
+        F.expr("count_if(p_a < 0.5) AS n_for_b"),
+    )
+    return units.join(figures, _UNIT, "left").selectExpr(
+        *_UNIT,
+        "weight",
+        "coalesce(n_sources, 0) AS n_sources",
+        "p_mean",
+        "(ranked[(n_sources - 1) div 2] + ranked[n_sources div 2]) / 2 AS p_median",
+        "array_min(ranked) AS p_min",
+        "array_max(ranked) AS p_max",
+        "coalesce(n_for_a, 0) AS n_for_a",
+        "coalesce(n_for_b, 0) AS n_for_b",
     )
 
 
@@ -53,7 +57,7 @@ def outliers(forecasts: DataFrame, min_others: int = 3, min_gap: float = 0.25) -
     judged = each.where(F.col("n_others") >= min_others).selectExpr(
         *_UNIT, "own.source", "own.p_a", "n_others", f"({' + '.join(middles)}) / 2 AS p_others"
     )
-    return judged.where(F.expr("round(abs(p_a - p_others), 9)") > min_gap)
+    return judged.where(denoised(F.expr("abs(p_a - p_others)")) > min_gap)
 
 
 def expected_weight(forecasts: DataFrame, units: DataFrame) -> DataFrame:

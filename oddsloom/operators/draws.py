@@ -15,24 +15,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.operators.ranking import keep_top
+from oddsloom.runtime import broadcast_if_small, checkpointed, spread_by
 
 BLOCK_SIZE = 64
-BLOCK = "shiftright(draw_id, 6)"
-LANE = "int(draw_id & 63)"
+_BLOCK = "shiftright(draw_id, 6)"
+_LANE = "int(draw_id & 63)"
+_STRIP = ["contest_id", "block", "unit_name"]
+
+# Neighbouring blocks stay together in runs of this many, so that a small contest is summed up by one task.
+_RUN_BLOCKS = 256
 
 
 def pack_strips(cells: DataFrame) -> DataFrame:
-    """One row per contest, block and name, from cells with a ``side`` of ``a``, ``b`` or null.
+    """One row per contest, block and name, from ``n_cells`` cells with a ``side`` of ``a``, ``b`` or null.
 
     The words mark the draws with a cell for A (``won``), with a cell that is not for A (``not_a``) and with a cell
     that is not for B (``not_b``).
     """
-    bit = f"shiftleft(1L, {LANE})"
-    return cells.groupBy("contest_id", F.expr(f"{BLOCK} AS block"), "unit_name").agg(
+    bit = f"shiftleft(1L, {_LANE})"
+    return cells.withColumn("block", F.expr(_BLOCK)).groupBy(*_STRIP).agg(
         F.expr(f"bit_or(if(side = 'a', {bit}, 0)) AS won"),
         F.expr(f"bit_or(if(side = 'a', 0, {bit})) AS not_a"),
         F.expr(f"bit_or(if(side = 'b', 0, {bit})) AS not_b"),
+        F.expr("count(*) AS n_cells"),
+    )
+
+
+def pack_with_repeats(cells: DataFrame) -> DataFrame:
+    """Strips that also keep count of repeated cells, for shares in which every cell counts.
+
+    ``repeats`` lists the lanes with more than one cell, each with its ``more_cells`` and ``more_won`` beyond what
+    the words show. Only strips with more cells than bits are recounted, so clean draws are read just once.
+    """
+    strips = checkpointed(pack_strips(cells))
+    crowded = strips.where("n_cells > bit_count(won | not_a)").select(*_STRIP)
+    size = crowded.agg(F.expr("coalesce(sum(octet_length(unit_name) + 32), 0)")).first()[0]
+    suspects = cells.withColumn("block", F.expr(_BLOCK)).join(broadcast_if_small(crowded, size), _STRIP, "left_semi")
+    repeats = (
+        suspects.where(F.lit(size > 0))
+        .groupBy(*_STRIP, F.expr(f"{_LANE} AS lane"))
+        .agg(F.expr("count(*) - 1 AS more_cells"), F.expr("greatest(count_if(side = 'a') - 1, 0) AS more_won"))
+        .where("more_cells > 0")
+        .groupBy(*_STRIP)
+        .agg(F.expr("collect_list(struct(lane, more_cells, more_won)) AS repeats"))
     )
+    return strips.join(repeats, _STRIP, "left")
 
 
 def pack_blocks(strips: DataFrame, units: DataFrame, fields: Sequence[str], *extras: Column) -> DataFrame:
@@ -44,8 +71,11 @@ def pack_blocks(strips: DataFrame, units: DataFrame, fields: Sequence[str], *ext
     entries = f"collect_list(struct({', '.join(fields)}, won)) FILTER (WHERE unit_code IS NOT NULL)"
     return (
         strips.join(units, ["contest_id", "unit_name"], "left")
-        .groupBy("contest_id", "block")
+        .withColumn("run", F.expr(f"block div {_RUN_BLOCKS}"))
+        .transform(spread_by, "contest_id", "run")
+        .groupBy("contest_id", "run", "block")
         .agg(F.expr("bit_or(won | not_a) AS drawn"), F.expr(f"sort_array({entries}) AS strips"), *extras)
+        .drop("run")
     )
 
 

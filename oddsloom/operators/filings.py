@@ -14,14 +14,15 @@ FORECAST_KEY = ["contest_id", "source"]
 _FILING = ["filing_id", *FORECAST_KEY]
 _LABEL = ["unit_name", "unit_code"]
 
-# What can be wrong with a filed row. A pair may miss 1 by half a point, since publishers round each side by itself.
-_ROW_CHECKS = {
-    "unknown_unit": "is_unit IS NULL",
+# What can be wrong with a row's own numbers. A pair may miss 1 by half a point, since publishers round each side by
+# itself; the sum is taken in billionths to keep floating-point noise out of it.
+_VALUE_CHECKS = {
     "missing_probability": "p_a IS NULL OR p_b IS NULL",
     "out_of_range": "p_a NOT BETWEEN 0 AND 1 OR p_b NOT BETWEEN 0 AND 1",
-    "bad_sum": "p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1 AND round(p_a + p_b, 9) NOT BETWEEN 0.995D AND 1.005D",
-    "repeated_unit": "is_repeated",
+    "bad_sum": "p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1 AND abs(rint((p_a + p_b) * 1e9) - 1e9) > 5e6",
 }
+# What can be wrong with all of a filing's rows that share a name and code.
+_LABEL_CHECKS = {"unknown_unit": "is_unit IS NULL", "repeated_unit": "n_typed > 1"}
 
 
 def current_filings(filed: DataFrame) -> DataFrame:
@@ -39,23 +40,33 @@ def current_forecasts(filed: DataFrame, units: DataFrame) -> DataFrame:
     return forecasts.join(units.select("contest_id", "unit_code", "weight"), ["contest_id", "unit_code"])
 
 
-def check_rows(filed: DataFrame, units: DataFrame) -> DataFrame:
-    """Every filed row with the list of its ``problems``, which is empty for a sound row."""
-    known = units.selectExpr("contest_id", *_LABEL, "true AS is_unit")
-    entry = F.struct(*_FILING, *_LABEL).alias("entry")
-    repeated = filed.groupBy(*_FILING, *_LABEL).count().where("count > 1").select(entry, F.lit(True).alias("is_repeated"))
-    flagged = filed.join(known, ["contest_id", *_LABEL], "left").select("*", entry).join(repeated, "entry", "left")
-    found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _ROW_CHECKS.items())
-    return flagged.selectExpr(*filed.columns, f"array_compact(array({found})) AS problems")
-
-
-def summarise_problems(checked: DataFrame, units: DataFrame) -> DataFrame:
-    """Count checked rows by filing, name, code and problem, and add the units that each filing leaves out."""
-    faults = checked.groupBy(*_FILING, *_LABEL, "problems").count()
-    typed = faults.withColumn("problem", F.explode("problems")).groupBy(*_FILING, *_LABEL, "problem").agg(F.sum("count").alias("n_rows"))
-    expected = checked.select(*_FILING).distinct().join(units.select("contest_id", *_LABEL), "contest_id")
-    omitted = expected.join(faults, [*_FILING, *_LABEL], "left_anti")
-    return typed.unionByName(omitted.selectExpr("*", "'missing_unit' AS problem", "0L AS n_rows"))
+def find_problems(filed: DataFrame, units: DataFrame) -> DataFrame:
+    """One row per filing, name, code and ``problem``, with the ``n_rows`` that have it. A unit left out has none."""
+    typed = filed.groupBy(*_FILING, *_LABEL).agg(
+        F.expr("count(*) AS n_typed"), *(F.expr(f"count_if({test}) AS {problem}") for problem, test in _VALUE_CHECKS.items())
+    )
+    expected = filed.select(*_FILING).distinct().join(units.selectExpr("contest_id", *_LABEL, "true AS is_unit"), "contest_id")
+    counts = [
+        "'missing_unit', if(n_typed IS NULL, 0L, NULL)",
+        *(f"'{problem}', nullif({problem}, 0)" for problem in _VALUE_CHECKS),
+        *(f"'{problem}', if({test}, n_typed, NULL)" for problem, test in _LABEL_CHECKS.items()),
+    ]
+    stacked = f"stack({len(counts)}, {', '.join(counts)}) AS (problem, n_rows)"
+    return typed.join(expected, [*_FILING, *_LABEL], "full").selectExpr(*_FILING, *_LABEL, stacked).where("n_rows IS NOT NULL")
+
+
+def judge_rows(filed: DataFrame, problems: DataFrame) -> DataFrame:
+    """Every filed row with its ``verdict``, accepted or quarantined, and its comma-separated ``problems``."""
+    entry = F.struct(*_FILING, *_LABEL)
+    labels = problems.where(F.col("problem").isin(list(_LABEL_CHECKS))).groupBy(entry.alias("entry"))
+    faulty = labels.agg(F.expr("sort_array(collect_list(problem)) AS of_label"))
+    of_values = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _VALUE_CHECKS.items())
+    return (
+        filed.withColumn("entry", entry)
+        .join(faulty, "entry", "left")
+        .selectExpr(*filed.columns, f"nullif(concat_ws(',', of_label, {of_values}), '') AS problems")
+        .selectExpr("*", "if(problems IS NULL, 'accepted', 'quarantined') AS verdict")
+    )
 
 
 def coverage(filed: DataFrame, units: DataFrame, hand_sources: DataFrame) -> DataFrame:

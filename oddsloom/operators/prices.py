@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsloom.functions.columns import with_costly_column
+from oddsloom.functions.numbers import denoised
 from oddsloom.functions.times import utc_day
 
 
@@ -26,8 +28,8 @@ def overround_quantiles(markets: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     They come from a mergeable sketch whose error in rank is at most ``1 / accuracy``.
     """
-    total = "round(aggregate(contracts, 0D, (total, contract) -> total + contract.last_trade_price), 9) AS total"
-    totals = markets.selectExpr("taken_at", total).where("total > 0 AND total < double('inf')")
+    total = denoised(F.expr("aggregate(contracts, 0D, (total, contract) -> total + contract.last_trade_price)"))
+    totals = with_costly_column(markets, "total", total).where("total > 0 AND total < double('inf')")
     days = totals.groupBy(utc_day("taken_at").alias("quote_date")).agg(
         F.count("*").alias("n_markets"), F.percentile_approx("total", [0.05, 0.5, 0.95], accuracy).alias("points")
     )

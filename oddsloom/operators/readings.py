@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsloom.functions.numbers import denoised
 from oddsloom.functions.times import MICROS_PER_DAY, seconds_between, utc_day
 from oddsloom.operators.ranking import keep_top
 from oddsloom.operators.sequences import by_time, join_as_of, scan_in_order
 
 _UNIT = ["contest_id", "unit_code"]
 
+# Stamps are whole seconds, so a chunk of this length holds at most 2.6 million readings of a unit.
+_CHUNK_MICROS = 30 * MICROS_PER_DAY
 
-def readings(runs: DataFrame, units: DataFrame) -> DataFrame:
-    """One ``p_a`` per known unit and ``forecast_at``: the largest in [0, 1] among the model runs of that instant."""
+
+def usable_runs(runs: DataFrame, units: DataFrame) -> DataFrame:
+    """The model runs that give a known unit a ``p_a`` in [0, 1] at a known ``forecast_at``."""
     usable = runs.where("forecast_at IS NOT NULL AND p_a BETWEEN 0 AND 1")
-    largest = usable.groupBy("contest_id", "unit_name", "forecast_at").agg(F.max("p_a").alias("p_a"))
-    return largest.join(units, ["contest_id", "unit_name"]).select(*_UNIT, "forecast_at", "p_a")
+    return usable.join(units, ["contest_id", "unit_name"]).select(*_UNIT, "forecast_at", "p_a")
+
+
+def readings(usable: DataFrame) -> DataFrame:
+    """One ``p_a`` per unit and instant: the largest among its usable runs."""
+    return usable.groupBy(*_UNIT, "forecast_at").agg(F.expr("max(p_a) AS p_a"))
 
 
 def _with_previous(series: DataFrame, column: str, name: str) -> DataFrame:
-    return scan_in_order(series, _UNIT, by_time("forecast_at", micros=MICROS_PER_DAY), previous={name: F.col(column)})
+    return scan_in_order(series, _UNIT, by_time("forecast_at", micros=_CHUNK_MICROS), previous={name: F.col(column)})
 
 
 def freshness(series: DataFrame, units: DataFrame) -> DataFrame:
@@ -49,12 +57,12 @@ def freshness(series: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(series: DataFrame, window_days: int = 7) -> DataFrame:
+def daily_series(usable: DataFrame, window_days: int = 7) -> DataFrame:
     """Each unit's closing value on every UTC day up to its contest's last, carried over gaps, with a moving mean.
 
-    Readings are first cut down to one per day, so the windows are bounded by the calendar and not by the feed.
+    The usable runs are first cut down to one per day, so the windows are bounded by the calendar and not by the feed.
     """
-    closes = series.groupBy(*_UNIT, utc_day("forecast_at").alias("day")).agg(F.max_by("p_a", "forecast_at").alias("p_a"))
+    closes = usable.groupBy(*_UNIT, utc_day("forecast_at").alias("day")).agg(F.expr("max(struct(forecast_at, p_a)).p_a AS p_a"))
     closes = closes.withColumn("last_day", F.max("day").over(Window.partitionBy("contest_id")))
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy(*_UNIT).orderBy("day")), 1), "last_day")
     days = closes.withColumn("until", until).withColumn("forecast_date", F.explode(F.sequence("day", "until")))
@@ -66,7 +74,7 @@ def daily_series(series: DataFrame, window_days: int = 7) -> DataFrame:
 
 def largest_moves(series: DataFrame, count: int = 5) -> DataFrame:
     """Each contest's largest jumps between consecutive readings of a unit, and whether the favourite changed."""
-    moves = _with_previous(series, "p_a", "p_before").selectExpr("*", "round(abs(p_a - p_before), 9) AS size")
+    moves = _with_previous(series, "p_a", "p_before").withColumn("size", denoised(F.expr("abs(p_a - p_before)")))
     largest = keep_top(moves.where("size > 0"), ["contest_id"], [F.desc("size"), "forecast_at", "unit_code"], count)
     return largest.selectExpr(
         "contest_id",

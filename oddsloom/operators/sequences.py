@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsloom.functions.columns import ColumnOrName
+from oddsloom.functions.columns import ColumnOrName, as_column
 from oddsloom.functions.times import MICROS_PER_HOUR, period_number
 
 # A chunk spans 2**22 neighbouring ids, about four million.
@@ -52,8 +52,7 @@ def scan_in_order(
     """
     previous, totals = previous or {}, totals or {}
     rows = rows.withColumns({"_chunk": order.chunk, "_carried": F.lit(False), **previous, **totals})
-    position = F.struct(*order.keys) if len(order.keys) > 1 else order.keys[0]
-    position = F.col(position) if isinstance(position, str) else position
+    position = F.struct(*order.keys) if len(order.keys) > 1 else as_column(order.keys[0])
     chunks = rows.groupBy(*keys, "_chunk").agg(
         *(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in previous),
         *(F.sum(name).alias(name) for name in totals),
@@ -66,7 +65,7 @@ def scan_in_order(
             **{name: F.last(name, ignorenulls=True).over(chunks_before) for name in previous},
             **{name: F.sum(name).over(chunks_before) for name in totals},
         }
-    )
+    ).where(" OR ".join(f"{name} IS NOT NULL" for name in (*previous, *totals)))
 
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(F.desc("_carried"), *order.keys)
     before, through = (in_chunk.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))

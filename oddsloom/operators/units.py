@@ -11,19 +11,36 @@ from oddsloom.functions.text import comparable
 from oddsloom.operators.reshape import distinct_labels
 
 
-def conform(chances: DataFrame, units: DataFrame, on: str, editions: DataFrame | None = None) -> DataFrame:
-    """Match a publisher's ``p_b`` and ``p_a`` to the units by ``unit_name`` or ``unit_code``, dropping nothing.
+def conform(chances: DataFrame, units: DataFrame, on: str) -> DataFrame:
+    """Match a source's ``p_b`` and ``p_a`` to every contest's units by ``unit_name`` or ``unit_code``.
 
-    A unit without data gets null chances and a label that is no unit gets a null code or name, so that both stay
-    visible in the comparison. With ``editions`` (``contest_id``, ``edition_id``) each of them is matched by itself,
-    even one without any rows; otherwise every contest is.
+    Nothing is dropped. A unit without data gets null chances and a label that is no unit gets a null code or name,
+    so that both stay visible in the comparison.
     """
-    expected, scope = units.select("contest_id", "unit_name", "unit_code"), ["contest_id"]
-    if editions is not None:
-        scope.append("edition_id")
-        expected = editions.select(*scope).join(expected, "contest_id")
-    matched = chances.select(*scope, on, "p_b", "p_a").join(expected, [*scope, on], "full")
-    return matched.select(*scope, "unit_name", "unit_code", "p_b", "p_a")
+    matched = chances.select("contest_id", on, "p_b", "p_a").join(units, ["contest_id", on], "full")
+    return matched.select("contest_id", "unit_name", "unit_code", "p_b", "p_a")
+
+
+def conform_editions(chances: DataFrame, units: DataFrame, on: str, editions: DataFrame) -> DataFrame:
+    """As ``conform``, for each of the ``editions`` by itself, even one without any rows.
+
+    An edition came from one document, so its rows are gathered into one list before the shuffle and matched against
+    the contest's list of units. Only those lists are shuffled, and each edition comes out whole in one partition.
+    """
+    edition = ["contest_id", "edition_id"]
+    other = "unit_code" if on == "unit_name" else "unit_name"
+    gathered = (
+        chances.selectExpr(*edition, f"struct({on}, p_b, p_a) AS entry")
+        .unionByName(editions.select(*edition), allowMissingColumns=True)
+        .groupBy(*edition)
+        .agg(F.expr("collect_list(entry) AS entries"))
+        .join(rosters(units, "unit_name"), "contest_id", "left")
+        .selectExpr(*edition, "entries", f"roster.{on} AS labels", f"roster.{other} AS partners")
+    )
+    blanks = f"transform(array_except(labels, entries.{on}), label -> struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a))"
+    rows = gathered.selectExpr("*", f"inline(concat(entries, coalesce({blanks}, array())))")
+    partner = f"get(partners, int(array_position(labels, {on})) - 1)"
+    return rows.withColumn(other, F.expr(partner)).select(*edition, "unit_name", "unit_code", "p_b", "p_a")
 
 
 def tag_source(rows: DataFrame, source: str) -> DataFrame:

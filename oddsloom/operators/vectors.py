@@ -9,15 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BRANCHES = 256
+
 
 def sum_vectors(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add up each key's lists position by position, a short list counting as if it ended in zeros.
 
-    Positions are summed separately, so no task ever holds more than one list of a key, however many it has.
+    Meant for partial sums, of which a task emits about one per key. They are added in two levels, so that no task
+    gathers more than a small part of them even for a key that occurs everywhere.
     """
-    terms = rows.select(*keys, F.posexplode(name).alias("position", "term"))
-    sums = terms.groupBy(*keys, "position").agg(F.sum("term").alias("term"))
-    return sums.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(position, term))).term").alias(name))
+    added = "zip_with(total, part, (x, y) -> coalesce(x + y, x, y))"
+    total = F.expr(f"reduce(collect_list({name}), slice(collect_list({name})[0], 1, 0), (total, part) -> {added}) AS {name}")
+    branches = rows.withColumn("_branch", F.expr(f"spark_partition_id() % {_BRANCHES}")).groupBy(*keys, "_branch")
+    return branches.agg(total).groupBy(*keys).agg(total)
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

@@ -24,10 +24,11 @@ from oddsloom.sources.store import write_report
 def harmonise(publisher: Publisher, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run one publisher. Documents are decoded once for both outputs; a plain table is cheaper to scan twice."""
     out_dir = output_folder(spark, out_dir)
+    folder = ForecastFolder(spark, f"{out_dir}/forecasts")
     adapter, decoded = publisher.adapter, publisher.decoded(spark, data_dir)
     with cached(decoded) if isinstance(adapter, DocumentAdapter) else nullcontext():
         forecasts = tag_source(adapter.forecasts(decoded, Inputs(spark, data_dir).units), publisher.source)
-        writes = [lambda: ForecastFolder(spark, f"{out_dir}/forecasts").replace(publisher.feed, forecasts)]
+        writes = [lambda: folder.replace(publisher.feed, forecasts, gathered=publisher.edition is not None)]
         if (problems := adapter.problems(decoded)) is not None:
             writes.append(lambda: write_report(problems, out_dir, publisher.feed))
         stored = run_together(spark, *writes)[0]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oddsloom.operators import filings, units
 from oddsloom.plans.inputs import Inputs
@@ -12,7 +11,7 @@ from oddsloom.runtime import output_folder
 from oddsloom.schemas import FORECAST_FILE
 from oddsloom.sources import csv_text
 from oddsloom.sources.forecast_folder import add_templates
-from oddsloom.sources.store import KeyedTable, StoredTable
+from oddsloom.sources.store import KeyedTable, StoredTable, write_report
 from oddsloom.sources.tables import literal_table
 
 
@@ -37,11 +36,11 @@ def validate_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each filed row goes to either ``verdict=accepted`` or ``verdict=quarantined`` of ``checked_forecasts``. The two
     are one write, so together they always hold every row.
     """
-    inputs = Inputs(spark, data_dir)
-    checked = filings.check_rows(inputs.filed, inputs.units)
-    judged = checked.withColumn("verdict", F.expr("if(size(problems) = 0, 'accepted', 'quarantined')"))
-    stored = StoredTable(spark, f"{output_folder(spark, out_dir)}/checked_forecasts").replace(judged, partition_by=["verdict"])
-    return filings.summarise_problems(stored, inputs.units)
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    problems = write_report(filings.find_problems(inputs.filed, inputs.units), out_dir, "filings")
+    judged = filings.judge_rows(inputs.filed, problems)
+    StoredTable(spark, f"{out_dir}/checked_forecasts").replace(judged, partition_by=["verdict"])
+    return problems
 
 
 def replace_source_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

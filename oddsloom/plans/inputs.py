@@ -46,10 +46,15 @@ class Inputs:
         """One usable current ``p_a`` per contest, source and unit."""
         return filings.current_forecasts(self.filed, self.units)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The model runs that give a known unit a chance at a readable time."""
+        return readings.usable_runs(HISTORY.decoded(self.spark, self.data_dir), self.units)
+
     @cached_property
     def readings(self) -> DataFrame:
         """The model history as one ``p_a`` per unit and instant."""
-        return readings.readings(HISTORY.decoded(self.spark, self.data_dir), self.units)
+        return readings.readings(self.runs)
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import ARCHIVE, HISTORY, LEADING_SOURCES
 from oddsloom.runtime import output_folder
@@ -52,13 +53,14 @@ def stream_called_weight(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_conditional_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the called lists and every unit's conditional chance current as the live calls arrive."""
     run = _Run("live_conditional_forecast", spark, data_dir, out_dir)
-    chances = run.table("chances", "contest_id")
+    packed, chances = StoredTable(spark, f"{run.folder}/packed_draws"), run.table("chances", "contest_id")
+    if not packed.exists():
+        packed.replace(pack_with_repeats(run.inputs.cells).sortWithinPartitions("contest_id"))
     writer = results.track_conditional_forecast(
         run.stream("result_calls"),
         run.inputs.table("manual_calls"),
-        run.inputs.cells,
+        packed.read(),
         run.inputs.units,
-        packed_draws=StoredTable(spark, f"{run.folder}/packed_draws"),
         outcomes=run.table("outcomes", "contest_id", "unit_code"),
         called_lists=run.table("called_lists", "contest_id"),
         chances=chances,

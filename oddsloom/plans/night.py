@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.models.smoothing import smooth_conditioning
 from oddsloom.operators import calls, conditioning
+from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.plans.inputs import Inputs
 from oddsloom.runtime import output_folder
 from oddsloom.schemas import RESULTS_FILE
@@ -31,13 +32,13 @@ def called_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give A's chance in every unit among the draws that agree with the results files and the manual calls."""
     inputs = Inputs(spark, data_dir)
-    return conditioning.condition_on_calls(inputs.cells, inputs.calls, inputs.units)
+    return conditioning.condition_on_calls(pack_with_repeats(inputs.cells), inputs.calls, inputs.units)
 
 
 def smoothed_conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give A's chance in every unit given the calls, even where few or no draws agree with all of them."""
     inputs = Inputs(spark, data_dir)
-    return smooth_conditioning(inputs.cells, inputs.strips, inputs.calls, inputs.units)
+    return smooth_conditioning(inputs.strips, inputs.calls, inputs.units)
 
 
 def contest_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ MARKET = Publisher(
     "market_snapshots",
     MarketListing(
         SIDES,
-        include=("in the {1,2}2025 general",),
+        include=("in the 2025 general", "in the  2025 general"),
         exclude=("Grand Tally", "overall vote"),
         title_rules=(
             ("Which side will carry ", ""),

@@ -11,7 +11,7 @@ from oddsloom.operators import calls, comparison, filings
 from oddsloom.operators.ranking import keep_last, keep_newest
 from oddsloom.operators.reshape import pivot_unique, unpivot_rest, with_share
 from oddsloom.operators.sequences import by_id, scan_in_order
-from oddsloom.operators.units import conform, tag_source
+from oddsloom.operators.units import conform_editions, tag_source
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import HISTORY, LEADING_SOURCES, LOG, MARKET
 from oddsloom.schemas import FORECAST_FILE
@@ -141,7 +141,7 @@ def conformed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing matched to its contest's units by code alone, which mends misspelt names and adds omitted units."""
     inputs = Inputs(spark, data_dir)
     filed = inputs.filed.withColumn("edition_id", F.struct("source", "filing_id"))
-    matched = conform(filed, inputs.units, "unit_code", filed.select("contest_id", "edition_id").distinct())
+    matched = conform_editions(filed, inputs.units, "unit_code", editions=filed)
     return matched.select("edition_id.source", "contest_id", "edition_id.filing_id", "unit_name", "unit_code", "p_b", "p_a")
 
 

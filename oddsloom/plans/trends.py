@@ -21,7 +21,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the irregular readings into a daily series per unit without gaps, with a seven-day mean."""
-    return readings.daily_series(Inputs(spark, data_dir).readings)
+    return readings.daily_series(Inputs(spark, data_dir).runs)
 
 
 def forecast_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -75,6 +78,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if it was measured to be small. A larger one is left to be shuffled."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at full width, for work that is heavy although its input is few bytes.
 

@@ -14,16 +14,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsloom.functions.columns import ColumnOrName, as_column, explode_numbered, with_costly_column
+from oddsloom.functions.columns import explode_numbered, with_costly_column
 from oddsloom.functions.naming import clean_header
 from oddsloom.functions.numbers import is_decimal, parse_decimal, parse_integer
 from oddsloom.functions.times import is_iso_date, parse_date
 
 _FIELD = r' *+(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_QUOTED = r'\A *+"((?:[^"]++|"")*+)"?'
 _RECORD = rf" *+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)?[\r\n]*+"
 
 _PARSERS = {
-    "string": as_column,
     "double": parse_decimal,
     "int": parse_integer,
     "bigint": lambda text: parse_integer(text, "bigint"),
@@ -31,59 +31,53 @@ _PARSERS = {
 }
 
 
-def _records(text: ColumnOrName) -> Column:
-    return F.array_remove(F.regexp_extract_all(F.ltrim(text, F.lit("\ufeff")), F.lit(_RECORD), 1), "")
+def _fields_of(record: str) -> str:
+    """SQL for a record's fields without their quotes. Most records have no quotes and need no regex."""
+    unquoted = f"""replace(regexp_replace(field, r'{_QUOTED}', '$1'), '""', '"')"""
+    fields = f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
+    quote_aware = f"""transform({fields}, field -> if(startswith(ltrim(field), '"'), {unquoted}, field))"""
+    return f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
 
 
-def _raw_fields(record: Column) -> Column:
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def _field_text(raw: Column) -> Column:
-    text = F.trim(raw)
-    unquoted = F.replace(F.regexp_replace(text, r'\A"((?:[^"]++|"")*+)"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"'), F.trim(unquoted)).otherwise(text)
-
-
-def field_at(position: Column | int) -> Column:
-    """The text of a record's field, counted from 1. Null if it is absent, empty or ``NA``."""
-    text = _field_text(F.get("fields", position - 1))
-    return F.when(~text.isin("", "NA"), text)
+def _field_at(position: str | int) -> str:
+    """SQL for the text of a record's field, counted from 1. Null if it is absent, empty or ``NA``."""
+    text = f"trim(get(fields, {position} - 1))"
+    return f"if({text} IN ('', 'NA'), NULL, {text})"
 
 
 def split_headerless(documents: DataFrame) -> DataFrame:
     """Replace each document's ``body`` with the list of its ``records``."""
-    return with_costly_column(documents, "records", _records("body")).drop("body")
+    records = f"array_remove(regexp_extract_all(trim(LEADING '\ufeff' FROM body), r'{_RECORD}', 1), '')"
+    return with_costly_column(documents, "records", F.expr(records)).drop("body")
 
 
 def split_header(documents: DataFrame, banner_lines: int = 0) -> DataFrame:
     """Replace each document's ``body`` with its ``header`` names, null if it has none, and its data ``records``."""
-    return split_headerless(documents).withColumns(
-        {
-            "header": F.transform(_raw_fields(F.get("records", banner_lines)), _field_text),
-            "records": F.slice("records", banner_lines + 2, F.array_size("records")),
-        }
+    return split_headerless(documents).selectExpr(
+        "* EXCEPT (records)",
+        f"transform({_fields_of(f'get(records, {banner_lines})')}, name -> trim(name)) AS header",
+        f"slice(records, {banner_lines + 2}, array_size(records)) AS records",
     )
 
 
-def explode_records(documents: DataFrame) -> DataFrame:
-    """One row per record of split documents, with its ``row_no`` from 1 and its ``fields`` for ``field_at``."""
-    rows = explode_numbered(documents, "records", "row_no", "record")
-    return with_costly_column(rows, "fields", _raw_fields(F.col("record"))).drop("records", "record")
+def _with_fields(records: DataFrame) -> DataFrame:
+    return with_costly_column(records, "fields", F.expr(_fields_of("record")))
 
 
 def read_columns(documents: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
-    """One row per record of split documents, with a text column for each header name or position in ``columns``.
+    """One row per record of split documents: its ``row_no`` from 1, and a text column for each entry of ``columns``.
 
-    Names are looked up once per document, not once per record. A column that a document lacks is null.
+    An entry is a header name or a position from 1. Names are looked up once per document, not once per record. A
+    column that a document lacks is null.
     """
+    kept = [name for name in documents.columns if name not in ("header", "records", *columns)]
     positions = {
-        f"_{name}_at": F.array_position("header", where).cast("int") if isinstance(where, str) else F.lit(where)
+        f"_{name}_at": F.array_position("header", where) if isinstance(where, str) else F.lit(where)
         for name, where in columns.items()
     }
-    rows = explode_records(documents.withColumns(positions).drop("header"))
-    return rows.withColumns({name: field_at(F.col(f"_{name}_at")) for name in columns}).drop("fields", *positions)
+    records = explode_numbered(documents.withColumns(positions), "records", "row_no", "record")
+    texts = [f"{_field_at(f'int(_{name}_at)')} AS {name}" for name in columns]
+    return _with_fields(records).selectExpr(*kept, "row_no", *texts)
 
 
 def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -93,9 +87,9 @@ def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     rows = read_columns(documents, {name: name for name in types})
     values = {name: _PARSERS[declared](name) for name, declared in types.items() if declared != "string"}
-    lost = [part for name, value in values.items() for part in (F.lit(name), F.when(value.isNull(), F.col(name)))]
-    misfits = F.map_filter(F.create_map(*lost).cast("map<string,string>"), lambda _, text: text.isNotNull())
-    return rows.withColumns({**values, "misfits": misfits})
+    lost = ", ".join(f"'{name}', if({name} IS NULL, _{name}_text, NULL)" for name in values)
+    typed = rows.withColumns({**values, **{f"_{name}_text": F.expr(name) for name in values}})
+    return typed.selectExpr(*rows.columns, f"map_filter(map({lost}), (name, text) -> text IS NOT NULL) AS misfits")
 
 
 def missing_columns(names: Iterable[str]) -> Column:
@@ -125,12 +119,15 @@ def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The types are tried in the order boolean, double, date, string. Each document is judged alone.
     """
-    records = documents.select(*keys, "header", F.explode_outer("records").alias("record"))
-    records = with_costly_column(records, "fields", _raw_fields(F.col("record")))
-    cells = explode_numbered(records, "header", "column_no", "name").select(
-        *keys, "column_no", "name", F.isnotnull("record").alias("is_record"), field_at(F.col("column_no")).alias("text")
+    records = _with_fields(documents.selectExpr(*keys, "header", "explode_outer(records) AS record"))
+    cells = explode_numbered(records, "header", "column_no", "name").selectExpr(
+        *keys, "column_no", "name", "record IS NOT NULL AS is_record", f"{_field_at('column_no')} AS text"
     )
-    tests = {"boolean": F.col("text").rlike(r"(?i)\A(?:true|false)\z"), "double": is_decimal("text"), "date": is_iso_date("text")}
+    tests = {
+        "boolean": F.expr("lower(text) IN ('true', 'false')"),
+        "double": is_decimal("text"),
+        "date": is_iso_date("text"),
+    }
     fitting = [F.when(F.count_if(test) == F.count("text"), name) for name, test in tests.items()]
     return cells.groupBy(*keys, "column_no", F.expr("nullif(name, '')").alias("header")).agg(
         F.coalesce(*fitting, F.lit("string")).alias("column_type"),

@@ -6,7 +6,7 @@ placed directly in the folder is read as a feed of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsloom.functions.text import publishing_order
@@ -30,14 +30,13 @@ CSV_OPTIONS = {
 }
 _TEXT_COLUMNS = ("source", "unit_name", "unit_code")
 
+# Text that really is "NA" is stored with a leading apostrophe, as in a spreadsheet, to keep it apart from null.
+_GUARD_NA = r"if(endswith({0}, 'NA') AND {0} RLIKE '^\'*NA$', '\'' || {0}, {0}) AS {0}"
+_UNGUARD_NA = r"if(endswith({0}, 'NA') AND {0} RLIKE '^\'+NA$', substring({0}, 2), {0}) AS {0}"
 
-def _guard_na(name: str) -> Column:
-    """Text that really is ``NA`` gets a leading apostrophe, as in a spreadsheet, to keep it apart from null."""
-    return F.expr(f"""if(endswith({name}, 'NA') AND {name} RLIKE "^'*NA$", concat("'", {name}), {name})""")
 
-
-def _unguard_na(name: str) -> Column:
-    return F.expr(f"""if(endswith({name}, 'NA') AND {name} RLIKE "^'+NA$", substring({name}, 2), {name})""")
+def _in_common_form(rows: DataFrame, text_rule: str, *extras: str) -> DataFrame:
+    return rows.selectExpr(*(text_rule.format(name) if name in _TEXT_COLUMNS else name for name in FORECAST_COLUMNS), *extras)
 
 
 class ForecastFolder:
@@ -51,19 +50,18 @@ class ForecastFolder:
         """The CSV files of one feed."""
         return StoredTable(self.spark, f"{self.path}/{feed}", FORECAST, "csv", CSV_OPTIONS)
 
-    def replace(self, feed: str, forecasts: DataFrame) -> DataFrame:
+    def replace(self, feed: str, forecasts: DataFrame, gathered: bool = False) -> DataFrame:
         """Replace one feed's files, each forecast sorted by unit name, and return the rows as read back.
 
-        An edition came from one document, so it fits one task. A forecast without editions is reduced from a whole
-        table and has no such bound, so those are sorted by range, which can split a contest over several files.
+        If each forecast is ``gathered`` in one partition already, a local sort does. Otherwise the rows are sorted
+        by range, which can split even one huge forecast over several files.
         """
-        order = ["contest_id", "edition_id", "source", *publishing_order("unit_name"), "unit_code"]
-        if "edition_id" in forecasts.columns:
-            ordered = forecasts.repartition("contest_id", "edition_id").sortWithinPartitions(*order)
-        else:
-            ordered = forecasts.withColumn("edition_id", F.lit(None).cast("bigint")).orderBy(*order)
-        guarded = ordered.select(*FORECAST_COLUMNS).withColumns({name: _guard_na(name) for name in _TEXT_COLUMNS})
-        return _unguarded(self.feed_table(feed).replace(guarded))
+        if "edition_id" not in forecasts.columns:
+            forecasts = forecasts.withColumn("edition_id", F.expr("bigint(NULL)"))
+        keyed = forecasts.withColumn("folded_name", F.lower("unit_name"))
+        order = ["edition_id", "contest_id", "source", F.asc_nulls_last("folded_name"), "unit_name", "unit_code"]
+        ordered = keyed.sortWithinPartitions(*order) if gathered else keyed.orderBy("contest_id", *order)
+        return _in_common_form(self.feed_table(feed).replace(_in_common_form(ordered, _GUARD_NA)), _UNGUARD_NA)
 
     def read(self) -> DataFrame:
         """Every forecast in the folder, with the name of its ``feed``."""
@@ -71,7 +69,7 @@ class ForecastFolder:
         loose = [name for name in names if name.endswith(".csv")]
         folders = [folder for name in names if name not in loose for folder in self.feed_table(name).current_folders()]
         written = self.spark.read.load(folders, "csv", FORECAST, **CSV_OPTIONS)
-        stack = _unguarded(written.withColumn("feed", F.expr("split_part(_metadata.file_path, '/', -3)")))
+        stack = _in_common_form(written, _UNGUARD_NA, "split_part(_metadata.file_path, '/', -3) AS feed")
         return stack.unionByName(self._read_loose_files()) if loose else stack
 
     def _read_loose_files(self) -> DataFrame:
@@ -80,10 +78,6 @@ class ForecastFolder:
         return csv_text.read_typed(csv_text.split_header(files), types).select(*FORECAST_COLUMNS, "feed")
 
 
-def _unguarded(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: _unguard_na(name) for name in _TEXT_COLUMNS})
-
-
 def add_templates(templates: DataFrame, folder: str) -> None:
     """Write blank forecasts as CSV under their ``file_name``, except for contests that the name already has.
 

@@ -17,6 +17,7 @@ from oddsloom.sources.archives import unpack
 
 # The last row that the file format allows.
 _LAST_ROW = 1_048_576
+_PIECE_BYTES = 1 << 16
 
 
 def _column_number(letters: str) -> int:
@@ -44,7 +45,8 @@ def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _text_runs(item: Element) -> str:
     """The text of a string item, plain or in formatted runs, without its phonetic hints."""
     namespace = item.tag[: item.tag.rfind("}") + 1]
-    return "".join(holder.findtext(f"{namespace}t", "") for holder in (item, *item.findall(f"{namespace}r")))
+    plain = item.findtext(f"{namespace}t")
+    return plain or "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
 
 
 def _first_sheet(book: zipfile.ZipFile) -> tuple[str, list[str]]:
@@ -57,28 +59,44 @@ def _first_sheet(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     return parts[link], [_text_runs(item) for item in shared]
 
 
+def _sheet_rows(book: zipfile.ZipFile, sheet: str) -> Iterator[Element]:
+    """The sheet's row elements. It is parsed a piece at a time, and finished rows are let go."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    with book.open(sheet) as xml:
+        while piece := xml.read(_PIECE_BYTES):
+            parser.feed(piece)
+            for rows in document.iterfind("*/{*}sheetData"):
+                yield from rows[:-1]
+                del rows[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 def _filled_cells(book: zipfile.ZipFile, columns: range) -> Iterator[tuple[int, int, str]]:
-    """Row, column and trimmed text of the non-blank cells in these columns. The sheet is parsed a row at a time."""
+    """Row, column and trimmed text of the non-blank cells in these columns."""
     sheet, shared = _first_sheet(book)
+    numbers: dict[str, int] = {}
     row_no = 0
-    for _, row in ElementTree.iterparse(book.open(sheet)):
-        if not row.tag.endswith("}row"):
-            continue
-        namespace = row.tag.removesuffix("row")
+    for row in _sheet_rows(book, sheet):
+        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         if row_no > _LAST_ROW:
             raise ValueError(f"row {row_no} lies outside the sheet")
         for cell in row:
-            column_no = _column_number(cell.get("r", "").rstrip(string.digits)) or column_no + 1
+            letters = cell.get("r", "").rstrip(string.digits)
+            if letters not in numbers:
+                numbers[letters] = _column_number(letters)
+            column_no = numbers[letters] or column_no + 1
             if column_no not in columns:
                 continue
-            inline = cell.find(f"{namespace}is")
-            text = cell.findtext(f"{namespace}v", "") if inline is None else _text_runs(inline)
+            inline = cell.find(inline_tag)
+            text = cell.findtext(value_tag, "") if inline is None else _text_runs(inline)
             if text and cell.get("t") == "s":
                 text = shared[int(text)]
             if text := text.strip():
                 yield row_no, column_no, text
-        row.clear()
 
 
 def _headed_columns(book: zipfile.ZipFile, columns: range) -> list[tuple[str, str, list[str | None]]]:

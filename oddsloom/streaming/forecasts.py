@@ -16,7 +16,7 @@ from oddsloom.runtime import cached, run_together
 from oddsloom.schemas import FORECAST
 from oddsloom.sources.markets import read_quotes
 from oddsloom.sources.store import KeyedTable
-from oddsloom.streaming.running import touched_contests
+from oddsloom.streaming.running import contests_to_refresh, touched_contests
 
 _UNUSABLE_RUN = "CASE WHEN unit_name IS NULL THEN 'no unit name' WHEN forecast_at IS NULL THEN 'unreadable stamp' END"
 
@@ -82,11 +82,9 @@ def track_matrix(filed: DataFrame, units: DataFrame, sources: Sequence[str], cur
     entries = filed.select("contest_id", "source", "filing_id", "unit_name", "unit_code", "p_a")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        narrow = touched_contests(batch)
+        narrow = contests_to_refresh(batch, matrix)
         merged = current.upsert(filings.current_filings(narrow(current.read()).unionByName(batch)).distinct())
         matrix.upsert(comparison.compare(merged, narrow(units), sources))
 
     current.declare(entries.schema)
-    if not matrix.exists():
-        matrix.replace(comparison.compare(current.read(), units, sources))
     return entries.writeStream.foreachBatch(refresh)

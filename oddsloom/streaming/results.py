@@ -13,67 +13,61 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddsloom.operators import calls
 from oddsloom.operators.conditioning import condition_on_calls
-from oddsloom.operators.draws import pack_strips
-from oddsloom.sources.store import KeyedTable, StoredTable
-from oddsloom.streaming.running import touched_contests
+from oddsloom.sources.store import KeyedTable
+from oddsloom.streaming.running import contests_to_refresh
 
-Narrow = Callable[[DataFrame], DataFrame]
 
+def _on_changed_calls(feed: DataFrame, outcomes: KeyedTable, follow_up: Callable[[DataFrame], object]) -> DataStreamWriter:
+    standing = calls.standing_calls(feed)
+    outcomes.declare(standing.schema)
+    return standing.writeStream.outputMode("update").foreachBatch(lambda changed, _: follow_up(outcomes.upsert(changed)))
 
-def track_outcomes(feed: DataFrame, outcomes: KeyedTable, refresh: Callable[[DataFrame, Narrow], None] | None = None) -> DataStreamWriter:
-    """Keep each code's standing call in ``outcomes``, keyed by contest and code.
 
-    After each batch, ``refresh`` gets all standing calls of the touched contests, and a way to narrow other tables
-    to those contests.
-    """
+def track_outcomes(feed: DataFrame, outcomes: KeyedTable) -> DataStreamWriter:
+    """Keep each code's standing call in ``outcomes``, keyed by contest and code."""
+    return _on_changed_calls(feed, outcomes, lambda _: None)
 
-    def store(changed: DataFrame, _: int) -> None:
-        written = outcomes.upsert(changed)
-        if refresh:
-            narrow = touched_contests(written)
-            refresh(narrow(outcomes.read()), narrow)
 
-    standing = calls.standing_calls(feed)
-    outcomes.declare(standing.schema)
-    return standing.writeStream.outputMode("update").foreachBatch(store)
+def track_scoreboard(feed: DataFrame, units: DataFrame, outcomes: KeyedTable, board: KeyedTable) -> DataStreamWriter:
+    """As ``track_outcomes``, and keep every contest's called weight in ``board``, keyed by contest."""
 
+    def refresh(changed: DataFrame) -> None:
+        narrow = contests_to_refresh(changed, board)
+        board.upsert(calls.scoreboard(narrow(outcomes.read()), narrow(units)))
 
-def track_scoreboard(feed: DataFrame, units: DataFrame, outcomes: KeyedTable, board: KeyedTable) -> DataStreamWriter:
-    """Keep every contest's called weight in ``board``, keyed by contest. It starts with all weight open."""
-    writer = track_outcomes(feed, outcomes, lambda standing, narrow: board.upsert(calls.scoreboard(standing, narrow(units))))
-    if not board.exists():
-        board.replace(calls.scoreboard(outcomes.read(), units))
-    return writer
+    return _on_changed_calls(feed, outcomes, refresh)
+
+
+def _as_lists(called: DataFrame, contests: DataFrame) -> DataFrame:
+    """One row per contest with its ``codes_a`` and ``codes_b``. Empty lists record that the last call was retracted."""
+    codes = [F.expr(f"sort_array(collect_list(unit_code) FILTER (WHERE side = '{side}')) AS codes_{side}") for side in "ab"]
+    return called.unionByName(contests.select("contest_id"), allowMissingColumns=True).groupBy("contest_id").agg(*codes)
+
+
+def _as_calls(lists: DataFrame) -> DataFrame:
+    sides = lists.selectExpr("contest_id", "stack(2, 'a', codes_a, 'b', codes_b) AS (side, codes)")
+    return sides.selectExpr("contest_id", "side", "explode(codes) AS unit_code")
 
 
 def track_conditional_forecast(
     feed: DataFrame,
     manual_calls: DataFrame,
-    cells: DataFrame,
+    strips: DataFrame,
     units: DataFrame,
-    packed_draws: StoredTable,
     outcomes: KeyedTable,
     called_lists: KeyedTable,
     chances: KeyedTable,
 ) -> DataStreamWriter:
-    """Keep every contest's codes called for each side in ``called_lists`` and its units' ``chances`` given them.
+    """As ``track_outcomes``, and keep every contest's ``called_lists`` and its units' ``chances``, keyed by contest.
 
-    Both are keyed by contest and start from the manual calls alone. The draws are packed once into ``packed_draws``.
-    Chances are always taken afresh from all draws, so a retraction brings back those that its call had removed.
+    Chances are always taken afresh from all of a contest's draws, so a retraction brings back those that its call
+    had removed. ``strips`` is read for every batch, so pass it stored.
     """
-    strips = packed_draws.read() if packed_draws.exists() else packed_draws.replace(pack_strips(cells).sortWithinPartitions("contest_id"))
-
-    def refresh(standing: DataFrame, narrow: Narrow) -> None:
-        called = calls.called_sets(standing, narrow(manual_calls))
-        listed = called.unionByName(standing.select("contest_id"), allowMissingColumns=True).groupBy("contest_id")
-        lists = called_lists.upsert(
-            listed.agg(*(F.expr(f"sort_array(collect_list(unit_code) FILTER (WHERE side = '{side}')) AS codes_{side}") for side in "ab"))
-        )
-        sides = lists.selectExpr("contest_id", "stack(2, 'a', codes_a, 'b', codes_b) AS (side, codes)")
-        stored_calls = sides.selectExpr("contest_id", "side", "explode(codes) AS unit_code")
-        chances.upsert(condition_on_calls(narrow(cells), stored_calls, narrow(units), narrow(strips)))
-
-    writer = track_outcomes(feed, outcomes, refresh)
-    if not chances.exists():
-        refresh(outcomes.read(), lambda rows: rows)
-    return writer
+
+    def refresh(changed: DataFrame) -> None:
+        narrow = contests_to_refresh(changed, chances)
+        standing = narrow(outcomes.read())
+        lists = called_lists.upsert(_as_lists(calls.called_sets(standing, narrow(manual_calls)), changed))
+        chances.upsert(condition_on_calls(narrow(strips), _as_calls(lists), narrow(units)))
+
+    return _on_changed_calls(feed, outcomes, refresh)

@@ -15,6 +15,8 @@ from oddsloom.sources.tables import read_table, table_path
 # Up to this many touched contests are named in a filter, which lets Parquet scans skip files and row groups.
 LISTED_CONTESTS = 5_000
 
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, under the declared schema of the named table."""
@@ -50,10 +52,15 @@ def run_to_end(writers: Mapping[str, DataStreamWriter], work_dir: str) -> None:
             query.stop()
 
 
-def touched_contests(changed: DataFrame, most_listed: int = LISTED_CONTESTS) -> Callable[[DataFrame], DataFrame]:
+def touched_contests(changed: DataFrame, most_listed: int = LISTED_CONTESTS) -> Narrow:
     """A transformation that keeps the rows of the contests in ``changed``: by a filter if few, else by a semi join."""
     contests = changed.select("contest_id").distinct()
     listed = [str(row.contest_id) for row in contests.limit(most_listed + 1).collect()]
     if len(listed) > most_listed:
         return lambda rows: rows.join(contests, "contest_id", "left_semi").select(rows.columns)
     return lambda rows: rows.where(f"contest_id IN ({', '.join(listed)})" if listed else "false")
+
+
+def contests_to_refresh(changed: DataFrame, table: StoredTable) -> Narrow:
+    """As ``touched_contests``, except that a table's first batch fills it for all contests."""
+    return touched_contests(changed) if table.exists() else lambda rows: rows

@@ -85,7 +85,7 @@ def _filed(rng):
         contest, source, filed_at = rng.choice([1, 1, 1, -3, -3, 2, 99]), rng.choice(SOURCES), _moment(rng)
         for code, name in _units_of(contest):
             p_a = rng.choice([0.1, 0.3, 0.3, 0.8, 0.8, round(rng.random(), 3)])
-            label = _sometimes(rng, name, [*ODD_TEXTS, name[1:], f" {name.upper()}", "Élsmarra"]), _sometimes(rng, code, ODD_TEXTS)
+            label = _sometimes(rng, name, [*ODD_TEXTS, name[1:], f" {name.upper()}", "E\u0301lsmarra"]), _sometimes(rng, code, ODD_TEXTS)
             chances = _sometimes(rng, round(1.005 - p_a, 3), ODD_NUMBERS), _sometimes(rng, p_a, ODD_NUMBERS, 0.15)
             rows += [(filing_id, contest, source, filed_at, *label, *chances)] * (rng.random() < 0.9)
             rows += [(filing_id, contest, source, _moment(rng), *label, 0.5, rng.choice(ODD_NUMBERS))] * (rng.random() < 0.06)
@@ -155,7 +155,7 @@ def _calls(rng):
 
 def _packed_files():
     draws = {1: {"J": "Mood", "K": "VL-01", "L": " VL-1 ", "N": "Élsmarra", "BN": "Tarn & Co", "BO": "Velmor"}, 2: {"K": "Amber", "L": "BIRCH", "M": "Amber", "N": " amber "}}
-    sound = zipped({TOPLINE: "﻿projected_win_prob,x,state\r\n0.75,,VL\r\n2e-1,,VL-2\r\n\r\ntbd,,CQ\r\n0.5,,NA\r\n0.75,,VL\r\n.1"})
+    sound = zipped({TOPLINE: "\ufeffprojected_win_prob,x,state\r\n0.75,,VL\r\n2e-1,,VL-2\r\n\r\ntbd,,CQ\r\n0.5,,NA\r\n0.75,,VL\r\n.1"})
     contents = [
         (1, "archive", zipped({TOPLINE: "state,projected_win_prob\nZZ,0.1\n"})),
         (1, "archive", sound),
@@ -186,7 +186,7 @@ def _text_files(rng):
         (1, "coded", '82,,,,V1\n\n  \nNA,,,, VL ,9\nabc,,,,v2\n1e1,"a,b",,,"CQ"\n50\n,,,,\n82,,,,V1\nNaN,,,,ELS'),
         (-3, "coded", ""),
         (-3, "coded", None),
-        (99, "coded", "﻿1,,,,O3\r\n"),
+        (99, "coded", "\ufeff1,,,,O3\r\n"),
         (1, "nested", json.dumps([record("2025-9-3", "Velmor 1", 0.25), record("20250903", "Élsmarra", None, 2), record("2025-09-02", "Velmor", 1)], indent=2)),
         (1, "nested", json.dumps([record("2025-09-03", "Velmor", 0.1), record("2025-09-03", "Velmor", 0.2), record("2025-09-31", "CQ", 1), {"date": "2025-09-03", "election": None}, None, {}])),
         (2, "nested", " [ ] "),
@@ -197,14 +197,14 @@ def _text_files(rng):
         (-3, "nested", None),
         (99, "nested", json.dumps([record("2025-09-03", "Ostrane 1", 0.5)])),
         (1, "forecast", f'{header}\r\nWrenfield,"Iskarn, Lower",NA,2e-4,.9\r\nNew,"say ""hi""\nthere",,tbd,\r\n,Velmor,VL,0,1\r\nNew'),
-        (1, "forecast", "﻿p_a,note,source,unit_code\n0.4,x,Wrenfield,VL\n0.4,x,Wrenfield,VL\ninf,x,QZR Desk,CQ,surplus"),
+        (1, "forecast", "\ufeffp_a,note,source,unit_code\n0.4,x,Wrenfield,VL\n0.4,x,Wrenfield,VL\ninf,x,QZR Desk,CQ,surplus"),
         (-3, "forecast", f"{header}\nKestrelOdds,Ostrane,OS,0.5,0.5\n2021 Map,Ostrane,OS,1,0\n"),
         (4, "forecast", header),
         (4, "forecast", ""),
         (1, "results", "unit_name,unit_code,outcome\nVelmor,VL,1\nVL-1,VL-1,0\nx,VL1,1\nCQ,CQ,yes\nx,,1"),
         (1, "results", ""),
         (1, "results", "unit_code,outcome\nVL,1\nELS,1\nELS,2"),
-        (1, "results", "﻿outcome,unit_code\r\n 1 ,VL-2\r\n0,CQ\r\n0.5,ELS\r\n1.0,VL\r\n0,zz"),
+        (1, "results", "\ufeffoutcome,unit_code\r\n 1 ,VL-2\r\n0,CQ\r\n0.5,ELS\r\n1.0,VL\r\n0,zz"),
         (1, "results", None),
         (2, "results", "unit_name,unit_code,outcome\n,U69,1"),
         (-3, "results", "unit_name,unit_code\nOstrane,OS"),

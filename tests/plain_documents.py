@@ -59,7 +59,7 @@ class Page(HTMLParser):
 
 
 def csv_rows(text):
-    rows = [[field.strip(" ") for field in row] for row in csv.reader(io.StringIO(text.lstrip("﻿"), newline=""))]
+    rows = [[field.strip(" ") for field in row] for row in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline=""))]
     return [row for row in rows if row not in ([], [""])]
 
 

@@ -215,7 +215,7 @@ def test_smoothing_beats_filtering_on_held_out_draws(spark, sample_dir):
                 truth[contest, code], unconditional[contest, code] = wins[-1, at], wins[:-1, at].mean()
     cells = inputs.cells.join(literal_table(spark, held_out, "contest_id bigint, draw_id bigint"), ["contest_id", "draw_id"], "left_anti")
     called = literal_table(spark, calls, "contest_id bigint, side string, unit_code string")
-    result = smoothing.smooth_conditioning(cells, pack_strips(cells), called, inputs.units)
+    result = smoothing.smooth_conditioning(pack_strips(cells), called, inputs.units)
     found = {row[:2]: row[2:] for row in rows_of(result.select("contest_id", "unit_code", "p_a", "p_agreeing"))}
 
     def brier(chance_of):
