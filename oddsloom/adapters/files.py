@@ -22,7 +22,9 @@ from oddsloom.sources import archives, csv_text, json_text, workbooks
 
 
 def _documents(files: DataFrame, kind: str, content: str) -> DataFrame:
-    return files.where(F.col("kind") == kind).selectExpr("contest_id", "file_id AS edition_id", "file_path AS location", content)
+    return files.where(F.col("kind") == kind).selectExpr(
+        "contest_id", "file_id AS edition_id", "file_path AS location", content
+    )
 
 
 @dataclass(frozen=True)
@@ -84,11 +86,15 @@ class CodedFiles(DocumentAdapter):
 
     def lines(self, decoded: DataFrame) -> DataFrame:
         """The lines of the readable files: ``row_no``, ``percent`` and ``own_code``."""
-        rows = csv_text.read_columns(self.readable(decoded), {"percent": self.percent_field, "own_code": self.code_field})
+        rows = csv_text.read_columns(
+            self.readable(decoded), {"percent": self.percent_field, "own_code": self.code_field}
+        )
         return rows.withColumn("percent", parse_decimal("percent"))
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        rows = self.lines(decoded).withColumns({"unit_code": recode("own_code", self.codes), "p_a": from_percent("percent")})
+        rows = self.lines(decoded).withColumns(
+            {"unit_code": recode("own_code", self.codes), "p_a": from_percent("percent")}
+        )
         return rows.withColumn("p_b", complement("p_a"))
 
 

@@ -48,7 +48,9 @@ class RankedTables(DocumentAdapter):
 
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The unit rows, with the text of their ``name_text``, ``percent_text`` and ``total_text`` cells."""
-        rows = explode_numbered(self.readable(decoded), "grid", "row_no", "cells").where(F.col("row_no").between(*self.unit_rows))
+        rows = explode_numbered(self.readable(decoded), "grid", "row_no", "cells").where(
+            F.col("row_no").between(*self.unit_rows)
+        )
         wanted = {"name_text": self.name_cell, "percent_text": self.percent_cell, "total_text": self.total_cell}
         return rows.withColumns({name: F.get("cells", at - 1) for name, at in wanted.items()}).drop("grid", "cells")
 
@@ -57,8 +59,12 @@ class RankedTables(DocumentAdapter):
 
         An even unit has no total. It is given one more than the row before states, which puts it on A's side.
         """
-        numbers = rows.withColumns({"chance": from_percent(first_number("percent_text")), "stated_total": first_number("total_text")})
-        return numbers.selectExpr("*", f"coalesce(stated_total, if(chance = 0.5, lag(stated_total) {_IN_ORDER} + 1, NULL)) AS total")
+        numbers = rows.withColumns(
+            {"chance": from_percent(first_number("percent_text")), "stated_total": first_number("total_text")}
+        )
+        return numbers.selectExpr(
+            "*", f"coalesce(stated_total, if(chance = 0.5, lag(stated_total) {_IN_ORDER} + 1, NULL)) AS total"
+        )
 
     def with_direction(self, totals: DataFrame) -> DataFrame:
         """Add whether A is the favourite, null if either total is unknown. The first row is compared with 1."""
@@ -105,14 +111,20 @@ class ScriptBundles(DocumentAdapter):
 
     def data_objects(self, pages: DataFrame) -> DataFrame:
         """Each fetched main script with the text of its ``data`` object, null if it has none."""
-        return self.data_modules(pages).withColumn("data", F.regexp_substr("module", F.lit(self.data_pattern))).drop("module")
+        return (
+            self.data_modules(pages)
+            .withColumn("data", F.regexp_substr("module", F.lit(self.data_pattern)))
+            .drop("module")
+        )
 
     def decode(self, landed: DataFrame) -> DataFrame:
         problem = """CASE WHEN NOT has_body THEN 'no body' WHEN target_url IS NULL THEN 'no main script'
                           WHEN target_fetch_id IS NULL THEN 'script not fetched'
                           WHEN data IS NULL THEN 'no data in script' END AS problem"""
         followed = web.attach_targets(self.script_links(landed), self.data_objects(landed))
-        return followed.selectExpr("contest_id", "edition_id", "coalesce(target_url, location) AS location", problem, "data")
+        return followed.selectExpr(
+            "contest_id", "edition_id", "coalesce(target_url, location) AS location", problem, "data"
+        )
 
     def pieces(self, decoded: DataFrame) -> DataFrame:
         """The data objects cut at their commas: ``piece_no`` and ``piece``."""
@@ -125,7 +137,9 @@ class ScriptBundles(DocumentAdapter):
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
         entries = self.entries(self.pieces(decoded)).where(F.col("label") != self.whole_contest)
-        named = entries.withColumns({"unit_name": rewrite("label", self.name_rules), "p_a": from_percent(digits_as_number("value_text"))})
+        named = entries.withColumns(
+            {"unit_name": rewrite("label", self.name_rules), "p_a": from_percent(digits_as_number("value_text"))}
+        )
         return named.withColumn("p_b", complement("p_a"))
 
 
@@ -145,16 +159,22 @@ class LinkedSheets(DocumentAdapter):
 
     def sheet_links(self, pages: DataFrame) -> DataFrame:
         """One row per entry page and distinct ``target_url`` of a sheet. A page without any has one null row."""
-        entries = _entry_pages(pages, self.kind).withColumn("hrefs", markup.attribute_values(markup.anchor_tags("body"), "href"))
+        entries = _entry_pages(pages, self.kind).withColumn(
+            "hrefs", markup.attribute_values(markup.anchor_tags("body"), "href")
+        )
         wanted = F.array_distinct(keep_matching("hrefs", self.link_pattern))
         return entries.withColumn("target_url", F.explode_outer(wanted)).drop("body", "hrefs")
 
     def fetched_sheets(self, pages: DataFrame) -> DataFrame:
         """The successful fetches of sheets."""
-        return pages.where(F.isnotnull("body") & occurs(self.link_pattern, "url")).select("crawl_id", "url", "fetch_id", "body")
+        return pages.where(F.isnotnull("body") & occurs(self.link_pattern, "url")).select(
+            "crawl_id", "url", "fetch_id", "body"
+        )
 
     def decode(self, landed: DataFrame) -> DataFrame:
-        sheets = csv_text.split_header(web.attach_targets(self.sheet_links(landed), self.fetched_sheets(landed)), self.banner_lines)
+        sheets = csv_text.split_header(
+            web.attach_targets(self.sheet_links(landed), self.fetched_sheets(landed)), self.banner_lines
+        )
         unreachable = F.expr(
             """CASE WHEN NOT has_body THEN 'no body' WHEN target_url IS NULL THEN 'no odds link'
                     WHEN target_fetch_id IS NULL THEN 'dead link' END"""

@@ -26,7 +26,9 @@ class ModelHistory(Adapter):
 
     def runs(self, history: DataFrame) -> DataFrame:
         """The history under our column names."""
-        return history.select("contest_id", "unit_name", F.col(self.columns.b).alias("p_b"), F.col(self.columns.a).alias("p_a"), "stamp")
+        return history.select(
+            "contest_id", "unit_name", F.col(self.columns.b).alias("p_b"), F.col(self.columns.a).alias("p_a"), "stamp"
+        )
 
     def decode(self, landed: DataFrame) -> DataFrame:
         return with_costly_column(self.runs(landed), "forecast_at", parse_stamp("stamp"))
@@ -88,7 +90,9 @@ class MarketListing(Adapter):
         price = F.col("last_trade_price")
         total = F.when(F.bool_and(price.isNotNull() & ~F.isnan(price)), F.sum(price))
         p_a, p_b = (F.try_divide(F.sum(F.when(F.col("contract_name") == side, price)), total) for side in self.sides)
-        titles = quotes.groupBy("contest_id", "snapshot_id", "taken_at", "title").agg(p_b.alias("p_b"), p_a.alias("p_a"))
+        titles = quotes.groupBy("contest_id", "snapshot_id", "taken_at", "title").agg(
+            p_b.alias("p_b"), p_a.alias("p_a")
+        )
         return titles.withColumns({"edition_id": F.col("snapshot_id"), "unit_name": rewrite("title", self.title_rules)})
 
 
@@ -101,7 +105,9 @@ class DrawCells(Adapter):
 
     def decode(self, landed: DataFrame) -> DataFrame:
         """Rewrite each cell's ``unit_name`` and add the ``side`` of its ``winner``, whose case does not matter."""
-        side = F.when(F.lower("winner") == self.sides.a.lower(), "a").when(F.lower("winner") == self.sides.b.lower(), "b")
+        side = F.when(F.lower("winner") == self.sides.a.lower(), "a").when(
+            F.lower("winner") == self.sides.b.lower(), "b"
+        )
         return landed.withColumns({"unit_name": rewrite("unit_name", self.name_rules), "side": side})
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:

@@ -75,7 +75,9 @@ def _attribute_text(value: str | None) -> str | None:
 
 @F.arrow_udf(ArrayType(StringType()))
 def _attribute_texts(pages: pa.Array) -> pa.Array:
-    return pa.array([values and list(map(_attribute_text, values)) for values in pages.to_pylist()], pa.list_(pa.string()))
+    return pa.array(
+        [values and list(map(_attribute_text, values)) for values in pages.to_pylist()], pa.list_(pa.string())
+    )
 
 
 def attribute_values(tags: ColumnOrName, name: str) -> Column:
@@ -122,7 +124,9 @@ class _Table:
 
     def grid(self) -> list[list[str | None]]:
         """The rows with spans repeated and short rows padded."""
-        rows = [[text for span, pieces in row for text in ["".join(pieces).strip(WHITE_SPACE)] * span] for row in self.rows]
+        rows = [
+            [text for span, pieces in row for text in ["".join(pieces).strip(WHITE_SPACE)] * span] for row in self.rows
+        ]
         width = max(map(len, rows), default=0)
         return [row + [None] * (width - len(row)) for row in rows]
 

@@ -22,7 +22,9 @@ def snake_case(label: str | None) -> str:
     decomposed = unicodedata.normalize("NFD", (label or "").translate(_SYMBOLS))
     plain = "".join(letter for letter in decomposed if not unicodedata.combining(letter))
     neighbours = zip(f" {plain}", plain, f"{plain[1:]} ")
-    words = "".join(f"_{letter}" if _starts_word(before, letter, after) else letter for before, letter, after in neighbours)
+    words = "".join(
+        f"_{letter}" if _starts_word(before, letter, after) else letter for before, letter, after in neighbours
+    )
     name = re.sub("[^a-z0-9]+", "_", words.lower()).strip("_")
     return name if name[:1].isalpha() else f"x{name}"
 

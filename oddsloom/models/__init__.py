@@ -1 +1 @@
-"""Fitted models. Tasks reduce their rows to sums, Spark adds those up, and only the small systems are solved in one place."""
+"""Fitted models. Tasks reduce their rows to sums, Spark adds those up, and only small systems are solved."""

@@ -59,13 +59,16 @@ def fit_stack(forecasts: DataFrame, outcomes: DataFrame, folds: int = 5) -> Data
     """
     sources = distinct_labels(forecasts, "source")
     scores = by_unit(forecasts.withColumn("p_a", log_odds("p_a")), sources)
-    features = f"concat(array(1D), coalesce(transform(chances, x -> coalesce(x, 0D)), array_repeat(0D, {len(sources)})))"
+    silent = f"array_repeat(0D, {len(sources)})"
+    features = f"concat(array(1D), coalesce(transform(chances, x -> coalesce(x, 0D)), {silent}))"
     training = checkpointed(
         outcomes.select(*_UNIT, "outcome")
         .join(scores, _UNIT, "left")
         .selectExpr(f"int(pmod(contest_id, {folds})) AS fold", f"{features} AS features", "outcome AS label")
     )
-    examples = training.selectExpr(f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model", "features", "1 AS trials", "label")
+    examples = training.selectExpr(
+        f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model", "features", "1 AS trials", "label"
+    )
     untrained = np.zeros(1 + len(sources))
     fitted = fit_logistic(examples, prior=untrained)
     rows = [
@@ -95,16 +98,17 @@ def impute(forecasts: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Every one of ``sources`` for every unit that any of them forecasts, with the gaps ``imputed``.
 
     Each source has a linear model of what it says given what the others say. Where one of the others is absent
-    too, the mean of those present stands in for it, and that mean is the answer for a source with nothing to learn from.
+    too, the mean of those present stands in for it. A source with nothing to learn from gets that mean.
     """
     said = checkpointed(by_unit(forecasts.where(F.col("source").isin(list(sources))), sources))
+    others = "transform(filter(chances, (chance, at) -> at != model), chance -> coalesce(chance, mean))"
     cells = (
-        said.selectExpr(*_UNIT, "chances", "posexplode(chances) AS (model, label)")
-        .selectExpr("*", "filter(chances, (chance, at) -> at != model) AS others")
-        .selectExpr("*", "try_divide(aggregate(others, 0D, (total, x) -> total + coalesce(x, 0)), size(array_compact(others))) AS mean")
-        .selectExpr("*", "concat(array(1D), zip_with(others, array_repeat(mean, size(others)), (x, y) -> coalesce(x, y))) AS features")
+        said.selectExpr("*", "aggregate(chances, 0D, (total, chance) -> total + coalesce(chance, 0)) AS total")
+        .selectExpr("*", "posexplode(chances) AS (model, label)")
+        .selectExpr("*", "try_divide(total - coalesce(label, 0), n_sources - int(label IS NOT NULL)) AS mean")
+        .selectExpr("*", f"concat(array(1D), {others}) AS features")
     )
-    examples = cells.where("label IS NOT NULL AND size(array_compact(chances)) > 1")
+    examples = cells.where("label IS NOT NULL AND n_sources > 1")
     fitted = fit_linear(examples.selectExpr("model", "features", "1 AS trials", "label"), len(sources))
     models = literal_table(
         forecasts.sparkSession,
@@ -115,5 +119,10 @@ def impute(forecasts: DataFrame, sources: Sequence[str]) -> DataFrame:
     return (
         cells.join(models, "model")
         .selectExpr(*_UNIT, "source", "label", f"if(label IS NULL, {predicted}, NULL) AS predicted")
-        .select(*_UNIT, "source", F.coalesce("label", short_of_certain("predicted")).alias("p_a"), F.isnull("label").alias("imputed"))
+        .select(
+            *_UNIT,
+            "source",
+            F.coalesce("label", short_of_certain("predicted")).alias("p_a"),
+            F.isnull("label").alias("imputed"),
+        )
     )

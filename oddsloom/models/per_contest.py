@@ -60,11 +60,17 @@ def _unpack(blocks: pa.ListScalar, roster: pa.ListScalar) -> tuple[np.ndarray, n
 
 
 def _described(contest_id: pa.Scalar, model: DrawModel, draw_ids: np.ndarray, wins: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"contest_id": np.full(len(draw_ids), contest_id.as_py()), "draw_id": draw_ids, **model.describe(wins)})
+    return pa.record_batch(
+        {"contest_id": np.full(len(draw_ids), contest_id.as_py()), "draw_id": draw_ids, **model.describe(wins)}
+    )
 
 
 def _gather(blocks: DataFrame, *keys: str) -> DataFrame:
-    return spread_by(blocks, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(block, drawn, strips))) AS blocks"))
+    return (
+        spread_by(blocks, *keys)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(block, drawn, strips))) AS blocks"))
+    )
 
 
 def _with_roster(rows: DataFrame, contests: DataFrame) -> DataFrame:
@@ -103,7 +109,9 @@ def _updated(models: pa.Array, totals: pa.Array) -> pa.Array:
     return pa.array(states, pa.struct({"model": pa.binary(), "done": pa.bool_()}))
 
 
-def _fit_sharded(blocks: DataFrame, large: DataFrame, contests: DataFrame, kind: type[DrawModel], schema: str) -> DataFrame:
+def _fit_sharded(
+    blocks: DataFrame, large: DataFrame, contests: DataFrame, kind: type[DrawModel], schema: str
+) -> DataFrame:
     @F.arrow_udf(BinaryType())
     def started(lists: pa.Array) -> pa.Array:
         return pa.array([cloudpickle.dumps(kind(roster)) for roster in lists.to_pylist()], pa.binary())
@@ -129,7 +137,9 @@ def _fit_sharded(blocks: DataFrame, large: DataFrame, contests: DataFrame, kind:
     return beside_shards(states).mapInArrow(describe, schema)
 
 
-def fit_per_contest(strips: DataFrame, units: DataFrame, kind: type[DrawModel], *unit_columns: str, shard_cells: int = SHARD_CELLS) -> DataFrame:
+def fit_per_contest(
+    strips: DataFrame, units: DataFrame, kind: type[DrawModel], *unit_columns: str, shard_cells: int = SHARD_CELLS
+) -> DataFrame:
     """One row per draw, with the ``columns`` of its contest's fitted model. The roster holds ``unit_columns``."""
     schema = f"contest_id bigint, draw_id bigint, {kind.columns}"
     contests = rosters(units, *unit_columns)

@@ -35,14 +35,19 @@ def _sum_moments(examples: DataFrame, measure: Measure, width: int) -> dict[int,
                 moments = measure(model, features[rows], trials[rows], labels[rows])
                 totals[model] = totals.get(model, 0.0) + np.concatenate([np.ravel(part) for part in moments])
         for model, terms in totals.items():
-            yield pa.record_batch({"model": np.full(len(terms), model), "position": np.arange(len(terms)), "term": terms})
+            yield pa.record_batch(
+                {"model": np.full(len(terms), model), "position": np.arange(len(terms)), "term": terms}
+            )
 
     terms = examples.mapInArrow(measure_batches, "model bigint, position bigint, term double")
     sums = terms.groupBy("model", "position").agg(F.sum("term").alias("term")).collect()
     flat = {model: np.zeros(1 + width + width * width) for model in {row.model for row in sums}}
     for model, position, term in sums:
         flat[model][position] = term
-    return {model: (terms[0], terms[1 : 1 + width], terms[1 + width :].reshape(width, width)) for model, terms in flat.items()}
+    return {
+        model: (terms[0], terms[1 : 1 + width], terms[1 + width :].reshape(width, width))
+        for model, terms in flat.items()
+    }
 
 
 def fit_linear(examples: DataFrame, width: int) -> dict[int, np.ndarray]:
@@ -60,7 +65,9 @@ def _log_loss(coefficients: np.ndarray, features: np.ndarray, trials: np.ndarray
     softplus = np.logaddexp(0.0, score)
     chance = np.exp(score - softplus)
     curvature = trials * chance * (1.0 - chance)
-    return trials @ softplus - wins @ score, features.T @ (trials * chance - wins), features.T @ (features * curvature[:, None])
+    return trials @ softplus - wins @ score, features.T @ (trials * chance - wins), features.T @ (
+        features * curvature[:, None]
+    )
 
 
 def _penalised(loss: Moments, offset: np.ndarray) -> Moments:

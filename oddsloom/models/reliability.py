@@ -33,7 +33,9 @@ def _gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             members.append(np.flatnonzero(present[rows[0]]))
             said = chances[np.ix_(rows, members[-1])]
             sums.append(np.append(len(rows), said.T @ said))
-        yield pa.record_batch({"members": pa.array(members, pa.list_(pa.int64())), "sums": pa.array(sums, pa.list_(pa.float64()))})
+        yield pa.record_batch(
+            {"members": pa.array(members, pa.list_(pa.int64())), "sums": pa.array(sums, pa.list_(pa.float64()))}
+        )
 
 
 def _units_and_errors(summary: pa.RecordBatch, reliability: np.ndarray) -> np.ndarray:
@@ -50,7 +52,9 @@ def _units_and_errors(summary: pa.RecordBatch, reliability: np.ndarray) -> np.nd
     return totals.ravel()
 
 
-def weigh_sources(forecasts: DataFrame, iterations: int = 20, cushion: float = 0.01, fetch_limit: int = FETCH_LIMIT) -> DataFrame:
+def weigh_sources(
+    forecasts: DataFrame, iterations: int = 20, cushion: float = 0.01, fetch_limit: int = FETCH_LIMIT
+) -> DataFrame:
     """Each source's ``mean_error`` from the weighted consensus, and its ``reliability``; the reliabilities sum to 1.
 
     All start equal. Each iteration makes them proportional to ``1 / (mean_error + cushion)``. Only units with at
@@ -58,7 +62,9 @@ def weigh_sources(forecasts: DataFrame, iterations: int = 20, cushion: float = 0
     """
     sources = distinct_labels(forecasts, "source")
     shared = by_unit(forecasts, sources).where("n_sources > 1").select("chances")
-    summary = checkpointed(sum_vectors(shared.mapInArrow(_gram_matrices, "members array<bigint>, sums array<double>"), ["members"], "sums"))
+    summary = checkpointed(
+        sum_vectors(shared.mapInArrow(_gram_matrices, "members array<bigint>, sums array<double>"), ["members"], "sums")
+    )
     size = summary.agg(F.expr("coalesce(sum(size(sums)), 0)")).first()[0]
     fetched = summary.toArrow().combine_chunks().to_batches() if size <= fetch_limit else None
 
@@ -79,5 +85,11 @@ def weigh_sources(forecasts: DataFrame, iterations: int = 20, cushion: float = 0
             mean_error = errors / n_units.clip(min=1)
             trust = (n_units > 0) / (mean_error + cushion)
             reliability = trust / trust.sum()
-        rows = [row for row in zip(sources, n_units.astype(int).tolist(), mean_error.tolist(), reliability.tolist()) if row[1]]
-    return literal_table(forecasts.sparkSession, rows, "source string, n_units bigint, mean_error double, reliability double")
+        rows = [
+            row
+            for row in zip(sources, n_units.astype(int).tolist(), mean_error.tolist(), reliability.tolist())
+            if row[1]
+        ]
+    return literal_table(
+        forecasts.sparkSession, rows, "source string, n_units bigint, mean_error double, reliability double"
+    )

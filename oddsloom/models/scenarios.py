@@ -63,4 +63,6 @@ def split_into_scenarios(strips: DataFrame, units: DataFrame, shard_cells: int =
     clustered = checkpointed(fit_per_contest(strips, units, Clusters, shard_cells=shard_cells))
     firsts = clustered.groupBy("contest_id", "cluster").agg(F.min("draw_id").alias("first_draw"))
     numbers = number_rows(firsts, ["contest_id"], ["first_draw"], "scenario")
-    return clustered.join(numbers, ["contest_id", "cluster"]).select("contest_id", "draw_id", "n_won", "scenario", "distance")
+    return clustered.join(numbers, ["contest_id", "cluster"]).select(
+        "contest_id", "draw_id", "n_won", "scenario", "distance"
+    )

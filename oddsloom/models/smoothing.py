@@ -57,7 +57,9 @@ def _fit_margins(n_draws: int, both_won: np.ndarray) -> tuple[np.ndarray, np.nda
     chance = (won + 0.5) / (n_draws + 1)
     mean = np.array([NormalDist().inv_cdf(share) for share in chance])
     x, y = np.triu_indices(len(won), 1)
-    candidates, fits = _pair_log_likelihoods(n_draws, (won[x], won[y], both_won[x, y]), (chance[x], chance[y]), (mean[x], mean[y]))
+    candidates, fits = _pair_log_likelihoods(
+        n_draws, (won[x], won[y], both_won[x, y]), (chance[x], chance[y]), (mean[x], mean[y])
+    )
     varied = (won > 0) & (won < n_draws)
     typical = candidates[(fits[:, varied[x] & varied[y]].sum(axis=1) - 2 * candidates**2).argmax()]
     belief = fits - ((candidates[:, None] - typical) / _PAIR_SPREAD) ** 2 / 2
@@ -100,16 +102,20 @@ def smooth_conditioning(strips: DataFrame, calls: DataFrame, units: DataFrame, m
     """
     signed = with_calls(units, calls).withColumn("sign", F.expr("coalesce(int(called_a) - int(called_b), 0)"))
     strips, units = run_together(units.sparkSession, partial(checkpointed, strips), partial(checkpointed, signed))
-    sound_calls = units.where("sign != 0").selectExpr("contest_id", "if(sign > 0, 'a', 'b') AS side", "call_code AS unit_code")
+    sound_calls = units.where("sign != 0").selectExpr(
+        "contest_id", "if(sign > 0, 'a', 'b') AS side", "call_code AS unit_code"
+    )
     plain_units = units.select("contest_id", "unit_code", "unit_name", "weight")
-    agreeing = condition_on_calls(strips, sound_calls, plain_units).toDF("contest_id", "unit_code", "p_agreeing", "n_agreeing")
+    agreeing = condition_on_calls(strips, sound_calls, plain_units).toDF(
+        "contest_id", "unit_code", "p_agreeing", "n_agreeing"
+    )
     modelled = (
         spread_by(joint_wins(strips, plain_units), "contest_id")
         .join(rosters(units, "sign"), "contest_id")
         .withColumn("p_model", _modelled_chances("n_draws", "both_won", "roster.sign"))
         .selectExpr("contest_id", "n_draws", "inline(arrays_zip(roster.unit_code, p_model))")
     )
-    blend = f"(n_agreeing * coalesce(p_agreeing, p_model) + {float(model_draws)}D * p_model) / (n_agreeing + {float(model_draws)}D)"
+    blend = f"p_model + coalesce(p_agreeing - p_model, 0) * n_agreeing / (n_agreeing + {float(model_draws)}D)"
     return (
         units.join(modelled, ["contest_id", "unit_code"], "left")
         .join(agreeing, ["contest_id", "unit_code"])

@@ -39,7 +39,7 @@ class Tilt(DrawModel):
             return np.concatenate([[weights.sum()], weights @ misses, (misses.T @ (misses * weights[:, None])).ravel()])
 
     def update(self, totals: np.ndarray) -> None:
-        """Weights are scaled by a lower bound on their total, so they cannot all vanish; a step that overflows is halved."""
+        """Weights are scaled by a lower bound on their total, so not all vanish. A step that overflows is halved."""
         tilt, size = self._search.point, len(self._targeted)
         if self._search.done:
             self._log_total += np.log(totals[0])
@@ -50,7 +50,9 @@ class Tilt(DrawModel):
             covariance = totals[1 + size :].reshape(size, size) / totals[0] - np.outer(mean, mean)
             ridge = 1 / (2 * MISS_PENALTY)
             self._tangent = (log_total - mean @ tilt, mean)
-            self._search.update(log_total + ridge * tilt @ tilt / 2, mean + ridge * tilt, covariance + ridge * np.eye(size))
+            self._search.update(
+                log_total + ridge * tilt @ tilt / 2, mean + ridge * tilt, covariance + ridge * np.eye(size)
+            )
         else:
             self._search.update(np.inf, tilt, np.eye(size))
         self._log_total = self._tangent[0] + self._tangent[1] @ self._search.point

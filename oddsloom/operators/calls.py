@@ -41,12 +41,16 @@ def with_call_code(units: DataFrame) -> DataFrame:
 
 def match_units(calls: DataFrame, units: DataFrame, how: str = "inner") -> DataFrame:
     """Join calls to their units. The call's own code becomes ``call_code`` and ``unit_code`` is the unit's."""
-    return calls.withColumnRenamed("unit_code", "call_code").join(with_call_code(units), ["contest_id", "call_code"], how)
+    return calls.withColumnRenamed("unit_code", "call_code").join(
+        with_call_code(units), ["contest_id", "call_code"], how
+    )
 
 
 def call_flags(calls: DataFrame) -> DataFrame:
     """One row per called code, with whether it is ``called_a`` and whether it is ``called_b``."""
-    return calls.groupBy(*_UNIT).agg(F.expr("bool_or(side = 'a') AS called_a"), F.expr("bool_or(side = 'b') AS called_b"))
+    return calls.groupBy(*_UNIT).agg(
+        F.expr("bool_or(side = 'a') AS called_a"), F.expr("bool_or(side = 'b') AS called_b")
+    )
 
 
 def standing_calls(feed: DataFrame) -> DataFrame:
@@ -80,7 +84,11 @@ def file_changes(files: DataFrame, records: DataFrame) -> DataFrame:
 
     A code's last record in a file counts. A code that a file lacks is open there.
     """
-    last = tidy_updates(records).groupBy("contest_id", "file_id", "unit_code").agg(F.max_by("outcome", "row_no").alias("value"))
+    last = (
+        tidy_updates(records)
+        .groupBy("contest_id", "file_id", "unit_code")
+        .agg(F.max_by("outcome", "row_no").alias("value"))
+    )
     saves = files.select("contest_id", "file_id", "landed_at")
     changes = version_changes(saves, last.where("value IS NOT NULL"), ["contest_id"], "file_id", "unit_code")
     return changes.withColumnsRenamed({"old_value": "old_outcome", "new_value": "new_outcome"})
@@ -88,16 +96,21 @@ def file_changes(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def _state_changes(feed: DataFrame) -> DataFrame:
     """The updates that move a code between ``open``, ``a`` and ``b``, with its ``old_state`` and ``new_state``."""
-    updates = tidy_updates(feed).selectExpr("call_id", *_UNIT, "called_at", "coalesce(outcome, -1) AS state").distinct()
-    followed = scan_in_order(updates, _UNIT, by_id("call_id"), previous={"before": F.col("state")})
-    named = [f"CASE {state} WHEN 1 THEN 'a' WHEN 0 THEN 'b' ELSE 'open' END AS {name}" for state, name in (("before", "old_state"), ("state", "new_state"))]
-    return followed.selectExpr("call_id", *_UNIT, "called_at", *named).where("old_state != new_state")
+    updates = tidy_updates(feed).select("call_id", *_UNIT, "called_at", "outcome").distinct()
+    followed = scan_in_order(updates, _UNIT, by_id("call_id"), previous={"before": F.expr("coalesce(outcome, -1)")})
+    state = "CASE {} WHEN 1 THEN 'a' WHEN 0 THEN 'b' ELSE 'open' END AS {}"
+    states = state.format("before", "old_state"), state.format("outcome", "new_state")
+    return followed.selectExpr("call_id", *_UNIT, "called_at", *states).where("old_state != new_state")
 
 
 def revisions(feed: DataFrame) -> DataFrame:
     """Every call, reversal and retraction in the feed, numbered per code, with how long the state before it stood."""
     changes = scan_in_order(
-        _state_changes(feed), _UNIT, by_id("call_id"), previous={"changed_at": F.col("called_at")}, totals={"number": F.lit(1)}
+        _state_changes(feed),
+        _UNIT,
+        by_id("call_id"),
+        previous={"changed_at": F.col("called_at")},
+        totals={"number": F.lit(1)},
     )
     return changes.withColumn("seconds_stood", seconds_between("changed_at", "called_at")).selectExpr(
         "call_id",
@@ -113,17 +126,18 @@ def revisions(feed: DataFrame) -> DataFrame:
 
 def clinches(feed: DataFrame, units: DataFrame) -> DataFrame:
     """Every contest with the update that first gave a side a majority, and whether it kept that ever after."""
-    gains = {f"held_{side}": F.expr(f"weight * (int(new_state = '{side}') - int(old_state = '{side}'))") for side in "ab"}
-    changes = match_units(_state_changes(feed), units.join(contest_totals(units), "contest_id"))
+    changes = match_units(_state_changes(feed), number_units(units))
+    gain = "weight * (int(new_state = '{0}') - int(old_state = '{0}'))"
+    gains = {f"held_{side}": F.expr(gain.format(side)) for side in "ab"}
     replay = scan_in_order(changes, ["contest_id"], by_id("call_id"), totals=gains).selectExpr(
-        "*",
-        "CASE WHEN 2 * held_a > total_weight THEN 'a' WHEN 2 * held_b > total_weight THEN 'b' END AS side",
-        "greatest(held_a, held_b) AS held_weight",
+        "*", "CASE WHEN 2 * held_a > total_weight THEN 'a' WHEN 2 * held_b > total_weight THEN 'b' END AS side"
     )
-    first = replay.groupBy("contest_id").agg(
-        F.expr("min_by(struct(side, call_id, called_at, unit_code, held_weight), call_id) FILTER (WHERE side IS NOT NULL) AS clinch"),
+    moment = "struct(side, call_id, called_at, unit_code, greatest(held_a, held_b) AS held_weight)"
+    contests = replay.groupBy("contest_id").agg(
+        F.expr(f"min_by({moment}, call_id) FILTER (WHERE side IS NOT NULL) AS clinch"),
         F.expr("max(call_id) FILTER (WHERE side IS DISTINCT FROM 'a') AS last_without_a"),
         F.expr("max(call_id) FILTER (WHERE side IS DISTINCT FROM 'b') AS last_without_b"),
     )
-    lasted = "coalesce(if(clinch.side = 'a', last_without_a, last_without_b), clinch.call_id) <= clinch.call_id AS lasted"
-    return units.select("contest_id").distinct().join(first, "contest_id", "left").selectExpr("contest_id", "clinch.*", lasted)
+    last_without = "coalesce(if(clinch.side = 'a', last_without_a, last_without_b), clinch.call_id)"
+    every_contest = units.select("contest_id").distinct().join(contests, "contest_id", "left")
+    return every_contest.selectExpr("contest_id", "clinch.*", f"{last_without} <= clinch.call_id AS lasted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,9 @@ def _count_joint_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 both += np.bitwise_count(block[:, None] & block)
             owners.append(contests[rows[0]])
             counts.append(np.append(draws[rows].sum(dtype=np.int64), both))
-        yield pa.record_batch({"contest_id": pa.array(owners, pa.int64()), "counts": pa.array(counts, pa.list_(pa.int64()))})
+        yield pa.record_batch(
+            {"contest_id": pa.array(owners, pa.int64()), "counts": pa.array(counts, pa.list_(pa.int64()))}
+        )
 
 
 def joint_wins(strips: DataFrame, units: DataFrame) -> DataFrame:
@@ -59,27 +62,25 @@ def what_if(strips: DataFrame, units: DataFrame) -> DataFrame:
     def both(first: str, second: str) -> str:
         return f"coalesce(get(both_won, {first} * size(roster) + {second}), 0)"
 
-    return (
-        rosters(units)
-        .join(joint_wins(strips, units), "contest_id")
-        .selectExpr("*", "posexplode(roster.unit_code) AS (given_no, given_code)")
-        .selectExpr("*", f"{both('given_no', 'given_no')} AS n_won", "posexplode(roster.unit_code) AS (unit_no, unit_code)")
-        .where("given_no != unit_no")
-        .selectExpr(
-            "contest_id",
-            "given_code",
-            "unit_code",
-            "n_won",
-            "n_draws - n_won AS n_not_won",
-            f"try_divide({both('given_no', 'unit_no')}, n_won) AS p_if_won",
-            f"try_divide({both('unit_no', 'unit_no')} - {both('given_no', 'unit_no')}, n_draws - n_won) AS p_if_not_won",
-        )
+    contests = rosters(units).join(joint_wins(strips, units), "contest_id")
+    given = contests.selectExpr("*", "posexplode(roster.unit_code) AS (given_no, given_code)")
+    others = given.selectExpr("*", "posexplode(roster.unit_code) AS (unit_no, unit_code)").where("given_no != unit_no")
+    given_won, other_won = both("given_no", "given_no"), both("unit_no", "unit_no")
+    both_won = both("given_no", "unit_no")
+    return others.selectExpr(
+        "contest_id",
+        "given_code",
+        "unit_code",
+        f"{given_won} AS n_won",
+        f"n_draws - {given_won} AS n_not_won",
+        f"try_divide({both_won}, {given_won}) AS p_if_won",
+        f"try_divide({other_won} - {both_won}, n_draws - {given_won}) AS p_if_not_won",
     )
 
 
 def _bloc_leaders(n_draws: int, both_won: np.ndarray, min_correlation: float) -> np.ndarray:
     """For each unit, the first unit that a chain of strong correlations joins it to."""
-    size = round(len(both_won) ** 0.5)
+    size = math.isqrt(len(both_won))
     both = both_won.reshape(size, size).astype(float)
     covariance = n_draws * both - np.outer(both.diagonal(), both.diagonal())
     scale = np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
@@ -111,4 +112,6 @@ def blocs(strips: DataFrame, units: DataFrame, min_correlation: float = 0.5) ->
         .selectExpr("contest_id", "unit.*", "roster[coalesce(get(leaders, unit_no), unit_no)].unit_code AS bloc_code")
     )
     bloc = Window.partitionBy("contest_id", "bloc_code")
-    return members.withColumns({"bloc_size": F.count("*").over(bloc), "bloc_weight": F.sum("weight").over(bloc)}).drop("weight")
+    return members.withColumns(
+        {"bloc_size": F.count("*").over(bloc), "bloc_weight": F.sum("weight").over(bloc)}
+    ).drop("weight")

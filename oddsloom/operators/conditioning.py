@@ -28,8 +28,8 @@ def condition_on_calls(strips: DataFrame, calls: DataFrame, units: DataFrame) ->
     """
     fields, cells, wins = ["unit_code", "won | not_a AS seen"], "bit_count(seen & alive)", "bit_count(won & alive)"
     if "repeats" in strips.columns:
-        more = " + coalesce(aggregate(repeats, 0L, (total, each) -> total + each.{} * getbit(alive, each.lane)), 0)"
-        fields, cells, wins = [*fields, "repeats"], cells + more.format("more_cells"), wins + more.format("more_won")
+        more = " + coalesce(aggregate(repeats, 0L, (total, each) -> total + each.{} * bit_count(each.word & alive)), 0)"
+        fields, cells, wins = [*fields, "repeats"], cells + more.format("cells"), wins + more.format("wins")
     survivors = (
         pack_blocks(strips, with_calls(units, calls), fields, _ruled_out())
         .withColumn("alive", F.expr("drawn & ~ruled_out"))
@@ -62,7 +62,12 @@ def majority_chances(strips: DataFrame, calls: DataFrame, units: DataFrame) -> D
             f"try_divide(sum(weight_a * {when}), sum({when})) AS weight_{when}",
         )
     ]
-    return contest_totals(units).join(histogram, "contest_id", "left").groupBy("contest_id", "total_weight").agg(*figures)
+    return (
+        contest_totals(units)
+        .join(histogram, "contest_id", "left")
+        .groupBy("contest_id", "total_weight")
+        .agg(*figures)
+    )
 
 
 def replay_calls(strips: DataFrame, standing: DataFrame, units: DataFrame) -> DataFrame:
@@ -108,7 +113,9 @@ def doubtful_calls(cells: DataFrame, calls: DataFrame, units: DataFrame) -> Data
     )
     codes = match_units(call_flags(calls), units.join(ever, ["contest_id", "unit_name"], "left"), "left")
     sides = codes.selectExpr("*", "stack(2, 'a', called_a, ever_a, 'b', called_b, ever_b) AS (side, called, ever_wins)")
-    checks = "stack(3, 'both_sides', called_a AND called_b, 'unknown_code', unit_code IS NULL, 'no_draw', NOT ever_wins)"
+    checks = """stack(3, 'both_sides', called_a AND called_b,
+                         'unknown_code', unit_code IS NULL,
+                         'no_draw', NOT ever_wins)"""
     return (
         sides.where("called")
         .selectExpr("contest_id", "side", "call_code", f"{checks} AS (problem, found)")

@@ -89,7 +89,7 @@ def tipping_ladder(forecasts: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def by_unit(forecasts: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """One row per forecast unit, with its ``weight``, ``n_sources`` and the ``chances`` that ``sources`` give, or null."""
+    """One row per forecast unit: its ``weight``, ``n_sources`` and the ``chances`` of ``sources``, null if absent."""
     said = forecasts.groupBy(*_UNIT, "weight").agg(
         F.count("*").alias("n_sources"), F.expr("map_from_entries(collect_list(struct(source, p_a))) AS said")
     )
@@ -129,7 +129,9 @@ def agreement(forecasts: DataFrame, sources: Sequence[str] | None = None) -> Dat
     sums = by_unit(forecasts, sources).select("weight", "chances")
     sums = sums.mapInArrow(_agreement_sums, ", ".join(f"{name} double" for name in _AGREEMENT_SUMS))
     overall = "OVER (PARTITION BY first, second)"
-    shifted = sums.selectExpr("*", *(f"mean_{i} - sum(n * mean_{i}) {overall} / sum(n) {overall} AS shift_{i}" for i in (1, 2)))
+    shifted = sums.selectExpr(
+        "*", *(f"mean_{i} - sum(n * mean_{i}) {overall} / sum(n) {overall} AS shift_{i}" for i in (1, 2))
+    )
     merged = shifted.groupBy("first", "second").agg(
         F.expr("bigint(sum(n)) AS n_units"),
         F.expr("sum(gap) / sum(n) AS mean_gap"),
@@ -143,7 +145,9 @@ def agreement(forecasts: DataFrame, sources: Sequence[str] | None = None) -> Dat
         ),
     )
     labels = F.lit(sources).cast("array<string>")
-    names = [F.get(labels, F.col(at).cast("int")).alias(name) for at, name in (("first", "source_1"), ("second", "source_2"))]
+    names = [
+        F.get(labels, F.col(at).cast("int")).alias(name) for at, name in (("first", "source_1"), ("second", "source_2"))
+    ]
     return merged.select(*names, *merged.columns[2:])
 
 
@@ -191,5 +195,7 @@ def _dead_heat_factor(forecasts: pa.Array) -> pa.Array:
 def break_even(forecasts: DataFrame) -> DataFrame:
     """Per contest and source, the factor on A's odds in every unit at which A expects half the covered weight."""
     entries = F.sort_array(F.collect_list(F.struct(short_of_certain("p_a").alias("chance"), "weight")))
-    grouped = forecasts.groupBy("contest_id", "source").agg(F.sum("weight").alias("covered_weight"), entries.alias("entries"))
+    grouped = forecasts.groupBy("contest_id", "source").agg(
+        F.sum("weight").alias("covered_weight"), entries.alias("entries")
+    )
     return grouped.withColumn("odds_factor", _dead_heat_factor("entries")).drop("entries")

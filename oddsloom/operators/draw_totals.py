@@ -28,9 +28,13 @@ def weight_quantiles(strips: DataFrame, units: DataFrame, accuracy: int = 1000)
     sketched = (
         _draw_weights(strips, units)
         .groupBy("contest_id")
-        .agg(F.count("*").alias("n_draws"), F.percentile_approx("weight_a", [0.05, 0.5, 0.95], accuracy).alias("points"))
+        .agg(
+            F.count("*").alias("n_draws"), F.percentile_approx("weight_a", [0.05, 0.5, 0.95], accuracy).alias("points")
+        )
+    )
+    return sketched.selectExpr(
+        "contest_id", "n_draws", "points[0] AS weight_p05", "points[1] AS weight_p50", "points[2] AS weight_p95"
     )
-    return sketched.selectExpr("contest_id", "n_draws", "points[0] AS weight_p05", "points[1] AS weight_p50", "points[2] AS weight_p95")
 
 
 def decisive_shares(strips: DataFrame, units: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def decisive_shares(strips: DataFrame, units: DataFrame) -> DataFrame:
     draws = unpack_draws(blocks).select("contest_id", weight_won().alias("weight_a"), units_won().alias("won"))
     near = "abs(2 * weight_a - unit.total_weight - 0.5D) < 2 * unit.weight"
     tallies = (
-        draws.selectExpr("contest_id", "weight_a", f"explode(array_append(filter(won, unit -> {near}).unit_no, -1)) AS unit_no")
+        draws.selectExpr(
+            "contest_id", "weight_a", f"explode(array_append(filter(won, unit -> {near}).unit_no, -1)) AS unit_no"
+        )
         .groupBy("contest_id", "unit_no", "weight_a")
         .count()
         .groupBy("contest_id", "unit_no")
@@ -85,4 +91,6 @@ def distinct_maps(strips: DataFrame, units: DataFrame, precision: int = 14) -> D
     """Estimate each contest's number of different maps with a HyperLogLog sketch of ``2**precision`` buckets."""
     draws = unpack_draws(pack_blocks(strips, units, ["unit_code"]))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(units_won()["unit_code"]), precision))
-    return draws.groupBy("contest_id").agg(F.count("*").alias("n_draws"), F.least(estimate, F.count("*")).alias("n_maps"))
+    return draws.groupBy("contest_id").agg(
+        F.count("*").alias("n_draws"), F.least(estimate, F.count("*")).alias("n_maps")
+    )

@@ -19,47 +19,61 @@ from oddsloom.runtime import broadcast_if_small, checkpointed, spread_by
 
 BLOCK_SIZE = 64
 _BLOCK = "shiftright(draw_id, 6)"
-_LANE = "int(draw_id & 63)"
+_BIT = "shiftleft(1L, int(draw_id & 63))"
 _STRIP = ["contest_id", "block", "unit_name"]
 
 # Neighbouring blocks stay together in runs of this many, so that a small contest is summed up by one task.
 _RUN_BLOCKS = 256
 
 
-def pack_strips(cells: DataFrame) -> DataFrame:
-    """One row per contest, block and name, from ``n_cells`` cells with a ``side`` of ``a``, ``b`` or null.
+def pack_strips(cells: DataFrame, *extras: Column) -> DataFrame:
+    """One row per contest, block and name, from cells with a ``side`` of ``a``, ``b`` or null.
 
     The words mark the draws with a cell for A (``won``), with a cell that is not for A (``not_a``) and with a cell
-    that is not for B (``not_b``).
+    that is not for B (``not_b``). ``extras`` are further aggregates over the cells.
     """
-    bit = f"shiftleft(1L, {_LANE})"
     return cells.withColumn("block", F.expr(_BLOCK)).groupBy(*_STRIP).agg(
-        F.expr(f"bit_or(if(side = 'a', {bit}, 0)) AS won"),
-        F.expr(f"bit_or(if(side = 'a', 0, {bit})) AS not_a"),
-        F.expr(f"bit_or(if(side = 'b', 0, {bit})) AS not_b"),
-        F.expr("count(*) AS n_cells"),
+        F.expr(f"bit_or(if(side = 'a', {_BIT}, 0)) AS won"),
+        F.expr(f"bit_or(if(side = 'a', 0, {_BIT})) AS not_a"),
+        F.expr(f"bit_or(if(side = 'b', 0, {_BIT})) AS not_b"),
+        *extras,
+    )
+
+
+def _recount(cells: DataFrame, strips: DataFrame) -> DataFrame:
+    return (
+        cells.withColumn("block", F.expr(_BLOCK))
+        .join(strips, _STRIP, "left_semi")
+        .groupBy(*_STRIP, F.expr(f"{_BIT} AS word"))
+        .agg(F.expr("count(*) - 1 AS cells"), F.expr("greatest(count_if(side = 'a') - 1, 0) AS wins"))
+        .where("cells > 0")
+        .groupBy(*_STRIP)
+        .agg(F.expr("collect_list(struct(word, cells, wins)) AS recounted"))
     )
 
 
 def pack_with_repeats(cells: DataFrame) -> DataFrame:
-    """Strips that also keep count of repeated cells, for shares in which every cell counts.
+    """Strips that also keep count of repeated cells, for shares in which every cell counts. Runs Spark jobs.
 
-    ``repeats`` lists the lanes with more than one cell, each with its ``more_cells`` and ``more_won`` beyond what
-    the words show. Only strips with more cells than bits are recounted, so clean draws are read just once.
+    Each of a strip's ``repeats`` is a ``word`` of draws that have so many more ``cells`` and ``wins`` than their one
+    bit shows. A cell that comes twice shows in the parity of its bit, and the strip's cell count proves that none
+    comes more often. Only the rare strips that fail this proof are recounted, in a second pass over the cells.
     """
-    strips = checkpointed(pack_strips(cells))
-    crowded = strips.where("n_cells > bit_count(won | not_a)").select(*_STRIP)
-    size = crowded.agg(F.expr("coalesce(sum(octet_length(unit_name) + 32), 0)")).first()[0]
-    suspects = cells.withColumn("block", F.expr(_BLOCK)).join(broadcast_if_small(crowded, size), _STRIP, "left_semi")
-    repeats = (
-        suspects.where(F.lit(size > 0))
-        .groupBy(*_STRIP, F.expr(f"{_LANE} AS lane"))
-        .agg(F.expr("count(*) - 1 AS more_cells"), F.expr("greatest(count_if(side = 'a') - 1, 0) AS more_won"))
-        .where("more_cells > 0")
-        .groupBy(*_STRIP)
-        .agg(F.expr("collect_list(struct(lane, more_cells, more_won)) AS repeats"))
+    parities = F.expr(f"bit_xor({_BIT}) AS odd_cells"), F.expr(f"bit_xor(if(side = 'a', {_BIT}, 0)) AS odd_wins")
+    doubled = "(won | not_a) & ~odd_cells"
+    strips = checkpointed(
+        pack_strips(cells, F.expr("count(*) AS n_cells"), *parities).selectExpr(
+            "* EXCEPT (n_cells, odd_cells, odd_wins)",
+            f"n_cells = bit_count(won | not_a) + bit_count({doubled}) AS proven",
+            f"""if({doubled} = 0, NULL, array(struct({doubled} AS word, 1L AS cells, 0L AS wins),
+                                             struct(won & ~odd_wins AS word, 0L AS cells, 1L AS wins))) AS repeats""",
+        )
     )
-    return strips.join(repeats, _STRIP, "left")
+    unproven = strips.where("NOT proven").select(*_STRIP)
+    if size := unproven.agg(F.expr("sum(octet_length(unit_name) + 32)")).first()[0]:
+        strips = strips.join(_recount(cells, broadcast_if_small(unproven, size)), _STRIP, "left")
+        strips = strips.withColumn("repeats", F.coalesce("recounted", "repeats"))
+    return strips.drop("proven", "recounted")
 
 
 def pack_blocks(strips: DataFrame, units: DataFrame, fields: Sequence[str], *extras: Column) -> DataFrame:
@@ -91,7 +105,9 @@ def units_won() -> Column:
 
 def weight_won() -> Column:
     """The weight that A wins in an unpacked draw. The entries must have a ``weight``."""
-    return F.expr("aggregate(strips, 0L, (total, strip) -> if(getbit(strip.won, lane) = 1, total + strip.weight, total))")
+    return F.expr(
+        "aggregate(strips, 0L, (total, strip) -> if(getbit(strip.won, lane) = 1, total + strip.weight, total))"
+    )
 
 
 def count_draws(blocks: DataFrame, name: str) -> DataFrame:

@@ -43,19 +43,28 @@ def current_forecasts(filed: DataFrame, units: DataFrame) -> DataFrame:
 def find_problems(filed: DataFrame, units: DataFrame) -> DataFrame:
     """One row per filing, name, code and ``problem``, with the ``n_rows`` that have it. A unit left out has none."""
     typed = filed.groupBy(*_FILING, *_LABEL).agg(
-        F.expr("count(*) AS n_typed"), *(F.expr(f"count_if({test}) AS {problem}") for problem, test in _VALUE_CHECKS.items())
+        F.expr("count(*) AS n_typed"),
+        *(F.expr(f"count_if({test}) AS {problem}") for problem, test in _VALUE_CHECKS.items()),
+    )
+    expected = (
+        filed.select(*_FILING)
+        .distinct()
+        .join(units.selectExpr("contest_id", *_LABEL, "true AS is_unit"), "contest_id")
     )
-    expected = filed.select(*_FILING).distinct().join(units.selectExpr("contest_id", *_LABEL, "true AS is_unit"), "contest_id")
     counts = [
         "'missing_unit', if(n_typed IS NULL, 0L, NULL)",
         *(f"'{problem}', nullif({problem}, 0)" for problem in _VALUE_CHECKS),
         *(f"'{problem}', if({test}, n_typed, NULL)" for problem, test in _LABEL_CHECKS.items()),
     ]
     stacked = f"stack({len(counts)}, {', '.join(counts)}) AS (problem, n_rows)"
-    return typed.join(expected, [*_FILING, *_LABEL], "full").selectExpr(*_FILING, *_LABEL, stacked).where("n_rows IS NOT NULL")
+    return (
+        typed.join(expected, [*_FILING, *_LABEL], "full")
+        .selectExpr(*_FILING, *_LABEL, stacked)
+        .where("n_rows IS NOT NULL")
+    )
 
 
-def judge_rows(filed: DataFrame, problems: DataFrame) -> DataFrame:
+def screen_rows(filed: DataFrame, problems: DataFrame) -> DataFrame:
     """Every filed row with its ``verdict``, accepted or quarantined, and its comma-separated ``problems``."""
     entry = F.struct(*_FILING, *_LABEL)
     labels = problems.where(F.col("problem").isin(list(_LABEL_CHECKS))).groupBy(entry.alias("entry"))
@@ -132,7 +141,14 @@ def publishing_lines(filed: DataFrame) -> DataFrame:
 def starting_store(filed: DataFrame) -> DataFrame:
     """The newest filings in the form of the forecast store, which tells where and when each forecast came from."""
     return current_filings(filed).selectExpr(
-        "source", "contest_id", *_LABEL, "p_b", "p_a", "'filed' AS origin", "filed_at AS version_at", "bigint(NULL) AS file_id"
+        "source",
+        "contest_id",
+        *_LABEL,
+        "p_b",
+        "p_a",
+        "'filed' AS origin",
+        "filed_at AS version_at",
+        "bigint(NULL) AS file_id",
     )
 
 
@@ -145,7 +161,9 @@ def newer_forecasts(dropped: DataFrame, store: DataFrame) -> DataFrame:
     incoming = dropped.where("source IS NOT NULL").selectExpr(
         "*", "'dropped' AS origin", "landed_at AS version_at", "struct(landed_at, file_id) AS arrival"
     )
-    held = store.groupBy(*FORECAST_KEY).agg(F.max("version_at").alias("held_at"), F.max("file_id").alias("held_file_id"))
+    held = store.groupBy(*FORECAST_KEY).agg(
+        F.max("version_at").alias("held_at"), F.max("file_id").alias("held_file_id")
+    )
     return (
         keep_newest(incoming, FORECAST_KEY, "arrival")
         .join(held, FORECAST_KEY, "left")

@@ -33,4 +33,6 @@ def overround_quantiles(markets: DataFrame, accuracy: int = 1000) -> DataFrame:
     days = totals.groupBy(utc_day("taken_at").alias("quote_date")).agg(
         F.count("*").alias("n_markets"), F.percentile_approx("total", [0.05, 0.5, 0.95], accuracy).alias("points")
     )
-    return days.selectExpr("quote_date", "n_markets", "points[0] AS total_p05", "points[1] AS total_p50", "points[2] AS total_p95")
+    return days.selectExpr(
+        "quote_date", "n_markets", "points[0] AS total_p05", "points[1] AS total_p50", "points[2] AS total_p95"
+    )

@@ -62,13 +62,19 @@ def daily_series(usable: DataFrame, window_days: int = 7) -> DataFrame:
 
     The usable runs are first cut down to one per day, so the windows are bounded by the calendar and not by the feed.
     """
-    closes = usable.groupBy(*_UNIT, utc_day("forecast_at").alias("day")).agg(F.expr("max(struct(forecast_at, p_a)).p_a AS p_a"))
+    closes = usable.groupBy(*_UNIT, utc_day("forecast_at").alias("day")).agg(
+        F.expr("max(struct(forecast_at, p_a)).p_a AS p_a")
+    )
     closes = closes.withColumn("last_day", F.max("day").over(Window.partitionBy("contest_id")))
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy(*_UNIT).orderBy("day")), 1), "last_day")
     days = closes.withColumn("until", until).withColumn("forecast_date", F.explode(F.sequence("day", "until")))
     recent = Window.partitionBy(*_UNIT).orderBy("forecast_date").rowsBetween(1 - window_days, 0)
     return days.select(
-        *_UNIT, "forecast_date", "p_a", F.expr("forecast_date > day AS carried"), F.avg("p_a").over(recent).alias("p_week")
+        *_UNIT,
+        "forecast_date",
+        "p_a",
+        F.expr("forecast_date > day AS carried"),
+        F.avg("p_a").over(recent).alias("p_week"),
     )
 
 
@@ -97,4 +103,6 @@ def beside_market(market: DataFrame, series: DataFrame, units: DataFrame) -> Dat
         .select("snapshot_id", *_UNIT, "taken_at", "p_market")
     )
     model = series.selectExpr(*_UNIT, "p_a AS p_model", "forecast_at AS model_at")
-    return join_as_of(quoted, model, _UNIT, "taken_at", "model_at").withColumn("age_seconds", seconds_between("model_at", "taken_at"))
+    return join_as_of(quoted, model, _UNIT, "taken_at", "model_at").withColumn(
+        "age_seconds", seconds_between("model_at", "taken_at")
+    )

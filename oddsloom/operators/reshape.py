@@ -18,7 +18,9 @@ def distinct_labels(rows: DataFrame, *names: str) -> list:
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = rows.select(*names).dropna().distinct().orderBy(*names).limit(most + 1).collect()
     if len(found) > most:
-        raise ValueError(f"{', '.join(names)} has more than {most} values; raise spark.sql.pivotMaxValues if that is right.")
+        raise ValueError(
+            f"{', '.join(names)} has more than {most} values; raise spark.sql.pivotMaxValues if that is right."
+        )
     return [tuple(row) if len(names) > 1 else row[0] for row in found]
 
 
@@ -63,7 +65,9 @@ def complete_counts(rows: DataFrame, scope: Sequence[str], down: str, across: st
     return grid.select(*scope, down, across, count, (F.col(count) / F.col("_total")).alias("share"))
 
 
-def zip_by_position(left: DataFrame, right: DataFrame, document: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
+def zip_by_position(
+    left: DataFrame, right: DataFrame, document: Sequence[str], order: str
+) -> tuple[DataFrame, DataFrame]:
     """Pair each document's two lists row by row, by their ``order`` column.
 
     Returns the pairs with their ``row_no``, and the documents refused because their lists differ in length, with

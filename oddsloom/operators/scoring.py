@@ -52,7 +52,11 @@ def accuracy_by_lead(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
         readings.join(outcomes.select(*_UNIT, "outcome", "called_at"), _UNIT)
         .where("forecast_at <= called_at")
         .groupBy(days_ahead.alias("days_ahead"), *_UNIT)
-        .agg(F.count("*").alias("n"), F.expr(f"sum({_SQUARED_ERROR}) AS error"), F.expr(f"count_if({_WINNER_FAVOURED}) AS hits"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"sum({_SQUARED_ERROR}) AS error"),
+            F.expr(f"count_if({_WINNER_FAVOURED}) AS hits"),
+        )
     )
     return per_unit.groupBy("days_ahead").agg(
         F.sum("n").alias("n_readings"),

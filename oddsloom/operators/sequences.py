@@ -78,7 +78,9 @@ def scan_in_order(
     return scanned.where("NOT _carried").drop("_chunk", "_carried")
 
 
-def join_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_time: str, event_time: str) -> DataFrame:
+def join_as_of(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_time: str, event_time: str
+) -> DataFrame:
     """Add to each probe the columns of its key's newest event at or before it, or nulls if there is none.
 
     Probes and events are merged into one timeline, so no probe is ever compared with all the events of its key.
@@ -109,6 +111,9 @@ def version_changes(versions: DataFrame, values: DataFrame, keys: Sequence[str],
         sightings.where("_stamp IS NOT NULL")
         .select(*keys, item, "value", "_age", "_stamp.*")
         .groupBy(*versions.columns, item)
-        .agg(F.expr("max(value) FILTER (WHERE _age = 1) AS old_value"), F.expr("max(value) FILTER (WHERE _age = 0) AS new_value"))
+        .agg(
+            F.expr("max(value) FILTER (WHERE _age = 1) AS old_value"),
+            F.expr("max(value) FILTER (WHERE _age = 0) AS new_value"),
+        )
     )
     return paired.where("old_value IS DISTINCT FROM new_value")

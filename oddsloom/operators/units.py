@@ -37,7 +37,10 @@ def conform_editions(chances: DataFrame, units: DataFrame, on: str, editions: Da
         .join(rosters(units, "unit_name"), "contest_id", "left")
         .selectExpr(*edition, "entries", f"roster.{on} AS labels", f"roster.{other} AS partners")
     )
-    blanks = f"transform(array_except(labels, entries.{on}), label -> struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a))"
+    blanks = (
+        f"transform(array_except(labels, entries.{on}), "
+        f"label -> struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a))"
+    )
     rows = gathered.selectExpr("*", f"inline(concat(entries, coalesce({blanks}, array())))")
     partner = f"get(partners, int(array_position(labels, {on})) - 1)"
     return rows.withColumn(other, F.expr(partner)).select(*edition, "unit_name", "unit_code", "p_b", "p_a")
@@ -57,7 +60,11 @@ def inherit_from_parent(rows: DataFrame, units: DataFrame) -> DataFrame:
         .withColumnRenamed("parent_code", "unit_code")
     )
     codes = F.expr("array_prepend(coalesce(_districts, array()), unit_code)")
-    return rows.join(families, ["contest_id", "unit_code"], "left").withColumn("unit_code", F.explode(codes)).select(rows.columns)
+    return (
+        rows.join(families, ["contest_id", "unit_code"], "left")
+        .withColumn("unit_code", F.explode(codes))
+        .select(rows.columns)
+    )
 
 
 def contest_totals(units: DataFrame) -> DataFrame:
@@ -79,7 +86,9 @@ def number_units(units: DataFrame) -> DataFrame:
 
 def rosters(units: DataFrame, *columns: str) -> DataFrame:
     """One row per contest with the ``roster`` of its units in code order: their ``unit_code`` and these columns."""
-    return units.groupBy("contest_id").agg(F.sort_array(F.collect_list(F.struct("unit_code", *columns))).alias("roster"))
+    return units.groupBy("contest_id").agg(
+        F.sort_array(F.collect_list(F.struct("unit_code", *columns))).alias("roster")
+    )
 
 
 def for_each_source(rows: DataFrame, sources: DataFrame, columns: Sequence[str] = ("source",)) -> DataFrame:
@@ -101,7 +110,9 @@ def master_list(units: DataFrame, added: DataFrame, unlisted_codes: Sequence[str
     Districts and ``unlisted_codes`` are not ordinary.
     """
     ordinary = F.isnull("parent_code") & ~F.col("unit_code").isin(list(unlisted_codes))
-    found = units.groupBy("unit_name", "unit_code").agg(F.count("*").alias("n_contests"), F.bool_or(ordinary).alias("ordinary"))
+    found = units.groupBy("unit_name", "unit_code").agg(
+        F.count("*").alias("n_contests"), F.bool_or(ordinary).alias("ordinary")
+    )
     listed = found.where("ordinary").selectExpr("unit_name", "unit_code", "'listed' AS origin", "n_contests")
     extra = added.join(found, ["unit_name", "unit_code"], "left").selectExpr(
         "unit_name", "unit_code", "'added' AS origin", "coalesce(n_contests, 0) AS n_contests"
@@ -115,7 +126,11 @@ def suggest_names(names: DataFrame, units: DataFrame, max_distance: int = 2) ->
     Nearness is the edit distance once case, padding and Unicode composition are set aside. Ties go to the smallest
     code. Rows are counted first, so each distinct misspelling is compared once and only within its own contest.
     """
-    counted = names.where("unit_name IS NOT NULL").groupBy("feed", "contest_id", "unit_name").agg(F.count("*").alias("n_rows"))
+    counted = (
+        names.where("unit_name IS NOT NULL")
+        .groupBy("feed", "contest_id", "unit_name")
+        .agg(F.count("*").alias("n_rows"))
+    )
     unknown = counted.join(units, ["contest_id", "unit_name"], "left_anti").withColumn("plain", comparable("unit_name"))
     known = rosters(units.withColumn("plain", comparable("unit_name")), "unit_name", "plain")
     nearest = F.expr(
@@ -129,5 +144,7 @@ def suggest_names(names: DataFrame, units: DataFrame, max_distance: int = 2) ->
     return (
         unknown.join(known, "contest_id", "left")
         .withColumn("nearest", nearest)
-        .selectExpr(*counted.columns, "nearest.name AS suggested_name", "nearest.code AS suggested_code", "nearest.distance")
+        .selectExpr(
+            *counted.columns, "nearest.name AS suggested_name", "nearest.code AS suggested_code", "nearest.distance"
+        )
     )

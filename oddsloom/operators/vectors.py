@@ -19,7 +19,9 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     gathers more than a small part of them even for a key that occurs everywhere.
     """
     added = "zip_with(total, part, (x, y) -> coalesce(x + y, x, y))"
-    total = F.expr(f"reduce(collect_list({name}), slice(collect_list({name})[0], 1, 0), (total, part) -> {added}) AS {name}")
+    total = F.expr(
+        f"reduce(collect_list({name}), slice(collect_list({name})[0], 1, 0), (total, part) -> {added}) AS {name}"
+    )
     branches = rows.withColumn("_branch", F.expr(f"spark_partition_id() % {_BRANCHES}")).groupBy(*keys, "_branch")
     return branches.agg(total).groupBy(*keys).agg(total)
 

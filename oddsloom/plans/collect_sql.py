@@ -14,7 +14,8 @@ counted_lines AS (
     SELECT * REPLACE (replace(replace(unit_name, 'Velmor CD', 'VL'), 'Ostrane CD', 'OS') AS unit_name)
     FROM sided_lines WHERE unit_name != 'ALL' AND side IS NOT NULL
 ),
-last_lines AS (SELECT * FROM counted_lines QUALIFY line_id = max(line_id) OVER (PARTITION BY contest_id, unit_name, side)),
+last_lines AS (SELECT * FROM counted_lines
+         QUALIFY line_id = max(line_id) OVER (PARTITION BY contest_id, unit_name, side)),
 log_chances AS (
     SELECT contest_id, unit_name, max(win / 100) FILTER (side = 'b') AS p_b, max(win / 100) FILTER (side = 'a') AS p_a
     FROM last_lines GROUP BY ALL
@@ -30,7 +31,8 @@ unit_markets AS (
 ),
 market_chances AS (
     SELECT contest_id, snapshot_id, taken_at, unit_name,
-           CASE WHEN bool_and(coalesce(NOT isnan(last_trade_price), false)) THEN nullif(sum(last_trade_price), 0) END AS total,
+           CASE WHEN bool_and(coalesce(NOT isnan(last_trade_price), false))
+                THEN nullif(sum(last_trade_price), 0) END AS total,
            sum(last_trade_price) FILTER (contract_name = 'Birch') / total AS p_b,
            sum(last_trade_price) FILTER (contract_name = 'Amber') / total AS p_a
     FROM unit_markets NATURAL JOIN quotes
@@ -60,7 +62,8 @@ SELECT 'Draws' AS source, contest_id, unit_name, unit_code, p_b, p_a
 FROM shares FULL JOIN contest_units USING (contest_id, unit_name)"""
 
 FORECAST_FROM_CODED = f"""WITH {CODED_LINES},
-expected AS (SELECT contest_id, file_id, unit_name, unit_code FROM ({files_of_kind("coded")}) JOIN contest_units USING (contest_id))
+expected AS (SELECT contest_id, file_id, unit_name, unit_code
+         FROM ({files_of_kind("coded")}) JOIN contest_units USING (contest_id))
 SELECT 'Coded' AS source, contest_id, file_id, unit_name, unit_code, p_b, p_a
 FROM coded FULL JOIN expected USING (contest_id, file_id, unit_code)"""
 

@@ -45,7 +45,7 @@ def publish_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def comparison_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the matrix and return it with the leading sources only, so that the schema does not depend on the data."""
+    """Publish the matrix and return it with the leading sources only, whose columns are always the same."""
     published = publish_matrix(spark, data_dir, out_dir)
     return published.select(*comparison.MATRIX_HEAD, *comparison.source_columns(LEADING_SOURCES).values())
 
@@ -56,13 +56,19 @@ def store_filed_forecasts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ForecastFolder(spark, f"{output_folder(spark, out_dir)}/forecasts").replace(FILED_FEED, current)
 
 
-def compare_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def compare_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the matrix of the newest edition of everything in the forecast folder, and return its cells."""
-    units = Inputs(spark, data_dir).units
-    stack = keep_newest(ForecastFolder(spark, f"{out_dir}/forecasts").read(), ["contest_id", "source", "feed"], "edition_id")
-    cells = StoredTable(spark, f"{out_dir}/comparison_cells").replace(comparison.forecast_cells(stack, COMPUTED_TOLERANCE))
+    units, out_dir = Inputs(spark, data_dir).units, output_folder(spark, out_dir)
+    stack = keep_newest(
+        ForecastFolder(spark, f"{out_dir}/forecasts").read(), ["contest_id", "source", "feed"], "edition_id"
+    )
+    cells = StoredTable(spark, f"{out_dir}/comparison_cells").replace(
+        comparison.forecast_cells(stack, COMPUTED_TOLERANCE)
+    )
     _publish(cells, units, distinct_labels(cells, "source"), out_dir)
-    return cells.join(units, comparison.UNIT, "left").select("contest_id", "source", "unit_name", "unit_code", "weight", "p_a", "conflict")
+    return cells.join(units, comparison.UNIT, "left").select(
+        "contest_id", "source", "unit_name", "unit_code", "weight", "p_a", "conflict"
+    )
 
 
 def refresh_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

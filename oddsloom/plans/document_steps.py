@@ -20,7 +20,9 @@ _PAGE = "edition_id AS fetch_id"
 def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every physical line of every landed text file, for searching them."""
     files = Inputs(spark, data_dir).table("text_files")
-    return explode_numbered(files, F.split("body", r"\r?\n"), "line_no", "line").select("file_id", "kind", "line_no", "line")
+    return explode_numbered(files, F.split("body", r"\r?\n"), "line_no", "line").select(
+        "file_id", "kind", "line_no", "line"
+    )
 
 
 def topline_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +67,24 @@ def distinct_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON response's dates as written, with the date that they are read as and their number of records."""
-    dates = _nested_records(spark, data_dir).groupBy(F.expr(_FILE), F.expr("record.date AS written")).agg(F.count("*").alias("n_records"))
+    dates = (
+        _nested_records(spark, data_dir)
+        .groupBy(F.expr(_FILE), F.expr("record.date AS written"))
+        .agg(F.count("*").alias("n_records"))
+    )
     return dates.withColumn("forecast_date", parse_date("written"))
 
 
 def table_name_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every table row holds where a ranked table has its name and its percentage, null if it is too short."""
-    name, percent = (F.try_element_at("cells", F.lit(at)) for at in (RANKED.adapter.name_cell, RANKED.adapter.percent_cell))
-    return ingest.html_table_rows(spark, data_dir).withColumns({"name_text": name, "percent_text": percent}).drop("cells")
+    name, percent = (
+        F.try_element_at("cells", F.lit(at)) for at in (RANKED.adapter.name_cell, RANKED.adapter.percent_cell)
+    )
+    return (
+        ingest.html_table_rows(spark, data_dir)
+        .withColumns({"name_text": name, "percent_text": percent})
+        .drop("cells")
+    )
 
 
 def _ranked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +98,9 @@ def ranked_unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_filled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranked row's stated running total beside the one used, which differs for even units."""
-    return RANKED.adapter.with_totals(_ranked_rows(spark, data_dir)).selectExpr(_PAGE, "row_no", "chance", "stated_total", "total")
+    return RANKED.adapter.with_totals(_ranked_rows(spark, data_dir)).selectExpr(
+        _PAGE, "row_no", "chance", "stated_total", "total"
+    )
 
 
 def ranked_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +111,9 @@ def ranked_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_script_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute URL of each script page's main bundle, null if it loads none."""
-    return SCRIPT.adapter.script_links(Inputs(spark, data_dir).table(SCRIPT.table)).selectExpr(_PAGE, "crawl_id", "target_url")
+    return SCRIPT.adapter.script_links(Inputs(spark, data_dir).table(SCRIPT.table)).selectExpr(
+        _PAGE, "crawl_id", "target_url"
+    )
 
 
 def first_script_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +124,16 @@ def first_script_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct links on each page that are taken for odds sheets. A page without any has one null row."""
-    return LINKED.adapter.sheet_links(Inputs(spark, data_dir).table(LINKED.table)).selectExpr(_PAGE, "crawl_id", "target_url")
+    return LINKED.adapter.sheet_links(Inputs(spark, data_dir).table(LINKED.table)).selectExpr(
+        _PAGE, "crawl_id", "target_url"
+    )
 
 
 def odds_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each odds sheet's texts beside the first number in them."""
-    return ingest.odds_sheet_records(spark, data_dir).withColumns({f"percent_{side}": first_number(f"odds_{side}") for side in "ba"})
+    return ingest.odds_sheet_records(spark, data_dir).withColumns(
+        {f"percent_{side}": first_number(f"odds_{side}") for side in "ba"}
+    )
 
 
 def odds_digits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,14 @@ CODED_UNIT_CODES = f"WITH {CODED_LINES} SELECT file_id, row_no, own_code, unit_c
 
 CODED_CHANCES = f"""WITH {CODED_LINES} SELECT file_id, row_no, "percent", p_a, p_b FROM coded"""
 
-NESTED_RACES = f"WITH {NESTED_RECORDS} SELECT file_id, record_no, race_id, race_name, full_state, state_code FROM nested"
+NESTED_RACES = f"""WITH {NESTED_RECORDS}
+SELECT file_id, record_no, race_id, race_name, full_state, state_code FROM nested"""
 
-DISTINCT_RACES = f"WITH {NESTED_RECORDS} SELECT DISTINCT contest_id, race_id, race_name, full_state, state_code FROM nested"
+DISTINCT_RACES = f"""WITH {NESTED_RECORDS}
+SELECT DISTINCT contest_id, race_id, race_name, full_state, state_code FROM nested"""
 
-NESTED_DATES = f"WITH {NESTED_RECORDS} SELECT file_id, written, count(*) AS n_records, forecast_date FROM nested GROUP BY ALL"
+NESTED_DATES = f"""WITH {NESTED_RECORDS}
+SELECT file_id, written, count(*) AS n_records, forecast_date FROM nested GROUP BY ALL"""
 
 FIRST_SCRIPT_OBJECTS = r"""
 SELECT fetch_id, url, nullif(regexp_extract(body, '\{"[^{}]*\}'), '') AS first_object
@@ -24,4 +27,5 @@ ODDS_PERCENTAGES = f"""WITH {ODDS_LINES}
 SELECT *, {first_number("odds_b")} AS percent_b, {first_number("odds_a")} AS percent_a FROM odds"""
 
 ODDS_DIGITS = f"""WITH {ODDS_LINES}
-SELECT fetch_id, row_no, odds_a, try_cast(regexp_replace(odds_a, '[^0-9.]', '', 'g') AS DOUBLE) AS all_digits FROM odds"""
+SELECT fetch_id, row_no, odds_a, try_cast(regexp_replace(odds_a, '[^0-9.]', '', 'g') AS DOUBLE) AS all_digits
+FROM odds"""

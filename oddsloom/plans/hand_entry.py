@@ -38,8 +38,8 @@ def validate_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     problems = write_report(filings.find_problems(inputs.filed, inputs.units), out_dir, "filings")
-    judged = filings.judge_rows(inputs.filed, problems)
-    StoredTable(spark, f"{out_dir}/checked_forecasts").replace(judged, partition_by=["verdict"])
+    screened = filings.screen_rows(inputs.filed, problems)
+    StoredTable(spark, f"{out_dir}/checked_forecasts").replace(screened, partition_by=["verdict"])
     return problems
 
 

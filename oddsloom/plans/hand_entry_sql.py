@@ -3,7 +3,8 @@
 from oddsloom.plans.inputs_sql import CONTEST_TOTALS, CURRENT_FILINGS, CURRENT_FORECASTS, DROPPED_FORECASTS
 
 MASTER_UNIT_LIST = """WITH names AS (
-    SELECT DISTINCT unit_name, unit_code, 'listed' AS origin FROM contest_units WHERE parent_code IS NULL AND unit_code != 'CQ'
+    SELECT DISTINCT unit_name, unit_code, 'listed' AS origin FROM contest_units
+    WHERE parent_code IS NULL AND unit_code != 'CQ'
     UNION ALL SELECT 'Crown Quarter', 'CQ', 'added'
     UNION ALL SELECT code, code, 'added' FROM unnest(['VL-1', 'VL-2', 'OS-1', 'OS-2', 'OS-3']) AS districts(code)
 )
@@ -23,9 +24,11 @@ VALIDATE_FORECASTS = """WITH typed AS (
 faults AS (
     SELECT *, 'unknown_unit' AS problem FROM typed WHERE weight IS NULL
     UNION ALL SELECT *, 'missing_probability' FROM typed WHERE p_a IS NULL OR p_b IS NULL
-    UNION ALL SELECT *, 'out_of_range' FROM typed WHERE isnan(p_a) OR isnan(p_b) OR p_a < 0 OR p_a > 1 OR p_b < 0 OR p_b > 1
+    UNION ALL SELECT *, 'out_of_range' FROM typed
+    WHERE isnan(p_a) OR isnan(p_b) OR p_a < 0 OR p_a > 1 OR p_b < 0 OR p_b > 1
     UNION ALL SELECT *, 'bad_sum' FROM typed
-              WHERE p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1 AND (round(p_a + p_b, 9) < 0.995 OR round(p_a + p_b, 9) > 1.005)
+              WHERE p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1
+                   AND (round(p_a + p_b, 9) < 0.995 OR round(p_a + p_b, 9) > 1.005)
     UNION ALL SELECT *, 'repeated_unit' FROM typed WHERE copies > 1
 )
 SELECT filing_id, contest_id, source, unit_name, unit_code, problem, count(*) AS n_rows FROM faults GROUP BY ALL
@@ -36,7 +39,8 @@ FROM (SELECT DISTINCT filing_id, contest_id, source FROM filed_forecasts) JOIN c
 
 REPLACE_SOURCE_FORECASTS = f"""WITH {CURRENT_FILINGS}, {DROPPED_FORECASTS},
 stored AS (
-    SELECT source, contest_id, unit_name, unit_code, p_b, p_a, 'filed' AS origin, timezone('UTC', filed_at) AS version_at
+    SELECT source, contest_id, unit_name, unit_code, p_b, p_a, 'filed' AS origin,
+           timezone('UTC', filed_at) AS version_at
     FROM current_filings
 ),
 incoming AS (
@@ -46,7 +50,8 @@ incoming AS (
 ),
 replacing AS (
     SELECT * FROM incoming i
-    WHERE NOT EXISTS (FROM stored s WHERE s.contest_id = i.contest_id AND s.source = i.source AND s.version_at >= i.version_at)
+    WHERE NOT EXISTS (FROM stored s
+             WHERE s.contest_id = i.contest_id AND s.source = i.source AND s.version_at >= i.version_at)
 )
 SELECT * FROM replacing UNION ALL SELECT * FROM stored ANTI JOIN replacing USING (contest_id, source)"""
 
@@ -72,17 +77,21 @@ stated AS (
 ),
 spans AS (
     SELECT contest_id, source, unit_code, p_a, island, min(turn) AS first_turn, max(turn) + 1 AS next_turn
-    FROM (SELECT *, turn - row_number() OVER (PARTITION BY contest_id, source, unit_code, p_a ORDER BY turn) AS island FROM stated)
+    FROM (SELECT *, turn - row_number() OVER (PARTITION BY contest_id, source, unit_code, p_a ORDER BY turn) AS island
+             FROM stated)
     GROUP BY ALL
 )
 SELECT s.contest_id, s.source, unit_code, opening.filing_id AS from_filing_id, closing.filing_id AS to_filing_id,
        opening.filed_at AS valid_from, closing.filed_at AS valid_to, p_a
 FROM spans s
 JOIN filings opening ON opening.contest_id = s.contest_id AND opening.source = s.source AND opening.turn = first_turn
-LEFT JOIN filings closing ON closing.contest_id = s.contest_id AND closing.source = s.source AND closing.turn = next_turn"""
+LEFT JOIN filings closing ON closing.contest_id = s.contest_id AND closing.source = s.source
+     AND closing.turn = next_turn"""
 
 PUBLISHING_ORDER = f"""WITH {CURRENT_FILINGS}
-SELECT source, row_number() OVER (PARTITION BY source ORDER BY contest_id, lower(unit_name) NULLS LAST, unit_name) AS line_no,
-       contest_id, row_number() OVER (PARTITION BY source, contest_id ORDER BY lower(unit_name) NULLS LAST, unit_name)::INT AS unit_no,
+SELECT source,
+       row_number() OVER (PARTITION BY source ORDER BY contest_id, lower(unit_name) NULLS LAST, unit_name) AS line_no,
+       contest_id, row_number()
+            OVER (PARTITION BY source, contest_id ORDER BY lower(unit_name) NULLS LAST, unit_name)::INT AS unit_no,
        unit_name
 FROM (SELECT DISTINCT source, contest_id, unit_name FROM current_filings)"""

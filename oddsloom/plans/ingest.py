@@ -19,14 +19,18 @@ from oddsloom.sources.tables import fan_out, read_text_folder
 _MAIN_SCRIPT = r"main\.[^\n]*\.js"
 
 
-def forecast_file_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
+def forecast_file_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Stack the hand-edited forecast files under one declared schema, and report those with another header.
 
     The files are the landed ones of kind ``forecast``, or else the CSV files in the folder ``csv_dir``.
     """
     files = read_text_folder(spark, csv_dir, "*.csv") if csv_dir else Inputs(spark, data_dir).text_files("forecast")
     documents = csv_text.split_header(files)
-    headers = documents.select("file_id", "contest_id", "file_path", csv_text.unexpected_header(FORECAST_FILE).alias("problem"))
+    headers = documents.select(
+        "file_id", "contest_id", "file_path", csv_text.unexpected_header(FORECAST_FILE).alias("problem")
+    )
     write_report(headers, output_folder(spark, out_dir), "forecast_files")
     return csv_text.read_typed(documents, FORECAST_FILE).selectExpr(
         "file_id", "contest_id", "row_no", *FORECAST_FILE, "size(misfits) > 0 AS bad_number"
@@ -48,7 +52,9 @@ def coded_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def odds_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every fetched odds sheet from below its banner, as text. The unnamed first column becomes ``label``."""
     adapter = LINKED.adapter
-    sheets = csv_text.split_header(adapter.fetched_sheets(Inputs(spark, data_dir).table("site_pages")), adapter.banner_lines)
+    sheets = csv_text.split_header(
+        adapter.fetched_sheets(Inputs(spark, data_dir).table("site_pages")), adapter.banner_lines
+    )
     return adapter.lines(sheets).select("fetch_id", "row_no", "label", "odds_b", "odds_a")
 
 
@@ -97,9 +103,15 @@ def races_beside_chances(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     records = NESTED.adapter.newest_records(NESTED.decoded(spark, data_dir)).withColumnRenamed("edition_id", "file_id")
     response = ["contest_id", "file_id"]
-    races = records.groupBy(*response, "race_id", "race_name", "full_state", "state_code").agg(F.min("record_no").alias("record_no"))
+    races = records.groupBy(*response, "race_id", "race_name", "full_state", "state_code").agg(
+        F.min("record_no").alias("record_no")
+    )
     pairs, refused = zip_by_position(races, records.select(*response, "record_no", "p_b", "p_a"), response, "record_no")
-    write_report(refused.withColumn("problem", F.lit("lists differ in length")), output_folder(spark, out_dir), "unpaired_responses")
+    write_report(
+        refused.withColumn("problem", F.lit("lists differ in length")),
+        output_folder(spark, out_dir),
+        "unpaired_responses",
+    )
     return pairs.select("file_id", "row_no", "race_id", "race_name", "p_b", "p_a")
 
 

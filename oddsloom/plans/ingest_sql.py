@@ -24,8 +24,10 @@ CODED_FILE_RECORDS = f"""WITH {CODED_LINES} SELECT file_id, contest_id, row_no,
 ODDS_SHEET_RECORDS = f"WITH {ODDS_LINES} SELECT * FROM odds"
 
 EXPORT_COLUMN_TYPES = rf"""WITH {csv_records("exports", files_of_kind("export"), "file_id")},
-headers AS (SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS name FROM exports_headers),
-texts AS (SELECT file_id, column_no, name, row_no, fields[column_no] AS text FROM headers LEFT JOIN exports USING (file_id))
+headers AS (SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS name
+         FROM exports_headers),
+texts AS (SELECT file_id, column_no, name, row_no, fields[column_no] AS text
+         FROM headers LEFT JOIN exports USING (file_id))
 SELECT file_id, column_no, nullif(name, '') AS header,
        CASE count(text)
             WHEN count(*) FILTER (lower(text) IN ('true', 'false')) THEN 'boolean'
@@ -40,7 +42,8 @@ NESTED_JSON_RECORDS = f"WITH {NESTED_RECORDS} SELECT * EXCLUDE (written) FROM ne
 RACES_BESIDE_CHANCES = f"""WITH {NESTED_RECORDS}
 SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY record_no)::INT AS row_no, race_id, race_name, p_b, p_a
 FROM newest_nested
-WHERE file_id NOT IN (SELECT file_id FROM newest_nested GROUP BY file_id, race_id, race_name, full_state, state_code HAVING count(*) > 1)"""
+WHERE file_id NOT IN (SELECT file_id FROM newest_nested GROUP BY file_id, race_id, race_name, full_state, state_code
+         HAVING count(*) > 1)"""
 
 MARKET_QUOTES = f"WITH {QUOTES} SELECT * FROM quotes"
 
@@ -49,5 +52,6 @@ SCRIPT_KEY_VALUES = r"""WITH scripts AS (
     FROM site_pages WHERE kind = 'asset' AND url LIKE '%.js'
 )
 SELECT fetch_id, contest_id, generate_subscripts(pairs, 1)::INT AS pair_no,
-       regexp_extract(unnest(pairs), '"([^"]+)"', 1) AS pair_key, regexp_extract(unnest(pairs), '[^:]+$')::DOUBLE AS pair_value
+       regexp_extract(unnest(pairs), '"([^"]+)"', 1) AS pair_key,
+       regexp_extract(unnest(pairs), '[^:]+$')::DOUBLE AS pair_value
 FROM scripts"""

@@ -18,7 +18,8 @@ forecasts AS (
 )"""
 
 CONTEST_TOTALS = """
-totals AS (SELECT contest_id, count(*) AS n_units, sum(weight)::BIGINT AS total_weight FROM contest_units GROUP BY ALL)"""
+totals AS (SELECT contest_id, count(*) AS n_units, sum(weight)::BIGINT AS total_weight FROM contest_units
+         GROUP BY ALL)"""
 
 MODEL_RUNS = r"""
 runs AS (
@@ -37,19 +38,23 @@ readings AS (
 )"""
 
 QUOTES = """
-snapshots AS (SELECT DISTINCT snapshot_id, contest_id, timezone('UTC', taken_at) AS taken_at, markets FROM market_snapshots),
+snapshots AS (SELECT DISTINCT snapshot_id, contest_id, timezone('UTC', taken_at) AS taken_at, markets
+         FROM market_snapshots),
 listed_markets AS (
-    SELECT snapshot_id, contest_id, taken_at, generate_subscripts(markets, 1)::INT AS market_no, unnest(markets, max_depth := 2)
+    SELECT snapshot_id, contest_id, taken_at, generate_subscripts(markets, 1)::INT AS market_no,
+           unnest(markets, max_depth := 2)
     FROM snapshots
 ),
 quotes AS (
-    SELECT * EXCLUDE (contracts), generate_subscripts(contracts, 1)::INT AS contract_no, unnest(contracts, max_depth := 2)
+    SELECT * EXCLUDE (contracts), generate_subscripts(contracts, 1)::INT AS contract_no,
+           unnest(contracts, max_depth := 2)
     FROM listed_markets
 )"""
 
 FEED_UPDATES = """
 updates AS (
-    SELECT DISTINCT call_id, contest_id, replace(unit_code, '-', '') AS unit_code, timezone('UTC', called_at) AS called_at,
+    SELECT DISTINCT call_id, contest_id, replace(unit_code, '-', '') AS unit_code,
+           timezone('UTC', called_at) AS called_at,
            CASE WHEN outcome IN (0, 1) THEN outcome END AS outcome
     FROM result_calls WHERE unit_code IS NOT NULL
 )"""
@@ -67,12 +72,14 @@ outcomes AS (
 
 LIVE_CALLS = f"""{STANDING_CALLS},
 calls AS (
-    SELECT * FROM (SELECT contest_id, side, unit_code FROM standing UNION SELECT contest_id, side, unit_code FROM manual_calls)
+    SELECT * FROM (SELECT contest_id, side, unit_code FROM standing UNION SELECT contest_id, side, unit_code
+               FROM manual_calls)
     WHERE side IN ('a', 'b')
 )"""
 
 DRAWS = """
-cells AS (SELECT contest_id, draw_id, replace(unit_name, '-0', '-') AS unit_name, lower(winner) AS winner FROM draw_cells),
+cells AS (SELECT contest_id, draw_id, replace(unit_name, '-0', '-') AS unit_name, lower(winner) AS winner
+         FROM draw_cells),
 wins AS (
     SELECT DISTINCT contest_id, draw_id, unit_code, weight
     FROM cells JOIN contest_units USING (contest_id, unit_name) WHERE winner = 'amber'
@@ -94,7 +101,8 @@ def csv_records(name: str, documents: str, key: str, header_line: int = 1) -> st
 {name}_lines AS (
     SELECT * EXCLUDE (body, lines), generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
     FROM (
-        SELECT *, [line FOR line IN regexp_extract_all(ltrim(body, chr(65279)), '(?:"[^"]*"|[^"\r\n])+') IF trim(line, ' ') != ''] AS lines
+        SELECT *, [line FOR line IN regexp_extract_all(ltrim(body, chr(65279)), '(?:"[^"]*"|[^"\r\n])+')
+                   IF trim(line, ' ') != ''] AS lines
         FROM ({documents})
     )
 ),
@@ -104,7 +112,8 @@ def csv_records(name: str, documents: str, key: str, header_line: int = 1) -> st
             FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)] AS fields
     FROM {name}_lines
 ),
-{name}_headers AS (SELECT * EXCLUDE (line_no, fields), fields AS header FROM {name}_fields WHERE line_no = {header_line}),
+{name}_headers
+     AS (SELECT * EXCLUDE (line_no, fields), fields AS header FROM {name}_fields WHERE line_no = {header_line}),
 {name} AS (
     SELECT f.* EXCLUDE (line_no, fields), (line_no - {header_line})::INT AS row_no, header,
            [CASE WHEN field NOT IN ('', 'NA') THEN field END FOR field IN fields] AS fields
@@ -136,7 +145,8 @@ def files_of_kind(kind: str) -> str:
 DROPPED_FORECASTS = f"""{csv_records("forecast_csv", files_of_kind("forecast"), "file_id")},
 dropped AS (
     SELECT file_id, contest_id, landed_at, row_no,
-           {named_field("source")} AS source, {named_field("unit_name")} AS unit_name, {named_field("unit_code")} AS unit_code,
+           {named_field("source")} AS source, {named_field("unit_name")} AS unit_name,
+           {named_field("unit_code")} AS unit_code,
            {named_field("p_b")} AS text_b, {named_field("p_a")} AS text_a,
            {decimal("text_b")} AS p_b, {decimal("text_a")} AS p_a
     FROM forecast_csv
@@ -144,7 +154,8 @@ dropped AS (
 
 RESULTS = rf"""{csv_records("results_csv", files_of_kind("results"), "file_id")},
 results AS (
-    SELECT file_id, contest_id, row_no, {named_field("unit_name")} AS unit_name, {named_field("unit_code")} AS unit_code,
+    SELECT file_id, contest_id, row_no, {named_field("unit_name")} AS unit_name,
+           {named_field("unit_code")} AS unit_code,
            try_cast(regexp_extract({named_field("outcome")}, '^(0|-?[1-9]\d*)$') AS INT) AS outcome
     FROM results_csv
 )"""
@@ -169,7 +180,8 @@ coded AS (
 )"""
 
 NESTED_RECORDS = rf"""
-responses AS (SELECT * FROM ({files_of_kind("nested")}) WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END),
+responses AS (SELECT * FROM ({files_of_kind("nested")})
+         WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END),
 elements AS (
     SELECT file_id, contest_id, generate_subscripts(items, 1)::INT AS record_no, unnest(items) AS item
     FROM (SELECT *, json_extract(body, '$[*]') AS items FROM responses)
@@ -177,10 +189,12 @@ elements AS (
 nested AS (
     SELECT file_id, contest_id, record_no, item ->> '$.date' AS written,
            CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d?-\d\d?') THEN try_strptime(written, '%Y-%m-%d')
-                WHEN regexp_full_match(written, '\d{{8}}') THEN try_strptime(written, '%Y%m%d') END::DATE AS forecast_date,
+                WHEN regexp_full_match(written, '\d{{8}}')
+                     THEN try_strptime(written, '%Y%m%d') END::DATE AS forecast_date,
            try_cast(item ->> '$.election.raceId' AS BIGINT) AS race_id, item ->> '$.election.raceName' AS race_name,
            item ->> '$.election.fullState' AS full_state, item ->> '$.election.state' AS state_code,
-           try_cast(item ->> '$.birchWinProbability' AS DOUBLE) AS p_b, try_cast(item ->> '$.amberWinProbability' AS DOUBLE) AS p_a
+           try_cast(item ->> '$.birchWinProbability' AS DOUBLE) AS p_b,
+           try_cast(item ->> '$.amberWinProbability' AS DOUBLE) AS p_a
     FROM elements
 ),
 newest_nested AS (SELECT * FROM nested QUALIFY forecast_date = max(forecast_date) OVER (PARTITION BY file_id))"""
@@ -189,6 +203,7 @@ _ODDS_SHEETS = "SELECT fetch_id, body FROM site_pages WHERE contains(url, '20Odd
 
 ODDS_LINES = f"""{csv_records("odds_csv", _ODDS_SHEETS, "fetch_id", header_line=2)},
 odds AS (
-    SELECT fetch_id, row_no, fields[1] AS label, {named_field("Birch Odds")} AS odds_b, {named_field("Amber Odds")} AS odds_a
+    SELECT fetch_id, row_no, fields[1] AS label, {named_field("Birch Odds")} AS odds_b,
+           {named_field("Amber Odds")} AS odds_a
     FROM odds_csv
 )"""

@@ -93,7 +93,11 @@ def stream_source_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     run = _Run("live_archive_forecast", spark, data_dir, out_dir)
     store, quarantine = run.table("forecasts", "contest_id"), run.table("quarantine", "edition_id")
     files = run.stream(ARCHIVE.table)
-    run.finish(forecasts=forecasts.track_newest_edition(files, ARCHIVE.adapter, ARCHIVE.source, run.inputs.units, store, quarantine))
+    run.finish(
+        forecasts=forecasts.track_newest_edition(
+            files, ARCHIVE.adapter, ARCHIVE.source, run.inputs.units, store, quarantine
+        )
+    )
     return store.read().withColumnRenamed("edition_id", ARCHIVE.edition)
 
 
@@ -101,5 +105,7 @@ def stream_comparison_matrix(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep the published comparison matrix current while hand-entered filings arrive."""
     run = _Run("live_comparison", spark, data_dir, out_dir)
     current, matrix = run.table("current_filings", "contest_id"), run.table("comparison_matrix", "contest_id")
-    run.finish(matrix=forecasts.track_matrix(run.stream("filed_forecasts"), run.inputs.units, LEADING_SOURCES, current, matrix))
+    run.finish(
+        matrix=forecasts.track_matrix(run.stream("filed_forecasts"), run.inputs.units, LEADING_SOURCES, current, matrix)
+    )
     return matrix.read()

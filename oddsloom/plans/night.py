@@ -8,7 +8,7 @@ from oddsloom.models.smoothing import smooth_conditioning
 from oddsloom.operators import calls, conditioning
 from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.plans.inputs import Inputs
-from oddsloom.runtime import output_folder
+from oddsloom.runtime import checkpointed, output_folder, run_together
 from oddsloom.schemas import RESULTS_FILE
 from oddsloom.sources import csv_text
 from oddsloom.sources.store import write_report
@@ -25,14 +25,17 @@ def called_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     outcomes = csv_text.read_typed(inputs.results_files, RESULTS_FILE).selectExpr(
         *file, "row_no", "concat('outcome is not an integer: ', misfits.outcome) AS problem"
     )
-    write_report(outcomes.unionByName(headers, allowMissingColumns=True), output_folder(spark, out_dir), "results_files")
+    write_report(
+        outcomes.unionByName(headers, allowMissingColumns=True), output_folder(spark, out_dir), "results_files"
+    )
     return inputs.calls
 
 
 def conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give A's chance in every unit among the draws that agree with the results files and the manual calls."""
     inputs = Inputs(spark, data_dir)
-    return conditioning.condition_on_calls(pack_with_repeats(inputs.cells), inputs.calls, inputs.units)
+    strips, called = run_together(spark, lambda: pack_with_repeats(inputs.cells), lambda: checkpointed(inputs.calls))
+    return conditioning.condition_on_calls(strips, called, inputs.units)
 
 
 def smoothed_conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,20 @@
 """The results-night jobs in DuckDB SQL."""
 
-from oddsloom.plans.inputs_sql import CONTEST_TOTALS, DRAWS, FEED_UPDATES, FILE_CALLS, RESULTS, STANDING_CALLS, files_of_kind
+from oddsloom.plans.inputs_sql import (
+    CONTEST_TOTALS,
+    DRAWS,
+    FEED_UPDATES,
+    FILE_CALLS,
+    RESULTS,
+    STANDING_CALLS,
+    files_of_kind,
+)
 
 # These two follow an entry named "calls".
 SURVIVING_DRAWS = f"""{DRAWS},
 called_cells AS (
-    SELECT c.contest_id, side, c.unit_code, draw_id, winner IS NOT DISTINCT FROM if(side = 'a', 'amber', 'birch') AS agrees
+    SELECT c.contest_id, side, c.unit_code, draw_id,
+           winner IS NOT DISTINCT FROM if(side = 'a', 'amber', 'birch') AS agrees
     FROM calls c
     JOIN contest_units u ON u.contest_id = c.contest_id AND replace(u.unit_code, '-', '') = c.unit_code
     JOIN cells ON cells.contest_id = c.contest_id AND cells.unit_name = u.unit_name
@@ -26,8 +35,10 @@ CONDITIONAL_FORECAST = f"WITH {FILE_CALLS}, {CHANCES_IN_SURVIVORS}"
 
 CONTEST_WIN_PROBABILITY = f"""WITH {FILE_CALLS}, {SURVIVING_DRAWS}, {CONTEST_TOTALS}
 SELECT contest_id, total_weight,
-       count(d.weight_a) AS n_draws, avg((d.weight_a > total_weight / 2)::INT) AS p_before, avg(d.weight_a) AS weight_before,
-       count(s.weight_a) AS n_surviving, avg((s.weight_a > total_weight / 2)::INT) AS p_after, avg(s.weight_a) AS weight_after
+       count(d.weight_a) AS n_draws, avg((d.weight_a > total_weight / 2)::INT) AS p_before,
+       avg(d.weight_a) AS weight_before,
+       count(s.weight_a) AS n_surviving, avg((s.weight_a > total_weight / 2)::INT) AS p_after,
+       avg(s.weight_a) AS weight_after
 FROM totals LEFT JOIN draws d USING (contest_id) LEFT JOIN survivors s USING (contest_id, draw_id)
 GROUP BY contest_id, total_weight"""
 
@@ -37,7 +48,8 @@ UNION ALL
 SELECT *, 'unknown_code' FROM calls
 ANTI JOIN (SELECT contest_id, replace(unit_code, '-', '') AS unit_code FROM contest_units) USING (contest_id, unit_code)
 UNION ALL
-SELECT contest_id, side, unit_code, 'no_draw' FROM called_cells GROUP BY contest_id, side, unit_code HAVING NOT bool_or(agrees)"""
+SELECT contest_id, side, unit_code, 'no_draw' FROM called_cells GROUP BY contest_id, side, unit_code
+HAVING NOT bool_or(agrees)"""
 
 RESULTS_FILE_CHANGES = f"""WITH {RESULTS},
 records AS (SELECT * REPLACE (replace(unit_code, '-', '') AS unit_code) FROM results WHERE unit_code IS NOT NULL),
@@ -47,7 +59,8 @@ states AS (
     FROM ({files_of_kind("results")}) JOIN (SELECT DISTINCT contest_id, unit_code FROM records) USING (contest_id)
          LEFT JOIN last_records USING (contest_id, file_id, unit_code)
 )
-SELECT * EXCLUDE (new_outcome), lag(new_outcome) OVER (PARTITION BY contest_id, unit_code ORDER BY file_id) AS old_outcome, new_outcome
+SELECT * EXCLUDE (new_outcome),
+       lag(new_outcome) OVER (PARTITION BY contest_id, unit_code ORDER BY file_id) AS old_outcome, new_outcome
 FROM states QUALIFY old_outcome IS DISTINCT FROM new_outcome"""
 
 CALL_REVISIONS = f"""WITH {FEED_UPDATES},
@@ -57,8 +70,10 @@ changes AS (
     FROM updates QUALIFY old_state != new_state
 )
 SELECT call_id, contest_id, unit_code, called_at, (row_number() OVER onward)::INT AS revision_no,
-       CASE WHEN old_state = 'open' THEN 'call' WHEN new_state = 'open' THEN 'retraction' ELSE 'reversal' END AS revision,
-       old_state, new_state, floor(date_diff('microsecond', lag(called_at) OVER onward, called_at) / 1e6)::BIGINT AS seconds_stood
+       CASE WHEN old_state = 'open' THEN 'call' WHEN new_state = 'open'
+            THEN 'retraction' ELSE 'reversal' END AS revision,
+       old_state, new_state,
+       floor(date_diff('microsecond', lag(called_at) OVER onward, called_at) / 1e6)::BIGINT AS seconds_stood
 FROM changes WINDOW onward AS (PARTITION BY contest_id, unit_code ORDER BY call_id)"""
 
 CLINCH_MOMENT = f"""WITH {FEED_UPDATES}, {CONTEST_TOTALS},
@@ -71,7 +86,8 @@ held AS (
     SELECT m.contest_id, m.call_id, m.called_at, m.unit_code,
            sum(s.weight) FILTER (s.outcome = 1) AS held_a, sum(s.weight) FILTER (s.outcome = 0) AS held_b
     FROM moments m JOIN moments s
-         ON s.contest_id = m.contest_id AND s.call_id <= m.call_id AND (s.replaced_by IS NULL OR s.replaced_by > m.call_id)
+         ON s.contest_id = m.contest_id AND s.call_id <= m.call_id
+              AND (s.replaced_by IS NULL OR s.replaced_by > m.call_id)
     GROUP BY ALL
 ),
 leads AS (
@@ -80,14 +96,17 @@ leads AS (
 ),
 firsts AS (
     SELECT contest_id, side, call_id, called_at, unit_code, if(side = 'a', held_a, held_b)::BIGINT AS held_weight,
-           NOT EXISTS (FROM leads l WHERE l.contest_id = f.contest_id AND l.call_id > f.call_id AND l.side IS DISTINCT FROM f.side) AS lasted
+           NOT EXISTS (FROM leads l
+                    WHERE l.contest_id = f.contest_id AND l.call_id > f.call_id AND l.side IS DISTINCT FROM f.side)
+                             AS lasted
     FROM leads f WHERE side IS NOT NULL QUALIFY call_id = min(call_id) OVER (PARTITION BY contest_id)
 )
 SELECT * FROM (SELECT contest_id FROM totals) LEFT JOIN firsts USING (contest_id)"""
 
 NIGHT_REPLAY = f"""WITH {STANDING_CALLS}, {DRAWS}, {CONTEST_TOTALS},
 steps AS (
-    SELECT contest_id, row_number() OVER (PARTITION BY contest_id ORDER BY call_id)::INT AS step, call_id, unit_code, outcome FROM outcomes
+    SELECT contest_id, row_number() OVER (PARTITION BY contest_id ORDER BY call_id)::INT AS step, call_id, unit_code,
+           outcome FROM outcomes
     UNION ALL BY NAME SELECT contest_id, 0 AS step FROM totals
 ),
 exits AS (

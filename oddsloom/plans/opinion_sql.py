@@ -4,13 +4,15 @@ from oddsloom.plans.inputs_sql import CONTEST_TOTALS, CURRENT_FORECASTS, STANDIN
 
 CONSENSUS_FORECAST = f"""WITH {CURRENT_FORECASTS}
 SELECT contest_id, unit_code, weight, count(p_a) AS n_sources, avg(p_a) AS p_mean, median(p_a) AS p_median,
-       min(p_a) AS p_min, max(p_a) AS p_max, count(*) FILTER (p_a > 0.5) AS n_for_a, count(*) FILTER (p_a < 0.5) AS n_for_b
+       min(p_a) AS p_min, max(p_a) AS p_max, count(*) FILTER (p_a > 0.5) AS n_for_a,
+       count(*) FILTER (p_a < 0.5) AS n_for_b
 FROM contest_units LEFT JOIN forecasts USING (contest_id, unit_code, weight) GROUP BY ALL"""
 
 OUTLIER_FORECASTS = f"""WITH {CURRENT_FORECASTS}
 SELECT contest_id, unit_code, source, p_a, count(*) OVER rest AS n_others, median(p_a) OVER rest AS p_others
 FROM forecasts
-WINDOW rest AS (PARTITION BY contest_id, unit_code ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+WINDOW rest AS (PARTITION BY contest_id,
+         unit_code ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 QUALIFY n_others >= 3 AND round(abs(p_a - p_others), 9) > 0.25"""
 
 EXPECTED_WEIGHT_BY_SOURCE = f"""WITH {CURRENT_FORECASTS}, {CONTEST_TOTALS}
@@ -23,11 +25,13 @@ FROM forecasts JOIN totals USING (contest_id) GROUP BY contest_id, source"""
 
 TIPPING_POINT_LADDER = f"""WITH {CURRENT_FORECASTS}, {CONTEST_TOTALS},
 ladder AS (
-    SELECT contest_id, source, unit_code, p_a, (row_number() OVER down)::INT AS rung, (sum(weight) OVER down)::BIGINT AS running_weight
+    SELECT contest_id, source, unit_code, p_a, (row_number() OVER down)::INT AS rung,
+           (sum(weight) OVER down)::BIGINT AS running_weight
     FROM forecasts WINDOW down AS (PARTITION BY contest_id, source ORDER BY p_a DESC, unit_code)
 )
 SELECT ladder.*,
-       rung IS NOT DISTINCT FROM min(rung) FILTER (running_weight > total_weight / 2) OVER (PARTITION BY contest_id, source) AS is_tipping
+       rung IS NOT DISTINCT FROM min(rung) FILTER (running_weight > total_weight / 2)
+            OVER (PARTITION BY contest_id, source) AS is_tipping
 FROM ladder JOIN totals USING (contest_id)"""
 
 SOURCE_AGREEMENT = f"""WITH {CURRENT_FORECASTS}
@@ -40,7 +44,8 @@ WHERE x.source < y.source GROUP BY x.source, y.source"""
 
 INDEPENDENT_WEIGHT_DISTRIBUTION = f"""WITH RECURSIVE {CURRENT_FORECASTS}, {CONTEST_TOTALS},
 chances AS MATERIALIZED (
-    SELECT contest_id, weight, coalesce(avg(p_a), 0.5) AS chance, row_number() OVER (PARTITION BY contest_id ORDER BY unit_code) AS turn
+    SELECT contest_id, weight, coalesce(avg(p_a), 0.5) AS chance,
+           row_number() OVER (PARTITION BY contest_id ORDER BY unit_code) AS turn
     FROM contest_units LEFT JOIN forecasts USING (contest_id, unit_code, weight) GROUP BY contest_id, unit_code, weight
 ),
 folded(contest_id, turns, weight_a, probability) AS (

@@ -88,25 +88,38 @@ MARKET = Publisher(
 ARCHIVE = Publisher(
     "Archive",
     "packed_files",
-    ToplineArchives("archive", member="output/site_data//topline.csv", code_column="state", chance_column="projected_win_prob"),
+    ToplineArchives(
+        "archive", member="output/site_data//topline.csv", code_column="state", chance_column="projected_win_prob"
+    ),
     edition="file_id",
 )
 
 WORKBOOK = Publisher(
-    "Workbook", "packed_files", DrawWorkbooks("workbook", column_range="K:BN", draws=DRAWS.adapter), edition="file_id", packed=True
+    "Workbook",
+    "packed_files",
+    DrawWorkbooks("workbook", column_range="K:BN", draws=DRAWS.adapter),
+    edition="file_id",
+    packed=True,
 )
 
 CODED = Publisher(
     "Coded",
     "text_files",
-    CodedFiles("coded", percent_field=1, code_field=5, codes={"V1": "VL-1", "V2": "VL-2", "O1": "OS-1", "O2": "OS-2", "O3": "OS-3"}),
+    CodedFiles(
+        "coded",
+        percent_field=1,
+        code_field=5,
+        codes={"V1": "VL-1", "V2": "VL-2", "O1": "OS-1", "O2": "OS-2", "O3": "OS-3"},
+    ),
     edition="file_id",
 )
 
 NESTED = Publisher(
     "Nested",
     "text_files",
-    NestedResponses("nested", fields=Sides(a="amberWinProbability", b="birchWinProbability"), name_rules=SPACED_DISTRICTS),
+    NestedResponses(
+        "nested", fields=Sides(a="amberWinProbability", b="birchWinProbability"), name_rules=SPACED_DISTRICTS
+    ),
     edition="file_id",
 )
 

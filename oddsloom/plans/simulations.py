@@ -43,7 +43,7 @@ def common_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different outcomes each contest's draws hold, to judge whether they can bear conditioning."""
+    """Estimate how many different outcomes each contest's draws hold, as conditioning needs variety."""
     inputs = Inputs(spark, data_dir)
     return draw_totals.distinct_maps(inputs.strips, inputs.units)
 

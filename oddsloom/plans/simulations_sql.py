@@ -10,8 +10,10 @@ series AS MATERIALIZED (
 
 WINNER_TALLIES = f"""WITH {DRAWS},
 named AS (SELECT contest_id, draw_id, unit_name, coalesce(winner, '(blank)') AS winner FROM cells)
-SELECT contest_id, unit_name, winner, count(draw_id) AS n_cells, n_cells / sum(n_cells) OVER (PARTITION BY contest_id, unit_name) AS share
-FROM (SELECT DISTINCT contest_id, unit_name FROM named) JOIN (SELECT DISTINCT contest_id, winner FROM named) USING (contest_id)
+SELECT contest_id, unit_name, winner, count(draw_id) AS n_cells,
+       n_cells / sum(n_cells) OVER (PARTITION BY contest_id, unit_name) AS share
+FROM (SELECT DISTINCT contest_id, unit_name FROM named)
+     JOIN (SELECT DISTINCT contest_id, winner FROM named) USING (contest_id)
      LEFT JOIN named USING (contest_id, unit_name, winner)
 GROUP BY contest_id, unit_name, winner"""
 
@@ -23,7 +25,8 @@ FROM draws"""
 
 DECISIVE_UNITS = f"""WITH {_SERIES}, {CONTEST_TOTALS}
 SELECT contest_id, unit_code, count(draw_id) AS n_draws,
-       count(*) FILTER (weight_a - won * weight <= total_weight / 2 AND weight_a + (1 - won) * weight > total_weight / 2) AS n_decisive,
+       count(*) FILTER (weight_a - won * weight <= total_weight / 2
+                AND weight_a + (1 - won) * weight > total_weight / 2) AS n_decisive,
        n_decisive / nullif(n_draws, 0) AS decisive_share
 FROM contest_units JOIN totals USING (contest_id) LEFT JOIN series USING (contest_id, unit_code, weight)
 GROUP BY contest_id, unit_code"""

@@ -34,7 +34,9 @@ def history_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_stamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contest's distinct stamps cut where the clock should end, to show which half of a bad one is off."""
-    return _stamp_counts(spark, data_dir).selectExpr("*", "substring(stamp, 1, 8) AS clock_part", "substring(stamp, 9) AS date_part")
+    return _stamp_counts(spark, data_dir).selectExpr(
+        "*", "substring(stamp, 1, 8) AS clock_part", "substring(stamp, 9) AS date_part"
+    )
 
 
 def newest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def log_line_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_candidate_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side that each log line's candidate is counted for, null for minor ones."""
-    return LOG.adapter.with_side(Inputs(spark, data_dir).table(LOG.table)).select("line_id", "contest_id", "candidate", "side")
+    return LOG.adapter.with_side(Inputs(spark, data_dir).table(LOG.table)).select(
+        "line_id", "contest_id", "candidate", "side"
+    )
 
 
 def log_counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def newest_log_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two candidates whose lines currently count in each unit, side by side."""
     last = keep_last(LOG.decoded(spark, data_dir), ["contest_id", "unit_name", "side"], "line_id")
-    return pivot_unique(last, ["contest_id", "unit_name"], "side", "candidate", {"a": "candidate_a", "b": "candidate_b"})
+    return pivot_unique(
+        last, ["contest_id", "unit_name"], "side", "candidate", {"a": "candidate_a", "b": "candidate_b"}
+    )
 
 
 def labelled_log_chances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +110,18 @@ def labelled_log_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets of each snapshot whose title makes them count as a unit's market."""
-    return MARKET.adapter.unit_markets(MARKET.decoded(spark, data_dir)).select("snapshot_id", "contest_id", "market_no", "title")
+    return MARKET.adapter.unit_markets(MARKET.decoded(spark, data_dir)).select(
+        "snapshot_id", "contest_id", "market_no", "title"
+    )
 
 
 def market_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contest's distinct unit market titles with the unit name that is cut out of them."""
-    titles = MARKET.adapter.unit_markets(Inputs(spark, data_dir).table(MARKET.table)).select("contest_id", "title").distinct()
+    titles = (
+        MARKET.adapter.unit_markets(Inputs(spark, data_dir).table(MARKET.table))
+        .select("contest_id", "title")
+        .distinct()
+    )
     return titles.withColumn("unit_name", rewrite("title", MARKET.adapter.title_rules))
 
 
@@ -122,12 +134,22 @@ def market_price_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of draw cells per header and winner, exactly as they are written."""
-    return Inputs(spark, data_dir).table("draw_cells").groupBy("contest_id", "unit_name", "winner").agg(F.count("*").alias("n_cells"))
+    return (
+        Inputs(spark, data_dir)
+        .table("draw_cells")
+        .groupBy("contest_id", "unit_name", "winner")
+        .agg(F.count("*").alias("n_cells"))
+    )
 
 
 def winner_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contest's spellings of the winners in its draws, with the lower-case form under which they are counted."""
-    spellings = Inputs(spark, data_dir).table("draw_cells").groupBy("contest_id", "winner").agg(F.count("*").alias("n_cells"))
+    spellings = (
+        Inputs(spark, data_dir)
+        .table("draw_cells")
+        .groupBy("contest_id", "winner")
+        .agg(F.count("*").alias("n_cells"))
+    )
     return spellings.withColumn("counted_as", F.lower("winner"))
 
 
@@ -142,7 +164,9 @@ def conformed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     filed = inputs.filed.withColumn("edition_id", F.struct("source", "filing_id"))
     matched = conform_editions(filed, inputs.units, "unit_code", editions=filed)
-    return matched.select("edition_id.source", "contest_id", "edition_id.filing_id", "unit_name", "unit_code", "p_b", "p_a")
+    return matched.select(
+        "edition_id.source", "contest_id", "edition_id.filing_id", "unit_name", "unit_code", "p_b", "p_a"
+    )
 
 
 def weighted_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +180,9 @@ def stacked_hand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything ever entered by hand in one table: a row has a ``filing_id`` if filed and a ``file_id`` if dropped."""
     inputs = Inputs(spark, data_dir)
     dropped = csv_text.read_typed(csv_text.split_header(inputs.text_files("forecast")), FORECAST_FILE)
-    return inputs.filed.drop("filed_at").unionByName(dropped.select("file_id", "contest_id", *FORECAST_FILE), allowMissingColumns=True)
+    return inputs.filed.drop("filed_at").unionByName(
+        dropped.select("file_id", "contest_id", *FORECAST_FILE), allowMissingColumns=True
+    )
 
 
 def matrix_of_found_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ HISTORY_RUNS = "SELECT contest_id, unit_name, winstate_inc AS p_b, winstate_chal
 HISTORY_STAMPS = f"WITH {MODEL_RUNS} SELECT contest_id, stamp, count(*) AS n_rows, forecast_at FROM runs GROUP BY ALL"
 
 HISTORY_STAMP_PARTS = """
-SELECT contest_id, stamp, count(*) AS n_rows, stamp[1:8] AS clock_part, stamp[9:] AS date_part FROM forecast_history GROUP BY ALL"""
+SELECT contest_id, stamp, count(*) AS n_rows, stamp[1:8] AS clock_part, stamp[9:] AS date_part FROM forecast_history
+GROUP BY ALL"""
 
 NEWEST_HISTORY_RUNS = f"WITH {NEWEST_RUNS} SELECT * EXCLUDE (stamp) FROM newest_runs"
 
@@ -38,7 +39,8 @@ FROM forecast_log QUALIFY line_id = max(line_id) OVER (PARTITION BY contest_id,
 NEWEST_LOG_DAY = "SELECT * FROM forecast_log QUALIFY rank() OVER (ORDER BY forecast_date DESC NULLS LAST) = 1"
 
 LOG_MATCHUPS = f"""WITH {LOG_LINES}
-SELECT contest_id, unit_name, max(candidate) FILTER (side = 'a') AS candidate_a, max(candidate) FILTER (side = 'b') AS candidate_b
+SELECT contest_id, unit_name, max(candidate) FILTER (side = 'a') AS candidate_a,
+       max(candidate) FILTER (side = 'b') AS candidate_b
 FROM last_lines GROUP BY ALL"""
 
 LABELLED_LOG_CHANCES = f"WITH {LOG_LINES} SELECT 'Log' AS source, * FROM log_chances"
@@ -55,14 +57,17 @@ FROM quotes WINDOW market AS (PARTITION BY snapshot_id, market_no)"""
 
 DRAW_CELL_COUNTS = "SELECT contest_id, unit_name, winner, count(*) AS n_cells FROM draw_cells GROUP BY ALL"
 
-WINNER_SPELLINGS = "SELECT contest_id, winner, count(*) AS n_cells, lower(winner) AS counted_as FROM draw_cells GROUP BY ALL"
+WINNER_SPELLINGS = """
+SELECT contest_id, winner, count(*) AS n_cells, lower(winner) AS counted_as FROM draw_cells GROUP BY ALL"""
 
 TRIMMED_FILED_NAMES = r"""
-SELECT DISTINCT contest_id, unit_name, regexp_replace(unit_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed_name
+SELECT DISTINCT contest_id, unit_name,
+       regexp_replace(unit_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed_name
 FROM filed_forecasts"""
 
 CONFORMED_FILINGS = """WITH expected AS (
-    SELECT * FROM (SELECT DISTINCT source, contest_id, filing_id FROM filed_forecasts) JOIN contest_units USING (contest_id)
+    SELECT * FROM (SELECT DISTINCT source, contest_id, filing_id FROM filed_forecasts)
+           JOIN contest_units USING (contest_id)
 )
 SELECT source, contest_id, filing_id, expected.unit_name, unit_code, p_b, p_a
 FROM filed_forecasts FULL JOIN expected USING (source, contest_id, filing_id, unit_code)"""

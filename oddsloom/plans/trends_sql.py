@@ -22,7 +22,8 @@ spans AS (
            max(max(forecast_at)) OVER (PARTITION BY contest_id)::DATE AS last_day
     FROM readings GROUP BY contest_id, unit_code
 ),
-days AS (SELECT contest_id, unit_code, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS forecast_date FROM spans)
+days AS (SELECT contest_id, unit_code,
+         unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS forecast_date FROM spans)
 SELECT d.*, p_a, forecast_at::DATE < forecast_date AS carried,
        avg(p_a) OVER (PARTITION BY d.contest_id, d.unit_code ORDER BY forecast_date ROWS 6 PRECEDING) AS p_week
 FROM days d ASOF JOIN readings r
@@ -30,8 +31,10 @@ FROM days d ASOF JOIN readings r
 
 FORECAST_MOVERS = f"""WITH {_STEPS}
 SELECT contest_id,
-       row_number() OVER (PARTITION BY contest_id ORDER BY round(abs(p_a - p_before), 9) DESC, forecast_at, unit_code)::INT AS place,
-       unit_code, forecast_at AS moved_at, p_before, p_a AS p_after, sign(p_before - 0.5) * sign(p_a - 0.5) < 0 AS flipped
+       row_number() OVER (PARTITION BY contest_id ORDER BY round(abs(p_a - p_before), 9) DESC, forecast_at,
+                unit_code)::INT AS place,
+       unit_code, forecast_at AS moved_at, p_before, p_a AS p_after,
+       sign(p_before - 0.5) * sign(p_a - 0.5) < 0 AS flipped
 FROM steps WHERE round(abs(p_a - p_before), 9) > 0 QUALIFY place <= 5"""
 
 ACCURACY_BY_LEAD_TIME = f"""WITH {READINGS}, {STANDING_CALLS}
@@ -45,5 +48,7 @@ quoted AS (
     SELECT snapshot_id, contest_id, unit_code, taken_at, max(p_a) AS p_market
     FROM market_chances JOIN contest_units USING (contest_id, unit_name) WHERE p_a IS NOT NULL GROUP BY ALL
 )
-SELECT q.*, p_a AS p_model, forecast_at AS model_at, date_diff('microsecond', forecast_at, taken_at) // 1000000 AS age_seconds
-FROM quoted q ASOF LEFT JOIN readings r ON r.contest_id = q.contest_id AND r.unit_code = q.unit_code AND taken_at >= forecast_at"""
+SELECT q.*, p_a AS p_model, forecast_at AS model_at,
+       date_diff('microsecond', forecast_at, taken_at) // 1000000 AS age_seconds
+FROM quoted q ASOF LEFT JOIN readings r ON r.contest_id = q.contest_id AND r.unit_code = q.unit_code
+     AND taken_at >= forecast_at"""

@@ -33,7 +33,7 @@ _DAMAGE = (
 
 
 def unpack(files: DataFrame, read: Callable[[zipfile.ZipFile], Any], name: str, data_type: str) -> DataFrame:
-    """Replace each file's ``content`` with column ``name``, which ``read`` takes from the archive, and a ``problem``."""
+    """Replace each file's ``content`` with a ``problem`` and with what ``read`` takes from it, as ``name``."""
     result_type = StructType.fromDDL(f"{name} {data_type}, problem string")
     arrow_type = to_arrow_type(result_type)
 

@@ -89,7 +89,10 @@ def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
     values = {name: _PARSERS[declared](name) for name, declared in types.items() if declared != "string"}
     lost = ", ".join(f"'{name}', if({name} IS NULL, _{name}_text, NULL)" for name in values)
     typed = rows.withColumns({**values, **{f"_{name}_text": F.expr(name) for name in values}})
-    return typed.selectExpr(*rows.columns, f"map_filter(map({lost}), (name, text) -> text IS NOT NULL) AS misfits")
+    return typed.selectExpr(
+        *rows.columns,
+        f"map_filter(CAST(map({lost}) AS map<string, string>), (name, text) -> text IS NOT NULL) AS misfits",
+    )
 
 
 def missing_columns(names: Iterable[str]) -> Column:

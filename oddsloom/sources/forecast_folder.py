@@ -29,14 +29,18 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 _TEXT_COLUMNS = ("source", "unit_name", "unit_code")
+_CONTESTS_PER_TEMPLATE = 4096
 
-# Text that really is "NA" is stored with a leading apostrophe, as in a spreadsheet, to keep it apart from null.
-_GUARD_NA = r"if(endswith({0}, 'NA') AND {0} RLIKE '^\'*NA$', '\'' || {0}, {0}) AS {0}"
-_UNGUARD_NA = r"if(endswith({0}, 'NA') AND {0} RLIKE '^\'+NA$', substring({0}, 2), {0}) AS {0}"
+# CSV cannot tell the text "NA" from null, and loses NUL characters. Such text is stored percent-encoded behind a
+# backslash, and so is any text that starts with a backslash.
+_GUARD = r"if({0} = 'NA' OR contains({0}, chr(0)) OR startswith({0}, '\\'), '\\' || url_encode({0}), {0}) AS {0}"
+_UNGUARD = r"if(startswith({0}, '\\'), url_decode(substring({0}, 2)), {0}) AS {0}"
 
 
 def _in_common_form(rows: DataFrame, text_rule: str, *extras: str) -> DataFrame:
-    return rows.selectExpr(*(text_rule.format(name) if name in _TEXT_COLUMNS else name for name in FORECAST_COLUMNS), *extras)
+    return rows.selectExpr(
+        *(text_rule.format(name) if name in _TEXT_COLUMNS else name for name in FORECAST_COLUMNS), *extras
+    )
 
 
 class ForecastFolder:
@@ -61,7 +65,7 @@ class ForecastFolder:
         keyed = forecasts.withColumn("folded_name", F.lower("unit_name"))
         order = ["edition_id", "contest_id", "source", F.asc_nulls_last("folded_name"), "unit_name", "unit_code"]
         ordered = keyed.sortWithinPartitions(*order) if gathered else keyed.orderBy("contest_id", *order)
-        return _in_common_form(self.feed_table(feed).replace(_in_common_form(ordered, _GUARD_NA)), _UNGUARD_NA)
+        return _in_common_form(self.feed_table(feed).replace(_in_common_form(ordered, _GUARD)), _UNGUARD)
 
     def read(self) -> DataFrame:
         """Every forecast in the folder, with the name of its ``feed``."""
@@ -69,28 +73,32 @@ class ForecastFolder:
         loose = [name for name in names if name.endswith(".csv")]
         folders = [folder for name in names if name not in loose for folder in self.feed_table(name).current_folders()]
         written = self.spark.read.load(folders, "csv", FORECAST, **CSV_OPTIONS)
-        stack = _in_common_form(written, _UNGUARD_NA, "split_part(_metadata.file_path, '/', -3) AS feed")
+        stack = _in_common_form(written, _UNGUARD, "split_part(_metadata.file_path, '/', -3) AS feed")
         return stack.unionByName(self._read_loose_files()) if loose else stack
 
     def _read_loose_files(self) -> DataFrame:
-        files = read_text_folder(self.spark, f"{self.path}/*.csv").selectExpr("split_part(file_path, '/', -1) AS feed", "body")
+        files = read_text_folder(self.spark, f"{self.path}/*.csv").selectExpr(
+            "split_part(file_path, '/', -1) AS feed", "body"
+        )
         types = {**FORECAST_FILE, "contest_id": "bigint", "edition_id": "bigint"}
         return csv_text.read_typed(csv_text.split_header(files), types).select(*FORECAST_COLUMNS, "feed")
 
 
+def _templated_contests(spark: SparkSession, folder: str) -> DataFrame:
+    """The contests that each ``file_name`` holds. Columns go by header name, since people edit these files."""
+    name = "url_decode(replace(regexp_extract(file_path, '/file_name=([^/]*)/'), '+', '%2B')) AS file_name"
+    files = csv_text.split_header(read_text_folder(spark, folder, "*.csv").selectExpr(name, "body"))
+    return csv_text.read_typed(files, {"contest_id": "bigint"}).select("file_name", "contest_id").distinct()
+
+
 def add_templates(templates: DataFrame, folder: str) -> None:
-    """Write blank forecasts as CSV under their ``file_name``, except for contests that the name already has.
+    """Write blank forecasts as CSV under their ``file_name``, except for the contests that it holds already.
 
-    Files are only ever added, so whatever has been filled in stays. What is there is read by header name, since
-    people edit these files.
+    Files are only ever added, so whatever has been filled in stays.
     """
-    spark = templates.sparkSession
-    if list_folder(spark, folder):
-        name = F.url_decode(F.replace(F.regexp_extract("file_path", "/file_name=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
-        files = read_text_folder(spark, folder, "*.csv").select(name.alias("file_name"), "body")
-        present = csv_text.read_typed(csv_text.split_header(files), {"contest_id": "bigint"})
-        templates = templates.join(present.select("file_name", "contest_id").distinct(), ["file_name", "contest_id"], "left_anti")
-    ordered = templates.repartition("file_name", F.expr("contest_id div 4096")).sortWithinPartitions(
-        "file_name", "contest_id", *publishing_order("unit_name")
-    )
+    if list_folder(templates.sparkSession, folder):
+        present = _templated_contests(templates.sparkSession, folder)
+        templates = templates.join(present, present.columns, "left_anti").select(templates.columns)
+    dealt = templates.repartition("file_name", F.expr(f"contest_id div {_CONTESTS_PER_TEMPLATE}"))
+    ordered = dealt.sortWithinPartitions("file_name", "contest_id", *publishing_order("unit_name"))
     ordered.write.partitionBy("file_name").options(**CSV_OPTIONS).csv(folder, mode="append")

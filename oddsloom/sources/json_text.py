@@ -18,7 +18,9 @@ def split_array(documents: DataFrame) -> DataFrame:
     and ignore what follows the closing bracket, so the body is wrapped in an object whose last field must be reached.
     """
     wrapped = F.concat(F.lit('{"elements":'), "body", F.lit(',"whole":true}'))
-    parsed = with_costly_column(documents, "_json", F.from_json(wrapped, "elements array<string>, whole boolean", _STRICT))
+    parsed = with_costly_column(
+        documents, "_json", F.from_json(wrapped, "elements array<string>, whole boolean", _STRICT)
+    )
     elements = F.when(F.col("_json.whole"), F.col("_json.elements"))
     problem = F.when(F.isnull("body"), "no body").when(elements.isNull(), "not a whole JSON array")
     return parsed.withColumns({"elements": elements, "problem": problem}).drop("_json", "body")

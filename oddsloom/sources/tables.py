@@ -37,7 +37,9 @@ def fan_out(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def read_binary_folder(spark: SparkSession, folder: str, pattern: str = "*", contest_id: int | None = None) -> DataFrame:
+def read_binary_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", contest_id: int | None = None
+) -> DataFrame:
     """The files in a folder as a table of landed files, one row each, with their bytes in ``content``.
 
     A file's contest is ``contest_id``, or else comes from a ``contest_id=7`` folder on its path. Its ``file_id``

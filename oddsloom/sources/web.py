@@ -49,5 +49,9 @@ def follow_links(entry_pages: DataFrame, all_pages: DataFrame) -> DataFrame:
     targets = links.groupBy("fetch_id", "crawl_id", urls.resolve("url", "href").alias("target_url")).agg(
         F.count("*").alias("n_links")
     )
-    fetches = all_pages.where("body IS NOT NULL").selectExpr("crawl_id", "url", "fetch_id", "length(body) AS target_chars")
-    return attach_targets(targets, fetches).select("fetch_id", "target_url", "n_links", "target_fetch_id", "target_chars")
+    fetches = all_pages.where("body IS NOT NULL").selectExpr(
+        "crawl_id", "url", "fetch_id", "length(body) AS target_chars"
+    )
+    return attach_targets(targets, fetches).select(
+        "fetch_id", "target_url", "n_links", "target_fetch_id", "target_chars"
+    )

@@ -61,7 +61,11 @@ def track_newest_edition(
     def harmonise(batch: DataFrame, _: int) -> None:
         with cached(adapter.decode(batch)) as decoded:
             offered = adapter.editions(decoded).groupBy("contest_id").agg(F.max("edition_id").alias("edition_id"))
-            held = touched_contests(offered)(store.read()).groupBy("contest_id").agg(F.max("edition_id").alias("held_id"))
+            held = (
+                touched_contests(offered)(store.read())
+                .groupBy("contest_id")
+                .agg(F.max("edition_id").alias("held_id"))
+            )
             newer = offered.join(held, "contest_id", "left").where("held_id IS NULL OR held_id < edition_id")
             forecasts = adapter.forecasts(decoded.join(newer, ["contest_id", "edition_id"], "left_semi"), units)
             run_together(
@@ -74,7 +78,9 @@ def track_newest_edition(
     return files.writeStream.foreachBatch(harmonise)
 
 
-def track_matrix(filed: DataFrame, units: DataFrame, sources: Sequence[str], current: KeyedTable, matrix: KeyedTable) -> DataStreamWriter:
+def track_matrix(
+    filed: DataFrame, units: DataFrame, sources: Sequence[str], current: KeyedTable, matrix: KeyedTable
+) -> DataStreamWriter:
     """Keep the comparison ``matrix`` of these sources up to date, from the ``current`` filings; both keyed by contest.
 
     A touched contest's rows are replaced as a whole, so a row that no current filing has any more is gone.

@@ -13,14 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddsloom.operators import calls
 from oddsloom.operators.conditioning import condition_on_calls
+from oddsloom.runtime import run_together
 from oddsloom.sources.store import KeyedTable
 from oddsloom.streaming.running import contests_to_refresh
 
 
-def _on_changed_calls(feed: DataFrame, outcomes: KeyedTable, follow_up: Callable[[DataFrame], object]) -> DataStreamWriter:
+def _on_changed_calls(
+    feed: DataFrame, outcomes: KeyedTable, follow_up: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     standing = calls.standing_calls(feed)
     outcomes.declare(standing.schema)
-    return standing.writeStream.outputMode("update").foreachBatch(lambda changed, _: follow_up(outcomes.upsert(changed)))
+    return standing.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _: follow_up(outcomes.upsert(changed))
+    )
 
 
 def track_outcomes(feed: DataFrame, outcomes: KeyedTable) -> DataStreamWriter:
@@ -40,15 +45,12 @@ def track_scoreboard(feed: DataFrame, units: DataFrame, outcomes: KeyedTable, bo
 
 def _as_lists(called: DataFrame, contests: DataFrame) -> DataFrame:
     """One row per contest with its ``codes_a`` and ``codes_b``. Empty lists record that the last call was retracted."""
-    codes = [F.expr(f"sort_array(collect_list(unit_code) FILTER (WHERE side = '{side}')) AS codes_{side}") for side in "ab"]
+    codes = [
+        F.expr(f"sort_array(collect_list(unit_code) FILTER (WHERE side = '{side}')) AS codes_{side}") for side in "ab"
+    ]
     return called.unionByName(contests.select("contest_id"), allowMissingColumns=True).groupBy("contest_id").agg(*codes)
 
 
-def _as_calls(lists: DataFrame) -> DataFrame:
-    sides = lists.selectExpr("contest_id", "stack(2, 'a', codes_a, 'b', codes_b) AS (side, codes)")
-    return sides.selectExpr("contest_id", "side", "explode(codes) AS unit_code")
-
-
 def track_conditional_forecast(
     feed: DataFrame,
     manual_calls: DataFrame,
@@ -65,9 +67,12 @@ def track_conditional_forecast(
     """
 
     def refresh(changed: DataFrame) -> None:
-        narrow = contests_to_refresh(changed, chances)
-        standing = narrow(outcomes.read())
-        lists = called_lists.upsert(_as_lists(calls.called_sets(standing, narrow(manual_calls)), changed))
-        chances.upsert(condition_on_calls(narrow(strips), _as_calls(lists), narrow(units)))
+        narrow = contests_to_refresh(changed, called_lists, chances)
+        called = calls.called_sets(narrow(outcomes.read()), narrow(manual_calls))
+        run_together(
+            changed.sparkSession,
+            lambda: called_lists.upsert(_as_lists(called, changed)),
+            lambda: chances.upsert(condition_on_calls(narrow(strips), called, narrow(units))),
+        )
 
     return _on_changed_calls(feed, outcomes, refresh)

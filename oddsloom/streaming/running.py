@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddsloom.schemas import TABLES
@@ -58,9 +59,10 @@ def touched_contests(changed: DataFrame, most_listed: int = LISTED_CONTESTS) ->
     listed = [str(row.contest_id) for row in contests.limit(most_listed + 1).collect()]
     if len(listed) > most_listed:
         return lambda rows: rows.join(contests, "contest_id", "left_semi").select(rows.columns)
-    return lambda rows: rows.where(f"contest_id IN ({', '.join(listed)})" if listed else "false")
+    wanted = F.expr(f"contest_id IN ({', '.join(listed)})" if listed else "false")
+    return lambda rows: rows.where(wanted)
 
 
-def contests_to_refresh(changed: DataFrame, table: StoredTable) -> Narrow:
-    """As ``touched_contests``, except that a table's first batch fills it for all contests."""
-    return touched_contests(changed) if table.exists() else lambda rows: rows
+def contests_to_refresh(changed: DataFrame, *tables: StoredTable) -> Narrow:
+    """As ``touched_contests``, except that the tables' first batch fills them for all contests."""
+    return touched_contests(changed) if all(table.exists() for table in tables) else lambda rows: rows

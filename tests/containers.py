@@ -30,8 +30,12 @@ def workbook_from_xml(rows_xml, strings_xml=None):
     if strings_xml is not None:
         links["rId3"] = ("sharedStrings", "sharedStrings.xml")
         members["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{strings_xml}</sst>'
-    entries = "".join(f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{target}"/>' for key, (kind, target) in links.items())
-    return zipped({**members, "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}">{entries}</Relationships>'})
+    entries = "".join(
+        f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{target}"/>' for key, (kind, target) in links.items()
+    )
+    return zipped(
+        {**members, "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}">{entries}</Relationships>'}
+    )
 
 
 def workbook(rows, shared=True):

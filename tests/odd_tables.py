@@ -17,7 +17,20 @@ from tests.containers import workbook, zipped
 
 START = dt.datetime(2025, 9, 28, 22, 30, tzinfo=dt.UTC)
 TOPLINE = "output/site_data//topline.csv"
-ODD_TEXTS = [None, "", " ", "NA", "'NA", "NA\n", 'a "quoted", name', "two\r\nlines", "back\\slash\\", "#first", "ÉLSMARRA\xa0", "😀"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "NA",
+    "'NA",
+    "NA\n",
+    'a "quoted", name',
+    "two\r\nlines",
+    "back\\slash\\",
+    "#first",
+    "ÉLSMARRA\xa0",
+    "😀",
+]
 ODD_NUMBERS = [None, math.nan, math.inf, -0.25, 0.0, 0.5, 1.0, 55.0]
 SOURCES = ["2021 Map", "KestrelOdds", "Röstvik Lab", "Wrenfield", "QZR Desk", "wrenfield", "Weight", "Coded", "NA"]
 
@@ -53,7 +66,9 @@ def write_table(folder, name, columns, rows):
         return _TYPES.get(column) or {"_id": pa.int64(), "_at": _INSTANT}.get(column[-3:], pa.string())
 
     schema = pa.schema([(column, type_of(column)) for column in columns.split()])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet"
+    )
 
 
 def _units_of(contest):
@@ -85,15 +100,27 @@ def _filed(rng):
         contest, source, filed_at = rng.choice([1, 1, 1, -3, -3, 2, 99]), rng.choice(SOURCES), _moment(rng)
         for code, name in _units_of(contest):
             p_a = rng.choice([0.1, 0.3, 0.3, 0.8, 0.8, round(rng.random(), 3)])
-            label = _sometimes(rng, name, [*ODD_TEXTS, name[1:], f" {name.upper()}", "E\u0301lsmarra"]), _sometimes(rng, code, ODD_TEXTS)
+            label = _sometimes(
+                rng, name, [*ODD_TEXTS, name[1:], f" {name.upper()}", "E\u0301lsmarra"]
+            ), _sometimes(rng, code, ODD_TEXTS)
             chances = _sometimes(rng, round(1.005 - p_a, 3), ODD_NUMBERS), _sometimes(rng, p_a, ODD_NUMBERS, 0.15)
             rows += [(filing_id, contest, source, filed_at, *label, *chances)] * (rng.random() < 0.9)
-            rows += [(filing_id, contest, source, _moment(rng), *label, 0.5, rng.choice(ODD_NUMBERS))] * (rng.random() < 0.06)
+            rows += [
+                (filing_id, contest, source, _moment(rng), *label, 0.5, rng.choice(ODD_NUMBERS))
+            ] * (rng.random() < 0.06)
     return _with_copies(rng, rows)
 
 
 def _history(rng):
-    bad = [None, "", "pending", "25:00:00 1 Oct 2025", "10:00:00 31 Sep 2025", "9:05:01 3 Sep 2025", "09:05:01 3 October 2025"]
+    bad = [
+        None,
+        "",
+        "pending",
+        "25:00:00 1 Oct 2025",
+        "10:00:00 31 Sep 2025",
+        "9:05:01 3 Sep 2025",
+        "09:05:01 3 October 2025",
+    ]
     rows = []
     for _ in range(40):
         contest, at = rng.choice([1, 1, 1, -3, -3, 2, 99]), _moment(rng)
@@ -109,22 +136,48 @@ def _log(rng):
     names = ["ALL", "all", "Velmor", "Velmor CD-1", "VL-1", "Ostrane CD-1", "Élsmarra", "Unit 69", *ODD_TEXTS[:5]]
     candidates = ["Ash (Amber)", "Bay (Birch)", "New (Amber)", "Duo (Amber-Birch)", "Low (amber)", "Cy (Cobalt)", None]
     return [
-        (line_id, rng.choice([1, 2, -3, 99]), _sometimes(rng, _moment(rng).date(), [None]), rng.choice(names), rng.choice(candidates), _sometimes(rng, rng.randrange(1001) / 10, ODD_NUMBERS, 0.2))
+        (
+            line_id,
+            rng.choice([1, 2, -3, 99]),
+            _sometimes(rng, _moment(rng).date(), [None]),
+            rng.choice(names),
+            rng.choice(candidates),
+            _sometimes(rng, rng.randrange(1001) / 10, ODD_NUMBERS, 0.2),
+        )
         for line_id in _ids(rng, 250)
     ]
 
 
 def _snapshots(rng):
-    titles = [f"Which side will carry {name} in the{gap}2025 general ballot?" for name in ("VL-01", "CQ", "Élsmarra", "NA", "Ostrane") for gap in (" ", "  ")]
-    titles += [None, "Grand Tally in the 2025 general ballot?", "Who wins\nin the 2025 general ballot?", "Velmor in the   2025 general ballot?"]
+    titles = [
+        f"Which side will carry {name} in the{gap}2025 general ballot?"
+        for name in ("VL-01", "CQ", "Élsmarra", "NA", "Ostrane")
+        for gap in (" ", "  ")
+    ]
+    titles += [
+        None,
+        "Grand Tally in the 2025 general ballot?",
+        "Who wins\nin the 2025 general ballot?",
+        "Velmor in the   2025 general ballot?",
+    ]
 
     def market():
         names = ["Amber", "Birch", *rng.sample(["Cobalt", "Amber", None], rng.choice([0, 0, 1]))][rng.random() < 0.1 :]
         contracts = [(name, _sometimes(rng, rng.randrange(1, 100) / 100, [None, math.nan, 0.0])) for name in names]
-        return _sometimes(rng, (rng.choice(titles), _sometimes(rng, contracts, [None, [], [("Amber", 0.0)], [None, *contracts]])), [None], 0.03)
+        return _sometimes(
+            rng,
+            (rng.choice(titles), _sometimes(rng, contracts, [None, [], [("Amber", 0.0)], [None, *contracts]])),
+            [None],
+            0.03,
+        )
 
     snapshots = [
-        (snapshot_id, rng.choice([1, 1, -3, 99]), _moment(rng), _sometimes(rng, [market() for _ in range(6)], [None, []]))
+        (
+            snapshot_id,
+            rng.choice([1, 1, -3, 99]),
+            _moment(rng),
+            _sometimes(rng, [market() for _ in range(6)], [None, []]),
+        )
         for snapshot_id in _ids(rng, 50)
     ]
     return _with_copies(rng, snapshots)
@@ -137,8 +190,14 @@ def _draws(rng):
         for draw_id in ids:
             swing = rng.gauss(0, 1.5)
             for _, name in _units_of(contest):
-                winner = _sometimes(rng, "Amber" if rng.gauss(swing) > 0 else "Birch", [None, "AMBER", "birch", "Amber ", "Cobalt", "(blank)"])
-                rows += [(contest, draw_id, _sometimes(rng, name.replace("-", "-0"), [name, "NA", ""]), winner)] * (rng.random() < 0.97)
+                winner = _sometimes(
+                    rng,
+                    "Amber" if rng.gauss(swing) > 0 else "Birch",
+                    [None, "AMBER", "birch", "Amber ", "Cobalt", "(blank)"],
+                )
+                rows += [
+                    (contest, draw_id, _sometimes(rng, name.replace("-", "-0"), [name, "NA", ""]), winner)
+                ] * (rng.random() < 0.97)
                 rows += [(contest, draw_id, name, rng.choice(["Amber", "Birch"]))] * (rng.random() < 0.03)
     return _with_copies(rng, rows)
 
@@ -154,8 +213,16 @@ def _calls(rng):
 
 
 def _packed_files():
-    draws = {1: {"J": "Mood", "K": "VL-01", "L": " VL-1 ", "N": "Élsmarra", "BN": "Tarn & Co", "BO": "Velmor"}, 2: {"K": "Amber", "L": "BIRCH", "M": "Amber", "N": " amber "}}
-    sound = zipped({TOPLINE: "\ufeffprojected_win_prob,x,state\r\n0.75,,VL\r\n2e-1,,VL-2\r\n\r\ntbd,,CQ\r\n0.5,,NA\r\n0.75,,VL\r\n.1"})
+    draws = {
+        1: {"J": "Mood", "K": "VL-01", "L": " VL-1 ", "N": "Élsmarra", "BN": "Tarn & Co", "BO": "Velmor"},
+        2: {"K": "Amber", "L": "BIRCH", "M": "Amber", "N": " amber "},
+    }
+    sound = zipped(
+        {
+            TOPLINE: "\ufeffprojected_win_prob,x,state\r\n0.75,,VL\r\n2e-1,,VL-2\r\n\r\n"
+            "tbd,,CQ\r\n0.5,,NA\r\n0.75,,VL\r\n.1"
+        }
+    )
     contents = [
         (1, "archive", zipped({TOPLINE: "state,projected_win_prob\nZZ,0.1\n"})),
         (1, "archive", sound),
@@ -174,12 +241,19 @@ def _packed_files():
         (2, "workbook", b"<html>Not found</html>"),
         (99, "workbook", workbook(draws)),
     ]
-    return [(10 * n, contest, kind, f"landing/{n}", START, content) for n, (contest, kind, content) in enumerate(contents)]
+    return [
+        (10 * n, contest, kind, f"landing/{n}", START, content) for n, (contest, kind, content) in enumerate(contents)
+    ]
 
 
 def _text_files(rng):
     def record(date, name, p_a, race_id=1):
-        return {"date": date, "amberWinProbability": p_a, "birchWinProbability": 0.5, "election": {"raceId": race_id, "raceName": name, "electionJson": "{]"}}
+        return {
+            "date": date,
+            "amberWinProbability": p_a,
+            "birchWinProbability": 0.5,
+            "election": {"raceId": race_id, "raceName": name, "electionJson": "{]"},
+        }
 
     header = "source,unit_name,unit_code,p_b,p_a"
     bodies = [
@@ -187,17 +261,54 @@ def _text_files(rng):
         (-3, "coded", ""),
         (-3, "coded", None),
         (99, "coded", "\ufeff1,,,,O3\r\n"),
-        (1, "nested", json.dumps([record("2025-9-3", "Velmor 1", 0.25), record("20250903", "Élsmarra", None, 2), record("2025-09-02", "Velmor", 1)], indent=2)),
-        (1, "nested", json.dumps([record("2025-09-03", "Velmor", 0.1), record("2025-09-03", "Velmor", 0.2), record("2025-09-31", "CQ", 1), {"date": "2025-09-03", "election": None}, None, {}])),
+        (
+            1,
+            "nested",
+            json.dumps(
+                [
+                    record("2025-9-3", "Velmor 1", 0.25),
+                    record("20250903", "Élsmarra", None, 2),
+                    record("2025-09-02", "Velmor", 1),
+                ],
+                indent=2,
+            ),
+        ),
+        (
+            1,
+            "nested",
+            json.dumps(
+                [
+                    record("2025-09-03", "Velmor", 0.1),
+                    record("2025-09-03", "Velmor", 0.2),
+                    record("2025-09-31", "CQ", 1),
+                    {"date": "2025-09-03", "election": None},
+                    None,
+                    {},
+                ]
+            ),
+        ),
         (2, "nested", " [ ] "),
-        (2, "nested", json.dumps([record("soon", "Unit 1", 0.5), record(None, "Unit 2", 0.5), record("2025-09", "Unit 2", 0.5)])),
+        (
+            2,
+            "nested",
+            json.dumps([record("soon", "Unit 1", 0.5), record(None, "Unit 2", 0.5), record("2025-09", "Unit 2", 0.5)]),
+        ),
         (-3, "nested", json.dumps(record("2025-09-03", "Ostrane", 0.5))),
         (-3, "nested", json.dumps([record("2025-09-03", "Ostrane", 0.5)]) + " trailing"),
         (-3, "nested", json.dumps([record("2025-09-03", "Ostrane", 0.5)] * 2)[:-30]),
         (-3, "nested", None),
         (99, "nested", json.dumps([record("2025-09-03", "Ostrane 1", 0.5)])),
-        (1, "forecast", f'{header}\r\nWrenfield,"Iskarn, Lower",NA,2e-4,.9\r\nNew,"say ""hi""\nthere",,tbd,\r\n,Velmor,VL,0,1\r\nNew'),
-        (1, "forecast", "\ufeffp_a,note,source,unit_code\n0.4,x,Wrenfield,VL\n0.4,x,Wrenfield,VL\ninf,x,QZR Desk,CQ,surplus"),
+        (
+            1,
+            "forecast",
+            f'{header}\r\nWrenfield,"Iskarn, Lower",NA,2e-4,.9\r\nNew,"say ""hi""\nthere",,tbd,\r\n'
+            ',Velmor,VL,0,1\r\nNew',
+        ),
+        (
+            1,
+            "forecast",
+            "\ufeffp_a,note,source,unit_code\n0.4,x,Wrenfield,VL\n0.4,x,Wrenfield,VL\ninf,x,QZR Desk,CQ,surplus",
+        ),
         (-3, "forecast", f"{header}\nKestrelOdds,Ostrane,OS,0.5,0.5\n2021 Map,Ostrane,OS,1,0\n"),
         (4, "forecast", header),
         (4, "forecast", ""),
@@ -208,30 +319,64 @@ def _text_files(rng):
         (1, "results", None),
         (2, "results", "unit_name,unit_code,outcome\n,U69,1"),
         (-3, "results", "unit_name,unit_code\nOstrane,OS"),
-        (1, "export", 'a,A, a ,a_2,,NA,Win %,QZRIndex,Éé\'s #1,"x,\ny"\ntrue,1,2025-09-03,2025-09-31,NA,x,+1.e3,1,TRUE\nFALSE,.5,,2025-9-3,,,-2,NaN,1,,,surplus\n'),
+        (
+            1,
+            "export",
+            'a,A, a ,a_2,,NA,Win %,QZRIndex,Éé\'s #1,"x,\ny"\ntrue,1,2025-09-03,2025-09-31,NA,x,+1.e3,1,TRUE\n'
+            'FALSE,.5,,2025-9-3,,,-2,NaN,1,,,surplus\n',
+        ),
         (1, "export", "only,a header"),
         (1, "export", "\n \n"),
         (1, "export", None),
     ]
-    return [(n * 2_000_000 - 9, contest, kind, f"landing/{n}", _moment(rng), body) for n, (contest, kind, body) in enumerate(bodies)]
+    return [
+        (n * 2_000_000 - 9, contest, kind, f"landing/{n}", _moment(rng), body)
+        for n, (contest, kind, body) in enumerate(bodies)
+    ]
 
 
 def _ranked_page(rows):
     lines = "".join(f"<TR><td>1<td>{name}<td colspan=5>-<td>{percent}</td><td>{total}" for name, percent, total in rows)
-    return f'<!-- <table> --><script>"<table><tr><td>"</script><table><tr><th colspan="9">Title<tr><th>No{lines}</table><table><tr><td>Key'
+    return '<!-- <table> --><script>"<table><tr><td>"</script>'
+    f'<table><tr><th colspan="9">Title<tr><th>No{lines}</table><table><tr><td>Key'
 
 
 def _site_pages():
-    ladder = [("Velmor CD-1 (1) <b>Tipping Point</b>", "&gt;99.9%", "+1,003"), ("Élsmarra&nbsp;", "50%", "&ndash;"), ("Velmor (2) (x)", "50%", ""), ("NA", "75%", "-3 pts"), ("Velmor", "75%", "-3"), ("", "n/a", "9")]
-    script_page = '<script src="/static/js/2.js"></script><!-- <script src="/static/js/main.old.js"></script> --><SCRIPT SRC=/static/js/main.1.js></SCRIPT >'
+    ladder = [
+        ("Velmor CD-1 (1) <b>Tipping Point</b>", "&gt;99.9%", "+1,003"),
+        ("Élsmarra&nbsp;", "50%", "&ndash;"),
+        ("Velmor (2) (x)", "50%", ""),
+        ("NA", "75%", "-3 pts"),
+        ("Velmor", "75%", "-3"),
+        ("", "n/a", "9"),
+    ]
+    script_page = (
+        '<script src="/static/js/2.js"></script><!-- <script src="/static/js/main.old.js"></script> -->'
+        '<SCRIPT SRC=/static/js/main.1.js></SCRIPT >'
+    )
     script = 'f(`{"National":1,"Velmor CD-2":1e-2,bare:3,"Iskarn, Lower":-40.5,"":7,"Velmor":null,"Velmor":1.2.3}`)}'
     odds = "https://files.example/Unit%20Odds.csv?dl=1&v=2"
     link = f'<a href="{odds.replace("&", "&amp;")}">'
-    sheet = '"Odds, rounded",,\n,Amber Odds,Birch Odds\nVelmor 1st,<.5%,about 28 in 100\n Halvenn CQ ,n/a,99.7%\nNA,1%,2%'
+    sheet = (
+        '"Odds, rounded",,\n,Amber Odds,Birch Odds\nVelmor 1st,<.5%,about 28 in 100\n'
+        ' Halvenn CQ ,n/a,99.7%\nNA,1%,2%'
+    )
     fetches = [
-        (1, 1, "ranked", "https://r.example/a/b", _ranked_page(ladder) + '<a href="../c#top"><a href=""><a name=x><A HREF=//x.example/./d>'),
+        (
+            1,
+            1,
+            "ranked",
+            "https://r.example/a/b",
+            _ranked_page(ladder) + '<a href="../c#top"><a href=""><a name=x><A HREF=//x.example/./d>',
+        ),
         (1, 1, "asset", "https://r.example/c", "😀 page"),
-        (2, 2, "ranked", "https://r.example/a/b", _ranked_page([(f"Unit {n}", "50%" if n == 0 else "60%", n or "") for n in range(70)])),
+        (
+            2,
+            2,
+            "ranked",
+            "https://r.example/a/b",
+            _ranked_page([(f"Unit {n}", "50%" if n == 0 else "60%", n or "") for n in range(70)]),
+        ),
         (3, -3, "ranked", "https://r.example/a/b", "<table></table>" + _ranked_page(ladder)),
         (4, -3, "ranked", "https://r.example/a/b", "<h1>Not found</h1><script>never closed <a href=x>"),
         (5, -3, "ranked", "https://r.example/a/b", None),
@@ -243,16 +388,30 @@ def _site_pages():
         (8, -3, "script", "https://s.example/", script_page),
         (8, -3, "asset", "https://s.example/static/js/main.1.js", "nothing here"),
         (9, -3, "script", "https://s.example/", "<p>no script"),
-        (10, 1, "linked", "https://l.example/", f'{link}{link}<a href="https://files.example/%20Odds2"><a href="https://files.example/%20Odds3">'),
+        (
+            10,
+            1,
+            "linked",
+            "https://l.example/",
+            f'{link}{link}<a href="https://files.example/%20Odds2"><a href="https://files.example/%20Odds3">',
+        ),
         (10, 1, "asset", odds, sheet),
-        (10, 1, "asset", "https://files.example/%20Odds2", "banner\nname,Birch Odds,Amber Odds\nVelmor 1st,99.5,0.5000000001"),
+        (
+            10,
+            1,
+            "asset",
+            "https://files.example/%20Odds2",
+            "banner\nname,Birch Odds,Amber Odds\nVelmor 1st,99.5,0.5000000001",
+        ),
         (11, 2, "linked", "https://l.example/", link),
         (11, 2, "asset", odds, "banner\n,Amber Odds\nUnit 1,5%"),
         (12, -3, "linked", "https://l.example/", link),
         (12, -3, "asset", odds, "banner\n,Birch Odds,Amber Odds"),
         (13, -3, "linked", "https://l.example/", "<a href=/about>"),
     ]
-    return [(n * 3, crawl, contest, kind, url, START, body) for n, (crawl, contest, kind, url, body) in enumerate(fetches)]
+    return [
+        (n * 3, crawl, contest, kind, url, START, body) for n, (crawl, contest, kind, url, body) in enumerate(fetches)
+    ]
 
 
 def _pages():
@@ -261,7 +420,8 @@ def _pages():
         "",
         "<!DOCTYPE html><p></p>",
         "1 < 2 &amp;amp; &am<b>p; &copy 2025<style>a<b>&amp;</style><script>'</p><a href=no>'</script>&#x1F600;",
-        "<a data-href=no title='href=no >' HREF = ' /x?a=1&amp;b=2 ' href=second><abbr href=no><a><a href=bare/>x<!-- <a href=no> --><a\nhref=\"\">",
+        "<a data-href=no title='href=no >' HREF = ' /x?a=1&amp;b=2 ' href=second><abbr href=no>"
+        "<a><a href=bare/>x<!-- <a href=no> --><a\nhref=\"\">",
     ]
     return [(n, "https://p.example/", body) for n, body in enumerate(bodies)]
 
@@ -269,7 +429,16 @@ def _pages():
 def write_odd_tables(folder, seed=7):
     """Write all input tables into the folder and return its path."""
     rng = random.Random(seed)
-    manual = [(1, "a", "VL1"), (1, "a", "VL1"), (1, "b", "VL-1"), (1, "A", "ELS"), (-3, "a", "VO"), (-3, "b", "VO"), (5, "b", "BIG"), (99, "a", "ZZ")]
+    manual = [
+        (1, "a", "VL1"),
+        (1, "a", "VL1"),
+        (1, "b", "VL-1"),
+        (1, "A", "ELS"),
+        (-3, "a", "VO"),
+        (-3, "b", "VO"),
+        (5, "b", "BIG"),
+        (99, "a", "ZZ"),
+    ]
     hand_sources = [(source, f"{n} & co.csv") for n, source in enumerate([*SOURCES[:4], "Never Filed"])]
     landed = "file_id contest_id kind file_path landed_at"
     tables = {

@@ -95,7 +95,17 @@ def matched(units, source, contest, edition, rows, on="unit_name"):
     own = {unit[on]: unit for unit in units if unit["contest_id"] == contest}
     rows = rows + [(label, None, None) for label in own if label not in [row[0] for row in rows]]
     labelled = [(own.get(label, {on: label}), p_b, p_a) for label, p_b, p_a in rows]
-    return [(source, contest, edition, unit.get("unit_name"), unit.get("unit_code"), p_b, p_a) for unit, p_b, p_a in labelled]
+    return [
+        (source, contest, edition, unit.get("unit_name"), unit.get("unit_code"), p_b, p_a)
+        for unit, p_b, p_a in labelled
+    ]
+
+
+def newest_editions(rows):
+    rows, newest = list(rows), {}
+    for source, contest, edition, *_ in rows:
+        newest[source, contest] = max(edition, newest.get((source, contest), edition))
+    return [row for row in rows if row[2] == newest[row[:2]]]
 
 
 def _opened(data_dir, kind, member):
@@ -112,14 +122,19 @@ def toplines(data_dir):
     for file, archive in _opened(data_dir, "archive", member):
         header, *records = csv_rows(archive.read(member).decode()) or [[]]
         if "state" in header and "projected_win_prob" in header:
-            yield file, [(field(row, header.index("state")), number(field(row, header.index("projected_win_prob")))) for row in records]
+            yield file, [
+                (field(row, header.index("state")), number(field(row, header.index("projected_win_prob"))))
+                for row in records
+            ]
 
 
 def archive_forecasts(data_dir):
     units = stored_rows(data_dir, "contest_units")
     for file, records in toplines(data_dir):
         districts = [unit for unit in units if unit["contest_id"] == file["contest_id"] and unit["parent_code"]]
-        copies = [(unit["unit_code"], p_a) for code, p_a in records for unit in districts if unit["parent_code"] == code]
+        copies = [
+            (unit["unit_code"], p_a) for code, p_a in records for unit in districts if unit["parent_code"] == code
+        ]
         rows = [(code, other_side(p_a), p_a) for code, p_a in records + copies]
         yield from matched(units, "Archive", file["contest_id"], file["file_id"], rows, "unit_code")
 
@@ -136,16 +151,25 @@ def workbook_columns(data_dir):
             return minidom.parseString(book.read(member)).getElementsByTagName(tag) if member in book.namelist() else []
 
         link = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-        targets = {item.getAttribute("Id"): item.getAttribute("Target") for item in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+        targets = {
+            item.getAttribute("Id"): item.getAttribute("Target")
+            for item in elements("xl/_rels/workbook.xml.rels", "Relationship")
+        }
         shared = [text_in(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
         cells = {}
         for cell in elements("xl/" + targets[link].removeprefix("/xl/"), "c"):
             letters, row_no = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
-            text = shared[int(text_in(cell, "v"))] if cell.getAttribute("t") == "s" else text_in(cell, "t") + text_in(cell, "v")
+            text = shared[
+                int(text_in(cell, "v"))
+            ] if cell.getAttribute("t") == "s" else text_in(cell, "t") + text_in(cell, "v")
             if " K" <= letters.rjust(2) <= "BN" and text.strip():
                 cells[letters, int(row_no)] = text.strip()
         draws = range(2, max((row_no for _, row_no in cells), default=0) + 1)
-        yield file, [(letters, header, [cells.get((letters, n)) for n in draws]) for (letters, row_no), header in cells.items() if row_no == 1]
+        yield file, [
+            (letters, header, [cells.get((letters, n)) for n in draws])
+            for (letters, row_no), header in cells.items()
+            if row_no == 1
+        ]
 
 
 def workbook_forecasts(data_dir):
@@ -154,7 +178,10 @@ def workbook_forecasts(data_dir):
         tallies = {}
         for _, header, cells in columns:
             tallies.setdefault(header.replace("-0", "-"), Counter()).update((cell or "").lower() for cell in cells)
-        rows = [(name, *(tally[side] / tally.total() if tally else None for side in ("birch", "amber"))) for name, tally in tallies.items()]
+        rows = [
+            (name, *(tally[side] / tally.total() if tally else None for side in ("birch", "amber")))
+            for name, tally in tallies.items()
+        ]
         yield from matched(units, "Workbook", file["contest_id"], file["file_id"], rows)
 
 
@@ -176,7 +203,12 @@ def ranked_rows(data_dir):
             rows, before = [], {"stated": None, "total": 1}
             for row_no, cells in enumerate(parsed.tables[0][2:58], 3):
                 texts = tuple((cells + [None] * 9)[at] for at in (1, 7, 8))
-                row = {"row_no": row_no, "texts": texts, "chance": hundredth(first_number(texts[1])), "stated": first_number(texts[2])}
+                row = {
+                    "row_no": row_no,
+                    "texts": texts,
+                    "chance": hundredth(first_number(texts[1])),
+                    "stated": first_number(texts[2]),
+                }
                 filled = row["stated"] is None and row["chance"] == 0.5 and before["stated"] is not None
                 row["total"] = before["stated"] + 1 if filled else row["stated"]
                 row["rises"] = None if None in (row["total"], before["total"]) else row["total"] > before["total"]
@@ -224,8 +256,12 @@ def linked_forecasts(data_dir):
         rows = []
         for header, *records in sheets:
             for record in records:
-                name = replaced(field(record, 0), ("Velmor ", "VL-"), ("Ostrane ", "OS-"), ("1st", "1"), ("2nd", "2"), ("3rd", "3"))
-                chances = (hundredth(first_number(field(record, header.index(f"{side} Odds")))) for side in ("Birch", "Amber"))
+                name = replaced(
+                    field(record, 0), ("Velmor ", "VL-"), ("Ostrane ", "OS-"), ("1st", "1"), ("2nd", "2"), ("3rd", "3")
+                )
+                chances = (
+                    hundredth(first_number(field(record, header.index(f"{side} Odds")))) for side in ("Birch", "Amber")
+                )
                 rows.append(("Crown Quarter" if name == "Halvenn CQ" else name, *chances))
         if sheets:
             yield from matched(units, "Linked", page["contest_id"], page["fetch_id"], rows)

@@ -72,14 +72,18 @@ def _order(row):
 
 def _close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
-        return (math.isnan(left) and math.isnan(right)) or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
+        return (math.isnan(left) and math.isnan(right)) or math.isclose(
+            left, right, rel_tol=tolerance, abs_tol=tolerance / 1000
+        )
     return left == right
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     actual, expected = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        ), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

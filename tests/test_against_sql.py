@@ -19,5 +19,5 @@ def stated_jobs():
 
 
 @pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_matches_its_statement(spark, data_dir, tmp_path, job, statement):
+def test_job_matches_its_statement(spark, data_dir, job, statement):
     assert_matches_sql(job(spark, data_dir), data_dir, statement)

@@ -11,13 +11,6 @@ from tests import plain_documents as plain
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
 
-def newest_editions(rows):
-    rows, newest = list(rows), {}
-    for source, contest, edition, *_ in rows:
-        newest[source, contest] = max(edition, newest.get((source, contest), edition))
-    return [row for row in rows if row[2] == newest[row[:2]]]
-
-
 def test_archives(spark, data_dir):
     assert_same_rows(collect.forecast_from_parents(spark, data_dir), plain.archive_forecasts(data_dir))
 
@@ -36,12 +29,16 @@ def test_archive_steps(spark, data_dir):
         if (unit["contest_id"], unit["parent_code"]) == (contest, code)
     ]
     assert_same_rows(ingest.topline_records(spark, data_dir), records)
-    assert_same_rows(document_steps.topline_both_sides(spark, data_dir), [(*row, plain.other_side(row[-1])) for row in records])
+    assert_same_rows(
+        document_steps.topline_both_sides(spark, data_dir), [(*row, plain.other_side(row[-1])) for row in records]
+    )
     assert_same_rows(document_steps.topline_with_districts(spark, data_dir), records + copies)
 
 
 def test_streamed_archives_end_with_each_contests_newest(spark, data_dir):
-    assert_same_rows(live.stream_source_refresh(spark, data_dir), newest_editions(plain.archive_forecasts(data_dir)))
+    assert_same_rows(
+        live.stream_source_refresh(spark, data_dir), plain.newest_editions(plain.archive_forecasts(data_dir))
+    )
 
 
 def test_workbooks(spark, data_dir):
@@ -62,14 +59,22 @@ def test_ranked_tables(spark, data_dir):
 def test_ranked_table_steps(spark, data_dir):
     rows = [((page["fetch_id"], row["row_no"]), row) for page, table in plain.ranked_rows(data_dir) for row in table]
     assert_same_rows(document_steps.ranked_unit_rows(spark, data_dir), [(*key, *row["texts"]) for key, row in rows])
-    assert_same_rows(document_steps.ranked_filled_totals(spark, data_dir), [(*key, row["chance"], row["stated"], row["total"]) for key, row in rows])
-    assert_same_rows(document_steps.ranked_favourites(spark, data_dir), [(*key, row["total"], row["rises"]) for key, row in rows])
+    assert_same_rows(
+        document_steps.ranked_filled_totals(spark, data_dir),
+        [(*key, row["chance"], row["stated"], row["total"]) for key, row in rows],
+    )
+    assert_same_rows(
+        document_steps.ranked_favourites(spark, data_dir), [(*key, row["total"], row["rises"]) for key, row in rows]
+    )
 
 
 def test_script_bundles(spark, data_dir):
     assert_same_rows(collect.forecast_from_script(spark, data_dir), plain.script_forecasts(data_dir))
     pages = [page for page in stored_rows(data_dir, "site_pages") if page["kind"] == "script"]
-    urls = [(page["fetch_id"], page["crawl_id"], plain.main_script_url(page, plain.Page(page["body"] or ""))) for page in pages]
+    urls = [
+        (page["fetch_id"], page["crawl_id"], plain.main_script_url(page, plain.Page(page["body"] or "")))
+        for page in pages
+    ]
     assert_same_rows(document_steps.main_script_urls(spark, data_dir), urls)
 
 
@@ -110,16 +115,23 @@ def test_links_and_text(spark, data_dir):
     pages = {page["page_id"]: page["html"] for page in stored_rows(data_dir, "pages")}
     links = [(page_id, *link) for page_id, body in pages.items() for link in enumerate(plain.Page(body or "").links, 1)]
     assert_same_rows(ingest.html_links(spark, data_dir), links)
-    assert_same_rows(ingest.html_text(spark, data_dir), [(page_id, body and plain.Page(body).text) for page_id, body in pages.items()])
+    assert_same_rows(
+        ingest.html_text(spark, data_dir),
+        [(page_id, body and plain.Page(body).text) for page_id, body in pages.items()],
+    )
 
 
 def test_follow_links(spark, data_dir):
     fetched, expected = plain.last_fetches(data_dir), []
     for page, parsed in plain.entry_pages(data_dir):
-        targets = Counter(urldefrag(urljoin(page["url"], href)).url.replace("/./", "/") for href in parsed.links if href is not None)
+        targets = Counter(
+            urldefrag(urljoin(page["url"], href)).url.replace("/./", "/") for href in parsed.links if href is not None
+        )
         for url, count in targets.items():
             target = fetched.get((page["crawl_id"], url))
-            expected.append((page["fetch_id"], url, count, target and target["fetch_id"], target and len(target["body"])))
+            expected.append(
+                (page["fetch_id"], url, count, target and target["fetch_id"], target and len(target["body"]))
+            )
     assert_same_rows(ingest.follow_links(spark, data_dir), expected)
 
 
@@ -151,12 +163,20 @@ def test_name_suggestions(spark, data_dir):
     for unit in stored_rows(data_dir, "contest_units"):
         known[unit["contest_id"]][unit["unit_name"]] = unit["unit_code"]
     feeds = {"filed": "filed_forecasts", "history": "forecast_history"}
-    seen = Counter((feed, row["contest_id"], row["unit_name"]) for feed, name in feeds.items() for row in stored_rows(data_dir, name))
+    seen = Counter(
+        (feed, row["contest_id"], row["unit_name"])
+        for feed, name in feeds.items()
+        for row in stored_rows(data_dir, name)
+    )
     expected = []
     for (feed, contest, name), count in seen.items():
         if name is not None and name not in known[contest]:
-            ranked = sorted((edit_distance(folded(name), folded(other)), code, other) for other, code in known[contest].items())
-            expected.append((feed, contest, name, count, *(ranked[0][::-1] if ranked and ranked[0][0] <= 2 else [None] * 3)))
+            ranked = sorted(
+                (edit_distance(folded(name), folded(other)), code, other) for other, code in known[contest].items()
+            )
+            expected.append(
+                (feed, contest, name, count, *(ranked[0][::-1] if ranked and ranked[0][0] <= 2 else [None] * 3))
+            )
     assert_same_rows(hand_entry.unmatched_name_suggestions(spark, data_dir), expected)
 
 
@@ -164,16 +184,46 @@ def test_whole_collection_run(spark, data_dir, tmp_path):
     def stated(statement):
         return rows_of(run_sql(data_dir, statement))
 
-    feeds = [read(data_dir) for read in (plain.archive_forecasts, plain.workbook_forecasts, plain.ranked_forecasts, plain.script_forecasts, plain.linked_forecasts)]
-    feeds += map(stated, (collect_sql.FORECAST_FROM_MARKET, collect_sql.FORECAST_FROM_CODED, collect_sql.FORECAST_FROM_NESTED, compare_sql.STORE_FILED_FORECASTS))
-    stack = [row for feed in feeds for row in newest_editions(feed)]
+    feeds = [
+        read(data_dir)
+        for read in (
+            plain.archive_forecasts,
+            plain.workbook_forecasts,
+            plain.ranked_forecasts,
+            plain.script_forecasts,
+            plain.linked_forecasts,
+        )
+    ]
+    feeds += map(
+        stated,
+        (
+            collect_sql.FORECAST_FROM_MARKET,
+            collect_sql.FORECAST_FROM_CODED,
+            collect_sql.FORECAST_FROM_NESTED,
+            compare_sql.STORE_FILED_FORECASTS,
+        ),
+    )
+    stack = [row for feed in feeds for row in plain.newest_editions(feed)]
     stack += stated(collect_sql.FORECAST_FROM_HISTORY) + stated(collect_sql.FORECAST_FROM_LOG)
     cells = defaultdict(list)
     for source, contest, *_, name, code, _, p_a in stack:
         cells[contest, source, name, code] += [] if p_a is None else [p_a]
-    weights = {(unit["contest_id"], unit["unit_name"], unit["unit_code"]): unit["weight"] for unit in stored_rows(data_dir, "contest_units")}
+    weights = {
+        (unit["contest_id"], unit["unit_name"], unit["unit_code"]): unit["weight"]
+        for unit in stored_rows(data_dir, "contest_units")
+    }
     expected = []
     for (contest, source, name, code), values in cells.items():
         conflict = any(repr(x) != repr(y) and not abs(x - y) <= 1e-9 for x in values for y in values)
-        expected.append((contest, source, name, code, weights.get((contest, name, code)), values[0] if values and not conflict else None, conflict))
+        expected.append(
+            (
+                contest,
+                source,
+                name,
+                code,
+                weights.get((contest, name, code)),
+                values[0] if values and not conflict else None,
+                conflict,
+            )
+        )
     assert_same_rows(compare.refresh_and_compare(spark, data_dir, str(tmp_path)), expected)

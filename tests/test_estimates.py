@@ -51,7 +51,9 @@ def test_distinct_maps(spark, data_dir):
 
 def test_sample_holds_whole_draws_and_looks_like_the_rest(spark, data_dir, tmp_path):
     cells = [tuple(row.values()) for row in stored_rows(data_dir, "draw_cells")]
-    sizes, chosen = Counter(cell[:2] for cell in cells), rows_of(simulations.sample_draws(spark, data_dir, str(tmp_path)))
+    sizes, chosen = Counter(cell[:2] for cell in cells), rows_of(
+        simulations.sample_draws(spark, data_dir, str(tmp_path))
+    )
     for contest, draw_ids in draws_by_contest(data_dir, "draw_id").items():
         own = {row[1]: row[2:] for row in chosen if row[0] == contest}
         assert len(own) == min(100, len(draw_ids))
@@ -60,7 +62,9 @@ def test_sample_holds_whole_draws_and_looks_like_the_rest(spark, data_dir, tmp_p
         assert np.abs(picked - np.arange(1, len(draw_ids) + 1) / len(draw_ids)).max() <= 0.25
     keys = {row[:2] for row in chosen}
     assert len(keys) == len(chosen)
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/sampled_cells").read(), [cell for cell in cells if cell[:2] in keys])
+    assert_same_rows(
+        StoredTable(spark, f"{tmp_path}/sampled_cells").read(), [cell for cell in cells if cell[:2] in keys]
+    )
 
 
 def test_sample_does_not_depend_on_row_order(spark, odd_dir):

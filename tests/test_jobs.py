@@ -1,0 +1,104 @@
+"""What holds for every job: it copes with empty tables, and its plan has nothing that could not grow."""
+
+import os
+import re
+import subprocess
+import sys
+from pathlib import Path
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+
+import oddsloom
+from oddsloom import runtime
+from oddsloom.cli import find_jobs
+from oddsloom.plans import publishers
+from oddsloom.plans.inputs import Inputs
+from oddsloom.schemas import TABLES
+
+JOBS = find_jobs()
+
+# These need one value from a whole table, so their last aggregate has one partition and one row per task.
+WHOLE_TABLE_AGGREGATES = {"newest_log_day"}
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def empty_dir(odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        pq.write_table(pq.read_table(f"{odd_dir}/{name}.parquet").slice(0, 0), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables_with_a_plan_that_scales(spark, empty_dir, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = JOBS[name](spark, empty_dir)
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
+    assert "SinglePartition" not in plan or name in WHOLE_TABLE_AGGREGATES
+    assert len(result.collect()) == (6 if name == "master_unit_list" else 0)
+
+
+def test_losing_filings_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, sample_dir):
+    plan = plan_of(Inputs(spark, sample_dir).forecasts)
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert "unit_name" not in plan and "filed_at" not in plan
+
+
+def test_draws_are_packed_before_any_shuffle_or_join(spark, sample_dir):
+    steps = re.findall(r"(?m)^[ +:-]*(\w+)", plan_of(Inputs(spark, sample_dir).strips))
+    assert [step for step in steps if step != "Project"] == [
+        "AdaptiveSparkPlan", "HashAggregate", "Exchange", "HashAggregate", "FileScan"
+    ]
+
+
+@pytest.mark.parametrize(
+    ("publisher", "parser"),
+    [(publishers.HISTORY, "try_to_timestamp"), (publishers.CODED, "array_remove"), (publishers.NESTED, '"whole"')],
+)
+def test_text_is_parsed_once_and_inside_the_jvm(spark, sample_dir, publisher, parser):
+    plan = plan_of(publisher.adapter.chances(publisher.decoded(spark, sample_dir), Inputs(spark, sample_dir).units))
+    assert plan.count(parser) == 1 and "Python" not in plan
+
+
+def test_the_kind_of_document_is_filtered_in_the_scan(spark, sample_dir):
+    assert "EqualTo(kind,workbook)" in plan_of(publishers.WORKBOOK.decoded(spark, sample_dir))
+
+
+def test_a_cluster_never_gets_a_machine_local_folder():
+    def session(folder):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+
+    assert runtime.output_folder(session("hdfs:///shared/"), None).startswith("hdfs:///shared/oddsloom-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(session(None))
+
+
+def test_the_command_line_runs_a_job_although_workers_cannot_import_the_package(odd_dir, tmp_path):
+    start = (
+        f"import sys; sys.path.insert(0, {str(Path(oddsloom.__file__).parents[1])!r}); "
+        "from oddsloom.cli import main; main()"
+    )
+    command = [
+        sys.executable,
+        "-c",
+        start,
+        "forecast_from_workbook",
+        odd_dir,
+        "--out",
+        str(tmp_path),
+        "--master",
+        "local[2]",
+    ]
+    run = subprocess.run(
+        command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, capture_output=True, text=True, timeout=600
+    )
+    assert run.returncode == 0 and "Workbook" in run.stdout, run.stderr
+    assert (tmp_path / "results" / "forecast_from_workbook" / "whole-000001" / "_SUCCESS").exists()

@@ -35,7 +35,10 @@ def draw_matrices(data_dir):
         codes[unit["contest_id"]].append(unit["unit_code"])
     for contest, draw_id, _, won in rows_of(run_sql(data_dir, f"WITH {DRAWS} FROM draws ORDER BY draw_id")):
         maps[contest][draw_id] = [code in won.split(",") for code in codes[contest]]
-    return {contest: (list(rows), codes[contest], np.array(list(rows.values()), float)) for contest, rows in sorted(maps.items())}
+    return {
+        contest: (list(rows), codes[contest], np.array(list(rows.values()), float))
+        for contest, rows in sorted(maps.items())
+    }
 
 
 def logit(chance):
@@ -92,7 +95,10 @@ def test_source_reliability(spark, data_dir):
 
 def test_reliability_is_the_same_when_its_sums_are_too_many_to_fetch(spark, odd_dir):
     forecasts = Inputs(spark, odd_dir).forecasts
-    assert_same_rows(reliability.weigh_sources(forecasts, iterations=3, fetch_limit=0), reliability.weigh_sources(forecasts, iterations=3))
+    assert_same_rows(
+        reliability.weigh_sources(forecasts, iterations=3, fetch_limit=0),
+        reliability.weigh_sources(forecasts, iterations=3),
+    )
 
 
 def test_recalibration(spark, data_dir, tmp_path):
@@ -101,7 +107,10 @@ def test_recalibration(spark, data_dir, tmp_path):
         own = {unit: said[source] for unit, said in forecasts.items() if source in said}
         called = [unit for unit in own if unit in outcomes]
         a, b = slow_logistic([[1, logit(own[unit])] for unit in called], [outcomes[unit] for unit in called], [0, 1])
-        expected += [(contest, source, code, p_a, float(expit(a + b * logit(p_a))), len(called)) for (contest, code), p_a in own.items()]
+        expected += [
+            (contest, source, code, p_a, float(expit(a + b * logit(p_a))), len(called))
+            for (contest, code), p_a in own.items()
+        ]
     assert_same_rows(learning.recalibrate_sources(spark, data_dir, str(tmp_path)), expected, 1e-8)
     saved = StoredTable(spark, f"{tmp_path}/recalibration_coefficients").read()
     assert_same_rows(blending.recalibrate(Inputs(spark, data_dir).forecasts, saved), expected, 1e-8)
@@ -114,19 +123,34 @@ def test_stacked_ensemble(spark, data_dir):
     features = {unit: [1, *(logit(forecasts.get(unit, {}).get(source, 0.5)) for source in sources)] for unit in units}
     for fold in range(5):
         training = [unit for unit in outcomes if unit[0] % 5 != fold]
-        fitted = slow_logistic([features[unit] for unit in training], [outcomes[unit] for unit in training], np.zeros(1 + len(sources)))
-        expected += [(*unit, fold, len(forecasts.get(unit, ())), float(expit(fitted @ features[unit]))) for unit in units if unit[0] % 5 == fold]
+        fitted = slow_logistic(
+            [features[unit] for unit in training], [outcomes[unit] for unit in training], np.zeros(1 + len(sources))
+        )
+        expected += [
+            (*unit, fold, len(forecasts.get(unit, ())), float(expit(fitted @ features[unit])))
+            for unit in units
+            if unit[0] % 5 == fold
+        ]
     assert_same_rows(learning.stacked_ensemble(spark, data_dir), expected, 1e-8)
 
 
 def test_imputation(spark, data_dir):
     sources = [row["source"] for row in stored_rows(data_dir, "hand_sources")]
-    forecasts = {unit: {source: said[source] for source in sources if source in said} for unit, said in forecasts_by_unit(data_dir).items()}
+    forecasts = {
+        unit: {source: said[source] for source in sources if source in said}
+        for unit, said in forecasts_by_unit(data_dir).items()
+    }
     expected = []
     for source in sources:
         others = [other for other in sources if other != source]
-        means = {unit: np.mean([p for other, p in said.items() if other != source]) for unit, said in forecasts.items() if set(said) - {source}}
-        features = {unit: np.array([1, *(forecasts[unit].get(other, mean) for other in others)]) for unit, mean in means.items()}
+        means = {
+            unit: np.mean([p for other, p in said.items() if other != source])
+            for unit, said in forecasts.items()
+            if set(said) - {source}
+        }
+        features = {
+            unit: np.array([1, *(forecasts[unit].get(other, mean) for other in others)]) for unit, mean in means.items()
+        }
         training = [unit for unit in features if source in forecasts[unit]]
         design = np.vstack([*(features[unit] for unit in training), np.eye(len(sources))])
         fitted = np.linalg.lstsq(design, [forecasts[unit][source] for unit in training] + [0] * len(sources))[0]
@@ -134,7 +158,14 @@ def test_imputation(spark, data_dir):
             if source in said:
                 expected.append((*unit, source, said[source], False))
             elif said:
-                expected.append((*unit, source, float(np.clip(fitted @ features[unit] if training else means[unit], 0.001, 0.999)), True))
+                expected.append(
+                    (
+                        *unit,
+                        source,
+                        float(np.clip(fitted @ features[unit] if training else means[unit], 0.001, 0.999)),
+                        True,
+                    )
+                )
     assert_same_rows(learning.impute_missing_cells(spark, data_dir), expected, 1e-8)
 
 
@@ -157,7 +188,10 @@ def assert_optimal_weights(result, data_dir):
     assert len(rows) == sum(len(draw_ids) for draw_ids, _, _ in matrices.values())
     for contest, (draw_ids, codes, wins) in matrices.items():
         weights = np.array([found[contest, draw_id] for draw_id in draw_ids])
-        misses = [share - np.mean(list(forecasts.get((contest, code), {0: share}).values())) for code, share in zip(codes, weights @ wins)]
+        misses = [
+            share - np.mean(list(forecasts.get((contest, code), {0: share}).values()))
+            for code, share in zip(codes, weights @ wins)
+        ]
         assert weights.sum() == pytest.approx(1, abs=1e-12)
         assert np.ptp(np.log(weights) + 10 * wins @ misses) < 1e-8
 
@@ -188,13 +222,18 @@ def test_scenarios_are_a_fixed_point(spark, data_dir):
 
 def test_scenarios_do_not_depend_on_sharding(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    assert_same_rows(scenarios.split_into_scenarios(inputs.strips, inputs.units, shard_cells=1000), learning.draw_scenarios(spark, odd_dir))
+    assert_same_rows(
+        scenarios.split_into_scenarios(inputs.strips, inputs.units, shard_cells=1000),
+        learning.draw_scenarios(spark, odd_dir),
+    )
 
 
 def test_smoothed_chances_cover_every_unit_with_draws(spark, data_dir):
     rows = night.smoothed_conditional_forecast(spark, data_dir).toArrow().to_pylist()
     units = stored_rows(data_dir, "contest_units")
-    assert sorted((row["contest_id"], row["unit_code"]) for row in rows) == sorted((unit["contest_id"], unit["unit_code"]) for unit in units)
+    assert sorted((row["contest_id"], row["unit_code"]) for row in rows) == sorted(
+        (unit["contest_id"], unit["unit_code"]) for unit in units
+    )
     for row in rows:
         if row["called"]:
             assert row["p_a"] == (row["called"] == "a")
@@ -213,7 +252,9 @@ def test_smoothing_beats_filtering_on_held_out_draws(spark, sample_dir):
                 calls.append((contest, "ba"[int(wins[-1, at])], code.replace("-", "")))
             elif len(draw_ids) > 1:
                 truth[contest, code], unconditional[contest, code] = wins[-1, at], wins[:-1, at].mean()
-    cells = inputs.cells.join(literal_table(spark, held_out, "contest_id bigint, draw_id bigint"), ["contest_id", "draw_id"], "left_anti")
+    cells = inputs.cells.join(
+        literal_table(spark, held_out, "contest_id bigint, draw_id bigint"), ["contest_id", "draw_id"], "left_anti"
+    )
     called = literal_table(spark, calls, "contest_id bigint, side string, unit_code string")
     result = smoothing.smooth_conditioning(pack_strips(cells), called, inputs.units)
     found = {row[:2]: row[2:] for row in rows_of(result.select("contest_id", "unit_code", "p_a", "p_agreeing"))}
