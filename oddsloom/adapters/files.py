@@ -15,7 +15,7 @@ from oddsloom.functions.columns import with_costly_column
 from oddsloom.functions.numbers import complement, from_percent, parse_decimal
 from oddsloom.functions.text import Rules, recode, rewrite
 from oddsloom.functions.times import parse_date
-from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.operators.units import inherit_from_parent
 from oddsloom.schemas import Sides
 from oddsloom.sources import archives, csv_text, json_text, workbooks
@@ -138,7 +138,7 @@ class NestedResponses(DocumentAdapter):
     def newest_records(self, decoded: DataFrame) -> DataFrame:
         """The records of each response's newest readable date."""
         dated = self.records(decoded).where("forecast_date IS NOT NULL")
-        return keep_newest(dated, ["contest_id", "edition_id"], "forecast_date")
+        return keep_newest_in_one_pass(dated, ["contest_id", "edition_id"], "forecast_date")
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
         return self.newest_records(decoded).withColumn("unit_name", rewrite("race_name", self.name_rules))

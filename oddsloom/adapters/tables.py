@@ -13,7 +13,7 @@ from oddsloom.functions.columns import with_costly_column
 from oddsloom.functions.numbers import from_percent
 from oddsloom.functions.text import Rules, classify, matches, rewrite
 from oddsloom.functions.times import parse_stamp
-from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.schemas import Sides
 from oddsloom.sources import markets
 
@@ -37,7 +37,9 @@ class ModelHistory(Adapter):
         return decoded.where("forecast_at IS NULL").drop("forecast_at").withColumn("problem", F.lit("unreadable stamp"))
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        return keep_newest(decoded.where("forecast_at IS NOT NULL"), ["contest_id", "unit_name"], "forecast_at")
+        return keep_newest_in_one_pass(
+            decoded.where("forecast_at IS NOT NULL"), ["contest_id", "unit_name"], "forecast_at"
+        )
 
 
 @dataclass(frozen=True)

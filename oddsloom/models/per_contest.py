@@ -21,7 +21,8 @@ from oddsloom.operators.comovement import word_matrix
 from oddsloom.operators.draws import BLOCK_SIZE, pack_blocks, unpack_words
 from oddsloom.operators.units import number_units, rosters
 from oddsloom.operators.vectors import sum_vectors
-from oddsloom.runtime import checkpointed, spread_by
+from oddsloom.runtime import checkpointed, fits_broadcast, output_folder, spread_by
+from oddsloom.sources.store import StoredTable
 
 # A shard holds about this many draws times units: 128 MB once unpacked.
 SHARD_CELLS = 2**24
@@ -109,6 +110,16 @@ def _updated(models: pa.Array, totals: pa.Array) -> pa.Array:
     return pa.array(states, pa.struct({"model": pa.binary(), "done": pa.bool_()}))
 
 
+def _beside_shards(states: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each shard with its contest's model. Few models are broadcast; many are copied per shard and shuffled."""
+    if fits_broadcast(states.agg(F.expr("sum(length(model) + length(to_json(roster)))")).first()[0]):
+        paired = shards.join(F.broadcast(states), "contest_id")
+    else:
+        copies = states.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
+        paired = shards.join(copies.hint("merge"), ["contest_id", "shard"])
+    return paired.select("contest_id", "model", "blocks", "roster")
+
+
 def _fit_sharded(
     blocks: DataFrame, large: DataFrame, contests: DataFrame, kind: type[DrawModel], schema: str
 ) -> DataFrame:
@@ -124,17 +135,16 @@ def _fit_sharded(
     dealt = blocks.join(large, "contest_id").withColumn("shard", F.expr("pmod(xxhash64(block), n_shards)"))
     shards = checkpointed(_gather(dealt, "contest_id", "shard"))
 
-    def beside_shards(states: DataFrame) -> DataFrame:
-        copies = states.selectExpr("contest_id", "explode(sequence(0, n_shards - 1)) AS shard", "roster", "model")
-        return shards.join(copies, ["contest_id", "shard"]).select("contest_id", "model", "blocks", "roster")
-
-    states = _with_roster(large, contests).withColumns({"model": started("roster"), "done": F.lit(False)})
+    progress = StoredTable(blocks.sparkSession, output_folder(blocks.sparkSession, None))
+    states = progress.replace(
+        _with_roster(large, contests).withColumns({"model": started("roster"), "done": F.lit(False)})
+    )
     while not (unfinished := states.where("NOT done")).isEmpty():
-        sums = beside_shards(unfinished).select("contest_id", _measured("model", "blocks", "roster").alias("totals"))
+        sums = _beside_shards(unfinished, shards).withColumn("totals", _measured("model", "blocks", "roster"))
         stepped = states.join(sum_vectors(sums, ["contest_id"], "totals"), "contest_id", "left")
-        stepped = stepped.select("contest_id", "n_shards", "roster", _updated("model", "totals").alias("next"))
-        states = checkpointed(stepped.select("contest_id", "n_shards", "roster", "next.*"))
-    return beside_shards(states).mapInArrow(describe, schema)
+        stepped = stepped.withColumn("next", _updated("model", "totals"))
+        states = progress.replace(stepped.select("contest_id", "n_shards", "roster", "next.*"))
+    return _beside_shards(states, shards).mapInArrow(describe, schema)
 
 
 def fit_per_contest(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsloom.operators.calls import call_flags, match_units
-from oddsloom.operators.draws import pack_blocks, unpack_draws, weight_won
+from oddsloom.operators.draws import pack_blocks, pack_weights, unpack_draws, weight_won
 from oddsloom.operators.units import contest_totals, number_units
 
 
@@ -20,6 +22,21 @@ def _ruled_out() -> Column:
     return F.expr("bit_or(if(called_a, not_a, 0) | if(called_b, not_b, 0)) AS ruled_out")
 
 
+def _sum_per_unit(terms: DataFrame, units: DataFrame, of_unit: Sequence[str], of_contest: Sequence[str]) -> DataFrame:
+    """Every unit with its own sums of the ``of_unit`` columns and its contest's sums of the ``of_contest`` columns.
+
+    A block's terms for the whole contest ride on its first strip, or on a row without a unit if it has none. That
+    way one pass over the blocks gives both kinds.
+    """
+    sums = (
+        terms.unionByName(units.select("contest_id", "unit_code"), allowMissingColumns=True)
+        .groupBy("contest_id", "unit_code")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*of_unit, *of_contest)))
+    )
+    shared = [f"sum({name}) OVER (PARTITION BY contest_id) AS {name}" for name in of_contest]
+    return sums.selectExpr("contest_id", "unit_code", *of_unit, *shared).where("unit_code IS NOT NULL")
+
+
 def condition_on_calls(strips: DataFrame, calls: DataFrame, units: DataFrame) -> DataFrame:
     """Every unit with A's share of its cells in the surviving draws, and the number of those draws.
 
@@ -38,12 +55,40 @@ def condition_on_calls(strips: DataFrame, calls: DataFrame, units: DataFrame) ->
         .selectExpr("contest_id", "alive", "strip.*", "if(at > 0, 0, bit_count(alive)) AS draws")
         .selectExpr("contest_id", "unit_code", "draws", f"{cells} AS cells", f"{wins} AS wins")
     )
-    return (
-        survivors.unionByName(units.select("contest_id", "unit_code"), allowMissingColumns=True)
-        .groupBy("contest_id", "unit_code")
-        .agg(F.expr("try_divide(sum(wins), sum(cells)) AS p_a"), F.expr("coalesce(sum(draws), 0) AS draws"))
-        .selectExpr("contest_id", "unit_code", "p_a", "sum(draws) OVER (PARTITION BY contest_id) AS n_draws")
-        .where("unit_code IS NOT NULL")
+    sums = _sum_per_unit(survivors, units, ["wins", "cells"], ["draws"])
+    return sums.selectExpr("contest_id", "unit_code", "try_divide(wins, cells) AS p_a", "draws AS n_draws")
+
+
+def condition_weighted(strips: DataFrame, weights: DataFrame, calls: DataFrame, units: DataFrame) -> DataFrame:
+    """Every unit with the part of the surviving draws' ``draw_weight`` in which A wins it.
+
+    ``effective_draws`` is the number of equally weighted draws that would be as informative as the ``n_draws``
+    survivors (Kish's effective sample size).
+    """
+
+    def mass(term: str) -> str:
+        return f"aggregate(weights, 0D, (total, draw) -> total + {term})"
+
+    blocks = pack_blocks(strips, with_calls(units, calls), ["unit_code"], _ruled_out())
+    survivors = (
+        blocks.join(pack_weights(weights), ["contest_id", "block"])
+        .selectExpr("contest_id", "strips", "filter(weights, draw -> (draw.bit & ruled_out) = 0) AS weights")
+        .selectExpr("contest_id", "weights", "posexplode_outer(strips) AS (at, strip)")
+        .selectExpr(
+            "contest_id",
+            "strip.unit_code",
+            f"{mass('draw.draw_weight * bit_count(draw.bit & strip.won)')} AS won",
+            "if(at > 0, 0, size(weights)) AS draws",
+            f"if(at > 0, 0, {mass('draw.draw_weight')}) AS mass",
+            f"if(at > 0, 0, {mass('draw.draw_weight * draw.draw_weight')}) AS squares",
+        )
+    )
+    return _sum_per_unit(survivors, units, ["won"], ["draws", "mass", "squares"]).selectExpr(
+        "contest_id",
+        "unit_code",
+        "try_divide(least(won, mass), mass) AS p_a",
+        "draws AS n_draws",
+        "try_divide(mass * mass, squares) AS effective_draws",
     )
 
 

@@ -54,10 +54,10 @@ def outliers(forecasts: DataFrame, min_others: int = 3, min_gap: float = 0.25) -
     ranked = forecasts.groupBy(*_UNIT).agg(F.expr("sort_array(collect_list(struct(p_a, source))) AS ranked"))
     each = ranked.selectExpr("*", "bigint(size(ranked) - 1) AS n_others", "posexplode(ranked) AS (place, own)")
     middles = [f"get(ranked, int({at} + int(place <= {at}))).p_a" for at in ("(n_others - 1) div 2", "n_others div 2")]
-    judged = each.where(F.col("n_others") >= min_others).selectExpr(
+    compared = each.where(F.col("n_others") >= min_others).selectExpr(
         *_UNIT, "own.source", "own.p_a", "n_others", f"({' + '.join(middles)}) / 2 AS p_others"
     )
-    return judged.where(denoised(F.expr("abs(p_a - p_others)")) > min_gap)
+    return compared.where(denoised(F.expr("abs(p_a - p_others)")) > min_gap)
 
 
 def expected_weight(forecasts: DataFrame, units: DataFrame) -> DataFrame:

@@ -37,37 +37,36 @@ def weight_quantiles(strips: DataFrame, units: DataFrame, accuracy: int = 1000)
     )
 
 
+def _decides(rest: str) -> str:
+    """SQL for 1 if a unit decides the majority when A's other units weigh ``rest``, else 0."""
+    return f"int(2 * ({rest}) <= total_weight AND 2 * ({rest} + weight) > total_weight)"
+
+
 def decisive_shares(strips: DataFrame, units: DataFrame) -> DataFrame:
     """How often each unit alone decides whether A has a majority, whoever wins it.
 
-    With ``lead`` twice A's weight minus the whole weight, a unit is decisive where A wins it and ``0 < lead <=
-    2 * weight``, or where A does not and ``-2 * weight < lead <= 0``. The latter is counted from the histogram of
-    leads less the draws in which A wins the unit, so units without any cell need no rows of their own.
+    Every unit is first counted as if A never won it, which takes only the histogram of A's totals. That count is
+    then corrected for the draws in which A does win it. So a unit needs no rows for draws that lack its cell.
     """
     units = number_units(units)
-    blocks = pack_blocks(strips, units, ["unit_no", "weight", "total_weight"])
-    draws = unpack_draws(blocks).select("contest_id", weight_won().alias("weight_a"), units_won().alias("won"))
-    near = "abs(2 * weight_a - unit.total_weight - 0.5D) < 2 * unit.weight"
-    tallies = (
-        draws.selectExpr(
-            "contest_id", "weight_a", f"explode(array_append(filter(won, unit -> {near}).unit_no, -1)) AS unit_no"
-        )
-        .groupBy("contest_id", "unit_no", "weight_a")
-        .count()
-        .groupBy("contest_id", "unit_no")
-        .agg(F.expr("collect_list(struct(weight_a, count)) AS bars"))
-        .groupBy("contest_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(unit_no, bars))) AS bars"))
+    blocks = pack_blocks(strips, units, ["unit_code", "weight", "total_weight"])
+    draws = unpack_draws(blocks).withColumn("weight_a", weight_won())
+    if_never_won = (
+        units.join(draws.groupBy("contest_id", "weight_a").count(), "contest_id", "left")
+        .groupBy("contest_id", "unit_code")
+        .agg(F.expr("sum(count) AS n_draws"), F.expr(f"sum(count * {_decides('weight_a')}) AS n_if_never_won"))
     )
-
-    def total(unit_no: str, term: str) -> str:
-        return f"coalesce(aggregate(try_element_at(bars, {unit_no}), 0L, (total, bar) -> total + {term}), 0)"
-
-    lead = "2 * bar.weight_a - total_weight"
-    just_short = total("-1", f"if({lead} BETWEEN 1 - 2 * weight AND 0, bar.count, 0)")
-    own_wins = total("unit_no", f"if({lead} > 0, bar.count, -bar.count)")
-    counted = units.join(tallies, "contest_id", "left").selectExpr(
-        "contest_id", "unit_code", f"{total('-1', 'bar.count')} AS n_draws", f"{just_short} + {own_wins} AS n_decisive"
+    corrections = (
+        draws.selectExpr("contest_id", "weight_a", "lane", "inline_outer(strips)")
+        .where("getbit(won, lane) = 1")
+        .groupBy("contest_id", "unit_code")
+        .agg(F.expr(f"sum({_decides('weight_a - weight')} - {_decides('weight_a')}) AS correction"))
+    )
+    counted = if_never_won.join(corrections, ["contest_id", "unit_code"], "left").selectExpr(
+        "contest_id",
+        "unit_code",
+        "coalesce(n_draws, 0) AS n_draws",
+        "coalesce(n_if_never_won, 0) + coalesce(correction, 0) AS n_decisive",
     )
     return counted.withColumn("decisive_share", F.try_divide("n_decisive", "n_draws"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.operators.ranking import keep_top
-from oddsloom.runtime import broadcast_if_small, checkpointed, spread_by
+from oddsloom.runtime import checkpointed, fits_broadcast
 
 BLOCK_SIZE = 64
 _BLOCK = "shiftright(draw_id, 6)"
@@ -71,8 +71,8 @@ def pack_with_repeats(cells: DataFrame) -> DataFrame:
     )
     unproven = strips.where("NOT proven").select(*_STRIP)
     if size := unproven.agg(F.expr("sum(octet_length(unit_name) + 32)")).first()[0]:
-        strips = strips.join(_recount(cells, broadcast_if_small(unproven, size)), _STRIP, "left")
-        strips = strips.withColumn("repeats", F.coalesce("recounted", "repeats"))
+        recounted = _recount(cells, F.broadcast(unproven) if fits_broadcast(size) else unproven)
+        strips = strips.join(recounted, _STRIP, "left").withColumn("repeats", F.coalesce("recounted", "repeats"))
     return strips.drop("proven", "recounted")
 
 
@@ -86,13 +86,19 @@ def pack_blocks(strips: DataFrame, units: DataFrame, fields: Sequence[str], *ext
     return (
         strips.join(units, ["contest_id", "unit_name"], "left")
         .withColumn("run", F.expr(f"block div {_RUN_BLOCKS}"))
-        .transform(spread_by, "contest_id", "run")
+        .repartition("contest_id", "run")
         .groupBy("contest_id", "run", "block")
         .agg(F.expr("bit_or(won | not_a) AS drawn"), F.expr(f"sort_array({entries}) AS strips"), *extras)
         .drop("run")
     )
 
 
+def pack_weights(weights: DataFrame) -> DataFrame:
+    """One row per contest and block, with the ``weights`` of its draws, each as its ``bit`` and ``draw_weight``."""
+    entries = F.expr(f"sort_array(collect_list(struct({_BIT} AS bit, draw_weight))) AS weights")
+    return weights.groupBy("contest_id", F.expr(f"{_BLOCK} AS block")).agg(entries)
+
+
 def unpack_draws(blocks: DataFrame) -> DataFrame:
     """One row per draw: its block's columns and its ``lane``, the bit that stands for it in every word."""
     return blocks.withColumn("lane", F.expr(f"explode(sequence(0, {BLOCK_SIZE - 1}))")).where("getbit(drawn, lane) = 1")

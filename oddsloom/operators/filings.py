@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.text import publishing_order
-from oddsloom.operators.ranking import keep_newest, number_rows
+from oddsloom.operators.ranking import keep_newest, keep_newest_in_one_pass, number_rows
 from oddsloom.operators.sequences import by_id, scan_in_order, version_changes
 from oddsloom.operators.units import contest_totals, for_each_source
 
@@ -165,7 +165,7 @@ def newer_forecasts(dropped: DataFrame, store: DataFrame) -> DataFrame:
         F.max("version_at").alias("held_at"), F.max("file_id").alias("held_file_id")
     )
     return (
-        keep_newest(incoming, FORECAST_KEY, "arrival")
+        keep_newest_in_one_pass(incoming, FORECAST_KEY, "arrival")
         .join(held, FORECAST_KEY, "left")
         .where("held_at IS NULL OR held_at < version_at OR (held_at = version_at AND held_file_id < file_id)")
         .select(store.columns)

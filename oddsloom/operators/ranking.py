@@ -11,14 +11,24 @@ from oddsloom.functions.columns import ColumnOrName
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """All rows that have their key's highest ``order``, ties included. Without keys, those of the whole table.
+    """All rows that have their key's highest ``order``, however many tie. Without keys, those of the whole table.
 
-    Filtering directly on the rank is what lets Spark apply the limit before the shuffle as well as after it.
+    The highest value is aggregated and joined back, so ``rows`` is read twice. The keys must not be null.
     """
+    newest = rows.groupBy(*keys).agg(F.expr(f"max({order}) AS {order}"))
     if not keys:
-        return rows.where(F.col(order).eqNullSafe(rows.agg(F.max(order)).scalar()))
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return rows.where(F.col(order) == newest.scalar())
+    return rows.join(newest, newest.columns, "left_semi").select(rows.columns)
+
+
+def keep_newest_in_one_pass(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """As ``keep_newest``, for rows that are costly to read twice. Null is a key like any other.
+
+    Filtering directly on the rank lets Spark apply the limit before the shuffle as well as after it. Only the rows
+    that tie for newest in some map task meet in one task.
+    """
+    rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} DESC) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Forecasts judged against outcomes. ``outcomes`` has one row per called unit, with ``outcome`` 1 if A won, else 0."""
+"""Forecasts scored against outcomes. ``outcomes`` has one row per called unit, with ``outcome`` 1 if A won, else 0."""
 
 from __future__ import annotations
 

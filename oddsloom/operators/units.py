@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsloom.functions.columns import explode_numbered
 from oddsloom.functions.text import comparable
 from oddsloom.operators.reshape import distinct_labels
 
@@ -29,21 +30,20 @@ def conform_editions(chances: DataFrame, units: DataFrame, on: str, editions: Da
     """
     edition = ["contest_id", "edition_id"]
     other = "unit_code" if on == "unit_name" else "unit_name"
-    gathered = (
+    entries = (
         chances.selectExpr(*edition, f"struct({on}, p_b, p_a) AS entry")
         .unionByName(editions.select(*edition), allowMissingColumns=True)
         .groupBy(*edition)
         .agg(F.expr("collect_list(entry) AS entries"))
-        .join(rosters(units, "unit_name"), "contest_id", "left")
-        .selectExpr(*edition, "entries", f"roster.{on} AS labels", f"roster.{other} AS partners")
     )
-    blanks = (
-        f"transform(array_except(labels, entries.{on}), "
-        f"label -> struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a))"
+    blank = f"struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a)"
+    blanks = f"transform(array_except(roster.{on}, entries.{on}), label -> {blank})"
+    completed = entries.join(rosters(units, "unit_name"), "contest_id", "left").selectExpr(
+        *edition, f"concat(entries, coalesce({blanks}, array())) AS entries", f"roster.{on} AS labels", "roster"
     )
-    rows = gathered.selectExpr("*", f"inline(concat(entries, coalesce({blanks}, array())))")
-    partner = f"get(partners, int(array_position(labels, {on})) - 1)"
-    return rows.withColumn(other, F.expr(partner)).select(*edition, "unit_name", "unit_code", "p_b", "p_a")
+    partner = f"get(roster, int(array_position(labels, entry.{on})) - 1).{other} AS {other}"
+    rows = explode_numbered(completed, "entries", "entry_no", "entry").selectExpr(*edition, "entry.*", partner)
+    return rows.select(*edition, "unit_name", "unit_code", "p_b", "p_a")
 
 
 def tag_source(rows: DataFrame, source: str) -> DataFrame:

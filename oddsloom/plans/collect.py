@@ -8,6 +8,7 @@ unit has a null code or name.
 from __future__ import annotations
 
 from contextlib import nullcontext
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +89,13 @@ def forecast_from_nested(spark: SparkSession, data_dir: str, out_dir: str | None
 def forecast_from_linked_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each page's odds links to CSV files with a banner, and read both sides' percentages."""
     return harmonise(publishers.LINKED, spark, data_dir, out_dir)
+
+
+def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every publisher's unusable files and pages with the reason, as a dry run that writes nothing."""
+    reports = [
+        tag_source(publisher.adapter.problems(publisher.decoded(spark, data_dir)), publisher.source)
+        for publisher in publishers.COLLECTED
+        if isinstance(publisher.adapter, DocumentAdapter)
+    ]
+    return reduce(DataFrame.unionByName, reports)

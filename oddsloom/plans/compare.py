@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsloom.operators import comparison, filings
-from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators import comparison, filings, scoring
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.operators.reshape import distinct_labels
 from oddsloom.plans.collect import harmonise
 from oddsloom.plans.inputs import Inputs
@@ -59,7 +59,7 @@ def store_filed_forecasts(spark: SparkSession, data_dir: str, out_dir: str | Non
 def compare_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the matrix of the newest edition of everything in the forecast folder, and return its cells."""
     units, out_dir = Inputs(spark, data_dir).units, output_folder(spark, out_dir)
-    stack = keep_newest(
+    stack = keep_newest_in_one_pass(
         ForecastFolder(spark, f"{out_dir}/forecasts").read(), ["contest_id", "source", "feed"], "edition_id"
     )
     cells = StoredTable(spark, f"{out_dir}/comparison_cells").replace(
@@ -80,3 +80,9 @@ def refresh_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None
     jobs = [partial(harmonise, publisher) for publisher in COLLECTED] + [store_filed_forecasts]
     run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
     return compare_folder(spark, data_dir, out_dir)
+
+
+def collected_source_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the collection, then score the publishers beside the hand-entered sources against the called units."""
+    cells = refresh_and_compare(spark, data_dir, out_dir)
+    return scoring.scores(cells.where("weight IS NOT NULL AND p_a BETWEEN 0 AND 1"), Inputs(spark, data_dir).outcomes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.operators import calls, filings, readings
 from oddsloom.operators.draws import pack_strips
-from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.plans.publishers import DRAWS, HISTORY
 from oddsloom.schemas import RESULTS_FILE
 from oddsloom.sources import csv_text
@@ -84,7 +84,7 @@ class Inputs:
     @cached_property
     def results_files(self) -> DataFrame:
         """Each contest's current results file, split into header and records."""
-        return csv_text.split_header(keep_newest(self.results_saves, ["contest_id"], "file_id"))
+        return csv_text.split_header(keep_newest_in_one_pass(self.results_saves, ["contest_id"], "file_id"))
 
     @cached_property
     def calls(self) -> DataFrame:

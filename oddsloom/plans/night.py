@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.models.smoothing import smooth_conditioning
+from oddsloom.models.tilting import reweight
 from oddsloom.operators import calls, conditioning
 from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.plans.inputs import Inputs
@@ -44,6 +45,14 @@ def smoothed_conditional_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return smooth_conditioning(inputs.strips, inputs.calls, inputs.units)
 
 
+def reweighted_conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give A's chance in every unit given the calls, with the draws first tilted towards the sources' consensus."""
+    inputs = Inputs(spark, data_dir)
+    strips = checkpointed(inputs.strips)
+    weights = reweight(strips, inputs.forecasts, inputs.units)
+    return conditioning.condition_weighted(strips, weights, inputs.calls, inputs.units)
+
+
 def contest_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each contest's headline: A's chance of a majority and mean weight, before and after the calls."""
     inputs = Inputs(spark, data_dir)

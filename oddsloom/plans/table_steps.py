@@ -11,7 +11,7 @@ from oddsloom.operators import calls, comparison, filings
 from oddsloom.operators.ranking import keep_last, keep_newest
 from oddsloom.operators.reshape import pivot_unique, unpivot_rest, with_share
 from oddsloom.operators.sequences import by_id, scan_in_order
-from oddsloom.operators.units import conform_editions, tag_source
+from oddsloom.operators.units import conform, tag_source
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import HISTORY, LEADING_SOURCES, LOG, MARKET
 from oddsloom.schemas import FORECAST_FILE
@@ -159,14 +159,12 @@ def trimmed_filed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.withColumn("trimmed_name", trim_white_space("unit_name"))
 
 
-def conformed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filing matched to its contest's units by code alone, which mends misspelt names and adds omitted units."""
+def pooled_hand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of the newest filings per name as typed, matched to the units as one more source in the common form."""
     inputs = Inputs(spark, data_dir)
-    filed = inputs.filed.withColumn("edition_id", F.struct("source", "filing_id"))
-    matched = conform_editions(filed, inputs.units, "unit_code", editions=filed)
-    return matched.select(
-        "edition_id.source", "contest_id", "edition_id.filing_id", "unit_name", "unit_code", "p_b", "p_a"
-    )
+    sound = filings.current_filings(inputs.filed).where("p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1")
+    pooled = sound.groupBy("contest_id", "unit_name").agg(F.avg("p_b").alias("p_b"), F.avg("p_a").alias("p_a"))
+    return tag_source(conform(pooled, inputs.units, "unit_name"), "Pooled")
 
 
 def weighted_filings(spark: SparkSession, data_dir: str) -> DataFrame:

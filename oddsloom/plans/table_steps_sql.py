@@ -36,7 +36,7 @@ LAST_LOG_LINES = """
 SELECT contest_id, unit_name, candidate, line_id, forecast_date, win
 FROM forecast_log QUALIFY line_id = max(line_id) OVER (PARTITION BY contest_id, unit_name, candidate)"""
 
-NEWEST_LOG_DAY = "SELECT * FROM forecast_log QUALIFY rank() OVER (ORDER BY forecast_date DESC NULLS LAST) = 1"
+NEWEST_LOG_DAY = "SELECT * FROM forecast_log QUALIFY forecast_date = max(forecast_date) OVER ()"
 
 LOG_MATCHUPS = f"""WITH {LOG_LINES}
 SELECT contest_id, unit_name, max(candidate) FILTER (side = 'a') AS candidate_a,
@@ -65,12 +65,13 @@ SELECT DISTINCT contest_id, unit_name,
        regexp_replace(unit_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed_name
 FROM filed_forecasts"""
 
-CONFORMED_FILINGS = """WITH expected AS (
-    SELECT * FROM (SELECT DISTINCT source, contest_id, filing_id FROM filed_forecasts)
-           JOIN contest_units USING (contest_id)
+POOLED_HAND_FORECAST = f"""WITH {CURRENT_FILINGS},
+pooled AS (
+    SELECT contest_id, unit_name, avg(p_b) AS p_b, avg(p_a) AS p_a
+    FROM current_filings WHERE p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1 GROUP BY contest_id, unit_name
 )
-SELECT source, contest_id, filing_id, expected.unit_name, unit_code, p_b, p_a
-FROM filed_forecasts FULL JOIN expected USING (source, contest_id, filing_id, unit_code)"""
+SELECT 'Pooled' AS source, contest_id, unit_name, unit_code, p_b, p_a
+FROM pooled FULL JOIN contest_units USING (contest_id, unit_name)"""
 
 WEIGHTED_FILINGS = f"""WITH {CURRENT_FILINGS}
 SELECT contest_id, unit_name, unit_code, weight, source, p_a

@@ -11,7 +11,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -23,7 +22,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One contest may dwarf the others: split its join partitions even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
+    # Lets Spark delete its own checkpoint files once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The input compresses so well that even a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A collection run compiles several hundred classes, many of them for more than one publisher.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -78,9 +83,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a join side for broadcast if it was measured to be small. A larger one is left to be shuffled."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether a join side of this measured size may be broadcast. A larger one must be shuffled."""
+    return measured_bytes <= BROADCAST_BYTES
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -120,7 +120,7 @@ def clean_headers(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per header field of split documents, with the narrowest type that fits all its values.
 
-    The types are tried in the order boolean, double, date, string. Each document is judged alone.
+    The types are tried in the order boolean, double, date, string. Each document stands alone.
     """
     records = _with_fields(documents.selectExpr(*keys, "header", "explode_outer(records) AS record"))
     cells = explode_numbered(records, "header", "column_no", "name").selectExpr(

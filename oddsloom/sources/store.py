@@ -17,11 +17,12 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,20 @@ _VERSION_FOLDER = re.compile(r"(?:whole|changes)-(\d+)")
 _VERSION_COLUMN = "_version"
 
 
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, so that any storage that Spark can reach will do."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder on any file system that Spark can reach. A missing folder has none."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    """The names in a folder. A missing folder has none."""
+    files, path = _locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
 
@@ -72,7 +83,7 @@ class StoredTable:
         """The last finished whole version and the finished changes after it, oldest first."""
         folders: list[str] = []
         for _, name in reversed(self._versions()):
-            if "_SUCCESS" in list_folder(self.spark, f"{self.path}/{name}"):
+            if _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 folders.insert(0, f"{self.path}/{name}")
                 if name.startswith("whole"):
                     break
@@ -130,7 +141,9 @@ class KeyedTable(StoredTable):
 
     def _load(self, folders: list[str]) -> DataFrame:
         rows = super()._load(folders)
-        return (keep_newest(rows, self.key, _VERSION_COLUMN) if len(folders) > 1 else rows).drop(_VERSION_COLUMN)
+        return (
+            keep_newest_in_one_pass(rows, self.key, _VERSION_COLUMN) if len(folders) > 1 else rows
+        ).drop(_VERSION_COLUMN)
 
 
 def report_table(spark: SparkSession, out_dir: str, name: str) -> StoredTable:

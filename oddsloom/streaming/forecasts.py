@@ -29,12 +29,17 @@ def track_latest_runs(runs: DataFrame, units: DataFrame, latest: KeyedTable) ->
         .agg(F.expr("max(struct(forecast_at, p_a, p_b)) AS run"))
     )
 
-    def with_codes(changed: DataFrame) -> DataFrame:
-        coded = changed.join(units, ["contest_id", "unit_name"], "left")
+    def with_codes(changed: DataFrame, known: DataFrame) -> DataFrame:
+        coded = changed.join(known, ["contest_id", "unit_name"], "left")
         return coded.select("contest_id", "unit_name", "unit_code", "run.forecast_at", "run.p_b", "run.p_a")
 
-    latest.declare(with_codes(newest).schema)
-    return newest.writeStream.outputMode("update").foreachBatch(lambda changed, _: latest.upsert(with_codes(changed)))
+    def store(batch: DataFrame, _: int) -> None:
+        # Spark 4.1 fails on a cached batch that still carries the sort order of its aggregation.
+        with cached(batch.repartition("contest_id")) as changed:
+            latest.upsert(with_codes(changed, touched_contests(changed)(units)))
+
+    latest.declare(with_codes(newest, units).schema)
+    return newest.writeStream.outputMode("update").foreachBatch(store)
 
 
 def log_dropped_runs(runs: DataFrame, folder: str) -> DataStreamWriter:

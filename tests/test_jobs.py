@@ -45,10 +45,12 @@ def test_job_runs_on_empty_tables_with_a_plan_that_scales(spark, empty_dir, sett
     assert len(result.collect()) == (6 if name == "master_unit_list" else 0)
 
 
-def test_losing_filings_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, sample_dir):
-    plan = plan_of(Inputs(spark, sample_dir).forecasts)
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert "unit_name" not in plan and "filed_at" not in plan
+def test_current_forecasts_need_no_window_and_read_no_unused_columns(spark, sample_dir):
+    assert not re.search("Window|unit_name|filed_at", plan_of(Inputs(spark, sample_dir).forecasts))
+
+
+def test_older_model_runs_are_dropped_before_the_shuffle(spark, sample_dir):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS["newest_history_runs"](spark, sample_dir)))
 
 
 def test_draws_are_packed_before_any_shuffle_or_join(spark, sample_dir):

@@ -11,7 +11,8 @@ from oddsloom.models.regression import fit_logistic
 from oddsloom.operators.draws import pack_strips
 from oddsloom.plans import learning, night, opinion
 from oddsloom.plans.inputs import Inputs
-from oddsloom.plans.inputs_sql import CURRENT_FORECASTS, DRAWS, STANDING_CALLS
+from oddsloom.plans.inputs_sql import CURRENT_FORECASTS, DRAWS, FILE_CALLS, STANDING_CALLS
+from oddsloom.plans.night_sql import SURVIVING_DRAWS
 from oddsloom.sources.store import StoredTable
 from oddsloom.sources.tables import literal_table
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
@@ -200,11 +201,28 @@ def test_reweighting(spark, data_dir):
     assert_optimal_weights(learning.reweight_draws(spark, data_dir), data_dir)
 
 
-def test_reweighting_of_contests_too_large_for_one_task(spark, odd_dir):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_reweighting_of_contests_too_large_for_one_task(spark, odd_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("oddsloom.runtime.BROADCAST_BYTES", broadcast_bytes)
     inputs = Inputs(spark, odd_dir)
     assert_optimal_weights(tilting.reweight(inputs.strips, inputs.forecasts, inputs.units, shard_cells=1000), odd_dir)
 
 
+def test_conditioning_on_reweighted_draws(spark, data_dir):
+    weights = {row[:2]: row[2] for row in rows_of(learning.reweight_draws(spark, data_dir))}
+    survivors, expected = defaultdict(list), []
+    for contest, draw_id, _, won in rows_of(run_sql(data_dir, f"WITH {FILE_CALLS}, {SURVIVING_DRAWS} FROM survivors")):
+        survivors[contest].append((weights[contest, draw_id], won.split(",")))
+    for unit in stored_rows(data_dir, "contest_units"):
+        draws, figures = survivors[unit["contest_id"]], (None, 0, None)
+        if draws:
+            own = np.array([weight for weight, _ in draws])
+            share = np.average([unit["unit_code"] in won for _, won in draws], weights=own)
+            figures = (float(share), len(draws), float(own.sum() ** 2 / (own @ own)))
+        expected.append((unit["contest_id"], unit["unit_code"], *figures))
+    assert_same_rows(night.reweighted_conditional_forecast(spark, data_dir), expected)
+
+
 def test_scenarios_are_a_fixed_point(spark, data_dir):
     rows, matrices = rows_of(learning.draw_scenarios(spark, data_dir)), draw_matrices(data_dir)
     found = {row[:2]: row[2:] for row in rows}

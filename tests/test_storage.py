@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from oddsloom.operators import filings
 from oddsloom.plans import collect, compare, hand_entry, ingest, night
+from oddsloom.plans.inputs_sql import STANDING_CALLS
 from oddsloom.plans.publishers import COLLECTED
 from oddsloom.schemas import FORECAST
 from oddsloom.sources.forecast_folder import CSV_OPTIONS, ForecastFolder
 from oddsloom.sources.store import KeyedTable, StoredTable, report_table
 from oddsloom.sources.tables import literal_table, read_table
 from tests.odd_tables import ODD_TEXTS, UNITS
-from tests.support import assert_same_rows, rows_of, table, utc
+from tests.support import assert_same_rows, rows_of, run_sql, table, utc
 
 
 def pairs(spark, rows):
@@ -148,6 +149,25 @@ def test_the_collection_run_reports_bad_input_and_can_be_restarted(spark, odd_di
         } == problems
 
 
+def test_a_dry_run_lists_the_same_documents_as_the_reports_and_all_sources_are_scored(spark, odd_dir, tmp_path):
+    scores = compare.collected_source_scores(spark, odd_dir, str(tmp_path))
+    reported = [
+        (source, *row)
+        for source in ("Archive", "Workbook", "Coded", "Nested", "Ranked", "Script", "Linked")
+        for row in rows_of(report_table(spark, str(tmp_path), source.lower()).read())
+    ]
+    assert_same_rows(collect.unreadable_documents(spark, odd_dir), reported)
+
+    (cells,) = StoredTable(spark, f"{tmp_path}/comparison_cells").current_folders()
+    expected = f"""WITH {STANDING_CALLS}
+        SELECT source, count(*), avg((p_a - outcome) ** 2)
+        FROM '{cells}/*.parquet' JOIN contest_units USING (contest_id, unit_name, unit_code)
+             JOIN outcomes USING (contest_id, unit_code)
+        WHERE p_a BETWEEN 0 AND 1 GROUP BY source"""
+    assert_same_rows(scores.select("source", "n_units", "brier"), run_sql(odd_dir, expected))
+    assert {"History", "Archive", "Wrenfield"} <= {row.source for row in scores.collect()}
+
+
 def test_the_published_matrix_has_a_column_for_every_source(spark, odd_dir, tmp_path):
     returned = compare.comparison_matrix(spark, odd_dir, str(tmp_path))
     published = StoredTable(spark, f"{tmp_path}/comparison_matrix").read()
