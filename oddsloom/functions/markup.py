@@ -43,7 +43,7 @@ def _attribute(name: str) -> str:
 _SCRIPT = _raw_element("script")
 _MARKUP = f"{_COMMENT}|{_SCRIPT}|{_raw_element('style')}|{_OTHER_MARKUP}"
 _ANY_MARKUP = re.compile(f"(?ais){_MARKUP}")
-_TABLE_MARKUP = re.compile(rf"(?ais)<(/?(?:table|thead|tbody|tfoot|tr|td|th)){_ATTRIBUTES}>|{_MARKUP}")
+_TABLE_MARKUP = re.compile(rf"(?ais)<(/?(?:table|thead|tbody|tfoot|tr|td|th))({_ATTRIBUTES})>|{_MARKUP}")
 _COLSPAN = re.compile(_attribute("colspan"), re.ASCII)
 _SPAN_DIGITS = re.compile(r"""["']?\s*\+?0*([1-9]\d{0,4})""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w++;?|[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
@@ -110,7 +110,7 @@ class _Table:
         self.in_row = False
         self.cell: list[str] | None = None
 
-    def meet(self, name: str, tag: str) -> None:
+    def meet(self, name: str, attributes: str) -> None:
         """Take the next structural tag. Any of them ends the open cell, and a cell outside a row opens one."""
         self.cell = None
         if name == "tr" or (name in ("td", "th") and not self.in_row):
@@ -118,7 +118,7 @@ class _Table:
             self.in_row = True
         if name in ("td", "th"):
             self.cell = []
-            self.rows[-1].append((_column_span(tag), self.cell))
+            self.rows[-1].append((_column_span(attributes) if attributes else 1, self.cell))
         elif name not in ("tr", "/td", "/th"):
             self.in_row = False
 
@@ -131,8 +131,8 @@ class _Table:
         return [row + [None] * (width - len(row)) for row in rows]
 
 
-def _column_span(tag: str) -> int:
-    attribute = "=" in tag and _COLSPAN.match(tag)
+def _column_span(attributes: str) -> int:
+    attribute = _COLSPAN.match(f"<td{attributes}>")
     digits = attribute and _SPAN_DIGITS.match(attribute[1] or "")
     return min(int(digits[1]), _WIDEST_SPAN) if digits else 1
 
@@ -140,25 +140,19 @@ def _column_span(tag: str) -> int:
 def _tables_of(page: str) -> list[list[list[str | None]]]:
     tables: list[_Table] = []
     open_tables: list[_Table] = []
-
-    def add_text(text: str) -> None:
-        for table in open_tables:
-            if table.cell is not None:
-                table.cell.append(html.unescape(text))
-
-    position = 0
-    for markup in _TABLE_MARKUP.finditer(page):
-        add_text(page[position : markup.start()])
-        position = markup.end()
-        name = (markup[1] or "").lower()
+    pieces, stride = _TABLE_MARKUP.split(page), _TABLE_MARKUP.groups + 1
+    for name, attributes, text in zip(pieces[1::stride], pieces[2::stride], pieces[stride::stride], strict=True):
+        name = name and name.lower()
         if name == "table":
             tables.append(_Table())
             open_tables.append(tables[-1])
         elif name == "/table":
             del open_tables[-1:]
         elif name and open_tables:
-            open_tables[-1].meet(name, markup[0])
-    add_text(page[position:])
+            open_tables[-1].meet(name, attributes)
+        for table in open_tables if text else ():
+            if table.cell is not None:
+                table.cell.append(html.unescape(text))
     return [table.grid() for table in tables]
 
 

@@ -30,9 +30,9 @@ def fit_recalibration(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
     stated = checkpointed(
         forecasts.join(outcomes.select(*_UNIT, "outcome"), _UNIT, "left")
         .groupBy("source", "p_a")
-        .agg(F.count("outcome").alias("trials"), F.expr("count_if(outcome = 1) AS label"))
+        .agg(F.expr("count(outcome) AS trials"), F.expr("count_if(outcome = 1) AS label"))
     )
-    sizes = distinct_labels(stated.groupBy("source").agg(F.sum("trials").alias("n_train")), "source", "n_train")
+    sizes = distinct_labels(stated.groupBy("source").agg(F.expr("sum(trials) AS n_train")), "source", "n_train")
     sources = F.lit([source for source, _ in sizes]).cast("array<string>")
     examples = stated.select(
         (F.array_position(sources, F.col("source")) - 1).alias("model"),
@@ -90,7 +90,7 @@ def stack(forecasts: DataFrame, units: DataFrame, coefficients: DataFrame, folds
         keyed[0]
         .join(keyed[1].drop("source"), ["fold", "term"], "left")
         .groupBy(*_UNIT, "fold")
-        .agg(F.count("source").alias("n_sources"), from_log_odds(F.expr("sum(feature * coefficient)")).alias("p_a"))
+        .agg(F.expr("count(source) AS n_sources"), from_log_odds(F.expr("sum(feature * coefficient)")).alias("p_a"))
     )
 
 

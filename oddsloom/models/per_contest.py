@@ -153,7 +153,7 @@ def fit_per_contest(
     """One row per draw, with the ``columns`` of its contest's fitted model. The roster holds ``unit_columns``."""
     schema = f"contest_id bigint, draw_id bigint, {kind.columns}"
     contests = rosters(units, *unit_columns)
-    blocks = checkpointed(pack_blocks(strips, number_units(units), ["unit_no"], F.max("n_units").alias("n_units")))
+    blocks = checkpointed(pack_blocks(strips, number_units(units), ["unit_no"], F.expr("max(n_units) AS n_units")))
     n_shards = f"ceil(count(*) * {BLOCK_SIZE} * coalesce(max(n_units), 1) / {shard_cells}) AS n_shards"
     large = blocks.groupBy("contest_id").agg(F.expr(n_shards)).where("n_shards > 1")
     if large.isEmpty():

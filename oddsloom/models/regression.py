@@ -40,7 +40,7 @@ def _sum_moments(examples: DataFrame, measure: Measure, width: int) -> dict[int,
             )
 
     terms = examples.mapInArrow(measure_batches, "model bigint, position bigint, term double")
-    sums = terms.groupBy("model", "position").agg(F.sum("term").alias("term")).collect()
+    sums = terms.groupBy("model", "position").agg(F.expr("sum(term) AS term")).collect()
     flat = {model: np.zeros(1 + width + width * width) for model in {row.model for row in sums}}
     for model, position, term in sums:
         flat[model][position] = term

@@ -61,7 +61,7 @@ class Clusters(DrawModel):
 def split_into_scenarios(strips: DataFrame, units: DataFrame, shard_cells: int = SHARD_CELLS) -> DataFrame:
     """Every draw with its ``scenario``, numbered by first draw, and its squared ``distance`` to that one's centre."""
     clustered = checkpointed(fit_per_contest(strips, units, Clusters, shard_cells=shard_cells))
-    firsts = clustered.groupBy("contest_id", "cluster").agg(F.min("draw_id").alias("first_draw"))
+    firsts = clustered.groupBy("contest_id", "cluster").agg(F.expr("min(draw_id) AS first_draw"))
     numbers = number_rows(firsts, ["contest_id"], ["first_draw"], "scenario")
     return clustered.join(numbers, ["contest_id", "cluster"]).select(
         "contest_id", "draw_id", "n_won", "scenario", "distance"

@@ -8,7 +8,6 @@ lies, and that moves all the others. Only this last step, on a table of units by
 from __future__ import annotations
 
 import math
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from oddsloom.operators.comovement import joint_wins
 from oddsloom.operators.conditioning import condition_on_calls, with_calls
 from oddsloom.operators.units import rosters
-from oddsloom.runtime import checkpointed, run_together, spread_by
+from oddsloom.runtime import checkpointed_together, spread_by
 
 # How far one pair's correlation is expected to lie from its contest's typical one.
 _PAIR_SPREAD = 0.15
@@ -101,7 +100,7 @@ def smooth_conditioning(strips: DataFrame, calls: DataFrame, units: DataFrame, m
     taken as open. Open units of a contest without draws get null.
     """
     signed = with_calls(units, calls).withColumn("sign", F.expr("coalesce(int(called_a) - int(called_b), 0)"))
-    strips, units = run_together(units.sparkSession, partial(checkpointed, strips), partial(checkpointed, signed))
+    strips, units = checkpointed_together(strips, signed)
     sound_calls = units.where("sign != 0").selectExpr(
         "contest_id", "if(sign > 0, 'a', 'b') AS side", "call_code AS unit_code"
     )

@@ -97,7 +97,7 @@ def file_changes(files: DataFrame, records: DataFrame) -> DataFrame:
 def _state_changes(feed: DataFrame) -> DataFrame:
     """The updates that move a code between ``open``, ``a`` and ``b``, with its ``old_state`` and ``new_state``."""
     updates = tidy_updates(feed).select("call_id", *_UNIT, "called_at", "outcome").distinct()
-    followed = scan_in_order(updates, _UNIT, by_id("call_id"), previous={"before": F.expr("coalesce(outcome, -1)")})
+    followed = scan_in_order(updates, _UNIT, by_id("call_id"), previous={"before": "coalesce(outcome, -1)"})
     state = "CASE {} WHEN 1 THEN 'a' WHEN 0 THEN 'b' ELSE 'open' END AS {}"
     states = state.format("before", "old_state"), state.format("outcome", "new_state")
     return followed.selectExpr("call_id", *_UNIT, "called_at", *states).where("old_state != new_state")
@@ -109,8 +109,8 @@ def revisions(feed: DataFrame) -> DataFrame:
         _state_changes(feed),
         _UNIT,
         by_id("call_id"),
-        previous={"changed_at": F.col("called_at")},
-        totals={"number": F.lit(1)},
+        previous={"changed_at": "called_at"},
+        totals={"number": "1"},
     )
     return changes.withColumn("seconds_stood", seconds_between("changed_at", "called_at")).selectExpr(
         "call_id",
@@ -128,7 +128,7 @@ def clinches(feed: DataFrame, units: DataFrame) -> DataFrame:
     """Every contest with the update that first gave a side a majority, and whether it kept that ever after."""
     changes = match_units(_state_changes(feed), number_units(units))
     gain = "weight * (int(new_state = '{0}') - int(old_state = '{0}'))"
-    gains = {f"held_{side}": F.expr(gain.format(side)) for side in "ab"}
+    gains = {f"held_{side}": gain.format(side) for side in "ab"}
     replay = scan_in_order(changes, ["contest_id"], by_id("call_id"), totals=gains).selectExpr(
         "*", "CASE WHEN 2 * held_a > total_weight THEN 'a' WHEN 2 * held_b > total_weight THEN 'b' END AS side"
     )

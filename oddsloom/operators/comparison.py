@@ -20,7 +20,7 @@ def forecast_cells(forecasts: DataFrame, tolerance: float = 0.0) -> DataFrame:
     The cell is in ``conflict`` if those differ by more than ``tolerance``. Its ``p_a`` is then null, since picking
     either value would hide a mistake.
     """
-    cells = forecasts.groupBy("source", *UNIT).agg(F.min("p_a").alias("p_low"), F.max("p_a").alias("p_high"))
+    cells = forecasts.groupBy("source", *UNIT).agg(F.expr("min(p_a) AS p_low"), F.expr("max(p_a) AS p_high"))
     agreed = F.expr("p_low <=> p_high") | (F.expr("p_high - p_low") <= tolerance)
     return cells.withColumns({"p_a": F.when(agreed, F.col("p_high")), "conflict": ~agreed})
 
@@ -45,7 +45,7 @@ def side_by_side(cells: DataFrame, units: DataFrame, columns: Mapping[str, str])
     stack = cells.select(*UNIT, "source", "p_a").unionByName(units.select(*MATRIX_HEAD), allowMissingColumns=True)
     source, p_a = F.col("source"), F.col("p_a")
     values = [F.max(F.when(source == label, p_a)).alias(name) for label, name in columns.items()]
-    return stack.groupBy(*UNIT).agg(F.max("weight").alias("weight"), *values)
+    return stack.groupBy(*UNIT).agg(F.expr("max(weight) AS weight"), *values)
 
 
 def compare(forecasts: DataFrame, units: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:

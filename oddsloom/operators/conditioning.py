@@ -96,7 +96,7 @@ def majority_chances(strips: DataFrame, calls: DataFrame, units: DataFrame) -> D
     """Every contest with A's chance of a majority and mean weight, over all draws and over the surviving ones."""
     draws = unpack_draws(pack_blocks(strips, with_calls(units, calls), ["weight"], _ruled_out()))
     histogram = draws.groupBy("contest_id", weight_won().alias("weight_a")).agg(
-        F.count("*").alias("before"), F.expr("count_if(getbit(ruled_out, lane) = 0) AS after")
+        F.expr("count(*) AS before"), F.expr("count_if(getbit(ruled_out, lane) = 0) AS after")
     )
     figures = [
         F.expr(figure)
@@ -124,11 +124,11 @@ def replay_calls(strips: DataFrame, standing: DataFrame, units: DataFrame) -> Da
     units = number_units(match_units(standing.where("outcome IS NOT NULL"), units, "right"))
     units = units.withColumn("step", F.when(F.isnotnull("call_id"), F.row_number().over(in_turn)))
     against = "CASE outcome WHEN 1 THEN not_a WHEN 0 THEN not_b ELSE 0 END AS against"
-    blocks = pack_blocks(strips, units, ["step", "weight", against], F.max("total_weight").alias("total_weight"))
+    blocks = pack_blocks(strips, units, ["step", "weight", against], F.expr("max(total_weight) AS total_weight"))
     exits = (
         unpack_draws(blocks)
         .groupBy("contest_id", F.expr("array_min(filter(strips, strip -> getbit(strip.against, lane) = 1).step) AS at"))
-        .agg(F.count("*").alias("draws"), F.count_if(2 * weight_won() > F.col("total_weight")).alias("majorities"))
+        .agg(F.expr("count(*) AS draws"), F.count_if(2 * weight_won() > F.col("total_weight")).alias("majorities"))
         .groupBy("contest_id")
         .agg(F.expr("collect_list(struct(at, draws, majorities)) AS exits"))
     )

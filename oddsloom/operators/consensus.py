@@ -43,7 +43,7 @@ def consensus(forecasts: DataFrame, units: DataFrame) -> DataFrame:
 
 def with_mean_forecast(units: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add to each unit the ``p_mean`` of its forecasts, null if it has none."""
-    return units.join(forecasts.groupBy(*_UNIT).agg(F.avg("p_a").alias("p_mean")), _UNIT, "left")
+    return units.join(forecasts.groupBy(*_UNIT).agg(F.expr("avg(p_a) AS p_mean")), _UNIT, "left")
 
 
 def outliers(forecasts: DataFrame, min_others: int = 3, min_gap: float = 0.25) -> DataFrame:
@@ -91,7 +91,7 @@ def tipping_ladder(forecasts: DataFrame, units: DataFrame) -> DataFrame:
 def by_unit(forecasts: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row per forecast unit: its ``weight``, ``n_sources`` and the ``chances`` of ``sources``, null if absent."""
     said = forecasts.groupBy(*_UNIT, "weight").agg(
-        F.count("*").alias("n_sources"), F.expr("map_from_entries(collect_list(struct(source, p_a))) AS said")
+        F.expr("count(*) AS n_sources"), F.expr("map_from_entries(collect_list(struct(source, p_a))) AS said")
     )
     chances = F.transform(F.lit(list(sources)).cast("array<string>"), lambda source: F.try_element_at("said", source))
     return said.withColumn("chances", chances).drop("said")
@@ -196,6 +196,6 @@ def break_even(forecasts: DataFrame) -> DataFrame:
     """Per contest and source, the factor on A's odds in every unit at which A expects half the covered weight."""
     entries = F.sort_array(F.collect_list(F.struct(short_of_certain("p_a").alias("chance"), "weight")))
     grouped = forecasts.groupBy("contest_id", "source").agg(
-        F.sum("weight").alias("covered_weight"), entries.alias("entries")
+        F.expr("sum(weight) AS covered_weight"), entries.alias("entries")
     )
     return grouped.withColumn("odds_factor", _dead_heat_factor("entries")).drop("entries")

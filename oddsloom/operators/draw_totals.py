@@ -16,7 +16,7 @@ def _draw_weights(strips: DataFrame, units: DataFrame) -> DataFrame:
 
 def weight_distribution(strips: DataFrame, units: DataFrame) -> DataFrame:
     """For each total weight that A wins in any draw, the share of draws with that total and with at least that."""
-    histogram = _draw_weights(strips, units).groupBy("contest_id", "weight_a").agg(F.count("*").alias("n_draws"))
+    histogram = _draw_weights(strips, units).groupBy("contest_id", "weight_a").agg(F.expr("count(*) AS n_draws"))
     contest = Window.partitionBy("contest_id")
     everything = F.sum("n_draws").over(contest)
     at_least = F.sum("n_draws").over(contest.orderBy(F.desc("weight_a")))
@@ -29,7 +29,7 @@ def weight_quantiles(strips: DataFrame, units: DataFrame, accuracy: int = 1000)
         _draw_weights(strips, units)
         .groupBy("contest_id")
         .agg(
-            F.count("*").alias("n_draws"), F.percentile_approx("weight_a", [0.05, 0.5, 0.95], accuracy).alias("points")
+            F.expr("count(*) AS n_draws"), F.percentile_approx("weight_a", [0.05, 0.5, 0.95], accuracy).alias("points")
         )
     )
     return sketched.selectExpr(
@@ -77,7 +77,7 @@ def frequent_maps(strips: DataFrame, units: DataFrame, count: int = 5) -> DataFr
     maps = (
         unpack_draws(blocks)
         .groupBy("contest_id", F.array_join(units_won()["unit_code"], ",").alias("codes_a"))
-        .agg(F.max(weight_won()).alias("weight_a"), F.count("*").alias("n_draws"))
+        .agg(F.max(weight_won()).alias("weight_a"), F.expr("count(*) AS n_draws"))
     )
     return (
         keep_top(maps, ["contest_id"], [F.desc("n_draws"), "codes_a"], count)
@@ -91,5 +91,5 @@ def distinct_maps(strips: DataFrame, units: DataFrame, precision: int = 14) -> D
     draws = unpack_draws(pack_blocks(strips, units, ["unit_code"]))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(units_won()["unit_code"]), precision))
     return draws.groupBy("contest_id").agg(
-        F.count("*").alias("n_draws"), F.least(estimate, F.count("*")).alias("n_maps")
+        F.expr("count(*) AS n_draws"), F.least(estimate, F.count("*")).alias("n_maps")
     )

@@ -131,7 +131,7 @@ def sample(cells: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
     The draws with the smallest hash are chosen, so the choice survives reruns, retries and any row order.
     """
-    draws = cells.groupBy("contest_id", "draw_id").agg(F.count("*").alias("n_cells"))
+    draws = cells.groupBy("contest_id", "draw_id").agg(F.expr("count(*) AS n_cells"))
     chosen = keep_top(draws, ["contest_id"], [F.xxhash64("contest_id", "draw_id", F.lit(seed)), "draw_id"], size)
     available = F.expr("count_if(n_cells > 0)")
     weights = draws.groupBy("contest_id").agg((available / F.least(available, F.lit(size))).alias("sample_weight"))

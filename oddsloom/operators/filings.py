@@ -36,7 +36,7 @@ def current_forecasts(filed: DataFrame, units: DataFrame) -> DataFrame:
     A value outside [0, 1] is no forecast. A unit typed more than once takes its largest value.
     """
     usable = current_filings(filed.select(*_FILING, "unit_code", "p_a")).where("p_a BETWEEN 0 AND 1")
-    forecasts = usable.groupBy(*FORECAST_KEY, "unit_code").agg(F.max("p_a").alias("p_a"))
+    forecasts = usable.groupBy(*FORECAST_KEY, "unit_code").agg(F.expr("max(p_a) AS p_a"))
     return forecasts.join(units.select("contest_id", "unit_code", "weight"), ["contest_id", "unit_code"])
 
 
@@ -102,15 +102,15 @@ def coverage(filed: DataFrame, units: DataFrame, hand_sources: DataFrame) -> Dat
 
 def validity_periods(filed: DataFrame) -> DataFrame:
     """The unbroken runs of filings during which a unit kept one value. The current value has no end."""
-    filings = filed.groupBy(*_FILING).agg(F.min("filed_at").alias("filed_at"))
+    filings = filed.groupBy(*_FILING).agg(F.expr("min(filed_at) AS filed_at"))
     usable = filed.where("unit_code IS NOT NULL AND p_a BETWEEN 0 AND 1")
-    values = usable.groupBy(*_FILING, "unit_code").agg(F.max("p_a").alias("value"))
+    values = usable.groupBy(*_FILING, "unit_code").agg(F.expr("max(p_a) AS value"))
     changes = version_changes(filings, values, FORECAST_KEY, "filing_id", "unit_code")
     ended = scan_in_order(
         changes,
         [*FORECAST_KEY, "unit_code"],
         by_id("filing_id", descending=True),
-        previous={"next_change": F.struct("filing_id", "filed_at")},
+        previous={"next_change": "struct(filing_id, filed_at)"},
     )
     return ended.where("new_value IS NOT NULL").selectExpr(
         *FORECAST_KEY,
@@ -131,7 +131,7 @@ def publishing_lines(filed: DataFrame) -> DataFrame:
     """
     names = current_filings(filed.select(*_FILING, "unit_name")).select(*FORECAST_KEY, "unit_name").distinct()
     lengths = names.groupBy(*FORECAST_KEY).count()
-    ends = scan_in_order(lengths, ["source"], by_id("contest_id", bits=16), totals={"last_line": F.col("count")})
+    ends = scan_in_order(lengths, ["source"], by_id("contest_id", bits=16), totals={"last_line": "count"})
     numbered = number_rows(names, FORECAST_KEY, publishing_order("unit_name"), "unit_no")
     return numbered.join(ends, FORECAST_KEY).selectExpr(
         "source", "last_line - count + unit_no AS line_no", "contest_id", "unit_no", "unit_name"
@@ -162,7 +162,7 @@ def newer_forecasts(dropped: DataFrame, store: DataFrame) -> DataFrame:
         "*", "'dropped' AS origin", "landed_at AS version_at", "struct(landed_at, file_id) AS arrival"
     )
     held = store.groupBy(*FORECAST_KEY).agg(
-        F.max("version_at").alias("held_at"), F.max("file_id").alias("held_file_id")
+        F.expr("max(version_at) AS held_at"), F.expr("max(file_id) AS held_file_id")
     )
     return (
         keep_newest_in_one_pass(incoming, FORECAST_KEY, "arrival")

@@ -16,10 +16,10 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     moment = F.struct("taken_at", "snapshot_id", "market_no", "contract_no")
     return priced.groupBy("contest_id", "title", "contract_name", utc_day("taken_at").alias("quote_date")).agg(
         F.min_by("last_trade_price", moment).alias("open_price"),
-        F.max("last_trade_price").alias("high_price"),
-        F.min("last_trade_price").alias("low_price"),
+        F.expr("max(last_trade_price) AS high_price"),
+        F.expr("min(last_trade_price) AS low_price"),
         F.max_by("last_trade_price", moment).alias("close_price"),
-        F.count("*").alias("n_quotes"),
+        F.expr("count(*) AS n_quotes"),
     )
 
 
@@ -31,7 +31,7 @@ def overround_quantiles(markets: DataFrame, accuracy: int = 1000) -> DataFrame:
     total = denoised(F.expr("aggregate(contracts, 0D, (total, contract) -> total + contract.last_trade_price)"))
     totals = with_costly_column(markets, "total", total).where("total > 0 AND total < double('inf')")
     days = totals.groupBy(utc_day("taken_at").alias("quote_date")).agg(
-        F.count("*").alias("n_markets"), F.percentile_approx("total", [0.05, 0.5, 0.95], accuracy).alias("points")
+        F.expr("count(*) AS n_markets"), F.percentile_approx("total", [0.05, 0.5, 0.95], accuracy).alias("points")
     )
     return days.selectExpr(
         "quote_date", "n_markets", "points[0] AS total_p05", "points[1] AS total_p50", "points[2] AS total_p95"

@@ -28,7 +28,7 @@ def readings(usable: DataFrame) -> DataFrame:
 
 
 def _with_previous(series: DataFrame, column: str, name: str) -> DataFrame:
-    return scan_in_order(series, _UNIT, by_time("forecast_at", micros=_CHUNK_MICROS), previous={name: F.col(column)})
+    return scan_in_order(series, _UNIT, by_time("forecast_at", micros=_CHUNK_MICROS), previous={name: column})
 
 
 def freshness(series: DataFrame, units: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def freshness(series: DataFrame, units: DataFrame) -> DataFrame:
         _with_previous(series.drop("p_a"), "forecast_at", "previous_at")
         .groupBy(*_UNIT)
         .agg(
-            F.count("*").alias("n_readings"),
-            F.max("forecast_at").alias("last_at"),
+            F.expr("count(*) AS n_readings"),
+            F.expr("max(forecast_at) AS last_at"),
             F.max(seconds_between("previous_at", "forecast_at")).alias("longest_gap_seconds"),
         )
     )
@@ -93,16 +93,19 @@ def largest_moves(series: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def beside_market(market: DataFrame, series: DataFrame, units: DataFrame) -> DataFrame:
-    """Each market snapshot's chance per unit, beside the newest reading that existed when it was taken."""
-    quoted = (
+def quoted_units(market: DataFrame, units: DataFrame) -> DataFrame:
+    """Each market snapshot's ``p_market`` per known unit: the largest, if the unit is quoted under several titles."""
+    return (
         market.where("p_a IS NOT NULL")
         .groupBy("snapshot_id", "contest_id", "unit_name", "taken_at")
-        .agg(F.max("p_a").alias("p_market"))
+        .agg(F.expr("max(p_a) AS p_market"))
         .join(units, ["contest_id", "unit_name"])
         .select("snapshot_id", *_UNIT, "taken_at", "p_market")
     )
+
+
+def beside_market(quoted: DataFrame, series: DataFrame) -> DataFrame:
+    """Each quoted unit beside the newest reading that existed when its snapshot was taken."""
     model = series.selectExpr(*_UNIT, "p_a AS p_model", "forecast_at AS model_at")
-    return join_as_of(quoted, model, _UNIT, "taken_at", "model_at").withColumn(
-        "age_seconds", seconds_between("model_at", "taken_at")
-    )
+    matched = join_as_of(quoted, model, _UNIT, "taken_at", "model_at")
+    return matched.withColumn("age_seconds", seconds_between("model_at", "taken_at"))

@@ -21,7 +21,7 @@ def scores(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
         forecasts.join(outcomes.select(*_UNIT, "outcome"), _UNIT)
         .groupBy("source")
         .agg(
-            F.count("*").alias("n_units"),
+            F.expr("count(*) AS n_units"),
             F.expr(f"avg({_SQUARED_ERROR}) AS brier"),
             F.expr(f"sum(weight * {_SQUARED_ERROR}) / sum(weight) AS weighted_brier"),
             F.avg(-F.log(given_to_winner)).alias("log_loss"),
@@ -37,10 +37,10 @@ def calibration(forecasts: DataFrame, outcomes: DataFrame, bins: int = 10) -> Da
         forecasts.join(outcomes.select(*_UNIT, "outcome"), _UNIT)
         .groupBy("source", band.alias("bin"))
         .agg(
-            F.count("*").alias("n_units"),
-            F.avg("p_a").alias("mean_p"),
-            F.sum("outcome").alias("n_won"),
-            F.avg("outcome").alias("won_share"),
+            F.expr("count(*) AS n_units"),
+            F.expr("avg(p_a) AS mean_p"),
+            F.expr("sum(outcome) AS n_won"),
+            F.expr("avg(outcome) AS won_share"),
         )
     )
 
@@ -53,14 +53,14 @@ def accuracy_by_lead(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
         .where("forecast_at <= called_at")
         .groupBy(days_ahead.alias("days_ahead"), *_UNIT)
         .agg(
-            F.count("*").alias("n"),
+            F.expr("count(*) AS n"),
             F.expr(f"sum({_SQUARED_ERROR}) AS error"),
             F.expr(f"count_if({_WINNER_FAVOURED}) AS hits"),
         )
     )
     return per_unit.groupBy("days_ahead").agg(
-        F.sum("n").alias("n_readings"),
-        F.count("*").alias("n_units"),
+        F.expr("sum(n) AS n_readings"),
+        F.expr("count(*) AS n_units"),
         F.expr("sum(error) / sum(n) AS brier"),
         F.expr("sum(hits) / sum(n) AS hit_rate"),
     )

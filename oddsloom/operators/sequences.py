@@ -2,7 +2,7 @@
 
 A plain window puts all rows of a key into one task. Here a key's sequence is cut into chunks of neighbouring ids or
 times. Every chunk is summed up in one row, those few rows are scanned per key, and each chunk is then scanned by
-itself, starting from what the chunks before it carry in.
+itself, starting from what the chunks before it carry in. The rows are read twice, so checkpoint costly ones first.
 """
 
 from __future__ import annotations
@@ -10,71 +10,67 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsloom.functions.columns import ColumnOrName, as_column
-from oddsloom.functions.times import MICROS_PER_HOUR, period_number
+from oddsloom.functions.times import MICROS_PER_HOUR
 
 # A chunk spans 2**22 neighbouring ids, about four million.
 ID_CHUNK_BITS = 22
 
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
 
 class Order(NamedTuple):
-    """Ascending sort keys that are unique within a sequence, and a chunk number that never falls along them."""
+    """SQL for ascending sort keys that are unique within a sequence, and for a chunk number that never falls."""
 
-    keys: Sequence[ColumnOrName]
-    chunk: Column
+    keys: Sequence[str]
+    chunk: str
 
 
-def by_id(name: str, *tie_breaks: ColumnOrName, descending: bool = False, bits: int = ID_CHUNK_BITS) -> Order:
+def by_id(name: str, descending: bool = False, bits: int = ID_CHUNK_BITS) -> Order:
     """Order by an integer column, in chunks of ``2**bits`` neighbouring values."""
-    position = F.bitwise_not(name) if descending else F.col(name)
-    return Order([position, *tie_breaks], F.shiftright(position, bits))
+    position = f"~{name}" if descending else name
+    return Order([position], f"shiftright({position}, {bits})")
 
 
-def by_time(name: str, *tie_breaks: ColumnOrName, micros: int = MICROS_PER_HOUR) -> Order:
+def by_time(name: str, *tie_breaks: str, micros: int = MICROS_PER_HOUR) -> Order:
     """Order by a timestamp column, in chunks of this length."""
-    return Order([name, *tie_breaks], period_number(name, micros))
+    return Order([name, *tie_breaks], f"unix_micros({name}) div {micros}")
 
 
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    previous: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
+    previous: Mapping[str, str] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add columns that depend on the earlier rows of the same key.
+    """Add columns that depend on the earlier rows of the same key. Each is given as a name and an SQL expression.
 
-    Each entry of ``previous`` adds its last non-null value in any earlier row; wrap it in a struct to see nulls too.
-    Each entry of ``totals`` adds its sum over the earlier rows and this one.
+    An entry of ``previous`` adds its last non-null value in any earlier row; wrap it in a struct to see nulls too.
+    An entry of ``totals`` adds its sum over the earlier rows and this one.
     """
     previous, totals = previous or {}, totals or {}
-    rows = rows.withColumns({"_chunk": order.chunk, "_carried": F.lit(False), **previous, **totals})
-    position = F.struct(*order.keys) if len(order.keys) > 1 else as_column(order.keys[0])
-    chunks = rows.groupBy(*keys, "_chunk").agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in previous),
-        *(F.sum(name).alias(name) for name in totals),
-    )
+    key, sort_keys = ", ".join(keys), ", ".join(order.keys)
+
+    def scan(table: DataFrame, window: str, total_frame: str) -> DataFrame:
+        lasts = {name: F.expr(f"last({name}, true) OVER ({window} {_BEFORE})") for name in previous}
+        sums = {name: F.expr(f"sum({name}) OVER ({window} {total_frame})") for name in totals}
+        return table.withColumns(lasts | sums)
 
-    chunks_before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = chunks.withColumns(
-        {
-            "_carried": F.lit(True),
-            **{name: F.last(name, ignorenulls=True).over(chunks_before) for name in previous},
-            **{name: F.sum(name).over(chunks_before) for name in totals},
-        }
-    ).where(" OR ".join(f"{name} IS NOT NULL" for name in (*previous, *totals)))
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(F.desc("_carried"), *order.keys)
-    before, through = (in_chunk.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    scanned = rows.unionByName(carried_in, allowMissingColumns=True).withColumns(
-        {
-            **{name: F.last(name, ignorenulls=True).over(before) for name in previous},
-            **{name: F.sum(name).over(through) for name in totals},
-        }
+    added = {"_chunk": order.chunk, "_carried": "false", **previous, **totals}
+    rows = rows.withColumns({name: F.expr(value) for name, value in added.items()})
+    chunks = rows.groupBy(*keys, "_chunk").agg(
+        F.expr("true AS _carried"),
+        *(F.expr(f"max_by({name}, ({sort_keys})) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in previous),
+        *(F.expr(f"sum({name}) AS {name}") for name in totals),
     )
+    carried_in = scan(chunks, f"PARTITION BY {key} ORDER BY _chunk", _BEFORE)
+    carried_in = carried_in.where(" OR ".join(f"{name} IS NOT NULL" for name in (*previous, *totals)))
+    started = rows.unionByName(carried_in, allowMissingColumns=True)
+    scanned = scan(started, f"PARTITION BY {key}, _chunk ORDER BY _carried DESC, {sort_keys}", _THROUGH)
     return scanned.where("NOT _carried").drop("_chunk", "_carried")
 
 
@@ -86,12 +82,12 @@ def join_as_of(
     Probes and events are merged into one timeline, so no probe is ever compared with all the events of its key.
     A key must have at most one event per instant.
     """
-    payload = F.struct(*(name for name in events.columns if name not in keys))
-    timeline = probes.withColumn("_at", F.col(probe_time)).unionByName(
-        events.select(*keys, F.col(event_time).alias("_at"), payload.alias("_event")), allowMissingColumns=True
+    payload = ", ".join(name for name in events.columns if name not in keys)
+    timeline = probes.selectExpr("*", f"{probe_time} AS _at", "true AS _is_probe").unionByName(
+        events.selectExpr(*keys, f"{event_time} AS _at", "false AS _is_probe", f"struct({payload}) AS _event"),
+        allowMissingColumns=True,
     )
-    timeline = timeline.withColumn("_is_probe", F.isnull("_event"))
-    matched = scan_in_order(timeline, keys, by_time("_at", "_is_probe"), previous={"_event": F.col("_event")})
+    matched = scan_in_order(timeline, keys, by_time("_at", "_is_probe"), previous={"_event": "_event"})
     return matched.where("_is_probe").select(*probes.columns, "_event.*")
 
 
@@ -101,19 +97,20 @@ def version_changes(versions: DataFrame, values: DataFrame, keys: Sequence[str],
     ``versions`` has one row per key and ``version`` id, with any further columns such as a time. ``values`` has at
     most one ``value`` per key, version and ``item``. The result has the columns of ``versions``, the item, and its
     ``old_value`` and ``new_value`` wherever they differ from one version to the next. An absent item is null.
+
+    Each value is entered twice: as new in its own version, and as old in the next one.
     """
-    stamp = F.struct(*(name for name in versions.columns if name not in keys))
+    stamp = f"struct({', '.join(name for name in versions.columns if name not in keys)})"
     succession = scan_in_order(versions, keys, by_id(version, descending=True), previous={"_next": stamp})
-    sightings = values.join(succession, [*keys, version]).select(
-        *keys, item, "value", F.posexplode(F.array(stamp, "_next")).alias("_age", "_stamp")
-    )
-    paired = (
-        sightings.where("_stamp IS NOT NULL")
-        .select(*keys, item, "value", "_age", "_stamp.*")
+    return (
+        values.join(succession, [*keys, version])
+        .selectExpr(*keys, item, "value", f"posexplode(array({stamp}, _next)) AS (_age, _stamp)")
+        .where("_stamp IS NOT NULL")
+        .select("*", "_stamp.*")
         .groupBy(*versions.columns, item)
         .agg(
             F.expr("max(value) FILTER (WHERE _age = 1) AS old_value"),
             F.expr("max(value) FILTER (WHERE _age = 0) AS new_value"),
         )
+        .where("old_value IS DISTINCT FROM new_value")
     )
-    return paired.where("old_value IS DISTINCT FROM new_value")

@@ -69,7 +69,7 @@ def inherit_from_parent(rows: DataFrame, units: DataFrame) -> DataFrame:
 
 def contest_totals(units: DataFrame) -> DataFrame:
     """Each contest's ``n_units`` and ``total_weight``. Districts count by themselves, beside their parent."""
-    return units.groupBy("contest_id").agg(F.count("*").alias("n_units"), F.sum("weight").alias("total_weight"))
+    return units.groupBy("contest_id").agg(F.expr("count(*) AS n_units"), F.expr("sum(weight) AS total_weight"))
 
 
 def number_units(units: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def master_list(units: DataFrame, added: DataFrame, unlisted_codes: Sequence[str
     """
     ordinary = F.isnull("parent_code") & ~F.col("unit_code").isin(list(unlisted_codes))
     found = units.groupBy("unit_name", "unit_code").agg(
-        F.count("*").alias("n_contests"), F.bool_or(ordinary).alias("ordinary")
+        F.expr("count(*) AS n_contests"), F.bool_or(ordinary).alias("ordinary")
     )
     listed = found.where("ordinary").selectExpr("unit_name", "unit_code", "'listed' AS origin", "n_contests")
     extra = added.join(found, ["unit_name", "unit_code"], "left").selectExpr(
@@ -129,7 +129,7 @@ def suggest_names(names: DataFrame, units: DataFrame, max_distance: int = 2) ->
     counted = (
         names.where("unit_name IS NOT NULL")
         .groupBy("feed", "contest_id", "unit_name")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.expr("count(*) AS n_rows"))
     )
     unknown = counted.join(units, ["contest_id", "unit_name"], "left_anti").withColumn("plain", comparable("unit_name"))
     known = rosters(units.withColumn("plain", comparable("unit_name")), "unit_name", "plain")

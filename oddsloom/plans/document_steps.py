@@ -70,7 +70,7 @@ def nested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = (
         _nested_records(spark, data_dir)
         .groupBy(F.expr(_FILE), F.expr("record.date AS written"))
-        .agg(F.count("*").alias("n_records"))
+        .agg(F.expr("count(*) AS n_records"))
     )
     return dates.withColumn("forecast_date", parse_date("written"))
 

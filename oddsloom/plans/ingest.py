@@ -9,7 +9,7 @@ from oddsloom.functions import markup
 from oddsloom.operators.reshape import zip_by_position
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import ARCHIVE, CODED, LINKED, NESTED, WORKBOOK
-from oddsloom.runtime import cached, output_folder, run_together
+from oddsloom.runtime import cached, checkpointed, output_folder, run_together
 from oddsloom.schemas import FORECAST_FILE, RESULTS_FILE
 from oddsloom.sources import csv_text, json_text, markets, web, workbooks
 from oddsloom.sources.store import StoredTable, write_report
@@ -101,10 +101,11 @@ def races_beside_chances(spark: SparkSession, data_dir: str, out_dir: str | None
 
     A race listed twice would shift every later chance onto the wrong race, so such a response is refused and reported.
     """
-    records = NESTED.adapter.newest_records(NESTED.decoded(spark, data_dir)).withColumnRenamed("edition_id", "file_id")
+    newest = NESTED.adapter.newest_records(NESTED.decoded(spark, data_dir))
+    records = checkpointed(newest.withColumnRenamed("edition_id", "file_id"))
     response = ["contest_id", "file_id"]
     races = records.groupBy(*response, "race_id", "race_name", "full_state", "state_code").agg(
-        F.min("record_no").alias("record_no")
+        F.expr("min(record_no) AS record_no")
     )
     pairs, refused = zip_by_position(races, records.select(*response, "record_no", "p_b", "p_a"), response, "record_no")
     write_report(

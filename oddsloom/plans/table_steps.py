@@ -24,7 +24,7 @@ def history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stamp_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table(HISTORY.table).groupBy("contest_id", "stamp").agg(F.count("*").alias("n_rows"))
+    return Inputs(spark, data_dir).table(HISTORY.table).groupBy("contest_id", "stamp").agg(F.expr("count(*) AS n_rows"))
 
 
 def history_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def newest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's names beside the units: an unknown name has no code, and a unit never named has no count."""
     inputs = Inputs(spark, data_dir)
-    names = inputs.table(HISTORY.table).groupBy("contest_id", "unit_name").agg(F.count("*").alias("n_rows"))
+    names = inputs.table(HISTORY.table).groupBy("contest_id", "unit_name").agg(F.expr("count(*) AS n_rows"))
     return names.join(inputs.units.select("contest_id", "unit_name", "unit_code"), ["contest_id", "unit_name"], "full")
 
 
@@ -65,7 +65,7 @@ def log_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_line_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's position among those of its contest, from 1 in file order."""
     lines = Inputs(spark, data_dir).table(LOG.table).select("contest_id", "line_id")
-    return scan_in_order(lines, ["contest_id"], by_id("line_id", bits=18), totals={"row_no": F.lit(1)})
+    return scan_in_order(lines, ["contest_id"], by_id("line_id", bits=18), totals={"row_no": "1"})
 
 
 def log_candidate_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def draw_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir)
         .table("draw_cells")
         .groupBy("contest_id", "unit_name", "winner")
-        .agg(F.count("*").alias("n_cells"))
+        .agg(F.expr("count(*) AS n_cells"))
     )
 
 
@@ -148,7 +148,7 @@ def winner_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir)
         .table("draw_cells")
         .groupBy("contest_id", "winner")
-        .agg(F.count("*").alias("n_cells"))
+        .agg(F.expr("count(*) AS n_cells"))
     )
     return spellings.withColumn("counted_as", F.lower("winner"))
 
@@ -163,7 +163,7 @@ def pooled_hand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the newest filings per name as typed, matched to the units as one more source in the common form."""
     inputs = Inputs(spark, data_dir)
     sound = filings.current_filings(inputs.filed).where("p_a BETWEEN 0 AND 1 AND p_b BETWEEN 0 AND 1")
-    pooled = sound.groupBy("contest_id", "unit_name").agg(F.avg("p_b").alias("p_b"), F.avg("p_a").alias("p_a"))
+    pooled = sound.groupBy("contest_id", "unit_name").agg(F.expr("avg(p_b) AS p_b"), F.expr("avg(p_a) AS p_a"))
     return tag_source(conform(pooled, inputs.units, "unit_name"), "Pooled")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsloom.operators import prices, readings, scoring
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import MARKET
+from oddsloom.runtime import checkpointed_together
 from oddsloom.sources.markets import explode_markets
 
 
@@ -39,7 +40,8 @@ def market_vs_model_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each market chance beside the model's newest reading of that unit at the same moment."""
     inputs = Inputs(spark, data_dir)
     market = MARKET.adapter.chances(MARKET.decoded(spark, data_dir), inputs.units)
-    return readings.beside_market(market, inputs.readings, inputs.units)
+    quoted, series = checkpointed_together(readings.quoted_units(market, inputs.units), inputs.readings)
+    return readings.beside_market(quoted, series)
 
 
 def approx_overround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -83,6 +84,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def checkpointed_together(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent tables side by side."""
+    return run_together(tables[0].sparkSession, *(partial(checkpointed, rows) for rows in tables))
+
+
 def fits_broadcast(measured_bytes: int) -> bool:
     """Whether a join side of this measured size may be broadcast. A larger one must be shuffled."""
     return measured_bytes <= BROADCAST_BYTES

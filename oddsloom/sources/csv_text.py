@@ -134,6 +134,6 @@ def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     fitting = [F.when(F.count_if(test) == F.count("text"), name) for name, test in tests.items()]
     return cells.groupBy(*keys, "column_no", F.expr("nullif(name, '')").alias("header")).agg(
         F.coalesce(*fitting, F.lit("string")).alias("column_type"),
-        F.count("text").alias("n_values"),
+        F.expr("count(text) AS n_values"),
         (F.count_if("is_record") - F.count("text")).alias("n_missing"),
     )

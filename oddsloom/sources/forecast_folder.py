@@ -37,10 +37,8 @@ _GUARD = r"if({0} = 'NA' OR contains({0}, chr(0)) OR startswith({0}, '\\'), '\\'
 _UNGUARD = r"if(startswith({0}, '\\'), url_decode(substring({0}, 2)), {0}) AS {0}"
 
 
-def _in_common_form(rows: DataFrame, text_rule: str, *extras: str) -> DataFrame:
-    return rows.selectExpr(
-        *(text_rule.format(name) if name in _TEXT_COLUMNS else name for name in FORECAST_COLUMNS), *extras
-    )
+def _map_texts(rows: DataFrame, rule: str) -> DataFrame:
+    return rows.selectExpr(*(rule.format(name) if name in _TEXT_COLUMNS else name for name in rows.columns))
 
 
 class ForecastFolder:
@@ -65,7 +63,8 @@ class ForecastFolder:
         keyed = forecasts.withColumn("folded_name", F.lower("unit_name"))
         order = ["edition_id", "contest_id", "source", F.asc_nulls_last("folded_name"), "unit_name", "unit_code"]
         ordered = keyed.sortWithinPartitions(*order) if gathered else keyed.orderBy("contest_id", *order)
-        return _in_common_form(self.feed_table(feed).replace(_in_common_form(ordered, _GUARD)), _UNGUARD)
+        stored = self.feed_table(feed).replace(_map_texts(ordered.selectExpr(*FORECAST_COLUMNS), _GUARD))
+        return _map_texts(stored, _UNGUARD)
 
     def read(self) -> DataFrame:
         """Every forecast in the folder, with the name of its ``feed``."""
@@ -73,7 +72,7 @@ class ForecastFolder:
         loose = [name for name in names if name.endswith(".csv")]
         folders = [folder for name in names if name not in loose for folder in self.feed_table(name).current_folders()]
         written = self.spark.read.load(folders, "csv", FORECAST, **CSV_OPTIONS)
-        stack = _in_common_form(written, _UNGUARD, "split_part(_metadata.file_path, '/', -3) AS feed")
+        stack = _map_texts(written.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS feed"), _UNGUARD)
         return stack.unionByName(self._read_loose_files()) if loose else stack
 
     def _read_loose_files(self) -> DataFrame:
@@ -101,4 +100,10 @@ def add_templates(templates: DataFrame, folder: str) -> None:
         templates = templates.join(present, present.columns, "left_anti").select(templates.columns)
     dealt = templates.repartition("file_name", F.expr(f"contest_id div {_CONTESTS_PER_TEMPLATE}"))
     ordered = dealt.sortWithinPartitions("file_name", "contest_id", *publishing_order("unit_name"))
-    ordered.write.partitionBy("file_name").options(**CSV_OPTIONS).csv(folder, mode="append")
+    _map_texts(ordered, _GUARD).write.partitionBy("file_name").options(**CSV_OPTIONS).csv(folder, mode="append")
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The templates in a folder with their ``file_name``, as long as their layout has not been edited."""
+    schema = "source string, contest_id bigint, unit_name string, unit_code string, p_b double, p_a double"
+    return _map_texts(spark.read.load(folder, "csv", schema, **CSV_OPTIONS), _UNGUARD)

@@ -38,7 +38,7 @@ def attach_targets(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     wanted = [name for name in fetches.columns if name not in ("crawl_id", "url", "fetch_id")]
     last = fetches.groupBy("crawl_id", F.col("url").alias("target_url")).agg(
-        F.max("fetch_id").alias("target_fetch_id"), *(F.max_by(name, "fetch_id").alias(name) for name in wanted)
+        F.expr("max(fetch_id) AS target_fetch_id"), *(F.max_by(name, "fetch_id").alias(name) for name in wanted)
     )
     return links.join(last, ["crawl_id", "target_url"], "left")
 
@@ -47,7 +47,7 @@ def follow_links(entry_pages: DataFrame, all_pages: DataFrame) -> DataFrame:
     """One row per entry page and distinct link target, with the id and length of the document fetched for it."""
     links = explode_links(entry_pages.select("fetch_id", "crawl_id", "url", "body")).where("href IS NOT NULL")
     targets = links.groupBy("fetch_id", "crawl_id", urls.resolve("url", "href").alias("target_url")).agg(
-        F.count("*").alias("n_links")
+        F.expr("count(*) AS n_links")
     )
     fetches = all_pages.where("body IS NOT NULL").selectExpr(
         "crawl_id", "url", "fetch_id", "length(body) AS target_chars"

@@ -65,11 +65,11 @@ def track_newest_edition(
 
     def harmonise(batch: DataFrame, _: int) -> None:
         with cached(adapter.decode(batch)) as decoded:
-            offered = adapter.editions(decoded).groupBy("contest_id").agg(F.max("edition_id").alias("edition_id"))
+            offered = adapter.editions(decoded).groupBy("contest_id").agg(F.expr("max(edition_id) AS edition_id"))
             held = (
                 touched_contests(offered)(store.read())
                 .groupBy("contest_id")
-                .agg(F.max("edition_id").alias("held_id"))
+                .agg(F.expr("max(edition_id) AS held_id"))
             )
             newer = offered.join(held, "contest_id", "left").where("held_id IS NULL OR held_id < edition_id")
             forecasts = adapter.forecasts(decoded.join(newer, ["contest_id", "edition_id"], "left_semi"), units)

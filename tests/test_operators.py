@@ -4,7 +4,6 @@ import random
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from oddsloom import runtime
 from oddsloom.operators import comparison, reshape
@@ -40,8 +39,8 @@ def test_a_chunked_scan_equals_one_pass_whatever_the_chunk_size(spark, bits, des
         literal_table(spark, rows, "key string, at bigint, value int"),
         ["key"],
         by_id("at", descending=descending, bits=bits),
-        previous={"before": F.col("value")},
-        totals={"total": F.col("at")},
+        previous={"before": "value"},
+        totals={"total": "at"},
     )
     assert_same_rows(scanned, expected)
 

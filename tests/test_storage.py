@@ -13,7 +13,7 @@ from oddsloom.plans import collect, compare, hand_entry, ingest, night
 from oddsloom.plans.inputs_sql import STANDING_CALLS
 from oddsloom.plans.publishers import COLLECTED
 from oddsloom.schemas import FORECAST
-from oddsloom.sources.forecast_folder import CSV_OPTIONS, ForecastFolder
+from oddsloom.sources.forecast_folder import ForecastFolder, read_templates
 from oddsloom.sources.store import KeyedTable, StoredTable, report_table
 from oddsloom.sources.tables import literal_table, read_table
 from tests.odd_tables import ODD_TEXTS, UNITS
@@ -191,17 +191,14 @@ def test_the_published_matrix_has_a_column_for_every_source(spark, odd_dir, tmp_
 
 
 def test_templates_read_back_and_never_overwrite(spark, odd_dir, tmp_path):
-    def written():
-        return spark.read.options(**CSV_OPTIONS).csv(f"{tmp_path}/templates", blank.schema).select(blank.columns)
-
     filled = tmp_path / "templates" / "file_name=1 & co.csv" / "mine.csv"
     filled.parent.mkdir(parents=True)
     filled.write_text("source,contest_id,unit_name,unit_code,p_b,p_a\nKestrelOdds,4,Alone,AA,0.25,0.75\n")
     blank = hand_entry.blank_template(spark, odd_dir, str(tmp_path))
     hand_entry.blank_template(spark, odd_dir, str(tmp_path))
-    labels = ["source", "contest_id", "unit_name"]
-    assert_same_rows(written().select(labels), blank.select(labels))
-    assert rows_of(written().where("p_a IS NOT NULL")) == [("KestrelOdds", 4, "Alone", "AA", 0.25, 0.75)]
+    untouched = rows_of(blank.where("source != 'KestrelOdds' OR contest_id != 4"))
+    written = read_templates(spark, f"{tmp_path}/templates").drop("file_name")
+    assert_same_rows(written, [*untouched, ("KestrelOdds", 4, "Alone", "AA", 0.25, 0.75)])
 
 
 def test_every_filed_row_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
