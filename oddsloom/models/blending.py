@@ -52,6 +52,10 @@ def recalibrate(forecasts: DataFrame, coefficients: DataFrame) -> DataFrame:
     return known.select("contest_id", "source", "unit_code", "p_a", corrected.alias("p_calibrated"), "n_train")
 
 
+def _fold(folds: int) -> str:
+    return f"int(pmod(contest_id, {folds})) AS fold"
+
+
 def fit_stack(forecasts: DataFrame, outcomes: DataFrame, folds: int = 5) -> DataFrame:
     """For each ``fold`` of contests, the ``coefficient`` of every source's log-odds, learnt from the other folds.
 
@@ -64,7 +68,7 @@ def fit_stack(forecasts: DataFrame, outcomes: DataFrame, folds: int = 5) -> Data
     training = checkpointed(
         outcomes.select(*_UNIT, "outcome")
         .join(scores, _UNIT, "left")
-        .selectExpr(f"int(pmod(contest_id, {folds})) AS fold", f"{features} AS features", "outcome AS label")
+        .selectExpr(_fold(folds), f"{features} AS features", "outcome AS label")
     )
     examples = training.selectExpr(
         f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model", "features", "1 AS trials", "label"
@@ -81,14 +85,12 @@ def fit_stack(forecasts: DataFrame, outcomes: DataFrame, folds: int = 5) -> Data
 
 def stack(forecasts: DataFrame, units: DataFrame, coefficients: DataFrame, folds: int = 5) -> DataFrame:
     """Every unit with the blended ``p_a`` of its own fold's model, which has not seen its contest's results."""
-    fold = f"int(pmod(contest_id, {folds})) AS fold"
-    terms = forecasts.select(*_UNIT, "source", log_odds("p_a").alias("feature")).unionByName(
-        units.selectExpr(*_UNIT, "1D AS feature"), allowMissingColumns=True
-    )
-    keyed = [rows.withColumn("term", F.array("source")) for rows in (terms.selectExpr("*", fold), coefficients)]
+    opinions = forecasts.select(*_UNIT, "source", log_odds("p_a").alias("feature"))
+    intercepts = units.selectExpr(*_UNIT, "string(NULL) AS source", "1D AS feature")
+    terms = opinions.unionByName(intercepts).selectExpr("*", _fold(folds))
+    fitted = coefficients.selectExpr("fold AS for_fold", "source AS for_source", "coefficient")
     return (
-        keyed[0]
-        .join(keyed[1].drop("source"), ["fold", "term"], "left")
+        terms.join(fitted, F.expr("fold = for_fold AND source <=> for_source"), "left")
         .groupBy(*_UNIT, "fold")
         .agg(F.expr("count(source) AS n_sources"), from_log_odds(F.expr("sum(feature * coefficient)")).alias("p_a"))
     )
