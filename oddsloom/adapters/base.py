@@ -14,6 +14,7 @@ class Adapter(ABC):
     """Reduces one publisher's input to ``p_b`` and ``p_a`` per unit: ``decode``, then ``chances``, then match."""
 
     match_on: ClassVar[str] = "unit_name"
+    repeats_labels: ClassVar[bool] = False
 
     def decode(self, landed: DataFrame) -> DataFrame:
         """Read the publisher's format. What cannot be read stays, marked with a ``problem``."""
@@ -35,7 +36,7 @@ class Adapter(ABC):
         """The chances matched to the units, with neither side losing a row."""
         chances, editions = self.chances(decoded, units), self.editions(decoded)
         if editions is None:
-            return conform(chances, units, self.match_on)
+            return conform(chances, units, self.match_on, self.repeats_labels)
         return conform_editions(chances, units, self.match_on, editions)
 
 

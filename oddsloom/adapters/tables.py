@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from oddsloom.functions.columns import with_costly_column
 from oddsloom.functions.numbers import from_percent
 from oddsloom.functions.text import Rules, classify, matches, rewrite
 from oddsloom.functions.times import parse_stamp
-from oddsloom.operators.ranking import keep_newest_in_one_pass
+from oddsloom.operators.ranking import keep_newest_salted
 from oddsloom.schemas import Sides
 from oddsloom.sources import markets
 
@@ -22,6 +23,7 @@ from oddsloom.sources import markets
 class ModelHistory(Adapter):
     """Time-stamped model runs, of which each unit's newest count. ``columns`` hold the two chances."""
 
+    repeats_labels: ClassVar[bool] = True
     columns: Sides
 
     def runs(self, history: DataFrame) -> DataFrame:
@@ -37,9 +39,7 @@ class ModelHistory(Adapter):
         return decoded.where("forecast_at IS NULL").drop("forecast_at").withColumn("problem", F.lit("unreadable stamp"))
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        return keep_newest_in_one_pass(
-            decoded.where("forecast_at IS NOT NULL"), ["contest_id", "unit_name"], "forecast_at"
-        )
+        return keep_newest_salted(decoded.where("forecast_at IS NOT NULL"), ["contest_id", "unit_name"], "forecast_at")
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import ColumnOrName
+from oddsloom.runtime import checkpointed
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -22,15 +23,29 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def keep_newest_in_one_pass(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """As ``keep_newest``, for rows that are costly to read twice. Null is a key like any other.
+    """As ``keep_newest``, where few rows can tie, such as those of one document. Null is a key like any other.
 
-    Filtering directly on the rank lets Spark apply the limit before the shuffle as well as after it. Only the rows
-    that tie for newest in some map task meet in one task.
+    Filtering directly on the rank lets Spark apply the limit before the shuffle as well as after it.
     """
     rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} DESC) AS _rank"
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def shortlist_newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows that are their key's newest within their own input partition, whose number is added as ``salt``."""
+    return keep_newest_in_one_pass(rows.withColumn("salt", F.spark_partition_id()), [*keys, "salt"], order)
+
+
+def keep_newest_salted(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """As ``keep_newest``, for rows that are costly to read twice and may tie in any number. Keys may be null.
+
+    A shortlist is checkpointed first, which runs a job. One row per key and salt then decides which groups stay.
+    """
+    shortlist = checkpointed(shortlist_newest(rows, keys, order)).withColumn("_group", F.struct(*keys, "salt"))
+    winners = keep_newest_in_one_pass(shortlist.select(*keys, order, "_group").distinct(), keys, order)
+    return shortlist.join(winners, "_group", "left_semi").select(rows.columns)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's one row with the highest ``order``. Rows that tie must be copies of each other."""
     others = [name for name in rows.columns if name not in (*keys, order)]

@@ -12,13 +12,21 @@ from oddsloom.functions.text import comparable
 from oddsloom.operators.reshape import distinct_labels
 
 
-def conform(chances: DataFrame, units: DataFrame, on: str) -> DataFrame:
+def conform(chances: DataFrame, units: DataFrame, on: str, repeats_labels: bool = False) -> DataFrame:
     """Match a source's ``p_b`` and ``p_a`` to every contest's units by ``unit_name`` or ``unit_code``.
 
     Nothing is dropped. A unit without data gets null chances and a label that is no unit gets a null code or name,
     so that both stay visible in the comparison.
+
+    Spark cannot split a hot key of a full join. So if the source ``repeats_labels`` without bound, the two halves of
+    that join are made separately, at the price of reading ``chances`` twice.
     """
-    matched = chances.select("contest_id", on, "p_b", "p_a").join(units, ["contest_id", on], "full")
+    key, chances = ["contest_id", on], chances.select("contest_id", on, "p_b", "p_a")
+    if repeats_labels:
+        silent = units.join(chances.select(key).distinct(), key, "left_anti")
+        matched = chances.join(units, key, "left").unionByName(silent, allowMissingColumns=True)
+    else:
+        matched = chances.join(units, key, "full")
     return matched.select("contest_id", "unit_name", "unit_code", "p_b", "p_a")
 
 

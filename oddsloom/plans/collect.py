@@ -7,7 +7,6 @@ unit has a null code or name.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,29 @@ from oddsloom.sources.store import write_report
 
 
 def harmonise(publisher: Publisher, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run one publisher. Documents are decoded once for both outputs; a plain table is cheaper to scan twice."""
-    out_dir = output_folder(spark, out_dir)
-    folder = ForecastFolder(spark, f"{out_dir}/forecasts")
-    adapter, decoded = publisher.adapter, publisher.decoded(spark, data_dir)
-    with cached(decoded) if isinstance(adapter, DocumentAdapter) else nullcontext():
-        forecasts = tag_source(adapter.forecasts(decoded, Inputs(spark, data_dir).units), publisher.source)
-        writes = [lambda: folder.replace(publisher.feed, forecasts, gathered=publisher.edition is not None)]
+    """Run one publisher.
+
+    Documents are decoded once: writing the report fills the cache that the forecast then reads. A plain table is
+    cheaper to scan twice than to keep, so its two outputs are written side by side.
+    """
+    out_dir, adapter = output_folder(spark, out_dir), publisher.adapter
+    decoded = publisher.decoded(spark, data_dir)
+
+    def report() -> None:
         if (problems := adapter.problems(decoded)) is not None:
-            writes.append(lambda: write_report(problems, out_dir, publisher.feed))
-        stored = run_together(spark, *writes)[0]
+            write_report(problems, out_dir, publisher.feed)
+
+    def store() -> DataFrame:
+        forecasts = tag_source(adapter.forecasts(decoded, Inputs(spark, data_dir).units), publisher.source)
+        folder = ForecastFolder(spark, f"{out_dir}/forecasts")
+        return folder.replace(publisher.feed, forecasts, gathered=publisher.edition is not None)
+
+    if isinstance(adapter, DocumentAdapter):
+        with cached(decoded):
+            report()
+            stored = store()
+    else:
+        _, stored = run_together(spark, report, store)
     return stored.withColumnRenamed("edition_id", publisher.edition) if publisher.edition else stored.drop("edition_id")
 
 

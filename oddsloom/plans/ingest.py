@@ -9,7 +9,7 @@ from oddsloom.functions import markup
 from oddsloom.operators.reshape import zip_by_position
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import ARCHIVE, CODED, LINKED, NESTED, WORKBOOK
-from oddsloom.runtime import cached, checkpointed, output_folder, run_together
+from oddsloom.runtime import cached, checkpointed, output_folder
 from oddsloom.schemas import FORECAST_FILE, RESULTS_FILE
 from oddsloom.sources import csv_text, json_text, markets, web, workbooks
 from oddsloom.sources.store import StoredTable, write_report
@@ -81,12 +81,8 @@ def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         cells = workbooks.explode_cells(WORKBOOK.adapter.readable(decoded)).selectExpr(
             "edition_id AS file_id", "contest_id", "row_no", "column_ref", "header", "cell AS winner"
         )
-        stored, _ = run_together(
-            spark,
-            lambda: StoredTable(spark, f"{out_dir}/workbook_cells").replace(cells),
-            lambda: write_report(WORKBOOK.adapter.problems(decoded), out_dir, WORKBOOK.feed),
-        )
-    return stored
+        write_report(WORKBOOK.adapter.problems(decoded), out_dir, WORKBOOK.feed)
+        return StoredTable(spark, f"{out_dir}/workbook_cells").replace(cells)
 
 
 def nested_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

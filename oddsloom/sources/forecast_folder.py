@@ -56,13 +56,16 @@ class ForecastFolder:
         """Replace one feed's files, each forecast sorted by unit name, and return the rows as read back.
 
         If each forecast is ``gathered`` in one partition already, a local sort does. Otherwise the rows are sorted
-        by range, which can split even one huge forecast over several files.
+        by range, which can split one huge forecast, and even the copies of one row, over several files.
         """
         if "edition_id" not in forecasts.columns:
             forecasts = forecasts.withColumn("edition_id", F.expr("bigint(NULL)"))
         keyed = forecasts.withColumn("folded_name", F.lower("unit_name"))
         order = ["edition_id", "contest_id", "source", F.asc_nulls_last("folded_name"), "unit_name", "unit_code"]
-        ordered = keyed.sortWithinPartitions(*order) if gathered else keyed.orderBy("contest_id", *order)
+        if gathered:
+            ordered = keyed.sortWithinPartitions(*order)
+        else:
+            ordered = keyed.withColumn("salt", F.spark_partition_id()).orderBy("contest_id", *order, "salt")
         stored = self.feed_table(feed).replace(_map_texts(ordered.selectExpr(*FORECAST_COLUMNS), _GUARD))
         return _map_texts(stored, _UNGUARD)
 

@@ -137,13 +137,21 @@ class KeyedTable(StoredTable):
         return self._write("changes", self._next_version(), rows)
 
     def _write(self, extent: str, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return super()._write(extent, version, rows.withColumn(_VERSION_COLUMN, F.lit(version)), partition_by)
+        """Files are sorted by key, so that a reader who wants a few keys can skip most row groups."""
+        stamped = rows.sortWithinPartitions(*self.key).withColumn(_VERSION_COLUMN, F.lit(version))
+        return super()._write(extent, version, stamped, partition_by)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        rows = super()._load(folders)
-        return (
-            keep_newest_in_one_pass(rows, self.key, _VERSION_COLUMN) if len(folders) > 1 else rows
-        ).drop(_VERSION_COLUMN)
+        """Only the changes are ranked. The whole version, which may be far larger, just loses the changed keys."""
+        if len(folders) <= 1:
+            return super()._load(folders).drop(_VERSION_COLUMN)
+        changes = [folder for folder in folders if folder.startswith(f"{self.path}/changes")]
+        rows = keep_newest_in_one_pass(super()._load(changes), self.key, _VERSION_COLUMN)
+        if folders[0] not in changes:
+            changed = super()._load(changes).selectExpr(*(f"{name} AS _changed_{name}" for name in self.key)).distinct()
+            same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
+            rows = rows.unionByName(super()._load(folders[:1]).join(changed, same_key, "left_anti"))
+        return rows.drop(_VERSION_COLUMN)
 
 
 def report_table(spark: SparkSession, out_dir: str, name: str) -> StoredTable:

@@ -9,13 +9,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import oddsloom
 from oddsloom import runtime
 from oddsloom.cli import find_jobs
+from oddsloom.operators.ranking import shortlist_newest
+from oddsloom.operators.units import tag_source
 from oddsloom.plans import publishers
 from oddsloom.plans.inputs import Inputs
 from oddsloom.schemas import TABLES
+from oddsloom.sources.forecast_folder import ForecastFolder
+from tests.support import table
 
 JOBS = find_jobs()
 
@@ -49,8 +54,23 @@ def test_current_forecasts_need_no_window_and_read_no_unused_columns(spark, samp
     assert not re.search("Window|unit_name|filed_at", plan_of(Inputs(spark, sample_dir).forecasts))
 
 
-def test_older_model_runs_are_dropped_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS["newest_history_runs"](spark, sample_dir)))
+def test_stamps_are_parsed_once_and_older_runs_are_dropped_before_the_shuffle(spark, sample_dir):
+    runs = publishers.HISTORY.decoded(spark, sample_dir).where("forecast_at IS NOT NULL")
+    plan = plan_of(shortlist_newest(runs, ["contest_id", "unit_name"], "forecast_at"))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert plan.count("try_to_timestamp") == 1 and "Python" not in plan
+
+
+def test_copies_of_one_row_are_kept_and_never_meet_in_one_task(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    run = table(spark, "forecast_history", [(1, "Velmor", 0.25, 0.75, "09:05:01 3 Sep 2025")] * 4000).repartition(16)
+    adapter, folder = publishers.HISTORY.adapter, ForecastFolder(spark, str(tmp_path))
+    forecasts = adapter.forecasts(adapter.decode(run), table(spark, "contest_units", [(1, "VL", "Velmor", None, 2)]))
+    folder.replace("history", tag_source(forecasts, "History"))
+    files = folder.feed_table("history").read().select("_metadata.file_name")
+    for shares in (forecasts.groupBy(F.spark_partition_id()).count(), files.groupBy("file_name").count()):
+        sizes = [size for _, size in shares.collect()]
+        assert sum(sizes) == 4000 and max(sizes) <= 2000
 
 
 def test_draws_are_packed_before_any_shuffle_or_join(spark, sample_dir):
@@ -62,7 +82,7 @@ def test_draws_are_packed_before_any_shuffle_or_join(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("publisher", "parser"),
-    [(publishers.HISTORY, "try_to_timestamp"), (publishers.CODED, "array_remove"), (publishers.NESTED, '"whole"')],
+    [ (publishers.CODED, "array_remove"), (publishers.NESTED, '"whole"')],
 )
 def test_text_is_parsed_once_and_inside_the_jvm(spark, sample_dir, publisher, parser):
     plan = plan_of(publisher.adapter.chances(publisher.decoded(spark, sample_dir), Inputs(spark, sample_dir).units))
