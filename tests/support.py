@@ -1,8 +1,8 @@
 """Building small tables and comparing results without regard to row order."""
 
 import datetime as dt
-import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -41,13 +41,19 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
-def jobs_of(module):
-    """The public jobs that a module of plans defines, by name."""
-    return {
-        name: job
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_ahead(request, work):
+    """A fixture's body: start ``work(name)`` for every selected test that uses the fixture, and give the futures.
+
+    One small Spark job leaves most cores idle, so several run at a time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(work, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
 
 
 def _plain(value):

@@ -1,23 +1,29 @@
 """Every job that has a DuckDB statement gives the same columns and rows as that statement."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from oddsloom import plans
-from tests.support import assert_matches_sql, jobs_of
+from oddsloom.cli import find_jobs
+from tests.support import assert_matches_sql, run_ahead
 
+JOBS = find_jobs()
 
-def stated_jobs():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql"):
-            statements = importlib.import_module(found.name)
-            for name, job in jobs_of(importlib.import_module(found.name.removesuffix("_sql"))).items():
-                if hasattr(statements, name.upper()):
-                    yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
+def statement_of(job):
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
-@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_matches_its_statement(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
+
+    yield from run_ahead(request, compare)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_of(job)])
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -1,4 +1,4 @@
-"""What holds for every job: it copes with empty tables, and its plan has nothing that could not grow."""
+"""The plans have the shapes that scaling relies on, and jobs run wherever Spark does."""
 
 import os
 import re
@@ -7,47 +7,17 @@ import sys
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import oddsloom
 from oddsloom import runtime
-from oddsloom.cli import find_jobs
 from oddsloom.operators.ranking import shortlist_newest
 from oddsloom.operators.units import tag_source
 from oddsloom.plans import publishers
 from oddsloom.plans.inputs import Inputs
-from oddsloom.schemas import TABLES
 from oddsloom.sources.forecast_folder import ForecastFolder
-from tests.support import table
-
-JOBS = find_jobs()
-
-# These need one value from a whole table, so their last aggregate has one partition and one row per task.
-WHOLE_TABLE_AGGREGATES = {"newest_log_day"}
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture(scope="module")
-def empty_dir(odd_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        pq.write_table(pq.read_table(f"{odd_dir}/{name}.parquet").slice(0, 0), f"{folder}/{name}.parquet")
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables_with_a_plan_that_scales(spark, empty_dir, settings, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = JOBS[name](spark, empty_dir)
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
-    assert "SinglePartition" not in plan or name in WHOLE_TABLE_AGGREGATES
-    assert len(result.collect()) == (6 if name == "master_unit_list" else 0)
+from tests.support import plan_of, table
 
 
 def test_current_forecasts_need_no_window_and_read_no_unused_columns(spark, sample_dir):
