@@ -21,7 +21,7 @@ from oddsloom.operators.comovement import word_matrix
 from oddsloom.operators.draws import BLOCK_SIZE, pack_blocks, unpack_words
 from oddsloom.operators.units import number_units, rosters
 from oddsloom.operators.vectors import sum_vectors
-from oddsloom.runtime import checkpointed, fits_broadcast, output_folder, spread_by
+from oddsloom.runtime import checkpointed, fits_broadcast, output_folder, spread
 from oddsloom.sources.store import StoredTable
 
 # A shard holds about this many draws times units: 128 MB once unpacked.
@@ -68,7 +68,7 @@ def _described(contest_id: pa.Scalar, model: DrawModel, draw_ids: np.ndarray, wi
 
 def _gather(blocks: DataFrame, *keys: str) -> DataFrame:
     return (
-        spread_by(blocks, *keys)
+        spread(blocks, *keys)
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(block, drawn, strips))) AS blocks"))
     )

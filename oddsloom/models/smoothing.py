@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from oddsloom.operators.comovement import joint_wins
 from oddsloom.operators.conditioning import condition_on_calls, with_calls
 from oddsloom.operators.units import rosters
-from oddsloom.runtime import checkpointed_together, spread_by
+from oddsloom.runtime import checkpointed_together, spread
 
 # How far one pair's correlation is expected to lie from its contest's typical one.
 _PAIR_SPREAD = 0.15
@@ -109,8 +109,7 @@ def smooth_conditioning(strips: DataFrame, calls: DataFrame, units: DataFrame, m
         "contest_id", "unit_code", "p_agreeing", "n_agreeing"
     )
     modelled = (
-        spread_by(joint_wins(strips, plain_units), "contest_id")
-        .join(rosters(units, "sign"), "contest_id")
+        spread(joint_wins(strips, plain_units).join(rosters(units, "sign"), "contest_id"))
         .withColumn("p_model", _modelled_chances("n_draws", "both_won", "roster.sign"))
         .selectExpr("contest_id", "n_draws", "inline(arrays_zip(roster.unit_code, p_model))")
     )

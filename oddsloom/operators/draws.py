@@ -21,6 +21,7 @@ BLOCK_SIZE = 64
 _BLOCK = "shiftright(draw_id, 6)"
 _BIT = "shiftleft(1L, int(draw_id & 63))"
 _STRIP = ["contest_id", "block", "unit_name"]
+_BLOCK_KEY_BYTES = 24
 
 # Neighbouring blocks stay together in runs of this many, so that a small contest is summed up by one task.
 _RUN_BLOCKS = 256
@@ -40,10 +41,10 @@ def pack_strips(cells: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def _recount(cells: DataFrame, strips: DataFrame) -> DataFrame:
+def _recount(cells: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         cells.withColumn("block", F.expr(_BLOCK))
-        .join(strips, _STRIP, "left_semi")
+        .join(blocks, ["contest_id", "block"], "left_semi")
         .groupBy(*_STRIP, F.expr(f"{_BIT} AS word"))
         .agg(F.expr("count(*) - 1 AS cells"), F.expr("greatest(count_if(side = 'a') - 1, 0) AS wins"))
         .where("cells > 0")
@@ -57,7 +58,7 @@ def pack_with_repeats(cells: DataFrame) -> DataFrame:
 
     Each of a strip's ``repeats`` is a ``word`` of draws that have so many more ``cells`` and ``wins`` than their one
     bit shows. A cell that comes twice shows in the parity of its bit, and the strip's cell count proves that none
-    comes more often. Only the rare strips that fail this proof are recounted, in a second pass over the cells.
+    comes more often. Only the rare blocks where this proof fails are recounted, in a second pass over the cells.
     """
     parities = F.expr(f"bit_xor({_BIT}) AS odd_cells"), F.expr(f"bit_xor(if(side = 'a', {_BIT}, 0)) AS odd_wins")
     doubled = "(won | not_a) & ~odd_cells"
@@ -69,8 +70,8 @@ def pack_with_repeats(cells: DataFrame) -> DataFrame:
                                              struct(won & ~odd_wins AS word, 0L AS cells, 1L AS wins))) AS repeats""",
         )
     )
-    unproven = strips.where("NOT proven").select(*_STRIP)
-    if size := unproven.agg(F.expr("sum(octet_length(unit_name) + 32)")).first()[0]:
+    unproven = strips.where("NOT proven").select("contest_id", "block")
+    if size := unproven.count() * _BLOCK_KEY_BYTES:
         recounted = _recount(cells, F.broadcast(unproven) if fits_broadcast(size) else unproven)
         strips = strips.join(recounted, _STRIP, "left").withColumn("repeats", F.coalesce("recounted", "repeats"))
     return strips.drop("proven", "recounted")

@@ -94,8 +94,8 @@ def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_BYTES
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, for work that is heavy although its input is few bytes.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition at full width, by ``keys`` if any, for work that is heavy although its input is few bytes.
 
     Adaptive execution sizes partitions by bytes and would otherwise hand such work to a handful of tasks.
     """

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddsloom.adapters.base import DocumentAdapter
 from oddsloom.operators import comparison, filings
 from oddsloom.operators.prices import daily_bars
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.operators.units import tag_source
-from oddsloom.runtime import cached, run_together
+from oddsloom.runtime import cached, checkpointed, run_together
 from oddsloom.schemas import FORECAST
 from oddsloom.sources.markets import read_quotes
 from oddsloom.sources.store import KeyedTable
@@ -60,22 +61,19 @@ def track_newest_edition(
 ) -> DataStreamWriter:
     """Keep each contest's newest readable file, harmonised, in ``store``, keyed by contest.
 
-    Unreadable files go to ``quarantine``, keyed by edition. The store itself is the only state.
+    Unreadable files go to ``quarantine``, keyed by edition. The store itself is the only state: its editions
+    compete with the new ones, and where one of them wins there is nothing to write.
     """
 
     def harmonise(batch: DataFrame, _: int) -> None:
         with cached(adapter.decode(batch)) as decoded:
-            offered = adapter.editions(decoded).groupBy("contest_id").agg(F.expr("max(edition_id) AS edition_id"))
-            held = (
-                touched_contests(offered)(store.read())
-                .groupBy("contest_id")
-                .agg(F.expr("max(edition_id) AS held_id"))
-            )
-            newer = offered.join(held, "contest_id", "left").where("held_id IS NULL OR held_id < edition_id")
-            forecasts = adapter.forecasts(decoded.join(newer, ["contest_id", "edition_id"], "left_semi"), units)
+            narrow = touched_contests(decoded)
+            held = narrow(store.read()).selectExpr("contest_id", "edition_id", "'already stored' AS problem").distinct()
+            rivals = decoded.where("problem IS NULL").unionByName(held, allowMissingColumns=True)
+            newest = keep_newest_in_one_pass(rivals, ["contest_id"], "edition_id")
             run_together(
                 batch.sparkSession,
-                lambda: store.upsert(tag_source(forecasts, source)),
+                lambda: store.upsert(tag_source(adapter.forecasts(checkpointed(newest), narrow(units)), source)),
                 lambda: quarantine.upsert(adapter.problems(decoded)),
             )
 
