@@ -63,8 +63,16 @@ def script_elements(page: ColumnOrName) -> Column:
     return _elements(page, _SCRIPT)
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses to read a number of thousands of digits, which is no character anyway."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
-    return html.unescape(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
+    return _decode(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
 
 
 def _attribute_text(value: str | None) -> str | None:
@@ -92,7 +100,7 @@ def attribute_values(tags: ColumnOrName, name: str) -> Column:
 def _text_of(page: str) -> str:
     pieces = _ANY_MARKUP.split(page)
     stride = _ANY_MARKUP.groups + 1
-    pieces[::stride] = map(html.unescape, pieces[::stride])
+    pieces[::stride] = map(_decode, pieces[::stride])
     return "".join(filter(None, pieces))
 
 
@@ -152,7 +160,7 @@ def _tables_of(page: str) -> list[list[list[str | None]]]:
             open_tables[-1].meet(name, attributes)
         for table in open_tables if text else ():
             if table.cell is not None:
-                table.cell.append(html.unescape(text))
+                table.cell.append(_decode(text))
     return [table.grid() for table in tables]
 
 

@@ -31,10 +31,13 @@ CSV_OPTIONS = {
 _TEXT_COLUMNS = ("source", "unit_name", "unit_code")
 _CONTESTS_PER_TEMPLATE = 4096
 
+# On a local disk Hadoop keeps a checksum beside each file, and would refuse a template once it has been edited.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # CSV cannot tell the text "NA" from null, and loses NUL characters. Such text is stored percent-encoded behind a
 # backslash, and so is any text that starts with a backslash.
 _GUARD = r"if({0} = 'NA' OR contains({0}, chr(0)) OR startswith({0}, '\\'), '\\' || url_encode({0}), {0}) AS {0}"
-_UNGUARD = r"if(startswith({0}, '\\'), url_decode(substring({0}, 2)), {0}) AS {0}"
+_UNGUARD = r"if(startswith({0}, '\\'), coalesce(try_url_decode(substring({0}, 2)), {0}), {0}) AS {0}"
 
 
 def _map_texts(rows: DataFrame, rule: str) -> DataFrame:
@@ -83,7 +86,8 @@ class ForecastFolder:
             "split_part(file_path, '/', -1) AS feed", "body"
         )
         types = {**FORECAST_FILE, "contest_id": "bigint", "edition_id": "bigint"}
-        return csv_text.read_typed(csv_text.split_header(files), types).select(*FORECAST_COLUMNS, "feed")
+        rows = csv_text.read_typed(csv_text.split_header(files), types)
+        return _map_texts(rows.select(*FORECAST_COLUMNS, "feed"), _UNGUARD)
 
 
 def _templated_contests(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +107,7 @@ def add_templates(templates: DataFrame, folder: str) -> None:
         templates = templates.join(present, present.columns, "left_anti").select(templates.columns)
     dealt = templates.repartition("file_name", F.expr(f"contest_id div {_CONTESTS_PER_TEMPLATE}"))
     ordered = dealt.sortWithinPartitions("file_name", "contest_id", *publishing_order("unit_name"))
-    _map_texts(ordered, _GUARD).write.partitionBy("file_name").options(**CSV_OPTIONS).csv(folder, mode="append")
+    _map_texts(ordered, _GUARD).write.save(folder, "csv", "append", "file_name", **CSV_OPTIONS, **_NO_CHECKSUMS)
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,6 +176,7 @@ def test_text_of_broken_pages(spark):
     cases = {
         'a<b title="x > y">b<a href="cut': "ab",
         "a<!-- never closed <b>": "a",
+        f"&#{'9' * 5000};&amp;": "\ufffd&",
         "a<!-->b<?xml ?>c</>d": "abcd",
         "a<script>b &amp; </scripts>": "ab &amp; </scripts>",
         "<scripted>&lt;b&gt; it's <i x=it's>fine <": "<b> it's fine <",

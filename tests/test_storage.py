@@ -201,6 +201,22 @@ def test_templates_read_back_and_never_overwrite(spark, odd_dir, tmp_path):
     assert_same_rows(written, [*untouched, ("KestrelOdds", 4, "Alone", "AA", 0.25, 0.75)])
 
 
+def test_a_template_filled_in_where_it_lies_stays_and_can_be_compared(spark, odd_dir, tmp_path):
+    hand_entry.blank_template(spark, odd_dir, str(tmp_path))
+    files = set((tmp_path / "templates").glob("*/*.csv"))
+    (template,) = [path for path in files if "Wrenfield,4,Alone,AA,NA,NA" in path.read_text(encoding="utf-8")]
+    filled = template.read_bytes().replace(b"AA,NA,NA", b"AA,0.25,0.75").replace(b"\n", b"\r\n")
+    template.write_bytes(filled)
+    hand_entry.blank_template(spark, odd_dir, str(tmp_path))
+    assert template.read_bytes() == filled and set((tmp_path / "templates").glob("*/*.csv")) == files
+
+    (tmp_path / "forecasts").mkdir()
+    (tmp_path / "forecasts" / "wrenfield.csv").write_bytes(filled)
+    cells = compare.compare_folder(spark, odd_dir, str(tmp_path))
+    assert rows_of(cells.where("p_a IS NOT NULL")) == [(4, "Wrenfield", "Alone", "AA", 4, 0.75, False)]
+    assert cells.where("weight IS NULL").isEmpty()
+
+
 def test_every_filed_row_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
     problems = hand_entry.validate_forecasts(spark, odd_dir, str(tmp_path))
     checked, filed = StoredTable(spark, f"{tmp_path}/checked_forecasts").read(), read_table(
