@@ -104,18 +104,11 @@ class ScriptBundles(DocumentAdapter):
         path = F.get(keep_matching("sources", re.compile(f"^(?:{self.script_path})$")), 0)
         return entries.withColumn("target_url", F.concat(urls.site_root("location"), path)).drop("body", "sources")
 
-    def data_modules(self, pages: DataFrame) -> DataFrame:
-        """Each fetched main script with the text of its data ``module``."""
-        scripts = pages.where(F.isnotnull("body") & occurs(re.compile(self.script_path), "url"))
-        return scripts.select("crawl_id", "url", "fetch_id", F.substring("body", 1, self.module_chars).alias("module"))
-
     def data_objects(self, pages: DataFrame) -> DataFrame:
         """Each fetched main script with the text of its ``data`` object, null if it has none."""
-        return (
-            self.data_modules(pages)
-            .withColumn("data", F.regexp_substr("module", F.lit(self.data_pattern)))
-            .drop("module")
-        )
+        scripts = pages.where(F.isnotnull("body") & occurs(re.compile(self.script_path), "url"))
+        data = F.regexp_substr(F.substring("body", 1, self.module_chars), F.lit(self.data_pattern))
+        return scripts.select("crawl_id", "url", "fetch_id", data.alias("data"))
 
     def decode(self, landed: DataFrame) -> DataFrame:
         problem = """CASE WHEN NOT has_body THEN 'no body' WHEN target_url IS NULL THEN 'no main script'
@@ -126,17 +119,14 @@ class ScriptBundles(DocumentAdapter):
             "contest_id", "edition_id", "coalesce(target_url, location) AS location", problem, "data"
         )
 
-    def pieces(self, decoded: DataFrame) -> DataFrame:
-        """The data objects cut at their commas: ``piece_no`` and ``piece``."""
-        return explode_numbered(self.readable(decoded), F.split("data", ","), "piece_no", "piece").drop("data")
-
-    def entries(self, pieces: DataFrame) -> DataFrame:
-        """Add each piece's quoted ``label`` and the ``value_text`` after its first colon, both null if absent."""
+    def entries(self, decoded: DataFrame) -> DataFrame:
+        """The data objects cut at their commas: each piece's quoted ``label`` and ``value_text``, null if absent."""
+        pieces = self.readable(decoded).selectExpr("contest_id", "edition_id", "explode(split(data, ',')) AS piece")
         label = F.replace(F.regexp_substr("piece", F.lit('(?s)".*"')), F.lit('"'))
         return pieces.withColumns({"label": label, "value_text": F.get(F.split("piece", ":"), 1)})
 
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        entries = self.entries(self.pieces(decoded)).where(F.col("label") != self.whole_contest)
+        entries = self.entries(decoded).where(F.col("label") != self.whole_contest)
         named = entries.withColumns(
             {"unit_name": rewrite("label", self.name_rules), "p_a": from_percent(digits_as_number("value_text"))}
         )

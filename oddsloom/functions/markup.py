@@ -2,7 +2,8 @@
 
 One left-to-right pattern recognises all markup, so whatever sits inside a comment, a script or a quoted attribute
 is never mistaken for a tag. Its repetitions are possessive: time is linear in the page and the stack stays flat.
-Tags are found inside the JVM. Python is used where entities must be decoded, since Spark has no function for that.
+Anchors and scripts are found inside the JVM. Text, cells and attribute values pass through Python, since Spark has
+no function that decodes entities.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ from pyspark.sql.types import ArrayType, StringType
 from oddsloom.functions.columns import ColumnOrName
 from oddsloom.functions.text import WHITE_SPACE
 
+# These patterns mean the same in Java and in Python. Whatever is left unclosed runs to the end of the page.
 _PAGE_END = r"(?!.)"
+# An attribute's value: double-quoted, single-quoted or bare.
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+# Everything between a tag's name and its ">". Quotes only count after an "=".
 _ATTRIBUTES = rf"(?=[\s/>])(?:[^>=]++|=\s*+{_VALUE})*+"
 _COMMENT = rf"<!--(?:-?>|.*?(?:--!?>|{_PAGE_END}))"
+# Any start or end tag, or a doctype, processing instruction or malformed end tag.
 _OTHER_MARKUP = rf"</?[a-z][^\s/>]*+(?:{_ATTRIBUTES})?+>?|<[!?/][^>]*+>?"
 
 # The HTML standard clamps colspan to this.

@@ -62,6 +62,7 @@ class Publisher[A: Adapter]:
         return self.adapter.decode(fan_out(landed) if self.packed else landed)
 
 
+# Each publisher's layout: its column names, positions, patterns and spellings.
 HISTORY = Publisher("History", "forecast_history", ModelHistory(columns=Sides(a="winstate_chal", b="winstate_inc")))
 
 LOG = Publisher("Log", "forecast_log", CandidateLog(SIDES, whole_contest="ALL", name_rules=CD_DISTRICTS))

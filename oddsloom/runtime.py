@@ -25,8 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark delete its own checkpoint files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The input compresses so well that even a file of a few megabytes is worth splitting among tasks.
+    # This data compresses so well that even a megabyte of it is worth splitting among idle cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A collection run compiles several hundred classes, many of them for more than one publisher.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building a plan much slower.
