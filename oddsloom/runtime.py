@@ -95,9 +95,26 @@ def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_BYTES
 
 
+def full_width(spark: SparkSession, tasks_per_core: int) -> int:
+    """The session's number of shuffle partitions, or fewer if that already keeps every core busy."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition at full width, by ``keys`` if any, for work that is heavy although its input is few bytes.
 
     Adaptive execution sizes partitions by bytes and would otherwise hand such work to a handful of tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(full_width(rows.sparkSession, tasks_per_core=4), *keys)
+
+
+def with_setting(spark: SparkSession, key: str, value: str) -> SparkSession:
+    """A session like ``spark`` in which one SQL setting has this value. The caller's session is left as it is."""
+    if spark.conf.get(key) == value:
+        return spark
+    session = spark.newSession()
+    for name, setting in {**spark.conf.getAll, key: value}.items():
+        if session.conf.get(name, None) != setting:
+            session.conf.set(name, setting)
+    return session

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddsloom.runtime import full_width, with_setting
 from oddsloom.schemas import TABLES
 from oddsloom.sources.store import StoredTable
 from oddsloom.sources.tables import read_table, table_path
@@ -28,7 +29,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str,
     """An input table as a stream of about this many batches.
 
     A table of enough files is streamed where it lies. One of fewer files is first dealt out into that many, once,
-    so that a restarted run finds the same deliveries.
+    so that a restarted run finds the same deliveries. Such a small, fixed input gets at most one state partition
+    per core, since every partition costs a commit in every batch.
     """
     rows = read_table(spark, data_dir, table)
     deliveries = StoredTable(spark, f"{work_dir}/deliveries")
@@ -37,7 +39,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str,
         if files >= batches:
             return watch_folder(spark, table_path(data_dir, table), table, math.ceil(files / batches))
         deliveries.replace(rows.repartition(batches))
-    return watch_folder(spark, deliveries.current_folders()[0], table)
+    session = with_setting(spark, "spark.sql.shuffle.partitions", str(full_width(spark, tasks_per_core=1)))
+    return watch_folder(session, deliveries.current_folders()[0], table)
 
 
 def run_to_end(writers: Mapping[str, DataStreamWriter], work_dir: str) -> None:

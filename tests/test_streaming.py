@@ -84,6 +84,16 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_pat
     assert len(list((tmp_path / "live_outcomes" / "outcomes").iterdir())) == 3
 
 
+def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, odd_dir, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    assert_matches_sql(
+        live.stream_latest_forecast(spark, odd_dir, str(tmp_path)), odd_dir, live_sql.STREAM_LATEST_FORECAST
+    )
+    partitions = list((tmp_path / "live_latest_forecast" / "progress" / "latest" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 @pytest.mark.parametrize("most_listed", [0, 10])
 def test_narrowing_by_filter_and_by_join_agree(spark, most_listed):
     units = table(spark, "contest_units", UNITS)
