@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions.text import publishing_order
 from oddsloom.operators.ranking import keep_newest, keep_newest_in_one_pass, number_rows
+from oddsloom.operators.reshape import lookup_table
 from oddsloom.operators.sequences import by_id, scan_in_order, version_changes
 from oddsloom.operators.units import contest_totals, for_each_source
 
@@ -67,8 +68,8 @@ def find_problems(filed: DataFrame, units: DataFrame) -> DataFrame:
 def screen_rows(filed: DataFrame, problems: DataFrame) -> DataFrame:
     """Every filed row with its ``verdict``, accepted or quarantined, and its comma-separated ``problems``."""
     entry = F.struct(*_FILING, *_LABEL)
-    labels = problems.where(F.col("problem").isin(list(_LABEL_CHECKS))).groupBy(entry.alias("entry"))
-    faulty = labels.agg(F.expr("sort_array(collect_list(problem)) AS of_label"))
+    labels = problems.where(F.col("problem").isin(list(_LABEL_CHECKS))).withColumn("entry", entry)
+    faulty = lookup_table(labels, ["entry"], F.expr("sort_array(collect_list(problem)) AS of_label"))
     of_values = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _VALUE_CHECKS.items())
     return (
         filed.withColumn("entry", entry)

@@ -24,6 +24,15 @@ def distinct_labels(rows: DataFrame, *names: str) -> list:
     return [tuple(row) if len(names) > 1 else row[0] for row in found]
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate to one row per key, for joining to a table in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, which an
+    aggregate on exactly the join keys does not. Grouping by their hash as well changes no result, but makes it so.
+    """
+    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def pivot_unique(rows: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per key, with the ``value`` of each label in the column that ``columns`` names for it.
 

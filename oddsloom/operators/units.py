@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import explode_numbered
 from oddsloom.functions.text import comparable
-from oddsloom.operators.reshape import distinct_labels
+from oddsloom.operators.reshape import distinct_labels, lookup_table
 
 
 def conform(chances: DataFrame, units: DataFrame, on: str, repeats_labels: bool = False) -> DataFrame:
@@ -61,12 +61,10 @@ def tag_source(rows: DataFrame, source: str) -> DataFrame:
 
 def inherit_from_parent(rows: DataFrame, units: DataFrame) -> DataFrame:
     """Keep every row, and copy those of a parent unit under each of its districts' ``unit_code``."""
-    families = (
-        units.where("parent_code IS NOT NULL")
-        .groupBy("contest_id", "parent_code")
-        .agg(F.collect_list("unit_code").alias("_districts"))
-        .withColumnRenamed("parent_code", "unit_code")
+    districts = units.where("parent_code IS NOT NULL").selectExpr(
+        "contest_id", "parent_code AS unit_code", "unit_code AS district"
     )
+    families = lookup_table(districts, ["contest_id", "unit_code"], F.expr("collect_list(district) AS _districts"))
     codes = F.expr("array_prepend(coalesce(_districts, array()), unit_code)")
     return (
         rows.join(families, ["contest_id", "unit_code"], "left")
@@ -94,9 +92,8 @@ def number_units(units: DataFrame) -> DataFrame:
 
 def rosters(units: DataFrame, *columns: str) -> DataFrame:
     """One row per contest with the ``roster`` of its units in code order: their ``unit_code`` and these columns."""
-    return units.groupBy("contest_id").agg(
-        F.sort_array(F.collect_list(F.struct("unit_code", *columns))).alias("roster")
-    )
+    roster = F.sort_array(F.collect_list(F.struct("unit_code", *columns)))
+    return lookup_table(units, ["contest_id"], roster.alias("roster"))
 
 
 def for_each_source(rows: DataFrame, sources: DataFrame, columns: Sequence[str] = ("source",)) -> DataFrame:

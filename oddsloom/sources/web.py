@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions import markup, urls
 from oddsloom.functions.columns import explode_numbered, with_costly_column
+from oddsloom.operators.reshape import lookup_table
 
 
 def explode_links(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -37,8 +38,11 @@ def attach_targets(links: DataFrame, fetches: DataFrame) -> DataFrame:
     the target. Reduce bodies to what is needed before passing them, since these columns are shuffled.
     """
     wanted = [name for name in fetches.columns if name not in ("crawl_id", "url", "fetch_id")]
-    last = fetches.groupBy("crawl_id", F.col("url").alias("target_url")).agg(
-        F.expr("max(fetch_id) AS target_fetch_id"), *(F.max_by(name, "fetch_id").alias(name) for name in wanted)
+    last = lookup_table(
+        fetches.withColumnRenamed("url", "target_url"),
+        ["crawl_id", "target_url"],
+        F.expr("max(fetch_id) AS target_fetch_id"),
+        *(F.max_by(name, "fetch_id").alias(name) for name in wanted),
     )
     return links.join(last, ["crawl_id", "target_url"], "left")
 

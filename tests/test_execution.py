@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 import oddsloom
 from oddsloom import runtime
-from oddsloom.operators.ranking import shortlist_newest
-from oddsloom.operators.units import tag_source
+from oddsloom.operators.draws import pack_blocks, pack_strips
+from oddsloom.operators.ranking import keep_newest, shortlist_newest
+from oddsloom.operators.units import conform_editions, inherit_from_parent, tag_source
 from oddsloom.plans import publishers
 from oddsloom.plans.inputs import Inputs
 from oddsloom.sources.forecast_folder import ForecastFolder
@@ -43,6 +44,43 @@ def test_copies_of_one_row_are_kept_and_never_meet_in_one_task(spark, tmp_path,
         assert sum(sizes) == 4000 and max(sizes) <= 2000
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows, units: conform_editions(rows, units, "unit_code", editions=rows),
+        inherit_from_parent,
+        lambda rows, units: keep_newest(rows, ["contest_id"], "filing_id"),
+        lambda rows, units: pack_blocks(pack_strips(rows), units, ["weight"]),
+    ],
+    ids=["editions", "districts", "newest", "draws"],
+)
+def test_spark_can_split_a_hot_contest_in_joins_that_are_not_broadcast(spark, settings, operator):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "if(id % 4 = 0, id % 400, 1) AS contest_id",
+        "id AS edition_id",
+        "id * 64 AS draw_id",
+        "if(id < 0, 0, 1) AS filing_id",
+        "if(id < 0, '', 'VL') AS unit_code",
+        "if(id < 0, '', 'Velmor') AS unit_name",
+        "'a' AS side",
+        "0.5D AS p_b",
+        "id / 40000 AS p_a",
+    )
+    units = table(spark, "contest_units", [(1, "VL", "Velmor", None, 2), (1, "VL-1", "VL-1", "VL", 1)])
+    result = operator(rows, units)
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_draws_are_packed_before_any_shuffle_or_join(spark, sample_dir):
     steps = re.findall(r"(?m)^[ +:-]*(\w+)", plan_of(Inputs(spark, sample_dir).strips))
     assert [step for step in steps if step != "Project"] == [

@@ -11,7 +11,7 @@ from oddsloom.operators.conditioning import condition_on_calls
 from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.operators.sequences import by_id, join_as_of, scan_in_order
 from oddsloom.operators.vectors import sum_vectors
-from oddsloom.plans import collect, table_steps
+from oddsloom.plans import collect, compare, table_steps
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import DRAWS, MARKET, RANKED
 from oddsloom.sources.tables import literal_table
@@ -98,7 +98,9 @@ def test_the_matrix_keeps_unknown_labels_and_silent_units(spark):
 
 def test_the_preview_matrix_has_only_the_sources_found(spark, odd_dir):
     found = "x2021_map coded kestrel_odds na qzr_desk rostvik_lab weight_2 wrenfield wrenfield_2"
-    assert table_steps.matrix_of_found_sources(spark, odd_dir).columns[4:] == found.split()
+    preview = table_steps.matrix_of_found_sources(spark, odd_dir)
+    assert preview.columns[4:] == found.split()
+    assert_same_rows(preview, compare.publish_matrix(spark, odd_dir).select(preview.columns))
 
 
 def test_a_minor_contract_lowers_both_sides_and_a_missing_price_hides_both(spark):
