@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from oddsloom.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _STAMP = r"\A *+\d\d:\d\d:\d\d ++\d\d? ++[A-Za-z]{3} ++\d{4} *+\z"
 _DASHED_DATE = r"\A\d{4}-\d\d?-\d\d?\z"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsloom.functions.text import without_hyphens
 from oddsloom.functions.times import seconds_between
 from oddsloom.operators.ranking import keep_last
-from oddsloom.operators.sequences import by_id, scan_in_order, version_changes
+from oddsloom.operators.sequences import scan_in_order, version_changes
 from oddsloom.operators.units import number_units
 
 _UNIT = ["contest_id", "unit_code"]
@@ -97,7 +97,7 @@ def file_changes(files: DataFrame, records: DataFrame) -> DataFrame:
 def _state_changes(feed: DataFrame) -> DataFrame:
     """The updates that move a code between ``open``, ``a`` and ``b``, with its ``old_state`` and ``new_state``."""
     updates = tidy_updates(feed).select("call_id", *_UNIT, "called_at", "outcome").distinct()
-    followed = scan_in_order(updates, _UNIT, by_id("call_id"), previous={"before": "coalesce(outcome, -1)"})
+    followed = scan_in_order(updates, _UNIT, ["call_id"], previous={"before": "coalesce(outcome, -1)"})
     state = "CASE {} WHEN 1 THEN 'a' WHEN 0 THEN 'b' ELSE 'open' END AS {}"
     states = state.format("before", "old_state"), state.format("outcome", "new_state")
     return followed.selectExpr("call_id", *_UNIT, "called_at", *states).where("old_state != new_state")
@@ -108,7 +108,7 @@ def revisions(feed: DataFrame) -> DataFrame:
     changes = scan_in_order(
         _state_changes(feed),
         _UNIT,
-        by_id("call_id"),
+        ["call_id"],
         previous={"changed_at": "called_at"},
         totals={"number": "1"},
     )
@@ -129,7 +129,7 @@ def clinches(feed: DataFrame, units: DataFrame) -> DataFrame:
     changes = match_units(_state_changes(feed), number_units(units))
     gain = "weight * (int(new_state = '{0}') - int(old_state = '{0}'))"
     gains = {f"held_{side}": gain.format(side) for side in "ab"}
-    replay = scan_in_order(changes, ["contest_id"], by_id("call_id"), totals=gains).selectExpr(
+    replay = scan_in_order(changes, ["contest_id"], ["call_id"], totals=gains).selectExpr(
         "*", "CASE WHEN 2 * held_a > total_weight THEN 'a' WHEN 2 * held_b > total_weight THEN 'b' END AS side"
     )
     moment = "struct(side, call_id, called_at, unit_code, greatest(held_a, held_b) AS held_weight)"

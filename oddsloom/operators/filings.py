@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsloom.functions.text import publishing_order
 from oddsloom.operators.ranking import keep_newest, keep_newest_in_one_pass, number_rows
 from oddsloom.operators.reshape import lookup_table
-from oddsloom.operators.sequences import by_id, scan_in_order, version_changes
+from oddsloom.operators.sequences import scan_in_order, version_changes
 from oddsloom.operators.units import contest_totals, for_each_source
 
 FORECAST_KEY = ["contest_id", "source"]
@@ -110,7 +110,7 @@ def validity_periods(filed: DataFrame) -> DataFrame:
     ended = scan_in_order(
         changes,
         [*FORECAST_KEY, "unit_code"],
-        by_id("filing_id", descending=True),
+        ["~filing_id"],
         previous={"next_change": "struct(filing_id, filed_at)"},
     )
     return ended.where("new_value IS NOT NULL").selectExpr(
@@ -132,7 +132,7 @@ def publishing_lines(filed: DataFrame) -> DataFrame:
     """
     names = current_filings(filed.select(*_FILING, "unit_name")).select(*FORECAST_KEY, "unit_name").distinct()
     lengths = names.groupBy(*FORECAST_KEY).count()
-    ends = scan_in_order(lengths, ["source"], by_id("contest_id", bits=16), totals={"last_line": "count"})
+    ends = scan_in_order(lengths, ["source"], ["contest_id"], totals={"last_line": "count"})
     numbered = number_rows(names, FORECAST_KEY, publishing_order("unit_name"), "unit_no")
     return numbered.join(ends, FORECAST_KEY).selectExpr(
         "source", "last_line - count + unit_no AS line_no", "contest_id", "unit_no", "unit_name"

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsloom.functions.numbers import denoised
-from oddsloom.functions.times import MICROS_PER_DAY, seconds_between, utc_day
+from oddsloom.functions.times import seconds_between, utc_day
 from oddsloom.operators.ranking import keep_top
-from oddsloom.operators.sequences import by_time, join_as_of, scan_in_order
+from oddsloom.operators.sequences import join_as_of, scan_in_order
 
 _UNIT = ["contest_id", "unit_code"]
 
-# Stamps are whole seconds, so a chunk of this length holds at most 2.6 million readings of a unit.
-_CHUNK_MICROS = 30 * MICROS_PER_DAY
-
 
 def usable_runs(runs: DataFrame, units: DataFrame) -> DataFrame:
     """The model runs that give a known unit a ``p_a`` in [0, 1] at a known ``forecast_at``."""
@@ -28,7 +25,7 @@ def readings(usable: DataFrame) -> DataFrame:
 
 
 def _with_previous(series: DataFrame, column: str, name: str) -> DataFrame:
-    return scan_in_order(series, _UNIT, by_time("forecast_at", micros=_CHUNK_MICROS), previous={name: column})
+    return scan_in_order(series, _UNIT, ["forecast_at"], previous={name: column})
 
 
 def freshness(series: DataFrame, units: DataFrame) -> DataFrame:

@@ -1,75 +1,79 @@
 """Order-dependent work over sequences of any length: previous values, running totals, as-of joins and diffs.
 
-A plain window puts all rows of a key into one task. Here a key's sequence is cut into chunks of neighbouring ids or
-times. Every chunk is summed up in one row, those few rows are scanned per key, and each chunk is then scanned by
-itself, starting from what the chunks before it carry in. The rows are read twice, so checkpoint costly ones first.
+A plain window puts all rows of a key into one task, so the rows of each key are counted first. Ordinary keys get that
+plain window. Hot keys are cut into chunks at quantiles of their order, however their ids or times are spaced. Every
+chunk is summed up in one row, those few rows are scanned per key, and each chunk is then scanned by itself, starting
+from what the chunks before it carry in. Counting runs a job, so checkpoint costly rows first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsloom.functions.times import MICROS_PER_HOUR
+from oddsloom.runtime import broadcast_if_small, checkpointed
 
-# A chunk spans 2**22 neighbouring ids, about four million.
-ID_CHUNK_BITS = 22
+WINDOW_ROWS = 2_000_000
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-class Order(NamedTuple):
-    """SQL for ascending sort keys that are unique within a sequence, and for a chunk number that never falls."""
+def cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], window_rows: int) -> DataFrame | None:
+    """Add a ``_chunk`` number that rises along every key of more than ``window_rows`` rows and is null for the others.
 
-    keys: Sequence[str]
-    chunk: str
-
-
-def by_id(name: str, descending: bool = False, bits: int = ID_CHUNK_BITS) -> Order:
-    """Order by an integer column, in chunks of ``2**bits`` neighbouring values."""
-    position = f"~{name}" if descending else name
-    return Order([position], f"shiftright({position}, {bits})")
-
-
-def by_time(name: str, *tie_breaks: str, micros: int = MICROS_PER_HOUR) -> Order:
-    """Order by a timestamp column, in chunks of this length."""
-    return Order([name, *tie_breaks], f"unix_micros({name}) div {micros}")
+    Returns None if there is no such key. Cuts come from a sample, so chunks aim at half the limit.
+    """
+    key = F.struct(*keys)
+    hot = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > window_rows)
+    hot_rows = hot.agg(F.sum("count")).first()[0]
+    if not hot_rows:
+        return None
+    hot = broadcast_if_small(checkpointed(hot.select("_hot")))
+    long, ordinary = (rows.join(hot, key == F.col("_hot"), how) for how in ("left_semi", "left_anti"))
+    ranges = long.repartitionByRange(math.ceil(2 * hot_rows / window_rows), *keys, *map(F.expr, order))
+    chunked = checkpointed(ranges.withColumn("_chunk", F.spark_partition_id()))
+    return chunked.unionByName(ordinary, allowMissingColumns=True)
 
 
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     previous: Mapping[str, str] | None = None,
     totals: Mapping[str, str] | None = None,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of the same key. Each is given as a name and an SQL expression.
 
+    ``order`` is SQL for ascending sort keys that tell a key's rows apart; ``~id`` runs through ids backwards.
     An entry of ``previous`` adds its last non-null value in any earlier row; wrap it in a struct to see nulls too.
     An entry of ``totals`` adds its sum over the earlier rows and this one.
     """
     previous, totals = previous or {}, totals or {}
-    key, sort_keys = ", ".join(keys), ", ".join(order.keys)
+    key, sort_keys = ", ".join(keys), ", ".join(order)
 
     def scan(table: DataFrame, window: str, total_frame: str) -> DataFrame:
         lasts = {name: F.expr(f"last({name}, true) OVER ({window} {_BEFORE})") for name in previous}
         sums = {name: F.expr(f"sum({name}) OVER ({window} {total_frame})") for name in totals}
         return table.withColumns(lasts | sums)
 
-    added = {"_chunk": order.chunk, "_carried": "false", **previous, **totals}
-    rows = rows.withColumns({name: F.expr(value) for name, value in added.items()})
-    chunks = rows.groupBy(*keys, "_chunk").agg(
+    rows = rows.withColumns({name: F.expr(value) for name, value in {**previous, **totals}.items()})
+    chunked = cut_hot_keys(rows, keys, order, window_rows)
+    if chunked is None:
+        return scan(rows, f"PARTITION BY {key} ORDER BY {sort_keys}", _THROUGH)
+
+    chunks = chunked.where("_chunk IS NOT NULL").groupBy(*keys, "_chunk")
+    summaries = chunks.agg(
         F.expr("true AS _carried"),
         *(F.expr(f"max_by({name}, ({sort_keys})) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in previous),
         *(F.expr(f"sum({name}) AS {name}") for name in totals),
     )
-    carried_in = scan(chunks, f"PARTITION BY {key} ORDER BY _chunk", _BEFORE)
-    carried_in = carried_in.where(" OR ".join(f"{name} IS NOT NULL" for name in (*previous, *totals)))
-    started = rows.unionByName(carried_in, allowMissingColumns=True)
+    carried_in = scan(summaries, f"PARTITION BY {key} ORDER BY _chunk", _BEFORE)
+    started = chunked.withColumn("_carried", F.lit(False)).unionByName(carried_in, allowMissingColumns=True)
     scanned = scan(started, f"PARTITION BY {key}, _chunk ORDER BY _carried DESC, {sort_keys}", _THROUGH)
     return scanned.where("NOT _carried").drop("_chunk", "_carried")
 
@@ -87,7 +91,7 @@ def join_as_of(
         events.selectExpr(*keys, f"{event_time} AS _at", "false AS _is_probe", f"struct({payload}) AS _event"),
         allowMissingColumns=True,
     )
-    matched = scan_in_order(timeline, keys, by_time("_at", "_is_probe"), previous={"_event": "_event"})
+    matched = scan_in_order(timeline, keys, ["_at", "_is_probe"], previous={"_event": "_event"})
     return matched.where("_is_probe").select(*probes.columns, "_event.*")
 
 
@@ -101,7 +105,7 @@ def version_changes(versions: DataFrame, values: DataFrame, keys: Sequence[str],
     Each value is entered twice: as new in its own version, and as old in the next one.
     """
     stamp = f"struct({', '.join(name for name in versions.columns if name not in keys)})"
-    succession = scan_in_order(versions, keys, by_id(version, descending=True), previous={"_next": stamp})
+    succession = scan_in_order(versions, keys, [f"~{version}"], previous={"_next": stamp})
     return (
         values.join(succession, [*keys, version])
         .selectExpr(*keys, item, "value", f"posexplode(array({stamp}, _next)) AS (_age, _stamp)")

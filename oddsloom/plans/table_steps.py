@@ -10,7 +10,7 @@ from oddsloom.functions.times import parse_stamp
 from oddsloom.operators import calls, comparison, filings
 from oddsloom.operators.ranking import keep_last, keep_newest
 from oddsloom.operators.reshape import pivot_unique, unpivot_rest, with_share
-from oddsloom.operators.sequences import by_id, scan_in_order
+from oddsloom.operators.sequences import scan_in_order
 from oddsloom.operators.units import conform, tag_source
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import HISTORY, LEADING_SOURCES, LOG, MARKET
@@ -65,7 +65,7 @@ def log_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_line_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's position among those of its contest, from 1 in file order."""
     lines = Inputs(spark, data_dir).table(LOG.table).select("contest_id", "line_id")
-    return scan_in_order(lines, ["contest_id"], by_id("line_id", bits=18), totals={"row_no": "1"})
+    return scan_in_order(lines, ["contest_id"], ["line_id"], totals={"row_no": "1"})
 
 
 def log_candidate_sides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 32
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,6 +97,12 @@ def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a stored join side and mark it for broadcast if it fits. Measuring reads it once."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return F.broadcast(rows) if fits_broadcast(rows.agg(F.sum(row_bytes)).first()[0] or 0) else rows
+
+
 def full_width(spark: SparkSession, tasks_per_core: int) -> int:
     """The session's number of shuffle partitions, or fewer if that already keeps every core busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

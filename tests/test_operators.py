@@ -9,23 +9,23 @@ from oddsloom import runtime
 from oddsloom.operators import comparison, reshape
 from oddsloom.operators.conditioning import condition_on_calls
 from oddsloom.operators.draws import pack_with_repeats
-from oddsloom.operators.sequences import by_id, join_as_of, scan_in_order
+from oddsloom.operators.sequences import cut_hot_keys, join_as_of, scan_in_order
 from oddsloom.operators.vectors import sum_vectors
 from oddsloom.plans import collect, compare, table_steps
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import DRAWS, MARKET, RANKED
 from oddsloom.sources.tables import literal_table
-from tests.support import assert_same_rows, table, utc
+from tests.support import assert_same_rows, plan_of, table, utc
 
 TWO_UNITS = [(1, "X-1", "X-1", None, 3), (1, "Y", "Y", None, 2)]
 
 
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("bits", [0, 4, 63])
-def test_a_chunked_scan_equals_one_pass_whatever_the_chunk_size(spark, bits, descending):
-    rng = random.Random(bits)
+@pytest.mark.parametrize("window_rows", [8, 35, 1000])
+def test_a_chunked_scan_equals_one_pass_whatever_the_chunk_size(spark, window_rows, descending):
+    rng = random.Random(window_rows)
     rows = [
-        (rng.choice(["p", "q", None]), at, rng.choice([None, None, 1, 2, 3]))
+        (rng.choice(["p", "p", "q", None, None]), at, rng.choice([None, None, 1, 2, 3]))
         for at in rng.sample(range(-150, 150), 120)
     ]
     expected = []
@@ -38,13 +38,28 @@ def test_a_chunked_scan_equals_one_pass_whatever_the_chunk_size(spark, bits, des
     scanned = scan_in_order(
         literal_table(spark, rows, "key string, at bigint, value int"),
         ["key"],
-        by_id("at", descending=descending, bits=bits),
+        ["~at" if descending else "at"],
         previous={"before": "value"},
         totals={"total": "at"},
+        window_rows=window_rows,
     )
     assert_same_rows(scanned, expected)
 
 
+@pytest.mark.parametrize("spacing", [1, 10**8])
+def test_a_hot_key_is_cut_into_a_few_bounded_windows_however_its_ids_are_spaced(spark, spacing):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", f"id * {spacing} AS at")
+    windows = cut_hot_keys(rows, ["key"], ["at"], window_rows=1000).groupBy("key", "_chunk").count().collect()
+    assert sum(size for *_, size in windows) == 30_000 and max(size for *_, size in windows) <= 1000
+    assert sum(key == -1 for key, *_ in windows) == 20
+    assert {chunk for key, chunk, _ in windows if key != -1} == {None}
+
+
+def test_without_a_hot_key_a_scan_is_one_shuffle_and_one_window(spark):
+    scanned = scan_in_order(spark.range(100).selectExpr("id % 7 AS key", "id"), ["key"], ["id"], totals={"total": "id"})
+    assert plan_of(scanned).count("Exchange") == plan_of(scanned).count("Window ") == 1
+
+
 def test_an_as_of_join_looks_back_however_far_and_never_ahead(spark):
     events = literal_table(
         spark, [(1, utc(2020, 1, 1), 0.1), (1, utc(2025, 1, 1, 12), None)], "key int, at timestamp, value double"
