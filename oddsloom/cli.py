@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +16,30 @@ from oddsloom import plans
 from oddsloom.runtime import build_session
 from oddsloom.sources.store import StoredTable
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``oddsloom.plans`` that takes a session and a data folder, by name."""
-    jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.name and not name.startswith("_")
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = member
-    return jobs
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of a module that takes a session and a data folder, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+
+def find_jobs() -> Jobs:
+    """The jobs of all modules in ``oddsloom.plans``."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for module in modules for name, job in jobs_in(importlib.import_module(module.name)).items()}
+
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="oddsloom",
-        description="Collect, harmonise, compare and update probabilistic forecasts.",
+        description="Run a ready-made job over the tables in a folder.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -43,9 +51,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, by default one of the forecast jobs, and print the start of its result."""
+    jobs = jobs or find_jobs()
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("oddsloom").setLevel(logging.INFO)
