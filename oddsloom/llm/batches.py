@@ -103,10 +103,11 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return hashes ^ (hashes >> 32)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_before_spaces(texts: pa.Array, part_signs: bool = False) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into pieces, each a word with the white space before it. Also gives each text's range of pieces.
 
-    Nothing is lost, and no cut falls inside a run of white space, Unicode's included.
+    Nothing is lost, and no cut falls inside a run of white space, Unicode's included. With ``part_signs``, the
+    ASCII signs from ``!`` to ``/`` are also cut from an ASCII letter before them.
     """
     data, bounds = raw_bytes(texts)
     is_start = np.append((data == 0x20) | (data - 0x09 < 5), True)
@@ -114,6 +115,8 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_start[2:] &= data[:-1] != 0xC2
     is_start[3:] &= data[:-2] - 0xE1 > 2
+    if part_signs:
+        is_start[1:-1] |= (data[1:] - ord("!") < 15) & ((data[:-1] | 0x20) - ord("a") < 26)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return cut_bytes(data, starts, pa.large_string()), np.searchsorted(starts, bounds)
@@ -128,13 +131,15 @@ class PieceReader:
     CAPACITY = 500_000
     LONGEST_REMEMBERED = 40
 
-    def __init__(self, describe: Callable[[list[str]], Iterable[bytes]], record: np.dtype) -> None:
-        self._describe, self._record = describe, np.dtype(record)
+    def __init__(
+        self, describe: Callable[[list[str]], Iterable[bytes]], record: np.dtype, part_signs: bool = False
+    ) -> None:
+        self._describe, self._record, self._part_signs = describe, np.dtype(record), part_signs
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The records of all texts in order, and the bounds of each text among them."""
-        pieces, bounds = cut_before_spaces(texts)
+        pieces, bounds = cut_before_spaces(texts, self._part_signs)
         coded = pieces.dictionary_encode()
         packed = pa.array(self._look_up(python_values(coded.dictionary)), pa.large_binary())
         data, piece_bounds = raw_bytes(packed.take(coded.indices))

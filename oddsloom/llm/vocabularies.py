@@ -7,6 +7,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,33 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from oddsloom.llm.batches import PieceReader, per_worker, python_values, raw_bytes
+from oddsloom.llm.batches import PieceReader, bounds_of, cut_before_spaces, per_worker, python_values, raw_bytes
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether tokens spell out the text's bytes, split by the standard byte-level pattern and nothing else.
+
+    That pattern never looks behind, and joins neither white space to what precedes it nor a sign to a letter.
+    """
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    specials = pa.array([own["content"] for own in added], pa.string())
+    return (
+        definition["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(own[name] for own in added for name in ("lstrip", "rstrip", "single_word"))
+        and all(own["content"].split() == [own["content"]] for own in added)
+        and len(cut_before_spaces(specials, part_signs=True)[0]) == len(added)
+    )
+
+
 class JsonTokenizer:
     """A ``.json`` file of the tokenizers library. It adds no special tokens, and neither truncates nor pads."""
 
@@ -28,29 +50,36 @@ class JsonTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = self._check_splitting(json.loads(definition))
-        self._pieces = PieceReader(self._packed_ids, np.uint32)
-
-    @staticmethod
-    def _check_splitting(definition: dict) -> bool:
-        """The byte-level pattern never joins white space to what precedes it, and never looks behind."""
-        splitter = definition["pre_tokenizer"] or {}
-        return (
-            definition["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(own["rstrip"] or any(map(str.isspace, own["content"])) for own in definition["added_tokens"])
-        )
+        self._is_plain_byte_bpe = _is_plain_byte_bpe(json.loads(definition))
+        self._pieces = PieceReader(self._packed_pieces, np.uint32, part_signs=True)
+
+    @cached_property
+    def _widths(self) -> np.ndarray:
+        """How many bytes each id stands for."""
+        widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            widths[number] = len(added.content.encode())
+        return np.bincount(list(widths), list(widths.values())).astype(np.int64)
+
+    def _packed_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Words that bring their own space are encoded many at a time, and their ids parted again by counting bytes."""
+        is_word = [piece[0] in " \n" and not piece[-1].isspace() for piece in pieces]
+        words = list(compress(pieces, is_word))
+        ids = b"".join(self._packed_ids(list(map("".join, batched(words, 256)))))
+        token_bounds = bounds_of(self._widths[np.frombuffer(ids, np.uint32)])
+        cuts = 4 * np.searchsorted(token_bounds, raw_bytes(pa.array(words, pa.large_string()))[1])
+        joined = (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
+        single = self._packed_ids([piece for piece, word in zip(pieces, is_word) if not word])
+        return (next(joined if word else single) for word in is_word)
 
     def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 1024):
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False):
+        for some in batched(texts, 16):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds of each. Where that cannot change them, each word is encoded once."""
-        if self._splits_at_spaces:
+        if self._is_plain_byte_bpe:
             return self._pieces(texts)
         return _unpacked(list(self._packed_ids(python_values(texts))))
 
@@ -64,7 +93,7 @@ class JsonTokenizer:
 
     def is_stable(self, pair: str) -> bool:
         """Whether the tokens before and after a cut between these two characters are independent of each other."""
-        return self._splits_at_spaces and pair[1] in " \t\n\r" and not pair[0].isspace()
+        return self._is_plain_byte_bpe and pair[1] in " \t\n\r" and not pair[0].isspace()
 
 
 class PieceTokenizer:

@@ -53,7 +53,7 @@ def test_outliers_are_patched_instead_of_widening_their_block():
     assert starts.tolist() == [0, 7 + 3 * 16 + 2 * 4] and len(coded) == starts[1] + 7 + 3 * 16
 
 
-FRAGMENTS = [*"ab'sé1.😀 \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab'sé1.,-😀 \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000", "  ", "'ll", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
