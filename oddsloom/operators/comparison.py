@@ -8,23 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.naming import clean_names
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.operators.reshape import distinct_labels
 
 UNIT = ["contest_id", "unit_name", "unit_code"]
 MATRIX_HEAD = [*UNIT, "weight"]
 
 
-def forecast_cells(forecasts: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """One row per contest, source, name and code, with the ``p_low`` and ``p_high`` that it was given.
+def extreme_values(forecasts: DataFrame, *by: str) -> DataFrame:
+    """Of each cell's rows per group ``by``, however many, just two: its lowest and its highest ``p_a``."""
+    extremes = forecasts.groupBy(*by, "source", *UNIT).agg(F.expr("array(min(p_a), max(p_a)) AS p_a"))
+    return extremes.withColumn("p_a", F.explode("p_a"))
+
+
+def forecast_cells(forecasts: DataFrame, tolerance: float = 0.0, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group ``by``, contest, source, name and code, with the ``p_low`` and ``p_high`` that it was given.
 
     The cell is in ``conflict`` if those differ by more than ``tolerance``. Its ``p_a`` is then null, since picking
     either value would hide a mistake.
     """
-    cells = forecasts.groupBy("source", *UNIT).agg(F.expr("min(p_a) AS p_low"), F.expr("max(p_a) AS p_high"))
+    cells = forecasts.groupBy(*by, "source", *UNIT).agg(F.expr("min(p_a) AS p_low"), F.expr("max(p_a) AS p_high"))
     agreed = F.expr("p_low <=> p_high") | (F.expr("p_high - p_low") <= tolerance)
     return cells.withColumns({"p_a": F.when(agreed, F.col("p_high")), "conflict": ~agreed})
 
 
+def newest_cells(stack: DataFrame, tolerance: float) -> DataFrame:
+    """The cells of each ``feed``'s newest edition. Repeats collapse before the shuffle, so none meet in the ranking."""
+    editions = extreme_values(stack, "feed", "edition_id")
+    return forecast_cells(keep_newest_in_one_pass(editions, ["contest_id", "source", "feed"], "edition_id"), tolerance)
+
+
 def conflicts(cells: DataFrame) -> DataFrame:
     """The cells with several values, as a report."""
     return cells.where("conflict").selectExpr("source", *UNIT, "p_low", "p_high", "'conflicting values' AS problem")
@@ -44,10 +57,32 @@ def side_by_side(cells: DataFrame, units: DataFrame, columns: Mapping[str, str])
     """
     stack = cells.select(*UNIT, "source", "p_a").unionByName(units.select(*MATRIX_HEAD), allowMissingColumns=True)
     source, p_a = F.col("source"), F.col("p_a")
-    values = [F.max(F.when(source == label, p_a)).alias(name) for label, name in columns.items()]
+    values = [
+        F.max(F.when(source == label, p_a)).alias(name, metadata={"source": label}) for label, name in columns.items()
+    ]
     return stack.groupBy(*UNIT).agg(F.expr("max(weight) AS weight"), *values)
 
 
+def sources_shown(matrix: DataFrame) -> list[str]:
+    """The exact labels behind a matrix's source columns. Parquet stores them with the table."""
+    return [field.metadata["source"] for field in matrix.schema if "source" in field.metadata]
+
+
+def leading_columns(matrix: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """A matrix with only the sources that it was made to start with."""
+    return matrix.select(*MATRIX_HEAD, *source_columns(leading).values())
+
+
+def with_weights(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Add the ``weight`` of the unit that both name and code match, and a row for each unit that nothing matches.
+
+    This is a full join made in two halves, since Spark could not split a hot key of a real one.
+    """
+    weights = units.select(MATRIX_HEAD)
+    unmatched = weights.join(rows.select(UNIT).distinct(), UNIT, "left_anti")
+    return rows.join(weights, UNIT, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def compare(forecasts: DataFrame, units: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
     """The comparison matrix of current forecasts. Without ``sources``, every source found gets a column."""
     sources = distinct_labels(forecasts, "source") if sources is None else sources

@@ -1,6 +1,7 @@
 """Run the streaming jobs over an input table, batch by batch, and return the table that each keeps.
 
-Each job has its own folder in ``out_dir``. Running it again with the same ``out_dir`` goes on where it stopped.
+Each job has its own folder in ``out_dir``. Running it again with the same ``out_dir`` goes on where it stopped,
+and takes up the files that have landed in the table since.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddsloom.operators.comparison import leading_columns
 from oddsloom.operators.draws import pack_with_repeats
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import ARCHIVE, HISTORY, LEADING_SOURCES
@@ -102,10 +104,13 @@ def stream_source_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_comparison_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the published comparison matrix current while hand-entered filings arrive."""
+    """Keep the published comparison matrix current while hand-entered filings arrive.
+
+    The stored matrix has every source; the one returned has the leading ones, whose columns are always the same.
+    """
     run = _Run("live_comparison", spark, data_dir, out_dir)
     current, matrix = run.table("current_filings", "contest_id"), run.table("comparison_matrix", "contest_id")
     run.finish(
         matrix=forecasts.track_matrix(run.stream("filed_forecasts"), run.inputs.units, LEADING_SOURCES, current, matrix)
     )
-    return matrix.read()
+    return leading_columns(matrix.read(), LEADING_SOURCES)

@@ -5,8 +5,10 @@ subfolder instead, which counts only once Spark has put its ``_SUCCESS`` marker
 
     comparison_matrix/whole-000001/      superseded
     comparison_matrix/whole-000002/      the table as last replaced
-    comparison_matrix/changes-000003/    new rows for some keys
-    comparison_matrix/changes-000004/    no marker: the job was stopped, so this is ignored
+    comparison_matrix/changes-000003/    superseded
+    comparison_matrix/merged-000004/     all changes since the whole version
+    comparison_matrix/changes-000005/    new rows for some keys
+    comparison_matrix/changes-000006/    no marker: the job was stopped, so this is ignored
 
 Nothing here deletes a file. A table has one writer at a time.
 """
@@ -26,7 +28,7 @@ from oddsloom.operators.ranking import keep_newest_in_one_pass
 
 log = logging.getLogger(__name__)
 
-_VERSION_FOLDER = re.compile(r"(?:whole|changes)-(\d+)")
+_VERSION_FOLDER = re.compile(r"(?:whole|merged|changes)-(\d+)")
 _VERSION_COLUMN = "_version"
 
 
@@ -41,6 +43,11 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def _size(spark: SparkSession, location: str) -> int:
+    files, path = _locate(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder. A missing folder has none."""
     files, path = _locate(spark, folder)
@@ -83,7 +90,8 @@ class StoredTable:
         """The last finished whole version and the finished changes after it, oldest first."""
         folders: list[str] = []
         for _, name in reversed(self._versions()):
-            if _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            is_merged = folders and folders[0].startswith(f"{self.path}/merged") and not name.startswith("whole")
+            if not is_merged and _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 folders.insert(0, f"{self.path}/{name}")
                 if name.startswith("whole"):
                     break
@@ -132,10 +140,18 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Give the keys in ``rows`` exactly these rows, all at once, and return them as read back."""
-        if len(self.current_folders()) > self._compact_after:
-            self.replace(self.read())
+        if len(folders := self.current_folders()) > self._compact_after:
+            self._compact(folders)
         return self._write("changes", self._next_version(), rows)
 
+    def _compact(self, folders: list[str]) -> None:
+        """Merge the changes among themselves. Only once they reach half its size is the whole version rewritten."""
+        first, *changes = (_size(self.spark, folder) for folder in folders)
+        if folders[0].startswith(f"{self.path}/whole") and 2 * sum(changes) < first:
+            self._write("merged", self._next_version(), self._load(folders[1:]))
+        else:
+            self.replace(self._load(folders))
+
     def _write(self, extent: str, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Files are sorted by key, so that a reader who wants a few keys can skip most row groups."""
         stamped = rows.sortWithinPartitions(*self.key).withColumn(_VERSION_COLUMN, F.lit(version))
@@ -145,7 +161,7 @@ class KeyedTable(StoredTable):
         """Only the changes are ranked. The whole version, which may be far larger, just loses the changed keys."""
         if len(folders) <= 1:
             return super()._load(folders).drop(_VERSION_COLUMN)
-        changes = [folder for folder in folders if folder.startswith(f"{self.path}/changes")]
+        changes = [folder for folder in folders if not folder.startswith(f"{self.path}/whole")]
         rows = keep_newest_in_one_pass(super()._load(changes), self.key, _VERSION_COLUMN)
         if folders[0] not in changes:
             changed = super()._load(changes).selectExpr(*(f"{name} AS _changed_{name}" for name in self.key)).distinct()

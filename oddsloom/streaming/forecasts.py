@@ -12,12 +12,13 @@ from oddsloom.adapters.base import DocumentAdapter
 from oddsloom.operators import comparison, filings
 from oddsloom.operators.prices import daily_bars
 from oddsloom.operators.ranking import keep_newest_in_one_pass
+from oddsloom.operators.reshape import distinct_labels
 from oddsloom.operators.units import tag_source
 from oddsloom.runtime import cached, checkpointed, run_together
 from oddsloom.schemas import FORECAST
 from oddsloom.sources.markets import read_quotes
 from oddsloom.sources.store import KeyedTable
-from oddsloom.streaming.running import contests_to_refresh, touched_contests
+from oddsloom.streaming.running import touched_contests
 
 _UNUSABLE_RUN = "CASE WHEN unit_name IS NULL THEN 'no unit name' WHEN forecast_at IS NULL THEN 'unreadable stamp' END"
 
@@ -82,18 +83,24 @@ def track_newest_edition(
 
 
 def track_matrix(
-    filed: DataFrame, units: DataFrame, sources: Sequence[str], current: KeyedTable, matrix: KeyedTable
+    filed: DataFrame, units: DataFrame, leading: Sequence[str], current: KeyedTable, matrix: KeyedTable
 ) -> DataStreamWriter:
-    """Keep the comparison ``matrix`` of these sources up to date, from the ``current`` filings; both keyed by contest.
+    """Keep the comparison ``matrix`` up to date, from the ``current`` filings; both are keyed by contest.
 
-    A touched contest's rows are replaced as a whole, so a row that no current filing has any more is gone.
+    A touched contest's rows are replaced as a whole, so a row that no current filing has any more is gone. Every source
+    found gets a column after the ``leading`` ones. A new one may rename others, so it has the whole matrix rewritten.
     """
     entries = filed.select("contest_id", "source", "filing_id", "unit_name", "unit_code", "p_a")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        narrow = contests_to_refresh(batch, matrix)
+        narrow = touched_contests(batch)
         merged = current.upsert(filings.current_filings(narrow(current.read()).unionByName(batch)).distinct())
-        matrix.upsert(comparison.compare(merged, narrow(units), sources))
+        shown = comparison.sources_shown(matrix.read()) if matrix.exists() else None
+        sources = list(dict.fromkeys([*leading, *sorted({*(shown or ()), *distinct_labels(merged, "source")})]))
+        if sources == shown:
+            matrix.upsert(comparison.compare(merged, narrow(units), sources))
+        else:
+            matrix.replace(comparison.compare(current.read(), units, sources))
 
     current.declare(entries.schema)
     return entries.writeStream.foreachBatch(refresh)

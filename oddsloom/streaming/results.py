@@ -43,12 +43,10 @@ def track_scoreboard(feed: DataFrame, units: DataFrame, outcomes: KeyedTable, bo
     return _on_changed_calls(feed, outcomes, refresh)
 
 
-def _as_lists(called: DataFrame, contests: DataFrame) -> DataFrame:
-    """One row per contest with its ``codes_a`` and ``codes_b``. Empty lists record that the last call was retracted."""
-    codes = [
-        F.expr(f"sort_array(collect_list(unit_code) FILTER (WHERE side = '{side}')) AS codes_{side}") for side in "ab"
-    ]
-    return called.unionByName(contests.select("contest_id"), allowMissingColumns=True).groupBy("contest_id").agg(*codes)
+def _with_empty_lists(called: DataFrame, contests: DataFrame) -> DataFrame:
+    """The called codes, and a row of nulls for each contest without any, which records that its last was retracted."""
+    uncalled = contests.select("contest_id").distinct().subtract(called.select("contest_id").distinct())
+    return called.unionByName(uncalled, allowMissingColumns=True)
 
 
 def track_conditional_forecast(
@@ -71,7 +69,7 @@ def track_conditional_forecast(
         called = calls.called_sets(narrow(outcomes.read()), narrow(manual_calls))
         run_together(
             changed.sparkSession,
-            lambda: called_lists.upsert(_as_lists(called, changed)),
+            lambda: called_lists.upsert(_with_empty_lists(called, changed)),
             lambda: chances.upsert(condition_on_calls(narrow(strips), called, narrow(units))),
         )
 

@@ -17,6 +17,8 @@ from oddsloom.sources.tables import read_table, table_path
 # Up to this many touched contests are named in a filter, which lets Parquet scans skip files and row groups.
 LISTED_CONTESTS = 5_000
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
 Narrow = Callable[[DataFrame], DataFrame]
 
 
@@ -26,21 +28,23 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream of about this many batches.
+    """An input table, be it one file or a growing folder, as a stream of about this many batches.
+
+    Spark's batches are made of whole files. So each call first cuts the files that it has not seen before into
+    deliveries, exactly once and without a shuffle. Use ``watch_folder`` for a feed that arrives in pieces anyway.
 
-    A table of enough files is streamed where it lies. One of fewer files is first dealt out into that many, once,
-    so that a restarted run finds the same deliveries. Such a small, fixed input gets at most one state partition
-    per core, since every partition costs a commit in every batch.
+    Every state partition costs a commit in every batch, so their number follows the table's size at the first call.
     """
-    rows = read_table(spark, data_dir, table)
-    deliveries = StoredTable(spark, f"{work_dir}/deliveries")
-    if not deliveries.exists():
-        files = len(rows.inputFiles())
-        if files >= batches:
-            return watch_folder(spark, table_path(data_dir, table), table, math.ceil(files / batches))
-        deliveries.replace(rows.repartition(batches))
-    session = with_setting(spark, "spark.sql.shuffle.partitions", str(full_width(spark, tasks_per_core=1)))
-    return watch_folder(session, deliveries.current_folders()[0], table)
+    n_rows, deliveries = read_table(spark, data_dir, table).count(), f"{work_dir}/deliveries"
+    # A stream takes a lone file only by a pattern, which matches a folder of that name just as well.
+    landed = spark.readStream.schema(TABLES[table]).parquet(table_path(data_dir, f"{{{table}}}"))
+    intake = landed.writeStream.format("parquet").option("maxRecordsPerFile", math.ceil(n_rows / batches))
+    run_to_end({"intake": intake.option("path", deliveries)}, work_dir)
+
+    n_files = len(spark.read.schema(TABLES[table]).parquet(deliveries).inputFiles())
+    per_core = 1 + n_rows // (ROWS_PER_STATE_PARTITION * spark.sparkContext.defaultParallelism)
+    session = with_setting(spark, "spark.sql.shuffle.partitions", str(full_width(spark, per_core)))
+    return watch_folder(session, deliveries, table, max(math.ceil(n_files / batches), 1))
 
 
 def run_to_end(writers: Mapping[str, DataStreamWriter], work_dir: str) -> None:

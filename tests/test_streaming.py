@@ -1,5 +1,6 @@
 """Streams end with the same tables after a crash, and do only the work that a batch calls for."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +11,7 @@ from oddsloom.plans.publishers import DRAWS
 from oddsloom.sources.store import KeyedTable
 from oddsloom.sources.tables import read_table
 from oddsloom.streaming import forecasts, results
-from oddsloom.streaming.running import run_to_end, touched_contests, watch_folder
+from oddsloom.streaming.running import replay_table, run_to_end, touched_contests, watch_folder
 from tests import plain_documents
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, table, utc
 
@@ -72,16 +73,29 @@ def test_unreadable_archives_are_quarantined_once_across_a_restart(spark, odd_di
     assert_same_rows(quarantine.select("edition_id"), [(20,), (30,), (50,), (60,), (70,)])
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "result_calls").repartitionByRange(8, "called_at").write.parquet(
-        f"{tmp_path}/result_calls.parquet"
-    )
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_file_that_lands_between_runs_is_taken_exactly_once(spark, tmp_path, n_files):
+    def land(number):
+        call = table(spark, "result_calls", [(number, 1, NOON, f"U{number}", 1)])
+        call.write.parquet(f"{tmp_path}/result_calls.parquet", mode="append")
+
+    for number in range(n_files):
+        land(number)
+    assert live.stream_live_outcomes(spark, str(tmp_path), str(tmp_path)).count() == n_files
+    land(n_files)
+    every_call = [(number,) for number in range(n_files + 1)]
     for _ in range(2):
-        assert_matches_sql(
-            live.stream_live_outcomes(spark, str(tmp_path), str(tmp_path)), odd_dir, live_sql.STREAM_LIVE_OUTCOMES
-        )
-    assert not (tmp_path / "live_outcomes" / "deliveries").exists()
-    assert len(list((tmp_path / "live_outcomes" / "outcomes").iterdir())) == 3
+        assert_same_rows(live.stream_live_outcomes(spark, str(tmp_path), str(tmp_path)).select("call_id"), every_call)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/live_outcomes/outcomes/*").select("call_id"), every_call)
+
+
+def test_one_large_file_is_cut_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"})
+    calls = table(spark, "result_calls", [(number, 1, NOON, f"U{number}", 1) for number in range(10_000)]).toArrow()
+    pq.write_table(calls, tmp_path / "result_calls.parquet", row_group_size=500)
+    replay_table(spark, str(tmp_path), "result_calls", str(tmp_path / "work"))
+    deliveries = spark.read.parquet(f"{tmp_path}/work/deliveries")
+    assert deliveries.count() == 10_000 and len(deliveries.inputFiles()) > 10
 
 
 def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, odd_dir, tmp_path, settings):
@@ -119,10 +133,10 @@ def test_a_retraction_brings_draws_back_and_other_contests_are_left_alone(spark,
         )
 
     deliver(5, 1)
-    assert rows_of(lists.read()) == [(1, ["X1"], [])]
+    assert rows_of(lists.read()) == [(1, "a", "X1")]
     assert_same_rows(chances.read(), [(1, "X-1", 1.0, 1), (1, "Y", 1.0, 1), (2, "Z", None, 0)])
     deliver(6, None)
-    assert rows_of(lists.read()) == [(1, [], [])]
+    assert rows_of(lists.read()) == [(1, None, None)]
     assert_same_rows(chances.read(), [(1, "X-1", 0.5, 2), (1, "Y", 0.5, 2), (2, "Z", None, 0)])
     assert spark.read.parquet(chances.current_folders()[-1]).where("contest_id = 2").isEmpty()
 
@@ -144,3 +158,15 @@ def test_a_newer_filing_removes_rows_and_a_late_older_one_changes_nothing(spark,
     deliver(2, "Typo", 0.1)
     assert deliver(2, "Y", 0.2) == {"X-1": None, "Y": 0.2, "Z": None, "Typo": 0.1}
     assert deliver(3, "X-1", 0.3) == deliver(1, "Y", 0.4) == {"X-1": 0.3, "Y": None, "Z": None}
+
+
+def test_a_source_first_seen_in_a_later_run_gets_its_column_in_the_stored_matrix(spark, tmp_path):
+    table(spark, "contest_units", UNITS).write.parquet(f"{tmp_path}/contest_units.parquet")
+    for filing in (1, 1, "guest", NOON, "Y", "Y", None, 0.1), (2, 2, "Guest", NOON, "Z", "Z", None, 0.2):
+        table(spark, "filed_forecasts", [filing]).write.parquet(f"{tmp_path}/filed_forecasts.parquet", mode="append")
+        returned = live.stream_comparison_matrix(spark, str(tmp_path), str(tmp_path))
+    stored = KeyedTable(spark, f"{tmp_path}/live_comparison/comparison_matrix", ["contest_id"]).read()
+    assert stored.columns == [*returned.columns, "guest", "guest_2"]
+    assert_same_rows(
+        stored.select("unit_code", "guest", "guest_2"), [("X-1", None, None), ("Y", None, 0.1), ("Z", 0.2, None)]
+    )
