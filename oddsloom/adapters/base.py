@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsloom.operators.units import conform, conform_editions
 
@@ -44,14 +45,17 @@ class DocumentAdapter(Adapter):
     """An adapter for landed files or fetched pages, each of which is one edition.
 
     ``decode`` gives ``contest_id``, ``edition_id``, the document's ``location``, its ``problem`` and its content.
+    It may add a ``warning``, which is reported like a problem although the document is used.
     """
 
     def problems(self, decoded: DataFrame) -> DataFrame:
+        if "warning" in decoded.columns:
+            decoded = decoded.withColumn("problem", F.coalesce("problem", "warning"))
         return decoded.where("problem IS NOT NULL").select("contest_id", "edition_id", "location", "problem")
 
     def readable(self, decoded: DataFrame) -> DataFrame:
         """The decoded documents without a problem."""
-        return decoded.where("problem IS NULL").drop("location", "problem")
+        return decoded.where("problem IS NULL").drop("location", "problem", "warning")
 
     def editions(self, decoded: DataFrame) -> DataFrame:
         return self.readable(decoded)

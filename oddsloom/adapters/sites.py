@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.adapters.base import DocumentAdapter
@@ -18,6 +18,7 @@ from oddsloom.schemas import Sides
 from oddsloom.sources import csv_text, web
 
 _IN_ORDER = "OVER (PARTITION BY contest_id, edition_id ORDER BY row_no)"
+_FIRST_OBJECT = r'\{(?=")(?:"[^"]*+"|[^"{}]++)*+\}'
 
 
 def _entry_pages(pages: DataFrame, kind: str) -> DataFrame:
@@ -31,26 +32,37 @@ class RankedTables(DocumentAdapter):
     """Pages whose first table ranks the units from A's safest to B's safest.
 
     A row gives only the favourite's percentage. Who that is shows in a running total, which rises over A's units
-    and falls over B's. ``unit_rows`` is the first and last row that holds a unit; cells are counted from 1.
+    and falls over B's. Every row with a whole number in its ``rank_cell`` holds a unit; cells are counted from 1.
+
+    ``unit_rows`` pins the first and last row to be taken instead. A page with units outside them is then reported.
     """
 
     kind: str
-    unit_rows: tuple[int, int]
     name_cell: int
     percent_cell: int
     total_cell: int
     name_rules: Rules = ()
+    rank_cell: int = 1
+    unit_rows: tuple[int, int] | None = None
+
+    def _is_ranked(self, cells: Column) -> Column:
+        return F.get(cells, self.rank_cell - 1).rlike(r"^\d+\.?$")
 
     def decode(self, landed: DataFrame) -> DataFrame:
-        pages = with_costly_column(_entry_pages(landed, self.kind), "grid", F.get(markup.page_tables("body"), 0))
-        problem = "CASE WHEN NOT has_body THEN 'no body' WHEN grid IS NULL THEN 'no table' END AS problem"
-        return pages.selectExpr("contest_id", "edition_id", "location", problem, "grid")
+        pages = with_costly_column(_entry_pages(landed, self.kind), "tables", markup.page_tables("body"))
+        problem = f"""CASE WHEN NOT has_body THEN 'no body' WHEN tables IS NULL THEN '{web.OVERSIZED}'
+                           WHEN size(tables) = 0 THEN 'no table' END AS problem"""
+        pages = pages.selectExpr("contest_id", "edition_id", "location", problem, "get(tables, 0) AS grid")
+        if self.unit_rows is None:
+            return pages
+        first, last = self.unit_rows
+        cut = F.filter("grid", lambda cells, at: ~(at + 1).between(first, last) & self._is_ranked(cells))
+        return pages.withColumn("warning", F.when(F.size(cut) > 0, f"units left out: not in rows {first} to {last}"))
 
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The unit rows, with the text of their ``name_text``, ``percent_text`` and ``total_text`` cells."""
-        rows = explode_numbered(self.readable(decoded), "grid", "row_no", "cells").where(
-            F.col("row_no").between(*self.unit_rows)
-        )
+        is_unit = F.col("row_no").between(*self.unit_rows) if self.unit_rows else self._is_ranked(F.col("cells"))
+        rows = explode_numbered(self.readable(decoded), "grid", "row_no", "cells").where(is_unit)
         wanted = {"name_text": self.name_cell, "percent_text": self.percent_cell, "total_text": self.total_cell}
         return rows.withColumns({name: F.get("cells", at - 1) for name, at in wanted.items()}).drop("grid", "cells")
 
@@ -86,38 +98,45 @@ class RankedTables(DocumentAdapter):
 class ScriptBundles(DocumentAdapter):
     """Pages whose main script holds an object of A's percentages by unit name.
 
-    ``script_path`` is a regex for that script's path. The bundle's data module fills at most its first
-    ``module_chars`` characters, and ``data_pattern`` finds the object in it; objects further on are not forecasts.
+    ``script_path`` is a regex for that script's path. The first match of ``data_pattern`` is the object; by default
+    that is the first one with a quoted key, up to its closing brace, wherever in the script it lies.
+
+    ``module_chars`` pins the search to that many leading characters. A page whose object runs past them is reported.
     """
 
     kind: str
     script_path: str
-    module_chars: int
-    data_pattern: str
     whole_contest: str
     name_rules: Rules = ()
+    data_pattern: str = _FIRST_OBJECT
+    module_chars: int | None = None
 
     def script_links(self, pages: DataFrame) -> DataFrame:
         """Each entry page with the ``target_url`` of its main script, null if it loads none."""
-        sources = markup.attribute_values(markup.script_elements("body"), "src")
-        entries = _entry_pages(pages, self.kind).withColumn("sources", sources)
+        entries = with_costly_column(_entry_pages(pages, self.kind), "sources", markup.script_elements("body"))
+        entries = entries.withColumn("sources", markup.attribute_values("sources", "src"))
         path = F.get(keep_matching("sources", re.compile(f"^(?:{self.script_path})$")), 0)
         return entries.withColumn("target_url", F.concat(urls.site_root("location"), path)).drop("body", "sources")
 
     def data_objects(self, pages: DataFrame) -> DataFrame:
-        """Each fetched main script with the text of its ``data`` object, null if it has none."""
+        """Each fetched main script with the text of its ``data`` object, if any, and whether that ``is_cut``."""
         scripts = pages.where(F.isnotnull("body") & occurs(re.compile(self.script_path), "url"))
-        data = F.regexp_substr(F.substring("body", 1, self.module_chars), F.lit(self.data_pattern))
-        return scripts.select("crawl_id", "url", "fetch_id", data.alias("data"))
+        searched, is_cut = F.col("body"), F.lit(False)
+        if self.module_chars is not None:
+            searched = F.substring("body", 1, self.module_chars)
+            lost = [~searched.rlike(own) & F.col("body").rlike(own) for own in (_FIRST_OBJECT, self.data_pattern)]
+            is_cut = lost[0] | lost[1]
+        data = F.regexp_substr(searched, F.lit(self.data_pattern))
+        return scripts.select("crawl_id", "url", "fetch_id", data.alias("data"), is_cut.alias("is_cut"))
 
     def decode(self, landed: DataFrame) -> DataFrame:
-        problem = """CASE WHEN NOT has_body THEN 'no body' WHEN target_url IS NULL THEN 'no main script'
-                          WHEN target_fetch_id IS NULL THEN 'script not fetched'
-                          WHEN data IS NULL THEN 'no data in script' END AS problem"""
+        cut = f"if(is_cut, 'units left out: past character {self.module_chars}', NULL)"
+        problem = f"""CASE WHEN NOT has_body THEN 'no body' WHEN target_url IS NULL THEN 'no main script'
+                           WHEN target_fetch_id IS NULL THEN 'script not fetched'
+                           WHEN data IS NULL THEN coalesce({cut}, 'no data in script') END AS problem"""
         followed = web.attach_targets(self.script_links(landed), self.data_objects(landed))
-        return followed.selectExpr(
-            "contest_id", "edition_id", "coalesce(target_url, location) AS location", problem, "data"
-        )
+        location = "coalesce(target_url, location) AS location"
+        return followed.selectExpr("contest_id", "edition_id", location, problem, f"{cut} AS warning", "data")
 
     def entries(self, decoded: DataFrame) -> DataFrame:
         """The data objects cut at their commas: each piece's quoted ``label`` and ``value_text``, null if absent."""
@@ -149,9 +168,8 @@ class LinkedSheets(DocumentAdapter):
 
     def sheet_links(self, pages: DataFrame) -> DataFrame:
         """One row per entry page and distinct ``target_url`` of a sheet. A page without any has one null row."""
-        entries = _entry_pages(pages, self.kind).withColumn(
-            "hrefs", markup.attribute_values(markup.anchor_tags("body"), "href")
-        )
+        entries = with_costly_column(_entry_pages(pages, self.kind), "hrefs", markup.anchor_tags("body"))
+        entries = entries.withColumn("hrefs", markup.attribute_values("hrefs", "href"))
         wanted = F.array_distinct(keep_matching("hrefs", self.link_pattern))
         return entries.withColumn("target_url", F.explode_outer(wanted)).drop("body", "hrefs")
 

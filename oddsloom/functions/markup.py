@@ -2,8 +2,8 @@
 
 One left-to-right pattern recognises all markup, so whatever sits inside a comment, a script or a quoted attribute
 is never mistaken for a tag. Its repetitions are possessive: time is linear in the page and the stack stays flat.
-Anchors and scripts are found inside the JVM. Text, cells and attribute values pass through Python, since Spark has
-no function that decodes entities.
+Anchors and scripts are found inside the JVM. Text, cells and attribute values with an ``&`` pass through Python,
+since Spark has no function that decodes entities.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from html.entities import html5
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -30,8 +31,9 @@ _COMMENT = rf"<!--(?:-?>|.*?(?:--!?>|{_PAGE_END}))"
 # Any start or end tag, or a doctype, processing instruction or malformed end tag.
 _OTHER_MARKUP = rf"</?[a-z][^\s/>]*+(?:{_ATTRIBUTES})?+>?|<[!?/][^>]*+>?"
 
-# The HTML standard clamps colspan to this.
-_WIDEST_SPAN = 1000
+# A few bytes of colspan can ask for billions of cells. A page whose tables would outgrow it by more than this many
+# bytes, counting eight for each cell, is refused.
+MAX_EXPANSION_BYTES = 2**26
 
 
 def _raw_element(name: str) -> str:
@@ -50,7 +52,7 @@ _MARKUP = f"{_COMMENT}|{_SCRIPT}|{_raw_element('style')}|{_OTHER_MARKUP}"
 _ANY_MARKUP = re.compile(f"(?ais){_MARKUP}")
 _TABLE_MARKUP = re.compile(rf"(?ais)<(/?(?:table|thead|tbody|tfoot|tr|td|th))({_ATTRIBUTES})>|{_MARKUP}")
 _COLSPAN = re.compile(_attribute("colspan"), re.ASCII)
-_SPAN_DIGITS = re.compile(r"""["']?\s*\+?0*([1-9]\d{0,4})""", re.ASCII)
+_SPAN_DIGITS = re.compile(r"""["']?\s*\+?0*([1-9]\d{0,17})""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w++;?|[a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
 
@@ -80,17 +82,12 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return _decode(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
 
 
-def _attribute_text(value: str | None) -> str | None:
-    if value and value[0] in "\"'":
-        value = value[1:].removesuffix(value[0])
-    return _ENTITY.sub(_decode_in_attribute, value) if value and "&" in value else value
-
-
 @F.arrow_udf(ArrayType(StringType()))
-def _attribute_texts(pages: pa.Array) -> pa.Array:
-    return pa.array(
-        [values and list(map(_attribute_text, values)) for values in pages.to_pylist()], pa.list_(pa.string())
-    )
+def _decode_attributes(pages: pa.Array) -> pa.Array:
+    values = pages.values
+    decoded = [_ENTITY.sub(_decode_in_attribute, value) for value in values.drop_null().to_pylist()]
+    replaced = pc.replace_with_mask(values, values.is_valid(), pa.array(decoded, values.type))
+    return pa.ListArray.from_arrays(pages.offsets, replaced)
 
 
 def attribute_values(tags: ColumnOrName, name: str) -> Column:
@@ -98,8 +95,14 @@ def attribute_values(tags: ColumnOrName, name: str) -> Column:
 
     Entities are decoded. As in a browser, the ``&copy=1`` of a query string is not one.
     """
-    pattern = F.lit(_attribute(name))
-    return _attribute_texts(F.transform(tags, lambda tag: F.get(F.regexp_extract_all(tag, pattern, 1), 0)))
+
+    def unquoted(tag: Column) -> Column:
+        value = F.get(F.regexp_extract_all(tag, F.lit(_attribute(name)), 1), 0)
+        return F.regexp_replace(value, r"""\A(?:"([^"]*+)"?|'([^']*+)'?)""", "$1$2")
+
+    values = F.transform(tags, unquoted)
+    decoded = _decode_attributes(F.transform(values, lambda value: F.when(value.contains("&"), value)))
+    return F.zip_with(values, decoded, lambda value, plain: F.coalesce(plain, value))
 
 
 def _text_of(page: str) -> str:
@@ -135,6 +138,11 @@ class _Table:
         elif name not in ("tr", "/td", "/th"):
             self.in_row = False
 
+    def expanded_bytes(self) -> int:
+        """About how much memory its grid would take."""
+        width = max((sum(span for span, _ in row) for row in self.rows), default=0)
+        return 8 * width * len(self.rows) + sum(span * sum(map(len, text)) for row in self.rows for span, text in row)
+
     def grid(self) -> list[list[str | None]]:
         """The rows with spans repeated and short rows padded."""
         rows = [
@@ -147,10 +155,10 @@ class _Table:
 def _column_span(attributes: str) -> int:
     attribute = _COLSPAN.match(f"<td{attributes}>")
     digits = attribute and _SPAN_DIGITS.match(attribute[1] or "")
-    return min(int(digits[1]), _WIDEST_SPAN) if digits else 1
+    return int(digits[1]) if digits else 1
 
 
-def _tables_of(page: str) -> list[list[list[str | None]]]:
+def _tables_of(page: str) -> list[list[list[str | None]]] | None:
     tables: list[_Table] = []
     open_tables: list[_Table] = []
     pieces, stride = _TABLE_MARKUP.split(page), _TABLE_MARKUP.groups + 1
@@ -166,11 +174,16 @@ def _tables_of(page: str) -> list[list[list[str | None]]]:
         for table in open_tables if text else ():
             if table.cell is not None:
                 table.cell.append(_decode(text))
+    if sum(table.expanded_bytes() for table in tables) > 8 * len(page) + MAX_EXPANSION_BYTES:
+        return None
     return [table.grid() for table in tables]
 
 
 @F.arrow_udf(ArrayType(ArrayType(ArrayType(StringType()))))
 def page_tables(pages: pa.Array) -> pa.Array:
-    """A page's tables, each a list of rows of trimmed cell texts. A table inside a cell is also a table of its own."""
+    """A page's tables, each a list of rows of trimmed cell texts. A table inside a cell is also a table of its own.
+
+    Null for a null page, and for one whose column spans are too large to expand.
+    """
     grids = [None if page is None else _tables_of(page) for page in pages.to_pylist()]
     return pa.array(grids, pa.list_(pa.list_(pa.list_(pa.string()))))

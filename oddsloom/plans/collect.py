@@ -84,13 +84,19 @@ def forecast_from_coded(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def forecast_from_ranked_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scrape each ranked HTML table, telling from its running total whose percentage each row gives."""
-    return harmonise(publishers.RANKED, spark, data_dir, out_dir)
+    """Scrape each ranked HTML table, telling from its running total whose percentage each row gives.
+
+    Rows 3 to 58 are read, and a page with units elsewhere is reported. ``harmonise(RANKED, ...)`` reads all rows.
+    """
+    return harmonise(publishers.PINNED_RANKED, spark, data_dir, out_dir)
 
 
 def forecast_from_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow each page to its main script, and read the percentages embedded in the code."""
-    return harmonise(publishers.SCRIPT, spark, data_dir, out_dir)
+    """Follow each page to its main script, and read the percentages embedded in the code.
+
+    The first 5,000 characters are read, and data that runs on is reported. ``harmonise(SCRIPT, ...)`` reads it all.
+    """
+    return harmonise(publishers.PINNED_SCRIPT, spark, data_dir, out_dir)
 
 
 def forecast_from_nested(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

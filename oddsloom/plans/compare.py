@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.operators import comparison, filings, scoring
-from oddsloom.operators.ranking import keep_newest_in_one_pass
+from oddsloom.operators.ranking import keep_newest
 from oddsloom.operators.reshape import distinct_labels
 from oddsloom.plans.collect import harmonise
 from oddsloom.plans.inputs import Inputs
-from oddsloom.plans.publishers import COLLECTED, LEADING_SOURCES
-from oddsloom.runtime import output_folder, run_together
-from oddsloom.sources.forecast_folder import ForecastFolder
+from oddsloom.plans.publishers import COLLECTED, LEADING_SOURCES, PUBLISHED, Publisher
+from oddsloom.runtime import checkpointed, output_folder, run_together
+from oddsloom.sources.forecast_folder import ForecastFolder, screen_dropped_files
 from oddsloom.sources.store import StoredTable, write_report
+from oddsloom.sources.tables import read_text_folder
 
 MATRIX_TABLE = "comparison_matrix"
+DROPPED_MATRIX_TABLE = "dropped_matrix"
 FILED_FEED = "filed"
 
 # Publishers' chances are computed, so two that are equal may still differ in their last digits.
 COMPUTED_TOLERANCE = 1e-9
 
 
-def _publish(cells: DataFrame, units: DataFrame, sources: list[str], out_dir: str) -> DataFrame:
-    """Replace the published matrix and the report of its conflicting cells."""
-    matrix = comparison.side_by_side(cells, units, comparison.source_columns([*LEADING_SOURCES, *sources]))
+def _publish(cells: DataFrame, units: DataFrame, sources: list[str], out_dir: str, name: str) -> DataFrame:
+    """Replace the published matrix of this name and the report of its conflicting cells."""
+    matrix = comparison.side_by_side(cells, units, comparison.source_columns(sources))
     published, _ = run_together(
         cells.sparkSession,
-        lambda: StoredTable(cells.sparkSession, f"{out_dir}/{MATRIX_TABLE}").replace(matrix),
-        lambda: write_report(comparison.conflicts(cells), out_dir, MATRIX_TABLE),
+        lambda: StoredTable(cells.sparkSession, f"{out_dir}/{name}").replace(matrix),
+        lambda: write_report(comparison.conflicts(cells), out_dir, name),
     )
     return published
 
@@ -41,13 +44,36 @@ def publish_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     inputs = Inputs(spark, data_dir)
     cells = comparison.forecast_cells(filings.current_filings(inputs.filed))
-    return _publish(cells, inputs.units, distinct_labels(inputs.filed, "source"), output_folder(spark, out_dir))
+    sources = [*LEADING_SOURCES, *distinct_labels(inputs.filed, "source")]
+    return _publish(cells, inputs.units, sources, output_folder(spark, out_dir), MATRIX_TABLE)
 
 
 def comparison_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the matrix and return it with the leading sources only, whose columns are always the same."""
-    published = publish_matrix(spark, data_dir, out_dir)
-    return published.select(*comparison.MATRIX_HEAD, *comparison.source_columns(LEADING_SOURCES).values())
+    return comparison.leading_columns(publish_matrix(spark, data_dir, out_dir), LEADING_SOURCES)
+
+
+def publish_dropped_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Screen the hand-edited forecast files, publish their matrix as ``dropped_matrix``, and return its cells.
+
+    The files are the landed ones of kind ``forecast``, or else those in the ``contest_id=N`` subfolders of ``csv_dir``.
+    Per contest and source the newest file with a usable record counts, so a rejected file replaces nothing. A unit
+    that no file names has a cell without a source. All that is rejected or misread is reported as ``dropped_files``.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    files = read_text_folder(spark, csv_dir, "*.csv") if csv_dir else inputs.text_files("forecast")
+    records, problems = screen_dropped_files(files)
+    every_cell, _ = run_together(
+        spark,
+        lambda: checkpointed(comparison.forecast_cells(records, by=["file_id"])),
+        lambda: write_report(problems, out_dir, "dropped_files"),
+    )
+    cells = checkpointed(keep_newest(every_cell, filings.FORECAST_KEY, "file_id"))
+    _publish(cells, inputs.units, distinct_labels(cells, "source"), out_dir, DROPPED_MATRIX_TABLE)
+    weighted = comparison.with_weights(cells, inputs.units).fillna({"conflict": False})
+    return weighted.select("contest_id", "source", "unit_name", "unit_code", "file_id", "weight", "p_a", "conflict")
 
 
 def store_filed_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,32 +83,39 @@ def store_filed_forecasts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def compare_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the matrix of the newest edition of everything in the forecast folder, and return its cells."""
+    """Publish the matrix of the newest edition of everything in the forecast folder, and return its cells.
+
+    What is wrong in files that were dropped there by hand is reported as ``forecast_folder``.
+    """
     units, out_dir = Inputs(spark, data_dir).units, output_folder(spark, out_dir)
-    stack = keep_newest_in_one_pass(
-        ForecastFolder(spark, f"{out_dir}/forecasts").read(), ["contest_id", "source", "feed"], "edition_id"
-    )
-    cells = StoredTable(spark, f"{out_dir}/comparison_cells").replace(
-        comparison.forecast_cells(stack, COMPUTED_TOLERANCE)
+    folder, stored = ForecastFolder(spark, f"{out_dir}/forecasts"), StoredTable(spark, f"{out_dir}/comparison_cells")
+    cells, _ = run_together(
+        spark,
+        lambda: stored.replace(comparison.newest_cells(folder.read(), COMPUTED_TOLERANCE)),
+        lambda: write_report(folder.problems(), out_dir, "forecast_folder"),
     )
-    _publish(cells, units, distinct_labels(cells, "source"), out_dir)
+    _publish(cells, units, [*LEADING_SOURCES, *distinct_labels(cells, "source")], out_dir, MATRIX_TABLE)
     return cells.join(units, comparison.UNIT, "left").select(
         "contest_id", "source", "unit_name", "unit_code", "weight", "p_a", "conflict"
     )
 
 
+def _collect(publishers: Sequence[Publisher], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    out_dir = output_folder(spark, out_dir)
+    jobs = [partial(harmonise, publisher) for publisher in publishers] + [store_filed_forecasts]
+    run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
+    return compare_folder(spark, data_dir, out_dir)
+
+
 def refresh_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole collection run: harmonise all ten publishers beside the filings, then compare the whole folder.
 
     The sources run side by side. Each is replaced all at once or not at all, so a stopped run is simply started again.
     """
-    out_dir = output_folder(spark, out_dir)
-    jobs = [partial(harmonise, publisher) for publisher in COLLECTED] + [store_filed_forecasts]
-    run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
-    return compare_folder(spark, data_dir, out_dir)
+    return _collect(PUBLISHED, spark, data_dir, out_dir)
 
 
 def collected_source_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the collection, then score the publishers beside the hand-entered sources against the called units."""
-    cells = refresh_and_compare(spark, data_dir, out_dir)
+    """Collect from whole documents, then score the publishers and hand-entered sources against the called units."""
+    cells = _collect(COLLECTED, spark, data_dir, out_dir)
     return scoring.scores(cells.where("weight IS NOT NULL AND p_a BETWEEN 0 AND 1"), Inputs(spark, data_dir).outcomes)

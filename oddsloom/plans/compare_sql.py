@@ -1,6 +1,6 @@
 """The comparison of the hand-entered filings in DuckDB SQL."""
 
-from oddsloom.plans.inputs_sql import CURRENT_FILINGS
+from oddsloom.plans.inputs_sql import CURRENT_FILINGS, DROPPED_FORECASTS
 
 COMPARISON_MATRIX = f"""WITH {CURRENT_FILINGS},
 cells AS (
@@ -21,3 +21,18 @@ GROUP BY ALL"""
 
 STORE_FILED_FORECASTS = f"""WITH {CURRENT_FILINGS}
 SELECT source, contest_id, filing_id AS edition_id, unit_name, unit_code, p_b, p_a FROM current_filings"""
+
+PUBLISH_DROPPED_FORECASTS = f"""WITH {DROPPED_FORECASTS},
+usable AS (
+    SELECT dropped.* FROM dropped JOIN forecast_csv_headers USING (file_id)
+    WHERE list_has_all(header, ['source', 'unit_name', 'unit_code', 'p_b', 'p_a'])
+      AND source IS NOT NULL AND coalesce(unit_name, unit_code) IS NOT NULL
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY dropped.contest_id, source)
+),
+cells AS (
+    SELECT contest_id, source, unit_name, unit_code, file_id, count(DISTINCT p_a) AS n_values, max(p_a) AS p_a
+    FROM usable GROUP BY ALL
+)
+SELECT contest_id, source, unit_name, unit_code, file_id, weight, CASE WHEN n_values = 1 THEN p_a END AS p_a,
+       coalesce(n_values > 1, false) AS conflict
+FROM cells FULL JOIN contest_units USING (contest_id, unit_name, unit_code)"""

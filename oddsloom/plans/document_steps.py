@@ -11,18 +11,17 @@ from oddsloom.functions.times import parse_date
 from oddsloom.operators.units import inherit_from_parent
 from oddsloom.plans import ingest
 from oddsloom.plans.inputs import Inputs
-from oddsloom.plans.publishers import CODED, LINKED, NESTED, RANKED, SCRIPT
+from oddsloom.plans.publishers import CODED, LINKED, NESTED, PINNED_RANKED, RANKED, SCRIPT
 
 _FILE = "edition_id AS file_id"
 _PAGE = "edition_id AS fetch_id"
 
 
 def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every physical line of every landed text file, for searching them."""
-    files = Inputs(spark, data_dir).table("text_files")
-    return explode_numbered(files, F.split("body", r"\r?\n"), "line_no", "line").select(
-        "file_id", "kind", "line_no", "line"
-    )
+    """Every physical line of every landed text file, for searching them. A final line end starts no further line."""
+    files = Inputs(spark, data_dir).table("text_files").where("body != ''")
+    lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
+    return explode_numbered(files, lines, "line_no", "line").select("file_id", "kind", "line_no", "line")
 
 
 def topline_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,9 @@ def _ranked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each ranked table that are taken for units, with the text of the three cells that are used."""
-    return _ranked_rows(spark, data_dir).selectExpr(_PAGE, "row_no", "name_text", "percent_text", "total_text")
+    """The fixed range of rows that the pinned layout of a ranked table takes for units, with the three cells used."""
+    rows = PINNED_RANKED.adapter.rows(PINNED_RANKED.decoded(spark, data_dir))
+    return rows.selectExpr(_PAGE, "row_no", "name_text", "percent_text", "total_text")
 
 
 def ranked_filled_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from oddsloom.plans.inputs_sql import CODED_LINES, NESTED_RECORDS, ODDS_LINES, f
 
 TEXT_FILE_LINES = r"""
 SELECT file_id, kind, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
-FROM (SELECT *, string_split_regex(body, '\r?\n') AS lines FROM text_files)"""
+FROM (SELECT *, regexp_extract_all(body || if(body LIKE '%' || chr(10), '', chr(13) || chr(10)), '(?s)(.*?)\r?\n', 1)
+      AS lines FROM text_files WHERE body != '')"""
 
 CODED_UNIT_CODES = f"WITH {CODED_LINES} SELECT file_id, row_no, own_code, unit_code FROM coded"
 

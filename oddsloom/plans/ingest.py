@@ -74,6 +74,13 @@ def export_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.clean_headers(csv_text.split_header(Inputs(spark, data_dir).text_files("export")), ["file_id"])
 
 
+def export_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every field of the CSV exports as ``export_cells``, each under the type guessed for its file's column."""
+    documents = csv_text.split_header(Inputs(spark, data_dir).text_files("export"))
+    cells = csv_text.read_inferred(documents, ["file_id", "contest_id"])
+    return StoredTable(spark, f"{output_folder(spark, out_dir)}/export_cells").replace(cells)
+
+
 def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the draws of every workbook as one long table, ``workbook_cells``, blanks included."""
     out_dir = output_folder(spark, out_dir)
@@ -117,9 +124,11 @@ def market_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.read_quotes(Inputs(spark, data_dir).table("market_snapshots"))
 
 
-def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every table on the entry pages into rows of cell texts."""
-    return web.explode_table_rows(fan_out(Inputs(spark, data_dir).entry_pages.select("fetch_id", "body")))
+def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn every table on the entry pages into rows of cell texts, and report pages too large to expand."""
+    parsed = checkpointed(web.parse_tables(fan_out(Inputs(spark, data_dir).entry_pages.select("fetch_id", "body"))))
+    write_report(parsed.drop("tables"), output_folder(spark, out_dir), "html_tables")
+    return web.explode_table_rows(parsed)
 
 
 def html_scripts(spark: SparkSession, data_dir: str) -> DataFrame:

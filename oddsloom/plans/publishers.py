@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -129,7 +129,6 @@ RANKED = Publisher(
     "site_pages",
     RankedTables(
         "ranked",
-        unit_rows=(3, 58),
         name_cell=2,
         percent_cell=8,
         total_cell=9,
@@ -145,8 +144,6 @@ SCRIPT = Publisher(
     ScriptBundles(
         "script",
         script_path=r"/static/js/main\..*\.js",
-        module_chars=5000,
-        data_pattern=r'(?s)\{".*\)\}',
         whole_contest="National",
         name_rules=CD_DISTRICTS,
     ),
@@ -169,3 +166,8 @@ LINKED = Publisher(
 
 # The publishers of a collection run. The long table of draws is an input to results night, not one of them.
 COLLECTED = (HISTORY, ARCHIVE, MARKET, LOG, WORKBOOK, CODED, RANKED, SCRIPT, NESTED, LINKED)
+
+# The published forecasts read two sites by pinned positions, and report every page whose units do not fit them.
+PINNED_RANKED = replace(RANKED, adapter=replace(RANKED.adapter, unit_rows=(3, 58)))
+PINNED_SCRIPT = replace(SCRIPT, adapter=replace(SCRIPT.adapter, module_chars=5000, data_pattern=r'(?s)\{".*\)\}'))
+PUBLISHED = (HISTORY, ARCHIVE, MARKET, LOG, WORKBOOK, CODED, PINNED_RANKED, PINNED_SCRIPT, NESTED, LINKED)

@@ -9,7 +9,7 @@ from oddsloom.functions.text import rewrite, trim_white_space
 from oddsloom.functions.times import parse_stamp
 from oddsloom.operators import calls, comparison, filings
 from oddsloom.operators.ranking import keep_last, keep_newest
-from oddsloom.operators.reshape import pivot_unique, unpivot_rest, with_share
+from oddsloom.operators.reshape import distinct_labels, pivot_unique, unpivot_rest, with_share
 from oddsloom.operators.sequences import scan_in_order
 from oddsloom.operators.units import conform, tag_source
 from oddsloom.plans.inputs import Inputs
@@ -170,7 +170,7 @@ def pooled_hand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest filings' rows with the weight of the unit that both name and code match, and the units none names."""
     inputs = Inputs(spark, data_dir)
-    weighted = filings.current_filings(inputs.filed).join(inputs.units, comparison.UNIT, "full")
+    weighted = comparison.with_weights(filings.current_filings(inputs.filed), inputs.units)
     return weighted.select(*comparison.MATRIX_HEAD, "source", "p_a")
 
 
@@ -190,9 +190,10 @@ def matrix_of_found_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_in_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison matrix as one row per cell, empty cells included."""
+    """The comparison matrix as it is published, with every source, as one row per cell, empty cells included."""
     inputs = Inputs(spark, data_dir)
-    matrix = comparison.compare(filings.current_filings(inputs.filed), inputs.units, LEADING_SOURCES)
+    sources = [*LEADING_SOURCES, *distinct_labels(inputs.filed, "source")]
+    matrix = comparison.compare(filings.current_filings(inputs.filed), inputs.units, sources)
     return unpivot_rest(matrix, comparison.MATRIX_HEAD, "source_column", "p_a")
 
 

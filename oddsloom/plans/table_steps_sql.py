@@ -1,7 +1,6 @@
 """The views between the steps of the table feeds, in DuckDB SQL."""
 
 from oddsloom.plans.collect_sql import LOG_LINES, MARKET_CHANCES, NEWEST_RUNS
-from oddsloom.plans.compare_sql import COMPARISON_MATRIX
 from oddsloom.plans.inputs_sql import CURRENT_FILINGS, DROPPED_FORECASTS, LIVE_CALLS, MODEL_RUNS, QUOTES
 
 HISTORY_RUNS = "SELECT contest_id, unit_name, winstate_inc AS p_b, winstate_chal AS p_a, stamp FROM forecast_history"
@@ -81,8 +80,4 @@ STACKED_HAND_FORECASTS = f"""WITH {DROPPED_FORECASTS}
 SELECT * EXCLUDE (filed_at) FROM filed_forecasts
 UNION ALL BY NAME SELECT file_id, contest_id, source, unit_name, unit_code, p_b, p_a FROM dropped"""
 
-MATRIX_IN_LONG_FORM = f"""
-FROM ({COMPARISON_MATRIX})
-UNPIVOT INCLUDE NULLS (p_a FOR source_column IN (COLUMNS(* EXCLUDE (contest_id, unit_name, unit_code, weight))))"""
-
 LIVE_CALLED_SETS = f"WITH {LIVE_CALLS} SELECT * FROM calls"

@@ -9,9 +9,9 @@ mark, blank lines and spaces around a field mean nothing. Empty fields and ``NA`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import explode_numbered, with_costly_column
@@ -24,6 +24,7 @@ _QUOTED = r'\A *+"((?:[^"]++|"")*+)"?'
 _RECORD = rf" *+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)?[\r\n]*+"
 
 _PARSERS = {
+    "boolean": lambda text: F.expr(f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"),
     "double": parse_decimal,
     "int": parse_integer,
     "bigint": lambda text: parse_integer(text, "bigint"),
@@ -117,6 +118,17 @@ def clean_headers(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return columns.selectExpr(*keys, "column_no", "nullif(field.header, '') AS header", "field.clean_name")
 
 
+def _narrowest_type(for_all: Callable[[Column], Column]) -> Column:
+    """The first type that fits every ``text`` of a column, given the aggregate that spans the column."""
+    tests = {
+        "boolean": F.expr("lower(text) IN ('true', 'false')"),
+        "double": is_decimal("text"),
+        "date": is_iso_date("text"),
+    }
+    fits = {name: F.isnull("text") | test.eqNullSafe(True) for name, test in tests.items()}
+    return F.coalesce(*(F.when(for_all(test), name) for name, test in fits.items()), F.lit("string"))
+
+
 def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per header field of split documents, with the narrowest type that fits all its values.
 
@@ -126,14 +138,27 @@ def infer_types(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = explode_numbered(records, "header", "column_no", "name").selectExpr(
         *keys, "column_no", "name", "record IS NOT NULL AS is_record", f"{_field_at('column_no')} AS text"
     )
-    tests = {
-        "boolean": F.expr("lower(text) IN ('true', 'false')"),
-        "double": is_decimal("text"),
-        "date": is_iso_date("text"),
-    }
-    fitting = [F.when(F.count_if(test) == F.count("text"), name) for name, test in tests.items()]
     return cells.groupBy(*keys, "column_no", F.expr("nullif(name, '')").alias("header")).agg(
-        F.coalesce(*fitting, F.lit("string")).alias("column_type"),
+        _narrowest_type(F.bool_and).alias("column_type"),
         F.expr("count(text) AS n_values"),
         (F.count_if("is_record") - F.count("text")).alias("n_missing"),
     )
+
+
+def read_inferred(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per record and header field of split documents, under the type that ``infer_types`` gives its column.
+
+    The field is in ``boolean_value``, ``double_value``, ``date_value`` or ``string_value``; a missing one is in none.
+    A window spans one column of one document, so no schema leaves the executors.
+    """
+    named = documents.select(*keys, "records", clean_header("header").alias("names"))
+    records = _with_fields(explode_numbered(named, "records", "row_no", "record"))
+    place = [*keys, "row_no", "column_no", "column_name"]
+    cells = explode_numbered(records, "names", "column_no", "column_name").selectExpr(
+        *place, f"{_field_at('column_no')} AS text"
+    )
+    column = Window.partitionBy(*keys, "column_no")
+    typed = cells.withColumn("column_type", _narrowest_type(lambda fits: F.bool_and(fits).over(column)))
+    values = {name: _PARSERS[name]("text") for name in ("boolean", "double", "date")} | {"string": F.col("text")}
+    own = [F.when(F.col("column_type") == name, value).alias(f"{name}_value") for name, value in values.items()]
+    return typed.select(*place, "column_type", *own)

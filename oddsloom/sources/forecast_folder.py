@@ -1,11 +1,14 @@
 """The forecast folder: CSV files in the common form, and the only link between collecting and comparing.
 
-Each *feed* (a publisher's job, or the hand-entered filings) owns one subfolder and replaces only that. Any CSV file
-placed directly in the folder is read as a feed of its own.
+Each *feed* (a publisher's job, or the hand-entered filings) owns one subfolder and replaces only that. A CSV file
+dropped in by hand is a feed of its own. It lies in a subfolder like ``contest_id=7``, or else directly in the folder
+and has a ``contest_id`` column.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from oddsloom.functions.text import publishing_order
 from oddsloom.schemas import FORECAST, FORECAST_COLUMNS, FORECAST_FILE
 from oddsloom.sources import csv_text
 from oddsloom.sources.store import StoredTable, list_folder
-from oddsloom.sources.tables import read_text_folder
+from oddsloom.sources.tables import literal_table, read_text_folder
 
 # Text comes back exactly as it went in, padding and line breaks included. Such files cannot be split among
 # readers, so they are kept short.
@@ -26,7 +29,7 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "250000",
 }
 _TEXT_COLUMNS = ("source", "unit_name", "unit_code")
 _CONTESTS_PER_TEMPLATE = 4096
@@ -44,6 +47,39 @@ def _map_texts(rows: DataFrame, rule: str) -> DataFrame:
     return rows.selectExpr(*(rule.format(name) if name in _TEXT_COLUMNS else name for name in rows.columns))
 
 
+class Screened(NamedTuple):
+    """The usable ``records`` of some files, and the ``problems`` of all of them."""
+
+    records: DataFrame
+    problems: DataFrame
+
+
+def screen_dropped_files(files: DataFrame) -> Screened:
+    """Read hand-edited forecast files by header name, keeping out whatever could not be placed in a comparison.
+
+    A file is rejected if it lacks one of the five columns, or has neither a ``contest_id`` nor a column of that name.
+    A record is rejected without a contest, a source, or both name and code. A bad number is null, and is reported.
+    """
+    documents = csv_text.split_header(files.selectExpr("file_id", "file_path", "contest_id AS filed_under", "body"))
+    homeless = F.expr("if(filed_under IS NULL AND NOT array_contains(header, 'contest_id'), 'no contest', NULL)")
+    documents = documents.withColumn("problem", F.coalesce(csv_text.missing_columns(FORECAST_FILE), homeless))
+
+    rejection = """CASE WHEN contest_id IS NULL THEN 'no contest' WHEN source IS NULL THEN 'no source'
+                        WHEN unit_name IS NULL AND unit_code IS NULL THEN 'no unit' END"""
+    types = {**FORECAST_FILE, "contest_id": "bigint", "edition_id": "bigint"}
+    records = (
+        csv_text.read_typed(documents.where("problem IS NULL"), types)
+        .withColumn("contest_id", F.coalesce("filed_under", "contest_id"))
+        .withColumn("problem", F.expr(rejection))
+    )
+    numbers = "transform(map_entries(misfits), misfit -> concat('not a number: ', misfit.key, ' is ', misfit.value))"
+    each_problem = f"explode(array_compact(array_prepend({numbers}, problem))) AS problem"
+    problems = records.selectExpr("contest_id", "file_path", "row_no", each_problem).union(
+        documents.where("problem IS NOT NULL").selectExpr("filed_under", "file_path", "NULL", "problem")
+    )
+    return Screened(records.where("problem IS NULL").select(*FORECAST_COLUMNS, "file_id", "file_path"), problems)
+
+
 class ForecastFolder:
     """A folder of harmonised forecasts."""
 
@@ -74,20 +110,27 @@ class ForecastFolder:
 
     def read(self) -> DataFrame:
         """Every forecast in the folder, with the name of its ``feed``."""
-        names = list_folder(self.spark, self.path)
-        loose = [name for name in names if name.endswith(".csv")]
-        folders = [folder for name in names if name not in loose for folder in self.feed_table(name).current_folders()]
+        feeds = [name for name in list_folder(self.spark, self.path) if not _is_dropped(name)]
+        folders = [folder for feed in feeds for folder in self.feed_table(feed).current_folders()]
         written = self.spark.read.load(folders, "csv", FORECAST, **CSV_OPTIONS)
-        stack = _map_texts(written.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS feed"), _UNGUARD)
-        return stack.unionByName(self._read_loose_files()) if loose else stack
-
-    def _read_loose_files(self) -> DataFrame:
-        files = read_text_folder(self.spark, f"{self.path}/*.csv").selectExpr(
-            "split_part(file_path, '/', -1) AS feed", "body"
-        )
-        types = {**FORECAST_FILE, "contest_id": "bigint", "edition_id": "bigint"}
-        rows = csv_text.read_typed(csv_text.split_header(files), types)
-        return _map_texts(rows.select(*FORECAST_COLUMNS, "feed"), _UNGUARD)
+        stack = written.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS feed")
+        if dropped := self._dropped_files():
+            stack = stack.union(dropped.records.selectExpr(*FORECAST_COLUMNS, "split_part(file_path, '/', -1)"))
+        return _map_texts(stack, _UNGUARD)
+
+    def problems(self) -> DataFrame:
+        """What is wrong in the files dropped in by hand: ``contest_id``, ``file_path``, ``row_no``, ``problem``."""
+        dropped, schema = self._dropped_files(), "contest_id bigint, file_path string, row_no int, problem string"
+        return dropped.problems if dropped else literal_table(self.spark, [], schema)
+
+    def _dropped_files(self) -> Screened | None:
+        if not any(map(_is_dropped, list_folder(self.spark, self.path))):
+            return None
+        return screen_dropped_files(read_text_folder(self.spark, f"{self.path}/{{*.csv,contest_id=*}}", "*.csv"))
+
+
+def _is_dropped(name: str) -> bool:
+    return name.endswith(".csv") or name.startswith("contest_id=")
 
 
 def _templated_contests(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,12 @@ def split_array(documents: DataFrame) -> DataFrame:
     """Replace each document's ``body`` with the JSON texts of its ``elements``, and a ``problem``.
 
     Anything but one whole valid array is a problem. On its own, ``from_json`` would take a lone object for an array
-    and ignore what follows the closing bracket, so the body is wrapped in an object whose last field must be reached.
+    and ignore what follows the closing bracket. So the body becomes the first of exactly two items of a list. The
+    second is the body's own digest, which a body that closes the list early cannot supply.
     """
-    wrapped = F.concat(F.lit('{"elements":'), "body", F.lit(',"whole":true}'))
-    parsed = with_costly_column(
-        documents, "_json", F.from_json(wrapped, "elements array<string>, whole boolean", _STRICT)
-    )
-    elements = F.when(F.col("_json.whole"), F.col("_json.elements"))
+    wrapped = F.concat(F.lit("["), "body", F.lit(',["whole","'), F.md5("body"), F.lit('"]]'))
+    parsed = with_costly_column(documents, "_json", F.from_json(wrapped, "array<array<string>>", _STRICT))
+    elements = F.expr("if(array_size(_json) = 2 AND get(get(_json, 1), 1) = md5(body), get(_json, 0), NULL)")
     problem = F.when(F.isnull("body"), "no body").when(elements.isNull(), "not a whole JSON array")
     return parsed.withColumns({"elements": elements, "problem": problem}).drop("_json", "body")
 

@@ -9,6 +9,8 @@ from oddsloom.functions import markup, urls
 from oddsloom.functions.columns import explode_numbered, with_costly_column
 from oddsloom.operators.reshape import lookup_table
 
+OVERSIZED = "column spans too large to expand"
+
 
 def explode_links(pages: DataFrame, body: str = "body") -> DataFrame:
     """One row per anchor: its ``link_no`` from 1 and its ``href``, which is null if it has none."""
@@ -25,9 +27,15 @@ def explode_scripts(pages: DataFrame, body: str = "body") -> DataFrame:
     return scripts.drop("markup", "src").select("*", "script.*").drop("script")
 
 
-def explode_table_rows(pages: DataFrame, body: str = "body") -> DataFrame:
-    """One row per table row: ``table_no`` and ``row_no`` from 1 and the list of its ``cells``."""
-    tables = explode_numbered(pages.withColumn(body, markup.page_tables(body)), body, "table_no", "grid").drop(body)
+def parse_tables(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Replace each page's body with its ``tables``, and a ``problem`` if they cannot be expanded."""
+    parsed = with_costly_column(pages, "tables", markup.page_tables(body))
+    return parsed.withColumn("problem", F.when(F.isnotnull(body) & F.isnull("tables"), OVERSIZED)).drop(body)
+
+
+def explode_table_rows(parsed: DataFrame) -> DataFrame:
+    """One row per table row of parsed pages: ``table_no`` and ``row_no`` from 1 and the list of its ``cells``."""
+    tables = explode_numbered(parsed, "tables", "table_no", "grid").drop("tables", "problem")
     return explode_numbered(tables, "grid", "row_no", "cells").drop("grid")
 
 

@@ -196,12 +196,14 @@ def last_fetches(data_dir):
     return {(page["crawl_id"], page["url"]): page for page in pages if page["body"] is not None}
 
 
-def ranked_rows(data_dir):
+def ranked_rows(data_dir, pinned=True):
     """Each page with a table, and its unit rows with everything that is worked out for them."""
     for page, parsed in entry_pages(data_dir, "ranked"):
         if parsed.tables:
             rows, before = [], {"stated": None, "total": 1}
-            for row_no, cells in enumerate(parsed.tables[0][2:58], 3):
+            for row_no, cells in enumerate(parsed.tables[0], 1):
+                if not (3 <= row_no <= 58 if pinned else cells and (cells[0] or "").isdigit()):
+                    continue
                 texts = tuple((cells + [None] * 9)[at] for at in (1, 7, 8))
                 row = {
                     "row_no": row_no,

@@ -57,8 +57,11 @@ def test_ranked_tables(spark, data_dir):
 
 
 def test_ranked_table_steps(spark, data_dir):
-    rows = [((page["fetch_id"], row["row_no"]), row) for page, table in plain.ranked_rows(data_dir) for row in table]
-    assert_same_rows(document_steps.ranked_unit_rows(spark, data_dir), [(*key, *row["texts"]) for key, row in rows])
+    sliced, rows = (
+        [((page["fetch_id"], row["row_no"]), row) for page, own in plain.ranked_rows(data_dir, pinned) for row in own]
+        for pinned in (True, False)
+    )
+    assert_same_rows(document_steps.ranked_unit_rows(spark, data_dir), [(*key, *row["texts"]) for key, row in sliced])
     assert_same_rows(
         document_steps.ranked_filled_totals(spark, data_dir),
         [(*key, row["chance"], row["stated"], row["total"]) for key, row in rows],

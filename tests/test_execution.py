@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 import oddsloom
 from oddsloom import runtime
+from oddsloom.operators import comparison
 from oddsloom.operators.draws import pack_blocks, pack_strips
 from oddsloom.operators.ranking import keep_newest, shortlist_newest
 from oddsloom.operators.units import conform_editions, inherit_from_parent, tag_source
-from oddsloom.plans import publishers
+from oddsloom.plans import compare, publishers
 from oddsloom.plans.inputs import Inputs
 from oddsloom.sources.forecast_folder import ForecastFolder
 from tests.support import plan_of, table
@@ -44,6 +45,22 @@ def test_copies_of_one_row_are_kept_and_never_meet_in_one_task(spark, tmp_path,
         assert sum(sizes) == 4000 and max(sizes) <= 2000
 
 
+def test_copies_of_one_row_collapse_before_the_folder_is_ranked(spark, odd_dir, tmp_path, monkeypatch):
+    copies = spark.range(4000).selectExpr(
+        "'History' AS source", "1L AS contest_id", "'Velmor' AS unit_name", "'VL' AS unit_code", "0D p_b", "1D p_a"
+    )
+    ForecastFolder(spark, f"{tmp_path}/forecasts").replace("history", copies)
+    rank, ranked = comparison.keep_newest_in_one_pass, []
+
+    def watched(rows, *arguments):
+        ranked.append(rows)
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(comparison, "keep_newest_in_one_pass", watched)
+    assert [row.p_a for row in compare.compare_folder(spark, odd_dir, str(tmp_path)).collect()] == [1.0]
+    assert ranked[0].count() == 2 and "partial_min" in plan_of(ranked[0]).rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -51,8 +68,9 @@ def test_copies_of_one_row_are_kept_and_never_meet_in_one_task(spark, tmp_path,
         inherit_from_parent,
         lambda rows, units: keep_newest(rows, ["contest_id"], "filing_id"),
         lambda rows, units: pack_blocks(pack_strips(rows), units, ["weight"]),
+        comparison.with_weights,
     ],
-    ids=["editions", "districts", "newest", "draws"],
+    ids=["editions", "districts", "newest", "draws", "weights"],
 )
 def test_spark_can_split_a_hot_contest_in_joins_that_are_not_broadcast(spark, settings, operator):
     settings(

@@ -117,8 +117,8 @@ def test_recalibration(spark, data_dir, tmp_path):
     assert_same_rows(blending.recalibrate(Inputs(spark, data_dir).forecasts, saved), expected, 1e-8)
 
 
-def test_stacked_ensemble(spark, data_dir):
-    forecasts, outcomes, expected = forecasts_by_unit(data_dir), outcomes_by_unit(data_dir), []
+def test_stacked_ensemble(spark, data_dir, tmp_path):
+    forecasts, outcomes, expected, coefficients = forecasts_by_unit(data_dir), outcomes_by_unit(data_dir), [], {}
     sources = sorted({source for said in forecasts.values() for source in said})
     units = [(unit["contest_id"], unit["unit_code"]) for unit in stored_rows(data_dir, "contest_units")]
     features = {unit: [1, *(logit(forecasts.get(unit, {}).get(source, 0.5)) for source in sources)] for unit in units}
@@ -127,12 +127,16 @@ def test_stacked_ensemble(spark, data_dir):
         fitted = slow_logistic(
             [features[unit] for unit in training], [outcomes[unit] for unit in training], np.zeros(1 + len(sources))
         )
+        coefficients |= {(fold, source): value for source, value in zip([None, *sources], fitted)}
         expected += [
             (*unit, fold, len(forecasts.get(unit, ())), float(expit(fitted @ features[unit])))
             for unit in units
             if unit[0] % 5 == fold
         ]
-    assert_same_rows(learning.stacked_ensemble(spark, data_dir), expected, 1e-8)
+    assert_same_rows(learning.stacked_ensemble(spark, data_dir, str(tmp_path)), expected, 1e-8)
+    saved = spark.read.parquet(f"{tmp_path}/stack_coefficients/whole-000001").collect()
+    saved = dict.fromkeys(coefficients, 0) | {(row.fold, row.source): row.coefficient for row in saved}
+    assert saved == pytest.approx(coefficients, abs=1e-7)
 
 
 def test_imputation(spark, data_dir):

@@ -133,7 +133,7 @@ def test_a_minor_contract_lowers_both_sides_and_a_missing_price_hides_both(spark
 
 def test_the_running_total_tells_whose_percentage_a_row_gives(spark):
     ladder = [("100%", 3), ("75%", 20), ("50%", ""), ("75%", 12), ("75%", 12), ("90%", ""), ("100%", 4)]
-    page = "<table><tr><tr>" + "".join(f"<tr><td colspan=7>U<td>{percent}<td>{total}" for percent, total in ladder)
+    page = "<table><tr><tr>" + "".join(f"<tr><td colspan=7>1<td>{percent}<td>{total}" for percent, total in ladder)
     decoded = RANKED.adapter.decode(table(spark, "site_pages", [(1, 1, 1, "ranked", "u", utc(2025, 1, 1), page)]))
     chances = RANKED.adapter.chances(decoded, table(spark, "contest_units", [])).orderBy("row_no")
     assert [row.p_a for row in chances.collect()] == [1.0, 0.75, 0.5, 0.25, 0.25, None, None]

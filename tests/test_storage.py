@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from oddsloom.functions.numbers import CERTAINTY_LIMITS
 from oddsloom.operators import filings
-from oddsloom.plans import collect, compare, hand_entry, ingest, night
+from oddsloom.plans import collect, compare, hand_entry, ingest, night, table_steps
 from oddsloom.plans.inputs_sql import STANDING_CALLS
 from oddsloom.plans.publishers import COLLECTED
 from oddsloom.schemas import FORECAST
@@ -67,6 +68,23 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path):
         assert len(stored.current_folders()) <= 3
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    stored.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for step in range(5):
+        stored.upsert(pairs(spark, [(step % 4, f"step {step}")]))
+    assert [Path(folder).name.split("-")[0] for folder in stored.current_folders()] == ["whole", "merged", "changes"]
+    assert stored.current_folders()[0].endswith("whole-000001") and stored.read().count() == 5000
+    assert_same_rows(stored.read().where("key < 4"), [(step % 4, f"step {step}") for step in range(1, 5)])
+
+
+def test_rerunning_the_version_history_doubles_nothing(spark, odd_dir, tmp_path):
+    first = rows_of(hand_entry.forecast_versions(spark, odd_dir, str(tmp_path)))
+    hand_entry.forecast_versions(spark, odd_dir, str(tmp_path))
+    assert first
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/forecast_versions").read(), first)
+
+
 def test_any_text_and_number_survives_the_forecast_folder(spark, tmp_path):
     rng = random.Random(4)
     texts = ODD_TEXTS + [
@@ -139,7 +157,7 @@ def test_the_collection_run_reports_bad_input_and_can_be_restarted(spark, odd_di
         "workbook": {"BadZipFile", "KeyError"},
         "coded": {"no body"},
         "nested": {"no body", "not a whole JSON array"},
-        "ranked": {"no body", "no table"},
+        "ranked": {"no body", "no table", "units left out"},
         "script": {"no main script", "script not fetched", "no data in script"},
         "linked": {"no odds link", "dead link", "missing columns"},
     }
@@ -160,11 +178,13 @@ def test_a_dry_run_lists_the_same_documents_as_the_reports_and_all_sources_are_s
 
     (cells,) = StoredTable(spark, f"{tmp_path}/comparison_cells").current_folders()
     expected = f"""WITH {STANDING_CALLS}
-        SELECT source, count(*), avg((p_a - outcome) ** 2)
+        SELECT source, count(*), avg((p_a - outcome) ** 2), sum(weight * (p_a - outcome) ** 2) / sum(weight),
+               avg(-ln(abs(1 - outcome - least(greatest(p_a, {CERTAINTY_LIMITS[0]}), {CERTAINTY_LIMITS[1]})))),
+               avg((abs(p_a - outcome) < 0.5)::INT)
         FROM '{cells}/*.parquet' JOIN contest_units USING (contest_id, unit_name, unit_code)
              JOIN outcomes USING (contest_id, unit_code)
         WHERE p_a BETWEEN 0 AND 1 GROUP BY source"""
-    assert_same_rows(scores.select("source", "n_units", "brier"), run_sql(odd_dir, expected))
+    assert_same_rows(scores, run_sql(odd_dir, expected))
     assert {"History", "Archive", "Wrenfield"} <= {row.source for row in scores.collect()}
 
 
@@ -174,6 +194,8 @@ def test_the_published_matrix_has_a_column_for_every_source(spark, odd_dir, tmp_
     assert published.columns == [*returned.columns, "coded", "na", "weight_2", "wrenfield_2"]
     assert_same_rows(published.select(returned.columns), returned)
     assert_same_rows(compare.publish_matrix(spark, odd_dir, str(tmp_path)), published)
+    in_long_form = [(*row[:4], *cell) for row in rows_of(published) for cell in zip(published.columns[4:], row[4:])]
+    assert_same_rows(table_steps.matrix_in_long_form(spark, odd_dir), in_long_form)
 
     cell = ["source", "contest_id", "unit_name", "unit_code"]
     values = (
