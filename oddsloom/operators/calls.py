@@ -14,6 +14,7 @@ from oddsloom.functions.times import seconds_between
 from oddsloom.operators.ranking import keep_last
 from oddsloom.operators.sequences import scan_in_order, version_changes
 from oddsloom.operators.units import number_units
+from oddsloom.runtime import checkpointed
 
 _UNIT = ["contest_id", "unit_code"]
 _SIDE = "CASE outcome WHEN 1 THEN 'a' WHEN 0 THEN 'b' END"
@@ -79,6 +80,56 @@ def scoreboard(standing: DataFrame, units: DataFrame) -> DataFrame:
     return weights.withColumn("winner", F.expr(winner))
 
 
+def reconcile(hand_calls: DataFrame, standing: DataFrame, units: DataFrame) -> DataFrame:
+    """Every code that is called by hand or by the feed, with both sides and how they stand to each other."""
+    hand_side = "CASE WHEN called_a AND called_b THEN 'both' WHEN called_a THEN 'a' WHEN called_b THEN 'b' END"
+    status = """CASE WHEN side IS NULL THEN 'hand_only' WHEN hand_side IS NULL THEN 'feed_only'
+                     WHEN side = hand_side THEN 'agree' ELSE 'differ' END AS status"""
+    both = call_flags(hand_calls).join(standing, _UNIT, "full").withColumn("hand_side", F.expr(hand_side))
+    return match_units(both.where("hand_side IS NOT NULL OR side IS NOT NULL"), units, "left").selectExpr(
+        "contest_id", "call_code AS unit_code", "weight", "hand_side", "side AS feed_side", "call_id", status
+    )
+
+
+def paths_to_majority(calls: DataFrame, units: DataFrame) -> DataFrame:
+    """Per contest and side, the weight still needed for a majority and the sets of open units that would bring it.
+
+    A side holds the units called for it alone; all others are open. Sets are counted by their weight, one unit at a
+    time, and never listed.
+    """
+    holder = "CASE WHEN called_a AND NOT called_b THEN 'a' WHEN called_b AND NOT called_a THEN 'b' END"
+    contests = (
+        match_units(call_flags(calls), units, "right")
+        .withColumn("holder", F.expr(holder))
+        .groupBy("contest_id")
+        .agg(
+            F.expr("sum(weight) div 2 + 1 AS majority"),
+            F.expr("map('a', sum(if(holder = 'a', weight, 0)), 'b', sum(if(holder = 'b', weight, 0))) AS holdings"),
+            F.expr("sum(if(holder IS NULL, weight, 0)) AS open_weight"),
+            F.expr("sort_array(collect_list((weight, unit_code)) FILTER (WHERE holder IS NULL), false) AS open"),
+        )
+    )
+    shares_by_weight = """aggregate(open, array(1D), (shares, unit) ->
+        zip_with(shares, concat(array_repeat(0D, unit.weight), shares), (lost, won) -> (nvl(lost, 0) + won) / 2))"""
+    sides = (
+        contests.withColumn("shares", F.expr(shares_by_weight))
+        .selectExpr("*", "explode(holdings) AS (side, held)")
+        .withColumn("needed_weight", F.expr("greatest(majority - held, 0)"))
+        .withColumn("spare", F.expr("open_weight - needed_weight"))
+    )
+    heaviest_first = """aggregate(open, (0L AS won, 0L AS taken), (path, unit) ->
+        if(path.won < needed_weight, (path.won + unit.weight AS won, path.taken + 1 AS taken), path))"""
+    return sides.selectExpr(
+        "contest_id",
+        "side",
+        "bigint(size(open)) AS n_open",
+        "needed_weight",
+        "aggregate(slice(shares, int(needed_weight) + 1, size(shares)), 0D, (sum, share) -> sum + share) AS path_share",
+        f"if(spare >= 0, {heaviest_first}.taken, NULL) AS fewest_units",
+        "if(spare >= 0, sort_array(filter(open, unit -> unit.weight > spare).unit_code), NULL) AS must_win",
+    )
+
+
 def file_changes(files: DataFrame, records: DataFrame) -> DataFrame:
     """The outcomes that differ from one saved version of a contest's results file to the next.
 
@@ -100,7 +151,7 @@ def _state_changes(feed: DataFrame) -> DataFrame:
     followed = scan_in_order(updates, _UNIT, ["call_id"], previous={"before": "coalesce(outcome, -1)"})
     state = "CASE {} WHEN 1 THEN 'a' WHEN 0 THEN 'b' ELSE 'open' END AS {}"
     states = state.format("before", "old_state"), state.format("outcome", "new_state")
-    return followed.selectExpr("call_id", *_UNIT, "called_at", *states).where("old_state != new_state")
+    return checkpointed(followed.selectExpr("call_id", *_UNIT, "called_at", *states).where("old_state != new_state"))
 
 
 def revisions(feed: DataFrame) -> DataFrame:

@@ -86,3 +86,15 @@ def night_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the night: after each standing call, how many draws remain and how likely A's majority is."""
     inputs = Inputs(spark, data_dir)
     return conditioning.replay_calls(inputs.strips, inputs.standing_calls, inputs.units)
+
+
+def reconcile_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the hand-kept results and manual calls against the live feed: where they agree, differ or lag."""
+    inputs = Inputs(spark, data_dir)
+    return calls.reconcile(inputs.calls, inputs.standing_calls, inputs.units)
+
+
+def paths_to_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each side still needs: the missing weight, its share of ways to it and the units it must win."""
+    inputs = Inputs(spark, data_dir)
+    return calls.paths_to_majority(inputs.calls, inputs.units)

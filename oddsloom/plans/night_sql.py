@@ -118,3 +118,12 @@ SELECT contest_id, step, call_id, unit_code, count(weight_a) FILTER (exit_step I
        avg((weight_a > total_weight / 2)::INT) FILTER (exit_step IS NULL OR exit_step > step) AS p_majority
 FROM steps JOIN totals USING (contest_id) LEFT JOIN draws USING (contest_id) LEFT JOIN exits USING (contest_id, draw_id)
 GROUP BY contest_id, step, call_id, unit_code"""
+
+RECONCILE_CALLS = f"""WITH {FILE_CALLS}, {STANDING_CALLS},
+by_hand AS (SELECT contest_id, unit_code, if(count(*) = 2, 'both', min(side)) AS hand_side FROM calls GROUP BY ALL),
+weights AS (SELECT contest_id, replace(unit_code, '-', '') AS unit_code, weight FROM contest_units)
+SELECT contest_id, unit_code, weight, hand_side, side AS feed_side, call_id,
+       CASE WHEN hand_side = side THEN 'agree' WHEN hand_side != side THEN 'differ'
+            WHEN side IS NULL THEN 'hand_only' ELSE 'feed_only' END AS status
+FROM by_hand FULL JOIN standing USING (contest_id, unit_code) LEFT JOIN weights USING (contest_id, unit_code)
+WHERE coalesce(hand_side, side) IS NOT NULL"""
