@@ -14,14 +14,14 @@ from oddsloom.llm.inputs import read_corpus_table, tokenizer_path
 from oddsloom.llm.jobs import END_ID, TRAINING_TOKENIZER
 from oddsloom.llm.mixing import mix_sources, tempered_weights
 from oddsloom.llm.near_duplicates import drop_near_duplicates
-from oddsloom.llm.quality_rules import drop_rejected, fit_references
+from oddsloom.llm.quality_rules import drop_rejected
 from oddsloom.llm.token_files import checksum_token_files, stored_order, write_token_files
 from oddsloom.runtime import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike any language of the corpus. Null texts are too short."""
-    return drop_rejected(docs, fit_references(docs))
+    return drop_rejected(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from oddsloom.llm.personal_data import (
     summarise_spans,
 )
 from oddsloom.llm.quality_neighbours import fit_voters, score_documents
-from oddsloom.llm.quality_rules import fit_references, judge_documents
+from oddsloom.llm.quality_rules import judge_documents
 from oddsloom.llm.sampling import sample_texts
 from oddsloom.llm.shingles import Similarity
 from oddsloom.llm.token_counts import count_tokens
@@ -45,8 +45,7 @@ UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetition and its divergence from the corpus's languages."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_documents(docs, fit_references(docs))
+    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

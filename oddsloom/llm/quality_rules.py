@@ -2,19 +2,21 @@
 
 A text has two histograms: one over classes of characters, and one over a language's commonest words, with a last bin
 for all other words. It is rejected if either is too far, in Jensen-Shannon distance, from the nearest reference.
-Everything runs as SQL expressions. Judging works row by row and shuffles nothing.
+Everything runs as SQL expressions, and each text is measured within its own row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import with_costly_column
 from oddsloom.operators.ranking import keep_top
+from oddsloom.runtime import broadcast_if_small, checkpointed
 
 MAX_LANGUAGES = 1000
 CHARACTER_CLASSES = ("space", "small or caseless letter", "capital", "number", "punctuation", "symbol")
@@ -58,6 +60,15 @@ class Rules:
     common_words: Limit = Limit(distance=0.25, slack=6, min_length=30)
 
 
+@dataclass(frozen=True)
+class Fitting:
+    """A language gets a reference of ``n_words`` words if it has ``min_documents`` distinct texts of ``min_words``."""
+
+    n_words: int = 16
+    min_documents: int = 10
+    min_words: int = 50
+
+
 def _with_steps(rows: DataFrame, steps: Mapping[str, str | Column]) -> DataFrame:
     """Add columns in turn. Each is computed once, even where a later one reads it inside a lambda."""
     for name, value in steps.items():
@@ -65,8 +76,12 @@ def _with_steps(rows: DataFrame, steps: Mapping[str, str | Column]) -> DataFrame
     return rows
 
 
-def _texts(docs: DataFrame, *carried: str | Column) -> DataFrame:
-    return docs.select(*carried, "lang", F.expr("coalesce(text, '') AS text"))
+def _text_key() -> Column:
+    return F.xxhash64("lang", "text").alias("key")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _text_key(), "lang", F.expr("coalesce(text, '') AS text"))
 
 
 def _count_of(characters: str) -> Column:
@@ -100,18 +115,27 @@ def _with_histograms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_dup_lines`` and ``n_repeat_words``. Sorting puts equal windows side by side, if there are any."""
-    count = f"greatest(size(words) - {_WINDOW - 1}, 0)"
-    shifted = ", ".join(f"slice(words, {place + 1}, {count})" for place in range(_WINDOW))
-    joined = ", ".join(f"five['{place}']" for place in range(_WINDOW))
+    """Add ``n_dup_lines`` and ``n_repeat_words``.
+
+    Each window's hash and place are packed into one number, and sorting those puts equal hashes side by side. Only
+    such suspects are spelt out and sorted again, so the count is exact although few strings are built.
+    """
+    following = ", ".join(f"words[place + {step}]" for step in range(_WINDOW))
+    starts = f"slice(words, 1, greatest(size(words) - {_WINDOW - 1}, 0))"
     return _with_steps(
         rows,
         {
             "lines": r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
             "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-            "windows": f"transform(arrays_zip({shifted}), five -> concat_ws(' ', {joined}))",
-            "ranked": """CASE WHEN size(array_distinct(windows)) = size(windows) THEN array()
-                         ELSE sort_array(transform(windows, (gram, place) -> struct(gram, place))) END""",
+            "hashes": f"transform({starts}, (word, place) -> hash({following}))",
+            "packed": """CASE WHEN size(array_distinct(hashes)) = size(hashes) THEN array()
+                         ELSE transform(hashes, (own, place) -> shiftleft(bigint(own), 32) | place) END""",
+            "ordered": "sort_array(packed)",
+            "suspects": """transform(
+                filter(ordered, (own, at) -> (own ^ get(ordered, at - 1)) >> 32 = 0
+                                             OR (own ^ get(ordered, at + 1)) >> 32 = 0),
+                own -> int(own & 2147483647))""",
+            "ranked": f"sort_array(transform(suspects, place -> struct(concat_ws(' ', {following}) AS gram, place)))",
             "repeats": """sort_array(transform(
                 filter(ranked, (own, at) -> own.gram = get(ranked, at - 1).gram OR own.gram = get(ranked, at + 1).gram),
                 own -> own.place))""",
@@ -122,6 +146,15 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _measures(docs: DataFrame, vocabularies: Iterable[Sequence[str]]) -> DataFrame:
+    """All that references and verdicts need to know of each row, without its text."""
+    return _with_repeats(_with_histograms(_texts(docs), list(chain(*vocabularies)))).select(
+        *("doc_id", "key", "lang", "n_chars", "character_counts", "tally", "n_words", "n_repeat_words"),
+        *(F.col(name).cast("bigint") for name in ("word_chars", "n_dup_lines")),
+        _count_of("[#*$%&|<>]").cast("bigint").alias("n_symbols"),
+    )
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -145,49 +178,46 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
-def _common_words(texts: DataFrame, n_words: int, min_documents: int) -> dict[str, list[str]]:
-    frequent = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
+def _common_words(docs: DataFrame, fitting: Fitting) -> dict[str, list[str]]:
+    frequent = docs.where("lang IS NOT NULL").groupBy("lang").count().where(F.col("count") >= fitting.min_documents)
     languages = [row.lang for row in frequent.limit(MAX_LANGUAGES + 1).collect()]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column names more than {MAX_LANGUAGES} languages.")
-    words = texts.where(F.col("lang").isin(languages)).selectExpr("lang", f"explode({_WORDS}) AS word")
+    words = _texts(docs).where(F.col("lang").isin(languages)).selectExpr("lang", f"explode({_WORDS}) AS word")
     counts = words.where(r"word RLIKE r'^[\p{L}\p{M}]{1,20}\z'").groupBy("lang", "word").count()
-    top = keep_top(counts, ["lang"], [F.desc("count"), "word"], n_words)
+    top = keep_top(counts, ["lang"], [F.desc("count"), "word"], fitting.n_words)
     return dict(top.groupBy("lang").agg(F.expr("sort_array(collect_list((place, word))).word")).collect())
 
 
-def fit_references(docs: DataFrame, n_words: int = 16, min_documents: int = 10, min_words: int = 50) -> list[Reference]:
-    """Learn a reference for each ``lang`` that has ``min_documents`` distinct texts of ``min_words`` words or more.
-
-    Its words are the ``n_words`` most frequent ones in all of ``docs``. Each share is the median over the distinct
-    texts, so neither a minority of junk nor any number of copies pulls it away. Rows without a language are ignored.
-    """
-    texts = _texts(docs).where("lang IS NOT NULL")
-    vocabularies = _common_words(texts, n_words, min_documents)
+def _usual_shares(measures: DataFrame, vocabularies: Mapping[str, list[str]], fitting: Fitting) -> list[Reference]:
     if not vocabularies:
         return []
     own_words = F.create_map(*(F.lit(part) for entry in vocabularies.items() for part in entry))[F.col("lang")]
-    profiles = (
-        _with_histograms(texts.where(F.col("lang").isin(*vocabularies)), sum(vocabularies.values(), []))
-        .where(F.col("n_words") >= min_words)
-        .select(
-            "lang",
-            F.concat(_shares(F.col("character_counts"), "n_chars"), _shares(_word_counts(own_words), "n_words")),
-        )
-        .toDF("lang", "shares")
-        .distinct()
-    )
+    shares = F.concat(_shares(F.col("character_counts"), "n_chars"), _shares(_word_counts(own_words), "n_words"))
+    usable = measures.where(F.col("lang").isin(*vocabularies) & (F.col("n_words") >= fitting.min_words))
+    profiles = usable.select("lang", shares.alias("shares")).distinct()
+
     # An exact median keeps one counter per distinct value, which rounding bounds.
     split = len(CHARACTER_CLASSES)
-    medians = F.array(*(F.median(F.rint(F.get("shares", at) * 10_000)) for at in range(split + n_words + 1)))
-    usual = profiles.groupBy("lang").agg(F.array_compact(medians), F.count("*"))
+    medians = [F.median(F.rint(F.get("shares", at) * 10_000)) for at in range(split + fitting.n_words + 1)]
+    usual = profiles.groupBy("lang").agg(F.array_compact(F.array(*medians)), F.count("*"))
     return [
-        Reference(lang, vocabularies[lang], _normalised(shares[split:]), _normalised(shares[:split]))
-        for lang, shares, count in sorted(usual.collect())
-        if count >= min_documents
+        Reference(lang, vocabularies[lang], _normalised(own[split:]), _normalised(own[:split]))
+        for lang, own, count in sorted(usual.collect())
+        if count >= fitting.min_documents
     ]
 
 
+def fit_references(docs: DataFrame, fitting: Fitting = Fitting()) -> list[Reference]:
+    """Learn a reference for each ``lang``, whose words are the most frequent ones in all of its texts.
+
+    Each share is the median over the distinct texts, so neither a minority of junk nor any number of copies pulls it
+    away. Rows without a language are ignored.
+    """
+    vocabularies = _common_words(docs, fitting)
+    return _usual_shares(_measures(docs, vocabularies.values()), vocabularies, fitting)
+
+
 def _normalised(values: Sequence[float]) -> list[float]:
     return [value / (sum(values) or 1) for value in values]
 
@@ -209,8 +239,13 @@ def _nearest(references: Sequence[Reference]) -> Column:
     return F.when(F.col("n_words") > 0, F.array_min(F.transform(known, distances)))
 
 
-def _with_verdict(texts: DataFrame, references: Sequence[Reference], rules: Rules) -> DataFrame:
-    measured = _with_repeats(_with_histograms(texts, [word for own in references for word in own.words]))
+def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> DataFrame:
+    if references is None:
+        vocabularies = _common_words(docs, Fitting())
+        measured = checkpointed(_measures(docs, vocabularies.values()))
+        references = _usual_shares(measured, vocabularies, Fitting())
+    else:
+        measured = _measures(docs, (own.words for own in references))
     has_reference = F.col("lang").isNull() | F.col("lang").isin([own.lang for own in references])
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too short")
@@ -221,21 +256,20 @@ def _with_verdict(texts: DataFrame, references: Sequence[Reference], rules: Rule
     return _with_steps(measured, {"nearest": _nearest(references), "reason": reason})
 
 
-def judge_documents(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()
+) -> DataFrame:
     """One row per row of ``doc_id``, ``text`` and ``lang``, with its measures, ``kept`` and the ``reason`` if not.
 
+    Unless ``references`` are given, they are learnt from ``docs``, whose texts are still measured only once.
+
     Words are separated by ASCII white space. ``n_dup_lines`` counts worded lines equal to an earlier one, and
     ``n_repeat_words`` the words in five-word windows that occur more than once. A null text has no words and fails the
     base rules. A text in a named language that has no reference is spared the test of common words; without any
     reference only the base rules apply. Null ids and repeated rows pass through.
     """
-    return _with_verdict(_texts(docs, "doc_id"), references, rules).select(
-        "doc_id",
-        "n_words",
-        F.col("word_chars").cast("bigint"),
-        _count_of("[#*$%&|<>]").cast("bigint").alias("n_symbols"),
-        F.col("n_dup_lines").cast("bigint"),
-        "n_repeat_words",
+    return _verdicts(docs, references, rules).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.expr("coalesce(reason IN ('too short', 'repetitive'), false) AS base_failed"),
         F.expr("reason IS NULL AS kept"),
         "reason",
@@ -243,7 +277,8 @@ def judge_documents(docs: DataFrame, references: Sequence[Reference], rules: Rul
     )
 
 
-def drop_rejected(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def drop_rejected(docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
-    judged = _with_verdict(_texts(docs, F.struct("*").alias("row")), references, rules)
-    return judged.where("reason IS NULL").select("row.*")
+    rejected = checkpointed(_verdicts(docs, references, rules).where("reason IS NOT NULL").select("key").distinct())
+    rows = docs.select(_text_key(), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(rejected), "key", "left_anti").select("row.*")

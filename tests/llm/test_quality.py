@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsloom.llm.quality_neighbours import fit_voters, score_documents, vote
-from oddsloom.llm.quality_rules import drop_rejected, fit_references, jensen_shannon_distance, judge_documents
+from oddsloom.llm.quality_rules import Fitting, drop_rejected, fit_references, jensen_shannon_distance, judge_documents
 from oddsloom.llm.shapes import word_shape
 from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, by_id, documents, prose
@@ -26,7 +26,7 @@ SPOILERS = {
 def references(spark):
     rows = [(seed, prose(seed, 200, lang), lang) for lang in ("en", "de") for seed in range(20)]
     rows += [(0, SPOILERS["symbols"](prose(0, 200)), "en")] * 50 + [(1, prose(1, 200), "rare"), (2, "x", None)]
-    return fit_references(documents(spark, rows), n_words=6)
+    return fit_references(documents(spark, rows), Fitting(n_words=6))
 
 
 def test_references_ignore_rare_languages_and_a_majority_of_copied_junk(references):
