@@ -77,11 +77,17 @@ def test_personal_data_holds_all_verified_spans_and_leaves_plain_prose_alone(spa
         assert set(spans) <= set(row.spans.split(",")) and (re.search(r"\d", doc["text"]) or not row.spans)
 
 
+@pytest.fixture(scope="module", params=[0, 1], ids=["no rows", "an id and nulls"])
+def n_rows(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def runs_on_nothing(request, spark, tmp_path_factory):
+def runs_on_nothing(request, spark, tmp_path_factory, n_rows):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in TABLES.items():
-        pq.write_table(arrow_schema(schema).empty_table(), folder / f"{name}.parquet")
+        fields = arrow_schema(schema)
+        pq.write_table(pa.Table.from_pylist([{fields.names[0]: 1}] * n_rows, fields), folder / f"{name}.parquet")
 
     def run(name):
         result = JOBS[name](spark, str(folder))
@@ -91,9 +97,10 @@ def runs_on_nothing(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(runs_on_nothing, name):
+def test_tables_without_content_give_as_many_rows_as_they_have(runs_on_nothing, n_rows, name):
     plan, rows = runs_on_nothing[name].result()
-    assert rows == [] and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert len(rows) == (0 if name == "pipeline" else n_rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, settings):
