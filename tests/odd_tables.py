@@ -337,8 +337,8 @@ def _text_files(rng):
 
 def _ranked_page(rows):
     lines = "".join(f"<TR><td>1<td>{name}<td colspan=5>-<td>{percent}</td><td>{total}" for name, percent, total in rows)
-    return '<!-- <table> --><script>"<table><tr><td>"</script>'
-    f'<table><tr><th colspan="9">Title<tr><th>No{lines}</table><table><tr><td>Key'
+    decoys = '<!-- <table> --><script>"<table><tr><td>"</script>'
+    return f'{decoys}<table><tr><th colspan="9">Title<tr><th>No{lines}</table><table><tr><td>Key'
 
 
 def _site_pages():

@@ -124,7 +124,7 @@ def test_a_publisher_writes_sorted_csv_and_replaces_only_its_own(spark, sample_d
 def test_a_file_placed_in_the_folder_becomes_a_source(spark, odd_dir, tmp_path):
     (tmp_path / "forecasts").mkdir()
     (tmp_path / "forecasts" / "guest.csv").write_text(
-        "p_a,unit_code,unit_name,contest_id,source\r\n0.7,VL,Velmor,1,Night Owl\r\n"
+        "p_a,unit_code,unit_name,contest_id,source,p_b\r\n0.7,VL,Velmor,1,Night Owl\r\n"
     )
     assert rows_of(compare.compare_folder(spark, odd_dir, str(tmp_path))) == [
         (1, "Night Owl", "Velmor", "VL", 2, 0.7, False)

@@ -9,7 +9,6 @@ from oddsloom.plans import live, live_sql
 from oddsloom.plans.inputs_sql import MODEL_RUNS
 from oddsloom.plans.publishers import DRAWS
 from oddsloom.sources.store import KeyedTable
-from oddsloom.sources.tables import read_table
 from oddsloom.streaming import forecasts, results
 from oddsloom.streaming.running import replay_table, run_to_end, touched_contests, watch_folder
 from tests import plain_documents
