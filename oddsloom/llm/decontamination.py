@@ -155,7 +155,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     ``item_id`` is the item that it holds most of, ``coverage`` that share, and ``refilled`` says whether the slots were
     filled differently. Ties go to the closer copy, then to the smaller id, which also stands for items of equal text.
-    Null and empty texts match nothing on either side. Null ids and repeated rows pass through.
+    Null and empty texts match nothing on either side, and neither do items of fewer than ``min_words`` tokens.
+    Null ids and repeated rows pass through.
     """
     return (
         docs.select("doc_id", _text_key())

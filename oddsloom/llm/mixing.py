@@ -141,6 +141,7 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
 
     A null source is the source "". Sources without a positive weight get no slot, and weights without documents are
     ignored. Equal deadlines go by source name. Repeated rows and rows without an id each get a position of their own.
+    Weights that add up to more than ``MAX_CYCLE_SLOTS`` are an error.
     """
     return _scheduled(docs.select("doc_id", "source"), weights, mixture).selectExpr(
         "doc_id",
