@@ -21,6 +21,9 @@ from oddsloom.runtime import broadcast_if_small, checkpointed
 
 MAX_CYCLE_SLOTS = 20_000
 
+# A weight under this name is shared by all sources that the weights do not list, which are then drawn as one.
+OTHER_SOURCES = "*"
+
 _SOURCE = "coalesce(source, '') AS source"
 _ROWS_PER_PILE = 500_000
 _MIN_PILE_BITS = 8
@@ -60,8 +63,13 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float =
     """Weights that flatten the sources' sizes to a power, as whole numbers that add up to ``total`` or somewhat less.
 
     Before rounding, none exceeds ``max_boost`` times its source's present share, lest small sources run out at once.
+    Sources with less than one in ``total`` documents are weighed together as ``OTHER_SOURCES``, so the cycle stays
+    short however many sources there are.
     """
-    sizes = checkpointed(docs.groupBy(F.expr(_SOURCE)).count())
+    counts = checkpointed(docs.groupBy(F.expr(_SOURCE)).count())
+    earns_a_slot = F.col("count") * total >= counts.agg(F.sum("count")).scalar()
+    pooled = counts.withColumn("source", F.when(earns_a_slot, F.col("source")).otherwise(OTHER_SOURCES))
+    sizes = checkpointed(pooled.groupBy("source").agg(F.sum("count").alias("count")))
 
     def share(value: Column) -> Column:
         return value / sizes.agg(F.sum(value)).scalar()
@@ -70,11 +78,22 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float =
     return sizes.select("source", F.greatest(F.round(total * target).cast("bigint"), F.lit(1)).alias("weight"))
 
 
-def _weighted_sources(docs: DataFrame, weights: DataFrame) -> DataFrame:
+def _listed_sources(weights: DataFrame) -> DataFrame:
     if dict(weights.dtypes)["weight"] not in ("tinyint", "smallint", "int", "bigint"):
         raise TypeError("Weights must be whole numbers; give 0.35 and 0.65 as 35 and 65.")
-    wanted = weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight")).where("weight > 0")
-    return checkpointed(docs.groupBy(F.expr(_SOURCE)).agg(F.count("*").alias("n_docs")).join(wanted, "source"))
+    return checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight")))
+
+
+def _with_lots(docs: DataFrame, listed: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with the ``source`` whose weight it is drawn under, and the ``lot`` that orders it there."""
+    rows = docs.select("doc_id", F.expr(_SOURCE), F.struct("*").alias("row"))
+    names = broadcast_if_small(listed.selectExpr("source", "source AS listed_as"))
+    return rows.join(names, "source", "left").select(
+        "doc_id",
+        F.coalesce("listed_as", F.lit(OTHER_SOURCES)).alias("source"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
+        "row",
+    )
 
 
 def _one_cycle(sources: DataFrame) -> DataFrame:
@@ -111,17 +130,19 @@ def _with_ranks(rows: DataFrame, largest_source: int) -> DataFrame:
 
 
 def _scheduled(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    sources = _weighted_sources(docs, weights)
+    listed = _listed_sources(weights)
+    rows = _with_lots(docs, listed, mixture.seed)
+    sizes = rows.groupBy("source").agg(F.count("*").alias("n_docs"))
+    sources = checkpointed(sizes.join(listed.where("weight > 0"), "source"))
     n_slots, largest = sources.agg(F.sum("weight"), F.max("n_docs")).first()
     if (n_slots or 0) > MAX_CYCLE_SLOTS:
-        raise ValueError(f"Weights may add up to {MAX_CYCLE_SLOTS}, not {n_slots}; round them or merge sources.")
+        raise ValueError(f"Weights may add up to {MAX_CYCLE_SLOTS}, not {n_slots}; round them or pool sources.")
     cycle = checkpointed(_one_cycle(sources))
     end = _end_slot(cycle, mixture)
     cycle = broadcast_if_small(cycle.drop("n_docs"))
 
-    lot = F.xxhash64(F.lit(mixture.seed), "doc_id").alias("lot")
     return (
-        _with_ranks(docs.select("doc_id", F.expr(_SOURCE), lot, F.struct("*").alias("row")), largest or 0)
+        _with_ranks(rows, largest or 0)
         .withColumn("block", F.expr(f"rank div {mixture.block_size}"))
         .join(cycle.where("turn = 0").select("source", "weight", "cycle"), "source", "left")
         .withColumn("turn", F.expr("int(block % weight)"))
@@ -137,7 +158,8 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
 
     ``weights`` has a ``source`` and a whole ``weight``. The result has the source's ``target_share``, the document's
     ``block`` with its ``release``, ``deadline`` and ``slot``, a unique ``position`` to sort by, and whether it is
-    ``selected``, which it is if its slot comes before the mixture ends.
+    ``selected``, which it is if its slot comes before the mixture ends. Share and block belong to the name in
+    ``drawn_as``, which is ``OTHER_SOURCES`` for a source that the weights do not list.
 
     A null source is the source "". Sources without a positive weight get no slot, and weights without documents are
     ignored. Equal deadlines go by source name. Repeated rows and rows without an id each get a position of their own.
@@ -153,6 +175,7 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
         "slot",
         "position",
         "selected",
+        "source AS drawn_as",
     )
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from oddsloom.llm.mixing import Mixture, fixed_weights, mix_sources, schedule_sources, tempered_weights
+from oddsloom.llm.mixing import OTHER_SOURCES, Mixture, fixed_weights, mix_sources, schedule_sources, tempered_weights
 from tests.llm.corpus import documents
 from tests.support import plan_of
 
@@ -59,6 +59,27 @@ def test_tempering_thins_the_hot_source_and_a_tiny_one_does_not_end_the_mixture(
     assert drawn["tiny"] == 1 and drawn["a"] == 400 and drawn["hot"] == pytest.approx(800, abs=8)
 
 
+def test_a_long_tail_of_sources_is_drawn_as_one(spark):
+    source = "CASE id % 6 WHEN 0 THEN 'hot' WHEN 1 THEN 'hot' WHEN 2 THEN 'a' ELSE concat('host', id) END AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", source)
+    rows = schedule_sources(docs, tempered_weights(docs), Mixture(block_size=1)).orderBy("position").collect()
+    assert len({row.position for row in rows}) == 60_000 and len({row.source for row in rows}) == 30_002
+    assert all(row.drawn_as == (OTHER_SOURCES if row.source.startswith("host") else row.source) for row in rows)
+
+    shares, served = {row.drawn_as: row.target_share for row in rows}, Counter()
+    for slots, row in enumerate((row for row in rows if row.selected), 1):
+        served[row.drawn_as] += 1
+        assert all(abs(served[name] - slots * share) < 1 for name, share in shares.items())
+    assert served["a"] == 10_000 and served[OTHER_SOURCES] > served["hot"] > served["a"]
+
+
+def test_a_muted_source_does_not_join_the_others(spark):
+    docs = corpus(spark, {"a": 4, "b": 2, None: 2, "muted": 3})
+    mixed = mix_sources(docs, fixed_weights(spark, {"a": 1, OTHER_SOURCES: 1, "muted": 0}), Mixture(block_size=1))
+    order = [row.source for row in mixed.collect()]
+    assert order[1::2] == ["a"] * 4 and Counter(order[::2]) == {"b": 2, None: 2}
+
+
 def test_weights_that_give_no_short_cycle_are_refused(spark):
     with pytest.raises(TypeError, match="whole numbers"):
         schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 0.5}))
