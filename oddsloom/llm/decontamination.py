@@ -4,6 +4,9 @@ Both sides are turned into templates and cut into windows, which are joined by t
 benchmark's windows, of bounded size, keeps nearly all other windows from leaving their task. Windows that match at the
 same offset belong to one occurrence of an item. It counts only if its slots are filled consistently: where the item
 repeats a value the document must too, and where the item's values differ so must the document's.
+
+Thousands of items may share an instruction or a whole template. Such *stock* windows are joined with one item that
+stands for all those with the same stock wording, and with another only where a window of its own has matched.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ _FILTER_WORDS_LOG2 = (16, 21)
 _FILTER_PROBES = 4
 
 _WINDOWS = "key bigint, view int, hash bigint, size int, place int, n_tokens int, slots array<bigint>"
+_WINDOW_KEY = ["view", "hash", "size"]
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,8 @@ class Matching:
     A document holds an item if it has ``min_tokens`` of its tokens word for word, or all of a shorter item. With
     slots refilled it must also have ``min_template_share`` of the item, with a consistency of ``min_consistency``:
     the distinct values on the poorer side per distinct pair of values, which is 1 if they map one to one.
+
+    A window is stock if more than ``stock_above`` items have it.
     """
 
     window: int = 8
@@ -41,6 +47,7 @@ class Matching:
     min_tokens: int = 13
     min_template_share: float = 0.5
     min_consistency: float = 0.85
+    stock_above: int = 16
 
 
 def _windows(
@@ -115,6 +122,38 @@ def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> D
     return _windows(docs.select(_text_key(), text_or_empty()), sizes or [matching.window], choose, matching)
 
 
+def _representatives(stock: DataFrame) -> DataFrame:
+    """The shortest ``item`` of those whose stock windows are the same, equally spaced and repeat values alike."""
+    wordings = stock.groupBy("item").agg(F.expr("sort_array(collect_list((item_place, hash, item_slots))) AS windows"))
+    return (
+        wordings.withColumn("fills", F.flatten("windows.item_slots"))
+        .selectExpr(
+            "item",
+            "transform(windows, own -> (own.item_place - windows[0].item_place, own.hash)) AS wording",
+            "transform(fills, fill -> array_position(fills, fill)) AS repeats",
+        )
+        .groupBy("item.view", "wording", "repeats")
+        .agg(F.min("item").alias("item"))
+        .select("item")
+    )
+
+
+def _matched_windows(suspects: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Windows of texts beside the equal windows of items. A text that meets an item at all meets all its windows."""
+    items = items.withColumn("item", F.struct("n_tokens", "item_id", "view"))
+    holders = items.groupBy(*_WINDOW_KEY).agg(F.count_distinct("item").alias("n_holders"))
+    stock = checkpointed(items.join(holders.where(F.col("n_holders") > matching.stock_above), _WINDOW_KEY, "left_semi"))
+    if stock.isEmpty():
+        return suspects.join(broadcast_if_small(items.drop("item")), _WINDOW_KEY)
+
+    deferred = checkpointed(stock.join(_representatives(stock), "item", "left_anti"))
+    leading = checkpointed(items.join(deferred, ["item", *_WINDOW_KEY], "left_anti"))
+    suspects = checkpointed(suspects.distinct())
+    direct = suspects.join(broadcast_if_small(leading), _WINDOW_KEY)
+    sought = direct.select("key", "item").distinct().join(broadcast_if_small(deferred), "item")
+    return direct.unionByName(sought.join(suspects, ["key", *_WINDOW_KEY])).drop("item")
+
+
 def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated text, by the ``key`` of that text, so that its copies are counted together."""
     items = checkpointed(_item_windows(benchmark, matching))
@@ -124,7 +163,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
     # What is gathered here is bounded by the length of one item.
     occurrences = (
-        suspects.join(broadcast_if_small(items), ["view", "hash", "size"])
+        _matched_windows(suspects, items, matching)
         .groupBy(*pair, "size", F.expr("place - item_place"))
         .agg(
             F.expr("collect_set(item_place) AS starts"),
@@ -155,6 +194,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     ``item_id`` is the item that it holds most of, ``coverage`` that share, and ``refilled`` says whether the slots were
     filled differently. Ties go to the closer copy, then to the smaller id, which also stands for items of equal text.
+    Items that a text meets only in the same stock wording are judged and counted as one, the shortest of them.
     Null and empty texts match nothing on either side, and neither do items of fewer than ``min_words`` tokens.
     Null ids and repeated rows pass through.
     """

@@ -1,6 +1,6 @@
 """Benchmark items are found verbatim and refilled, but not where the refilling makes another question of them."""
 
-from oddsloom.llm.decontamination import drop_contaminated, find_contamination
+from oddsloom.llm.decontamination import Matching, drop_contaminated, find_contamination
 from oddsloom.llm.inputs import TABLES
 from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
@@ -51,3 +51,30 @@ def test_what_counts_as_contamination(spark):
     kept = drop_contaminated(docs, benchmark)
     clean = [number for number, (_, expected) in enumerate(cases) if not expected]
     assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == [*clean, 60, 60]
+
+
+def test_stock_wording_gives_the_same_verdicts_without_pairing_a_text_with_every_item(spark):
+    instruction, closing = prose(5, 20), prose(6, 10)
+    instructed = [f"{instruction} {prose(100 + number, 60 - number)}" for number in range(40)]
+    closed = [f"{prose(200 + number, 30)} {closing}" for number in range(40)]
+    variants = [QUESTION.format("Tom", n, "miles", "Sara", n + 50, "Tom", 2, "Sara", "Sara") for n in range(3, 43)]
+    items = [*enumerate([*instructed, *closed, *variants]), (None, f"{prose(300, 30)} {closing}")]
+    benchmark = literal_table(spark, items, TABLES["benchmark"])
+    cases = [
+        (f"{instruction} unrelated", (True, 39)),
+        (instructed[7], (True, 7)),
+        (closing, (False, None)),
+        (" ".join(closed[9].split()[-13:]), (True, 49)),
+        (items[-1][1], (True, None)),
+        (REFILLED, (True, 80)),
+        (variants[25], (True, 105)),
+        (JUMBLED, (False, None)),
+    ]
+    docs = documents(spark, [(number, within(text)) for number, (text, _) in enumerate(cases)] * 2)
+
+    found = by_id(find_contamination(docs, benchmark))
+    paired = by_id(find_contamination(docs, benchmark, Matching(stock_above=len(items))))
+    for number, (_, expected) in enumerate(cases):
+        assert (found[number].contaminated, found[number].item_id) == expected
+        assert found[number].asDict() | {"n_items": 0} == paired[number].asDict() | {"n_items": 0}
+    assert [(found[number].n_items, paired[number].n_items) for number in (0, 5)] == [(1, 40), (1, 40)]
