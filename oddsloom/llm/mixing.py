@@ -12,7 +12,7 @@ finds its own slot from that by arithmetic. Everything runs as SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,10 @@ _EARLIEST_DEADLINE_FIRST = """
 class Mixture:
     """A block holds ``block_size`` documents, drawn from its source in an order that ``seed`` shuffles.
 
+    With a ``size_column``, such as a count of tokens, blocks and weights are in its units instead. A size that is null
+    or below 1 counts as 1. A document is never cut: it goes with the block in which it starts, and its source then
+    passes over the blocks that it fills, so a source may stray by one block and one document.
+
     No document is repeated. The mixture ends once sources holding more than ``dry_share`` of the weight have run out
     of full blocks, so that a tiny source cannot end it early; until then the slots of such sources stay short or empty.
     """
@@ -51,6 +55,11 @@ class Mixture:
     block_size: int = 4
     dry_share: float = 0.01
     seed: int = 0
+    size_column: str | None = None
+
+
+def _size(column: str | None) -> Column:
+    return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("bigint").alias("size")
 
 
 def fixed_weights(spark: SparkSession, weights: Mapping[str, int]) -> DataFrame:
@@ -59,14 +68,16 @@ def fixed_weights(spark: SparkSession, weights: Mapping[str, int]) -> DataFrame:
     return spark.range(1).select(F.explode(entries).alias("source", "weight"))
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, total: int = 1000) -> DataFrame:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, total: int = 1000, size_column: str | None = None
+) -> DataFrame:
     """Weights that flatten the sources' sizes to a power, as whole numbers that add up to ``total`` or somewhat less.
 
     Before rounding, none exceeds ``max_boost`` times its source's present share, lest small sources run out at once.
-    Sources with less than one in ``total`` documents are weighed together as ``OTHER_SOURCES``, so the cycle stays
-    short however many sources there are.
+    Sources with a share below one in ``total`` are weighed together as ``OTHER_SOURCES``, so the cycle stays short
+    however many sources there are. Sizes count documents, or the units of ``size_column`` as in ``Mixture``.
     """
-    counts = checkpointed(docs.groupBy(F.expr(_SOURCE)).count())
+    counts = checkpointed(docs.groupBy(F.expr(_SOURCE)).agg(F.sum(_size(size_column)).alias("count")))
     earns_a_slot = F.col("count") * total >= counts.agg(F.sum("count")).scalar()
     pooled = counts.withColumn("source", F.when(earns_a_slot, F.col("source")).otherwise(OTHER_SOURCES))
     sizes = checkpointed(pooled.groupBy("source").agg(F.sum("count").alias("count")))
@@ -84,14 +95,15 @@ def _listed_sources(weights: DataFrame) -> DataFrame:
     return checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight")))
 
 
-def _with_lots(docs: DataFrame, listed: DataFrame, seed: int) -> DataFrame:
-    """Each ``row`` with the ``source`` whose weight it is drawn under, and the ``lot`` that orders it there."""
-    rows = docs.select("doc_id", F.expr(_SOURCE), F.struct("*").alias("row"))
+def _with_lots(docs: DataFrame, listed: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` with its ``size``, the ``source`` whose weight it is drawn under, and the ``lot`` that orders it there."""
+    rows = docs.select("doc_id", F.expr(_SOURCE), _size(mixture.size_column), F.struct("*").alias("row"))
     names = broadcast_if_small(listed.selectExpr("source", "source AS listed_as"))
     return rows.join(names, "source", "left").select(
         "doc_id",
         F.coalesce("listed_as", F.lit(OTHER_SOURCES)).alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
+        F.xxhash64(F.lit(mixture.seed), "doc_id").alias("lot"),
+        "size",
         "row",
     )
 
@@ -99,7 +111,7 @@ def _with_lots(docs: DataFrame, listed: DataFrame, seed: int) -> DataFrame:
 def _one_cycle(sources: DataFrame) -> DataFrame:
     """One row per slot of the cycle: the source that has it, and which ``turn`` of that source in the cycle it is."""
     gathered = sources.agg(
-        F.expr("sort_array(collect_list(struct(source, weight, n_docs))) AS sources"), F.expr("sum(weight) AS cycle")
+        F.expr("sort_array(collect_list(struct(source, weight, supply))) AS sources"), F.expr("sum(weight) AS cycle")
     )
     return (
         gathered.selectExpr("sources", "cycle", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (source_no, slots)")
@@ -111,7 +123,7 @@ def _one_cycle(sources: DataFrame) -> DataFrame:
 def _end_slot(cycle: DataFrame, mixture: Mixture) -> int | None:
     """The first slot that is no longer part of the mixture, or None if it goes on to the last document."""
     dry = (
-        cycle.withColumn("block", F.expr(f"greatest(n_docs div {mixture.block_size}, 1)"))
+        cycle.withColumn("block", F.expr(f"greatest(supply div {mixture.block_size}, 1)"))
         .where("block % weight = turn")
         .selectExpr("weight", "cycle", "block div weight * cycle + cycle_slot AS slot")
         .selectExpr("slot", "sum(weight) OVER (ORDER BY slot) / cycle AS dry_share")
@@ -119,36 +131,36 @@ def _end_slot(cycle: DataFrame, mixture: Mixture) -> int | None:
     return dry.where(F.col("dry_share") > mixture.dry_share).agg(F.min("slot")).first()[0]
 
 
-def _with_ranks(rows: DataFrame, largest_source: int) -> DataFrame:
-    """Number each source's rows from 0 by their ``lot``. Its top bits cut even the largest source into small piles."""
+def _with_offsets(rows: DataFrame, largest_source: int) -> DataFrame:
+    """Add up the sizes before each row of a source by ``lot``, whose top bits cut even the largest into small piles."""
     bits = max(_MIN_PILE_BITS, (largest_source // _ROWS_PER_PILE).bit_length())
     rows = rows.withColumn("pile", F.shiftright("lot", 64 - bits))
-    before = "sum(count) OVER (PARTITION BY source ORDER BY pile) - count AS before"
-    piles = rows.groupBy("source", "pile").count().selectExpr("source", "pile", before)
-    rank = "before + row_number() OVER (PARTITION BY source, pile ORDER BY lot, doc_id) - 1"
-    return rows.join(piles, ["source", "pile"]).withColumn("rank", F.expr(rank))
+    before = "sum(size) OVER (PARTITION BY source ORDER BY pile) - size AS before"
+    piles = rows.groupBy("source", "pile").agg(F.sum("size").alias("size")).selectExpr("source", "pile", before)
+    through = "sum(size) OVER (PARTITION BY source, pile ORDER BY lot, doc_id, size ROWS UNBOUNDED PRECEDING)"
+    return rows.join(piles, ["source", "pile"]).withColumn("offset", F.expr(f"before + {through} - size"))
 
 
 def _scheduled(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
     listed = _listed_sources(weights)
-    rows = _with_lots(docs, listed, mixture.seed)
-    sizes = rows.groupBy("source").agg(F.count("*").alias("n_docs"))
+    rows = _with_lots(docs, listed, mixture)
+    sizes = rows.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("supply"))
     sources = checkpointed(sizes.join(listed.where("weight > 0"), "source"))
     n_slots, largest = sources.agg(F.sum("weight"), F.max("n_docs")).first()
     if (n_slots or 0) > MAX_CYCLE_SLOTS:
         raise ValueError(f"Weights may add up to {MAX_CYCLE_SLOTS}, not {n_slots}; round them or pool sources.")
     cycle = checkpointed(_one_cycle(sources))
     end = _end_slot(cycle, mixture)
-    cycle = broadcast_if_small(cycle.drop("n_docs"))
+    cycle = broadcast_if_small(cycle.drop("supply"))
 
     return (
-        _with_ranks(rows, largest or 0)
-        .withColumn("block", F.expr(f"rank div {mixture.block_size}"))
+        _with_offsets(rows, largest or 0)
+        .withColumn("block", F.expr(f"offset div {mixture.block_size}"))
         .join(cycle.where("turn = 0").select("source", "weight", "cycle"), "source", "left")
         .withColumn("turn", F.expr("int(block % weight)"))
         .join(cycle.select("source", "turn", "cycle_slot"), ["source", "turn"], "left")
         .withColumn("slot", F.expr("block div weight * cycle + cycle_slot"))
-        .withColumn("position", F.col("slot") * mixture.block_size + F.col("rank") % mixture.block_size)
+        .withColumn("position", F.col("slot") * mixture.block_size + F.col("offset") % mixture.block_size)
         .withColumn("selected", F.col("slot").isNotNull() & F.coalesce(F.col("slot") < F.lit(end), F.lit(True)))
     )
 
@@ -165,7 +177,8 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
     ignored. Equal deadlines go by source name. Repeated rows and rows without an id each get a position of their own.
     Weights that add up to more than ``MAX_CYCLE_SLOTS`` are an error.
     """
-    return _scheduled(docs.select("doc_id", "source"), weights, mixture).selectExpr(
+    sized = docs.select("doc_id", "source", _size(mixture.size_column))
+    return _scheduled(sized, weights, replace(mixture, size_column="size")).selectExpr(
         "doc_id",
         "row.source",
         "coalesce(weight / cycle, 0) AS target_share",

@@ -25,7 +25,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING = "row key words rest tally reason kept hub block slot position rank weight lot place body host score".split()
+CLASHING = """row key words rest tally reason kept hub block slot position rank weight lot place body host score size
+    offset item""".split()
 
 
 def prose(seed, n_words, lang="en"):

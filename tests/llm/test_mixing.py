@@ -80,6 +80,26 @@ def test_a_muted_source_does_not_join_the_others(spark):
     assert order[1::2] == ["a"] * 4 and Counter(order[::2]) == {"b": 2, None: 2}
 
 
+def test_weights_can_count_tokens_instead_of_documents(spark):
+    docs = spark.range(2000).selectExpr(
+        "id AS doc_id",
+        "if(id % 10 = 0, 'books', 'posts') AS source",
+        "CASE WHEN id % 10 = 0 THEN 100 + id % 70 WHEN id % 99 > 0 THEN id % 20 - 1 END AS n_tokens",
+    )
+    sizes = {row.doc_id: max(row.n_tokens or 1, 1) for row in docs.collect()}
+    weights = tempered_weights(docs, exponent=1, total=10, size_column="n_tokens")
+    assert dict(weights.collect()) == {"books": 6, "posts": 4}
+
+    mixture = Mixture(block_size=64, size_column="n_tokens")
+    rows = schedule_sources(docs, weights, mixture).where("selected").orderBy("position").collect()
+    served = Counter()
+    for row in rows:
+        served[row.source] += sizes[row.doc_id]
+        assert abs(served["books"] - 0.6 * served.total()) < mixture.block_size + max(sizes.values())
+    assert len(rows) > 1900
+    assert [row.doc_id for row in mix_sources(docs, weights, mixture).collect()] == [row.doc_id for row in rows]
+
+
 def test_weights_that_give_no_short_cycle_are_refused(spark):
     with pytest.raises(TypeError, match="whole numbers"):
         schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 0.5}))
