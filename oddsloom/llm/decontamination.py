@@ -27,7 +27,7 @@ from oddsloom.runtime import broadcast_if_small, checkpointed
 _FILTER_WORDS_LOG2 = (16, 21)
 _FILTER_PROBES = 4
 
-_WINDOWS = "key bigint, view int, hash bigint, size int, place int, n_tokens int, slots array<bigint>"
+_WINDOWS = "view int, hash bigint, size int, place int, n_tokens int, slots array<bigint>"
 _WINDOW_KEY = ["view", "hash", "size"]
 
 
@@ -83,7 +83,7 @@ def _windows(
                 )
         return [pa.chunked_array(column).combine_chunks() for column in zip(*found)]
 
-    return map_texts(rows, cut, _WINDOWS)
+    return map_texts(rows, cut, f"key {dict(rows.dtypes)['key']}, {_WINDOWS}")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -105,7 +105,8 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _text_key() -> Column:
-    return F.xxhash64("text").alias("key")
+    """96 bits, since 64 would now and then give a clean text the verdict of another among billions."""
+    return F.struct(F.xxhash64("text").alias("high"), F.crc32("text").alias("low")).alias("key")
 
 
 def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

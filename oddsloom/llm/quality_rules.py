@@ -278,7 +278,11 @@ def judge_documents(
 
 
 def drop_rejected(docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = checkpointed(_verdicts(docs, references, rules).where("reason IS NOT NULL").select("key").distinct())
-    rows = docs.select(_text_key(), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(rejected), "key", "left_anti").select("row.*")
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Rows are told apart by id and hash. A hash alone would gather all copies in one task, and collide among billions.
+    """
+    version = F.struct("doc_id", "key").alias("version")
+    rejected = checkpointed(_verdicts(docs, references, rules).where("reason IS NOT NULL").select(version).distinct())
+    rows = docs.select("doc_id", _text_key(), F.struct("*").alias("row")).select(version, "row")
+    return rows.join(broadcast_if_small(rejected), "version", "left_anti").select("row.*")
