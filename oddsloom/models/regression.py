@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from oddsloom.models.newton import NewtonSearch
 from oddsloom.operators.vectors import as_matrix, rows_by_key
 
+# How many sums, over all models, one pass may bring back to the process that solves them.
+MAX_SUMS = 2**23
+
 # A number, a vector and a matrix, all of which add up over rows.
 Moments = tuple[float, np.ndarray, np.ndarray]
 Measure = Callable[[int, np.ndarray, np.ndarray, np.ndarray], Moments]
 
 
 def _sum_moments(examples: DataFrame, measure: Measure, width: int) -> dict[int, Moments]:
-    """One pass: measure each model's rows in every batch, and fetch only the totals."""
+    """One pass: measure each model's rows in every batch, and fetch only the totals. Too many are an error."""
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -40,13 +43,14 @@ def _sum_moments(examples: DataFrame, measure: Measure, width: int) -> dict[int,
             )
 
     terms = examples.mapInArrow(measure_batches, "model bigint, position bigint, term double")
-    sums = terms.groupBy("model", "position").agg(F.expr("sum(term) AS term")).collect()
-    flat = {model: np.zeros(1 + width + width * width) for model in {row.model for row in sums}}
-    for model, position, term in sums:
-        flat[model][position] = term
+    sums = terms.groupBy("model", "position").agg(F.expr("sum(term) AS term")).limit(MAX_SUMS + 1).toArrow()
+    if len(sums) > MAX_SUMS:
+        raise ValueError(f"Models of {width} features need more than {MAX_SUMS} sums; fit fewer of them at a time.")
+    sums, per_model = sums.sort_by([("model", "ascending"), ("position", "ascending")]), 1 + width + width * width
+    models, flat = sums["model"].to_numpy()[::per_model].tolist(), sums["term"].to_numpy().reshape(-1, per_model)
     return {
         model: (terms[0], terms[1 : 1 + width], terms[1 + width :].reshape(width, width))
-        for model, terms in flat.items()
+        for model, terms in zip(models, flat)
     }
 
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from oddsloom.models import blending, reliability, scenarios, smoothing, tilting
+from oddsloom.models import blending, regression, reliability, scenarios, smoothing, tilting
 from oddsloom.models.newton import NewtonSearch
 from oddsloom.models.regression import fit_logistic
 from oddsloom.operators.draws import pack_strips
@@ -287,3 +287,14 @@ def test_smoothing_beats_filtering_on_held_out_draws(spark, sample_dir):
     smoothed = brier(lambda unit: found[unit][0])
     assert smoothed < brier(unconditional.get)
     assert smoothed < brier(lambda unit: unconditional[unit] if found[unit][1] is None else found[unit][1])
+
+
+def test_more_sums_than_may_be_fetched_are_refused_and_never_cut(spark, monkeypatch):
+    examples = spark.range(3).selectExpr("id AS model", "array(1d, 0d) AS features", "1 AS trials", "2d * id AS label")
+    monkeypatch.setattr(regression, "MAX_SUMS", 21)
+    fitted = regression.fit_linear(examples, 2)
+    assert {model: own.tolist() for model, own in fitted.items()} == {0: [0, 0], 1: [1, 0], 2: [2, 0]}
+    assert regression.fit_linear(examples.where("model < 0"), 2) == {}
+    monkeypatch.setattr(regression, "MAX_SUMS", 20)
+    with pytest.raises(ValueError, match="more than 20 sums"):
+        regression.fit_linear(examples, 2)
