@@ -101,8 +101,13 @@ def pack_weights(weights: DataFrame) -> DataFrame:
 
 
 def unpack_draws(blocks: DataFrame) -> DataFrame:
-    """One row per draw: its block's columns and its ``lane``, the bit that stands for it in every word."""
-    return blocks.withColumn("lane", F.expr(f"explode(sequence(0, {BLOCK_SIZE - 1}))")).where("getbit(drawn, lane) = 1")
+    """One row per draw: its block's columns and its ``lane``, the bit that stands for it in every word.
+
+    Only the lanes from a block's first draw to its last are tried, so widely spaced ids cost one row each and not 64.
+    """
+    trailing_zeros = "bit_count(~drawn & coalesce(try_subtract(drawn, 1), ~drawn))"
+    lanes = f"sequence({trailing_zeros} % {BLOCK_SIZE}, length(bin(drawn)) - 1)"
+    return blocks.withColumn("lane", F.expr(f"explode({lanes})")).where("getbit(drawn, lane) = 1")
 
 
 def units_won() -> Column:

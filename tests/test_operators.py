@@ -8,7 +8,7 @@ import pytest
 from oddsloom import runtime
 from oddsloom.operators import comparison, reshape
 from oddsloom.operators.conditioning import condition_on_calls
-from oddsloom.operators.draws import pack_with_repeats
+from oddsloom.operators.draws import pack_with_repeats, unpack_draws
 from oddsloom.operators.sequences import cut_hot_keys, join_as_of, scan_in_order
 from oddsloom.operators.vectors import sum_vectors
 from oddsloom.plans import collect, compare, table_steps
@@ -169,3 +169,9 @@ def test_without_calls_the_chances_are_the_plain_shares(spark, odd_dir, monkeypa
     conditional = condition_on_calls(pack_with_repeats(inputs.cells), table(spark, "manual_calls", []), inputs.units)
     plain = collect.forecast_from_draws(spark, odd_dir).where("unit_code IS NOT NULL")
     assert_same_rows(conditional.drop("n_draws"), plain.select("contest_id", "unit_code", "p_a"))
+
+
+def test_unpacking_gives_exactly_the_drawn_lanes(spark):
+    words = [0, 1, 2**62, -(2**63), -1, 2**63 - 1, 1 - 2**63, 0b101000]
+    blocks = literal_table(spark, [(word,) for word in words], "drawn bigint")
+    assert_same_rows(unpack_draws(blocks), [(word, lane) for word in words for lane in range(64) if word >> lane & 1])
