@@ -96,7 +96,7 @@ def _listed_sources(weights: DataFrame) -> DataFrame:
 
 
 def _with_lots(docs: DataFrame, listed: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each ``row`` with its ``size``, the ``source`` whose weight it is drawn under, and the ``lot`` that orders it there."""
+    """Each ``row`` with its ``size``, the ``source`` that it is drawn as, and the ``lot`` that orders it there."""
     rows = docs.select("doc_id", F.expr(_SOURCE), _size(mixture.size_column), F.struct("*").alias("row"))
     names = broadcast_if_small(listed.selectExpr("source", "source AS listed_as"))
     return rows.join(names, "source", "left").select(
@@ -132,12 +132,16 @@ def _end_slot(cycle: DataFrame, mixture: Mixture) -> int | None:
 
 
 def _with_offsets(rows: DataFrame, largest_source: int) -> DataFrame:
-    """Add up the sizes before each row of a source by ``lot``, whose top bits cut even the largest into small piles."""
+    """Add up the sizes before each row of a source by ``lot``, whose top bits cut even the largest into small piles.
+
+    Rows that share an id go by a hash of their content, so a task that is run again gives each the same place.
+    """
     bits = max(_MIN_PILE_BITS, (largest_source // _ROWS_PER_PILE).bit_length())
     rows = rows.withColumn("pile", F.shiftright("lot", 64 - bits))
     before = "sum(size) OVER (PARTITION BY source ORDER BY pile) - size AS before"
     piles = rows.groupBy("source", "pile").agg(F.sum("size").alias("size")).selectExpr("source", "pile", before)
-    through = "sum(size) OVER (PARTITION BY source, pile ORDER BY lot, doc_id, size ROWS UNBOUNDED PRECEDING)"
+    order = "lot, doc_id, size, xxhash64(CAST(row AS string))"
+    through = f"sum(size) OVER (PARTITION BY source, pile ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return rows.join(piles, ["source", "pile"]).withColumn("offset", F.expr(f"before + {through} - size"))
 
 

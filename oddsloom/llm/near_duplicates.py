@@ -175,10 +175,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest id, and among such rows the least text."""
+    """One row of each group, with all its columns: that with the smallest id, and among such rows the least text.
+
+    Rows that still tie go by their other columns, so the choice never depends on the order in which they arrive.
+    """
     groups = near_duplicate_groups(docs, similarity)
     special = checkpointed(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     single = rows.join(broadcast_if_small(special.select("doc_id")), "doc_id", "left_anti")
     repeated = rows.join(broadcast_if_small(special.where("kept")), "doc_id", "left_semi")
-    return single.select("row.*").union(keep_top(repeated, ["doc_id"], ["row.text"], 1).select("row.*"))
+    chosen = keep_top(repeated, ["doc_id"], ["row.text", F.col("row").cast("string")], 1)
+    return single.select("row.*").union(chosen.select("row.*"))

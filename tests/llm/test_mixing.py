@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from oddsloom.llm.mixing import OTHER_SOURCES, Mixture, fixed_weights, mix_sources, schedule_sources, tempered_weights
+from oddsloom.runtime import checkpointed
 from tests.llm.corpus import documents
 from tests.support import plan_of
 
@@ -105,3 +106,10 @@ def test_weights_that_give_no_short_cycle_are_refused(spark):
         schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 0.5}))
     with pytest.raises(ValueError, match="may add up to"):
         schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 10**6}))
+
+
+def test_rows_that_share_an_id_get_the_same_places_in_whatever_order_they_arrive(spark):
+    rows, weights = [(doc_id, f"text {n}") for doc_id in (1, None) for n in range(12)], fixed_weights(spark, {"web": 1})
+    arrivals = (checkpointed(documents(spark, rows).orderBy("text", ascending=rising)) for rising in (True, False))
+    forward, backward = (mix_sources(docs, weights).collect() for docs in arrivals)
+    assert len(forward) == len(rows) and forward == backward

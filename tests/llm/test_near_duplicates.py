@@ -65,10 +65,12 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     one, other = prose(1, 104).split(), prose(2, 104).split()
     rows = [(1, one), (2, one[:84]), (3, other), (4, other[:83])]
     rows = [(doc_id, " ".join(words)) for doc_id, words in rows]
-    docs = documents(spark, [*rows, rows[0], (5, None), (6, None), (None, "no id"), (7, "b"), (7, "a"), (8, "b")])
+    tied = [(7, "a", lang) for lang in ("fr", "es", "en", "de", "it", "nl")]
+    docs = documents(spark, [*rows, rows[0], (5, None), (6, None), (None, "no id"), (7, "b"), *tied, (8, "b")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[2:], (5, None), (6, None), (7, "a")])
+    expected = [(*row, "en") for row in (rows[0], *rows[2:], (5, None), (6, None))]
+    assert_same_rows(kept.select("doc_id", "text", "lang"), [*expected, (7, "a", "de")])
 
 
 def test_sets_have_their_plain_sizes_in_a_slice_of_a_batch():
