@@ -15,7 +15,7 @@ from oddsloom.llm.jobs import END_ID, TRAINING_TOKENIZER
 from oddsloom.llm.mixing import mix_sources, tempered_weights
 from oddsloom.llm.near_duplicates import drop_near_duplicates
 from oddsloom.llm.quality_rules import drop_rejected
-from oddsloom.llm.token_files import checksum_token_files, stored_order, write_token_files
+from oddsloom.llm.token_files import checksum_token_files, write_token_files
 from oddsloom.runtime import output_folder
 
 
@@ -45,7 +45,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str
     Returns each document's ``start``, ``n_tokens`` and checksum as read back. A null text is the end id alone.
     """
     folder = f"{output_folder(spark, out_dir)}/tokens"
-    write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), END_ID, order=stored_order())
+    write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), END_ID, order=None)
     return checksum_token_files(spark, folder)
 
 

@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored in patched frame-of-reference blocks.
 
-    FOLDER/segments/   one file per shard, one row per segment: some whole documents' coded blocks, the byte at which
-                       each block starts, and the documents' ids and lengths
+    FOLDER/segments/   one row per segment: some whole documents' coded blocks, the byte at which each block starts,
+                       and the documents' ids and lengths; a shard is a run of segments that one task wrote
     FOLDER/shards/     where each shard starts in the stream; written last, so it also marks the folder as complete
 
 The rows lie in uncompressed Parquet. Spark's own writer thus commits them, on any store and across lost executors.
@@ -10,10 +10,11 @@ The rows lie in uncompressed Parquet. Spark's own writer thus commits them, on a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,29 @@ from oddsloom.llm.patched_blocks import decode_blocks, encode_blocks
 from oddsloom.llm.vocabularies import ship_tokenizer
 from oddsloom.runtime import broadcast_if_small
 
-_SEGMENTS = """shard int, offset bigint, n_ids int, doc_ids array<bigint>, doc_lengths array<int>,
+_SEGMENTS = """shard bigint, origin string, offset bigint, n_ids int, doc_ids array<bigint>, doc_lengths array<int>,
                block_starts array<int>, blocks binary"""
-_SHARDS = "shard int, shard_start bigint"
+_SHARDS = "shard bigint, shard_start bigint"
 
 # Blocks are coded already. Small row groups keep a reader's batch of them small.
 _CONTAINER = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**23)}
 
 
-def stored_order() -> list[Column]:
-    """Sort keys that keep rows read straight from a folder of numbered files in the order in which they lie there."""
-    name = F.input_file_name()
-    return [F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
+def _in_order(docs: DataFrame, order: Sequence[Column | str] | None) -> DataFrame:
+    """Texts that are in order if taken by ``origin``, then by partition, then as they come."""
+    texts = F.col("doc_id").cast("bigint"), text_or_empty()
+    if order is None:
+        name = F.input_file_name()
+        split = F.format_string("%05d %s %019d", F.length(name), name, F.input_file_block_start())
+        return docs.select(*texts, split.alias("origin"))
+    keyed = docs.select(*texts, F.struct(*order).alias("place")).repartitionByRange("place")
+    return keyed.sortWithinPartitions("place", "text").selectExpr("doc_id", "text", "'' AS origin")
+
+
+def _cut_between_origins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in pairwise([0, *pc.run_end_encode(batch["origin"]).run_ends.to_pylist()]):
+            yield batch.slice(start, stop - start)
 
 
 def write_token_files(
@@ -42,7 +54,7 @@ def write_token_files(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    order: Sequence[Column | str] = ("doc_id",),
+    order: Sequence[Column | str] | None = ("doc_id",),
     percentile: float = 90,
     segment_ids: int = 2**16,
 ) -> None:
@@ -50,12 +62,15 @@ def write_token_files(
 
     Each block is packed at the width that ``percentile`` percent of its values fit. Every row is written: a null or
     empty text as the end id alone, a repeated row again, a null ``doc_id`` as null. Ties in the order go by text.
+
+    With ``order=None`` nothing is shuffled. Rows read straight from a folder of numbered files then keep the order in
+    which they lie there, and rows from anywhere else that of their partitions.
     """
     tokenizer, fields = ship_tokenizer(docs.sparkSession, tokenizer_path), arrow_schema(_SEGMENTS)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, offset = TaskContext.get().partitionId(), 0
-        for part in slices(batches):
+    def encode_shard(shard: int, origin: str, parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        offset = 0
+        for part in parts:
             ids, bounds = tokenizer().encode(part["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             firsts = np.unique(bounds[:-1] // segment_ids, return_index=True)[1]
@@ -63,18 +78,20 @@ def write_token_files(
             for first, after in pairwise([*firsts, len(part)]):
                 own = bounds[first : after + 1]
                 blocks, starts = encode_blocks(ids[own[0] : own[-1]], percentile)
-                segments.append(
-                    (shard, offset + own[0], own[-1] - own[0], doc_ids[first:after], np.diff(own), starts, blocks)
-                )
+                extent = offset + own[0], own[-1] - own[0]
+                segments.append((shard, origin, *extent, doc_ids[first:after], np.diff(own), starts, blocks))
             offset += len(ids)
             yield pa.record_batch([list(column) for column in zip(*segments)], schema=fields)
 
-    keyed = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), F.struct(*order).alias("place"))
-    ordered = keyed.repartitionByRange("place").sortWithinPartitions("place", "text").drop("place")
-    ordered.mapInArrow(encode, _SEGMENTS).write.options(**_CONTAINER).parquet(f"{folder}/segments")
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby(slices(_cut_between_origins(batches)), lambda part: part["origin"][0].as_py())
+        for shard, (origin, parts) in enumerate(runs, TaskContext.get().partitionId() << 32):
+            yield from encode_shard(shard, origin, parts)
+
+    _in_order(docs, order).mapInArrow(encode, _SEGMENTS).write.options(**_CONTAINER).parquet(f"{folder}/segments")
 
-    sizes = _segments(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
-    starts = sizes.selectExpr("shard", "sum(n_ids) OVER (ORDER BY shard) - n_ids AS shard_start")
+    sizes = _segments(docs.sparkSession, folder).groupBy("origin", "shard").agg(F.sum("n_ids").alias("n_ids"))
+    starts = sizes.selectExpr("shard", "sum(n_ids) OVER (ORDER BY origin, shard) - n_ids AS shard_start")
     starts.write.parquet(f"{folder}/shards")
 
 

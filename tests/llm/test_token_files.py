@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,3 +94,22 @@ def test_files_hold_every_row_in_order_and_can_be_read_anywhere(spark, tmp_path)
     assert np.frombuffer(b"".join(row.ids for row in window), "<u4").tolist() == stream[5001:9000]
     with pytest.raises(Exception, match="already exists"):
         write_token_files(documents(spark, rows), folder, BYTE_BPE, end_id=2)
+
+
+@pytest.mark.parametrize("task_bytes", ["3k", "1m"], ids=["files split among tasks", "files sharing a task"])
+def test_without_an_order_rows_stay_as_they_lie_in_their_files(spark, tmp_path, settings, task_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.openCostInBytes": "0"})
+    rows = [(-seed, prose(seed, 5 + seed % 60)) for seed in range(400)]
+    bounds = [0, 1, 1, 4, 6, 300, 301, 305, 400]
+    (tmp_path / "docs").mkdir()
+    for number, (start, stop) in enumerate(zip(bounds, bounds[1:]), 99_997):
+        part = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows])[start:stop]
+        pq.write_table(part, tmp_path / "docs" / f"part-{number}.parquet", row_group_size=25)
+    folder = str(tmp_path / "tokens")
+    write_token_files(spark.read.parquet(str(tmp_path / "docs")), folder, BYTE_BPE, end_id=2, order=None)
+
+    stored = read_token_files(spark, folder).orderBy("start").collect()
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == [
+        (doc_id, [*ids_of(text), 2]) for doc_id, text in rows
+    ]
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
