@@ -21,7 +21,7 @@ from oddsloom.runtime import broadcast_if_small, checkpointed
 MAX_LANGUAGES = 1000
 CHARACTER_CLASSES = ("space", "small or caseless letter", "capital", "number", "punctuation", "symbol")
 
-_WORDS = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
+_PIECES = r"split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' ')"
 _PUNCTUATION = r"[\p{P}&&[^#*%&@/_\\]]"
 _WINDOW = 5
 
@@ -89,17 +89,19 @@ def _count_of(characters: str) -> Column:
 
 
 def _with_histograms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``words``, ``character_counts`` and ``tally``, a map from the words of ``vocabulary`` to their counts.
+    """Add ``words``, their 64-bit ``codes``, ``character_counts``, and a ``tally`` of ``vocabulary`` by code.
 
     A run of digits counts as one character, so a table of figures stands out but a long number in a note does not.
     """
+    known_codes = [F.xxhash64(F.lit(word)) for word in sorted(set(vocabulary))]
     return _with_steps(
         texts,
         {
-            "words": _WORDS,
+            "pieces": _PIECES,
+            "words": "array_remove(pieces, '')",
+            "word_chars": "length(text) - size(pieces) + 1",
             # Small letters and spaces are most of a text, so the other classes are counted in the little that is left.
             "rest": r"regexp_replace(text, r'[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
-            "word_chars": "length(concat_ws('', words))",
             "capitals": _count_of(r"[\p{Lu}\p{Lt}]"),
             "digits": _count_of(r"\p{N}"),
             "marks": _count_of(_PUNCTUATION),
@@ -107,35 +109,46 @@ def _with_histograms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
                                           if(digits = 0, 0, regexp_count(text, r'\p{N}+')), marks,
                                           length(rest) - capitals - digits - marks)""",
             "n_chars": "aggregate(character_counts, 0, (total, count) -> total + count)",
-            "common": F.filter("words", lambda word: word.isin(sorted(set(vocabulary)))),
+            "codes": "transform(words, word -> xxhash64(word))",
+            "common": F.filter("codes", lambda code: code.isin(known_codes)),
             "tally": """map_from_entries(transform(array_distinct(common),
-                                                   word -> (word, size(common) - size(array_remove(common, word)))))""",
+                                                   code -> (code, size(common) - size(array_remove(common, code)))))""",
         },
     ).withColumn("n_words", F.size("words").cast("bigint"))
 
 
+def _lengthened(heads: str, n_words: int, tails: str) -> str:
+    """Hashes of the runs of ``n_words`` in ``heads``, each with the run in ``tails`` that follows it, or else null."""
+    following = f"slice({tails}, {n_words + 1}, size({tails}))"
+    return f"zip_with({heads}, {following}, (head, tail) -> head ^ shiftleft(tail, {n_words}))"
+
+
 def _with_repeats(rows: DataFrame) -> DataFrame:
     """Add ``n_dup_lines`` and ``n_repeat_words``.
 
     Each window's hash and place are packed into one number, and sorting those puts equal hashes side by side. Only
-    such suspects are spelt out and sorted again, so the count is exact although few strings are built.
+    such suspects are spelt out and sorted again, so the count is exact although few strings are built. The hash leads
+    that second sort too, which therefore has nothing to move unless two hashes collide.
     """
     following = ", ".join(f"words[place + {step}]" for step in range(_WINDOW))
-    starts = f"slice(words, 1, greatest(size(words) - {_WINDOW - 1}, 0))"
+    spelt_out = f"struct(shiftleft(hashes[place], 32) AS code, concat_ws(' ', {following}) AS gram, place)"
     return _with_steps(
         rows,
         {
             "lines": r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
             "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-            "hashes": f"transform({starts}, (word, place) -> hash({following}))",
+            "twos": _lengthened("codes", 1, "codes"),
+            "fours": _lengthened("twos", 2, "twos"),
+            "fives": _lengthened("fours", 4, "codes"),
+            "hashes": f"slice(fives, 1, greatest(size(fives) - {_WINDOW - 1}, 0))",
             "packed": """CASE WHEN size(array_distinct(hashes)) = size(hashes) THEN array()
-                         ELSE transform(hashes, (own, place) -> shiftleft(bigint(own), 32) | place) END""",
+                         ELSE transform(hashes, (own, place) -> shiftleft(own, 32) | place) END""",
             "ordered": "sort_array(packed)",
             "suspects": """transform(
                 filter(ordered, (own, at) -> (own ^ get(ordered, at - 1)) >> 32 = 0
                                              OR (own ^ get(ordered, at + 1)) >> 32 = 0),
                 own -> int(own & 2147483647))""",
-            "ranked": f"sort_array(transform(suspects, place -> struct(concat_ws(' ', {following}) AS gram, place)))",
+            "ranked": f"sort_array(transform(suspects, place -> {spelt_out}))",
             "repeats": """sort_array(transform(
                 filter(ranked, (own, at) -> own.gram = get(ranked, at - 1).gram OR own.gram = get(ranked, at + 1).gram),
                 own -> own.place))""",
@@ -160,8 +173,9 @@ def _total(values: Column) -> Column:
 
 
 def _word_counts(words: Column) -> Column:
-    counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("tally", word), F.lit(0)).cast("double"))
-    return F.array_append(counts, F.col("n_words") - _total(counts))
+    """The counts of ``words``, then of all others. The outer lambda only serves to look them up once."""
+    counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("tally", F.xxhash64(word)), F.lit(0.0)))
+    return F.transform(F.array(counts), lambda known: F.array_append(known, F.col("n_words") - _total(known)))[0]
 
 
 def _shares(counts: Column, total: str) -> Column:
@@ -183,7 +197,7 @@ def _common_words(docs: DataFrame, fitting: Fitting) -> dict[str, list[str]]:
     languages = [row.lang for row in frequent.limit(MAX_LANGUAGES + 1).collect()]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column names more than {MAX_LANGUAGES} languages.")
-    words = _texts(docs).where(F.col("lang").isin(languages)).selectExpr("lang", f"explode({_WORDS}) AS word")
+    words = _texts(docs).where(F.col("lang").isin(languages)).selectExpr("lang", f"explode({_PIECES}) AS word")
     counts = words.where(r"word RLIKE r'^[\p{L}\p{M}]{1,20}\z'").groupBy("lang", "word").count()
     top = keep_top(counts, ["lang"], [F.desc("count"), "word"], fitting.n_words)
     return dict(top.groupBy("lang").agg(F.expr("sort_array(collect_list((place, word))).word")).collect())

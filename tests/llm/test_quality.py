@@ -1,6 +1,8 @@
 """The quality rules and the nearest-neighbour classifier tell prose from junk."""
 
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,6 +76,21 @@ def test_base_measures_and_no_other_rule_without_references(spark):
     assert judged[6].kept and judged[6].word_distance is None
 
 
+def plain_repeat_words(words):
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    seen = Counter(windows)
+    return len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)})
+
+
+def test_repeats_equal_brute_force_with_few_distinct_words_and_where_hashes_collide(spark):
+    rng = random.Random(0)
+    texts = [rng.choices("abc"[: 2 + length % 2], k=length) for length in range(60)]
+    # Among this many windows, about ten pairs agree in the 32 bits by which they are sorted.
+    texts.append([*map(str, range(300_000)), *"12345"])
+    judged = by_id(judge_documents(documents(spark, list(enumerate(map(" ".join, texts)))), []))
+    assert [judged[number].n_repeat_words for number in range(len(texts))] == list(map(plain_repeat_words, texts))
+
+
 def test_jensen_shannon_distance_of_known_histograms(spark):
     pairs = [([0.5, 0.5, 0.0], [0.5, 0.5, 0.0]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs)).first()
