@@ -27,13 +27,14 @@ from oddsloom.runtime import broadcast_if_small, checkpointed
 _FILTER_WORDS_LOG2 = (16, 21)
 _FILTER_PROBES = 4
 
-_WINDOWS = "view int, hash bigint, size int, place int, n_tokens int, slots array<bigint>"
+_WINDOWS = "view int, hash bigint, size int, place int, n_tokens int, slots array<bigint>, slot_places array<int>"
 _WINDOW_KEY = ["view", "hash", "size"]
 
 
 @dataclass(frozen=True)
 class Matching:
-    """Windows hold ``window`` tokens, of which ``min_words`` must be no slots; a shorter item is one window.
+    """Windows hold ``window`` tokens; a shorter item is one window. The windows of one occurrence must have
+    ``min_words`` tokens between them that are no slots, so that a bare row of figures matches nothing.
 
     A document holds an item if it has ``min_tokens`` of its tokens word for word, or all of a shorter item. With
     slots refilled it must also have ``min_template_share`` of the item, with a consistency of ``min_consistency``:
@@ -51,9 +52,16 @@ class Matching:
 
 
 def _windows(
-    rows: DataFrame, sizes: Sequence[int], choose: Callable[[Template, np.ndarray, int], np.ndarray], matching: Matching
+    rows: DataFrame,
+    sizes: Sequence[int],
+    choose: Callable[[Template, np.ndarray, int], np.ndarray],
+    matching: Matching,
+    longest_item: int = 2**31,
 ) -> DataFrame:
-    """The windows of each ``key``'s ``text`` that start where ``choose`` says, given a view, its hashes and a size."""
+    """The windows of each ``key``'s ``text`` that start where ``choose`` says, given a view, its hashes and a size.
+
+    A window is left out only if all those within an item's length of it have too few words to make an occurrence.
+    """
     reader = per_worker(rows.sparkSession, token_reader)
 
     def cut(part: pa.RecordBatch) -> list:
@@ -65,11 +73,16 @@ def _windows(
                 hashes = window_hashes(view.symbols, size)
                 starts = choose(view, hashes, size)
                 owner = np.searchsorted(view.bounds, starts, "right") - 1
+                inside = starts + size <= view.bounds[owner + 1]
+                starts, owner = starts[inside], owner[inside]
                 spans = starts[:, None] + np.arange(size)
-                n_slots = view.is_slot[spans].sum(axis=1)
-                usable = (starts + size <= view.bounds[owner + 1]) & (size - n_slots >= matching.min_words)
+                words = np.unique(spans[~view.is_slot[spans]])
+                first = np.searchsorted(words, np.maximum(starts + size - longest_item, view.bounds[owner]))
+                last = np.searchsorted(words, np.minimum(starts + longest_item, view.bounds[owner + 1]))
+                usable = last - first >= matching.min_words
                 starts, owner, spans = starts[usable], owner[usable], spans[usable]
-                fillers = view.values[spans[view.is_slot[spans]]].view(np.int64)
+                is_slot = view.is_slot[spans]
+                slot_bounds = bounds_of(is_slot.sum(axis=1))
                 found.append(
                     [
                         part["key"].take(owner),
@@ -78,7 +91,8 @@ def _windows(
                         np.full(len(starts), size),
                         starts - view.bounds[owner],
                         np.diff(view.bounds)[owner],
-                        pa.ListArray.from_arrays(bounds_of(n_slots[usable]), fillers),
+                        pa.ListArray.from_arrays(slot_bounds, view.values[spans[is_slot]].view(np.int64)),
+                        pa.ListArray.from_arrays(slot_bounds, (spans - view.bounds[owner, None])[is_slot]),
                     ]
                 )
         return [pa.chunked_array(column).combine_chunks() for column in zip(*found)]
@@ -110,7 +124,7 @@ def _text_key() -> Column:
 
 
 def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    n_windows, sizes = items.agg(F.count("*"), F.collect_set("size")).first()
+    n_windows, sizes, longest = items.agg(F.count("*"), F.collect_set("size"), F.max("n_tokens")).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, n_windows))
 
     def choose(view: Template, hashes: np.ndarray, size: int) -> np.ndarray:
@@ -120,7 +134,7 @@ def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> D
             starts = starts[words[starts] >> (hashes[starts] >> 6 * probe & 63) & 1 == 1]
         return starts
 
-    return _windows(docs.select(_text_key(), text_or_empty()), sizes or [matching.window], choose, matching)
+    return _windows(docs.select(_text_key(), text_or_empty()), sizes or [matching.window], choose, matching, longest or 0)
 
 
 def _representatives(stock: DataFrame) -> DataFrame:
@@ -158,7 +172,7 @@ def _matched_windows(suspects: DataFrame, items: DataFrame, matching: Matching)
 def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated text, by the ``key`` of that text, so that its copies are counted together."""
     items = checkpointed(_item_windows(benchmark, matching))
-    suspects = _suspect_windows(docs, items, matching).drop("n_tokens")
+    suspects = _suspect_windows(docs, items, matching).drop("n_tokens", "slot_places")
     items = items.withColumnsRenamed({"key": "item_id", "place": "item_place", "slots": "item_slots"})
     pair = ["key", "item_id", "view", "n_tokens"]
 
@@ -169,12 +183,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         .agg(
             F.expr("collect_set(item_place) AS starts"),
             F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS fills"),
+            F.expr("size(array_distinct(flatten(collect_set(slot_places)))) AS n_slots"),
         )
     )
     poorer_side = F.least(F.size(F.array_distinct("fills.item_slots")), F.size(F.array_distinct("fills.slots")))
     places = "array_distinct(flatten(transform(starts, start -> sequence(start, start + size - 1))))"
     coverage = (
         occurrences.where(poorer_side >= matching.min_consistency * F.size("fills"))
+        .where(F.expr(f"size({places}) - n_slots") >= matching.min_words)
         .groupBy(*pair)
         .agg(
             F.expr(f"size(array_distinct(flatten(collect_set({places})))) AS covered"),

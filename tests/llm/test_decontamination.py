@@ -78,3 +78,24 @@ def test_stock_wording_gives_the_same_verdicts_without_pairing_a_text_with_every
         assert (found[number].contaminated, found[number].item_id) == expected
         assert found[number].asDict() | {"n_items": 0} == paired[number].asDict() | {"n_items": 0}
     assert [(found[number].n_items, paired[number].n_items) for number in (0, 5)] == [(1, 40), (1, 40)]
+
+
+def test_questions_dense_in_slots_are_found_whole_when_refilled(spark):
+    # Made-up questions, each with a refilled copy. No eight tokens of the last one have four words among them.
+    drive = "{0} drives {1} {2} in {3} {4} and {5} {2} in {6} {4}. What is his average speed?"
+    mean = "What is the mean of the numbers {}, {}, {}, {} and {}?"
+    run = "{0} ran {1} {2} in {3} {4}. How fast did {0} run?"
+    sums = "add {}, {}, {}, {} to {}, {}, {}, {}, {}, {}, {}, {}, {} then {}, {}, {}, {} together"
+    pairs = [
+        (drive.format("John", 60, "miles", 2, "hours", 90, 3), drive.format("Omar", 80, "km", 4, "days", 120, 6)),
+        (mean.format(12, 15, 18, 21, 24), mean.format(3, 9, 27, 81, 243)),
+        (run.format("Tom", 5, "km", 20, "minutes"), run.format("Ann", 9, "miles", 2, "hours")),
+        (sums.format(*range(17)), sums.format(*range(50, 67))),
+    ]
+    clean = [mean.format(7, 7, 7, 7, 7), ", ".join(map(str, range(500))), pairs[3][1].removeprefix("add")]
+    benchmark = literal_table(spark, list(enumerate(item for item, _ in pairs)), TABLES["benchmark"])
+    docs = documents(spark, list(enumerate(map(within, [*(copy for _, copy in pairs), *clean]))))
+
+    found = by_id(find_contamination(docs, benchmark))
+    assert [found[number][3:] for number in range(4)] == [(number, 1, True) for number in range(4)]
+    assert not any(found[number].contaminated for number in range(4, 7))
