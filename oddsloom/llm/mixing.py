@@ -7,6 +7,10 @@ deadline. After any number t of slots, each source has then had less than one bl
 Sorting by deadline would not do, since it lets a heavy source run ahead of its releases. But weights are whole
 numbers, so the schedule repeats after their sum. One cycle is worked out slot by slot, and every block of the corpus
 finds its own slot from that by arithmetic. Everything runs as SQL expressions.
+
+Sources too small for whole slots of that cycle form a pool. They share the places in its blocks by the same rule, each
+at its own weight: a few at a time in a short cycle, these groups in further cycles, and so on up to the pool. So no
+task holds all sources, and each level lets a source stray further only by its share of that level.
 """
 
 from __future__ import annotations
@@ -17,26 +21,32 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsloom.runtime import broadcast_if_small, checkpointed
+from oddsloom.runtime import broadcast_if_small, checkpointed, spread
 
 MAX_CYCLE_SLOTS = 20_000
 
-# A weight under this name is shared by all sources that the weights do not list, which are then drawn as one.
+# A weight under this name is that of the pool, which holds all sources without a whole weight of their own.
 OTHER_SOURCES = "*"
 
 _SOURCE = "coalesce(source, '') AS source"
 _ROWS_PER_PILE = 500_000
 _MIN_PILE_BITS = 8
+_GROUP_SOURCES = 16
+# The longest cycle of a group, from the lowest level up. Higher levels have fewer groups, so they can round finer.
+_GROUP_SLOTS = (1000, 4000, 16_000, 32_000)
 
-# ``taken`` lists the slots that each source has had so far, so its length is the number of that source's next block.
+# ``taken`` has each source's number of slots so far, which is that of its next block, and lists them in a string,
+# since every step copies the list and an array would be copied element by element.
 _EARLIEST_DEADLINE_FIRST = """
-    aggregate(sequence(0, cycle - 1), transform(sources, own -> CAST(array() AS array<bigint>)), (taken, now) ->
+    aggregate(sequence(0, cycle - 1), transform(sources, own -> struct(0L AS n, '' AS slots)), (taken, now) ->
         transform(
-            array(array_min(transform(taken, (slots, at) ->
-                if(size(slots) * cycle div sources[at].weight <= now,
-                   struct(((size(slots) + 1) * cycle - 1) div sources[at].weight AS last_chance, at AS source_no),
+            array(array_min(transform(taken, (own, at) ->
+                if(own.n * cycle div sources[at].weight <= now,
+                   struct(((own.n + 1) * cycle - 1) div sources[at].weight AS last_chance, at AS source_no),
                    NULL)))),
-            winner -> transform(taken, (slots, at) -> if(at = winner.source_no, array_append(slots, now), slots)))[0])
+            winner -> transform(taken, (own, at) ->
+                if(at = winner.source_no, struct(own.n + 1 AS n, concat(own.slots, ' ', now) AS slots), own)))[0],
+        taken -> transform(taken, own -> CAST(split(ltrim(own.slots), ' ') AS array<bigint>)))
 """
 
 
@@ -62,6 +72,10 @@ def _size(column: str | None) -> Column:
     return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("bigint").alias("size")
 
 
+def _rounded(weight: Column) -> Column:
+    return F.greatest(F.round(weight).cast("bigint"), F.lit(1))
+
+
 def fixed_weights(spark: SparkSession, weights: Mapping[str, int]) -> DataFrame:
     """Weights written out as whole numbers, such as ``{"web": 70, "books": 30}``."""
     entries = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
@@ -74,60 +88,127 @@ def tempered_weights(
     """Weights that flatten the sources' sizes to a power, as whole numbers that add up to ``total`` or somewhat less.
 
     Before rounding, none exceeds ``max_boost`` times its source's present share, lest small sources run out at once.
-    Sources with a share below one in ``total`` are weighed together as ``OTHER_SOURCES``, so the cycle stays short
-    however many sources there are. Sizes count documents, or the units of ``size_column`` as in ``Mixture``.
-    """
-    counts = checkpointed(docs.groupBy(F.expr(_SOURCE)).agg(F.sum(_size(size_column)).alias("count")))
-    earns_a_slot = F.col("count") * total >= counts.agg(F.sum("count")).scalar()
-    pooled = counts.withColumn("source", F.when(earns_a_slot, F.col("source")).otherwise(OTHER_SOURCES))
-    sizes = checkpointed(pooled.groupBy("source").agg(F.sum("count").alias("count")))
+    Sizes count documents, or the units of ``size_column`` as in ``Mixture``.
 
-    def share(value: Column) -> Column:
-        return value / sizes.agg(F.sum(value)).scalar()
+    Every source is tempered by itself. One with a share below one in ``total``, or below 1% if rounding would move its
+    weight by over 5%, keeps its unrounded weight in a further column, ``pool_weight``. ``OTHER_SOURCES`` gets the sum
+    of those, so the cycle stays short however many sources there are.
+    """
+    sizes = checkpointed(docs.groupBy(F.expr(_SOURCE)).agg(F.sum(_size(size_column)).alias("count")))
+    whole, flattened = sizes.agg(F.sum("count"), F.sum(F.pow("count", exponent))).first()
+    share = F.col("count") / F.lit(whole)
+    target = total * F.least(F.pow("count", exponent) / F.lit(flattened), max_boost * share)
+    rounds_badly = (share < 0.01) & (F.abs(_rounded(target) - target) > 0.05 * target)
+    is_pooled = (share * total < 1) | rounds_badly | (F.col("source") == OTHER_SOURCES)
 
-    target = F.least(share(F.pow("count", exponent)), max_boost * share(F.col("count")))
-    return sizes.select("source", F.greatest(F.round(total * target).cast("bigint"), F.lit(1)).alias("weight"))
+    weights = sizes.where(~is_pooled).select("source", _rounded(target).alias("weight"))
+    members = sizes.where(is_pooled).select("source", target.alias("pool_weight"))
+    if members.isEmpty():
+        return weights
+    pool = members.agg(F.lit(OTHER_SOURCES).alias("source"), _rounded(F.sum("pool_weight")).alias("weight"))
+    return weights.unionByName(pool).unionByName(members, allowMissingColumns=True)
 
 
 def _listed_sources(weights: DataFrame) -> DataFrame:
     if dict(weights.dtypes)["weight"] not in ("tinyint", "smallint", "int", "bigint"):
         raise TypeError("Weights must be whole numbers; give 0.35 and 0.65 as 35 and 65.")
-    return checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight")))
+    pool_weight = F.sum("pool_weight" if "pool_weight" in weights.columns else F.lit(None)).alias("pool_weight")
+    return checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight"), pool_weight))
 
 
 def _with_lots(docs: DataFrame, listed: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each ``row`` with its ``size``, the ``source`` that it is drawn as, and the ``lot`` that orders it there."""
+    """Each ``row`` with its ``size``, its ``source``, the name it is ``drawn_as``, and the ``lot`` that orders it."""
     rows = docs.select("doc_id", F.expr(_SOURCE), _size(mixture.size_column), F.struct("*").alias("row"))
-    names = broadcast_if_small(listed.selectExpr("source", "source AS listed_as"))
+    names = broadcast_if_small(listed.where("pool_weight IS NULL").selectExpr("source", "source AS listed_as"))
     return rows.join(names, "source", "left").select(
         "doc_id",
-        F.coalesce("listed_as", F.lit(OTHER_SOURCES)).alias("source"),
+        "source",
+        F.coalesce("listed_as", F.lit(OTHER_SOURCES)).alias("drawn_as"),
         F.xxhash64(F.lit(mixture.seed), "doc_id").alias("lot"),
         "size",
         "row",
     )
 
 
-def _one_cycle(sources: DataFrame) -> DataFrame:
-    """One row per slot of the cycle: the source that has it, and which ``turn`` of that source in the cycle it is."""
-    gathered = sources.agg(
-        F.expr("sort_array(collect_list(struct(source, weight, supply))) AS sources"), F.expr("sum(weight) AS cycle")
+def _cycles(sources: DataFrame, *by: str) -> DataFrame:
+    """Each source with the ``slots`` that it has in one ``cycle`` of all sources, or of those that agree in ``by``."""
+    gathered = sources.groupBy(*by).agg(
+        F.expr("sort_array(collect_list(struct(source, weight))) AS sources"), F.expr("sum(weight) AS cycle")
     )
+    dealt = gathered.selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (source_no, slots)")
+    return dealt.selectExpr(*by, "sources[source_no] AS own", "cycle", "slots").select(*by, "own.*", "cycle", "slots")
+
+
+def _pool_levels(members: DataFrame) -> list[DataFrame]:
+    """The cycles within the pool, from its sources upwards: each ``node`` has ``slots`` in that of its ``parent``."""
+    levels, (n_nodes, lightest) = [], members.agg(F.count("*"), F.min("pool_weight")).first()
+    # Decimals add up alike in any order, so the rounded weights are the same in every run.
+    members = members.withColumn("pool_weight", (F.col("pool_weight") / F.lit(lightest)).cast("decimal(28, 6)"))
+    in_all = F.expr("double(sum(pool_weight) OVER (PARTITION BY parent))")
+    all_whole = F.expr("bool_and(pool_weight % 1 = 0) OVER (PARTITION BY parent)")
+    while n_nodes:
+        n_groups, n_slots = -(-n_nodes // _GROUP_SOURCES), _GROUP_SLOTS[: len(levels) + 1][-1]
+        weight = _rounded(F.col("pool_weight") * F.when(all_whole & (in_all <= n_slots), 1).otherwise(n_slots / in_all))
+        members = members.withColumn("parent", F.pmod(F.xxhash64("source"), F.lit(n_groups)).cast("string"))
+        level = _cycles(spread(members, "parent").withColumn("weight", weight), "parent")
+        levels.append(broadcast_if_small(checkpointed(level.withColumnRenamed("source", "node"))))
+        members = members.groupBy(F.col("parent").alias("source")).agg(F.sum("pool_weight").alias("pool_weight"))
+        n_nodes = n_groups if n_groups > 1 else 0
+    return levels
+
+
+def _with_slots(rows: DataFrame, levels: list[DataFrame], cycle: DataFrame, block_size: int) -> DataFrame:
+    """Find the ``block``, ``slot`` and ``position`` of each ``offset`` in a source, which is a ``part`` of its pool.
+
+    The offset's ``place``, and the places at which its block ``opens`` and ``closes``, pass up through the cycles.
+    """
+    rows = rows.withColumn("block", F.expr(f"offset div {block_size}")).selectExpr(
+        "*",
+        "source AS node",
+        "1D AS part",
+        "offset AS place",
+        f"block * {block_size} AS opens",
+        f"(block + 1) * {block_size} AS closes",
+    )
+    in_parent = {
+        "node": "parent",
+        "part": "part * weight / cycle",
+        "place": "place div weight * cycle + slots[int(place % weight)]",
+        "opens": "opens * cycle div weight",
+        "closes": "(closes * cycle + weight - 1) div weight",
+    }
+    steps = {name: F.expr(f"if(drawn_as = '{OTHER_SOURCES}', {value}, {name})") for name, value in in_parent.items()}
+    for level in levels:
+        rows = rows.join(level, "node", "left").withColumns(steps).drop("parent", "weight", "cycle", "slots")
     return (
-        gathered.selectExpr("sources", "cycle", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (source_no, slots)")
-        .selectExpr("sources[source_no] AS own", "cycle", "slots")
-        .selectExpr("own.*", "cycle", "posexplode(slots) AS (turn, cycle_slot)")
+        rows.join(cycle.where("turn = 0").select("drawn_as", "weight", "cycle"), "drawn_as", "left")
+        .withColumn("turn", F.expr(f"int(place div {block_size} % weight)"))
+        .join(cycle.select("drawn_as", "turn", "cycle_slot"), ["drawn_as", "turn"], "left")
+        .withColumn("slot", F.expr(f"place div {block_size} div weight * cycle + cycle_slot"))
+        .withColumn("position", F.col("slot") * block_size + F.col("place") % block_size)
+        .withColumn("release", F.expr(f"opens div {block_size} * cycle div weight"))
+        .withColumn("deadline", F.expr(f"(((closes - 1) div {block_size} + 1) * cycle + weight - 1) div weight"))
     )
 
 
-def _end_slot(cycle: DataFrame, mixture: Mixture) -> int | None:
+def _end_slot(sources: DataFrame, levels: list[DataFrame], cycle: DataFrame, mixture: Mixture) -> int | None:
     """The first slot that is no longer part of the mixture, or None if it goes on to the last document."""
-    dry = (
-        cycle.withColumn("block", F.expr(f"greatest(supply div {mixture.block_size}, 1)"))
-        .where("block % weight = turn")
-        .selectExpr("weight", "cycle", "block div weight * cycle + cycle_slot AS slot")
-        .selectExpr("slot", "sum(weight) OVER (ORDER BY slot) / cycle AS dry_share")
-    )
+    full_blocks = f"greatest(supply div {mixture.block_size}, 1) * {mixture.block_size}"
+    offsets = f"if(drawn_as = '{OTHER_SOURCES}', array(supply, supply - 1), array({full_blocks}))"
+    ends = sources.selectExpr("source", "drawn_as", f"posexplode({offsets}) AS (is_last, offset)")
+    ends = _with_slots(ends, levels, cycle, mixture.block_size).where("slot IS NOT NULL")
+    ends = checkpointed(ends.selectExpr("drawn_as", "is_last", "place", "slot", "cycle", "part * weight AS weight"))
+
+    # A source is dry at the first turn that it cannot fill, or once the pool has a turn and no documents at all.
+    spent = (ends.where("is_last = 1").agg(F.max("place") + 1).first()[0] or 0) // mixture.block_size
+    pool_turn = cycle.where(f"drawn_as = '{OTHER_SOURCES}' AND turn = {spent} % weight")
+    pool_end = pool_turn.agg(F.expr(f"min({spent} div weight * cycle + cycle_slot)")).first()[0]
+    slot = F.least("slot", F.when(F.col("drawn_as") == OTHER_SOURCES, pool_end))
+    dry = ends.where("is_last = 0").withColumn("slot", slot).withColumn("pile", F.expr(f"slot div {_ROWS_PER_PILE}"))
+    before = "sum(weight) OVER (ORDER BY pile) - weight AS before"
+    piles = dry.groupBy("pile").agg(F.sum("weight").alias("weight")).selectExpr("pile", before)
+    dry_share = F.expr("(before + sum(weight) OVER (PARTITION BY pile ORDER BY slot)) / cycle")
+    dry = dry.join(piles, "pile").withColumn("dry_share", dry_share)
     return dry.where(F.col("dry_share") > mixture.dry_share).agg(F.min("slot")).first()[0]
 
 
@@ -148,25 +229,23 @@ def _with_offsets(rows: DataFrame, largest_source: int) -> DataFrame:
 def _scheduled(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
     listed = _listed_sources(weights)
     rows = _with_lots(docs, listed, mixture)
-    sizes = rows.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("supply"))
-    sources = checkpointed(sizes.join(listed.where("weight > 0"), "source"))
-    n_slots, largest = sources.agg(F.sum("weight"), F.max("n_docs")).first()
+    sizes = rows.groupBy("source", "drawn_as").agg(F.count("*").alias("n_docs"), F.sum("size").alias("supply"))
+    sources = checkpointed(sizes)
+    drawn = sources.groupBy(F.col("drawn_as").alias("source")).agg(F.max("n_docs").alias("n_docs"))
+    drawn = checkpointed(drawn.join(listed.where("weight > 0"), "source"))
+    n_slots, largest = drawn.agg(F.sum("weight"), F.max("n_docs")).first()
     if (n_slots or 0) > MAX_CYCLE_SLOTS:
         raise ValueError(f"Weights may add up to {MAX_CYCLE_SLOTS}, not {n_slots}; round them or pool sources.")
-    cycle = checkpointed(_one_cycle(sources))
-    end = _end_slot(cycle, mixture)
-    cycle = broadcast_if_small(cycle.drop("supply"))
+    turns = "posexplode(slots) AS (turn, cycle_slot)"
+    cycle = broadcast_if_small(checkpointed(_cycles(drawn).selectExpr("source AS drawn_as", "weight", "cycle", turns)))
+    members = sources.where(F.col("drawn_as") == OTHER_SOURCES).join(listed, "source", "left")
+    members = members.selectExpr("source", "coalesce(pool_weight, supply) AS pool_weight")
+    levels = _pool_levels(members.where("pool_weight > 0"))
 
-    return (
-        _with_offsets(rows, largest or 0)
-        .withColumn("block", F.expr(f"offset div {mixture.block_size}"))
-        .join(cycle.where("turn = 0").select("source", "weight", "cycle"), "source", "left")
-        .withColumn("turn", F.expr("int(block % weight)"))
-        .join(cycle.select("source", "turn", "cycle_slot"), ["source", "turn"], "left")
-        .withColumn("slot", F.expr("block div weight * cycle + cycle_slot"))
-        .withColumn("position", F.col("slot") * mixture.block_size + F.col("offset") % mixture.block_size)
-        .withColumn("selected", F.col("slot").isNotNull() & F.coalesce(F.col("slot") < F.lit(end), F.lit(True)))
-    )
+    end = _end_slot(sources, levels, cycle, mixture)
+    selected = F.col("slot").isNotNull() & F.coalesce(F.col("slot") < F.lit(end), F.lit(True))
+    placed = _with_slots(_with_offsets(rows, largest or 0), levels, cycle, mixture.block_size)
+    return placed.withColumn("selected", selected)
 
 
 def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -174,8 +253,9 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
 
     ``weights`` has a ``source`` and a whole ``weight``. The result has the source's ``target_share``, the document's
     ``block`` with its ``release``, ``deadline`` and ``slot``, a unique ``position`` to sort by, and whether it is
-    ``selected``, which it is if its slot comes before the mixture ends. Share and block belong to the name in
-    ``drawn_as``, which is ``OTHER_SOURCES`` for a source that the weights do not list.
+    ``selected``, which it is if its slot comes before the mixture ends. All these are the source's own, also if it is
+    ``drawn_as`` part of ``OTHER_SOURCES``. There it weighs its ``pool_weight``, or its size if ``weights`` gives none,
+    and the documents of one of its blocks may lie in several slots between the release and the deadline.
 
     A null source is the source "". Sources without a positive weight get no slot, and weights without documents are
     ignored. Equal deadlines go by source name. Repeated rows and rows without an id each get a position of their own.
@@ -185,14 +265,14 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mix
     return _scheduled(sized, weights, replace(mixture, size_column="size")).selectExpr(
         "doc_id",
         "row.source",
-        "coalesce(weight / cycle, 0) AS target_share",
+        "coalesce(part * weight / cycle, 0) AS target_share",
         "block",
-        "block * cycle div weight AS release",
-        "((block + 1) * cycle + weight - 1) div weight AS deadline",
+        "release",
+        "deadline",
         "slot",
         "position",
         "selected",
-        "source AS drawn_as",
+        "drawn_as",
     )
 
 

@@ -60,18 +60,45 @@ def test_tempering_thins_the_hot_source_and_a_tiny_one_does_not_end_the_mixture(
     assert drawn["tiny"] == 1 and drawn["a"] == 400 and drawn["hot"] == pytest.approx(800, abs=8)
 
 
-def test_a_long_tail_of_sources_is_drawn_as_one(spark):
+def test_a_long_tail_of_sources_is_drawn_at_the_sum_of_their_weights(spark):
     source = "CASE id % 6 WHEN 0 THEN 'hot' WHEN 1 THEN 'hot' WHEN 2 THEN 'a' ELSE concat('host', id) END AS source"
     docs = spark.range(60_000).selectExpr("id AS doc_id", source)
     rows = schedule_sources(docs, tempered_weights(docs), Mixture(block_size=1)).orderBy("position").collect()
     assert len({row.position for row in rows}) == 60_000 and len({row.source for row in rows}) == 30_002
     assert all(row.drawn_as == (OTHER_SOURCES if row.source.startswith("host") else row.source) for row in rows)
 
-    shares, served = {row.drawn_as: row.target_share for row in rows}, Counter()
+    shares, served = Counter(), Counter()
+    for row in {row.source: row for row in rows}.values():
+        shares[row.drawn_as] += row.target_share
     for slots, row in enumerate((row for row in rows if row.selected), 1):
         served[row.drawn_as] += 1
         assert all(abs(served[name] - slots * share) < 1 for name, share in shares.items())
-    assert served["a"] == 10_000 and served[OTHER_SOURCES] > served["hot"] > served["a"]
+    assert shares == pytest.approx({OTHER_SOURCES: 625 / 633, "hot": 5 / 633, "a": 3 / 633})
+    assert served[OTHER_SOURCES] > 29_000 and served[OTHER_SOURCES] > served["hot"] > served["a"]
+
+
+def test_600_and_700_small_sources_give_about_the_same_mixture(spark):
+    for n_small in (600, 700):
+        source = f"if(id % 3 = 0, 'hot', concat('small', id div 3 % {n_small})) AS source"
+        docs = spark.range(63_000).selectExpr("id AS doc_id", source)
+        drawn = Counter(row.source == "hot" for row in mix_sources(docs, tempered_weights(docs)).collect())
+        assert drawn[True] / drawn.total() == pytest.approx(0.0315, abs=0.002) and drawn[False] > 0.97 * 42_000
+
+
+def test_each_pooled_source_keeps_to_its_own_weight_releases_and_deadlines(spark):
+    sizes = {f"small{number}": 10 + number for number in range(40)}
+    docs = corpus(spark, {"hot": 5000, **sizes})
+    weights = tempered_weights(docs, max_boost=100, total=100)
+    rows = schedule_sources(docs, weights, Mixture(block_size=1, dry_share=0)).orderBy("position").collect()
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+    shares = {row.source: row.target_share for row in rows if row.drawn_as == OTHER_SOURCES}
+    flattened = 5000**0.5 + sum(size**0.5 for size in sizes.values())
+    assert shares == pytest.approx({source: size**0.5 / flattened for source, size in sizes.items()}, rel=0.03)
+    served = Counter()
+    for slots, row in enumerate((row for row in rows if row.selected), 1):
+        served[row.source] += 1
+        assert row.slot == slots - 1 and all(abs(served[name] - slots * own) < 1.25 for name, own in shares.items())
 
 
 def test_a_muted_source_does_not_join_the_others(spark):
