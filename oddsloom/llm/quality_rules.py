@@ -1,7 +1,9 @@
 """Quality rules: plain limits on length and repetition, then divergence from what each language usually looks like.
 
 A text has two histograms: one over classes of characters, and one over a language's commonest words, with a last bin
-for all other words. It is rejected if either is too far, in Jensen-Shannon distance, from the nearest reference.
+for all other words. It is rejected if either is too far, in Jensen-Shannon distance, from its language's reference.
+A short text strays as far by which common words it happens to use as by having none. So they are also taken together,
+as one bin against all other words, which chance moves far less.
 Everything runs as SQL expressions, and each text is measured within its own row.
 """
 
@@ -45,19 +47,24 @@ class Limit:
     slack: float
     min_length: int
 
-    def exceeded(self, distance: str, length: str) -> Column:
+    def exceeded(self, distance: Column, length: str) -> Column:
         allowed = F.sqrt(self.distance**2 + F.try_divide(F.lit(self.slack), length))
-        return F.coalesce((F.col(length) >= self.min_length) & (F.col(distance) > allowed), F.lit(False))
+        return F.coalesce((F.col(length) >= self.min_length) & (distance > allowed), F.lit(False))
 
 
 @dataclass(frozen=True)
 class Rules:
-    """The base rules on the number of words and the share of them in repeated windows, and the divergence limits."""
+    """The base rules on the number of words and the share of them in repeated windows, and the divergence limits.
+
+    ``word_shortfall`` limits the distance over two bins, common words and others, of a text with too few common ones.
+    Its unit is the distance of a text with none, which in any language fails as long as the limit is below 1.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     characters: Limit = Limit(distance=0.15, slack=8, min_length=150)
     common_words: Limit = Limit(distance=0.25, slack=6, min_length=30)
+    word_shortfall: Limit = Limit(distance=0.67, slack=15, min_length=30)
 
 
 @dataclass(frozen=True)
@@ -236,21 +243,49 @@ def _normalised(values: Sequence[float]) -> list[float]:
     return [value / (sum(values) or 1) for value in values]
 
 
-def _nearest(references: Sequence[Reference]) -> Column:
-    """The reference whose common words fit best, with both distances. Null without words or without references."""
+def _shortfall(others: Column, usual_others: Column) -> Column:
+    """From the shares of words that are not common: 0 at or below the usual one, and 1 if no word is common."""
+
+    def distance(share: Column) -> Column:
+        return jensen_shannon_distance(F.array(1 - share, share), F.array(1 - usual_others, usual_others))
+
+    return F.when(others > usual_others, distance(others) / distance(F.lit(1.0))).otherwise(0.0)
+
+
+def _nearest(references: Sequence[Reference], rules: Rules) -> Column:
+    """The reference to judge by, with both distances. Null without words or without references.
+
+    That is the text's own language, unless its words are odd there and not in another, as when it is mislabelled.
+    Among other languages the nearest is taken, and one without common words speaks for no text but its own.
+    """
     shape = "struct<lang string, words array<string>, word_shares array<double>, character_shares array<double>>"
     known = F.array(*(F.struct(*map(F.lit, astuple(own))).cast(shape) for own in references)).cast(f"array<{shape}>")
 
-    def distances(reference: Column) -> Column:
-        words = _shares(_word_counts(reference.words), "n_words")
+    def compared(reference: Column, words: Column) -> Column:
         characters = _shares(F.col("character_counts"), "n_chars")
+        usual_others = F.element_at(reference.word_shares, -1)
         return F.struct(
+            (~reference.lang.eqNullSafe(F.col("lang"))).alias("is_foreign"),
             jensen_shannon_distance(words, reference.word_shares).alias("word_distance"),
             jensen_shannon_distance(characters, reference.character_shares).alias("character_distance"),
             reference.lang.alias("nearest_lang"),
+            _shortfall(F.element_at(words, -1), usual_others).alias("shortfall"),
+            (usual_others < 1).alias("has_common_words"),
+        )
+
+    def distances(reference: Column) -> Column:
+        words = _shares(_word_counts(reference.words), "n_words")
+        return F.transform(F.array(words), lambda shares: compared(reference, shares))[0]
+
+    def judged(fit: Column) -> Column:
+        odd_words = (
+            rules.common_words.exceeded(fit.word_distance, "n_words")
+            | rules.word_shortfall.exceeded(fit.shortfall, "n_words")
+            | (fit.is_foreign & ~fit.has_common_words & (F.col("n_words") >= rules.word_shortfall.min_length))
         )
+        return F.struct(odd_words.alias("odd_words"), fit.alias("fit"))
 
-    return F.when(F.col("n_words") > 0, F.array_min(F.transform(known, distances)))
+    return F.when(F.col("n_words") > 0, F.array_min(F.transform(F.transform(known, distances), judged)))
 
 
 def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> DataFrame:
@@ -264,10 +299,10 @@ def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Ru
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repetitive")
-        .when(rules.characters.exceeded("nearest.character_distance", "n_chars"), "odd characters")
-        .when(has_reference & rules.common_words.exceeded("nearest.word_distance", "n_words"), "odd words")
+        .when(rules.characters.exceeded(F.col("nearest.fit.character_distance"), "n_chars"), "odd characters")
+        .when(has_reference & F.col("nearest.odd_words"), "odd words")
     )
-    return _with_steps(measured, {"nearest": _nearest(references), "reason": reason})
+    return _with_steps(measured, {"nearest": _nearest(references, rules), "reason": reason})
 
 
 def judge_documents(
@@ -287,7 +322,7 @@ def judge_documents(
         F.expr("coalesce(reason IN ('too short', 'repetitive'), false) AS base_failed"),
         F.expr("reason IS NULL AS kept"),
         "reason",
-        "nearest.*",
+        *(f"nearest.fit.{name}" for name in ("word_distance", "character_distance", "nearest_lang")),
     )
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -62,6 +63,22 @@ def test_each_rule_rejects_its_own_kind_and_guards_spare_the_rest(spark, referen
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 1, 2, 6, 8, None, None]
 
 
+@pytest.mark.parametrize("other_cover", [0.18, 0.05, 0.0])
+def test_keyword_lists_fail_from_the_minimum_length_whatever_other_languages_there_are(spark, references, other_cover):
+    covers = {"en": 0.18, "de": other_cover}
+    thin = [replace(own, word_shares=[covers[own.lang] / 6] * 6 + [1 - covers[own.lang]]) for own in references]
+    # Keyword lists made up for the test, by taking the common words out of prose.
+    keywords = SPOILERS["keywords"](prose(99, 900)).split()
+    lengths = (30, 60, 150, 500)
+    cases = [(" ".join(keywords[:length]), lang, "odd words") for length in lengths for lang in ("en", None)]
+    cases += [(" ".join(keywords[:29]), "en", None), *((prose(length, length), "en", None) for length in lengths)]
+    docs = documents(spark, [(number, *case[:2]) for number, case in enumerate(cases)])
+
+    judged = by_id(judge_documents(docs, thin))
+    assert [judged[number].reason for number in range(len(cases))] == [case[2] for case in cases]
+    assert all(judged[number].nearest_lang == "en" for number, case in enumerate(cases) if case[1])
+
+
 def test_base_measures_and_no_other_rule_without_references(spark):
     rows = [(1, "a b c d e f x a b c d e f"), (2, "a a a a a a"), (3, "# x\n \n \n# x\n# x\r\n<y>"), (4, None)]
     rows += [(5, "a b c d e " * 2 + " ".join(map(str, range(40)))), (6, prose(1, 300).upper())]
