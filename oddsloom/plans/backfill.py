@@ -19,7 +19,7 @@ from oddsloom.operators.daily import standing_on_days
 from oddsloom.operators.units import tag_source
 from oddsloom.plans.compare import COMPUTED_TOLERANCE, FILED_FEED
 from oddsloom.plans.inputs import Inputs
-from oddsloom.plans.publishers import HISTORY, LOG, PUBLISHED, Publisher
+from oddsloom.plans.publishers import COLLECTED, HISTORY, LOG, Publisher
 from oddsloom.runtime import checkpointed, output_folder, run_together
 from oddsloom.sources.store import StoredTable, write_report
 
@@ -90,7 +90,7 @@ def backfill_daily_forecasts(spark: SparkSession, data_dir: str, out_dir: str |
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     readers = [partial(_history, inputs, out_dir), partial(_log, inputs, out_dir), partial(_filings, inputs)]
-    readers += [partial(_editions, publisher, inputs, out_dir) for publisher in PUBLISHED if publisher.edition]
+    readers += [partial(_editions, publisher, inputs, out_dir) for publisher in COLLECTED if publisher.edition]
     values, days = (reduce(DataFrame.unionByName, parts) for parts in zip(*run_together(spark, *readers)))
 
     standing = standing_on_days(values, ["contest_id", "source", "strand"], days)

@@ -13,7 +13,7 @@ from oddsloom.plans import backfill, compare
 from oddsloom.runtime import run_together
 from oddsloom.sources.store import report_table
 from oddsloom.sources.tables import literal_table, read_table
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, table, utc
 
 
 def test_a_backfilled_day_is_what_a_collection_run_would_have_found_then(spark, sample_dir, tmp_path):
@@ -44,6 +44,26 @@ def test_a_backfilled_day_is_what_a_collection_run_would_have_found_then(spark,
     assert report_table(spark, f"{tmp_path}/out", "log").read().count() == undated.count()
 
 
+def test_the_backfill_reads_long_tables_and_scripts_whole(spark, tmp_path):
+    # Pages made up for the test.
+    noon, ranks = utc(2025, 10, 1, 12), range(1, 71)
+    rows = "".join(f"<tr><td>{rank}<td colspan=6>Unit {rank}<td>75%<td>{rank + 1}" for rank in ranks)
+    pairs = ",".join(f'"Unit {rank}":50' for rank in ranks)
+    landed = {
+        "contest_units": [(1, f"U{rank}", f"Unit {rank}", None, 2) for rank in ranks],
+        "site_pages": [
+            (1, 1, 1, "ranked", "u", noon, f"<table><tr><th>Title<tr><th>No{rows}"),
+            (2, 2, 1, "script", "https://s.example/", noon, '<script src="/static/js/main.1.js"></script>'),
+            (3, 2, 1, "asset", "https://s.example/static/js/main.1.js", noon, f"{';' * 5000}f(`{{{pairs}}}`)}}"),
+        ],
+    }
+    empty = ("forecast_history", "forecast_log", "market_snapshots", "filed_forecasts", "packed_files", "text_files")
+    for name in (*landed, *empty):
+        table(spark, name, landed.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = backfill.backfill_daily_forecasts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(found.drop("contest_id", "run_day"), [("Ranked", 70, 140, 105.0), ("Script", 70, 140, 70.0)])
+
+
 def test_a_late_older_version_changes_nothing_and_a_late_row_counts_from_its_own_day(spark):
     rows = literal_table(
         spark,
