@@ -6,7 +6,8 @@ same offset belong to one occurrence of an item. It counts only if its slots are
 repeats a value the document must too, and where the item's values differ so must the document's.
 
 Thousands of items may share an instruction or a whole template. Such *stock* windows are joined with one item that
-stands for all those with the same stock wording, and with another only where a window of its own has matched.
+stands for all those with the same stock wording, and with another only where a window of its own has matched. The
+items that it stands for are counted by their lengths, so the result is that of joining with each of them.
 """
 
 from __future__ import annotations
@@ -137,72 +138,109 @@ def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> D
     return _windows(docs.select(_text_key(), text_or_empty()), sizes or [matching.window], choose, matching, longest or 0)
 
 
-def _representatives(stock: DataFrame) -> DataFrame:
-    """The shortest ``item`` of those whose stock windows are the same, equally spaced and repeat values alike."""
+def _stock_items(stock: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``leader``: the shortest whose stock windows are the same, equally spaced and repeat
+    values alike. The ``n_alike`` items of equal leader and length in every view are a ``kind``, named by the first.
+    """
     wordings = stock.groupBy("item").agg(F.expr("sort_array(collect_list((item_place, hash, item_slots))) AS windows"))
-    return (
+    worded = checkpointed(
         wordings.withColumn("fills", F.flatten("windows.item_slots"))
         .selectExpr(
             "item",
+            "item.view",
             "transform(windows, own -> (own.item_place - windows[0].item_place, own.hash)) AS wording",
             "transform(fills, fill -> array_position(fills, fill)) AS repeats",
         )
-        .groupBy("item.view", "wording", "repeats")
-        .agg(F.min("item").alias("item"))
-        .select("item")
+    )
+    wording = ["view", "wording", "repeats"]
+    led = worded.join(worded.groupBy(wording).agg(F.min("item").alias("leader")), wording)
+    shaped = led.groupBy("item.item_id").agg(
+        F.expr("sort_array(collect_list((leader, item.n_tokens))) AS shape"),
+        F.expr("collect_list((item, leader)) AS views"),
+    )
+    kinds = shaped.groupBy("shape").agg(F.min(F.struct("item_id")).alias("kind"), F.count("*").alias("n_alike"))
+    return shaped.join(kinds, "shape").selectExpr("inline(views)", "kind", "n_alike")
+
+
+def _coverage(matched: DataFrame, matching: Matching) -> DataFrame:
+    """For each text and ``item`` with equal windows, the tokens ``covered`` by occurrences that count, perhaps none."""
+    # What is gathered here is bounded by the length of one item.
+    occurrences = matched.groupBy("key", "item", "size", F.expr("place - item_place")).agg(
+        F.expr("collect_set(item_place) AS starts"),
+        F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS fills"),
+        F.expr("size(array_distinct(flatten(collect_set(slot_places)))) AS n_slots"),
+    )
+    poorer_side = F.least(F.size(F.array_distinct("fills.item_slots")), F.size(F.array_distinct("fills.slots")))
+    places = "array_distinct(flatten(transform(starts, start -> sequence(start, start + size - 1))))"
+    is_worded = F.expr(f"size({places}) - n_slots") >= matching.min_words
+    return (
+        occurrences.withColumn("counts", is_worded & (poorer_side >= matching.min_consistency * F.size("fills")))
+        .groupBy("key", "item")
+        .agg(
+            F.expr(f"size(array_distinct(flatten(collect_set(if(counts, {places}, NULL))))) AS covered"),
+            F.expr("bool_or(counts AND exists(fills, fill -> fill.item_slots != fill.slots)) AS refilled"),
+        )
+    )
+
+
+def _holds_item(matching: Matching) -> Column:
+    return (F.col("covered") >= F.least(F.lit(matching.min_tokens), "item.n_tokens")) & (
+        (F.col("item.view") == 0) | (F.expr("covered / item.n_tokens") >= matching.min_template_share)
     )
 
 
-def _matched_windows(suspects: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Windows of texts beside the equal windows of items. A text that meets an item at all meets all its windows."""
-    items = items.withColumn("item", F.struct("n_tokens", "item_id", "view"))
+def _matches(suspects: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The items that each text holds, by view. A row with ``n_alike`` stands for all the items of its ``kind``."""
     holders = items.groupBy(*_WINDOW_KEY).agg(F.count_distinct("item").alias("n_holders"))
     stock = checkpointed(items.join(holders.where(F.col("n_holders") > matching.stock_above), _WINDOW_KEY, "left_semi"))
+    own_kind, holds = F.struct("item.item_id"), _holds_item(matching)
     if stock.isEmpty():
-        return suspects.join(broadcast_if_small(items.drop("item")), _WINDOW_KEY)
-
-    deferred = checkpointed(stock.join(_representatives(stock), "item", "left_anti"))
-    leading = checkpointed(items.join(deferred, ["item", *_WINDOW_KEY], "left_anti"))
-    suspects = checkpointed(suspects.distinct())
-    direct = suspects.join(broadcast_if_small(leading), _WINDOW_KEY)
-    sought = direct.select("key", "item").distinct().join(broadcast_if_small(deferred), "item")
-    return direct.unionByName(sought.join(suspects, ["key", *_WINDOW_KEY])).drop("item")
+        single = _coverage(suspects.join(broadcast_if_small(items), _WINDOW_KEY), matching)
+        return single.where(holds).withColumns({"kind": own_kind, "n_alike": F.lit(1)})
+
+    members, suspects = checkpointed(_stock_items(stock)), checkpointed(suspects.distinct())
+    direct = suspects.join(broadcast_if_small(checkpointed(items.join(stock, _WINDOW_KEY, "left_anti"))), _WINDOW_KEY)
+    sought = direct.select("key", "item").distinct().join(broadcast_if_small(stock), "item")
+    single = _coverage(direct.unionByName(sought.join(suspects, ["key", *_WINDOW_KEY])), matching)
+    single = single.join(broadcast_if_small(members.select("item", "kind")), "item", "left")
+    single = checkpointed(single.withColumn("kind", F.coalesce("kind", own_kind)))
+
+    leading = checkpointed(stock.join(members.where("item = leader"), "item", "left_semi"))
+    shared = _coverage(suspects.join(broadcast_if_small(leading), _WINDOW_KEY), matching)
+    kinds = broadcast_if_small(members.where("item.item_id <=> kind.item_id"))
+    shared = checkpointed(shared.withColumnRenamed("item", "leader").join(kinds, "leader").where(holds).drop("leader"))
+
+    # An item's own windows can show its slots to be filled inconsistently. Only then is its kind taken one by one.
+    spoilt = (
+        single.selectExpr("key", "kind", "item.view", "covered AS own")
+        .join(shared.selectExpr("key", "kind", "item.view", "covered"), ["key", "kind", "view"])
+        .where("own < covered")
+        .select("key", "kind")
+    )
+    others = (
+        shared.join(spoilt, ["key", "kind"], "left_semi")
+        .select("key", "kind", "item.view", "covered", "refilled")
+        .join(members.select("item", "kind", "item.view"), ["kind", "view"])
+        .drop("view")
+        .join(single.select("key", "item"), ["key", "item"], "left_anti")
+    )
+    whole = shared.join(spoilt, ["key", "kind"], "left_anti")
+    return whole.unionByName(single.where(holds).unionByName(others), allowMissingColumns=True)
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated text, by the ``key`` of that text, so that its copies are counted together."""
     items = checkpointed(_item_windows(benchmark, matching))
     suspects = _suspect_windows(docs, items, matching).drop("n_tokens", "slot_places")
-    items = items.withColumnsRenamed({"key": "item_id", "place": "item_place", "slots": "item_slots"})
-    pair = ["key", "item_id", "view", "n_tokens"]
+    item = "struct(n_tokens, key AS item_id, view) AS item"
+    items = items.selectExpr(*_WINDOW_KEY, item, "place AS item_place", "slots AS item_slots", "slot_places")
 
-    # What is gathered here is bounded by the length of one item.
-    occurrences = (
-        _matched_windows(suspects, items, matching)
-        .groupBy(*pair, "size", F.expr("place - item_place"))
-        .agg(
-            F.expr("collect_set(item_place) AS starts"),
-            F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS fills"),
-            F.expr("size(array_distinct(flatten(collect_set(slot_places)))) AS n_slots"),
-        )
-    )
-    poorer_side = F.least(F.size(F.array_distinct("fills.item_slots")), F.size(F.array_distinct("fills.slots")))
-    places = "array_distinct(flatten(transform(starts, start -> sequence(start, start + size - 1))))"
-    coverage = (
-        occurrences.where(poorer_side >= matching.min_consistency * F.size("fills"))
-        .where(F.expr(f"size({places}) - n_slots") >= matching.min_words)
-        .groupBy(*pair)
-        .agg(
-            F.expr(f"size(array_distinct(flatten(collect_set({places})))) AS covered"),
-            F.expr("bool_or(exists(fills, fill -> fill.item_slots != fill.slots)) AS refilled"),
-        )
-        .withColumn("coverage", F.expr("covered / n_tokens"))
-    )
-    matches = coverage.where(F.col("covered") >= F.least(F.lit(matching.min_tokens), "n_tokens")).where(
-        (F.col("view") == 0) | (F.col("coverage") >= matching.min_template_share)
+    matches = _matches(suspects, items, matching).selectExpr("*", "item.*", "covered / item.n_tokens AS coverage")
+    by_kind = matches.groupBy("key", "kind").agg(
+        F.expr("greatest(max(n_alike), count(DISTINCT struct(item_id))) AS n_items"),
+        F.expr("min(struct(-coverage AS rank, view, struct(item_id, coverage, refilled) AS best)) AS ranked"),
     )
-    best = F.expr("min_by(struct(item_id, coverage, refilled), (-coverage, view, item_id)) AS best")
-    found = matches.groupBy("key").agg(F.count_distinct(F.struct("item_id")).alias("n_items"), best)
+    found = by_kind.groupBy("key").agg(F.expr("sum(n_items) AS n_items"), F.expr("min(ranked).best AS best"))
     return broadcast_if_small(checkpointed(found))
 
 
@@ -211,7 +249,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     ``item_id`` is the item that it holds most of, ``coverage`` that share, and ``refilled`` says whether the slots were
     filled differently. Ties go to the closer copy, then to the smaller id, which also stands for items of equal text.
-    Items that a text meets only in the same stock wording are judged and counted as one, the shortest of them.
     Null and empty texts match nothing on either side, and neither do items of fewer than ``min_words`` tokens.
     Null ids and repeated rows pass through.
     """

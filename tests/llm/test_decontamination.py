@@ -76,8 +76,8 @@ def test_stock_wording_gives_the_same_verdicts_without_pairing_a_text_with_every
     paired = by_id(find_contamination(docs, benchmark, Matching(stock_above=len(items))))
     for number, (_, expected) in enumerate(cases):
         assert (found[number].contaminated, found[number].item_id) == expected
-        assert found[number].asDict() | {"n_items": 0} == paired[number].asDict() | {"n_items": 0}
-    assert [(found[number].n_items, paired[number].n_items) for number in (0, 5)] == [(1, 40), (1, 40)]
+        assert found[number] == paired[number]
+    assert [(found[number].n_items, paired[number].n_items) for number in (0, 5)] == [(40, 40), (40, 40)]
 
 
 def test_questions_dense_in_slots_are_found_whole_when_refilled(spark):
@@ -99,3 +99,14 @@ def test_questions_dense_in_slots_are_found_whole_when_refilled(spark):
     found = by_id(find_contamination(docs, benchmark))
     assert [found[number][3:] for number in range(4)] == [(number, 1, True) for number in range(4)]
     assert not any(found[number].contaminated for number in range(4, 7))
+
+
+def test_items_with_stock_wording_count_only_if_short_enough_and_filled_consistently(spark):
+    tails = [prose(400 + number, 6 if number < 12 else 80).lower() for number in range(20)]
+    items = [f"{ORIGINAL} {'z' * (number + 1)} 71, 72, 73, 74 {tail}" for number, tail in enumerate(tails)]
+    benchmark = literal_table(spark, list(enumerate(items)), TABLES["benchmark"])
+    docs = documents(spark, list(enumerate([ORIGINAL, REFILLED, f"{REFILLED} z 9, 9, 9, 9", items[15]])))
+
+    found = by_id(find_contamination(docs, benchmark))
+    assert [found[number][2:4] for number in range(4)] == [(20, 0), (12, 0), (11, 1), (20, 15)]
+    assert found == by_id(find_contamination(docs, benchmark, Matching(stock_above=len(items))))
