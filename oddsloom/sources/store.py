@@ -32,25 +32,27 @@ _VERSION_FOLDER = re.compile(r"(?:whole|merged|changes)-(\d+)")
 _VERSION_COLUMN = "_version"
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, so that any storage that Spark can reach will do."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    files, path = _locate(spark, location)
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked a write to this folder as complete."""
+    files, path = locate(spark, f"{folder}/_SUCCESS")
     return files.exists(path)
 
 
-def _size(spark: SparkSession, location: str) -> int:
-    files, path = _locate(spark, location)
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    files, path = locate(spark, location)
     return files.getContentSummary(path).getLength()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder. A missing folder has none."""
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
 
@@ -91,7 +93,7 @@ class StoredTable:
         folders: list[str] = []
         for _, name in reversed(self._versions()):
             is_merged = folders and folders[0].startswith(f"{self.path}/merged") and not name.startswith("whole")
-            if not is_merged and _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if not is_merged and is_finished(self.spark, f"{self.path}/{name}"):
                 folders.insert(0, f"{self.path}/{name}")
                 if name.startswith("whole"):
                     break
@@ -146,7 +148,7 @@ class KeyedTable(StoredTable):
 
     def _compact(self, folders: list[str]) -> None:
         """Merge the changes among themselves. Only once they reach half its size is the whole version rewritten."""
-        first, *changes = (_size(self.spark, folder) for folder in folders)
+        first, *changes = (stored_bytes(self.spark, folder) for folder in folders)
         if folders[0].startswith(f"{self.path}/whole") and 2 * sum(changes) < first:
             self._write("merged", self._next_version(), self._load(folders[1:]))
         else:
