@@ -1,0 +1,98 @@
+"""Files made of many gzip members: reading them a little at a time in a task, and writing them through Spark."""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame
+
+from oddsloom.sources.store import locate
+
+_MAGIC = b"\x1f\x8b\x08"
+_GZIP_FORMAT = 31
+# No step can inflate to more than about 8 MB.
+_STEP_BYTES = 2**13
+
+
+class ByteStream:
+    """A file's bytes, inflated if it is gzipped, but only as far as they have been looked at.
+
+    ``offset`` counts the bytes taken so far. A broken member is skipped, and noted in ``damage``.
+    """
+
+    def __init__(self, content: bytes) -> None:
+        self.offset = 0
+        self.damage: list[str] = []
+        self._pieces = self._inflate(content) if content.startswith(_MAGIC) else iter([content])
+        self._ahead = bytearray()
+
+    def _inflate(self, content: bytes) -> Iterator[bytes]:
+        start = 0
+        while 0 <= start < len(content):
+            member, fed = zlib.decompressobj(_GZIP_FORMAT), start
+            try:
+                while not member.eof:
+                    if fed == len(content):
+                        raise zlib.error("it is cut short")
+                    step = content[fed : fed + _STEP_BYTES]
+                    fed += len(step)
+                    yield member.decompress(step)
+                start = fed - len(member.unused_data)
+            except zlib.error as error:
+                self.damage.append(f"broken gzip member at byte {start}: {error}")
+                start = content.find(_MAGIC, start + 1)
+                # The next member starts on a line of its own.
+                yield b"\n" if start >= 0 else b""
+
+    def _read_ahead(self) -> bool:
+        piece = next(self._pieces, None)
+        self._ahead += piece or b""
+        return piece is not None
+
+    def has(self, size: int) -> bool:
+        """Whether at least this many bytes are left."""
+        while len(self._ahead) < size and self._read_ahead():
+            pass
+        return len(self._ahead) >= size
+
+    def line(self, start: int = 0) -> bytes:
+        """Look at the bytes from ``start`` through the next line feed, without taking them. Empty at the end."""
+        searched = start
+        while (end := self._ahead.find(b"\n", searched)) < 0:
+            searched = max(searched, len(self._ahead))
+            if not self._read_ahead():
+                return bytes(self._ahead[start:])
+        return bytes(self._ahead[start : end + 1])
+
+    def take(self, size: int) -> bytes:
+        """The next bytes, or as many as are left."""
+        self.has(size)
+        taken = bytes(self._ahead[:size])
+        del self._ahead[:size]
+        self.offset += len(taken)
+        return taken
+
+
+def gzip_members(members: Iterable[bytes], level: int) -> bytes:
+    """A file in which each member is compressed by itself. It always ends in a zero byte.
+
+    That byte is the highest of the last member's length, so only a huge last member needs an empty one after it.
+    """
+    content = b"".join(zlib.compress(member, level, _GZIP_FORMAT) for member in members)
+    return content if content.endswith(b"\0") else content + zlib.compress(b"", level, _GZIP_FORMAT)
+
+
+def write_gzip_files(files: DataFrame, folder: str, suffix: str) -> None:
+    """Write each ``content`` that ``gzip_members`` made as a file of its own, in a new folder.
+
+    Spark's text writer does the work, with the closing zero byte as its line end. It thus commits the files on any
+    store, and exactly once even if executors are lost. They get their ``suffix`` only then.
+    """
+    lines = files.selectExpr("string(substring(content, 1, length(content) - 1))")
+    lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
+    store, pattern = locate(files.sparkSession, f"{folder}/part-*.txt")
+    for written in store.globStatus(pattern):
+        _, named = locate(files.sparkSession, f"{folder}/{written.getPath().getName().removesuffix('.txt')}{suffix}")
+        if written.getLen() and not store.rename(written.getPath(), named):
+            raise OSError(f"Could not create {named.toString()}.")

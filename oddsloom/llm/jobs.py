@@ -10,6 +10,7 @@ from oddsloom.llm.decontamination import find_contamination
 from oddsloom.llm.inputs import read_corpus_table, tokenizer_path
 from oddsloom.llm.mixing import schedule_sources, tempered_weights
 from oddsloom.llm.near_duplicates import near_duplicate_groups
+from oddsloom.llm.periodic_runs import find_runs
 from oddsloom.llm.personal_data import (
     TRAINING_BYTES,
     annotate_by_patterns,
@@ -24,13 +25,18 @@ from oddsloom.llm.shingles import Similarity
 from oddsloom.llm.token_counts import count_tokens
 from oddsloom.llm.token_files import checksum_token_files, write_token_files
 from oddsloom.llm.url_filter import Rule, fit_url_model, judge_urls, label_by_terms
+from oddsloom.llm.web_archives import audit_captures, convert_archives, read_records
+from oddsloom.llm.whitening import fit_whitening, whiten
 from oddsloom.runtime import output_folder
+from oddsloom.sources.store import write_report
+from oddsloom.sources.tables import read_binary_folder
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 GOOD_SCORE = 0.7
+WHITENED_COMPONENTS = 32
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -110,3 +116,25 @@ def token_files(
     docs, folder = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, out_dir)}/tokens"
     write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), END_ID)
     return checksum_token_files(spark, folder)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which each document repeats itself four times or more, and give its text without them."""
+    return find_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to every usable embedding its 32 leading components, uncorrelated and each of variance 1."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, WHITENED_COMPONENTS))
+
+
+def warc_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert every ARC file in the folder to a WARC file in ``warc``, and list the captures as they are read back.
+
+    Damaged input is reported as ``arc_files``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    problems = convert_archives(read_binary_folder(spark, data_dir, "*.{arc,arc.gz}"), f"{out_dir}/warc")
+    write_report(problems, out_dir, "arc_files")
+    return audit_captures(read_records(spark, f"{out_dir}/warc"))

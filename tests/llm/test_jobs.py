@@ -99,7 +99,7 @@ def runs_on_nothing(request, spark, tmp_path_factory, n_rows):
 @pytest.mark.parametrize("name", JOBS)
 def test_tables_without_content_give_as_many_rows_as_they_have(runs_on_nothing, n_rows, name):
     plan, rows = runs_on_nothing[name].result()
-    assert len(rows) == (0 if name == "pipeline" else n_rows)
+    assert len(rows) == (0 if name in ("pipeline", "whitened_embeddings", "warc_files") else n_rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
