@@ -62,9 +62,14 @@ class CandidateLog(Adapter):
         lines = self.with_side(self.unit_lines(landed)).where("side IS NOT NULL")
         return lines.withColumns({"unit_name": rewrite("unit_name", self.name_rules), "chance": from_percent("win")})
 
+    def last_lines(self, decoded: DataFrame) -> DataFrame:
+        """Each name's chances, with the ids of the lines that they come from as ``line_b`` and ``line_a``."""
+        chances = [F.expr(f"max_by(chance, line_id) FILTER (WHERE side = '{side}') AS p_{side}") for side in "ba"]
+        lines = [F.expr(f"max(line_id) FILTER (WHERE side = '{side}') AS line_{side}") for side in "ba"]
+        return decoded.groupBy("contest_id", "unit_name").agg(*chances, *lines)
+
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        last = [F.expr(f"max_by(chance, line_id) FILTER (WHERE side = '{side}') AS p_{side}") for side in "ba"]
-        return decoded.groupBy("contest_id", "unit_name").agg(*last)
+        return self.last_lines(decoded).drop("line_b", "line_a")
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from oddsloom.functions.columns import ColumnOrName, as_column
 _DECIMAL = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
 _INTEGER = r"\A(?:0|-?[1-9]\d*+)\z"
 _NUMBER_IN_TEXT = r"-?(?:\d[\d,]*(?:\.\d+)?|\.\d+)(?:[eE][-+]?\d+)?"
+_NOT_FINITE = ("NaN", "nan", "Infinity", "-Infinity", "Inf", "-Inf", "inf", "-inf")
 
 # Stated chances of exactly 0 and 1 have no log-odds, so they are pulled this far inside.
 CERTAINTY_LIMITS = (0.001, 0.999)
@@ -25,6 +26,11 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(is_decimal(text), as_column(text).try_cast("double"))
 
 
+def parse_double(text: ColumnOrName) -> Column:
+    """As ``parse_decimal``, for text that a program wrote: it may also spell a double that is not finite."""
+    return F.when(is_decimal(text) | as_column(text).isin(*_NOT_FINITE), as_column(text).try_cast("double"))
+
+
 def parse_integer(text: ColumnOrName, width: str = "int") -> Column:
     """The text as an integer if it is written plainly: ``1``, but not ``1.0``, ``+1`` or ``01``."""
     return F.when(F.rlike(text, F.lit(_INTEGER)), as_column(text).try_cast(width))

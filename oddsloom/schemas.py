@@ -45,6 +45,22 @@ FORECAST_COLUMNS = ("source", "contest_id", "edition_id", "unit_name", "unit_cod
 FORECAST_FILE = {"source": "string", "unit_name": "string", "unit_code": "string", "p_b": "double", "p_a": "double"}
 RESULTS_FILE = {"unit_name": "string", "unit_code": "string", "outcome": "int"}
 
+# The CSV files in which two publishers serve their whole feed. The log has no ids: its order is that of the file.
+HISTORY_FILE = {
+    "contest_id": "bigint",
+    "unit_name": "string",
+    "winstate_inc": "double",
+    "winstate_chal": "double",
+    "stamp": "string",
+}
+LOG_FILE = {
+    "contest_id": "bigint",
+    "forecast_date": "date",
+    "unit_name": "string",
+    "candidate": "string",
+    "win": "double",
+}
+
 
 class Sides(NamedTuple):
     """What a publisher calls the two sides, or the two columns that hold their numbers."""

@@ -21,7 +21,8 @@ from oddsloom.functions.times import is_iso_date, parse_date
 
 _FIELD = r' *+(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _QUOTED = r'\A *+"((?:[^"]++|"")*+)"?'
-_RECORD = rf" *+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)?[\r\n]*+"
+# One record, or none, with the line ends after it. Java and Python read this pattern alike.
+RECORD = rf" *+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)?[\r\n]*+"
 
 _PARSERS = {
     "boolean": lambda text: F.expr(f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"),
@@ -46,9 +47,14 @@ def _field_at(position: str | int) -> str:
     return f"if({text} IN ('', 'NA'), NULL, {text})"
 
 
+def names_in(record: str) -> str:
+    """SQL for the column names in a header record."""
+    return f"transform({_fields_of(record)}, name -> trim(name))"
+
+
 def split_headerless(documents: DataFrame) -> DataFrame:
     """Replace each document's ``body`` with the list of its ``records``."""
-    records = f"array_remove(regexp_extract_all(trim(LEADING '\ufeff' FROM body), r'{_RECORD}', 1), '')"
+    records = f"array_remove(regexp_extract_all(trim(LEADING '\ufeff' FROM body), r'{RECORD}', 1), '')"
     return with_costly_column(documents, "records", F.expr(records)).drop("body")
 
 
@@ -56,7 +62,7 @@ def split_header(documents: DataFrame, banner_lines: int = 0) -> DataFrame:
     """Replace each document's ``body`` with its ``header`` names, null if it has none, and its data ``records``."""
     return split_headerless(documents).selectExpr(
         "* EXCEPT (records)",
-        f"transform({_fields_of(f'get(records, {banner_lines})')}, name -> trim(name)) AS header",
+        f"{names_in(f'get(records, {banner_lines})')} AS header",
         f"slice(records, {banner_lines + 2}, array_size(records)) AS records",
     )
 
@@ -65,29 +71,41 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return with_costly_column(records, "fields", F.expr(_fields_of("record")))
 
 
+def locate_columns(headed: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
+    """Replace ``header`` with the position of each entry of ``columns``, which is a name in it or a position from 1."""
+    positions = {
+        f"_{name}_at": F.array_position("header", where) if isinstance(where, str) else F.lit(where)
+        for name, where in columns.items()
+    }
+    return headed.withColumns(positions).drop("header")
+
+
+def pick_columns(located: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace each ``record`` and the positions that ``locate_columns`` gave it with the texts found there."""
+    texts = {name: f"{_field_at(f'int(_{name}_at)')} AS {name}" for name in names}
+    kept = located.drop("record", *texts, *(f"_{name}_at" for name in texts)).columns
+    return _with_fields(located).selectExpr(*kept, *texts.values())
+
+
 def read_columns(documents: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
     """One row per record of split documents: its ``row_no`` from 1, and a text column for each entry of ``columns``.
 
     An entry is a header name or a position from 1. Names are looked up once per document, not once per record. A
-    column that a document lacks is null.
+    column that a document lacks is null. A document may come in pieces, each with its number of ``rows_before``.
     """
-    kept = [name for name in documents.columns if name not in ("header", "records", *columns)]
-    positions = {
-        f"_{name}_at": F.array_position("header", where) if isinstance(where, str) else F.lit(where)
-        for name, where in columns.items()
-    }
-    records = explode_numbered(documents.withColumns(positions), "records", "row_no", "record")
-    texts = [f"{_field_at(f'int(_{name}_at)')} AS {name}" for name in columns]
-    return _with_fields(records).selectExpr(*kept, "row_no", *texts)
+    records = explode_numbered(locate_columns(documents, columns), "records", "row_no", "record").drop("records")
+    if "rows_before" in documents.columns:
+        records = records.withColumn("row_no", F.expr("rows_before + row_no")).drop("rows_before")
+    return pick_columns(records, columns)
 
 
-def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One row per record of split documents, with the declared columns bound by header name.
+def apply_types(rows: DataFrame, types: Mapping[str, str], **own_parsers: Callable[[str], Column]) -> DataFrame:
+    """Give text columns their declared types. A type may be given a parser other than the usual, strict one.
 
     Text that does not fit its column's type gives null, and ``misfits`` maps each such column to that text.
     """
-    rows = read_columns(documents, {name: name for name in types})
-    values = {name: _PARSERS[declared](name) for name, declared in types.items() if declared != "string"}
+    parsers = _PARSERS | own_parsers
+    values = {name: parsers[declared](name) for name, declared in types.items() if declared != "string"}
     lost = ", ".join(f"'{name}', if({name} IS NULL, _{name}_text, NULL)" for name in values)
     typed = rows.withColumns({**values, **{f"_{name}_text": F.expr(name) for name in values}})
     return typed.selectExpr(
@@ -96,6 +114,11 @@ def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def read_typed(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One row per record of split documents, with the declared columns bound by header name, and their ``misfits``."""
+    return apply_types(read_columns(documents, {name: name for name in types}), types)
+
+
 def missing_columns(names: Iterable[str]) -> Column:
     """The problem of a split document whose header lacks any of these names, else null."""
     lacking = F.array_except(F.lit(list(names)), "header")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddsloom.cli import find_jobs
-from oddsloom.schemas import TABLES
+from oddsloom.schemas import HISTORY_FILE, LOG_FILE, TABLES
 from tests.support import plan_of, run_ahead
 
 JOBS = find_jobs()
@@ -20,6 +20,8 @@ def empty_dir(odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
         pq.write_table(pq.read_table(f"{odd_dir}/{name}.parquet").slice(0, 0), f"{folder}/{name}.parquet")
+    for name, header in (("forecast_history", HISTORY_FILE), ("forecast_log", LOG_FILE)):
+        (folder / f"{name}.csv").write_text(",".join(header))
     return str(folder)
 
 
