@@ -24,14 +24,19 @@ def forecast_file_records(
 ) -> DataFrame:
     """Stack the hand-edited forecast files under one declared schema, and report those with another header.
 
-    The files are the landed ones of kind ``forecast``, or else the CSV files in the folder ``csv_dir``.
+    The files are the landed ones of kind ``forecast``, or else the CSV files in the folder ``csv_dir``, in any of the
+    encodings that spreadsheets save. One whose encoding is damaged or had to be guessed is read, and reported too.
     """
     files = read_text_folder(spark, csv_dir, "*.csv") if csv_dir else Inputs(spark, data_dir).text_files("forecast")
+    return stack_forecast_files(files, out_dir)
+
+
+def stack_forecast_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """As ``forecast_file_records``, for any table of text files."""
     documents = csv_text.split_header(files)
-    headers = documents.select(
-        "file_id", "contest_id", "file_path", csv_text.unexpected_header(FORECAST_FILE).alias("problem")
-    )
-    write_report(headers, output_folder(spark, out_dir), "forecast_files")
+    problems = F.array(csv_text.unexpected_header(FORECAST_FILE), *{"warning"}.intersection(files.columns))
+    report = documents.select("file_id", "contest_id", "file_path", F.explode(problems).alias("problem"))
+    write_report(report, output_folder(files.sparkSession, out_dir), "forecast_files")
     return csv_text.read_typed(documents, FORECAST_FILE).selectExpr(
         "file_id", "contest_id", "row_no", *FORECAST_FILE, "size(misfits) > 0 AS bad_number"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddsloom.functions.charsets import decode_files
 from oddsloom.schemas import TABLES
 
 
@@ -57,9 +58,8 @@ def read_binary_folder(
 
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*", contest_id: int | None = None) -> DataFrame:
-    """As ``read_binary_folder``, with each file's UTF-8 text in ``body``."""
-    files = read_binary_folder(spark, folder, pattern, contest_id)
-    return files.withColumn("body", F.expr("make_valid_utf8(CAST(content AS string))")).drop("content")
+    """As ``read_binary_folder``, with each file's text in ``body``, its ``charset`` and any ``warning`` about it."""
+    return decode_files(read_binary_folder(spark, folder, pattern, contest_id))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
