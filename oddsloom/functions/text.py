@@ -76,9 +76,17 @@ def without_hyphens(code: ColumnOrName) -> Column:
     return rewrite(code, [("-", "")])
 
 
-def publishing_order(name: ColumnOrName) -> list[Column]:
-    """Sort keys for names: nulls last, then without regard to case, then by the exact text."""
-    return [F.isnull(name), F.lower(name), as_column(name)]
+def sort_key(name: ColumnOrName, locale: str | None = None) -> Column:
+    """What a name is sorted by: its lower case by code point, or else its place in the alphabet of a ``locale``.
+
+    A locale is one of Spark's ICU collations. ``UNICODE`` puts Ö beside O, while ``sv`` puts it after Z.
+    """
+    return F.collate(name, locale) if locale else F.lower(name)
+
+
+def publishing_order(name: ColumnOrName, locale: str | None = None) -> list[Column]:
+    """Sort keys for names: nulls last, then by ``sort_key``, then by the exact text."""
+    return [F.isnull(name), sort_key(name, locale), as_column(name)]
 
 
 @F.arrow_udf(StringType())

@@ -124,7 +124,7 @@ def validity_periods(filed: DataFrame) -> DataFrame:
     )
 
 
-def publishing_lines(filed: DataFrame) -> DataFrame:
+def publishing_lines(filed: DataFrame, locale: str | None = None) -> DataFrame:
     """Number the names of the newest filings in publishing order: ``line_no`` per source, ``unit_no`` per contest.
 
     Names are sorted only within their forecast. A source's lines are then numbered by adding up the lengths of
@@ -133,7 +133,7 @@ def publishing_lines(filed: DataFrame) -> DataFrame:
     names = current_filings(filed.select(*_FILING, "unit_name")).select(*FORECAST_KEY, "unit_name").distinct()
     lengths = names.groupBy(*FORECAST_KEY).count()
     ends = scan_in_order(lengths, ["source"], ["contest_id"], totals={"last_line": "count"})
-    numbered = number_rows(names, FORECAST_KEY, publishing_order("unit_name"), "unit_no")
+    numbered = number_rows(names, FORECAST_KEY, publishing_order("unit_name", locale), "unit_no")
     return numbered.join(ends, FORECAST_KEY).selectExpr(
         "source", "last_line - count + unit_no AS line_no", "contest_id", "unit_no", "unit_name"
     )

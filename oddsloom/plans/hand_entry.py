@@ -82,3 +82,8 @@ def forecast_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def publishing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each source's current rows by contest and then by unit name, without regard to case."""
     return filings.publishing_lines(Inputs(spark, data_dir).filed)
+
+
+def dictionary_order(spark: SparkSession, data_dir: str, locale: str = "UNICODE") -> DataFrame:
+    """Number each source's current rows as a dictionary would list the names, accented letters beside plain ones."""
+    return filings.publishing_lines(Inputs(spark, data_dir).filed, locale)

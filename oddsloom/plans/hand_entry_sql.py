@@ -95,3 +95,5 @@ SELECT source,
             OVER (PARTITION BY source, contest_id ORDER BY lower(unit_name) NULLS LAST, unit_name)::INT AS unit_no,
        unit_name
 FROM (SELECT DISTINCT source, contest_id, unit_name FROM current_filings)"""
+
+DICTIONARY_ORDER = PUBLISHING_ORDER.replace("lower(unit_name)", "icu_sort_key(unit_name, 'en')")
