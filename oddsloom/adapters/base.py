@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsloom.operators.units import conform, conform_editions
+from oddsloom.operators.units import conform, conform_editions, conform_long_editions
 
 
 class Adapter(ABC):
@@ -16,6 +16,7 @@ class Adapter(ABC):
 
     match_on: ClassVar[str] = "unit_name"
     repeats_labels: ClassVar[bool] = False
+    long_editions: ClassVar[bool] = False
 
     def decode(self, landed: DataFrame) -> DataFrame:
         """Read the publisher's format. What cannot be read stays, marked with a ``problem``."""
@@ -34,18 +35,20 @@ class Adapter(ABC):
         """The chances under the publisher's labels, rewritten to ours but not yet checked against the units."""
 
     def forecasts(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        """The chances matched to the units, with neither side losing a row."""
+        """The chances matched to the units, with neither side losing a row. Old editions are ``superseded``."""
         chances, editions = self.chances(decoded, units), self.editions(decoded)
         if editions is None:
             return conform(chances, units, self.match_on, self.repeats_labels)
-        return conform_editions(chances, units, self.match_on, editions)
+        match = conform_long_editions if self.long_editions else conform_editions
+        return match(chances, units, self.match_on, editions)
 
 
 class DocumentAdapter(Adapter):
     """An adapter for landed files or fetched pages, each of which is one edition.
 
     ``decode`` gives ``contest_id``, ``edition_id``, the document's ``location``, its ``problem`` and its content.
-    It may add a ``warning``, which is reported like a problem although the document is used.
+    It may add a ``warning``, which is reported like a problem although the document is used. A readable document may
+    take several rows, each with a piece of its content.
     """
 
     def problems(self, decoded: DataFrame) -> DataFrame:

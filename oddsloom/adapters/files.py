@@ -32,15 +32,17 @@ class ToplineArchives(DocumentAdapter):
     """ZIP archives with a CSV of A's chance per unit code. Districts are not modelled and copy their parent."""
 
     match_on: ClassVar[str] = "unit_code"
+    long_editions: ClassVar[bool] = True
     kind: str
     member: str
     code_column: str
     chance_column: str
 
     def decode(self, landed: DataFrame) -> DataFrame:
-        toplines = csv_text.split_header(archives.read_member(_documents(landed, self.kind, "content"), self.member))
+        toplines = archives.read_csv_member(_documents(landed, self.kind, "content"), self.member)
         lacking = csv_text.missing_columns([self.code_column, self.chance_column])
-        return toplines.withColumn("problem", F.coalesce("problem", lacking))
+        judged = toplines.withColumn("problem", F.coalesce("problem", lacking))
+        return judged.where("problem IS NULL OR coalesce(rows_before, 0) = 0")
 
     def toplines(self, decoded: DataFrame) -> DataFrame:
         """The records of the readable archives: ``row_no``, ``unit_code`` and ``p_a``."""

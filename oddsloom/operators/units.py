@@ -11,6 +11,9 @@ from oddsloom.functions.columns import explode_numbered
 from oddsloom.functions.text import comparable
 from oddsloom.operators.reshape import distinct_labels, lookup_table
 
+_EDITION = ["contest_id", "edition_id"]
+_CONFORMED = [*_EDITION, "unit_name", "unit_code", "p_b", "p_a", "superseded"]
+
 
 def conform(chances: DataFrame, units: DataFrame, on: str, repeats_labels: bool = False) -> DataFrame:
     """Match a source's ``p_b`` and ``p_a`` to every contest's units by ``unit_name`` or ``unit_code``.
@@ -30,28 +33,57 @@ def conform(chances: DataFrame, units: DataFrame, on: str, repeats_labels: bool
     return matched.select("contest_id", "unit_name", "unit_code", "p_b", "p_a")
 
 
+def _with_contest(rows: DataFrame, units: DataFrame, editions: DataFrame) -> DataFrame:
+    """Add to rows of editions their contest's ``roster``, and whether a newer edition has ``superseded`` them.
+
+    In a contest without units a newer edition may have no rows at all, so there nothing counts as superseded.
+    """
+    stack = units.unionByName(editions.select(_EDITION), allowMissingColumns=True)
+    roster = "sort_array(collect_list(struct(unit_code, unit_name)) FILTER (WHERE unit_code IS NOT NULL)) AS roster"
+    contests = lookup_table(stack, ["contest_id"], F.expr(roster), F.expr("max(edition_id) AS newest"))
+    superseded = "edition_id < newest AND array_size(roster) > 0"
+    return rows.join(contests, "contest_id", "left").selectExpr("*", f"coalesce({superseded}, false) AS superseded")
+
+
 def conform_editions(chances: DataFrame, units: DataFrame, on: str, editions: DataFrame) -> DataFrame:
-    """As ``conform``, for each of the ``editions`` by itself, even one without any rows.
+    """As ``conform``, for each of the ``editions`` by itself, even one without any rows. Old ones are ``superseded``.
 
     An edition came from one document, so its rows are gathered into one list before the shuffle and matched against
     the contest's list of units. Only those lists are shuffled, and each edition comes out whole in one partition.
     """
-    edition = ["contest_id", "edition_id"]
     other = "unit_code" if on == "unit_name" else "unit_name"
     entries = (
-        chances.selectExpr(*edition, f"struct({on}, p_b, p_a) AS entry")
-        .unionByName(editions.select(*edition), allowMissingColumns=True)
-        .groupBy(*edition)
+        chances.selectExpr(*_EDITION, f"struct({on}, p_b, p_a) AS entry")
+        .unionByName(editions.select(*_EDITION), allowMissingColumns=True)
+        .groupBy(*_EDITION)
         .agg(F.expr("collect_list(entry) AS entries"))
     )
     blank = f"struct(label AS {on}, double(NULL) AS p_b, double(NULL) AS p_a)"
     blanks = f"transform(array_except(roster.{on}, entries.{on}), label -> {blank})"
-    completed = entries.join(rosters(units, "unit_name"), "contest_id", "left").selectExpr(
-        *edition, f"concat(entries, coalesce({blanks}, array())) AS entries", f"roster.{on} AS labels", "roster"
+    completed = _with_contest(entries, units, editions).withColumns(
+        {"entries": F.expr(f"concat(entries, coalesce({blanks}, array()))"), "labels": F.col(f"roster.{on}")}
     )
     partner = f"get(roster, int(array_position(labels, entry.{on})) - 1).{other} AS {other}"
-    rows = explode_numbered(completed, "entries", "entry_no", "entry").selectExpr(*edition, "entry.*", partner)
-    return rows.select(*edition, "unit_name", "unit_code", "p_b", "p_a")
+    rows = explode_numbered(completed, "entries", "entry_no", "entry")
+    return rows.selectExpr(*_EDITION, "entry.*", partner, "superseded").select(_CONFORMED)
+
+
+def conform_long_editions(chances: DataFrame, units: DataFrame, on: str, editions: DataFrame) -> DataFrame:
+    """As ``conform_editions``, for editions that may be too long to gather.
+
+    Each is sorted together with its contest's units, which can spill, and a label then meets its unit in a window.
+    """
+    other = "unit_code" if on == "unit_name" else "unit_name"
+    listed = _with_contest(editions.select(_EDITION).distinct(), units, editions)
+    expected = listed.select(*_EDITION, "superseded", F.inline("roster"))
+    rows = chances.select(*_EDITION, on, "p_b", "p_a").unionByName(expected, allowMissingColumns=True)
+    label = Window.partitionBy(*_EDITION, on)
+    stands_in = F.count("*").over(label) == 1
+    matched = rows.repartition(*_EDITION).withColumns(
+        {"_kept": F.isnull(other) | stands_in, other: F.max(other).over(label)}
+    )
+    superseded = F.bool_or("superseded").over(Window.partitionBy(*_EDITION)).eqNullSafe(True)
+    return matched.withColumn("superseded", superseded).where("_kept").select(_CONFORMED)
 
 
 def tag_source(rows: DataFrame, source: str) -> DataFrame:

@@ -21,8 +21,10 @@ from oddsloom.sources.forecast_folder import ForecastFolder
 from oddsloom.sources.store import write_report
 
 
-def harmonise(publisher: Publisher, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run one publisher.
+def harmonise(
+    publisher: Publisher, spark: SparkSession, data_dir: str, out_dir: str | None = None, locale: str | None = None
+) -> DataFrame:
+    """Run one publisher. With a ``locale``, its files list the units in that locale's alphabetical order.
 
     Documents are decoded once: writing the report fills the cache that the forecast then reads. A plain table is
     cheaper to scan twice than to keep, so its two outputs are written side by side.
@@ -36,7 +38,7 @@ def harmonise(publisher: Publisher, spark: SparkSession, data_dir: str, out_dir:
 
     def store() -> DataFrame:
         forecasts = tag_source(adapter.forecasts(decoded, Inputs(spark, data_dir).units), publisher.source)
-        folder = ForecastFolder(spark, f"{out_dir}/forecasts")
+        folder = ForecastFolder(spark, f"{out_dir}/forecasts", locale)
         return folder.replace(publisher.feed, forecasts, gathered=publisher.edition is not None)
 
     if isinstance(adapter, DocumentAdapter):

@@ -1,21 +1,31 @@
-"""One named member out of each ZIP archive in a binary column."""
+"""Members of the ZIP archives in a binary column, inflated a piece at a time.
+
+A member may be a thousand times the size of its archive. Only the archive itself has to fit a task.
+"""
 
 from __future__ import annotations
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddsloom.functions.columns import with_costly_column
+from oddsloom.sources.csv_text import RECORD, names_in
+
+PIECE_CHARS = 2**16
+_PIECES_PER_BATCH = 64
+
+Reader = Callable[[zipfile.ZipFile], Iterator[dict]]
 
 # What damaged or unsupported containers, and malformed XML inside them, raise.
 _DAMAGE = (
@@ -32,28 +42,68 @@ _DAMAGE = (
 )
 
 
-def unpack(files: DataFrame, read: Callable[[zipfile.ZipFile], Any], name: str, data_type: str) -> DataFrame:
-    """Replace each file's ``content`` with a ``problem`` and with what ``read`` takes from it, as ``name``."""
-    result_type = StructType.fromDDL(f"{name} {data_type}, problem string")
-    arrow_type = to_arrow_type(result_type)
+def pieces_of(content: bytes | None, read: Reader) -> Iterable[dict]:
+    """All the pieces that ``read`` takes from an archive, or else one with only a ``problem``.
+
+    Damage may show only in the checksum at the very end. So a member of several pieces is read to its end once,
+    keeping nothing, before any piece is passed on.
+    """
+    if content is None:
+        return [{"problem": "no content"}]
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        trial = read(archive)
+        first, n_more = next(trial), sum(1 for _ in trial)
+    except _DAMAGE as error:
+        return [{"problem": f"{type(error).__name__}: {error}"}]
+    return read(archive) if n_more else [first]
+
+
+def unpack(files: DataFrame, read: Reader, schema: str) -> DataFrame:
+    """Replace each file's ``content`` with its ``pieces_of``, one row each. ``read`` must yield at least one."""
+    added = StructType.fromDDL(f"{schema}, problem string")
+    result = StructType([*files.drop("content").schema, *added])
+    added_fields, names = to_arrow_schema(added), result.names
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, others = enumerate(batch["content"]), batch.drop_columns("content")
+            found = ((at, piece) for at, content in contents for piece in pieces_of(content.as_py(), read))
+            for some in batched(found, _PIECES_PER_BATCH):
+                rows, pieces = map(list, zip(*some))
+                columns = others.take(rows).columns + pa.RecordBatch.from_pylist(pieces, added_fields).columns
+                yield pa.record_batch(columns, names)
+
+    return files.mapInArrow(run, result)
+
 
-    def attempt(content: bytes | None) -> tuple[Any, str | None]:
-        if content is None:
-            return None, "no content"
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                return read(archive), None
-        except _DAMAGE as error:
-            return None, f"{type(error).__name__}: {error}"
+def _record_lists(text: io.TextIOBase, piece_chars: int) -> Iterator[list[str]]:
+    """The records of a CSV text, some at a time. The last one seen may be cut off, so it waits for more text."""
+    record, waiting = re.compile(RECORD), text.read(piece_chars)
+    while more := text.read(piece_chars):
+        *whole, last = (found for found in record.finditer(waiting) if found[0])
+        yield [found[1] for found in whole if found[1]]
+        # Reading as much again keeps the work linear in the length of a very long record.
+        waiting = last[0] + more + text.read(len(last[0]))
+    yield [found for found in record.findall(waiting) if found]
 
-    @F.arrow_udf(result_type)
-    def unpacked(contents: pa.Array) -> pa.Array:
-        return pa.array([attempt(content.as_py()) for content in contents], arrow_type)
 
-    results = with_costly_column(files, "_unpacked", unpacked("content"))
-    return results.select("*", "_unpacked.*").drop("content", "_unpacked")
+def csv_pieces(archive: zipfile.ZipFile, member: str, piece_chars: int = PIECE_CHARS) -> Iterator[dict]:
+    """A UTF-8 CSV member as runs of whole ``records``, each with the ``header`` and the number of ``rows_before``."""
+    header, rows_before = None, 0
+    with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
+        for records in _record_lists(text, piece_chars):
+            if header is None and records:
+                header = records.pop(0)
+            if records:
+                yield {"header": header, "rows_before": rows_before, "records": records}
+                rows_before += len(records)
+    if not rows_before:
+        yield {"header": header, "rows_before": 0, "records": []}
 
 
-def read_member(files: DataFrame, member: str) -> DataFrame:
-    """Replace each archive's ``content`` with the ``body`` of the text file named exactly ``member``."""
-    return unpack(files, lambda archive: archive.read(member).decode("utf-8", "replace"), "body", "string")
+def read_csv_member(files: DataFrame, member: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """Replace each archive's ``content`` with the CSV file named exactly ``member``, as a split document in pieces."""
+    read = partial(csv_pieces, member=member, piece_chars=piece_chars)
+    pieces = unpack(files, read, "header string, rows_before bigint, records array<string>")
+    return pieces.withColumn("header", F.expr(names_in("header")))

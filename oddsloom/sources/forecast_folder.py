@@ -3,6 +3,9 @@
 Each *feed* (a publisher's job, or the hand-entered filings) owns one subfolder and replaces only that. A CSV file
 dropped in by hand is a feed of its own. It lies in a subfolder like ``contest_id=7``, or else directly in the folder
 and has a ``contest_id`` column.
+
+A feed with editions keeps the outdated ones in the partition ``superseded=true``. They soon outnumber the current ones,
+and a comparison does not open them.
 """
 
 from __future__ import annotations
@@ -12,10 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsloom.functions.text import publishing_order
+from oddsloom.functions.text import publishing_order, sort_key
 from oddsloom.schemas import FORECAST, FORECAST_COLUMNS, FORECAST_FILE
 from oddsloom.sources import csv_text
-from oddsloom.sources.store import StoredTable, list_folder
+from oddsloom.sources.store import StoredTable, list_folder, matches_any
 from oddsloom.sources.tables import literal_table, read_text_folder
 
 # Text comes back exactly as it went in, padding and line breaks included. Such files cannot be split among
@@ -59,8 +62,11 @@ def screen_dropped_files(files: DataFrame) -> Screened:
 
     A file is rejected if it lacks one of the five columns, or has neither a ``contest_id`` nor a column of that name.
     A record is rejected without a contest, a source, or both name and code. A bad number is null, and is reported.
+    So is a file's ``warning`` about its encoding.
     """
-    documents = csv_text.split_header(files.selectExpr("file_id", "file_path", "contest_id AS filed_under", "body"))
+    warning = "warning" if "warning" in files.columns else "string(NULL) AS warning"
+    files = files.selectExpr("file_id", "file_path", "contest_id AS filed_under", warning, "body")
+    documents = csv_text.split_header(files)
     homeless = F.expr("if(filed_under IS NULL AND NOT array_contains(header, 'contest_id'), 'no contest', NULL)")
     documents = documents.withColumn("problem", F.coalesce(csv_text.missing_columns(FORECAST_FILE), homeless))
 
@@ -75,17 +81,18 @@ def screen_dropped_files(files: DataFrame) -> Screened:
     numbers = "transform(map_entries(misfits), misfit -> concat('not a number: ', misfit.key, ' is ', misfit.value))"
     each_problem = f"explode(array_compact(array_prepend({numbers}, problem))) AS problem"
     problems = records.selectExpr("contest_id", "file_path", "row_no", each_problem).union(
-        documents.where("problem IS NOT NULL").selectExpr("filed_under", "file_path", "NULL", "problem")
+        documents.selectExpr("filed_under", "file_path", "NULL", "explode(array_compact(array(problem, warning)))")
     )
     return Screened(records.where("problem IS NULL").select(*FORECAST_COLUMNS, "file_id", "file_path"), problems)
 
 
 class ForecastFolder:
-    """A folder of harmonised forecasts."""
+    """A folder of harmonised forecasts. Names are sorted without regard to case, or by the rules of a ``locale``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, locale: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.locale = locale
 
     def feed_table(self, feed: str) -> StoredTable:
         """The CSV files of one feed."""
@@ -95,29 +102,44 @@ class ForecastFolder:
         """Replace one feed's files, each forecast sorted by unit name, and return the rows as read back.
 
         If each forecast is ``gathered`` in one partition already, a local sort does. Otherwise the rows are sorted
-        by range, which can split one huge forecast, and even the copies of one row, over several files.
+        by range, which can split one huge forecast, and even the copies of one row, over several files. Forecasts
+        that have the column ``superseded`` are partitioned by it.
         """
         if "edition_id" not in forecasts.columns:
             forecasts = forecasts.withColumn("edition_id", F.expr("bigint(NULL)"))
-        keyed = forecasts.withColumn("folded_name", F.lower("unit_name"))
-        order = ["edition_id", "contest_id", "source", F.asc_nulls_last("folded_name"), "unit_name", "unit_code"]
+        partitions = ["superseded"] if "superseded" in forecasts.columns else []
+        keyed = forecasts.withColumn("name_key", sort_key("unit_name", self.locale))
+        order = ["edition_id", "contest_id", "source", F.asc_nulls_last("name_key"), "unit_name", "unit_code"]
         if gathered:
-            ordered = keyed.sortWithinPartitions(*order)
+            ordered = keyed.sortWithinPartitions(*partitions, *order)
         else:
-            ordered = keyed.withColumn("salt", F.spark_partition_id()).orderBy("contest_id", *order, "salt")
-        stored = self.feed_table(feed).replace(_map_texts(ordered.selectExpr(*FORECAST_COLUMNS), _GUARD))
-        return _map_texts(stored, _UNGUARD)
+            salted = keyed.withColumn("salt", F.spark_partition_id())
+            ordered = salted.orderBy(*partitions, "contest_id", *order, "salt")
+        guarded = _map_texts(ordered.selectExpr(*FORECAST_COLUMNS, *partitions), _GUARD)
+        return _map_texts(self.feed_table(feed).replace(guarded, partitions).drop(*partitions), _UNGUARD)
+
+    def read(self, superseded: bool = True) -> DataFrame:
+        """Every forecast in the folder, with the name of its ``feed``.
 
-    def read(self) -> DataFrame:
-        """Every forecast in the folder, with the name of its ``feed``."""
+        Without the ``superseded`` editions, their files are not scanned. Feeds that were written without that mark,
+        and files dropped in by hand, still come whole.
+        """
         feeds = [name for name in list_folder(self.spark, self.path) if not _is_dropped(name)]
         folders = [folder for feed in feeds for folder in self.feed_table(feed).current_folders()]
-        written = self.spark.read.load(folders, "csv", FORECAST, **CSV_OPTIONS)
-        stack = written.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS feed")
+        marked = [folder for folder in folders if matches_any(self.spark, f"{folder}/superseded=*")]
+        stack = self._scan([folder for folder in folders if folder not in marked], FORECAST, depth=3)
+        if marked:
+            editions = self._scan(marked, f"{FORECAST}, superseded boolean", depth=4)
+            stack = stack.union((editions if superseded else editions.where("NOT superseded")).drop("superseded"))
         if dropped := self._dropped_files():
             stack = stack.union(dropped.records.selectExpr(*FORECAST_COLUMNS, "split_part(file_path, '/', -1)"))
         return _map_texts(stack, _UNGUARD)
 
+    def _scan(self, folders: list[str], schema: str, depth: int) -> DataFrame:
+        """One scan of several feeds. Spark must be told that their partitions lie under different roots on purpose."""
+        written = self.spark.read.load(folders, "csv", schema, **CSV_OPTIONS, ignoreInvalidPartitionPaths=True)
+        return written.selectExpr("*", f"split_part(_metadata.file_path, '/', -{depth}) AS feed")
+
     def problems(self) -> DataFrame:
         """What is wrong in the files dropped in by hand: ``contest_id``, ``file_path``, ``row_no``, ``problem``."""
         dropped, schema = self._dropped_files(), "contest_id bigint, file_path string, row_no int, problem string"

@@ -44,6 +44,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return files.exists(path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path with wildcards."""
+    files, path = locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     files, path = locate(spark, location)

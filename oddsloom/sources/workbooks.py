@@ -1,4 +1,7 @@
-"""A range of columns from the first sheet of each XLSX workbook in a binary column."""
+"""A range of columns from the first sheet of each XLSX workbook in a binary column.
+
+A sheet is read in bands of rows, so memory does not grow with its length. Only its distinct strings are held whole.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import posixpath
 import string
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -18,6 +22,7 @@ from oddsloom.sources.archives import unpack
 # The last row that the file format allows.
 _LAST_ROW = 1_048_576
 _PIECE_BYTES = 1 << 16
+BAND_CELLS = 1 << 16
 
 
 def _column_number(letters: str) -> int:
@@ -55,23 +60,23 @@ def _first_sheet(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     parts = _related_parts(book, main)
     tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
     link = [value for name, value in tab.items() if name.endswith("}id")][0]
-    shared = ElementTree.fromstring(book.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
+    shared = _children(book, parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
     return parts[link], [_text_runs(item) for item in shared]
 
 
-def _sheet_rows(book: zipfile.ZipFile, sheet: str) -> Iterator[Element]:
-    """The sheet's row elements. It is parsed a piece at a time, and finished rows are let go."""
+def _children(book: zipfile.ZipFile, member: str, parent: str) -> Iterator[Element]:
+    """The elements inside the one at the path ``parent``. It is parsed a piece at a time, and they are let go."""
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)
-    with book.open(sheet) as xml:
+    with book.open(member) as xml:
         while piece := xml.read(_PIECE_BYTES):
             parser.feed(piece)
-            for rows in document.iterfind("*/{*}sheetData"):
-                yield from rows[:-1]
-                del rows[:-1]
+            for children in document.iterfind(parent):
+                yield from children[:-1]
+                del children[:-1]
     parser.close()
-    yield from document.iterfind("*/{*}sheetData/*")
+    yield from document.iterfind(f"{parent}/*")
 
 
 def _filled_cells(book: zipfile.ZipFile, columns: range) -> Iterator[tuple[int, int, str]]:
@@ -79,7 +84,7 @@ def _filled_cells(book: zipfile.ZipFile, columns: range) -> Iterator[tuple[int,
     sheet, shared = _first_sheet(book)
     numbers: dict[str, int] = {}
     row_no = 0
-    for row in _sheet_rows(book, sheet):
+    for row in _children(book, sheet, "*/{*}sheetData"):
         value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         if row_no > _LAST_ROW:
@@ -99,36 +104,47 @@ def _filled_cells(book: zipfile.ZipFile, columns: range) -> Iterator[tuple[int,
                 yield row_no, column_no, text
 
 
-def _headed_columns(book: zipfile.ZipFile, columns: range) -> list[tuple[str, str, list[str | None]]]:
+def sheet_bands(book: zipfile.ZipFile, columns: range, band_cells: int = BAND_CELLS) -> Iterator[dict]:
+    """The first sheet's headed ``columns`` in bands of about ``band_cells``, each with its ``rows_before``."""
+    height = max(band_cells // len(columns), 1)
     texts: dict[int, dict[int, str]] = {column_no: {} for column_no in columns}
+    rows_before = last_row = 1
+
+    def take_band(through: int) -> dict:
+        rows = range(rows_before + 1, through + 1)
+        cells = {number: [column.pop(row_no, None) for row_no in rows] for number, column in texts.items() if column}
+        headed = [(_column_letters(number), texts[number][1], cells[number]) for number in cells if 1 in texts[number]]
+        return {"rows_before": rows_before, "columns": headed}
+
     for row_no, column_no, text in _filled_cells(book, columns):
+        if row_no != last_row:
+            if row_no < last_row:
+                raise ValueError(f"row {row_no} comes after row {last_row}")
+            while row_no > rows_before + height:
+                yield take_band(rows_before + height)
+                rows_before += height
+            last_row = row_no
         texts[column_no][row_no] = text
-    data_rows = range(2, max(max(column, default=0) for column in texts.values()) + 1)
-    return [
-        (_column_letters(column_no), column[1], [column.get(row_no) for row_no in data_rows])
-        for column_no, column in texts.items()
-        if 1 in column
-    ]
+    yield take_band(last_row)
 
 
-def read_range(files: DataFrame, letters: str) -> DataFrame:
-    """Replace each workbook's ``content`` with the ``columns`` in a range such as ``K:BN``, and a ``problem``.
+def read_range(files: DataFrame, letters: str, band_cells: int = BAND_CELLS) -> DataFrame:
+    """Replace each workbook's ``content`` with bands of the ``columns`` in a range such as ``K:BN``, or a ``problem``.
 
     Row 1 holds the headers, and columns without one are left out. Each column has a cell, null if blank, for every
-    row from 2 to the last row with a value anywhere in the range.
+    row from 2 to the last row with a value anywhere in the range. The format demands rows in order.
     """
     first, last = map(_column_number, letters.split(":"))
-    columns = range(first, last + 1)
-    data_type = "array<struct<column_ref: string, header: string, cells: array<string>>>"
-    return unpack(files, lambda book: _headed_columns(book, columns), "columns", data_type)
+    schema = "rows_before int, columns array<struct<column_ref: string, header: string, cells: array<string>>>"
+    return unpack(files, partial(sheet_bands, columns=range(first, last + 1), band_cells=band_cells), schema)
 
 
 def explode_columns(workbooks: DataFrame) -> DataFrame:
-    """One row per column of read workbooks: its ``column_ref``, ``header`` and list of ``cells``."""
+    """One row per column and band of read workbooks: its ``column_ref``, ``header`` and list of ``cells``."""
     return workbooks.select("*", F.inline("columns")).drop("columns")
 
 
 def explode_cells(workbooks: DataFrame) -> DataFrame:
     """One row per ``cell`` of read workbooks, blank ones included, with the sheet's own ``row_no``."""
     cells = explode_numbered(explode_columns(workbooks), "cells", "row_no", "cell").drop("cells")
-    return cells.withColumn("row_no", F.col("row_no") + 1)
+    return cells.withColumn("row_no", F.expr("rows_before + row_no")).drop("rows_before")

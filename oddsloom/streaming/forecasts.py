@@ -72,11 +72,12 @@ def track_newest_edition(
             held = narrow(store.read()).selectExpr("contest_id", "edition_id", "'already stored' AS problem").distinct()
             rivals = decoded.where("problem IS NULL").unionByName(held, allowMissingColumns=True)
             newest = keep_newest_in_one_pass(rivals, ["contest_id"], "edition_id")
-            run_together(
-                batch.sparkSession,
-                lambda: store.upsert(tag_source(adapter.forecasts(checkpointed(newest), narrow(units)), source)),
-                lambda: quarantine.upsert(adapter.problems(decoded)),
-            )
+
+            def store_newest() -> None:
+                forecasts = adapter.forecasts(checkpointed(newest), narrow(units))
+                store.upsert(tag_source(forecasts, source).drop("superseded"))
+
+            run_together(batch.sparkSession, store_newest, lambda: quarantine.upsert(adapter.problems(decoded)))
 
     store.declare(FORECAST)
     return files.writeStream.foreachBatch(harmonise)

@@ -90,8 +90,8 @@ def test_no_damage_to_a_container_fails_the_job(spark):
     rng, sound = random.Random(5), workbook({1: {"K": "Velmor"}, 2: {"K": "Amber"}})
     damaged = [sound[:at] + rng.randbytes(2) + sound[at + 2 :] for at in range(len(sound) - 2)]
     files = documents(spark, damaged, "content binary")
-    for read in (workbooks.read_range(files, "K:BN"), archives.read_member(files, "xl/workbook.xml")):
-        assert all((content is None) != (problem is None) for _, content, problem in rows_of(read))
+    for read in (workbooks.read_range(files, "K:BN"), archives.read_csv_member(files, "xl/workbook.xml")):
+        assert all((content is None) != (problem is None) for *_, content, problem in rows_of(read))
 
 
 def test_workbook_cells_of_every_kind(spark):
