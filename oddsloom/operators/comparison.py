@@ -58,13 +58,14 @@ def side_by_side(cells: DataFrame, units: DataFrame, columns: Mapping[str, str])
     stack = cells.select(*UNIT, "source", "p_a").unionByName(units.select(*MATRIX_HEAD), allowMissingColumns=True)
     source, p_a = F.col("source"), F.col("p_a")
     values = [
-        F.max(F.when(source == label, p_a)).alias(name, metadata={"source": label}) for label, name in columns.items()
+        F.max(F.when(source == label, p_a)).alias(name, metadata={"source": label, "comment": label})
+        for label, name in columns.items()
     ]
     return stack.groupBy(*UNIT).agg(F.expr("max(weight) AS weight"), *values)
 
 
 def sources_shown(matrix: DataFrame) -> list[str]:
-    """The exact labels behind a matrix's source columns. Parquet stores them with the table."""
+    """The exact labels behind a matrix's source columns. They are stored with it, and ``DESCRIBE`` shows them."""
     return [field.metadata["source"] for field in matrix.schema if "source" in field.metadata]
 
 
@@ -87,3 +88,25 @@ def compare(forecasts: DataFrame, units: DataFrame, sources: Sequence[str] | Non
     """The comparison matrix of current forecasts. Without ``sources``, every source found gets a column."""
     sources = distinct_labels(forecasts, "source") if sources is None else sources
     return side_by_side(forecast_cells(forecasts), units, source_columns(sources))
+
+
+def changed_cells(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The cells in which two editions of the matrix differ, each ``added``, ``removed`` or ``changed``.
+
+    Sources are matched by their label, since a newcomer can take over another's column name. A cell that an edition
+    lacks is null there, and two NaNs are equal. Rows meet while they are still wide, so a unit is shuffled only once.
+    """
+    editions = {"old": new.limit(0) if old is None else old, "new": new}
+    labels = sorted({label for edition in editions.values() for label in sources_shown(edition)})
+
+    def chances(name: str) -> DataFrame:
+        columns = {field.metadata.get("source"): field.name for field in editions[name].schema}
+        listed = F.array(*(columns.get(label, F.lit(None)) for label in labels)).cast("array<double>")
+        return editions[name].select(F.struct(*UNIT).alias("unit"), listed.alias(f"{name}_p_a"))
+
+    rows = chances("old").join(chances("new"), "unit", "full").where("old_p_a IS DISTINCT FROM new_p_a")
+    lists = {name: F.coalesce(name, F.array()) for name in ("old_p_a", "new_p_a")}
+    labelled = rows.withColumns({"source": F.lit(labels).cast("array<string>"), **lists})
+    cells = labelled.select("unit.*", F.inline(F.arrays_zip("source", "old_p_a", "new_p_a")))
+    change = "CASE WHEN old_p_a IS NULL THEN 'added' WHEN new_p_a IS NULL THEN 'removed' ELSE 'changed' END AS change"
+    return cells.where("old_p_a IS DISTINCT FROM new_p_a").selectExpr("*", change)

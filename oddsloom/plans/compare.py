@@ -1,19 +1,25 @@
-"""Publish the comparison matrix: what each source says about each unit, beside the unit's weight."""
+"""Publish the comparison matrix: what each source says about each unit, beside the unit's weight.
+
+A matrix is stored in ``out_dir`` and named in Spark's catalog, so ``SELECT * FROM comparison_matrix`` opens it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsloom.operators import comparison, filings, scoring
 from oddsloom.operators.ranking import keep_newest
 from oddsloom.operators.reshape import distinct_labels
+from oddsloom.operators.units import tag_source
 from oddsloom.plans.collect import harmonise
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import COLLECTED, LEADING_SOURCES, PUBLISHED, Publisher
-from oddsloom.runtime import checkpointed, output_folder, run_together
+from oddsloom.runtime import cached, checkpointed, output_folder, run_together
+from oddsloom.sources.catalog import NamedTable
 from oddsloom.sources.forecast_folder import ForecastFolder, screen_dropped_files
 from oddsloom.sources.store import StoredTable, write_report
 from oddsloom.sources.tables import read_text_folder
@@ -31,21 +37,46 @@ def _publish(cells: DataFrame, units: DataFrame, sources: list[str], out_dir: st
     matrix = comparison.side_by_side(cells, units, comparison.source_columns(sources))
     published, _ = run_together(
         cells.sparkSession,
-        lambda: StoredTable(cells.sparkSession, f"{out_dir}/{name}").replace(matrix),
+        lambda: NamedTable(cells.sparkSession, f"{out_dir}/{name}", name).replace(matrix),
         lambda: write_report(comparison.conflicts(cells), out_dir, name),
     )
     return published
 
 
-def publish_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_filings(filed: DataFrame, units: DataFrame, out_dir: str, name: str = MATRIX_TABLE) -> DataFrame:
+    """As ``publish_matrix``, for any table of filings."""
+    cells = comparison.forecast_cells(filings.current_filings(filed))
+    return _publish(cells, units, [*LEADING_SOURCES, *distinct_labels(filed, "source")], out_dir, name)
+
+
+def republish_filings(filed: DataFrame, units: DataFrame, out_dir: str, name: str = MATRIX_TABLE) -> DataFrame:
+    """As ``publish_matrix_changes``, for any table of filings."""
+    matrix, changes = (NamedTable(filed.sparkSession, f"{out_dir}/{each}", each) for each in (name, f"{name}_changes"))
+    before = matrix.as_published()
+    publish_filings(filed, units, out_dir, name)
+    return changes.replace(comparison.changed_cells(before, matrix.as_published()))
+
+
+def publish_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MATRIX_TABLE
+) -> DataFrame:
     """Replace the table ``comparison_matrix`` with A's chance in the newest filings, one column per source found.
 
     A cell that was typed with different values is null, and is reported.
     """
     inputs = Inputs(spark, data_dir)
-    cells = comparison.forecast_cells(filings.current_filings(inputs.filed))
-    sources = [*LEADING_SOURCES, *distinct_labels(inputs.filed, "source")]
-    return _publish(cells, inputs.units, sources, output_folder(spark, out_dir), MATRIX_TABLE)
+    return publish_filings(inputs.filed, inputs.units, output_folder(spark, out_dir), name)
+
+
+def publish_matrix_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MATRIX_TABLE
+) -> DataFrame:
+    """Publish the matrix, and list the cells that this changes for its readers as ``comparison_matrix_changes``.
+
+    Both editions are read through the table's name. In the first edition in ``out_dir`` every cell is ``added``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return republish_filings(inputs.filed, inputs.units, output_folder(spark, out_dir), name)
 
 
 def comparison_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +122,7 @@ def compare_folder(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder, stored = ForecastFolder(spark, f"{out_dir}/forecasts"), StoredTable(spark, f"{out_dir}/comparison_cells")
     cells, _ = run_together(
         spark,
-        lambda: stored.replace(comparison.newest_cells(folder.read(), COMPUTED_TOLERANCE)),
+        lambda: stored.replace(comparison.newest_cells(folder.read(superseded=False), COMPUTED_TOLERANCE)),
         lambda: write_report(folder.problems(), out_dir, "forecast_folder"),
     )
     _publish(cells, units, [*LEADING_SOURCES, *distinct_labels(cells, "source")], out_dir, MATRIX_TABLE)
@@ -100,22 +131,34 @@ def compare_folder(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _collect(publishers: Sequence[Publisher], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def refresh_and_compare(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, publishers: Sequence[Publisher] = PUBLISHED
+) -> DataFrame:
+    """The whole collection run: harmonise all ten publishers beside the filings, then compare the whole folder.
+
+    The sources run side by side. Each is replaced all at once or not at all, so a stopped run is simply started again.
+    """
     out_dir = output_folder(spark, out_dir)
     jobs = [partial(harmonise, publisher) for publisher in publishers] + [store_filed_forecasts]
     run_together(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
     return compare_folder(spark, data_dir, out_dir)
 
 
-def refresh_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole collection run: harmonise all ten publishers beside the filings, then compare the whole folder.
+def _current_values(publisher: Publisher, inputs: Inputs) -> DataFrame:
+    with cached(publisher.decoded(inputs.spark, inputs.data_dir)) as decoded:
+        forecasts = tag_source(publisher.adapter.forecasts(decoded, inputs.units), publisher.source)
+        current = forecasts.where("NOT superseded") if publisher.edition else forecasts
+        return checkpointed(current.withColumn("feed", F.lit(publisher.feed)))
 
-    The sources run side by side. Each is replaced all at once or not at all, so a stopped run is simply started again.
-    """
-    return _collect(PUBLISHED, spark, data_dir, out_dir)
 
+def collected_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the publishers, read from whole documents, and the hand-entered sources against the called units.
 
-def collected_source_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect from whole documents, then score the publishers and hand-entered sources against the called units."""
-    cells = _collect(COLLECTED, spark, data_dir, out_dir)
-    return scoring.scores(cells.where("weight IS NOT NULL AND p_a BETWEEN 0 AND 1"), Inputs(spark, data_dir).outcomes)
+    Nothing is stored or published.
+    """
+    inputs = Inputs(spark, data_dir)
+    filed = filings.current_filings(inputs.filed).selectExpr("*", "filing_id AS edition_id", f"'{FILED_FEED}' AS feed")
+    feeds = run_together(spark, *(partial(_current_values, publisher, inputs) for publisher in COLLECTED))
+    stack = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), feeds, filed)
+    cells = comparison.newest_cells(stack, COMPUTED_TOLERANCE).join(inputs.units, comparison.UNIT)
+    return scoring.scores(cells.where("p_a BETWEEN 0 AND 1"), inputs.outcomes)

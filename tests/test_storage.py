@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions.numbers import CERTAINTY_LIMITS
 from oddsloom.operators import filings
+from oddsloom.operators.ranking import keep_newest
+from oddsloom.operators.units import conform_editions, conform_long_editions
 from oddsloom.plans import collect, compare, hand_entry, ingest, night, table_steps
 from oddsloom.plans.inputs_sql import STANDING_CALLS
 from oddsloom.plans.publishers import COLLECTED
@@ -18,7 +20,7 @@ from oddsloom.sources.forecast_folder import ForecastFolder, read_templates
 from oddsloom.sources.store import KeyedTable, StoredTable, report_table
 from oddsloom.sources.tables import literal_table, read_table
 from tests.odd_tables import ODD_TEXTS, UNITS
-from tests.support import assert_same_rows, rows_of, run_sql, table, utc
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, table, utc
 
 
 def pairs(spark, rows):
@@ -32,7 +34,7 @@ def failing(rows):
 
 def csv_records(folder):
     records = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             records += list(csv.DictReader(file))
     return records
@@ -121,6 +123,56 @@ def test_a_publisher_writes_sorted_csv_and_replaces_only_its_own(spark, sample_d
         assert lines == sorted(lines, key=lambda line: (line[1] == "NA", line[1].lower()))
 
 
+def test_a_comparison_does_not_open_superseded_editions(spark, sample_dir, tmp_path):
+    editions = collect.forecast_from_market(spark, sample_dir, str(tmp_path))
+    every, newest = rows_of(editions), rows_of(keep_newest(editions, ["contest_id"], "snapshot_id"))
+    unmarked = [("Other", 1, edition_id, "Velmor", "VL", 0.5, 0.5) for edition_id in (1, 2)]
+    folder = ForecastFolder(spark, f"{tmp_path}/forecasts")
+    folder.replace("unmarked", literal_table(spark, unmarked, FORECAST))
+    folder.replace("marked", literal_table(spark, unmarked, FORECAST).selectExpr("*", "edition_id = 1 AS superseded"))
+    assert len(newest) < len(every) / 3
+    assert_same_rows(folder.read().drop("feed"), every + unmarked * 2)
+
+    # Spoilt on purpose, so that any scan of them fails.
+    for path in tmp_path.glob("forecasts/*/*/superseded=true/*.csv"):
+        path.write_text("not,the,header\n")
+    current = folder.read(superseded=False)
+    assert "PartitionFilters: [isnotnull(superseded" in plan_of(current)
+    assert_same_rows(current.drop("feed"), newest + unmarked + unmarked[1:])
+    assert {row.feed for row in current.select("feed").distinct().collect()} == {"market", "unmarked", "marked"}
+    cells = compare.compare_folder(spark, sample_dir, str(tmp_path)).where("source = 'Market'")
+    assert cells.count() == len({(row[1], *row[3:5]) for row in newest})
+
+
+def test_an_edition_without_rows_supersedes_nothing(spark):
+    rows = [(contest, 1, code, 0.4, 0.6) for contest in (1, 2) for code in ("VL", "VL", "??", None)]
+    chances = literal_table(spark, rows, "contest_id long, edition_id long, unit_code string, p_b double, p_a double")
+    editions = literal_table(spark, [(1, 1), (1, 1), (1, 2), (2, 1), (2, 2)], "contest_id long, edition_id long")
+    units = table(spark, "contest_units", [(1, "VL", "Velmor", None, 2)])
+    expected = [
+        *[(1, 1, "Velmor", "VL", 0.4, 0.6, True), (2, 1, None, "VL", 0.4, 0.6, False)] * 2,
+        *[(contest, 1, None, code, 0.4, 0.6, contest == 1) for contest in (1, 2) for code in ("??", None)],
+        (1, 2, "Velmor", "VL", None, None, False),
+    ]
+    for match in (conform_editions, conform_long_editions):
+        assert_same_rows(match(chances, units, "unit_code", editions), expected)
+
+
+@pytest.mark.parametrize(
+    ("locale", "names"),
+    [
+        (None, ["Eskel", "Orlet", "van Orlet", "VL-1", "Zarn", "Élsmarra", "Östra", "NA"]),
+        ("UNICODE", ["Élsmarra", "Eskel", "Orlet", "Östra", "van Orlet", "VL-1", "Zarn", "NA"]),
+        ("sv", ["Élsmarra", "Eskel", "Orlet", "van Orlet", "VL-1", "Zarn", "Östra", "NA"]),
+    ],
+)
+def test_files_can_follow_the_alphabet_of_a_locale(spark, tmp_path, locale, names):
+    rows = [("Any", 1, None, None if name == "NA" else name, None, 0.5, 0.5) for name in sorted(names)]
+    folder = ForecastFolder(spark, str(tmp_path), locale)
+    assert_same_rows(folder.replace("any", literal_table(spark, rows, FORECAST)), rows)
+    assert [record["unit_name"] for record in csv_records(tmp_path)] == names
+
+
 def test_a_file_placed_in_the_folder_becomes_a_source(spark, odd_dir, tmp_path):
     (tmp_path / "forecasts").mkdir()
     (tmp_path / "forecasts" / "guest.csv").write_text(
@@ -168,7 +220,9 @@ def test_the_collection_run_reports_bad_input_and_can_be_restarted(spark, odd_di
 
 
 def test_a_dry_run_lists_the_same_documents_as_the_reports_and_all_sources_are_scored(spark, odd_dir, tmp_path):
-    scores = compare.collected_source_scores(spark, odd_dir, str(tmp_path))
+    compare.refresh_and_compare(spark, odd_dir, str(tmp_path), COLLECTED)
+    scores = compare.collected_source_scores(spark, odd_dir)
+    assert all(str(tmp_path) in path for path in spark.table("comparison_matrix").inputFiles())
     reported = [
         (source, *row)
         for source in ("Archive", "Workbook", "Coded", "Nested", "Ranked", "Script", "Linked")
