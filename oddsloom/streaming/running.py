@@ -11,40 +11,54 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddsloom.runtime import full_width, with_setting
 from oddsloom.schemas import TABLES
-from oddsloom.sources.store import StoredTable
+from oddsloom.sources.store import StoredTable, stored_bytes
 from oddsloom.sources.tables import read_table, table_path
 
 # Up to this many touched contests are named in a filter, which lets Parquet scans skip files and row groups.
 LISTED_CONTESTS = 5_000
 
 ROWS_PER_STATE_PARTITION = 1_000_000
+BATCH_BYTES_PER_CORE = 32 * 2**20
 
 Narrow = Callable[[DataFrame], DataFrame]
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, under the declared schema of the named table."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a batch may take: ``spark.oddsloom.batchBytes``, or else 32 MB for each core."""
+    configured = spark.conf.get("spark.oddsloom.batchBytes", None)
+    return int(configured or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """An input table, be it one file or a growing folder, as a stream of about this many batches.
+def watch_folder(spark: SparkSession, folder: str, table: str, max_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder, under the declared schema of the named table.
+
+    A batch takes the oldest files that fit ``max_bytes``, by default ``batch_bytes``, and always at least one. So a
+    backlog makes more batches and not larger ones, while many small files make a single one.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes or batch_bytes(spark))
+    return reader.parquet(folder)
+
+
+def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str, min_batches: int = 3) -> DataFrame:
+    """An input table, be it one file or a growing folder, as a stream in batches of at most ``batch_bytes``.
 
     Spark's batches are made of whole files. So each call first cuts the files that it has not seen before into
-    deliveries, exactly once and without a shuffle. Use ``watch_folder`` for a feed that arrives in pieces anyway.
+    deliveries, about one for each core and batch, exactly once and without a shuffle. A small table still comes in
+    about ``min_batches``. Use ``watch_folder`` for a feed that arrives in pieces anyway.
 
     Every state partition costs a commit in every batch, so their number follows the table's size at the first call.
     """
     n_rows, deliveries = read_table(spark, data_dir, table).count(), f"{work_dir}/deliveries"
+    cores, limit = spark.sparkContext.defaultParallelism, batch_bytes(spark)
+    n_deliveries = max(min_batches, cores * stored_bytes(spark, table_path(data_dir, table)) // limit)
     # A stream takes a lone file only by a pattern, which matches a folder of that name just as well.
     landed = spark.readStream.schema(TABLES[table]).parquet(table_path(data_dir, f"{{{table}}}"))
-    intake = landed.writeStream.format("parquet").option("maxRecordsPerFile", math.ceil(n_rows / batches))
+    intake = landed.writeStream.format("parquet").option("maxRecordsPerFile", math.ceil(n_rows / n_deliveries))
     run_to_end({"intake": intake.option("path", deliveries)}, work_dir)
 
-    n_files = len(spark.read.schema(TABLES[table]).parquet(deliveries).inputFiles())
-    per_core = 1 + n_rows // (ROWS_PER_STATE_PARTITION * spark.sparkContext.defaultParallelism)
+    per_core = 1 + n_rows // (ROWS_PER_STATE_PARTITION * cores)
     session = with_setting(spark, "spark.sql.shuffle.partitions", str(full_width(spark, per_core)))
-    return watch_folder(session, deliveries, table, max(math.ceil(n_files / batches), 1))
+    return watch_folder(session, deliveries, table, min(limit, stored_bytes(spark, deliveries) // min_batches + 1))
 
 
 def run_to_end(writers: Mapping[str, DataStreamWriter], work_dir: str) -> None:

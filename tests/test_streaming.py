@@ -1,5 +1,7 @@
 """Streams end with the same tables after a crash, and do only the work that a batch calls for."""
 
+from hashlib import md5
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,6 +99,23 @@ def test_one_large_file_is_cut_by_many_tasks(spark, tmp_path, settings):
     assert deliveries.count() == 10_000 and len(deliveries.inputFiles()) > 10
 
 
+def test_ten_times_the_input_gives_more_batches_and_not_larger_ones(spark, tmp_path, settings):
+    settings({"spark.oddsloom.batchBytes": "100000"})
+
+    def batch_sizes(n_calls):
+        folder, sizes = tmp_path / str(n_calls), []
+        folder.mkdir()
+        calls = [(number, 1, NOON, md5(bytes(str(number), "ascii")).hexdigest(), 1) for number in range(n_calls)]
+        pq.write_table(table(spark, "result_calls", calls).toArrow(), folder / "result_calls.parquet")
+        stream = replay_table(spark, str(folder), "result_calls", str(folder))
+        run_to_end({"sizes": stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))}, str(folder))
+        assert sum(sizes) == n_calls
+        return sizes
+
+    small, large = batch_sizes(7000), batch_sizes(70_000)
+    assert len(large) >= 7 * len(small) and max(large) <= 1.2 * max(small)
+
+
 def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, odd_dir, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2000"})
     assert_matches_sql(
