@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.operators.ranking import keep_top
-from oddsloom.runtime import checkpointed, fits_broadcast
+from oddsloom.runtime import broadcast_if_small, checkpointed, fits_broadcast
 
 BLOCK_SIZE = 64
 _BLOCK = "shiftright(draw_id, 6)"
@@ -25,6 +25,30 @@ _BLOCK_KEY_BYTES = 24
 
 # Neighbouring blocks stay together in runs of this many, so that a small contest is summed up by one task.
 _RUN_BLOCKS = 256
+# Renumbering sorts a contest's cells, which pays only if it saves at least three strips in four.
+_WORTHWHILE_GAIN = 4
+
+
+def with_dense_ids(cells: DataFrame, shard_draws: int = _RUN_BLOCKS * BLOCK_SIZE // 2) -> DataFrame:
+    """Renumber the draws of every contest whose ids lie too far apart to pack well, such as seeds. Runs a Spark job.
+
+    Cells share an id afterwards exactly if they did before, so use this wherever the ids themselves are not returned.
+    A contest's draws are hashed into shards of about ``shard_draws``, and each shard numbers its own. The dictionary
+    from old ids to new is thus never in one place, nor joined. The other contests' cells are not shuffled.
+    """
+    sizes = cells.groupBy("contest_id").agg(
+        F.expr("approx_count_distinct(draw_id, 0.15) AS draws"),
+        F.expr(f"approx_count_distinct({_BLOCK}, 0.15) AS blocks"),
+    )
+    wasteful = sizes.where(f"blocks >= {_WORTHWHILE_GAIN} * ceil(draws / {BLOCK_SIZE})")
+    if wasteful.isEmpty():
+        return cells
+    shards = f"ceil(draws / {shard_draws}) AS shards"
+    sparse = broadcast_if_small(checkpointed(wasteful.selectExpr("contest_id", shards)))
+    sharded = cells.join(sparse, "contest_id").selectExpr("*", "pmod(xxhash64(draw_id), shards) AS shard")
+    dense_id = "shiftleft(shard, 32) + dense_rank() OVER (PARTITION BY contest_id, shard ORDER BY draw_id) - 1"
+    renumbered = sharded.withColumn("draw_id", F.expr(dense_id)).select(cells.columns)
+    return renumbered.unionByName(cells.join(sparse, "contest_id", "left_anti"))
 
 
 def pack_strips(cells: DataFrame, *extras: Column) -> DataFrame:

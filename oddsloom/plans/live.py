@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddsloom.operators.comparison import leading_columns
-from oddsloom.operators.draws import pack_with_repeats
+from oddsloom.operators.draws import pack_with_repeats, with_dense_ids
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import ARCHIVE, HISTORY, LEADING_SOURCES
 from oddsloom.runtime import output_folder
@@ -57,7 +57,7 @@ def stream_conditional_forecast(spark: SparkSession, data_dir: str, out_dir: str
     run = _Run("live_conditional_forecast", spark, data_dir, out_dir)
     packed, chances = StoredTable(spark, f"{run.folder}/packed_draws"), run.table("chances", "contest_id")
     if not packed.exists():
-        packed.replace(pack_with_repeats(run.inputs.cells).sortWithinPartitions("contest_id"))
+        packed.replace(pack_with_repeats(with_dense_ids(run.inputs.cells)).sortWithinPartitions("contest_id"))
     writer = results.track_conditional_forecast(
         run.stream("result_calls"),
         run.inputs.table("manual_calls"),

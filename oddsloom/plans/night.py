@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsloom.models.smoothing import smooth_conditioning
 from oddsloom.models.tilting import reweight
 from oddsloom.operators import calls, conditioning
-from oddsloom.operators.draws import pack_with_repeats
+from oddsloom.operators.draws import pack_with_repeats, with_dense_ids
 from oddsloom.plans.inputs import Inputs
 from oddsloom.runtime import checkpointed, output_folder, run_together
 from oddsloom.schemas import RESULTS_FILE
@@ -35,8 +35,15 @@ def called_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give A's chance in every unit among the draws that agree with the results files and the manual calls."""
     inputs = Inputs(spark, data_dir)
-    strips, called = run_together(spark, lambda: pack_with_repeats(inputs.cells), lambda: checkpointed(inputs.calls))
-    return conditioning.condition_on_calls(strips, called, inputs.units)
+    return condition_cells(inputs.cells, inputs.calls, inputs.units)
+
+
+def condition_cells(cells: DataFrame, called: DataFrame, units: DataFrame) -> DataFrame:
+    """As ``conditional_forecast``, for any draws and calls. The draws' ids may be spaced in any way."""
+    strips, stored_calls = run_together(
+        cells.sparkSession, lambda: pack_with_repeats(with_dense_ids(cells)), lambda: checkpointed(called)
+    )
+    return conditioning.condition_on_calls(strips, stored_calls, units)
 
 
 def smoothed_conditional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
