@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.numbers import complement, short_of_certain
 from oddsloom.functions.times import MICROS_PER_DAY, periods_between
+from oddsloom.runtime import broadcast_if_small, checkpointed
 
 _UNIT = ["contest_id", "unit_code"]
+_PAIR = ["source_1", "source_2"]
+_ROUNDING_NOISE = 1e-9
 _SQUARED_ERROR = "(p_a - outcome) * (p_a - outcome)"
 _WINNER_FAVOURED = "if(outcome = 1, p_a > 0.5, p_a < 0.5)"
 
@@ -30,6 +37,44 @@ def scores(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _paired_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per contest and two sources, their shared units and their summed errors there, as two matrix products."""
+    for entries in (entries for batch in batches for entries in batch["entries"]):
+        sources, units, errors = entries.values.flatten()
+        labels, column = np.unique(sources.to_numpy(zero_copy_only=False), return_inverse=True)
+        row = units.dictionary_encode().indices.to_numpy()
+        present, erred = np.zeros((2, row.max() + 1, len(labels)))
+        present[row, column], erred[row, column] = 1, errors.to_numpy()
+        shared, summed = present.T @ present, erred.T @ present
+        one, other = np.nonzero(np.triu(shared, 1))
+        pair = [pa.array(labels[one], pa.string()), pa.array(labels[other], pa.string())]
+        sums = [shared[one, other].astype(np.int64), summed[one, other], summed[other, one]]
+        yield pa.record_batch(pair + sums, [*_PAIR, "n", "error_1", "error_2"])
+
+
+def head_to_head(forecasts: DataFrame, outcomes: DataFrame, critical_value: float = 1.96) -> DataFrame:
+    """For every two sources, their Brier scores on the called units that both forecast, and which is ``better``.
+
+    A contest's units err together, so the ``std_error`` of the difference treats each contest as one cluster. It is
+    null with a single contest. A source is better only if it leads by more than ``critical_value`` standard errors.
+    Forecasts are never paired row by row: each contest is read as a matrix of units by sources.
+    """
+    scored = forecasts.join(outcomes.select(*_UNIT, "outcome"), _UNIT)
+    entries = F.expr(f"collect_list(struct(source, unit_code, {_SQUARED_ERROR} AS error)) AS entries")
+    schema = "source_1 string, source_2 string, n bigint, error_1 double, error_2 double"
+    contests = checkpointed(scored.groupBy("contest_id").agg(entries).mapInArrow(_paired_errors, schema))
+    totals = contests.groupBy(*_PAIR).agg(
+        F.expr("sum(n) AS n_units"),
+        F.expr("count(*) AS n_contests"),
+        *(F.expr(f"sum(error_{side}) / sum(n) AS brier_{side}") for side in (1, 2)),
+    )
+    squares = "sum(pow(error_1 - error_2 - n * (brier_1 - brier_2), 2))"
+    std_error = F.expr(f"sqrt(try_divide(n_contests, n_contests - 1) * {squares}) / n_units AS std_error")
+    tested = contests.join(broadcast_if_small(checkpointed(totals)), _PAIR).groupBy(totals.columns).agg(std_error)
+    is_clear = F.expr("abs(brier_1 - brier_2)") > critical_value * F.col("std_error") + _ROUNDING_NOISE
+    return tested.withColumn("better", F.when(is_clear, F.expr("if(brier_1 < brier_2, source_1, source_2)")))
+
+
 def calibration(forecasts: DataFrame, outcomes: DataFrame, bins: int = 10) -> DataFrame:
     """Per source and band of stated chance, how often A really won. A chance of 1 falls in the top band."""
     band = F.least(F.floor(F.col("p_a") * bins), F.lit(bins - 1)).cast("int")

@@ -62,3 +62,9 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source how often A really won in each tenth of stated chance."""
     inputs = Inputs(spark, data_dir)
     return scoring.calibration(inputs.forecasts, inputs.outcomes)
+
+
+def source_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for any two sources whether one really beats the other, on the called units that both forecast."""
+    inputs = Inputs(spark, data_dir)
+    return scoring.head_to_head(inputs.forecasts, inputs.outcomes)

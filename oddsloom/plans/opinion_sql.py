@@ -74,3 +74,25 @@ CALIBRATION_TABLE = f"""WITH {CURRENT_FORECASTS}, {STANDING_CALLS}
 SELECT source, least(floor(10 * p_a), 9)::INT AS bin, count(*) AS n_units, avg(p_a) AS mean_p,
        sum(outcome)::BIGINT AS n_won, sum(outcome) / count(*) AS won_share
 FROM forecasts JOIN outcomes USING (contest_id, unit_code) GROUP BY source, bin"""
+
+SOURCE_HEAD_TO_HEAD = f"""WITH {CURRENT_FORECASTS}, {STANDING_CALLS},
+shared AS (
+    SELECT x.source AS source_1, y.source AS source_2, contest_id,
+           (x.p_a - outcome) ** 2 AS error_1, (y.p_a - outcome) ** 2 AS error_2
+    FROM forecasts x JOIN forecasts y USING (contest_id, unit_code) JOIN outcomes USING (contest_id, unit_code)
+    WHERE x.source < y.source
+),
+pairs AS (
+    SELECT source_1, source_2, count(*) AS n_units, count(DISTINCT contest_id) AS n_contests,
+           avg(error_1) AS brier_1, avg(error_2) AS brier_2
+    FROM shared GROUP BY ALL
+),
+residuals AS (
+    SELECT source_1, source_2, contest_id, sum(error_1 - error_2 - (brier_1 - brier_2)) AS residual
+    FROM shared NATURAL JOIN pairs GROUP BY ALL
+),
+squares AS (SELECT source_1, source_2, sum(residual ** 2) AS squared FROM residuals GROUP BY ALL)
+SELECT pairs.*, sqrt(n_contests / nullif(n_contests - 1, 0) * squared) / n_units AS std_error,
+       CASE WHEN brier_2 - brier_1 > 1.96 * std_error + 1e-9 THEN source_1
+            WHEN brier_1 - brier_2 > 1.96 * std_error + 1e-9 THEN source_2 END AS better
+FROM pairs NATURAL JOIN squares"""
