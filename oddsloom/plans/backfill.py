@@ -6,6 +6,7 @@ editions is one strand per contest, and so is a hand-entered source. The history
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from oddsloom.operators.daily import standing_on_days
 from oddsloom.operators.units import tag_source
 from oddsloom.plans.compare import COMPUTED_TOLERANCE, FILED_FEED
 from oddsloom.plans.inputs import Inputs
-from oddsloom.plans.publishers import COLLECTED, HISTORY, LOG, Publisher
+from oddsloom.plans.publishers import HISTORY, LOG, PUBLISHED, Publisher
 from oddsloom.runtime import checkpointed, output_folder, run_together
 from oddsloom.sources.store import StoredTable, write_report
 
@@ -81,16 +82,21 @@ def _editions(publisher: Publisher, inputs: Inputs, out_dir: str) -> _Feed:
     return _feed(dated.withColumn("strand", F.lit(publisher.feed)), arrivals)
 
 
-def backfill_daily_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_daily_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, publishers: Sequence[Publisher] = PUBLISHED
+) -> DataFrame:
     """Store what every source said at each day's end as ``daily_forecasts``, and sum up the weight it expected for A.
 
     A contest's days are those on which any of its inputs arrived, in UTC. A forecast counts if it gives a known unit
     one chance in [0, 1], and is carried forward until it is replaced. Inputs without a day and unreadable documents
     are reported under their feed's name. A rerun replaces the table as a whole.
+
+    Editions are read as the collection run reads them, so pages that outgrow a pinned layout are reported. Pass
+    ``COLLECTED`` as ``publishers`` to read those whole.
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
     readers = [partial(_history, inputs, out_dir), partial(_log, inputs, out_dir), partial(_filings, inputs)]
-    readers += [partial(_editions, publisher, inputs, out_dir) for publisher in COLLECTED if publisher.edition]
+    readers += [partial(_editions, publisher, inputs, out_dir) for publisher in publishers if publisher.edition]
     values, days = (reduce(DataFrame.unionByName, parts) for parts in zip(*run_together(spark, *readers)))
 
     standing = standing_on_days(values, ["contest_id", "source", "strand"], days)

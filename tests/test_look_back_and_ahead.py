@@ -10,6 +10,7 @@ from oddsloom.functions.times import parse_stamp, utc_day
 from oddsloom.operators.calls import paths_to_majority
 from oddsloom.operators.daily import standing_on_days
 from oddsloom.plans import backfill, compare
+from oddsloom.plans.publishers import COLLECTED
 from oddsloom.runtime import run_together
 from oddsloom.sources.store import report_table
 from oddsloom.sources.tables import literal_table, read_table
@@ -44,7 +45,7 @@ def test_a_backfilled_day_is_what_a_collection_run_would_have_found_then(spark,
     assert report_table(spark, f"{tmp_path}/out", "log").read().count() == undated.count()
 
 
-def test_the_backfill_reads_long_tables_and_scripts_whole(spark, tmp_path):
+def test_the_backfill_reads_long_pages_as_the_collection_run_does_or_else_whole(spark, tmp_path):
     # Pages made up for the test.
     noon, ranks = utc(2025, 10, 1, 12), range(1, 71)
     rows = "".join(f"<tr><td>{rank}<td colspan=6>Unit {rank}<td>75%<td>{rank + 1}" for rank in ranks)
@@ -60,7 +61,10 @@ def test_the_backfill_reads_long_tables_and_scripts_whole(spark, tmp_path):
     empty = ("forecast_history", "forecast_log", "market_snapshots", "filed_forecasts", "packed_files", "text_files")
     for name in (*landed, *empty):
         table(spark, name, landed.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
-    found = backfill.backfill_daily_forecasts(spark, str(tmp_path), f"{tmp_path}/out")
+    pinned = backfill.backfill_daily_forecasts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(pinned.drop("contest_id", "run_day"), [("Ranked", 56, 112, 84.0)])
+    assert [report_table(spark, f"{tmp_path}/out", feed).read().count() for feed in ("ranked", "script")] == [1, 1]
+    found = backfill.backfill_daily_forecasts(spark, str(tmp_path), f"{tmp_path}/out", COLLECTED)
     assert_same_rows(found.drop("contest_id", "run_day"), [("Ranked", 70, 140, 105.0), ("Script", 70, 140, 70.0)])
 
 
