@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from oddsloom.llm.gzip_files import ByteStream
+from oddsloom.llm.record_files import ByteStream
 
 # Old crawlers left spaces in URLs and content types, omitted the type, and wrote times with too few or too many digits.
 _COMMON = rb"(?P<url>\S.*?) (?P<ip>[\da-fA-F.:]++|-) (?P<date>\d{12,17})(?: (?P<type>.*?))??"
@@ -70,7 +70,7 @@ def _block_ends_at(stream: ByteStream, length: int) -> bool:
 
 
 def read_arc(content: bytes | None) -> Iterator[ArcRecord]:
-    """The records of a plain or gzipped ARC file, or of several such files joined end to end.
+    """The records of a plain or compressed ARC file, or of several such files joined end to end.
 
     A block whose declared length is wrong is taken to end before the next header. An impossible date is replaced with
     the file's own. Both are noted as a ``problem``, and so is a block that fails its version 2 checksum.

@@ -1,22 +1,59 @@
-"""Files made of many gzip members: reading them a little at a time in a task, and writing them through Spark."""
+"""Files whose records are compressed one by one: read a little at a time in a task, and written through Spark."""
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import Any, NamedTuple
 
+import zstandard
 from pyspark.sql import DataFrame
 
 from oddsloom.sources.store import locate
 
-_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
-# No step can inflate to more than about 8 MB.
 _STEP_BYTES = 2**13
 
 
+class Codec(NamedTuple):
+    """A compression format whose members can be joined end to end.
+
+    ``compressor`` and ``decompressor`` are called once per file. The first gives a function of a record, the second
+    one that starts a member. ``filler`` is a member that holds nothing and ends in a zero byte.
+    """
+
+    suffix: str
+    magic: bytes
+    compressor: Callable[[], Callable[[bytes], bytes]]
+    decompressor: Callable[[], Callable[[], Any]]
+    filler: bytes
+
+    def pack(self, records: Iterable[bytes]) -> bytes:
+        """A file with one member per record. It always ends in a zero byte."""
+        members = list(map(self.compressor(), records))
+        return b"".join(members if members and members[-1].endswith(b"\0") else [*members, self.filler])
+
+
+def gzip_codec(level: int = 6) -> Codec:
+    """The format that every archive tool reads."""
+    compress = partial(zlib.compress, level=level, wbits=_GZIP_FORMAT)
+    start_member = partial(zlib.decompressobj, _GZIP_FORMAT)
+    return Codec(".gz", b"\x1f\x8b\x08", lambda: compress, lambda: start_member, compress(b""))
+
+
+# About as small as gzip on web pages, in a quarter of the time. Its filler is an empty skippable frame.
+ZSTANDARD = Codec(
+    ".zst",
+    b"\x28\xb5\x2f\xfd",
+    lambda: zstandard.ZstdCompressor(write_checksum=True).compress,
+    lambda: zstandard.ZstdDecompressor().decompressobj,
+    b"\x50\x2a\x4d\x18\0\0\0\0",
+)
+
+
 class ByteStream:
-    """A file's bytes, inflated if it is gzipped, but only as far as they have been looked at.
+    """A file's bytes, inflated if it is compressed, but only as far as they have been looked at.
 
     ``offset`` counts the bytes taken so far. A broken member is skipped, and noted in ``damage``.
     """
@@ -24,24 +61,25 @@ class ByteStream:
     def __init__(self, content: bytes) -> None:
         self.offset = 0
         self.damage: list[str] = []
-        self._pieces = self._inflate(content) if content.startswith(_MAGIC) else iter([content])
+        codec = next((codec for codec in (gzip_codec(), ZSTANDARD) if content.startswith(codec.magic)), None)
+        self._pieces = self._inflate(content, codec) if codec else iter([content])
         self._ahead = bytearray()
 
-    def _inflate(self, content: bytes) -> Iterator[bytes]:
-        start = 0
+    def _inflate(self, content: bytes, codec: Codec) -> Iterator[bytes]:
+        start, start_member = 0, codec.decompressor()
         while 0 <= start < len(content):
-            member, fed = zlib.decompressobj(_GZIP_FORMAT), start
+            member, fed = start_member(), start
             try:
                 while not member.eof:
                     if fed == len(content):
-                        raise zlib.error("it is cut short")
+                        raise EOFError("it is cut short")
                     step = content[fed : fed + _STEP_BYTES]
                     fed += len(step)
                     yield member.decompress(step)
                 start = fed - len(member.unused_data)
-            except zlib.error as error:
-                self.damage.append(f"broken gzip member at byte {start}: {error}")
-                start = content.find(_MAGIC, start + 1)
+            except (EOFError, zlib.error, zstandard.ZstdError) as error:
+                self.damage.append(f"broken member at byte {start}: {error}")
+                start = content.find(codec.magic, start + 1)
                 # The next member starts on a line of its own.
                 yield b"\n" if start >= 0 else b""
 
@@ -74,17 +112,8 @@ class ByteStream:
         return taken
 
 
-def gzip_members(members: Iterable[bytes], level: int) -> bytes:
-    """A file in which each member is compressed by itself. It always ends in a zero byte.
-
-    That byte is the highest of the last member's length, so only a huge last member needs an empty one after it.
-    """
-    content = b"".join(zlib.compress(member, level, _GZIP_FORMAT) for member in members)
-    return content if content.endswith(b"\0") else content + zlib.compress(b"", level, _GZIP_FORMAT)
-
-
-def write_gzip_files(files: DataFrame, folder: str, suffix: str) -> None:
-    """Write each ``content`` that ``gzip_members`` made as a file of its own, in a new folder.
+def write_packed_files(files: DataFrame, folder: str, suffix: str) -> None:
+    """Write each ``content`` that ``Codec.pack`` made as a file of its own, in a new folder.
 
     Spark's text writer does the work, with the closing zero byte as its line end. It thus commits the files on any
     store, and exactly once even if executors are lost. They get their ``suffix`` only then.

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from oddsloom.llm.arc import ArcRecord
-from oddsloom.llm.gzip_files import ByteStream
+from oddsloom.llm.record_files import ByteStream
 
 # Values that the standard prescribes.
 _HTTP_RESPONSE = "application/http;msgtype=response"
@@ -88,7 +88,7 @@ def from_arc(record: ArcRecord) -> WarcRecord:
 
 
 def read_warc(content: bytes | None) -> Iterator[tuple[WarcRecord, str | None]]:
-    """The records of a plain or gzipped WARC file, each with its problem if it has one.
+    """The records of a plain or compressed WARC file, each with its problem if it has one.
 
     Bytes that are no record are skipped up to the next one, and given as a problem with an empty record.
     """

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from oddsloom.llm.arc import read_arc
 from oddsloom.llm.batches import SLICE_BYTES, SLICE_ROWS, arrow_schema
-from oddsloom.llm.gzip_files import gzip_members, write_gzip_files
+from oddsloom.llm.record_files import ZSTANDARD, Codec, write_packed_files
 from oddsloom.llm.warc import WarcRecord, from_arc, read_warc
 from oddsloom.runtime import broadcast_if_small, checkpointed
 from oddsloom.sources.tables import read_binary_folder
 
-WARC_SUFFIX = ".warc.gz"
-
 _FIELDS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI", "date": "WARC-Date"}
 _DESCRIPTION = ", ".join(f"{name} string" for name in (*_FIELDS, "http_head"))
 
@@ -88,11 +86,15 @@ def _originals_per_file(captures: DataFrame, precedence: Column) -> DataFrame:
 
 
 def convert_archives(
-    archives: DataFrame, folder: str, min_revisit_bytes: int = 1000, precedence: Column | None = None, level: int = 6
+    archives: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 1000,
+    precedence: Column | None = None,
+    codec: Codec = ZSTANDARD,
 ) -> DataFrame:
     """Write one WARC file for each ARC file, given as ``file_path`` and ``content``, to a new folder.
 
-    Each record is gzipped by itself, at this ``level``. Of the HTTP responses with equal payloads of at least
+    The files are ``.warc.zst``, or ``.warc.gz`` with ``gzip_codec()``. Of HTTP responses with one payload of at least
     ``min_revisit_bytes``, the one with the lowest ``precedence`` stays whole and the others become revisits of it.
     That is an expression over the columns of ``list_captures``, by default the date. Nulls come last, and ties go by
     record id. Payloads are compared by SHA-256, since the SHA-1 that the records state has known collisions.
@@ -117,10 +119,10 @@ def convert_archives(
 
         if any(record.block is not None for record in read_arc(content)):
             records = (stored(from_arc(record)) for record in read_arc(content) if record.block is not None)
-            yield {"content": gzip_members(records, level)}
+            yield {"content": codec.pack(records)}
 
     planned = _keyed(archives).join(broadcast_if_small(per_file), "file_key", "left").select("content", "originals")
-    write_gzip_files(_map_files(planned, converted, "content binary"), folder, WARC_SUFFIX)
+    write_packed_files(_map_files(planned, converted, "content binary"), folder, f".warc{codec.suffix}")
     return captures.where("problem IS NOT NULL").select("file_path", "offset", "url", "problem")
 
 
@@ -136,7 +138,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             refers_to = record.fields.get("WARC-Refers-To")
             yield described | {"file_path": file_path, "refers_to": refers_to, "payload": payload, "problem": problem}
 
-    files = read_binary_folder(spark, folder, "*.{warc,warc.gz}").select("file_path", "content")
+    files = read_binary_folder(spark, folder, "*.{warc,warc.gz,warc.zst}").select("file_path", "content")
     schema = f"file_path string, {_DESCRIPTION}, refers_to string, payload binary, problem string"
     return _map_files(files, records, schema)
 
@@ -145,12 +147,13 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``original``: these columns of the record that each one ``refers_to``, or null if there is none.
 
     Each file asks for an original once, so the revisits of one record never meet in one task. ``records`` is read
-    three times, so store it first.
+    several times, so store it first.
     """
+    revisits, asked = records.where("refers_to IS NOT NULL"), ["file_path", "refers_to"]
     held = records.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
-    wanted = records.where("refers_to IS NOT NULL").select("file_path", "refers_to").distinct()
-    answered = wanted.join(held.dropDuplicates(["refers_to"]), "refers_to")
-    return records.join(answered, wanted.columns, "left").select(*records.columns, "original")
+    answered = revisits.select(asked).distinct().join(held, "refers_to").dropDuplicates(asked)
+    resolved = revisits.join(answered, asked, "left")
+    return records.where("refers_to IS NULL").unionByName(resolved, allowMissingColumns=True)
 
 
 def audit_captures(records: DataFrame) -> DataFrame:

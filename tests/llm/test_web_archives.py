@@ -8,11 +8,12 @@ import zlib
 from hashlib import md5, sha1
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from oddsloom.llm.arc import read_arc
-from oddsloom.llm.gzip_files import gzip_members
 from oddsloom.llm.jobs import warc_files
+from oddsloom.llm.record_files import ZSTANDARD, gzip_codec
 from oddsloom.llm.warc import from_arc, read_warc
 from oddsloom.llm.web_archives import audit_captures, convert_archives, read_records
 from oddsloom.sources.store import report_table
@@ -20,6 +21,7 @@ from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows
 
+GZIP = gzip_codec()
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 PAGE = "<p>grüße</p>\n".encode() * 100
 
@@ -39,10 +41,10 @@ def archives(spark, rows):
 
 
 def plain_records(path):
-    """The fields and block of each gzip member, read without the library and checked against the format."""
+    """The fields and block of each member, read without the library and checked against the format."""
     content = path.read_bytes()
-    while content:
-        member = zlib.decompressobj(31)
+    while content and content != ZSTANDARD.filler:
+        member = zlib.decompressobj(31) if path.suffix == ".gz" else zstandard.ZstdDecompressor().decompressobj()
         header, _, rest = member.decompress(content).partition(b"\r\n\r\n")
         version, *lines = header.decode("ascii").split("\r\n")
         fields, block = dict(line.split(": ", 1) for line in lines), rest[:-4]
@@ -57,7 +59,8 @@ def plain_records(path):
 PACKINGS = {
     "plain": b"".join,
     "gzipped whole": lambda records: gzip.compress(b"".join(records)),
-    "gzipped by record": lambda records: gzip_members(records, 1),
+    "gzipped by record": GZIP.pack,
+    "Zstandard": ZSTANDARD.pack,
 }
 
 
@@ -101,11 +104,11 @@ def test_reading_goes_on_after_a_broken_gzip_member():
     found = list(read_arc(first + second[:30] + b"\xff" * 9 + second[39:] + third + first[:12]))
     assert [(one.url, one.block) for one in found[:2]] == [("http://a.example/", PAGE), ("http://c.example/", PAGE)]
     problems = [one.problem.partition(" at ")[0] for one in found[2:]]
-    assert problems == ["1 bytes outside any record", "broken gzip member", "broken gzip member"]
+    assert problems == ["1 bytes outside any record", "broken member", "broken member"]
 
 
 def test_a_file_is_inflated_a_record_at_a_time():
-    content = gzip_members([record("http://a.example/", b"x" * 2**18)] * 400, 1)
+    content = GZIP.pack([record("http://a.example/", b"x" * 2**18)] * 400)
     tracemalloc.start()
     size = sum(len(one.block) for one in read_arc(content))
     peak = tracemalloc.get_traced_memory()[1]
@@ -120,7 +123,7 @@ def test_types_dates_and_digests_are_synthesised(spark, tmp_path):
     (tmp_path / "error.arc.gz").write_bytes(b"<html>Not found</html>")
     audit = warc_files(spark, str(tmp_path), str(tmp_path / "out"))
 
-    (path,) = (tmp_path / "out" / "warc").glob("*.warc.gz")
+    (path,) = (tmp_path / "out" / "warc").glob("*.warc.zst")
     (info, _), *captures = plain_records(path)
     assert (info["WARC-Type"], info["WARC-Date"]) == ("warcinfo", "1996-09-23T00:00:00Z")
     assert [block for _, block in captures] == list(blocks.values())
@@ -147,7 +150,7 @@ def test_repeated_payloads_are_stored_once_across_files(spark, tmp_path, monkeyp
         for second, (name, body) in enumerate({**payloads, "own": PAGE + bytes([day])}.items()):
             yield record(f"http://{name}/{day}", HEAD + body, 1 + day % 2, f"2001010{day}00000{second}")
 
-    files = archives(spark, [(None, gzip_members(file_of(day), 1)) for day in (3, 1, 4, 2)])
+    files = archives(spark, [(None, GZIP.pack(file_of(day))) for day in (3, 1, 4, 2)])
     assert convert_archives(files, str(tmp_path / "warc"), precedence=precedence and F.expr(precedence)).isEmpty()
 
     expected = []
@@ -160,7 +163,7 @@ def test_repeated_payloads_are_stored_once_across_files(spark, tmp_path, monkeyp
     audit = audit_captures(read_records(spark, str(tmp_path / "warc")))
     assert_same_rows(audit.select("url", "record_type", "original.url", "payload_bytes", "payload_digest"), expected)
 
-    stored = [pair for path in (tmp_path / "warc").glob("*.warc.gz") for pair in plain_records(path)]
+    stored = [pair for path in (tmp_path / "warc").glob("*.warc.zst") for pair in plain_records(path)]
     by_id = {fields["WARC-Record-ID"]: fields for fields, _ in stored}
     assert len(by_id) == len(stored) == len(expected) + 4
     for fields, block in stored:
@@ -174,10 +177,11 @@ def test_nulls_repeated_rows_and_a_very_long_payload(spark, tmp_path):
     twice = ("twice.arc", description() + record("http://a.example/", HEAD + PAGE))
     long = (None, gzip.compress(record("http://b.example/", HEAD + huge)))
     rows = [(None, None), ("empty.arc", b""), twice, twice, long]
-    problems = convert_archives(archives(spark, rows), str(tmp_path / "warc"), level=1)
+    problems = convert_archives(archives(spark, rows), str(tmp_path / "warc"), codec=GZIP)
     assert_same_rows(problems.select("file_path", "problem"), [(None, "no content"), ("empty.arc", "no content")])
-    written = [path.read_bytes() for path in (tmp_path / "warc").glob("*.warc.gz")]
-    assert (len(written), len(set(written))) == (3, 2)
+    written = list((tmp_path / "warc").glob("*.warc.gz"))
+    assert sorted(len(list(plain_records(path))) for path in written if path.stat().st_size < 5000) == [2, 2]
+    assert (len(written), len({path.read_bytes() for path in written})) == (3, 2)
     audit = audit_captures(read_records(spark, str(tmp_path / "warc")))
     expected = [("response", sha1(body).hexdigest(), None) for body in (PAGE, PAGE, huge)]
     assert_same_rows(audit.select("record_type", "payload_digest", "problem"), expected)
