@@ -35,7 +35,9 @@ _WINDOW_KEY = ["view", "hash", "size"]
 @dataclass(frozen=True)
 class Matching:
     """Windows hold ``window`` tokens; a shorter item is one window. The windows of one occurrence must have
-    ``min_words`` tokens between them that are no slots, so that a bare row of figures matches nothing.
+    ``min_words`` tokens between them that are no slots, so that a bare row of figures matches nothing. An item with
+    even fewer tokens would turn up anywhere by chance. It must stand word for word as a phrase of its own, or, if it is
+    a single token, be the whole text.
 
     A document holds an item if it has ``min_tokens`` of its tokens word for word, or all of a shorter item. With
     slots refilled it must also have ``min_template_share`` of the item, with a consistency of ``min_consistency``:
@@ -70,7 +72,7 @@ def _windows(
         found = []
         for view_no, slot_kinds in enumerate(VIEWS):
             view = template(tokens, bounds, slot_kinds)
-            for size in sizes:
+            for size in (size for size in sizes if size >= matching.min_words or not slot_kinds):
                 hashes = window_hashes(view.symbols, size)
                 starts = choose(view, hashes, size)
                 owner = np.searchsorted(view.bounds, starts, "right") - 1
@@ -81,6 +83,9 @@ def _windows(
                 first = np.searchsorted(words, np.maximum(starts + size - longest_item, view.bounds[owner]))
                 last = np.searchsorted(words, np.minimum(starts + longest_item, view.bounds[owner + 1]))
                 usable = last - first >= matching.min_words
+                if size < matching.min_words:
+                    is_phrase = view.breaks[starts] & view.breaks[starts + size]
+                    usable = is_phrase if size > 1 else np.diff(view.bounds)[owner] == 1
                 starts, owner, spans = starts[usable], owner[usable], spans[usable]
                 is_slot = view.is_slot[spans]
                 slot_bounds = bounds_of(is_slot.sum(axis=1))
@@ -106,7 +111,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return np.arange(len(hashes)) if size == matching.window else view.bounds[:-1][np.diff(view.bounds) == size]
 
     items = benchmark.groupBy(text_or_empty()).agg(F.min("item_id").alias("key"))
-    return _windows(items, range(matching.min_words, matching.window + 1), choose, matching)
+    return _windows(items, range(1, matching.window + 1), choose, matching)
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -135,7 +140,8 @@ def _suspect_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> D
             starts = starts[words[starts] >> (hashes[starts] >> 6 * probe & 63) & 1 == 1]
         return starts
 
-    return _windows(docs.select(_text_key(), text_or_empty()), sizes or [matching.window], choose, matching, longest or 0)
+    texts = docs.select(_text_key(), text_or_empty())
+    return _windows(texts, sizes or [matching.window], choose, matching, longest or 0)
 
 
 def _stock_items(stock: DataFrame) -> DataFrame:
@@ -172,7 +178,7 @@ def _coverage(matched: DataFrame, matching: Matching) -> DataFrame:
     )
     poorer_side = F.least(F.size(F.array_distinct("fills.item_slots")), F.size(F.array_distinct("fills.slots")))
     places = "array_distinct(flatten(transform(starts, start -> sequence(start, start + size - 1))))"
-    is_worded = F.expr(f"size({places}) - n_slots") >= matching.min_words
+    is_worded = F.expr(f"size({places}) - n_slots") >= F.least("size", F.lit(matching.min_words))
     return (
         occurrences.withColumn("counts", is_worded & (poorer_side >= matching.min_consistency * F.size("fills")))
         .groupBy("key", "item")
@@ -249,8 +255,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     ``item_id`` is the item that it holds most of, ``coverage`` that share, and ``refilled`` says whether the slots were
     filled differently. Ties go to the closer copy, then to the smaller id, which also stands for items of equal text.
-    Null and empty texts match nothing on either side, and neither do items of fewer than ``min_words`` tokens.
-    Null ids and repeated rows pass through.
+    Null and empty texts match nothing on either side, and very long ones are searched whole. Null ids and repeated rows
+    pass through, and other columns are ignored. No documents give no rows, and no items leave all documents clean.
     """
     return (
         docs.select("doc_id", _text_key())

@@ -1,4 +1,8 @@
-"""Canonical templates of texts: case and punctuation dropped, and numbers, units and names turned into typed slots."""
+"""Canonical templates of texts: case and punctuation dropped, and numbers, units and names turned into typed slots.
+
+Pronouns of the third person are all one word, since they change with a name. Chinese and Japanese put no spaces
+between words, so there every character is a token.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,8 @@ import xxhash
 
 from oddsloom.llm.batches import PieceReader
 
-WORD, NUMBER, UNIT, NAME = range(4)
+# An unlisted word of up to three letters is taken for an abbreviated unit right after a number, as in "3 h".
+WORD, NUMBER, UNIT, NAME, SHORT_WORD = range(5)
 
 # The kinds that become slots in each view of a text. Capitals are all that marks a name, so the first two views
 # are there for copies whose case was changed.
@@ -32,36 +37,53 @@ _UNIT_SIGNS = "inch inches foot feet mm cm m km ft yd mph kph mg g kg oz lb lbs
 _OPENERS = """a after all an and as at before but by calculate each every find for from given he her his how i if in it
     its of on she so that the their then there these they this to we what when where which while who why with you
     """.split()
+_PRONOUNS = frozenset("he she they him her them his hers their theirs himself herself themselves".split())
+# Short English words that follow a number without being its unit.
+_CONNECTIVES = "are can did do has had is not or per was".split()
+# The Unicode blocks of kana and of Han characters.
+_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
 
 _LISTED = {
-    **dict.fromkeys(_OPENERS, WORD),
+    **dict.fromkeys([*_OPENERS, *_CONNECTIVES], WORD),
     **dict.fromkeys(_NUMBER_WORDS, NUMBER),
     **dict.fromkeys([*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_SIGNS], UNIT),
 }
-_TOKEN = re.compile(r"(\d+(?:[.,:/]\d+)*+|[^\W\d_]+|[$€£¥%°])([.,;:!?)]?)")
+_TOKEN = re.compile(rf"(\d+(?:[.,:/]\d+)*+|[^\W\d_{_UNSPACED}]+|[$€£¥%°{_UNSPACED}])([.,;:!?)。、]?)")
 
-_RECORD = np.dtype([("value", "<u8"), ("kind", "u1"), ("ends_phrase", "?")])
-_RECORD_FORMAT = "<QB?"
+_RECORD = np.dtype([("value", "<u8"), ("kind", "u1"), ("ends_phrase", "?"), ("opens_phrase", "?")])
+_RECORD_FORMAT = "<QB??"
+_OPENS_PHRASE = re.compile(r'\s*?[\n"“«(]')
 
 
 class Template(NamedTuple):
-    """The tokens of some texts in one view. In ``symbols`` a slot shows its type, and in ``values`` what fills it."""
+    """The tokens of some texts in one view. In ``symbols`` a slot shows its type, and in ``values`` what fills it.
+
+    ``breaks`` tells for the place before each token, and after the last, whether a phrase ends there.
+    """
 
     symbols: np.ndarray
     values: np.ndarray
     is_slot: np.ndarray
     bounds: np.ndarray
+    breaks: np.ndarray
+
+
+def _unlisted_kind(token: str) -> int:
+    if token[0].isdigit():
+        return NUMBER
+    if token[0].isupper() and not token.isupper():
+        return NAME
+    return SHORT_WORD if len(token) <= 3 else WORD
 
 
 def _describe(pieces: list[str]) -> Iterator[bytes]:
     for piece in pieces:
-        records = []
+        records, opens = [], _OPENS_PHRASE.match(piece)
         for token, stop in _TOKEN.findall(unicodedata.normalize("NFKC", piece)):
-            folded = token.casefold()
-            kind = _LISTED.get(folded)
-            if kind is None:
-                kind = NUMBER if token[0].isdigit() else NAME if token[0].isupper() and not token.isupper() else WORD
-            records.append(struct.pack(_RECORD_FORMAT, xxhash.xxh3_64_intdigest(folded.encode()), kind, stop))
+            folded = "they" if (folded := token.casefold()) in _PRONOUNS else folded
+            kind = _LISTED[folded] if folded in _LISTED else _unlisted_kind(token)
+            value = xxhash.xxh3_64_intdigest(folded.encode())
+            records.append(struct.pack(_RECORD_FORMAT, value, kind, stop, opens and not records))
         yield b"".join(records)
 
 
@@ -72,13 +94,15 @@ def token_reader() -> PieceReader:
 
 def template(tokens: np.ndarray, bounds: np.ndarray, slot_kinds: Sequence[int]) -> Template:
     """One view of the tokens. Neighbouring slots of one type, as in "Mary Ann" or "twenty five", become one."""
-    kinds, values = tokens["kind"], np.ascontiguousarray(tokens["value"])
-    is_slot = np.isin(np.arange(NAME + 1), slot_kinds)[kinds]
-    continues = np.zeros(len(tokens) + 1, bool)
-    continues[1:-1] = is_slot[1:] & (kinds[1:] == kinds[:-1]) & ~tokens["ends_phrase"][:-1]
-    continues[bounds] = False
+    kinds, values = tokens["kind"].copy(), np.ascontiguousarray(tokens["value"])
+    runs_on = np.append(False, ~tokens["ends_phrase"])
+    runs_on[bounds] = False
+    kinds[1:][(kinds[1:] == SHORT_WORD) & (kinds[:-1] == NUMBER) & runs_on[1:-1]] = UNIT
+    is_slot = np.isin(np.arange(SHORT_WORD + 1), slot_kinds)[kinds]
+    breaks = ~runs_on | np.append(tokens["opens_phrase"], True)
+    continues = is_slot[1:] & (kinds[1:] == kinds[:-1]) & runs_on[1:-1]
     if continues.any():
-        starts = np.flatnonzero(~continues[:-1])
+        starts = np.flatnonzero(np.append(True, ~continues))
         kinds, values, is_slot = kinds[starts], np.add.reduceat(values, starts), is_slot[starts]
-        bounds = np.searchsorted(starts, bounds)
-    return Template(np.where(is_slot, kinds, values), values, is_slot, bounds)
+        bounds, breaks = np.searchsorted(starts, bounds), np.append(breaks[starts], True)
+    return Template(np.where(is_slot, kinds, values), values, is_slot, bounds, breaks)

@@ -1,7 +1,12 @@
 """Benchmark items are found verbatim and refilled, but not where the refilling makes another question of them."""
 
+import random
+
+import pyarrow as pa
+
 from oddsloom.llm.decontamination import Matching, drop_contaminated, find_contamination
 from oddsloom.llm.inputs import TABLES
+from oddsloom.llm.templates import VIEWS, template, token_reader
 from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
@@ -110,3 +115,62 @@ def test_items_with_stock_wording_count_only_if_short_enough_and_filled_consiste
     found = by_id(find_contamination(docs, benchmark))
     assert [found[number][2:4] for number in range(4)] == [(20, 0), (12, 0), (11, 1), (20, 15)]
     assert found == by_id(find_contamination(docs, benchmark, Matching(stock_above=len(items))))
+
+
+def test_short_unspaced_and_lightly_reworded_items_are_found(spark):
+    # Made-up questions.
+    chinese = "小明有{}个苹果，他给了小红{}个，请问他还剩下多少个苹果？"
+    walk = "{} walks {} to school every day. How far does {} walk in {} days?"
+    drive = "A car travels 60 miles in 2 {0}. How far does it travel in 3 {0}?"
+    items = [chinese.format(5, 2), "Who wrote Hamlet?", walk.format("Mary", "4 miles", "she", 5), drive.format("hours")]
+    cases = [
+        (f"今天的作业如下{items[0]}请写出过程", 0),
+        (chinese.format(12, 7), 0),
+        (within(items[1]), 1),
+        (f"Quiz\n{items[1].upper()}", 1),
+        ("It was not Marlowe who wrote Hamlet in the end.", None),
+        (within(walk.format("Omar", "6 km", "he", 3)), 2),
+        (within(drive.format("h")), 3),
+        ("why", 4),
+        (within("Why?"), None),
+    ]
+    benchmark = literal_table(spark, list(enumerate([*items, "Why?"])), TABLES["benchmark"])
+    found = by_id(find_contamination(documents(spark, list(enumerate(text for text, _ in cases))), benchmark))
+    assert [found[number].item_id for number in range(len(cases))] == [item_id for _, item_id in cases]
+
+
+def plainly_holds(text, item, rules=Matching()):
+    """Lay the item over the text at every offset and in every view, without any hash of a window."""
+    for slot_kinds in VIEWS:
+        doc, own = (template(*token_reader()(pa.array([each])), slot_kinds) for each in (text, item))
+        symbols, wanted, covered = doc.symbols.tolist(), own.symbols.tolist(), set()
+        size = min(rules.window, len(wanted))
+        for offset in range(-len(wanted), len(symbols)):
+            starts = range(max(-offset, 0), len(wanted) - size + 1)
+            equal = [at for at in starts if symbols[offset + at : offset + at + size] == wanted[at : at + size]]
+            places = {at + step for at in equal for step in range(size)}
+            slots = [place for place in places if own.is_slot[place]]
+            fills = {(own.values[place], doc.values[offset + place]) for place in slots}
+            poorer_side = min((len(set(side)) for side in zip(*fills)), default=0)
+            if len(places) - len(slots) >= rules.min_words and poorer_side >= rules.min_consistency * len(fills):
+                covered |= places
+        share = rules.min_template_share if slot_kinds else 0
+        if len(covered) >= max(min(rules.min_tokens, len(wanted)), share * len(wanted)):
+            return True
+    return False
+
+
+def test_the_join_finds_what_trying_every_item_at_every_offset_finds(spark):
+    rng, kinds = random.Random(7), [["buys", "sells", "with", "she"], ["3", "8", "ten"], ["km", "h"], ["Ann", "Bob"]]
+    shapes = [rng.choices(kinds, [6, 2, 1, 1], k=rng.randint(6, 26)) for _ in range(12)]
+    items = [[rng.choice(kind) for kind in shape] for shape in shapes]
+
+    def altered(number, rate):
+        words = [rng.choice(kind) if rng.random() < rate else word for word, kind in zip(items[number], shapes[number])]
+        return " ".join(words[rng.choice([0, 0, 3]) :]).replace("Ann", rng.choice(["Ann", "Eve"])).replace("8", "9")
+
+    texts = [f"so {altered(number % 12, number % 5 / 10)} then {altered(number % 7, 0.3)}" for number in range(80)]
+    benchmark = literal_table(spark, list(enumerate(map(" ".join, items))), TABLES["benchmark"])
+    found = by_id(find_contamination(documents(spark, list(enumerate(texts))), benchmark))
+    expected = [sum(plainly_holds(text, " ".join(item)) for item in items) for text in texts]
+    assert [found[number].n_items for number in range(80)] == expected and 10 < expected.count(0) < 70
