@@ -20,7 +20,6 @@ from oddsloom.functions.columns import with_costly_column
 from oddsloom.operators.ranking import keep_top
 from oddsloom.runtime import broadcast_if_small, checkpointed
 
-MAX_LANGUAGES = 1000
 CHARACTER_CLASSES = ("space", "small or caseless letter", "capital", "number", "punctuation", "symbol")
 
 _PIECES = r"split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' ')"
@@ -58,6 +57,9 @@ class Rules:
 
     ``word_shortfall`` limits the distance over two bins, common words and others, of a text with too few common ones.
     Its unit is the distance of a text with none, which in any language fails as long as the limit is below 1.
+
+    Nobody knows the common words of a language without a reference. Prose in any language repeats some, though. So
+    there ``repeat_shortfall`` is the same limit on the words that a text has used before, from a greater length on.
     """
 
     min_words: int = 10
@@ -65,15 +67,20 @@ class Rules:
     characters: Limit = Limit(distance=0.15, slack=8, min_length=150)
     common_words: Limit = Limit(distance=0.25, slack=6, min_length=30)
     word_shortfall: Limit = Limit(distance=0.67, slack=15, min_length=30)
+    repeat_shortfall: Limit = Limit(distance=0.67, slack=15, min_length=60)
 
 
 @dataclass(frozen=True)
 class Fitting:
-    """A language gets a reference of ``n_words`` words if it has ``min_documents`` distinct texts of ``min_words``."""
+    """A language gets a reference of ``n_words`` words if it has ``min_documents`` distinct texts of ``min_words``.
+
+    References are written into the plan, so only the ``max_languages`` with the most documents can have one.
+    """
 
     n_words: int = 16
     min_documents: int = 10
     min_words: int = 50
+    max_languages: int = 1000
 
 
 def _with_steps(rows: DataFrame, steps: Mapping[str, str | Column]) -> DataFrame:
@@ -88,7 +95,9 @@ def _text_key() -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _text_key(), "lang", F.expr("coalesce(text, '') AS text"))
+    """Language tags are reduced to their lower-case first part, so that ``EN`` and ``en-GB`` are ``en``."""
+    lang = F.expr("lower(trim(substring_index(replace(lang, '_', '-'), '-', 1))) AS lang")
+    return docs.select("doc_id", _text_key(), lang, F.expr("coalesce(text, '') AS text"))
 
 
 def _count_of(characters: str) -> Column:
@@ -172,6 +181,7 @@ def _measures(docs: DataFrame, vocabularies: Iterable[Sequence[str]]) -> DataFra
         *("doc_id", "key", "lang", "n_chars", "character_counts", "tally", "n_words", "n_repeat_words"),
         *(F.col(name).cast("bigint") for name in ("word_chars", "n_dup_lines")),
         _count_of("[#*$%&|<>]").cast("bigint").alias("n_symbols"),
+        F.expr("try_divide(size(array_distinct(codes)), n_words) AS new_word_share"),
     )
 
 
@@ -200,10 +210,9 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 
 def _common_words(docs: DataFrame, fitting: Fitting) -> dict[str, list[str]]:
-    frequent = docs.where("lang IS NOT NULL").groupBy("lang").count().where(F.col("count") >= fitting.min_documents)
-    languages = [row.lang for row in frequent.limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column names more than {MAX_LANGUAGES} languages.")
+    sizes = _texts(docs).where("lang IS NOT NULL").groupBy("lang").count()
+    frequent = sizes.where(F.col("count") >= fitting.min_documents).orderBy(F.desc("count"), "lang")
+    languages = [row.lang for row in frequent.limit(fitting.max_languages).collect()]
     words = _texts(docs).where(F.col("lang").isin(languages)).selectExpr("lang", f"explode({_PIECES}) AS word")
     counts = words.where(r"word RLIKE r'^[\p{L}\p{M}]{1,20}\z'").groupBy("lang", "word").count()
     top = keep_top(counts, ["lang"], [F.desc("count"), "word"], fitting.n_words)
@@ -256,7 +265,8 @@ def _nearest(references: Sequence[Reference], rules: Rules) -> Column:
     """The reference to judge by, with both distances. Null without words or without references.
 
     That is the text's own language, unless its words are odd there and not in another, as when it is mislabelled.
-    Among other languages the nearest is taken, and one without common words speaks for no text but its own.
+    Among other languages the nearest is taken, and one without common words speaks for no text but its own. Ties go
+    to the nearer characters, then by name. The others are compared only if the text's own language does not fit.
     """
     shape = "struct<lang string, words array<string>, word_shares array<double>, character_shares array<double>>"
     known = F.array(*(F.struct(*map(F.lit, astuple(own))).cast(shape) for own in references)).cast(f"array<{shape}>")
@@ -285,7 +295,12 @@ def _nearest(references: Sequence[Reference], rules: Rules) -> Column:
         )
         return F.struct(odd_words.alias("odd_words"), fit.alias("fit"))
 
-    return F.when(F.col("n_words") > 0, F.array_min(F.transform(F.transform(known, distances), judged)))
+    def judged_by(candidates: Column) -> Column:
+        return F.transform(F.transform(candidates, distances), judged)
+
+    by_own = judged_by(F.filter(known, lambda reference: reference.lang == F.col("lang")))
+    fitting_own = F.get(F.filter(by_own, lambda verdict: ~verdict.odd_words), 0)
+    return F.when(F.col("n_words") > 0, F.coalesce(fitting_own, F.array_min(judged_by(known))))
 
 
 def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> DataFrame:
@@ -296,11 +311,13 @@ def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Ru
     else:
         measured = _measures(docs, (own.words for own in references))
     has_reference = F.col("lang").isNull() | F.col("lang").isin([own.lang for own in references])
+    thinnest = max((own.word_shares[-1] for own in references if own.word_shares[-1] < 1), default=1.0)
+    never_repeats = rules.repeat_shortfall.exceeded(_shortfall(F.col("new_word_share"), F.lit(thinnest)), "n_words")
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repetitive")
         .when(rules.characters.exceeded(F.col("nearest.fit.character_distance"), "n_chars"), "odd characters")
-        .when(has_reference & F.col("nearest.odd_words"), "odd words")
+        .when((has_reference | never_repeats) & F.col("nearest.odd_words"), "odd words")
     )
     return _with_steps(measured, {"nearest": _nearest(references, rules), "reason": reason})
 
@@ -314,8 +331,9 @@ def judge_documents(
 
     Words are separated by ASCII white space. ``n_dup_lines`` counts worded lines equal to an earlier one, and
     ``n_repeat_words`` the words in five-word windows that occur more than once. A null text has no words and fails the
-    base rules. A text in a named language that has no reference is spared the test of common words; without any
-    reference only the base rules apply. Null ids and repeated rows pass through.
+    base rules. A text in a named language that has no reference has odd words only if it fits no other language and
+    also hardly ever repeats a word. Without any reference only the base rules apply. Very long texts are measured
+    whole. Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, references, rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

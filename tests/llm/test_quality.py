@@ -63,6 +63,22 @@ def test_each_rule_rejects_its_own_kind_and_guards_spare_the_rest(spark, referen
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 1, 2, 6, 8, None, None]
 
 
+def test_gibberish_fails_under_any_language_tag_and_prose_in_a_rare_language_stays(spark, references):
+    # Random letters, and prose whose common words no reference knows.
+    rng = random.Random(1)
+    gibberish = " ".join("".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(3, 8))) for _ in range(300))
+    rare = re.sub(r"\b(the|of|and|to|a|in)\b", r"\1k", prose(5, 300))
+    cases = [(gibberish, lang, "odd words") for lang in ("en", None, "EN", "xx", "")] + [(rare, "xx", None)]
+    cases += [(rare, lang, "odd words") for lang in ("EN", "en_GB")]
+    judged = by_id(judge_documents(documents(spark, [(at, *case[:2]) for at, case in enumerate(cases)]), references))
+    assert [judged[number].reason for number in range(len(cases))] == [case[2] for case in cases]
+
+
+def test_with_too_many_languages_the_largest_get_the_references(spark):
+    rows = [(seed, prose(seed, 60, lang), lang) for lang, size in (("de", 10), ("en", 11)) for seed in range(size)]
+    assert [own.lang for own in fit_references(documents(spark, rows), Fitting(max_languages=1))] == ["en"]
+
+
 @pytest.mark.parametrize("other_cover", [0.18, 0.05, 0.0])
 def test_keyword_lists_fail_from_the_minimum_length_whatever_other_languages_there_are(spark, references, other_cover):
     covers = {"en": 0.18, "de": other_cover}
