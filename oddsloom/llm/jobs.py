@@ -13,21 +13,24 @@ from oddsloom.llm.near_duplicates import near_duplicate_groups
 from oddsloom.llm.periodic_runs import find_runs
 from oddsloom.llm.personal_data import (
     TRAINING_BYTES,
+    Tagger,
     annotate_by_patterns,
     find_personal_data,
     fit_tagger,
     summarise_spans,
 )
+from oddsloom.llm.personal_examples import seeded_passages
 from oddsloom.llm.quality_neighbours import fit_voters, score_documents
 from oddsloom.llm.quality_rules import judge_documents
 from oddsloom.llm.sampling import sample_texts
 from oddsloom.llm.shingles import Similarity
 from oddsloom.llm.token_counts import count_tokens
 from oddsloom.llm.token_files import checksum_token_files, write_token_files
-from oddsloom.llm.url_filter import Rule, fit_url_model, judge_urls, label_by_terms
+from oddsloom.llm.url_examples import varied_examples
+from oddsloom.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
 from oddsloom.llm.web_archives import audit_captures, convert_archives, read_records
 from oddsloom.llm.whitening import fit_whitening, whiten
-from oddsloom.runtime import output_folder
+from oddsloom.runtime import checkpointed, output_folder
 from oddsloom.sources.store import write_report
 from oddsloom.sources.tables import read_binary_folder
 
@@ -77,17 +80,27 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+def corpus_tagger(docs: DataFrame) -> Tagger:
+    """A tagger trained on passages of a bounded sample of the documents, seeded with invented mentions."""
+    passages = seeded_passages(sample_texts(docs, TRAINING_BYTES))
+    return fit_tagger(checkpointed(annotate_by_patterns(passages)))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the personal data in every document. The tagger learns from what patterns find in a sample of them."""
+    """List the personal data in every document: what patterns verify, and the names, numbers and keys a tagger adds."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    tagger = fit_tagger(annotate_by_patterns(sample_texts(docs, TRAINING_BYTES)))
-    return summarise_spans(find_personal_data(docs, tagger))
+    return summarise_spans(find_personal_data(docs, corpus_tagger(docs)))
+
+
+def crawl_url_model(pages: DataFrame) -> UrlModel:
+    """Trees trained on the crawl's own URLs, labelled by telltale host words, and on respellings of some of them."""
+    return fit_url_model(varied_examples(pages, UNWANTED_HOST_WORDS))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. Where no rule fits, trees decide that learnt from telltale host names."""
+    """Allow or block every page's URL: by the longest rule that fits, or else by how it is spelt."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, fit_url_model(label_by_terms(pages, UNWANTED_HOST_WORDS)), URL_RULES)
+    return judge_urls(pages, crawl_url_model(pages), URL_RULES)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from oddsloom.llm.batches import (
     slices,
     text_or_empty,
 )
-from oddsloom.llm.personal_patterns import VERIFIED_KINDS, Span, suggested_spans, verified_spans
+from oddsloom.llm.personal_patterns import TITLES, VERIFIED_KINDS, Span, suggested_spans, verified_spans
 from oddsloom.llm.sampling import sample_texts
 from oddsloom.llm.shapes import word_shape
 
@@ -43,14 +43,18 @@ _LABELS = ("background", "email", "ip", "phone", "account", "name", "secret")
 _LABEL_OF_KIND = {kind: number for number, kind in enumerate(_LABELS)} | {"card": _LABELS.index("account")}
 
 _SPANS = "array<struct<kind string, start int, end int>>"
-_TOKEN = re.compile(r"\w+(?:[.@%+-]\w+)*+|(\S)\1*+")
+# A title keeps its full stop, which would otherwise make the name after it look like the start of a sentence.
+_TOKEN = re.compile(rf"(?:{'|'.join(TITLES)})\.|\w+(?:[.@%+-]\w+)*+|(\S)\1*+")
 _SEPARATORS = str.maketrans("", "", ".-_")
 _RECORD = np.dtype([("advance", "<i4"), ("length", "<i4"), ("word", "<i4"), ("shape", "<i4"), ("key", "<u8")])
 _RECORD_FORMAT = "<iiiiQ"
 _TEMPLATES = [("word", offset) for offset in range(-3, 2)] + [("shape", offset) for offset in range(-2, 3)]
 _SPECIAL_TERMS = ("unknown term", "edge of text", "echo of the token before")
 _UNKNOWN, _EDGE_OF_TEXT, _ECHO = range(len(_SPECIAL_TERMS))
-_MIN_DOCUMENTS_PER_TERM = 3
+_MIN_DOCUMENTS_PER_SHAPE = 3
+# A rare word that happens to stand beside a name would be learnt as a cue.
+_MIN_DOCUMENTS_PER_WORD = 15
+_RULED_OUT = -30
 _TRAINING_BATCH_BYTES = 2**14
 _TAGGING_BATCH_BYTES = 2**19
 
@@ -66,9 +70,14 @@ class Tagger:
 def _terms(token: str) -> tuple[str, str]:
     """A token's word and its shape, which begins with a space so that the two never meet.
 
-    Jumbled shapes are reduced to the classes that they hold, and those with digits also tell their rough length.
+    Jumbled shapes are reduced to the classes that they hold, and those with digits also tell their rough length. Three
+    groups of digits tell their exact lengths, which is all that sets an identity number apart from a date.
     """
+    if token.removesuffix(".") in TITLES:
+        return token.casefold(), " title"
     shape = word_shape(token)
+    if shape == "0-0-0":
+        return token, f" {shape} {list(map(len, token.split('-')))}"
     if len(shape) > 7 or ("0" in shape and "a" in shape.lower()):
         shape = "".join(sorted(set(shape)))
     return token.casefold(), f" {shape} {len(token).bit_length()}" if "0" in shape else f" {shape}"
@@ -154,14 +163,18 @@ def _trained(sample: pa.Table) -> Tagger:
         for text in sample["text"].to_pylist()
         for term in {term for match in _TOKEN.finditer(text) for term in _terms(match[0])}
     )
-    frequent = sorted(term for term, count in seen.items() if count >= _MIN_DOCUMENTS_PER_TERM)
+    needed = {True: _MIN_DOCUMENTS_PER_SHAPE, False: _MIN_DOCUMENTS_PER_WORD}
+    frequent = sorted(term for term, count in seen.items() if count >= needed[term.startswith(" ")])
     terms = {term: number for number, term in enumerate([*_SPECIAL_TERMS, *frequent])}
 
     reader, batches = _reader(terms), []
     for part in slices(sample.to_batches(), _TRAINING_BATCH_BYTES):
         tokens = _Tokens(part["text"], reader, len(terms))
         batches.append((tokens.graph, tokens.labels(part["spans"].to_pylist())))
-    return Tagger(terms, skip_chain.train(batches, len(_LABELS), len(_TEMPLATES) * len(terms)))
+    weights = skip_chain.train(batches, len(_LABELS), len(_TEMPLATES) * len(terms))
+    # However slightly a label favours going on, that would add up over a word said hundreds of times.
+    weights.features[1:, _TEMPLATES.index(("shape", 0)) * len(terms) + _ECHO] = _RULED_OUT
+    return Tagger(terms, weights)
 
 
 def _merged(verified: list[Span], tagged: list[Span]) -> list[Span]:
@@ -172,18 +185,22 @@ def _merged(verified: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted(verified + [span for span, free in zip(tagged, is_free) if free], key=lambda span: span.start)
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, min_chance: float = 0.75) -> DataFrame:
     """One row per row of ``doc_id`` and ``text``: its ``verified`` spans, and all its ``spans``.
 
     Those are the verified ones plus every span of the tagger that overlaps none of them. Both lists go by start, and
-    then by kind in the order email, ip, card, phone. A null text has no spans. Null ids and repeated rows pass
-    through. Nothing is shuffled.
+    then by kind in the order email, ip, card, phone. A null or empty text has no spans, and a very long one is tagged
+    whole. Null ids and repeated rows pass through, and an empty table gives no rows. Nothing is shuffled.
+
+    The tagger must give a token ``min_chance`` of being personal data. That is above a half, since its examples hold
+    far more of it than any corpus does.
     """
     reader = per_worker(docs.sparkSession, partial(_reader, tagger.terms))
 
     def find(part: pa.RecordBatch) -> list:
         tokens, tagged = _Tokens(part["text"], reader(), len(tagger.terms)), [[] for _ in range(len(part))]
-        for owner, span in tokens.spans(skip_chain.marginals(tokens.graph, tagger.weights).argmax(axis=0)):
+        chances = skip_chain.marginals(tokens.graph, tagger.weights)
+        for owner, span in tokens.spans(np.where(1 - chances[0] >= min_chance, chances.argmax(axis=0), 0)):
             tagged[owner].append(span)
         verified = [verified_spans(text) for text in python_values(part["text"])]
         return [part["doc_id"], verified, list(map(_merged, verified, tagged))]

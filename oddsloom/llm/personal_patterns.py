@@ -45,7 +45,7 @@ VERIFIED_KINDS = tuple(_VERIFIED)
 _ANY_SIGN = regex.compile("[@0-9]")
 
 # Titles and phrases that announce a name, in English, German, French and Spanish.
-_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear"
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear")
 _INTRODUCTIONS = "my name is|signed by|name:|ich heiße|je m'appelle|me llamo"
 
 # Kinds that a cue or a format merely suggests. The span starts at \K where there is one.
@@ -57,7 +57,7 @@ _SUGGESTED = {
     "phone": regex.compile(r"(?:\([0-9]{3}\) |\b[0-9]{3}-)[0-9]{3}-[0-9]{4}\b"),
 }
 _NAME_WORD = r"(\p{Lu}\p{Ll}\p{L}*+)"
-_ANNOUNCED = regex.compile(rf"\b(?:(?:{_TITLES})\.?|(?i:{_INTRODUCTIONS})) {_NAME_WORD}(?: {_NAME_WORD})?")
+_ANNOUNCED = regex.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.?|(?i:{_INTRODUCTIONS})) {_NAME_WORD}(?: {_NAME_WORD})?")
 _WORD = regex.compile(r"\p{L}++")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -26,6 +26,12 @@ _SUFFIXES = {
 }
 # A suffix's share of blocked URLs is drawn toward the overall share as if by this many further URLs.
 _SMOOTHING = 20
+# Hosts are dealt into folds, and a URL sees only the statistics of the others. So it never sees its own label.
+_FOLDS = 5
+_FOLD = f"pmod(hash(host), {_FOLDS})"
+
+_HOST_WORDS = "array_distinct(regexp_extract_all(host, '[a-z]{3,}', 0))"
+_IS_TELLTALE = "n_hosts >= 5 AND n_blocked >= 0.9 * n_hosts"
 
 
 class Rule(NamedTuple):
@@ -38,11 +44,15 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The ``trees``, or None if all labels were alike, with the share of blocked URLs overall and by suffix."""
+    """The ``trees``, or None if all labels were alike, with the share of blocked URLs overall and by suffix.
+
+    ``telltale_words`` stand in several hosts, nearly all of them blocked.
+    """
 
     trees: GBTClassificationModel | None
     blocked_share: float
     suffixes: DataFrame
+    telltale_words: list[str]
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def entropy(text: Column) -> Column:
     return F.aggregate(F.array_remove(F.array_distinct(F.split(text, "")), ""), F.lit(0.0), add)
 
 
-def _with_features(parts: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
+def _with_features(parts: DataFrame, model: UrlModel) -> DataFrame:
     def count(part: str, pattern: str) -> Column:
         return F.regexp_count(part, F.lit(pattern))
 
@@ -81,12 +91,13 @@ def _with_features(parts: DataFrame, suffixes: DataFrame, blocked_share: float)
         F.col("url").startswith("https:"),
         *(count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in ("url", "host")),
         *(entropy(F.col(part)) for part in ("url", "host")),
+        F.size(F.filter(F.expr(_HOST_WORDS), lambda word: word.isin(model.telltale_words))),
     ]
     for kind in _SUFFIXES:
-        known = suffixes.where(F.col("kind") == kind).select("suffix", F.struct("n_urls", "n_blocked"))
+        known = model.suffixes.where(F.col("kind") == kind).select("suffix", F.struct("n_urls", "n_blocked"))
         parts = parts.join(known.toDF(kind, f"{kind}_counts"), kind, "left")
-        n_urls, n_blocked = (F.coalesce(f"{kind}_counts.{name}", F.lit(0)) for name in ("n_urls", "n_blocked"))
-        features += [F.log1p(n_urls), (n_blocked + _SMOOTHING * blocked_share) / (n_urls + _SMOOTHING)]
+        n_urls, n_blocked = (F.expr(f"coalesce({kind}_counts.{name}[{_FOLD}], 0)") for name in ("n_urls", "n_blocked"))
+        features += [F.log1p(n_urls), (n_blocked + _SMOOTHING * model.blocked_share) / (n_urls + _SMOOTHING)]
     return with_costly_column(parts, "features", array_to_vector(F.array(*(own.cast("double") for own in features))))
 
 
@@ -97,28 +108,46 @@ def label_by_terms(urls: DataFrame, terms: Sequence[str]) -> DataFrame:
     return hosts.select("url", F.col("host").rlike(pattern).cast("int").alias("label"))
 
 
-def fit_url_model(labelled: DataFrame, max_urls: int = 50_000, n_trees: int = 16, depth: int = 4) -> UrlModel:
+def _suffix_counts(parts: DataFrame) -> DataFrame:
+    """Per ``kind`` and ``suffix``, its ``n_urls`` and ``n_blocked`` outside each fold."""
+
+    def outside_each_fold(counted: str) -> Column:
+        return F.array(*(F.expr(f"count_if({counted} AND fold != {fold})") for fold in range(_FOLDS)))
+
+    suffixes = parts.withColumn("fold", F.expr(_FOLD)).unpivot(["label", "fold"], list(_SUFFIXES), "kind", "suffix")
+    counts = outside_each_fold("true").alias("n_urls"), outside_each_fold("label = 1").alias("n_blocked")
+    return suffixes.groupBy("kind", "suffix").agg(*counts)
+
+
+def _telltale_words(parts: DataFrame, max_words: int) -> list[str]:
+    hosts = parts.groupBy("host").agg(F.expr("avg(label) AS blocked"))
+    words = hosts.selectExpr(f"explode({_HOST_WORDS}) AS word", "blocked").groupBy("word")
+    telltale = words.agg(F.expr("count(*) AS n_hosts"), F.expr("count_if(blocked > 0.5) AS n_blocked"))
+    ranked = telltale.where(_IS_TELLTALE).orderBy(F.desc("n_blocked"), "word")
+    return [row.word for row in ranked.limit(max_words).collect()]
+
+
+def fit_url_model(
+    labelled: DataFrame, max_urls: int = 50_000, n_trees: int = 16, depth: int = 4, max_words: int = 5000
+) -> UrlModel:
     """Learn from rows of ``url`` and ``label``, 1 to block and 0 to allow.
 
-    Suffix statistics cover all rows; the trees are fitted on a sample of at most ``max_urls``. A repeated URL counts
-    once, as blocked if it ever was. Null URLs and other labels are ignored.
+    Suffix and word statistics cover all rows, and the model keeps the ``max_words`` most widespread telltale words.
+    The trees are fitted on a sample of at most ``max_urls``. A repeated URL counts once, as blocked if it ever was.
+    Null URLs, other labels and other columns are ignored.
     """
     usable = labelled.where("url IS NOT NULL AND label IN (0, 1)")
     parts = _with_parts(checkpointed(usable.groupBy("url").agg(F.max("label").alias("label"))))
     blocked_share = parts.agg(F.avg("label")).first()[0] or 0.0
-    suffixes = (
-        parts.unpivot("label", list(_SUFFIXES), "kind", "suffix")
-        .groupBy("kind", "suffix")
-        .agg(F.count("*").alias("n_urls"), F.sum("label").alias("n_blocked"))
-    )
-    suffixes = broadcast_if_small(checkpointed(suffixes))
+    suffixes = broadcast_if_small(checkpointed(_suffix_counts(parts)))
+    model = UrlModel(None, blocked_share, suffixes, _telltale_words(parts, max_words))
     if blocked_share in (0, 1):
-        return UrlModel(None, blocked_share, suffixes)
-    sample = _with_features(sample_rows(parts, "url", max_urls), suffixes, blocked_share)
+        return model
+    sample = _with_features(sample_rows(parts, "url", max_urls), model)
     # The trees' split candidates depend on the order of rows, so the bounded sample gets a fixed one.
     sample = checkpointed(sample.coalesce(1).sortWithinPartitions("url").select("features", "label"))
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, seed=0)
-    return UrlModel(boosting.fit(sample), blocked_share, suffixes)
+    return replace(model, trees=boosting.fit(sample))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -137,13 +166,13 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides, a blocking one among equals. Without one, a score of ``threshold`` or more
     blocks. A null URL, or one without ``://``, has an empty host and path and is scored like any other. Null ids and
-    repeated rows pass through.
+    repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_parts(pages.select("page_id", "url"))
     if model.trees is None:
         rows = rows.withColumn("score", F.lit(model.blocked_share))
     else:
-        scored = model.trees.transform(_with_features(rows, model.suffixes, model.blocked_share))
+        scored = model.trees.transform(_with_features(rows, model))
         rows = scored.withColumn("score", vector_to_array("probability")[1])
     by_score = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     return rows.withColumn("fit", _longest_rule(rules)).select(

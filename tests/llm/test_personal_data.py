@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddsloom.llm import skip_chain
+from oddsloom.llm.inputs import read_corpus_table
+from oddsloom.llm.jobs import corpus_tagger
 from oddsloom.llm.personal_data import Tagger, annotate_by_patterns, find_personal_data, fit_tagger, summarise_spans
 from oddsloom.llm.personal_patterns import verified_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -116,3 +118,17 @@ def test_verified_spans_stay_and_offsets_count_code_points(spark, tagger):
     found, address, key = by_id(report), text.index("1.2"), text.index("3fa9")
     assert found[None].spans == f"email:{address}:{address + 12},ip:{address}:{address + 7},secret:{key}:{key + 20}"
     assert found[None][1:5] == (1, 1, 0, 0) and all(found[doc_id].spans == "" for doc_id in range(len(ODD_TEXTS)))
+
+
+def test_the_tagger_of_the_job_finds_names_and_numbers_but_not_their_look_alikes(spark, sample_dir):
+    cases = [
+        ("Yesterday we met Dr. Okafor at the clinic. Some hours later the nurse called Okafor again.", ["Okafor"] * 2),
+        ("my name is Maria Lopez", ["Maria Lopez"]),
+        ("Her number is 123-45-6789 as of 2021-03-04.", ["123-45-6789"]),
+        ("We went to Velmor and then saw Velmor again.", []),
+        ("Buy " * 400, []),
+    ]
+    model = corpus_tagger(read_corpus_table(spark, sample_dir, "documents"))
+    found = by_id(find_personal_data(documents(spark, list(enumerate(text for text, _ in cases))), model))
+    for number, (text, expected) in enumerate(cases):
+        assert [text[span.start : span.end] for span in found[number].spans] == expected
