@@ -2,11 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return rows of those documents with exactly their columns. Every stage's result is written as Parquet and read
-back, so no lineage outlasts a stage.
+back, so no lineage outlasts a stage, and a stopped run goes on after its last finished one. No rows give no rows.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.llm.decontamination import drop_contaminated
@@ -17,10 +19,25 @@ from oddsloom.llm.near_duplicates import drop_near_duplicates
 from oddsloom.llm.quality_rules import drop_rejected
 from oddsloom.llm.token_files import checksum_token_files, write_token_files
 from oddsloom.runtime import output_folder
+from oddsloom.sources.store import is_finished, list_folder
+
+
+def _usable_folder(spark: SparkSession, folder: str, written_last: str = "") -> str:
+    """The first of ``folder``, ``folder-2`` and so on that is finished or unused. A stopped write is left as it is."""
+    attempts = (folder if number == 1 else f"{folder}-{number}" for number in count(1))
+    return next(each for each in attempts if is_finished(spark, each + written_last) or not list_folder(spark, each))
+
+
+def token_folder(spark: SparkSession, out_dir: str) -> str:
+    """Where a run into ``out_dir`` keeps its token files. That is ``tokens``, unless a write there was stopped."""
+    return _usable_folder(spark, f"{out_dir}/tokens", "/shards")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or unlike any language of the corpus. Null texts are too short."""
+    """Drop documents that are too short, repetitive or unlike any language of the corpus. Null texts are too short.
+
+    Each row is judged by itself, so repeated rows all stay or all go.
+    """
     return drop_rejected(docs)
 
 
@@ -30,12 +47,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table. Only the text counts, and a null text holds none."""
+    """Drop documents that hold an item of the benchmark table. Only the text counts, and a null text holds none.
+
+    Rows with equal texts all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources at tempered weights, and sort the documents into their interleaving. Null is a source too."""
+    """Draw the sources at tempered weights, and sort the documents into their interleaving. Null is a source too.
+
+    Equal deadlines go by source name, and a repeated row is drawn like any other.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
@@ -44,8 +67,9 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str
 
     Returns each document's ``start``, ``n_tokens`` and checksum as read back. A null text is the end id alone.
     """
-    folder = f"{output_folder(spark, out_dir)}/tokens"
-    write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), END_ID, order=None)
+    folder = token_folder(spark, output_folder(spark, out_dir))
+    if not list_folder(spark, folder):
+        write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), END_ID, order=None)
     return checksum_token_files(spark, folder)
 
 
@@ -59,10 +83,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each writes a new folder of its name in ``out_dir``."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    """Apply all stages to the documents in ``sf_dir``. Each writes a folder of its name in ``out_dir``.
+
+    Stages that have finished in ``out_dir`` are not run again, so new input needs a new one.
+    """
+    docs, out_dir = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir, folder) if stage is pack_tokens else stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        folder = _usable_folder(spark, f"{out_dir}/{name}")
+        if not is_finished(spark, folder):
+            result = stage(spark, docs, sf_dir, out_dir) if stage is pack_tokens else stage(spark, docs, sf_dir)
+            result.write.parquet(folder, mode="append")
+        docs = spark.read.parquet(folder)
     return docs
