@@ -46,8 +46,11 @@ def test_job_matches_its_sql(spark, sample_dir, job, statement):
 
 
 def test_url_verdicts_follow_the_rules_and_else_block_the_unwanted_hosts(spark, sample_dir):
+    def by_words(host):
+        return "block" if set(re.findall("[a-z]+", host)) & set(jobs.UNWANTED_HOST_WORDS) else "allow"
+
     expected = [
-        (*list(row.values())[:4], row["verdict"] or ("block" if "-" in row["host"] else "allow"))
+        (*list(row.values())[:4], row["verdict"] or by_words(row["host"]))
         for row in stated(sample_dir, jobs_sql.URL_RULE_MATCHES).to_pylist()
     ]
     assert_same_rows(jobs.url_verdicts(spark, sample_dir).drop("score"), expected)
@@ -71,6 +74,7 @@ def test_contamination_is_exactly_the_documents_that_quote_an_item(spark, sample
 
 def test_personal_data_holds_all_verified_spans_and_leaves_plain_prose_alone(spark, sample_dir):
     found = by_id(jobs.personal_data(spark, sample_dir))
+    assert not any("name:" in row.spans for row in found.values())
     for doc in stored_rows(sample_dir, "documents"):
         row, spans = found[doc["doc_id"]], [":".join(map(str, span)) for span in plain_spans(doc["text"])]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
@@ -129,3 +133,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, settings):
     assert [row.doc_id for row in packed] == mixed
     checksums = [zlib.crc32(np.array([*ids_of(clean[doc_id][1]), 2], "<u4").tobytes()) for doc_id in mixed]
     assert [row.ids_crc32 for row in packed] == checksums
+
+    # As if the run had been stopped in its last stage. The input is spoilt too, so no earlier stage can run again.
+    for folder in ("token_files", "tokens/shards"):
+        Path(tmp_path, "out", folder, "_SUCCESS").unlink()
+    for part in tmp_path.glob("documents.parquet/part-*"):
+        part.write_bytes(b"spoilt")
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).orderBy("start").collect() == packed
+    assert corpus_pipeline.token_folder(spark, str(tmp_path / "out")).endswith("tokens-2")
