@@ -89,7 +89,7 @@ def test_what_cannot_be_read_keeps_its_place_and_is_marked(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "message"),
-    [("", "no header"), ("a,c\n1,2", "missing columns: b"), ('a,b\n1,2\n3,"lost' + "\n4,5" * 50, "Record 3 of .*quote")],
+    [("", "no header"), ("a,c\n1,2", "missing columns: b"), ('a,b\n1,2\n3,"' + "\n4,5" * 50, "Record 3 of .*quote")],
     ids=["empty", "other columns", "runaway quote"],
 )
 def test_a_file_that_cannot_be_trusted_is_refused(spark, tmp_path, text, message):

@@ -61,12 +61,14 @@ def test_pieces_end_between_records_wherever_the_text_is_cut(spark, piece_chars)
 
 def test_bands_keep_blank_rows_and_row_numbers(spark):
     rng = random.Random(1)
-    rows = {1: {"K": "One", "M": "Two"}} | {row_no: {rng.choice("KLM"): f"r{row_no}"} for row_no in (2, 3, 4, 5, 17, 19)}
+    rows = {1: {"K": "One", "M": "Two"}}
+    rows |= {row_no: {rng.choice("KLM"): f"r{row_no}"} for row_no in (2, 3, 4, 5, 17, 19)}
     backwards = workbook({1: {"K": "One"}, 3: {"K": "x"}, 2: {"K": "y"}})
     read = workbooks.read_range(documents(spark, [workbook(rows), backwards], "content binary"), "K:M", band_cells=9)
     expected = [(ref, row_no, rows.get(row_no, {}).get(ref)) for ref in "KM" for row_no in range(2, 20)]
     assert_same_rows(workbooks.explode_cells(read).select("column_ref", "row_no", "cell"), expected)
-    assert_same_rows(read.groupBy("id", "problem").count(), [(0, None, 6), (1, "ValueError: row 2 comes after row 3", 1)])
+    bands = read.groupBy("id", "problem").count()
+    assert_same_rows(bands, [(0, None, 6), (1, "ValueError: row 2 comes after row 3", 1)])
 
 
 def test_a_long_archive_is_one_edition_and_late_damage_rejects_all_of_it(spark):
