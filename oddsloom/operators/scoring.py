@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions.numbers import complement, short_of_certain
 from oddsloom.functions.times import MICROS_PER_DAY, periods_between
-from oddsloom.runtime import broadcast_if_small, checkpointed
+from oddsloom.runtime import checkpointed
 
 _UNIT = ["contest_id", "unit_code"]
 _PAIR = ["source_1", "source_2"]
@@ -70,7 +70,7 @@ def head_to_head(forecasts: DataFrame, outcomes: DataFrame, critical_value: floa
     )
     squares = "sum(pow(error_1 - error_2 - n * (brier_1 - brier_2), 2))"
     std_error = F.expr(f"sqrt(try_divide(n_contests, n_contests - 1) * {squares}) / n_units AS std_error")
-    tested = contests.join(broadcast_if_small(checkpointed(totals)), _PAIR).groupBy(totals.columns).agg(std_error)
+    tested = contests.join(checkpointed(totals), _PAIR).groupBy(totals.columns).agg(std_error)
     is_clear = F.expr("abs(brier_1 - brier_2)") > critical_value * F.col("std_error") + _ROUNDING_NOISE
     return tested.withColumn("better", F.when(is_clear, F.expr("if(brier_1 < brier_2, source_1, source_2)")))
 

@@ -16,7 +16,7 @@ from oddsloom.runtime import checkpointed, output_folder, run_together
 from oddsloom.schemas import HISTORY_FILE, LOG_FILE
 from oddsloom.sources.csv_files import read_csv_files
 from oddsloom.sources.forecast_folder import ForecastFolder
-from oddsloom.sources.store import write_report
+from oddsloom.sources.store import StoredTable, write_report
 
 
 def _problems(records: DataFrame, *others: Column) -> DataFrame:
@@ -76,7 +76,10 @@ def harmonise_served_feeds(
     return history.unionByName(log, allowMissingColumns=True).drop("edition_id")
 
 
-def served_log_records(spark: SparkSession, data_dir: str, log_csv: str | None = None) -> DataFrame:
-    """Load the served log as the table that the other jobs read, with each record's place in the file as its id."""
+def served_log_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_csv: str | None = None
+) -> DataFrame:
+    """Store the served log as the table ``forecast_log``, with each record's place in the file as its ``line_id``."""
     records = read_csv_files(spark, log_csv or f"{data_dir}/{LOG.table}.csv", LOG_FILE)
-    return records.selectExpr("row_no AS line_id", *LOG_FILE)
+    stored = StoredTable(spark, f"{output_folder(spark, out_dir)}/{LOG.table}")
+    return stored.replace(records.selectExpr("row_no AS line_id", *LOG_FILE))
