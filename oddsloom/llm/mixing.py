@@ -2,67 +2,53 @@
 
 The mixture is a row of slots, each holding one block of one source. Block k of a source with weight w is released at
 slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot takes the released block with the earliest
-deadline. After any number t of slots, each source has then had less than one block more or fewer than w * t.
+deadline. After any number t of slots, each source has then had less than one block more or fewer than w * t, however
+small it is and however many there are. Sorting by deadline would not do, since it lets a heavy source run ahead.
 
-Sorting by deadline would not do, since it lets a heavy source run ahead of its releases. But weights are whole
-numbers, so the schedule repeats after their sum. One cycle is worked out slot by slot, and every block of the corpus
-finds its own slot from that by arithmetic. Everything runs as SQL expressions.
-
-Sources too small for whole slots of that cycle form a pool. They share the places in its blocks by the same rule, each
-at its own weight: a few at a time in a short cycle, these groups in further cycles, and so on up to the pool. So no
-task holds all sources, and each level lets a source stray further only by its share of that level.
+Sources of equal weight take turns as one stream of their summed weight, whose windows lie inside their own. So no more
+blocks wait at a time than there are different weights, even among millions of hosts. Everything runs as SQL.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsloom.llm.deadlines import earliest_deadline_first
+from oddsloom.operators.sequences import scan_in_order
 from oddsloom.runtime import broadcast_if_small, checkpointed, spread
 
-MAX_CYCLE_SLOTS = 20_000
-
-# A weight under this name is that of the pool, which holds all sources without a whole weight of their own.
+# A weight under this name is shared, by size, among all sources that are not listed.
 OTHER_SOURCES = "*"
 
 _SOURCE = "coalesce(source, '') AS source"
 _ROWS_PER_PILE = 500_000
 _MIN_PILE_BITS = 8
-_GROUP_SOURCES = 16
-# The longest cycle of a group, from the lowest level up. Higher levels have fewer groups, so they can round finer.
-_GROUP_SLOTS = (1000, 4000, 16_000, 32_000)
-
-# ``taken`` has each source's number of slots so far, which is that of its next block, and lists them in a string,
-# since every step copies the list and an array would be copied element by element.
-_EARLIEST_DEADLINE_FIRST = """
-    aggregate(sequence(0, cycle - 1), transform(sources, own -> struct(0L AS n, '' AS slots)), (taken, now) ->
-        transform(
-            array(array_min(transform(taken, (own, at) ->
-                if(own.n * cycle div sources[at].weight <= now,
-                   struct(((own.n + 1) * cycle - 1) div sources[at].weight AS last_chance, at AS source_no),
-                   NULL)))),
-            winner -> transform(taken, (own, at) ->
-                if(at = winner.source_no, struct(own.n + 1 AS n, concat(own.slots, ' ', now) AS slots), own)))[0],
-        taken -> transform(taken, own -> CAST(split(ltrim(own.slots), ' ') AS array<bigint>)))
-"""
+_BLOCKS_AT_ONCE = 2**14
+# Weights become whole ``units`` that add up to about 2**61, so releases and deadlines are exact quotients.
+_UNIT_BITS = 61
 
 
 @dataclass(frozen=True)
 class Mixture:
     """A block holds ``block_size`` documents, drawn from its source in an order that ``seed`` shuffles.
 
-    With a ``size_column``, such as a count of tokens, blocks and weights are in its units instead. A size that is null
-    or below 1 counts as 1. A document is never cut: it goes with the block in which it starts, and its source then
-    passes over the blocks that it fills, so a source may stray by one block and one document.
+    Larger blocks are fewer to order, but a source that is smaller than a block leaves its only slot short.
+
+    With a ``size_column``, such as a count of tokens, blocks and weights are in its units instead, and a block should
+    hold a usual document or more. A size that is null or below 1 counts as 1. A document is never cut: it goes with
+    the block in which it starts, and its source then passes over the blocks that it fills, so a source may stray by
+    one block and one document.
 
     No document is repeated. The mixture ends once sources holding more than ``dry_share`` of the weight have run out
-    of full blocks, so that a tiny source cannot end it early; until then the slots of such sources stay short or empty.
+    of full blocks, so that a tiny source cannot end it early; until then some slots may stay short or empty.
     """
 
-    block_size: int = 4
+    block_size: int = 1
     dry_share: float = 0.01
     seed: int = 0
     size_column: str | None = None
@@ -72,210 +58,144 @@ def _size(column: str | None) -> Column:
     return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("bigint").alias("size")
 
 
-def _rounded(weight: Column) -> Column:
-    return F.greatest(F.round(weight).cast("bigint"), F.lit(1))
-
-
-def fixed_weights(spark: SparkSession, weights: Mapping[str, int]) -> DataFrame:
-    """Weights written out as whole numbers, such as ``{"web": 70, "books": 30}``."""
+def fixed_weights(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+    """Weights written out, such as ``{"web": 0.7, "books": 0.3}``. Only their ratios count."""
     entries = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
     return spark.range(1).select(F.explode(entries).alias("source", "weight"))
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, total: int = 1000, size_column: str | None = None
+    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, size_column: str | None = None
 ) -> DataFrame:
-    """Weights that flatten the sources' sizes to a power, as whole numbers that add up to ``total`` or somewhat less.
-
-    Before rounding, none exceeds ``max_boost`` times its source's present share, lest small sources run out at once.
-    Sizes count documents, or the units of ``size_column`` as in ``Mixture``.
+    """Each source's share once all sizes are flattened to a power. No documents give no weights.
 
-    Every source is tempered by itself. One with a share below one in ``total``, or below 1% if rounding would move its
-    weight by over 5%, keeps its unrounded weight in a further column, ``pool_weight``. ``OTHER_SOURCES`` gets the sum
-    of those, so the cycle stays short however many sources there are.
+    None exceeds ``max_boost`` times its source's present share, lest small sources run out at once. Sizes count
+    documents, or the units of ``size_column`` as in ``Mixture``. Sources of equal size weigh the same, so a corpus of
+    size n has at most sqrt(2 n) different weights.
     """
     sizes = checkpointed(docs.groupBy(F.expr(_SOURCE)).agg(F.sum(_size(size_column)).alias("count")))
-    whole, flattened = sizes.agg(F.sum("count"), F.sum(F.pow("count", exponent))).first()
-    share = F.col("count") / F.lit(whole)
-    target = total * F.least(F.pow("count", exponent) / F.lit(flattened), max_boost * share)
-    rounds_badly = (share < 0.01) & (F.abs(_rounded(target) - target) > 0.05 * target)
-    is_pooled = (share * total < 1) | rounds_badly | (F.col("source") == OTHER_SOURCES)
-
-    weights = sizes.where(~is_pooled).select("source", _rounded(target).alias("weight"))
-    members = sizes.where(is_pooled).select("source", target.alias("pool_weight"))
-    if members.isEmpty():
-        return weights
-    pool = members.agg(F.lit(OTHER_SOURCES).alias("source"), _rounded(F.sum("pool_weight")).alias("weight"))
-    return weights.unionByName(pool).unionByName(members, allowMissingColumns=True)
-
-
-def _listed_sources(weights: DataFrame) -> DataFrame:
-    if dict(weights.dtypes)["weight"] not in ("tinyint", "smallint", "int", "bigint"):
-        raise TypeError("Weights must be whole numbers; give 0.35 and 0.65 as 35 and 65.")
-    pool_weight = F.sum("pool_weight" if "pool_weight" in weights.columns else F.lit(None)).alias("pool_weight")
-    return checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.sum("weight").alias("weight"), pool_weight))
-
-
-def _with_lots(docs: DataFrame, listed: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each ``row`` with its ``size``, its ``source``, the name it is ``drawn_as``, and the ``lot`` that orders it."""
-    rows = docs.select("doc_id", F.expr(_SOURCE), _size(mixture.size_column), F.struct("*").alias("row"))
-    names = broadcast_if_small(listed.where("pool_weight IS NULL").selectExpr("source", "source AS listed_as"))
-    return rows.join(names, "source", "left").select(
-        "doc_id",
-        "source",
-        F.coalesce("listed_as", F.lit(OTHER_SOURCES)).alias("drawn_as"),
-        F.xxhash64(F.lit(mixture.seed), "doc_id").alias("lot"),
-        "size",
-        "row",
-    )
+    flat = F.pow("count", exponent)
+    # Decimals add up alike in any order, so the weights are the same in every run.
+    whole, flattened = sizes.agg(F.sum("count"), F.sum(flat.cast("decimal(38, 10)")).cast("double")).first()
+    weight = F.least(flat / F.lit(flattened), max_boost * F.col("count") / F.lit(whole))
+    return sizes.select("source", weight.alias("weight"))
+
+
+def _weighed(supplies: DataFrame, weights: DataFrame) -> DataFrame:
+    """The sources with a positive weight: its ``units``, how many are ``alike`` in it, and each one's ``turn``."""
+    listed = checkpointed(weights.groupBy(F.expr(_SOURCE)).agg(F.expr("coalesce(double(sum(weight)), 0) AS weight")))
+    is_other = F.col("source") == OTHER_SOURCES
+    sources = checkpointed(supplies.join(listed.where(~is_other), "source", "left"))
+    if shared := listed.where(is_other).agg(F.max("weight")).first()[0]:
+        among = sources.where("weight IS NULL").agg(F.sum("supply")).first()[0]
+        sources = sources.withColumn("weight", F.coalesce("weight", shared * F.col("supply") / F.lit(among)))
+    sources = sources.where("weight > 0")
+    in_all = sources.agg(F.sum("weight")).first()[0] or 1
+    if not math.isfinite(in_all):
+        raise ValueError("Weights must be finite.")
+
+    scale = 2.0 ** (_UNIT_BITS - round(math.log2(in_all)))
+    sources = sources.select("source", "supply", F.ceil(F.col("weight") * scale).alias("units"))
+    streams = broadcast_if_small(checkpointed(sources.groupBy("units").agg(F.count("*").alias("alike"))))
+    return checkpointed(scan_in_order(sources, ["units"], ["source"], totals={"turn": "1"}).join(streams, "units"))
 
 
-def _cycles(sources: DataFrame, *by: str) -> DataFrame:
-    """Each source with the ``slots`` that it has in one ``cycle`` of all sources, or of those that agree in ``by``."""
-    gathered = sources.groupBy(*by).agg(
-        F.expr("sort_array(collect_list(struct(source, weight))) AS sources"), F.expr("sum(weight) AS cycle")
-    )
-    dealt = gathered.selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (source_no, slots)")
-    return dealt.selectExpr(*by, "sources[source_no] AS own", "cycle", "slots").select(*by, "own.*", "cycle", "slots")
-
-
-def _pool_levels(members: DataFrame) -> list[DataFrame]:
-    """The cycles within the pool, from its sources upwards: each ``node`` has ``slots`` in that of its ``parent``."""
-    levels, (n_nodes, lightest) = [], members.agg(F.count("*"), F.min("pool_weight")).first()
-    # Decimals add up alike in any order, so the rounded weights are the same in every run.
-    members = members.withColumn("pool_weight", (F.col("pool_weight") / F.lit(lightest)).cast("decimal(28, 6)"))
-    in_all = F.expr("double(sum(pool_weight) OVER (PARTITION BY parent))")
-    all_whole = F.expr("bool_and(pool_weight % 1 = 0) OVER (PARTITION BY parent)")
-    while n_nodes:
-        n_groups, n_slots = -(-n_nodes // _GROUP_SOURCES), _GROUP_SLOTS[: len(levels) + 1][-1]
-        weight = _rounded(F.col("pool_weight") * F.when(all_whole & (in_all <= n_slots), 1).otherwise(n_slots / in_all))
-        members = members.withColumn("parent", F.pmod(F.xxhash64("source"), F.lit(n_groups)).cast("string"))
-        level = _cycles(spread(members, "parent").withColumn("weight", weight), "parent")
-        levels.append(broadcast_if_small(checkpointed(level.withColumnRenamed("source", "node"))))
-        members = members.groupBy(F.col("parent").alias("source")).agg(F.sum("pool_weight").alias("pool_weight"))
-        n_nodes = n_groups if n_groups > 1 else 0
-    return levels
-
-
-def _with_slots(rows: DataFrame, levels: list[DataFrame], cycle: DataFrame, block_size: int) -> DataFrame:
-    """Find the ``block``, ``slot`` and ``position`` of each ``offset`` in a source, which is a ``part`` of its pool.
-
-    The offset's ``place``, and the places at which its block ``opens`` and ``closes``, pass up through the cycles.
-    """
-    rows = rows.withColumn("block", F.expr(f"offset div {block_size}")).selectExpr(
-        "*",
-        "source AS node",
-        "1D AS part",
-        "offset AS place",
-        f"block * {block_size} AS opens",
-        f"(block + 1) * {block_size} AS closes",
-    )
-    in_parent = {
-        "node": "parent",
-        "part": "part * weight / cycle",
-        "place": "place div weight * cycle + slots[int(place % weight)]",
-        "opens": "opens * cycle div weight",
-        "closes": "(closes * cycle + weight - 1) div weight",
-    }
-    steps = {name: F.expr(f"if(drawn_as = '{OTHER_SOURCES}', {value}, {name})") for name, value in in_parent.items()}
-    for level in levels:
-        rows = rows.join(level, "node", "left").withColumns(steps).drop("parent", "weight", "cycle", "slots")
-    return (
-        rows.join(cycle.where("turn = 0").select("drawn_as", "weight", "cycle"), "drawn_as", "left")
-        .withColumn("turn", F.expr(f"int(place div {block_size} % weight)"))
-        .join(cycle.select("drawn_as", "turn", "cycle_slot"), ["drawn_as", "turn"], "left")
-        .withColumn("slot", F.expr(f"place div {block_size} div weight * cycle + cycle_slot"))
-        .withColumn("position", F.col("slot") * block_size + F.col("place") % block_size)
-        .withColumn("release", F.expr(f"opens div {block_size} * cycle div weight"))
-        .withColumn("deadline", F.expr(f"(((closes - 1) div {block_size} + 1) * cycle + weight - 1) div weight"))
+@dataclass(frozen=True)
+class _Pace:
+    """SQL for the slots at which a stream with some ``units`` of the ``total`` is owed a number of ``blocks``."""
+
+    total: int
+
+    def release(self, blocks: str, units: str = "units") -> str:
+        return f"CAST({blocks} AS decimal(18, 0)) * {self.total}BD div ({units})"
+
+    def deadline(self, blocks: str, units: str = "units") -> str:
+        return f"(CAST({blocks} AS decimal(18, 0)) * {self.total}BD - 1) div ({units}) + 1"
+
+
+def _slots(sources: DataFrame, pace: _Pace, block_size: int) -> DataFrame:
+    """The ``slot`` of every source's ``block``, up to the first that it cannot fill, at which it ``is_dry``."""
+    sources = sources.withColumn("n_blocks", F.expr(f"greatest(supply div {block_size}, 1) + 1"))
+    horizon = sources.agg(F.max(F.expr(pace.deadline("n_blocks")))).first()[0] or 0
+    firsts = spread(sources.selectExpr("*", f"explode(sequence(0L, n_blocks - 1, {_BLOCKS_AT_ONCE}L)) AS first"))
+    blocks = firsts.selectExpr("*", f"explode(sequence(first, least(first + {_BLOCKS_AT_ONCE}, n_blocks) - 1)) block")
+    blocks = blocks.selectExpr(
+        "source",
+        "block",
+        "units",
+        "block = n_blocks - 1 AS is_dry",
+        f"{pace.release('block * alike + turn - 1', 'units * alike')} AS release",
+        f"{pace.deadline('block * alike + turn', 'units * alike')} AS deadline",
+        f"{pace.deadline('block + 1')} AS own_deadline",
     )
+    return earliest_deadline_first(blocks, ["own_deadline", "source"], horizon)
 
 
-def _end_slot(sources: DataFrame, levels: list[DataFrame], cycle: DataFrame, mixture: Mixture) -> int | None:
+def _end_slot(slots: DataFrame, dry_units: float) -> int | None:
     """The first slot that is no longer part of the mixture, or None if it goes on to the last document."""
-    full_blocks = f"greatest(supply div {mixture.block_size}, 1) * {mixture.block_size}"
-    offsets = f"if(drawn_as = '{OTHER_SOURCES}', array(supply, supply - 1), array({full_blocks}))"
-    ends = sources.selectExpr("source", "drawn_as", f"posexplode({offsets}) AS (is_last, offset)")
-    ends = _with_slots(ends, levels, cycle, mixture.block_size).where("slot IS NOT NULL")
-    ends = checkpointed(ends.selectExpr("drawn_as", "is_last", "place", "slot", "cycle", "part * weight AS weight"))
-
-    # A source is dry at the first turn that it cannot fill, or once the pool has a turn and no documents at all.
-    spent = (ends.where("is_last = 1").agg(F.max("place") + 1).first()[0] or 0) // mixture.block_size
-    pool_turn = cycle.where(f"drawn_as = '{OTHER_SOURCES}' AND turn = {spent} % weight")
-    pool_end = pool_turn.agg(F.expr(f"min({spent} div weight * cycle + cycle_slot)")).first()[0]
-    slot = F.least("slot", F.when(F.col("drawn_as") == OTHER_SOURCES, pool_end))
-    dry = ends.where("is_last = 0").withColumn("slot", slot).withColumn("pile", F.expr(f"slot div {_ROWS_PER_PILE}"))
-    before = "sum(weight) OVER (ORDER BY pile) - weight AS before"
-    piles = dry.groupBy("pile").agg(F.sum("weight").alias("weight")).selectExpr("pile", before)
-    dry_share = F.expr("(before + sum(weight) OVER (PARTITION BY pile ORDER BY slot)) / cycle")
-    dry = dry.join(piles, "pile").withColumn("dry_share", dry_share)
-    return dry.where(F.col("dry_share") > mixture.dry_share).agg(F.min("slot")).first()[0]
-
-
-def _with_offsets(rows: DataFrame, largest_source: int) -> DataFrame:
-    """Add up the sizes before each row of a source by ``lot``, whose top bits cut even the largest into small piles.
-
-    Rows that share an id go by a hash of their content, so a task that is run again gives each the same place.
+    drying = scan_in_order(slots.where("is_dry"), ["is_dry"], ["slot"], totals={"dry": "units"})
+    return drying.where(F.col("dry") > dry_units).agg(F.min("slot")).first()[0]
+
+
+def _with_offsets(rows: DataFrame, largest_source: int, seed: int) -> DataFrame:
+    """Add up the sizes before each row of a source by lot, whose top bits cut even the largest into small piles.
+
+    Rows that share an id go by their ``version``, so a task that is run again gives each the same place.
     """
     bits = max(_MIN_PILE_BITS, (largest_source // _ROWS_PER_PILE).bit_length())
-    rows = rows.withColumn("pile", F.shiftright("lot", 64 - bits))
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).withColumn("pile", F.shiftright("lot", 64 - bits))
     before = "sum(size) OVER (PARTITION BY source ORDER BY pile) - size AS before"
     piles = rows.groupBy("source", "pile").agg(F.sum("size").alias("size")).selectExpr("source", "pile", before)
-    order = "lot, doc_id, size, xxhash64(CAST(row AS string))"
-    through = f"sum(size) OVER (PARTITION BY source, pile ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    through = "sum(size) OVER (PARTITION BY source, pile ORDER BY lot, doc_id, size, version ROWS UNBOUNDED PRECEDING)"
     return rows.join(piles, ["source", "pile"]).withColumn("offset", F.expr(f"before + {through} - size"))
 
 
-def _scheduled(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    listed = _listed_sources(weights)
-    rows = _with_lots(docs, listed, mixture)
-    sizes = rows.groupBy("source", "drawn_as").agg(F.count("*").alias("n_docs"), F.sum("size").alias("supply"))
-    sources = checkpointed(sizes)
-    drawn = sources.groupBy(F.col("drawn_as").alias("source")).agg(F.max("n_docs").alias("n_docs"))
-    drawn = checkpointed(drawn.join(listed.where("weight > 0"), "source"))
-    n_slots, largest = drawn.agg(F.sum("weight"), F.max("n_docs")).first()
-    if (n_slots or 0) > MAX_CYCLE_SLOTS:
-        raise ValueError(f"Weights may add up to {MAX_CYCLE_SLOTS}, not {n_slots}; round them or pool sources.")
-    turns = "posexplode(slots) AS (turn, cycle_slot)"
-    cycle = broadcast_if_small(checkpointed(_cycles(drawn).selectExpr("source AS drawn_as", "weight", "cycle", turns)))
-    members = sources.where(F.col("drawn_as") == OTHER_SOURCES).join(listed, "source", "left")
-    members = members.selectExpr("source", "coalesce(pool_weight, supply) AS pool_weight")
-    levels = _pool_levels(members.where("pool_weight > 0"))
-
-    end = _end_slot(sources, levels, cycle, mixture)
-    selected = F.col("slot").isNotNull() & F.coalesce(F.col("slot") < F.lit(end), F.lit(True))
-    placed = _with_slots(_with_offsets(rows, largest or 0), levels, cycle, mixture.block_size)
-    return placed.withColumn("selected", selected)
+def _scheduled(docs: DataFrame, version: Column, weights: DataFrame, mixture: Mixture) -> DataFrame:
+    rows = checkpointed(docs.select("doc_id", F.expr(_SOURCE), _size(mixture.size_column), version.alias("version")))
+    supplies = checkpointed(rows.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("supply")))
+    sources = _weighed(supplies, weights)
+    pace = _Pace(sources.agg(F.sum("units")).first()[0] or 1)
+    slots = checkpointed(_slots(sources, pace, mixture.block_size))
+    end = _end_slot(slots, mixture.dry_share * pace.total)
+    before_end = F.coalesce(F.col("slot") < F.lit(end), F.col("slot").isNotNull())
+
+    rows = _with_offsets(rows, supplies.agg(F.max("n_docs")).first()[0] or 0, mixture.seed)
+    rows = rows.withColumn("block", F.expr(f"offset div {mixture.block_size}"))
+    placed = rows.join(slots, ["source", "block"], "left")
+    return placed.withColumn("selected", before_end).selectExpr(
+        "doc_id",
+        "version",
+        f"coalesce(units / {pace.total}L, 0) AS target_share",
+        "block",
+        f"{pace.release('block')} AS release",
+        "own_deadline AS deadline",
+        "slot",
+        f"slot * {mixture.block_size} + offset % {mixture.block_size} AS position",
+        "selected",
+    )
 
 
 def schedule_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """One row per row of ``doc_id`` and ``source``, saying where it stands in the mixture.
 
-    ``weights`` has a ``source`` and a whole ``weight``. The result has the source's ``target_share``, the document's
+    ``weights`` has a ``source`` and a finite ``weight``. The result has the source's ``target_share``, the document's
     ``block`` with its ``release``, ``deadline`` and ``slot``, a unique ``position`` to sort by, and whether it is
-    ``selected``, which it is if its slot comes before the mixture ends. All these are the source's own, also if it is
-    ``drawn_as`` part of ``OTHER_SOURCES``. There it weighs its ``pool_weight``, or its size if ``weights`` gives none,
-    and the documents of one of its blocks may lie in several slots between the release and the deadline.
+    ``selected``, which it is if its slot comes before the mixture ends.
 
     A null source is the source "". Sources without a positive weight get no slot, and weights without documents are
     ignored. Equal deadlines go by source name. Repeated rows and rows without an id each get a position of their own.
-    Weights that add up to more than ``MAX_CYCLE_SLOTS`` are an error.
+    Texts of any length and other columns are ignored, and an empty table gives no rows.
     """
-    sized = docs.select("doc_id", "source", _size(mixture.size_column))
-    return _scheduled(sized, weights, replace(mixture, size_column="size")).selectExpr(
-        "doc_id",
-        "row.source",
-        "coalesce(part * weight / cycle, 0) AS target_share",
-        "block",
-        "release",
-        "deadline",
-        "slot",
-        "position",
-        "selected",
-        "drawn_as",
-    )
+    return _scheduled(docs, F.col("source"), weights, mixture).withColumnRenamed("version", "source")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, with all their columns, sorted into the order of the mixture."""
-    return _scheduled(docs, weights, mixture).where("selected").orderBy("position").select("row.*")
+    """The rows that ``schedule_sources`` selects, with all their columns, sorted into the order of the mixture.
+
+    The schedule knows a row only by 128 bits of its content. Texts move twice: to meet their position, and to go there.
+    """
+    row = F.struct("*")
+    version = F.struct(F.xxhash64(F.to_json(row)), F.xxhash64(row.cast("string")))
+    positions = _scheduled(docs, version, weights, mixture).where("selected").select("version", "position")
+    rows = docs.select(version.alias("version"), row.alias("row")).dropDuplicates(["version"])
+    return rows.join(positions.hint("merge"), "version").orderBy("position").select("row.*")

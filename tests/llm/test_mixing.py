@@ -1,14 +1,17 @@
 """The schedule is the one that earliest-deadline-first gives, and keeps every source within a block of its weight."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from oddsloom.llm.deadlines import earliest_deadline_first
 from oddsloom.llm.mixing import OTHER_SOURCES, Mixture, fixed_weights, mix_sources, schedule_sources, tempered_weights
 from oddsloom.runtime import checkpointed
+from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import documents
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 def corpus(spark, sizes):
@@ -25,6 +28,40 @@ def plain_schedule(weights, n_slots):
     return order
 
 
+def plain_tempered_shares(sizes, max_boost=1.25):
+    whole, flattened = sum(sizes.values()), sum(size**0.5 for size in sizes.values())
+    weights = {source: min(size**0.5 / flattened, max_boost * size / whole) for source, size in sizes.items()}
+    total = sum(weights.values())
+    return {source: weight / total for source, weight in weights.items()}
+
+
+def assert_within_a_document_of(shares, rows):
+    """A source strays furthest just before and just after one of its slots, or at the end."""
+    served, selected = Counter(), [row for row in rows if row.selected]
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(abs(row.target_share / shares[row.source] - 1) < 1e-9 for row in rows)
+    for row in selected:
+        owed = row.slot * shares[row.source]
+        assert owed - 1 < served[row.source] < owed + shares[row.source]
+        served[row.source] += 1
+    assert all(abs(served[source] - (selected[-1].slot + 1) * share) < 1 for source, share in shares.items())
+    return served
+
+
+def test_ranking_in_small_piles_gives_the_slots_of_a_plain_loop_also_with_idle_ones(spark):
+    rng = random.Random(0)
+    feasible = rng.sample(range(88), 80)
+    windows = [(max(at - rng.choice([0, 2, 9, 70]), 0), at + rng.choice([1, 3, 40])) for at in feasible]
+    jobs = [(*window, number) for number, window in enumerate(windows)]
+    waiting, expected = set(jobs), []
+    for now in range(128):
+        if released := [job for job in waiting if job[0] <= now]:
+            expected.append((*min(released, key=lambda job: job[1:]), now))
+            waiting.remove(expected[-1][:3])
+    table = literal_table(spark, jobs, "release bigint, deadline bigint, number bigint")
+    assert_same_rows(earliest_deadline_first(table, ["number"], 128, pile_bits=3), expected)
+
+
 @pytest.mark.parametrize(
     "weights", [{"hot": 10, **dict.fromkeys("abcdefghij", 1)}, {"hot": 37, "a": 29, "b": 23, "c": 7, "d": 5}]
 )
@@ -65,16 +102,8 @@ def test_a_long_tail_of_sources_is_drawn_at_the_sum_of_their_weights(spark):
     docs = spark.range(60_000).selectExpr("id AS doc_id", source)
     rows = schedule_sources(docs, tempered_weights(docs), Mixture(block_size=1)).orderBy("position").collect()
     assert len({row.position for row in rows}) == 60_000 and len({row.source for row in rows}) == 30_002
-    assert all(row.drawn_as == (OTHER_SOURCES if row.source.startswith("host") else row.source) for row in rows)
-
-    shares, served = Counter(), Counter()
-    for row in {row.source: row for row in rows}.values():
-        shares[row.drawn_as] += row.target_share
-    for slots, row in enumerate((row for row in rows if row.selected), 1):
-        served[row.drawn_as] += 1
-        assert all(abs(served[name] - slots * share) < 1 for name, share in shares.items())
-    assert shares == pytest.approx({OTHER_SOURCES: 625 / 633, "hot": 5 / 633, "a": 3 / 633})
-    assert served[OTHER_SOURCES] > 29_000 and served[OTHER_SOURCES] > served["hot"] > served["a"]
+    served = assert_within_a_document_of(plain_tempered_shares(Counter(row.source for row in rows)), rows)
+    assert len(served) == 30_002 and served["hot"] / served["a"] == pytest.approx(2**0.5, rel=0.01)
 
 
 def test_600_and_700_small_sources_give_about_the_same_mixture(spark):
@@ -85,27 +114,26 @@ def test_600_and_700_small_sources_give_about_the_same_mixture(spark):
         assert drawn[True] / drawn.total() == pytest.approx(0.0315, abs=0.002) and drawn[False] > 0.97 * 42_000
 
 
-def test_each_pooled_source_keeps_to_its_own_weight_releases_and_deadlines(spark):
-    sizes = {f"small{number}": 10 + number for number in range(40)}
-    docs = corpus(spark, {"hot": 5000, **sizes})
-    weights = tempered_weights(docs, max_boost=100, total=100)
-    rows = schedule_sources(docs, weights, Mixture(block_size=1, dry_share=0)).orderBy("position").collect()
-    assert all(row.release <= row.slot < row.deadline for row in rows)
+def test_each_of_many_unequal_sources_keeps_to_its_own_unrounded_weight(spark):
+    sizes = {"hot": 5000, **{f"small{number}": 10 + number % 33 for number in range(40)}}
+    docs = corpus(spark, sizes)
+    scheduled = schedule_sources(docs, tempered_weights(docs, max_boost=100), Mixture(dry_share=0))
+    served = assert_within_a_document_of(plain_tempered_shares(sizes, 100), scheduled.orderBy("position").collect())
+    assert served["small0"] == sizes["small0"]
 
-    shares = {row.source: row.target_share for row in rows if row.drawn_as == OTHER_SOURCES}
-    flattened = 5000**0.5 + sum(size**0.5 for size in sizes.values())
-    assert shares == pytest.approx({source: size**0.5 / flattened for source, size in sizes.items()}, rel=0.03)
-    served = Counter()
-    for slots, row in enumerate((row for row in rows if row.selected), 1):
-        served[row.source] += 1
-        assert row.slot == slots - 1 and all(abs(served[name] - slots * own) < 1.25 for name, own in shares.items())
+
+def test_weights_of_a_few_thousandths_keep_their_ratio(spark):
+    shares = {"large": 0.0027, "small": 0.00054, "rest": 0.99676}
+    docs = corpus(spark, {"large": 100, "small": 100, "rest": 11_080})
+    rows = schedule_sources(docs, fixed_weights(spark, shares)).orderBy("position").collect()
+    assert assert_within_a_document_of(shares, rows) == {"large": 30, "small": 6, "rest": 11_080}
 
 
 def test_a_muted_source_does_not_join_the_others(spark):
     docs = corpus(spark, {"a": 4, "b": 2, None: 2, "muted": 3})
     mixed = mix_sources(docs, fixed_weights(spark, {"a": 1, OTHER_SOURCES: 1, "muted": 0}), Mixture(block_size=1))
     order = [row.source for row in mixed.collect()]
-    assert order[1::2] == ["a"] * 4 and Counter(order[::2]) == {"b": 2, None: 2}
+    assert order == [source or None for source in plain_schedule({"a": 2, "b": 1, "": 1}, 8)]
 
 
 def test_weights_can_count_tokens_instead_of_documents(spark):
@@ -115,24 +143,23 @@ def test_weights_can_count_tokens_instead_of_documents(spark):
         "CASE WHEN id % 10 = 0 THEN 100 + id % 70 WHEN id % 99 > 0 THEN id % 20 - 1 END AS n_tokens",
     )
     sizes = {row.doc_id: max(row.n_tokens or 1, 1) for row in docs.collect()}
-    weights = tempered_weights(docs, exponent=1, total=10, size_column="n_tokens")
-    assert dict(weights.collect()) == {"books": 6, "posts": 4}
+    weights = tempered_weights(docs, exponent=1, size_column="n_tokens")
+    books = sum(size for doc_id, size in sizes.items() if doc_id % 10 == 0) / sum(sizes.values())
+    assert dict(weights.collect()) == pytest.approx({"books": books, "posts": 1 - books})
 
     mixture = Mixture(block_size=64, size_column="n_tokens")
     rows = schedule_sources(docs, weights, mixture).where("selected").orderBy("position").collect()
     served = Counter()
     for row in rows:
         served[row.source] += sizes[row.doc_id]
-        assert abs(served["books"] - 0.6 * served.total()) < mixture.block_size + max(sizes.values())
+        assert abs(served["books"] - books * served.total()) < mixture.block_size + max(sizes.values())
     assert len(rows) > 1900
     assert [row.doc_id for row in mix_sources(docs, weights, mixture).collect()] == [row.doc_id for row in rows]
 
 
-def test_weights_that_give_no_short_cycle_are_refused(spark):
-    with pytest.raises(TypeError, match="whole numbers"):
-        schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 0.5}))
-    with pytest.raises(ValueError, match="may add up to"):
-        schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": 10**6}))
+def test_weights_that_are_not_finite_are_refused(spark):
+    with pytest.raises(ValueError, match="finite"):
+        schedule_sources(corpus(spark, {"a": 1}), fixed_weights(spark, {"a": float("nan")}))
 
 
 def test_rows_that_share_an_id_get_the_same_places_in_whatever_order_they_arrive(spark):
