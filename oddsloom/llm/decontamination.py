@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.llm.batches import bounds_of, map_texts, per_worker, text_or_empty, window_hashes
+from oddsloom.llm.exclusion import without
 from oddsloom.llm.templates import VIEWS, Template, template, token_reader
 from oddsloom.runtime import broadcast_if_small, checkpointed
 
@@ -247,7 +248,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         F.expr("min(struct(-coverage AS rank, view, struct(item_id, coverage, refilled) AS best)) AS ranked"),
     )
     found = by_kind.groupBy("key").agg(F.expr("sum(n_items) AS n_items"), F.expr("min(ranked).best AS best"))
-    return broadcast_if_small(checkpointed(found))
+    return checkpointed(found)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -260,7 +261,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     return (
         docs.select("doc_id", _text_key())
-        .join(_findings(docs, benchmark, matching), "key", "left")
+        .join(broadcast_if_small(_findings(docs, benchmark, matching)), "key", "left")
         .selectExpr("doc_id", "best IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*")
     )
 
@@ -268,4 +269,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
     rows = docs.select(_text_key(), F.struct("*").alias("row"))
-    return rows.join(_findings(docs, benchmark, matching), "key", "left_anti").select("row.*")
+    return without(rows, _findings(docs, benchmark, matching), "key").select("row.*")

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import with_costly_column
+from oddsloom.llm.exclusion import without
 from oddsloom.operators.ranking import keep_top
-from oddsloom.runtime import broadcast_if_small, checkpointed
+from oddsloom.runtime import checkpointed
 
 CHARACTER_CLASSES = ("space", "small or caseless letter", "capital", "number", "punctuation", "symbol")
 
@@ -352,4 +353,4 @@ def drop_rejected(docs: DataFrame, references: Sequence[Reference] | None = None
     version = F.struct("doc_id", "key").alias("version")
     rejected = checkpointed(_verdicts(docs, references, rules).where("reason IS NOT NULL").select(version).distinct())
     rows = docs.select("doc_id", _text_key(), F.struct("*").alias("row")).select(version, "row")
-    return rows.join(broadcast_if_small(rejected), "version", "left_anti").select("row.*")
+    return without(rows, rejected, "version").select("row.*")
