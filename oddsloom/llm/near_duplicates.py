@@ -5,9 +5,10 @@
    travels once per hub and not once per band. A hub with all members of its buckets is a *circle*.
 3. A circle is cut into blocks of bounded size. Each block is compared within itself and with the hub, and reports
    one link per member, not pairs. That settles small circles, and large ones of close copies, in linear work.
-4. In a circle of several blocks, members that the hub did not reach are *loose*. They are compared block against
-   block with the rest, so that no link is lost. If there are many, those with too few shared shingles to be linked
-   with anything are first set aside, which settles circles that merely share a passage.
+4. In a circle of several blocks, members that no chain of those links connects with the hub are *loose*. They are
+   compared block against block with the rest, so that no link is lost. Overlapping circles, such as those of one page
+   template, do that once together. If many members are loose, those with too few shared shingles to be linked with
+   anything are first set aside, which settles circles that merely share a passage.
 5. Connected components turn the links into groups.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from oddsloom.llm.batches import bounds_of, map_texts, owners, text_or_empty
 from oddsloom.llm.components import connected_components
+from oddsloom.llm.exclusion import without
 from oddsloom.llm.shingles import Similarity, band_keys, first_reachable, min_max_signatures, shingle_sets
 from oddsloom.operators.ranking import keep_top
 from oddsloom.runtime import broadcast_if_small, checkpointed
@@ -95,10 +97,10 @@ def _compare(members: DataFrame, texts: DataFrame, tiles: str, similarity: Simil
         ids, sets = ids[order], shingle_sets(tile["text"].combine_chunks(), similarity.words)
         reached = ids[first_reachable([sets[at] for at in order], similarity.percent)]
         moved = reached != ids
-        return pa.table({"hub": hub[moved], "doc_id": ids[moved], "linked_id": reached[moved]})
+        return pa.table({"doc_id": ids[moved], "linked_id": reached[moved]})
 
     dealt = members.join(texts, "doc_id").selectExpr("hub", f"explode({tiles}) AS tile", "doc_id", "text")
-    return dealt.groupBy("hub", "tile").applyInArrow(link, "hub bigint, doc_id bigint, linked_id bigint")
+    return dealt.groupBy("hub", "tile").applyInArrow(link, "doc_id bigint, linked_id bigint")
 
 
 def _unlinkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,13 +122,33 @@ def _unlinkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return hopeless.join(versions.where("count = 1"), "doc_id").select("doc_id")
 
 
-def _links_of_loose(
-    members: DataFrame, found: DataFrame, texts: DataFrame, similarity: Similarity, blocks: Blocks
-) -> DataFrame:
+def _with_loose(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members besides the hub, and whether each is ``loose``, of those circles that have loose ones."""
+    of_hubs = members.where("doc_id = hub").select("hub").distinct().join(components.toDF("hub", "home"), "hub", "left")
+    homes = broadcast_if_small(checkpointed(of_hubs))
+    placed = members.where("doc_id != hub").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    loose = "coalesce(component, doc_id) != coalesce(home, hub) AS loose"
+    members = checkpointed(placed.join(homes, "hub").selectExpr("hub", "doc_id", "n_shingles", loose))
+    return members.join(_per_circle(members.where("loose"), F.count("*").alias("n_loose")), "hub", "left_semi")
+
+
+def _merged_circles(members: DataFrame) -> DataFrame:
+    """Make one circle of those that share members, wherever that leaves fewer pairs to compare."""
+    firsts = members.groupBy("doc_id").agg(F.min("hub").alias("first"))
+    overlaps = connected_components(members.join(firsts, "doc_id").select("hub", "first")).toDF("hub", "family")
+    members = members.join(broadcast_if_small(overlaps), "hub", "left").withColumn("family", F.nvl("family", "hub"))
+    merged = checkpointed(members.groupBy("family", "doc_id", "n_shingles").agg(F.bool_or("loose").alias("loose")))
+
+    pairs = F.expr("double(count_if(loose)) * count(*)")
+    apart = members.groupBy("family", "hub").agg(pairs.alias("saved")).drop("hub")
+    savings = apart.union(merged.groupBy("family").agg(-pairs)).groupBy("family").agg(F.sum("saved").alias("saved"))
+    worthwhile = broadcast_if_small(checkpointed(savings.where("saved > 0")))
+    together = merged.join(worthwhile, "family", "left_semi").withColumnRenamed("family", "hub")
+    return checkpointed(members.join(worthwhile, "family", "left_anti").drop("family").unionByName(together))
+
+
+def _links_of_loose(members: DataFrame, texts: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
     """Loose members fill a circle's first blocks and the others the rest. Every loose block meets every block."""
-    reached = found.where("linked_id = hub").select("hub", "doc_id", "linked_id").distinct()
-    members = members.where("doc_id != hub").join(reached, ["hub", "doc_id"], "left")
-    members = checkpointed(members.selectExpr("hub", "doc_id", "n_shingles", "linked_id IS NULL AS loose"))
     counts = blocks.needed(F.col("loose")).alias("n_loose"), blocks.needed(~F.col("loose")).alias("n_reached")
 
     sized = members.join(_per_circle(members, *counts), "hub")
@@ -147,10 +169,14 @@ def _links_of_near_copies(signed: DataFrame, texts: DataFrame, similarity: Simil
     texts = checkpointed(_texts_of(members, texts).distinct())
     tiles = "if(doc_id = hub, sequence(0, n_blocks - 1), array(pmod(xxhash64(doc_id), n_blocks)))"
     found = checkpointed(_compare(members, texts, tiles, similarity))
-    unsettled = members.where("n_blocks > 1")
-    if not unsettled.isEmpty():
-        found = found.union(_links_of_loose(unsettled, found, texts, similarity, blocks))
-    return found.select("doc_id", "linked_id")
+    large = members.where("n_blocks > 1")
+    if large.isEmpty():
+        return found
+    components = connected_components(found)
+    unsettled = _with_loose(large, components)
+    if unsettled.isEmpty():
+        return components
+    return components.union(_links_of_loose(_merged_circles(unsettled), texts, similarity, blocks))
 
 
 def near_duplicate_groups(
@@ -182,7 +208,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity)
     special = checkpointed(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    single = rows.join(broadcast_if_small(special.select("doc_id")), "doc_id", "left_anti")
+    single = without(rows, special, "doc_id")
     repeated = rows.join(broadcast_if_small(special.where("kept")), "doc_id", "left_semi")
     chosen = keep_top(repeated, ["doc_id"], ["row.text", F.col("row").cast("string")], 1)
     return single.select("row.*").union(chosen.select("row.*"))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from oddsloom.llm import near_duplicates
 from oddsloom.llm.components import connected_components
 from oddsloom.llm.near_duplicates import Blocks, drop_near_duplicates, near_duplicate_groups
 from oddsloom.llm.shingles import Similarity, band_keys, min_max_signatures, shingle_sets
@@ -61,6 +62,28 @@ def test_groups_equal_brute_force_for_copies_crowds_shared_passages_and_chains(s
     assert_same_rows(groups.drop("n_rows"), plain_groups(rows, 85))
 
 
+def filled_forms(n_texts):
+    """One form of 300 words, whose twelve fields have five values each."""
+    rng, form = random.Random(0), prose(4, 300).split()
+    return [
+        (doc_id, " ".join(f"value{rng.randrange(5)}" if at % 25 == 12 else word for at, word in enumerate(form)))
+        for doc_id in range(n_texts)
+    ]
+
+
+def test_texts_of_one_template_meet_each_block_once_and_lose_no_link(spark, monkeypatch):
+    rows, copies, compare = filled_forms(600), [], near_duplicates._compare
+
+    def counting(members, texts, tiles, similarity):
+        copies.append(members.selectExpr(f"sum(size({tiles}))").first()[0])
+        return compare(members, texts, tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(percent=85), Blocks(documents=32))
+    assert_same_rows(groups.drop("n_rows"), plain_groups(rows, 85))
+    assert 0 < copies[1] <= 600 * -(-600 // 32)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     one, other = prose(1, 104).split(), prose(2, 104).split()
     rows = [(1, one), (2, one[:84]), (3, other), (4, other[:83])]
