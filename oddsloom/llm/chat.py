@@ -103,7 +103,7 @@ def format_turns(
 
     Turns that are out of order are formatted too; see ``validate_conversations``. A null text or role is empty. Null
     turn numbers come last, equal ones go by role and text, and a repeated row is a turn of its own. Rows without a
-    ``conv_id`` are one conversation.
+    ``conv_id`` are one conversation. Long texts stay whole, other columns are ignored, and no turns give no rows.
     """
     rows = turns.select("conv_id", "turn", F.expr("coalesce(make_valid_utf8(role), '') AS role"), text_or_empty())
     order = ["turn IS NULL", "turn", "role", "text"]
@@ -150,6 +150,8 @@ def parse_turns(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     return rows.select(
         "conv_id",
         "turn_no",
+        "allowed",
+        "may_end",
         F.coalesce(*names, between(opening, middle)).alias("role"),
         F.coalesce(*texts, between(middle, closing)).alias("text"),
         unescape(F.expr("concat_ws('', filter(segments, segment -> segment.loss).text)")).alias("loss_text"),
@@ -160,13 +162,17 @@ def parse_turns(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
 def _digest(conv_id: int | None, turns: Iterable[dict]) -> tuple:
     spoken, learnt = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
+    valid, first_bad_turn = False, None
     for turn in turns:
+        if not (turn["allowed"] or first_bad_turn):
+            first_bad_turn = turn["turn_no"]
+        valid = turn["may_end"] and not first_bad_turn
         spoken.update(f"{turn['role']}\n{turn['text']}\n".encode())
         learnt.update(turn["loss_text"].encode())
         n_turns += 1
         loss_chars += len(turn["loss_text"])
         formatted_chars += turn["formatted_chars"]
-    return conv_id, n_turns, spoken.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars
+    return conv_id, n_turns, spoken.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars, valid, first_bad_turn
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -176,7 +182,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCTI
     text under the loss. A digest has to see its turns in order, so they stream through it and are never held together.
     """
     schema = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-                formatted_chars bigint"""
+                formatted_chars bigint, valid boolean, first_bad_turn bigint"""
     fields = arrow_schema(schema)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,5 +191,11 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCTI
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=fields)
 
     ordered = parse_turns(formatted, template).repartition("conv_id").sortWithinPartitions("conv_id", "turn_no")
-    verdicts = validate_conversations(formatted).withColumnRenamed("conv_id", "judged_id")
-    return ordered.mapInArrow(digest, schema).join(verdicts, F.expr("conv_id <=> judged_id")).drop("judged_id")
+    return ordered.mapInArrow(digest, schema)
+
+
+def store_formatted(turns: DataFrame, folder: str, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Write the rows of ``format_turns`` to a new Parquet folder, ready for a trainer, and give them as read back."""
+    formatted = format_turns(turns, template)
+    formatted.write.parquet(folder)
+    return turns.sparkSession.read.schema(formatted.schema).parquet(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsloom.llm.chat import audit_conversations, format_turns
+from oddsloom.llm.chat import audit_conversations, store_formatted
 from oddsloom.llm.decontamination import find_contamination
 from oddsloom.llm.inputs import read_corpus_table, tokenizer_path
 from oddsloom.llm.mixing import schedule_sources, tempered_weights
@@ -109,9 +109,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_sources(docs, tempered_weights(docs))
 
 
-def chat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every conversation, and digest what can be read back from the formatted text and its loss mask."""
-    return audit_conversations(format_turns(read_corpus_table(spark, data_dir, "conversations")))
+def chat_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every conversation's formatted segments in ``chats``, and digest what their text and loss mask hold."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return audit_conversations(store_formatted(turns, f"{output_folder(spark, out_dir)}/chats"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

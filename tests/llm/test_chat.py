@@ -14,12 +14,13 @@ from oddsloom.llm.chat import (
     audit_conversations,
     format_turns,
     parse_turns,
+    store_formatted,
     validate_conversations,
 )
 from oddsloom.llm.inputs import TABLES
 from oddsloom.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def turns(spark, rows):
@@ -55,7 +56,7 @@ def test_no_text_can_forge_a_marker_and_every_text_is_read_back(spark):
     )
 
 
-def test_the_machine_finds_the_first_turn_that_is_out_of_order(spark):
+def test_the_machine_finds_the_first_turn_that_is_out_of_order_also_in_stored_segments(spark, tmp_path):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
     cases = {"suaua": (True, None), "uatta": (True, None), "uau": (False, None), "a": (False, 1), "uua": (False, 2)}
     cases |= {"uasua": (False, 3), "u?a": (False, 2)}
@@ -63,6 +64,10 @@ def test_the_machine_finds_the_first_turn_that_is_out_of_order(spark):
     verdicts = validate_conversations(format_turns(turns(spark, rows)))
     assert_same_rows(verdicts, [(number, *expected) for number, expected in enumerate(cases.values())])
 
+    audit = audit_conversations(store_formatted(turns(spark, rows), str(tmp_path / "chats")))
+    assert [plan_of(audit).count(step) for step in ("FileScan", "Window", "Join")] == [1, 0, 0]
+    assert_same_rows(audit.select(verdicts.columns), verdicts)
+
 
 def test_a_hot_conversation_ties_and_nulls_keep_their_order(spark):
     long = [(1, turn * 10**9, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(600)]
