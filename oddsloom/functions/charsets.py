@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import with_costly_column
 
+UTF_8, WESTERN = "UTF-8", "windows-1252"
+CHARSETS = (UTF_8, "UTF-16LE", "UTF-16BE", WESTERN)
+WESTERN_GUESSED = f"not {UTF_8}: read as {WESTERN}"
+
 # Patterns are matched against bytes by reading each byte as the character of the same number.
 _BYTEWISE = "ISO-8859-1"
 _UTF_8_SEQUENCE = r"[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}"
+_OPENINGS = {"UTF-16LE": r"\A(?:\xff\xfe|(?:[^\x00]\x00){2})", "UTF-16BE": r"\A(?:\xfe\xff|(?:\x00[^\x00]){2})"}
 
 # Windows-1252 differs from ISO-8859-1 only in these bytes.
 _CONTROLS = bytes(range(0x80, 0xA0))
@@ -19,18 +24,41 @@ def _bytewise(content: Column) -> Column:
     return F.decode(content, _BYTEWISE)
 
 
+def _opens_as(content: Column, charset: str) -> Column:
+    return _bytewise(F.substring(content, 1, 4)).rlike(_OPENINGS[charset])
+
+
 def detect_charset(content: Column) -> Column:
     """``UTF-16LE``, ``UTF-16BE``, ``UTF-8`` or ``windows-1252``. Null for null.
 
     UTF-16 shows in its byte order mark, or else in the zero bytes of its first two characters. Bytes that are not valid
     UTF-8 are still taken for it if they hold one of its longer sequences, since other text all but never does.
     """
-    opening = _bytewise(F.substring(content, 1, 4))
     return (
-        F.when(opening.rlike(r"\A(?:\xff\xfe|(?:[^\x00]\x00){2})"), "UTF-16LE")
-        .when(opening.rlike(r"\A(?:\xfe\xff|(?:\x00[^\x00]){2})"), "UTF-16BE")
-        .when(F.is_valid_utf8(content.cast("string")) | _bytewise(content).rlike(_UTF_8_SEQUENCE), "UTF-8")
-        .when(content.isNotNull(), "windows-1252")
+        F.when(_opens_as(content, "UTF-16LE"), "UTF-16LE")
+        .when(_opens_as(content, "UTF-16BE"), "UTF-16BE")
+        .when(F.is_valid_utf8(content.cast("string")) | _bytewise(content).rlike(_UTF_8_SEQUENCE), UTF_8)
+        .when(content.isNotNull(), WESTERN)
+    )
+
+
+def detect_charset_of_lines(line: Column, in_first_split: Column) -> Column:
+    """``detect_charset`` as an aggregate over the lines of a file, for one that is too large to be a single value.
+
+    It must be applied straight to the scan, where one task sees the first split's lines in their order.
+    """
+
+    def opens_as(charset: str) -> Column:
+        return F.first(F.when(in_first_split, _opens_as(line, charset)), ignorenulls=True)
+
+    text = line.cast("string")
+    is_valid = F.is_valid_utf8(text)
+    has_sequence = F.when(is_valid, F.length(text) < F.length(line)).otherwise(_bytewise(line).rlike(_UTF_8_SEQUENCE))
+    return (
+        F.when(opens_as("UTF-16LE"), "UTF-16LE")
+        .when(opens_as("UTF-16BE"), "UTF-16BE")
+        .when(F.bool_and(is_valid) | F.bool_or(has_sequence), UTF_8)
+        .otherwise(WESTERN)
     )
 
 
@@ -45,7 +73,7 @@ def _mended_utf_16(content: Column, charset: str) -> Column:
     return F.encode(mended, _BYTEWISE)
 
 
-def _decoded(content: Column, charset: Column) -> Column:
+def decode_bytes(content: Column, charset: Column) -> Column:
     """The ``body`` of the bytes in this charset, and whether it ``is_certain``."""
 
     def result(body: Column, is_certain: Column) -> Column:
@@ -53,11 +81,11 @@ def _decoded(content: Column, charset: Column) -> Column:
 
     as_utf_8 = content.cast("string")
     western = F.translate(_bytewise(content), _CONTROLS.decode("latin-1"), _CONTROLS.decode("cp1252", "replace"))
-    choices = F.when(charset == "UTF-8", result(F.make_valid_utf8(as_utf_8), F.is_valid_utf8(as_utf_8)))
-    for name in ("UTF-16LE", "UTF-16BE"):
+    choices = F.when(charset == UTF_8, result(F.make_valid_utf8(as_utf_8), F.is_valid_utf8(as_utf_8)))
+    for name in _OPENINGS:
         mended = _mended_utf_16(content, name)
         choices = choices.when(charset == name, result(F.decode(mended, name), mended == content))
-    return choices.when(charset == "windows-1252", result(western, F.lit(False)))
+    return choices.when(charset == WESTERN, result(western, F.lit(False)))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -66,7 +94,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     A file has a ``warning`` if bytes had to be replaced, or if it was read as Windows-1252, which is only a guess.
     """
     detected = with_costly_column(files, "charset", detect_charset(F.col("content")))
-    decoded = with_costly_column(detected, "_decoded", _decoded(F.col("content"), F.col("charset")))
-    warning = """CASE WHEN charset = 'windows-1252' THEN 'not UTF-8: read as windows-1252'
-                      WHEN NOT _decoded.is_certain THEN concat('damaged ', charset, ': bytes replaced') END"""
+    decoded = with_costly_column(detected, "_decoded", decode_bytes(F.col("content"), F.col("charset")))
+    warning = f"""CASE WHEN charset = '{WESTERN}' THEN '{WESTERN_GUESSED}'
+                       WHEN NOT _decoded.is_certain THEN concat('damaged ', charset, ': bytes replaced') END"""
     return decoded.selectExpr("* EXCEPT (content, _decoded)", "_decoded.body", f"{warning} AS warning")

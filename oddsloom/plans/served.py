@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsloom.functions.charsets import UTF_8
 from oddsloom.functions.times import parse_stamp
 from oddsloom.operators.units import conform, tag_source
 from oddsloom.plans.inputs import Inputs
@@ -26,8 +27,8 @@ def _problems(records: DataFrame, *others: Column) -> DataFrame:
     return records.withColumn("problem", F.explode(F.array_compact(listed))).drop("misfits")
 
 
-def _history(path: str, units: DataFrame, folder: ForecastFolder, out_dir: str) -> DataFrame:
-    records, adapter = read_csv_files(folder.spark, path, HISTORY_FILE), HISTORY.adapter
+def _history(path: str, charset: str | None, units: DataFrame, folder: ForecastFolder, out_dir: str) -> DataFrame:
+    records, adapter = read_csv_files(folder.spark, path, HISTORY_FILE, charset=charset), HISTORY.adapter
     problems = _problems(records, F.when(parse_stamp("stamp").isNull(), "unreadable stamp"))
 
     def store() -> DataFrame:
@@ -37,8 +38,8 @@ def _history(path: str, units: DataFrame, folder: ForecastFolder, out_dir: str)
     return run_together(folder.spark, store, lambda: write_report(problems, out_dir, HISTORY.feed))[0]
 
 
-def _log(path: str, units: DataFrame, folder: ForecastFolder, out_dir: str) -> DataFrame:
-    records, adapter = read_csv_files(folder.spark, path, LOG_FILE), LOG.adapter
+def _log(path: str, charset: str | None, units: DataFrame, folder: ForecastFolder, out_dir: str) -> DataFrame:
+    records, adapter = read_csv_files(folder.spark, path, LOG_FILE, charset=charset), LOG.adapter
 
     def store() -> DataFrame:
         lines = records.where("contest_id IS NOT NULL").withColumnRenamed("row_no", "line_id")
@@ -56,6 +57,7 @@ def harmonise_served_feeds(
     out_dir: str | None = None,
     history_csv: str | None = None,
     log_csv: str | None = None,
+    charset: str | None = UTF_8,
 ) -> DataFrame:
     """Take the history and the log from their served CSV files to the forecast folder, and return both as stored.
 
@@ -65,9 +67,10 @@ def harmonise_served_feeds(
 
     Unreadable stamps and values are reported with their ``row_no`` under the feed's name, and a record without a
     contest is left out. A file without its declared columns, such as an error page, raises and replaces nothing.
+    With None for ``charset``, each file's own is told from its bytes.
     """
     out_dir = output_folder(spark, out_dir)
-    shared = Inputs(spark, data_dir).units, ForecastFolder(spark, f"{out_dir}/forecasts"), out_dir
+    shared = charset, Inputs(spark, data_dir).units, ForecastFolder(spark, f"{out_dir}/forecasts"), out_dir
     history, log = run_together(
         spark,
         lambda: _history(history_csv or f"{data_dir}/{HISTORY.table}.csv", *shared),

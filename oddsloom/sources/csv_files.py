@@ -11,6 +11,7 @@ The dialect is that of ``csv_text``. As in a plain reader, a quote opens a field
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsloom.functions import charsets
+from oddsloom.functions.columns import with_costly_column
 from oddsloom.functions.numbers import parse_double
 from oddsloom.runtime import broadcast_if_small, checkpointed, output_folder
 from oddsloom.sources import csv_text
@@ -31,19 +34,53 @@ _ENDS_IN_QUOTES = rf'\A(?: *+(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+ *+"{_IN_QUOTES}\
 
 # A line under one guess: the records begun in its split so far, and whether it starts and ends inside quotes.
 _GUESS = "struct<records: bigint, starts_open: boolean, ends_open: boolean>"
-_LINES = f"file_path string, split bigint, line binary, line_no bigint, if_closed {_GUESS}, if_open {_GUESS}"
+_LINES = f"""file_path string, split bigint, line string, warning string,
+             line_no bigint, if_closed {_GUESS}, if_open {_GUESS}"""
 _RECORD_KEY = ["file_path", "record_no"]
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its split, and with whether it ends inside quotes if it starts outside or inside them."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split",
-        "binary(value) AS line",
-        r"trim(value) IN ('', '\r') AS is_blank",
-        f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS opens""",
-        f"""NOT contains(value, '"') OR '"' || value RLIKE r'{_ENDS_IN_QUOTES}' AS stays_open""",
+def _raw_lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
+    """The bytes between the line feeds of this charset, with the file and split in which they begin."""
+    scan = spark.read.option("encoding", charset).text(path, lineSep="\n")
+    return scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "binary(value) AS content")
+
+
+def file_charsets(spark: SparkSession, path: str) -> DataFrame:
+    """The ``charset`` of each ``file_path`` that is not empty, told from all its bytes by many tasks at once."""
+    detected = charsets.detect_charset_of_lines(F.col("content"), F.col("split") == 0)
+    return _raw_lines(spark, path, charsets.UTF_8).groupBy("file_path").agg(detected.alias("charset"))
+
+
+def _decoded_lines(spark: SparkSession, path: str, charset: str, is_guess: bool = False) -> DataFrame:
+    is_wide = charset.startswith("UTF-16")
+    raw = _raw_lines(spark, path, charset if is_wide else charsets.UTF_8)
+    decoded = with_costly_column(raw, "text", charsets.decode_bytes(F.col("content"), F.lit(charset)))
+    if charset == charsets.WESTERN:
+        warning = F.when(F.lit(is_guess) & F.expr("binary(text.body) != content"), charsets.WESTERN_GUESSED)
+    else:
+        warning = F.when(~F.col("text.is_certain"), f"not {charset}")
+    # The scan itself skips only the byte order mark of UTF-8.
+    line = F.ltrim("text.body", F.lit("﻿")) if is_wide else F.col("text.body")
+    return decoded.select("file_path", "split", line.alias("line"), warning.alias("warning"))
+
+
+def _lines(spark: SparkSession, path: str, charset: str | None) -> DataFrame:
+    """Every ``line`` as text, with any ``warning`` about its bytes. Each charset's scan opens only its own files."""
+    if charset:
+        return _decoded_lines(spark, path, charset)
+    # These are the paths that Spark has just listed on its driver.
+    groups = file_charsets(spark, path).groupBy("charset").agg(F.collect_list("file_path")).collect()
+    scans = [_decoded_lines(spark, path, own, True).where(F.col("file_path").isin(paths)) for own, paths in groups]
+    return reduce(DataFrame.union, scans) if scans else _decoded_lines(spark, path, charsets.UTF_8)
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line is blank, and whether it ends inside quotes if it starts outside or inside them."""
+    return lines.selectExpr(
+        "*",
+        r"trim(line) IN ('', '\r') AS is_blank",
+        f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS opens""",
+        f"""NOT contains(line, '"') OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}' AS stays_open""",
     )
 
 
@@ -74,7 +111,7 @@ def _number_both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if (own_split := (lines["file_path"][0].as_py(), lines["split"][0].as_py())) != split:
                 split, n_lines, guesses = own_split, 0, {"if_closed": _Guess(False), "if_open": _Guess(True)}
             flags = [lines[name].to_numpy(zero_copy_only=False) for name in ("is_blank", "opens", "stays_open")]
-            columns = {name: lines[name] for name in ("file_path", "split", "line")}
+            columns = {name: lines[name] for name in ("file_path", "split", "line", "warning")}
             columns["line_no"] = n_lines + np.arange(len(lines))
             yield pa.record_batch(columns | {name: guess.advance(*flags) for name, guess in guesses.items()})
             n_lines += len(lines)
@@ -110,7 +147,8 @@ def _placed(lines: DataFrame, starts: DataFrame) -> DataFrame:
         "split",
         "line_no",
         "truth.ends_open",
-        "string(line) AS line",
+        "line",
+        "warning",
     )
 
 
@@ -123,9 +161,9 @@ def _joined_parts(placed: DataFrame, max_record_bytes: int) -> DataFrame:
             f"Record {runaway.record_no} of {runaway.file_path}, counting the header, has {runaway.size} bytes. "
             "Either it lacks a closing quote, or max_record_bytes is too low."
         )
-    gathered = parts.agg(F.expr("sort_array(collect_list(struct(split, line_no, ends_open, line))) AS parts"))
-    return gathered.selectExpr(
-        *_RECORD_KEY, "element_at(parts, -1).ends_open AS ends_open", r"array_join(parts.line, '\n') AS line"
+    in_order = F.expr("sort_array(collect_list(struct(split, line_no, ends_open, line))) AS parts")
+    return parts.agg(in_order, F.max("warning").alias("warning")).selectExpr(
+        *_RECORD_KEY, "element_at(parts, -1).ends_open AS ends_open", r"array_join(parts.line, '\n') AS line", "warning"
     )
 
 
@@ -134,25 +172,35 @@ def _records(placed: DataFrame, joined: DataFrame) -> DataFrame:
     return whole.union(joined).selectExpr(
         "file_path",
         "record_no - 1 AS row_no",
-        r"make_valid_utf8(if(endswith(line, '\r'), left(line, length(line) - 1), line)) AS record",
-        "CASE WHEN ends_open THEN 'unclosed quote' WHEN NOT is_valid_utf8(line) THEN 'not UTF-8' END AS problem",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record",
+        "if(ends_open, 'unclosed quote', warning) AS problem",
     )
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, types: Mapping[str, str], max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    charset: str | None = charsets.UTF_8,
 ) -> DataFrame:
-    """Every data record of a UTF-8 CSV file, or of all that a folder or pattern names. Runs Spark jobs.
+    """Every data record of a CSV file, or of all that a folder or pattern names. Runs Spark jobs.
 
     Each has its ``file_path``, its ``row_no`` from 1 in file order, and the declared columns, bound by its own file's
-    header. Text that does not fit its type is null, and is kept in ``misfits``. A record whose bytes are not UTF-8, or
-    whose quote is still open where the file ends, is read as well as it can be and has a ``problem``.
+    header. Text that does not fit its type is null, and is kept in ``misfits``. A record whose bytes do not fit the
+    ``charset``, or whose quote is still open where the file ends, is read as well as it can be and has a ``problem``.
+
+    With None for ``charset``, one more scan tells each file's own. Windows-1252 is then only a guess, so the records
+    that depend on it have a ``problem`` too. UTF-16 is cut at the two bytes of a line feed wherever they stand. They
+    also meet between a Gurmukhi or Gujarati letter and a character such as U+4E00, which gives two marked records.
 
     It is an error if there is no header at all, if one lacks a declared column, or if a record of several lines is
     longer than ``max_record_bytes``. A gzipped file is read by a single task, but a line at a time all the same.
     """
+    if charset not in (None, *charsets.CHARSETS):
+        raise ValueError(f"The charset must be None or one of {', '.join(charsets.CHARSETS)}, not {charset}.")
     stored = StoredTable(spark, f"{output_folder(spark, None)}/csv_lines")
-    lines = stored.replace(_lines(spark, path).mapInArrow(_number_both_ways, _LINES))
+    lines = stored.replace(_with_quote_states(_lines(spark, path, charset)).mapInArrow(_number_both_ways, _LINES))
     starts = broadcast_if_small(checkpointed(_split_starts(lines)))
     joined = _joined_parts(_placed(lines, starts), max_record_bytes)
 

@@ -11,7 +11,7 @@ import pytest
 
 from oddsloom.plans import collect_sql, served
 from oddsloom.schemas import FORECAST, HISTORY_FILE, LOG_FILE
-from oddsloom.sources.csv_files import read_csv_files
+from oddsloom.sources.csv_files import file_charsets, read_csv_files
 from oddsloom.sources.forecast_folder import ForecastFolder
 from oddsloom.sources.store import report_table
 from oddsloom.sources.tables import literal_table
@@ -63,6 +63,50 @@ def test_splits_that_begin_anywhere_give_the_rows_of_a_plain_reader(spark, tmp_p
     assert_same_rows(records.selectExpr("split_part(file_path, '/', -1)", "row_no", *TEXTS, "problem"), expected)
 
 
+def test_each_file_is_split_and_read_in_the_charset_that_its_bytes_show(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "151", "spark.sql.files.maxPartitionNum": "8"})
+    # In UTF-16 these characters hold the byte of a line feed, a zero byte next to a line feed, and a surrogate pair.
+    wide, late_accent = "\n上一,𝄞一\n一,Ċ\n", "a,b\n" + "only,ascii\n" * 200 + 'café,"5 €\nor so"\n'
+    files = {
+        "marked le.csv": (awkward_file(1) + wide, "UTF-16LE"),
+        "marked [be].csv": (awkward_file(3) + wide, "UTF-16BE"),
+        "bare.csv": ("a,b" + wide * 20, "UTF-16LE"),
+        "packed.csv.gz": ("a,b" + wide, "UTF-16BE"),
+        "western.csv": (late_accent, "windows-1252"),
+        "usual.csv": (late_accent, "UTF-8"),
+    }
+    for name, (text, charset) in files.items():
+        (tmp_path / name).write_bytes((gzip.compress if name.endswith(".gz") else bytes)(text.encode(charset)))
+    name = "url_decode(split_part(file_path, '/', -1))"
+    detected = file_charsets(spark, str(tmp_path)).selectExpr(name, "charset")
+    assert_same_rows(detected, [(name, charset) for name, (_, charset) in files.items()])
+
+    records = read_csv_files(spark, str(tmp_path), TEXTS, charset=None)
+    expected = [(name, *row) for name, (text, _) in files.items() for row in plain_rows(text)]
+    assert_same_rows(records.selectExpr(name, "row_no", *TEXTS), expected)
+    marked = records.where("problem IS NOT NULL").selectExpr(name, "row_no", "problem")
+    assert rows_of(marked) == [("western.csv", 201, "not UTF-8: read as windows-1252")]
+
+
+@pytest.mark.parametrize(
+    ("charset", "content", "expected"),
+    [
+        ("windows-1252", b"a,b\ncaf\xe9,\x80", [("café", "€", None)]),
+        (
+            "UTF-16LE",
+            "a,b\n\ud800,x\n1,2".encode("utf-16-le", "surrogatepass"),
+            [("�", "x", "not UTF-16LE"), ("1", "2", None)],
+        ),
+    ],
+    ids=["sound", "damaged"],
+)
+def test_under_a_declared_charset_only_damage_is_marked(spark, tmp_path, charset, content, expected):
+    (tmp_path / "f.csv").write_bytes(content)
+    assert_same_rows(read_csv_files(spark, str(tmp_path), TEXTS, charset=charset).select(*TEXTS, "problem"), expected)
+    with pytest.raises(ValueError, match="charset must be"):
+        read_csv_files(spark, str(tmp_path), TEXTS, charset="EBCDIC")
+
+
 def test_one_file_is_read_by_many_tasks_and_its_plain_records_are_not_shuffled(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "64k"})
     (tmp_path / "log.csv").write_text("﻿n,note\n" + "".join(f'{n},"a,b"\n' for n in range(1, 60_001)))
