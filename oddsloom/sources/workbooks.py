@@ -1,6 +1,6 @@
 """A range of columns from the first sheet of each XLSX workbook in a binary column.
 
-A sheet is read in bands of rows, so memory does not grow with its length. Only its distinct strings are held whole.
+A sheet is read in bands of rows, so memory does not grow with its length. Its shared strings stay compressed.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 import posixpath
 import string
 import zipfile
-from collections.abc import Iterator
-from functools import partial
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -22,6 +24,8 @@ from oddsloom.sources.archives import unpack
 # The last row that the file format allows.
 _LAST_ROW = 1_048_576
 _PIECE_BYTES = 1 << 16
+_PAGE_STRINGS = 256
+_OPEN_PAGES = 64
 BAND_CELLS = 1 << 16
 
 
@@ -54,14 +58,21 @@ def _text_runs(item: Element) -> str:
     return plain or "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
 
 
-def _first_sheet(book: zipfile.ZipFile) -> tuple[str, list[str]]:
+def _by_number(texts: Iterable[str]) -> Callable[[int], str]:
+    """Look up texts in compressed pages, which take about as much memory as the archive does. XML holds no NUL."""
+    pages = [zlib.compress("\0".join(page).encode()) for page in batched(texts, _PAGE_STRINGS)]
+    opened = lru_cache(_OPEN_PAGES)(lambda page: zlib.decompress(pages[page]).decode().split("\0"))
+    return lambda number: opened(number // _PAGE_STRINGS)[number % _PAGE_STRINGS]
+
+
+def _first_sheet(book: zipfile.ZipFile) -> tuple[str, Callable[[int], str]]:
     """The member that holds the first tab, which need not be stored first, and the workbook's shared strings."""
     main = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in book.namelist() else "xl/workbook.xml"
     parts = _related_parts(book, main)
     tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
     link = [value for name, value in tab.items() if name.endswith("}id")][0]
     shared = _children(book, parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
-    return parts[link], [_text_runs(item) for item in shared]
+    return parts[link], _by_number(map(_text_runs, shared))
 
 
 def _children(book: zipfile.ZipFile, member: str, parent: str) -> Iterator[Element]:
@@ -99,7 +110,7 @@ def _filled_cells(book: zipfile.ZipFile, columns: range) -> Iterator[tuple[int,
             inline = cell.find(inline_tag)
             text = cell.findtext(value_tag, "") if inline is None else _text_runs(inline)
             if text and cell.get("t") == "s":
-                text = shared[int(text)]
+                text = shared(int(text))
             if text := text.strip():
                 yield row_no, column_no, text
 

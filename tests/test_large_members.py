@@ -31,6 +31,24 @@ def long_workbook(n_rows):
     return workbook_from_xml('<row><c t="inlineStr"><is><t>Amber</t></is></c></row>' * n_rows)
 
 
+def long_note(number):
+    return f"{number} {'and so on ' * 40}end"
+
+
+def wordy_workbook(numbers):
+    """One row for each of these numbers, which holds that shared string."""
+    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in numbers)
+    return workbook_from_xml(rows, "".join(f"<si><t>{long_note(number)}</t></si>" for number in range(len(numbers))))
+
+
+def peak_memory(content, read):
+    tracemalloc.start()
+    assert not any("problem" in piece for piece in archives.pieces_of(content, read))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return most
+
+
 @pytest.mark.parametrize(
     ("build", "read"),
     [
@@ -40,14 +58,20 @@ def long_workbook(n_rows):
     ids=["archive", "workbook"],
 )
 def test_memory_stays_flat_as_a_member_grows(build, read):
-    def peak(content):
-        tracemalloc.start()
-        assert not any("problem" in piece for piece in archives.pieces_of(content, read))
-        most = tracemalloc.get_traced_memory()[1]
-        tracemalloc.stop()
-        return most
-
-    assert peak(build(50_000)) < 1.2 * peak(build(5000))
+    assert peak_memory(build(50_000), read) < 1.2 * peak_memory(build(5000), read)
+
+
+def test_memory_stays_flat_as_the_shared_strings_grow():
+    read = partial(workbooks.sheet_bands, columns=range(1, 57))
+    assert peak_memory(wordy_workbook(range(80_000)), read) < 1.2 * peak_memory(wordy_workbook(range(20_000)), read)
+
+
+def test_shared_strings_are_found_in_any_order_and_a_missing_one_is_damage():
+    numbers, read = random.Random(2).sample(range(20_000), 20_000), partial(workbooks.sheet_bands, columns=range(1, 2))
+    [band] = archives.pieces_of(wordy_workbook(numbers), read)
+    assert band["columns"] == [("A", long_note(numbers[0]), list(map(long_note, numbers[1:])))]
+    [damaged] = archives.pieces_of(wordy_workbook([0, 2]), read)
+    assert damaged["problem"].startswith("IndexError")
 
 
 @pytest.mark.parametrize("piece_chars", [1, 50])
