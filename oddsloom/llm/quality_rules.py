@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.columns import with_costly_column
-from oddsloom.llm.exclusion import without
 from oddsloom.operators.ranking import keep_top
 from oddsloom.runtime import checkpointed
 
@@ -91,14 +90,10 @@ def _with_steps(rows: DataFrame, steps: Mapping[str, str | Column]) -> DataFrame
     return rows
 
 
-def _text_key() -> Column:
-    return F.xxhash64("lang", "text").alias("key")
-
-
-def _texts(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, *carried: str) -> DataFrame:
     """Language tags are reduced to their lower-case first part, so that ``EN`` and ``en-GB`` are ``en``."""
     lang = F.expr("lower(trim(substring_index(replace(lang, '_', '-'), '-', 1))) AS lang")
-    return docs.select("doc_id", _text_key(), lang, F.expr("coalesce(text, '') AS text"))
+    return docs.select(*carried, lang, F.expr("coalesce(text, '') AS text"))
 
 
 def _count_of(characters: str) -> Column:
@@ -176,10 +171,11 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
-def _measures(docs: DataFrame, vocabularies: Iterable[Sequence[str]]) -> DataFrame:
-    """All that references and verdicts need to know of each row, without its text."""
-    return _with_repeats(_with_histograms(_texts(docs), list(chain(*vocabularies)))).select(
-        *("doc_id", "key", "lang", "n_chars", "character_counts", "tally", "n_words", "n_repeat_words"),
+def _measures(docs: DataFrame, vocabularies: Iterable[Sequence[str]], *carried: str) -> DataFrame:
+    """All that references and verdicts need to know of each row, beside its ``carried`` columns."""
+    return _with_repeats(_with_histograms(_texts(docs, *carried), list(chain(*vocabularies)))).select(
+        *carried,
+        *("lang", "n_chars", "character_counts", "tally", "n_words", "n_repeat_words"),
         *(F.col(name).cast("bigint") for name in ("word_chars", "n_dup_lines")),
         _count_of("[#*$%&|<>]").cast("bigint").alias("n_symbols"),
         F.expr("try_divide(size(array_distinct(codes)), n_words) AS new_word_share"),
@@ -304,13 +300,13 @@ def _nearest(references: Sequence[Reference], rules: Rules) -> Column:
     return F.when(F.col("n_words") > 0, F.coalesce(fitting_own, F.array_min(judged_by(known))))
 
 
-def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> DataFrame:
+def _verdicts(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules, carried: str) -> DataFrame:
     if references is None:
         vocabularies = _common_words(docs, Fitting())
-        measured = checkpointed(_measures(docs, vocabularies.values()))
+        measured = checkpointed(_measures(docs, vocabularies.values(), carried))
         references = _usual_shares(measured, vocabularies, Fitting())
     else:
-        measured = _measures(docs, (own.words for own in references))
+        measured = _measures(docs, (own.words for own in references), carried)
     has_reference = F.col("lang").isNull() | F.col("lang").isin([own.lang for own in references])
     thinnest = max((own.word_shares[-1] for own in references if own.word_shares[-1] < 1), default=1.0)
     never_repeats = rules.repeat_shortfall.exceeded(_shortfall(F.col("new_word_share"), F.lit(thinnest)), "n_words")
@@ -336,7 +332,7 @@ def judge_documents(
     also hardly ever repeats a word. Without any reference only the base rules apply. Very long texts are measured
     whole. Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
-    return _verdicts(docs, references, rules).select(
+    return _verdicts(docs, references, rules, "doc_id").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.expr("coalesce(reason IN ('too short', 'repetitive'), false) AS base_failed"),
         F.expr("reason IS NULL AS kept"),
@@ -348,9 +344,8 @@ def judge_documents(
 def drop_rejected(docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns.
 
-    Rows are told apart by id and hash. A hash alone would gather all copies in one task, and collide among billions.
+    Each row is judged where it lies, so no text is shuffled, however many are rejected. With ``references`` this is a
+    single scan, which also works on a stream. Without them, the rows wait in a checkpoint until those are learnt.
     """
-    version = F.struct("doc_id", "key").alias("version")
-    rejected = checkpointed(_verdicts(docs, references, rules).where("reason IS NOT NULL").select(version).distinct())
-    rows = docs.select("doc_id", _text_key(), F.struct("*").alias("row")).select(version, "row")
-    return without(rows, rejected, "version").select("row.*")
+    rows = docs.select("lang", "text", F.struct("*").alias("row"))
+    return _verdicts(rows, references, rules, "row").where("reason IS NULL").select("row.*")

@@ -48,4 +48,4 @@ def test_no_filter_shuffles_the_clean_texts(spark, rejected):
     filters = {100: drop_rejected, 101: drop_near_duplicates, 102: lambda rows: drop_contaminated(rows, benchmark)}
     kept = filters[rejected](docs)
     assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id in range(103) if doc_id != rejected]
-    assert 1 <= shuffled_rows(kept) < 5
+    assert shuffled_rows(kept) in ([0] if filters[rejected] is drop_rejected else range(1, 5))

@@ -63,6 +63,15 @@ def test_each_rule_rejects_its_own_kind_and_guards_spare_the_rest(spark, referen
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 1, 2, 6, 8, None, None]
 
 
+def test_a_stream_is_filtered_by_references_learnt_before(spark, references, tmp_path):
+    docs = documents(spark, [(1, prose(1, 200)), (2, SPOILERS["symbols"](prose(2, 200))), (3, None)])
+    docs.write.parquet(str(tmp_path / "landed"))
+    kept = drop_rejected(spark.readStream.schema(docs.schema).parquet(str(tmp_path / "landed")), references)
+    writer = kept.writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "kept"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "kept")).collect() == docs.where("doc_id = 1").collect()
+
+
 def test_gibberish_fails_under_any_language_tag_and_prose_in_a_rare_language_stays(spark, references):
     # Random letters, and prose whose common words no reference knows.
     rng = random.Random(1)
