@@ -5,10 +5,11 @@
    travels once per hub and not once per band. A hub with all members of its buckets is a *circle*.
 3. A circle is cut into blocks of bounded size. Each block is compared within itself and with the hub, and reports
    one link per member, not pairs. That settles small circles, and large ones of close copies, in linear work.
-4. In a circle of several blocks, members that no chain of those links connects with the hub are *loose*. They are
-   compared block against block with the rest, so that no link is lost. Overlapping circles, such as those of one page
-   template, do that once together. If many members are loose, those with too few shared shingles to be linked with
-   anything are first set aside, which settles circles that merely share a passage.
+4. In a circle of several blocks, members that did not reach the hub are *loose*. They are compared block against
+   block with the rest, so that no link is lost. If many are loose, that work is first cut down. Those that reach the
+   hub through other circles are no longer loose. Overlapping circles, such as those of one page template, are merged.
+   Members with too few shared shingles to be linked with anything are set aside, which settles circles that merely
+   share a passage.
 5. Connected components turn the links into groups.
 """
 
@@ -34,12 +35,14 @@ from oddsloom.runtime import broadcast_if_small, checkpointed
 class Blocks:
     """How much one comparison takes on: about ``documents`` texts, or fewer if they hold over ``shingles`` shingles.
 
-    Loose members are screened if they fill more than ``screen_above`` blocks. None of this changes the result.
+    Circles are regrouped if their average member would meet more than ``regroup_above`` blocks of loose ones, and
+    those are screened if they fill more than ``screen_above`` blocks. None of this changes the result.
     """
 
     documents: int = 256
     shingles: int = 2**19
     screen_above: int = 16
+    regroup_above: float = 2
 
     def needed(self, counted: Column | None = None) -> Column:
         """The aggregate for how many blocks a circle's members, or the ``counted`` ones, fill."""
@@ -122,11 +125,24 @@ def _unlinkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return hopeless.join(versions.where("count = 1"), "doc_id").select("doc_id")
 
 
+def _beside_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members besides the hub. Each is ``loose`` unless one of ``links`` leads straight to its hub."""
+    direct = links.selectExpr("linked_id AS hub", "doc_id", "true AS reached").distinct()
+    placed = members.where("doc_id != hub").join(direct, ["hub", "doc_id"], "left")
+    return checkpointed(placed.selectExpr("hub", "doc_id", "n_shingles", "reached IS NULL AS loose"))
+
+
+def _loose_blocks_met(members: DataFrame, blocks: Blocks) -> float:
+    """How many blocks of loose members there are in the circle of an average member."""
+    circles = members.groupBy("hub").agg(F.count("*").alias("size"), blocks.needed(F.col("loose")).alias("n_loose"))
+    return circles.agg(F.expr("sum(double(size) * n_loose) / sum(size)")).first()[0] or 0.0
+
+
 def _with_loose(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members besides the hub, and whether each is ``loose``, of those circles that have loose ones."""
-    of_hubs = members.where("doc_id = hub").select("hub").distinct().join(components.toDF("hub", "home"), "hub", "left")
+    """The circles that have members outside their hub's component, which alone are now ``loose``."""
+    of_hubs = members.select("hub").distinct().join(components.toDF("hub", "home"), "hub", "left")
     homes = broadcast_if_small(checkpointed(of_hubs))
-    placed = members.where("doc_id != hub").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     loose = "coalesce(component, doc_id) != coalesce(home, hub) AS loose"
     members = checkpointed(placed.join(homes, "hub").selectExpr("hub", "doc_id", "n_shingles", loose))
     return members.join(_per_circle(members.where("loose"), F.count("*").alias("n_loose")), "hub", "left_semi")
@@ -172,6 +188,9 @@ def _links_of_near_copies(signed: DataFrame, texts: DataFrame, similarity: Simil
     large = members.where("n_blocks > 1")
     if large.isEmpty():
         return found
+    large = _beside_hubs(large, found)
+    if (n_met := _loose_blocks_met(large, blocks)) <= blocks.regroup_above:
+        return found.union(_links_of_loose(large, texts, similarity, blocks)) if n_met else found
     components = connected_components(found)
     unsettled = _with_loose(large, components)
     if unsettled.isEmpty():

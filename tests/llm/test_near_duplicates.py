@@ -55,7 +55,11 @@ def crowded_corpus():
     return list(zip(random.Random(0).sample(range(-(10**15), 10**15), len(texts)), texts))
 
 
-@pytest.mark.parametrize("blocks", [Blocks(), Blocks(documents=4, screen_above=3)], ids=["whole", "blocked"])
+@pytest.mark.parametrize(
+    "blocks",
+    [Blocks(), Blocks(documents=4, screen_above=3), Blocks(documents=16, regroup_above=100)],
+    ids=["whole", "blocked", "ungrouped"],
+)
 def test_groups_equal_brute_force_for_copies_crowds_shared_passages_and_chains(spark, blocks):
     rows = crowded_corpus()
     groups = near_duplicate_groups(documents(spark, rows), Similarity(percent=85), blocks)
