@@ -15,10 +15,13 @@ UNIT = ["contest_id", "unit_name", "unit_code"]
 MATRIX_HEAD = [*UNIT, "weight"]
 
 
-def extreme_values(forecasts: DataFrame, *by: str) -> DataFrame:
-    """Of each cell's rows per group ``by``, however many, just two: its lowest and its highest ``p_a``."""
+def extreme_values(forecasts: DataFrame, *by: str, distinct: bool = False) -> DataFrame:
+    """Of each cell's rows per group ``by``, however many, just two: its lowest and its highest ``p_a``.
+
+    With ``distinct``, just one where those are equal.
+    """
     extremes = forecasts.groupBy(*by, "source", *UNIT).agg(F.expr("array(min(p_a), max(p_a)) AS p_a"))
-    return extremes.withColumn("p_a", F.explode("p_a"))
+    return extremes.withColumn("p_a", F.explode(F.array_distinct("p_a") if distinct else "p_a"))
 
 
 def forecast_cells(forecasts: DataFrame, tolerance: float = 0.0, by: Sequence[str] = ()) -> DataFrame:

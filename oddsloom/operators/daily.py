@@ -1,4 +1,7 @@
-"""What stood at the end of each day, worked out for all days at once from dated versions."""
+"""What stood at the end of each day, worked out for all days at once from dated versions.
+
+A *period* runs from a row's ``day`` to just before its ``until``, or without end if that is null.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsloom.operators.ranking import keep_newest_in_one_pass
 from oddsloom.operators.reshape import lookup_table
 
 
+def closing_extremes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's highest ``version`` per ``day``, with a row for its lowest ``value`` and, if other, for its highest.
+
+    Older versions and copies both collapse before the shuffle. The value is null only if that version gives none.
+    """
+    lowest = f"min(struct(~version, {value} IS NULL, {value})).{value}"
+    highest = f"max(struct(version, {value})).{value}"
+    closing = rows.groupBy(*keys, "day").agg(
+        F.expr("max(version) AS version"), F.expr(f"array_distinct(array({lowest}, {highest})) AS {value}")
+    )
+    return closing.withColumn(value, F.explode(value))
+
+
+def standing_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that belonged to their key's highest version at some day's end, ``until`` a higher one became known.
+
+    ``rows`` have a ``version`` and the ``day`` on which they became known. They are cut down to one version per key
+    and day first, so the calendar bounds every window, provided that a version has few rows.
+    """
+    closing = keep_newest_in_one_pass(rows.where("day IS NOT NULL AND version IS NOT NULL"), [*keys, "day"], "version")
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
+    earliest_above = F.min("day").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    # Only a version's first row has nothing but higher versions above it, so the others take their end from that one.
+    until = F.when(F.rank().over(newest_first) > 1, F.max("until").over(newest_first.rangeBetween(0, 0)))
+    return closing.withColumn("until", earliest_above).withColumn("until", until).where("until IS NULL OR day < until")
+
+
+def on_change_days(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's values on every ``day`` on which one of its periods begins or ends. Periods may overlap.
+
+    A period's ``value`` is null on the day that ends it, so a key that is left without any still has a row then.
+    """
+    key = Window.partitionBy(*keys)
+    changes = periods.withColumn("days", F.array_union(*(F.collect_set(end).over(key) for end in ("day", "until"))))
+    own_days = F.expr("explode(filter(days, own -> own >= day AND (until IS NULL OR own <= until)))")
+    repeated = changes.withColumn("day", own_days)
+    return repeated.withColumn(value, F.expr(f"if(day = until, NULL, {value})")).drop("days", "until")
+
+
 def standing_on_days(rows: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
     """Repeat each row for every ``run_day`` of its contest at whose end it belonged to its key's highest version.
 
-    ``rows`` have a ``version`` and the ``day`` on which they became known, and no null key. ``days`` has a
-    ``contest_id`` and a ``day``. Rows are cut down to one per key and day first, so the calendar bounds every window.
+    ``rows`` are as for ``standing_periods``, and ``days`` has a ``contest_id`` and a ``day``. A row is repeated only
+    after the last shuffle. The join is a merge, so that rows come out by contest and are cheap to store and sum up.
     """
-    calendars = lookup_table(days, ["contest_id"], F.expr("collect_set(day) AS days"))
-    in_order = Window.partitionBy(*keys).orderBy("day")
-    periods = (
-        rows.groupBy(*keys, "day")
-        .agg(F.expr("max(version) AS version"))
-        .withColumns({"version": F.max("version").over(in_order), "until": F.lead("day").over(in_order)})
-    )
-    run_days = "explode(filter(days, own -> own >= day AND (until IS NULL OR own < until))) AS run_day"
-    standing = periods.join(calendars, "contest_id").selectExpr(*keys, "version", run_days)
-    return rows.join(standing, [*keys, "version"]).where("day <= run_day")
+    calendars = lookup_table(days, ["contest_id"], F.expr("sort_array(collect_set(day)) AS days"))
+    run_days = F.expr("explode(filter(days, own -> own >= day AND (until IS NULL OR own < until))) AS run_day")
+    return standing_periods(rows, keys).join(calendars.hint("merge"), "contest_id").select(*rows.columns, run_days)

@@ -2,6 +2,8 @@
 
 Every input becomes rows of a *strand*, within which a higher ``version`` replaces the lower ones. A publisher of whole
 editions is one strand per contest, and so is a hand-entered source. The history and the log have one per unit.
+
+A value travels as one row for the whole period in which it stood, and is repeated day by day only as it is written.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from oddsloom.adapters.base import DocumentAdapter
 from oddsloom.functions.times import utc_day
 from oddsloom.operators import comparison
-from oddsloom.operators.daily import standing_on_days
+from oddsloom.operators.daily import closing_extremes, on_change_days, standing_on_days, standing_periods
 from oddsloom.operators.units import tag_source
-from oddsloom.plans.compare import COMPUTED_TOLERANCE, FILED_FEED
+from oddsloom.plans.compare import COMPUTED_TOLERANCE
 from oddsloom.plans.inputs import Inputs
 from oddsloom.plans.publishers import HISTORY, LOG, PUBLISHED, Publisher
 from oddsloom.runtime import checkpointed, output_folder, run_together
@@ -30,27 +32,37 @@ _ARRIVAL = {
     "text_files": "landed_at",
     "site_pages": "fetched_at",
 }
+_CELL = [*comparison.UNIT, "source"]
 
 
 class _Feed(NamedTuple):
-    """A feed's dated ``values``, and the contests' ``days`` on which it delivered anything, usable or not."""
+    """A feed's ``values`` with their periods, and the ``days`` on which it delivered anything, usable or not."""
 
     values: DataFrame
     days: DataFrame
 
 
 def _feed(values: DataFrame, arrivals: DataFrame) -> _Feed:
-    extremes = comparison.extreme_values(values.where("day IS NOT NULL"), "strand", "version", "day")
-    return _Feed(checkpointed(extremes), arrivals.select("contest_id", "day"))
+    """Blank values have ended the periods before theirs by now, and have nothing more to say."""
+    given = values.where("p_a IS NOT NULL").select(*_CELL, "day", "until", "p_a")
+    return _Feed(given, arrivals.select("contest_id", "day"))
 
 
 def _by_unit(rows: DataFrame, publisher: Publisher, inputs: Inputs) -> DataFrame:
-    known = tag_source(rows.join(inputs.units, ["contest_id", "unit_name"]), publisher.source)
-    return known.withColumn("strand", F.concat(F.lit(f"{publisher.feed}/"), "unit_code"))
+    label = ["contest_id", "unit_name"]
+    known = closing_extremes(rows, label, "p_a").join(inputs.units, label)
+    return tag_source(standing_periods(known, label), publisher.source)
+
+
+def _by_edition(rows: DataFrame, editions: DataFrame, strand: Sequence[str]) -> DataFrame:
+    """Periods are found among the dated ``editions`` alone, and then given to their rows."""
+    edition = [name for name in editions.columns if name in rows.columns]
+    dated = rows.join(standing_periods(editions, strand), edition)
+    return comparison.extreme_values(dated, "version", "day", "until", distinct=True)
 
 
 def _history(inputs: Inputs, out_dir: str) -> _Feed:
-    runs = checkpointed(HISTORY.decoded(inputs.spark, inputs.data_dir))
+    runs = HISTORY.decoded(inputs.spark, inputs.data_dir)
     write_report(HISTORY.adapter.problems(runs), out_dir, HISTORY.feed)
     runs = runs.withColumns({"day": utc_day("forecast_at"), "version": F.unix_micros("forecast_at")})
     return _feed(_by_unit(runs, HISTORY, inputs), runs)
@@ -64,8 +76,9 @@ def _log(inputs: Inputs, out_dir: str) -> _Feed:
 
 
 def _filings(inputs: Inputs) -> _Feed:
-    filed = inputs.filed.withColumns({"day": utc_day("filed_at"), "strand": F.lit(FILED_FEED)})
-    return _feed(filed.withColumnRenamed("filing_id", "version"), filed)
+    filed = inputs.filed.withColumn("day", utc_day("filed_at")).withColumnRenamed("filing_id", "version")
+    arrivals = filed.select("contest_id", "source", "version", "day").distinct()
+    return _feed(_by_edition(filed, arrivals, ["contest_id", "source"]), filed)
 
 
 def _editions(publisher: Publisher, inputs: Inputs, out_dir: str) -> _Feed:
@@ -76,10 +89,23 @@ def _editions(publisher: Publisher, inputs: Inputs, out_dir: str) -> _Feed:
         write_report(adapter.problems(decoded), out_dir, publisher.feed)
     arrivals = landed.select(
         "contest_id", F.col(publisher.edition).alias("version"), utc_day(_ARRIVAL[publisher.table]).alias("day")
-    ).distinct()
+    )
+    readable = adapter.editions(decoded).selectExpr("contest_id", "edition_id AS version")
+    editions = arrivals.join(readable, readable.columns, "left_semi").distinct()
     forecasts = tag_source(adapter.forecasts(decoded, inputs.units), publisher.source)
-    dated = forecasts.withColumnRenamed("edition_id", "version").join(arrivals, ["contest_id", "version"])
-    return _feed(dated.withColumn("strand", F.lit(publisher.feed)), arrivals)
+    return _feed(_by_edition(forecasts.withColumnRenamed("edition_id", "version"), editions, ["contest_id"]), arrivals)
+
+
+def _changing_cells(values: DataFrame, units: DataFrame) -> DataFrame:
+    """Each known unit's cell, with its ``weight``, as a new ``version`` on every day on which its values change.
+
+    The number of partitions is fixed, since these rows compress so well that merging partitions by their bytes would
+    make the sorts spill.
+    """
+    width = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = on_change_days(values.repartition(width, *comparison.UNIT), _CELL, "p_a")
+    cells = comparison.forecast_cells(changes, COMPUTED_TOLERANCE, by=["day"])
+    return cells.join(units, comparison.UNIT).withColumn("version", F.unix_date("day"))
 
 
 def backfill_daily_forecasts(
@@ -99,10 +125,9 @@ def backfill_daily_forecasts(
     readers += [partial(_editions, publisher, inputs, out_dir) for publisher in publishers if publisher.edition]
     values, days = (reduce(DataFrame.unionByName, parts) for parts in zip(*run_together(spark, *readers)))
 
-    standing = standing_on_days(values, ["contest_id", "source", "strand"], days)
-    cells = comparison.forecast_cells(standing, COMPUTED_TOLERANCE, by=["run_day"]).where("p_a BETWEEN 0 AND 1")
-    daily = cells.join(inputs.units, comparison.UNIT).select("run_day", "source", *comparison.MATRIX_HEAD, "p_a")
-    stored = StoredTable(spark, f"{out_dir}/daily_forecasts").replace(daily.sortWithinPartitions("run_day"))
+    standing = standing_on_days(_changing_cells(values, inputs.units), _CELL, days)
+    daily = standing.where("p_a BETWEEN 0 AND 1").select("run_day", "source", *comparison.MATRIX_HEAD, "p_a")
+    stored = StoredTable(spark, f"{out_dir}/daily_forecasts").replace(daily)
     return stored.groupBy("contest_id", "run_day", "source").agg(
         F.expr("count(*) AS n_units"),
         F.expr("sum(weight) AS covered_weight"),

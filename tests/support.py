@@ -45,6 +45,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Compute a DataFrame, and count the rows that all of its shuffles wrote."""
+
+    def count(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(count(step.children().apply(at)) for at in range(step.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def run_ahead(request, work):
     """A fixture's body: start ``work(name)`` for every selected test that uses the fixture, and give the futures.
 

@@ -1,8 +1,10 @@
 """The backfill equals collecting on a past day, and paths to a majority equal those found by listing every set."""
 
 import datetime as dt
+import math
 import random
-from itertools import combinations
+from functools import partial
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
@@ -12,9 +14,20 @@ from oddsloom.operators.daily import standing_on_days
 from oddsloom.plans import backfill, compare
 from oddsloom.plans.publishers import COLLECTED
 from oddsloom.runtime import run_together
-from oddsloom.sources.store import report_table
+from oddsloom.schemas import TABLES
+from oddsloom.sources.store import StoredTable, report_table
 from oddsloom.sources.tables import literal_table, read_table
-from tests.support import assert_same_rows, table, utc
+from tests.support import assert_same_rows, shuffled_rows, table, utc
+
+
+def land(spark, folder, **tables):
+    """Write these input tables, and leave the others empty."""
+
+    def write(name):
+        table(spark, name, tables.get(name, [])).write.parquet(f"{folder}/{name}.parquet")
+
+    run_together(spark, *(partial(write, name) for name in TABLES))
+    return str(folder)
 
 
 def test_a_backfilled_day_is_what_a_collection_run_would_have_found_then(spark, sample_dir, tmp_path):
@@ -81,6 +94,64 @@ def test_a_late_older_version_changes_nothing_and_a_late_row_counts_from_its_own
     )
 
 
+def test_a_forecast_that_stands_for_many_days_is_not_shuffled_once_for_each(spark, tmp_path, monkeypatch):
+    first, codes = utc(2025, 1, 1), [f"U{number}" for number in range(50)]
+    data_dir = land(
+        spark,
+        tmp_path,
+        contest_units=[(1, code, code, None, 2) for code in codes],
+        filed_forecasts=[(1, 1, "Desk", first, code, code, 0.75, 0.25) for code in codes],
+        forecast_log=[(day, 1, first.date() + dt.timedelta(day), "ALL", "Amber", 50.0) for day in range(200)],
+    )
+    replace, written = StoredTable.replace, {}
+
+    def watched(stored, rows):
+        written[stored.path] = rows
+        return replace(stored, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", watched)
+    found = backfill.backfill_daily_forecasts(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(found, [(1, first.date() + dt.timedelta(day), "Desk", 50, 100, 25.0) for day in range(200)])
+    assert 0 < shuffled_rows(written[f"{tmp_path}/out/daily_forecasts"]) < 50 * 200 / 10
+
+
+def test_stored_days_equal_a_replay_where_filings_share_a_publishers_label(spark, tmp_path):
+    rng, contests, codes = random.Random(3), range(30), ["X", "Y", "unknown"]
+    chances = [0.25, 0.25, 0.25, 0.25 + 1e-10, 0.5, 7.0, None, math.nan]
+    ids = [-(2**63), -1, 0, 1, 2**63 - 1]
+    filed, runs = (
+        [tuple(map(rng.choice, (contests, range(1, 9), versions, codes, chances))) for _ in range(600)]
+        for versions in (ids, (10, 11))
+    )
+    runs = [(contest, day, (day, hour), code, p_a) for contest, day, hour, code, p_a in runs]
+    data_dir = land(
+        spark,
+        tmp_path,
+        contest_units=[(contest, code, code, None, 3) for contest, code in product(contests, "XY")],
+        filed_forecasts=[
+            (version, contest, "History", utc(2025, 9, day), code, code, None, p_a)
+            for contest, day, version, code, p_a in filed
+        ],
+        forecast_history=[
+            (contest, code, None, p_a, f"{hour}:00:00 {day} Sep 2025") for contest, _, (day, hour), code, p_a in runs
+        ],
+    )
+
+    def newest(rows):
+        return [row for row in rows if row[2] == max(other[2] for other in rows)]
+
+    expected = []
+    for (contest, day), code in product({row[:2] for row in filed + runs}, "XY"):
+        filings, history = ([row for row in rows if row[0] == contest and row[1] <= day] for rows in (filed, runs))
+        current = newest(filings) + newest([row for row in history if row[3] == code])
+        given = [p_a for *_, own, p_a in current if own == code and p_a is not None]
+        if given and all(0 <= p_a <= 1 for p_a in given) and max(given) - min(given) <= 1e-9:
+            expected.append((dt.date(2025, 9, day), "History", contest, code, code, 3, max(given)))
+    backfill.backfill_daily_forecasts(spark, data_dir, f"{tmp_path}/out")
+    assert len(expected) > 100
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/out/daily_forecasts").read(), expected, tolerance=0)
+
+
 def test_paths_equal_those_found_by_listing_every_set_of_open_units(spark):
     rng, units, calls, expected = random.Random(1), [], [(0, "a", "nowhere")], []
     for contest in range(40):
