@@ -34,13 +34,17 @@ class Adapter(ABC):
     def chances(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
         """The chances under the publisher's labels, rewritten to ours but not yet checked against the units."""
 
-    def forecasts(self, decoded: DataFrame, units: DataFrame) -> DataFrame:
-        """The chances matched to the units, with neither side losing a row. Old editions are ``superseded``."""
+    def forecasts(self, decoded: DataFrame, units: DataFrame, mark_superseded: bool = False) -> DataFrame:
+        """The chances matched to the units, with neither side losing a row.
+
+        With ``mark_superseded``, rows of editions also say whether a newer edition has ``superseded`` theirs.
+        """
         chances, editions = self.chances(decoded, units), self.editions(decoded)
         if editions is None:
             return conform(chances, units, self.match_on, self.repeats_labels)
         match = conform_long_editions if self.long_editions else conform_editions
-        return match(chances, units, self.match_on, editions)
+        matched = match(chances, units, self.match_on, editions)
+        return matched if mark_superseded else matched.drop("superseded")
 
 
 class DocumentAdapter(Adapter):

@@ -37,7 +37,8 @@ def harmonise(
             write_report(problems, out_dir, publisher.feed)
 
     def store() -> DataFrame:
-        forecasts = tag_source(adapter.forecasts(decoded, Inputs(spark, data_dir).units), publisher.source)
+        units = Inputs(spark, data_dir).units
+        forecasts = tag_source(adapter.forecasts(decoded, units, mark_superseded=True), publisher.source)
         folder = ForecastFolder(spark, f"{out_dir}/forecasts", locale)
         return folder.replace(publisher.feed, forecasts, gathered=publisher.edition is not None)
 

@@ -146,7 +146,8 @@ def refresh_and_compare(
 
 def _current_values(publisher: Publisher, inputs: Inputs) -> DataFrame:
     with cached(publisher.decoded(inputs.spark, inputs.data_dir)) as decoded:
-        forecasts = tag_source(publisher.adapter.forecasts(decoded, inputs.units), publisher.source)
+        marked = publisher.adapter.forecasts(decoded, inputs.units, mark_superseded=True)
+        forecasts = tag_source(marked, publisher.source)
         current = forecasts.where("NOT superseded") if publisher.edition else forecasts
         return checkpointed(current.withColumn("feed", F.lit(publisher.feed)))
 

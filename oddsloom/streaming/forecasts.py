@@ -75,7 +75,7 @@ def track_newest_edition(
 
             def store_newest() -> None:
                 forecasts = adapter.forecasts(checkpointed(newest), narrow(units))
-                store.upsert(tag_source(forecasts, source).drop("superseded"))
+                store.upsert(tag_source(forecasts, source))
 
             run_together(batch.sparkSession, store_newest, lambda: quarantine.upsert(adapter.problems(decoded)))
 
